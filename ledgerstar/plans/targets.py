@@ -1,0 +1,16 @@
+"""Where a plan stores its output."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from ledgerstar.runtime.scratch import scratch_path
+from ledgerstar.sinks.store import Store
+
+
+def target_path(spark: SparkSession, target: str | None) -> str:
+    return target or scratch_path(spark, "target")
+
+
+def target_store(spark: SparkSession, target: str | None) -> Store:
+    return Store(spark, target_path(spark, target))
