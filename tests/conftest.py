@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ledgerstar.session import build_session
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request, data_root) -> str:
+    """Each kind of input in turn. The awkward one also takes the plans that large data would."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    if request.param == "awkward":
+        request.getfixturevalue("large_data_plans")
+    return str(request.getfixturevalue(f"{request.param}_dir"))
+
+
 @pytest.fixture
 def large_data_plans(spark):
     """Plan as for tables too large to broadcast or to coalesce, and in a zone with summer time."""
