@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.runtime.scratch import materialize
@@ -36,9 +36,10 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
+    where: Column | None = None,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` on equal keys. ``how`` is left, inner, semi or anti.
+    """Join ``rows`` to ``table`` on equal keys and, if given, ``where``. ``how`` is left, inner, semi or anti.
 
     A table that passes the size check is broadcast. A larger one is shuffled with salted keys, so that
     a hot key is shared by many tasks. The salt comes from ``spread_by``, a column of ``rows`` with many
@@ -52,8 +53,10 @@ def lookup(
         rows = rows.withColumn("_salt", F.pmod(spread, F.lit(SALTS)).cast("int"))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         keys.append("_salt")
-    if not null_safe:
+    if not null_safe and where is None:
         return rows.join(table, keys, how).drop("_salt")
     theirs = {key: f"_their_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
+    equal = "<=>" if null_safe else "="
+    matches = F.expr(" AND ".join(f"{key} {equal} {their}" for key, their in theirs.items()))
+    joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)
+    return joined.drop("_salt", *theirs.values())

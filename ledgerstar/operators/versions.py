@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.lookup import lookup
@@ -13,6 +13,9 @@ START = "fecha_inicio_vig"
 END = "fecha_fin_vig"
 OPEN_END = "9999-12-31"
 
+# A day number before any real date, standing for a missing one.
+_NO_DATE = -(2**31) + 1
+
 
 def chain_versions(starts: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Number the versions of each key and end each the day before the next starts.
@@ -53,3 +56,31 @@ def version_on_date(
         )
         .select(*probes.columns, "versiones", "coincidencias", "_version.*")
     )
+
+
+def _day_number(date: str) -> Column:
+    return F.coalesce(F.unix_date(date), F.lit(_NO_DATE))
+
+
+def as_ranges(dated: DataFrame, key: Sequence[str], date: str) -> DataFrame:
+    """Shrink a table with one row per key and date to one row per run of dates with equal values.
+
+    The runs of a key do not overlap. They are no more than its distinct dates, which also bound the window.
+    """
+    values = F.struct(*(column for column in dated.columns if column not in (*key, date)))
+    in_time = Window.partitionBy(*key).orderBy("_from")
+    return (
+        dated.withColumn("_from", _day_number(date))
+        .withColumn("_same", F.lag(values).over(in_time).eqNullSafe(values))
+        .where("NOT _same")
+        .withColumn("_until", F.lead("_from", 1, -_NO_DATE).over(in_time))
+        .drop(date, "_same")
+    )
+
+
+def lookup_ranges(
+    rows: DataFrame, ranges: DataFrame, key: Sequence[str], date: str, spread_by: str | None = None
+) -> DataFrame:
+    """Give each row the values that ``as_ranges`` holds for its key and date."""
+    within = (_day_number(date) >= F.col("_from")) & (_day_number(date) < F.col("_until"))
+    return lookup(rows, ranges, key, where=within, spread_by=spread_by).drop("_from", "_until")

@@ -42,7 +42,7 @@ class BalanceSources:
 
     def standard_sheets_only(self) -> tuple[BalanceSources, DataFrame]:
         """These sources without the loan sheets that depart from the standard layout, and a list of those."""
-        verdicts = materialize(sheets.layout_verdicts(sheets.loan_sheets(self.sheet_rows, self.sheet_years)), "layouts")
+        verdicts = materialize(sheets.layout_report(sheets.loan_sheets(self.sheet_rows, self.sheet_years)), "layouts")
         refused = verdicts.where("resultado != 'OK'")
         rows = lookup(self.sheet_rows, refused.select(*sheets.SHEET), sheets.SHEET, "anti", spread_by="fila")
         return replace(self, sheet_rows=rows), refused

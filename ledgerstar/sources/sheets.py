@@ -8,6 +8,8 @@ sheet's rows are never gathered in one task, and need not be in order.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ CURRENT_YEAR = 2026
 LOAN_YEARS = (*CLOSED_YEARS, CURRENT_YEAR)
 
 # How the supervisor lays out its deliveries: folders, sheet names and column headings.
-BOOK_PATH = r"\Adata/(\d{4})/(Cartera|Depositos)/[^/]+\.xlsx\z"
+BOOK_PATH = r"\Adata/\d{4}/(Cartera|Depositos)/[^/]+\.xlsx\z"
 HEADER_CELL = "FECHA"
 STANDARD_HEADER_ROW = 2
 DEPOSIT_SHEET = "BASE BANCA PRIVADA"
@@ -64,15 +66,19 @@ LOAN_AMOUNTS = ("por_vencer", "no_devenga_intereses", "vencida", "total_saldo")
 
 
 def book_year() -> Column:
-    return F.regexp_extract("ruta", BOOK_PATH, 1).try_cast("int")
+    """The year folder of a workbook that lies in the delivery layout."""
+    return F.substring("ruta", len("data/") + 1, 4).try_cast("int")
 
 
 def is_loan_book(years: Iterable[int]) -> Column:
-    return (F.regexp_extract("ruta", BOOK_PATH, 2) == "Cartera") & book_year().isin(*years)
+    """Tested by prefix and suffix, which is cheap on every row and lets the scan skip other years."""
+    path = F.col("ruta")
+    in_folder = reduce(or_, (path.startswith(f"data/{year}/Cartera/") for year in years), F.lit(False))
+    return in_folder & path.endswith(".xlsx") & (F.substring_index(path, "/", 4) == path)
 
 
 def is_deposit_book() -> Column:
-    return F.regexp_extract("ruta", BOOK_PATH, 2) == "Depositos"
+    return F.regexp_extract("ruta", BOOK_PATH, 1) == "Depositos"
 
 
 def detail_sheets(rows: DataFrame) -> DataFrame:
@@ -85,10 +91,13 @@ def loan_sheets(rows: DataFrame, years: Iterable[int]) -> DataFrame:
     return detail_sheets(rows).where(is_loan_book(years))
 
 
+def _is_header() -> Column:
+    return F.exists("celdas", lambda cell: cell.rlike(rf"(?i)\A{WHITE}*+{HEADER_CELL}{WHITE}*+\z"))
+
+
 def sheet_headers(rows: DataFrame) -> DataFrame:
-    """One row per sheet: the number of its header row and its headings, both null if it has none."""
-    is_header = F.exists("celdas", lambda cell: cell.rlike(rf"(?i)\A{WHITE}*+{HEADER_CELL}{WHITE}*+\z"))
-    first = rows.groupBy(*SHEET).agg(F.min(F.when(is_header, F.struct("fila", "celdas"))).alias("header"))
+    """For each sheet that has a header, its row number (``fila_cabecera``) and headings (``titulos``)."""
+    first = rows.where(_is_header()).groupBy(*SHEET).agg(F.min(F.struct("fila", "celdas")).alias("header"))
     return first.select(
         *SHEET,
         F.col("header.fila").alias("fila_cabecera"),
@@ -96,28 +105,24 @@ def sheet_headers(rows: DataFrame) -> DataFrame:
     )
 
 
-def _found_headers(rows: DataFrame) -> DataFrame:
-    """``sheet_headers`` without the sheets that have none, which lets nearly all rows stop at a filter."""
-    mentions_header = F.array_join("celdas", " ").rlike(f"(?i){HEADER_CELL}")
-    return sheet_headers(rows.where(mentions_header)).where("fila_cabecera IS NOT NULL")
-
-
-def _below_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    filled = rows.where(F.array_max("celdas").isNotNull())
-    return lookup(filled, sized(headers, "headers"), SHEET, "inner", spread_by="fila").where("fila > fila_cabecera")
+def _is_filled() -> Column:
+    return F.array_max("celdas").isNotNull()
 
 
-def sheet_records(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+def sheet_records(rows: DataFrame, headings: Mapping[str, str], **per_sheet: Column) -> DataFrame:
     """Every non-blank row below its sheet's header, with a text column for each of ``headings``.
 
-    If a heading occurs twice its last column counts; if it is absent the values are null.
+    If a heading occurs twice its last column counts; if it is absent the values are null. The columns
+    ``per_sheet`` are computed once for a sheet, from its path and name.
     """
-    places = [
-        (F.size("titulos") - F.nullifzero(F.array_position(F.reverse("titulos"), heading))).alias(f"_at_{name}")
+    places = (
+        f"int(size(titulos) - nullif(array_position(reverse(titulos), '{heading}'), 0)) AS _at_{name}"
         for name, heading in headings.items()
-    ]
-    records = _below_header(rows, _found_headers(rows).select(*SHEET, "fila_cabecera", *places))
-    return records.selectExpr(*SHEET, "fila", *(f"get(celdas, int(_at_{name})) AS {name}" for name in headings))
+    )
+    headers = sheet_headers(rows).selectExpr(*SHEET, "fila_cabecera", *places).withColumns(per_sheet)
+    cells = (f"get(celdas, _at_{name}) AS {name}" for name in headings)
+    placed = lookup(rows.where(_is_filled()), sized(headers, "headers"), SHEET, "inner", spread_by="fila")
+    return placed.where("fila > fila_cabecera").selectExpr(*SHEET, "fila", *per_sheet, *cells)
 
 
 def loan_records(
@@ -126,16 +131,11 @@ def loan_records(
     read_date: Callable[[Column], Column] = parse_date_ignoring_time,
 ) -> DataFrame:
     """Typed loan records, with the segment that the sheet's name stands for. Text stays as written."""
-    return sheet_records(loan_sheets(rows, years), LOAN_HEADINGS).select(
-        *SHEET,
-        "fila",
-        F.substring("ruta", len("data/") + 1, 4).try_cast("int").alias("anio_archivo"),
-        read_date(F.col("fecha_corte")).alias("fecha_corte"),
-        "entidad",
-        "provincia",
-        "canton",
-        F.coalesce(mapped(F.upper(strip("hoja")), SHEET_SEGMENTS), "hoja").alias("segmento"),
-        *(parse_money(F.col(amount)).alias(amount) for amount in LOAN_AMOUNTS),
+    segment = F.coalesce(mapped(F.upper(strip("hoja")), SHEET_SEGMENTS), "hoja")
+    records = sheet_records(loan_sheets(rows, years), LOAN_HEADINGS, anio_archivo=book_year(), segmento=segment)
+    readers = {"fecha_corte": read_date, **dict.fromkeys(LOAN_AMOUNTS, parse_money)}
+    return records.withColumns({name: read(F.col(name)) for name, read in readers.items()}).selectExpr(
+        *SHEET, "fila", "anio_archivo", "fecha_corte", "entidad", "provincia", "canton", "segmento", *LOAN_AMOUNTS
     )
 
 
@@ -164,8 +164,8 @@ def tidy_deposits(records: DataFrame) -> DataFrame:
     )
 
 
-def layout_verdicts(rows: DataFrame) -> DataFrame:
-    """One row per loan detail sheet, saying whether it has the standard name, header row and headings."""
+def _judged(sheets: DataFrame) -> DataFrame:
+    """Add to sheets with their headers the headings they lack and the first rule of the layout they break."""
     expected = F.lit(list(LOAN_HEADINGS.values()))
     verdict = (
         F.when(F.col("fila_cabecera").isNull(), "NO_HEADER")
@@ -174,17 +174,19 @@ def layout_verdicts(rows: DataFrame) -> DataFrame:
         .when(F.size("faltantes") > 0, "MISSING_COLUMN")
         .otherwise("OK")
     )
-    return (
-        sheet_headers(detail_sheets(rows))
-        .withColumn("faltantes", F.coalesce(F.array_except(expected, "titulos"), expected))
-        .select(*SHEET, "fila_cabecera", "faltantes", verdict.alias("resultado"))
-    )
+    missing = F.coalesce(F.array_except(expected, "titulos"), expected)
+    return sheets.withColumn("faltantes", missing).withColumn("resultado", verdict)
 
 
 def layout_report(rows: DataFrame) -> DataFrame:
-    """``layout_verdicts`` with the number of records in each sheet."""
-    verdicts = sized(layout_verdicts(rows), "layouts")
-    records = _below_header(detail_sheets(rows), verdicts.select(*SHEET, "fila_cabecera"))
-    return verdicts.join(records.groupBy(*SHEET).count(), list(SHEET), "left").select(
-        *SHEET, "fila_cabecera", "faltantes", or_zero("count").alias("registros"), "resultado"
+    """One row per detail sheet: its records, and whether it has the standard name, header row and headings."""
+    rows = detail_sheets(rows)
+    headers = sized(sheet_headers(rows), "headers")
+    is_record = _is_filled() & (F.col("fila") > F.col("fila_cabecera"))
+    sheets = (
+        lookup(rows, headers.drop("titulos"), SHEET, spread_by="fila")
+        .groupBy(*SHEET)
+        .agg(F.count_if(is_record).alias("registros"))
+        .join(headers, list(SHEET), "left")
     )
+    return _judged(sheets).select(*SHEET, "fila_cabecera", "faltantes", "registros", "resultado")

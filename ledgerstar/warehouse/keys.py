@@ -1,7 +1,7 @@
 """From raw records to facts and rejects.
 
 Catalogs are matched against the distinct spellings rather than the records. The records then meet three
-maps by equal keys, with no range test, no regular expression and no way to be multiplied.
+small maps, with no regular expression to run and no way to be multiplied.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from ledgerstar.catalogs.tables import Catalogs
 from ledgerstar.functions.dates import date_key
 from ledgerstar.functions.numbers import MONEY, per_head
 from ledgerstar.operators.lookup import lookup, sized
-from ledgerstar.operators.versions import version_on_date
+from ledgerstar.operators.versions import as_ranges, lookup_ranges, version_on_date
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
-from ledgerstar.sources.records import BANK, PLACE, PRODUCT, with_key
+from ledgerstar.sources.records import BANK, PLACE, PRODUCT, with_key, with_names
 from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, REJECTS
 
 BANK_ON_DATE = (*BANK, "fecha_corte")
@@ -45,9 +45,9 @@ def _bank_dates(records: DataFrame) -> DataFrame:
     return with_key(records.select(*BANK_ON_DATE).distinct(), BANK)
 
 
-def bank_versions(records: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
+def _bank_versions(records: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
     """For each spelling of a bank and date in ``records``, the catalog version then valid."""
-    probes = _bank_dates(records).select(*BANK_ON_DATE, "nombre_entidad", "cod_entidad")
+    probes = _bank_dates(records).select(*BANK_ON_DATE, "cod_entidad")
     return version_on_date(probes, catalog, "cod_entidad", "fecha_corte", ["version", "entidad_sk", *attributes])
 
 
@@ -67,8 +67,8 @@ class KeyMaps:
     @classmethod
     def build(cls, records: DataFrame, catalogs: Catalogs[DataFrame]) -> KeyMaps:
         def banks() -> DataFrame:
-            found = bank_versions(records, catalogs.entity)
-            return materialize(found.select(*BANK_ON_DATE, "nombre_entidad", "cod_entidad", "entidad_sk"), "bank-keys")
+            found = _bank_versions(records, catalogs.entity).select(*BANK_ON_DATE, "cod_entidad", "entidad_sk")
+            return materialize(as_ranges(found, BANK, "fecha_corte"), "bank-keys")
 
         def places() -> DataFrame:
             found = with_key(records.select(*PLACE).distinct(), PLACE).select(*PLACE, "cod_geografia")
@@ -88,7 +88,7 @@ class KeyMaps:
         """Each record with its keys and ``motivo``: the first test that it fails, or null."""
         keyed = lookup(records, self.products, PRODUCT_OF_SOURCE)
         keyed = lookup(keyed, self.places, PLACE)
-        keyed = lookup(keyed, self.banks, BANK_ON_DATE, null_safe=True)
+        keyed = lookup_ranges(keyed, self.banks, BANK, "fecha_corte")
         tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECT_REASONS.items())
         return keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
 
@@ -111,7 +111,7 @@ def facts(resolved: DataFrame) -> DataFrame:
 
 
 def rejects(resolved: DataFrame) -> DataFrame:
-    return REJECTS.cast(resolved.where("motivo IS NOT NULL"))
+    return REJECTS.cast(with_names(resolved.where("motivo IS NOT NULL")))
 
 
 def staged_versions(staging: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -124,7 +124,8 @@ def staged_versions(staging: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("coincidencias") == 1, "matched")
         .otherwise("overlap")
     )
-    found = sized(bank_versions(rows, catalog, "estado_entidad").withColumn("resultado", outcome), "bank-versions")
-    return lookup(rows, found, BANK_ON_DATE, null_safe=True, spread_by="id_registro").select(
+    found = _bank_versions(rows, catalog, "estado_entidad").withColumn("resultado", outcome)
+    ranges = materialize(as_ranges(found, BANK, "fecha_corte"), "bank-versions")
+    return lookup_ranges(rows, ranges, BANK, "fecha_corte", spread_by="id_registro").select(
         "id_registro", "cod_entidad", "coincidencias", "entidad_sk", "version", "estado_entidad", "resultado"
     )

@@ -23,7 +23,8 @@ from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS, REJECTS, Star
 log = logging.getLogger(__name__)
 
 REFUSED_SHEETS = Table(
-    "refused_sheets", "ruta string, hoja string, fila_cabecera bigint, faltantes array<string>, resultado string"
+    "refused_sheets",
+    "ruta string, hoja string, fila_cabecera bigint, faltantes array<string>, registros bigint, resultado string",
 )
 
 ALL_SOURCES = "TODAS"
