@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from ledgerstar.analytics import kpis
 from ledgerstar.analytics.cube import cube
-from ledgerstar.warehouse.star import DIMENSIONS, FACTS, Star
+from ledgerstar.catalogs.tables import typed
+from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, Star, calendar
 
+FACT_VIEW = "fact_saldos_financieros"
 CUBE_VIEW = "v_cubo_banca"
 DEFAULT_RATE_VIEW = "v_kpi_morosidad"
 INTERMEDIATION_VIEW = "v_kpi_intermediacion"
 MARKET_SHARE_VIEW = "v_kpi_participacion"
 MONTHLY_CHANGE_VIEW = "v_kpi_evolucion"
 
+INDICATORS = {
+    DEFAULT_RATE_VIEW: kpis.default_rate,
+    INTERMEDIATION_VIEW: kpis.intermediation,
+    MARKET_SHARE_VIEW: kpis.market_share,
+    MONTHLY_CHANGE_VIEW: kpis.monthly_change,
+}
+
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish ``rows`` to the session's SQL users and return them."""
@@ -21,13 +32,15 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def publish_views(star: Star) -> None:
-    """Publish the star's tables, its cube and the four indicators. Call it again after a load."""
-    as_view(star.facts, FACTS.name)
+def publish_views(star: Star, indicators: Iterable[str] = tuple(INDICATORS)) -> None:
+    """Publish the star's tables, its cube and the named ``indicators``. Call it again after a load.
+
+    The views are lazy, except that market share ranks its rows when it is published.
+    """
+    as_view(star.facts, FACT_VIEW)
+    as_view(calendar(star.dates()), CALENDAR.name)
     for table, catalog in zip(DIMENSIONS, star.catalogs):
-        as_view(catalog, table.name)
+        as_view(typed(table, catalog), table.name)
     rows = as_view(cube(star), CUBE_VIEW)
-    as_view(kpis.default_rate(rows), DEFAULT_RATE_VIEW)
-    as_view(kpis.intermediation(rows), INTERMEDIATION_VIEW)
-    as_view(kpis.market_share(rows), MARKET_SHARE_VIEW)
-    as_view(kpis.monthly_change(rows), MONTHLY_CHANGE_VIEW)
+    for name in indicators:
+        as_view(INDICATORS[name](rows), name)

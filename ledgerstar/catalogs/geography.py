@@ -48,19 +48,16 @@ def described_places(summary: DataFrame) -> DataFrame:
         F.min_by("cod_geografia", F.struct(-F.col("volumen"), "canton", "cod_geografia")).alias("principal")
     )
     provinces = principals.join(regions, "cod_provincia", "left").fillna({"region": UNKNOWN_REGION})
-    return (
-        places.join(banks, "cod_geografia")
-        .join(provinces, "cod_provincia")
-        .select(
-            "cod_geografia",
-            "canton",
-            "provincia",
-            "region",
-            banded(F.col("num_entidades_presentes"), BANKING_LIMITS, HIGHEST_BANKING).alias("nivel_bancarizacion"),
-            "num_entidades_presentes",
-            (F.col("cod_geografia") == F.col("principal")).alias("es_canton_principal"),
-            (F.col("region") == UNKNOWN_REGION).alias("es_registro_desconocido"),
-        )
+    described = lookup(places.join(banks, "cod_geografia"), provinces, "cod_provincia", spread_by="cod_geografia")
+    return described.select(
+        "cod_geografia",
+        "canton",
+        "provincia",
+        "region",
+        banded(F.col("num_entidades_presentes"), BANKING_LIMITS, HIGHEST_BANKING).alias("nivel_bancarizacion"),
+        "num_entidades_presentes",
+        (F.col("cod_geografia") == F.col("principal")).alias("es_canton_principal"),
+        (F.col("region") == UNKNOWN_REGION).alias("es_registro_desconocido"),
     )
 
 

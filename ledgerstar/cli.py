@@ -1,0 +1,239 @@
+"""Build, check and query the balance warehouse, and run its live flows."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.analytics.views import INDICATORS, publish_views
+from ledgerstar.catalogs.tables import read_catalogs
+from ledgerstar.feed.dictionary import current_classes, publish_dictionary, read_dictionary
+from ledgerstar.feed.retention import RETENTION_DAYS, enforce_retention
+from ledgerstar.operators.checks import CheckFailed
+from ledgerstar.plans import catalogs, feed, ingest, reports, sources, warehouse
+from ledgerstar.search import index
+from ledgerstar.session import build_session
+from ledgerstar.sinks.audit import AUDIT_LOG
+from ledgerstar.sinks.store import Store
+from ledgerstar.sources.balances import BalanceSources
+from ledgerstar.sources.database import Database
+from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
+from ledgerstar.streaming.flow import Flow
+from ledgerstar.streaming.operations import Monitor
+from ledgerstar.streaming.transactions import (
+    TRANSACTIONS,
+    ClosingMinutesFlow,
+    DeduplicationFlow,
+    RawTransactionFlow,
+    TrafficFlow,
+    TransactionFlow,
+)
+from ledgerstar.warehouse import load
+from ledgerstar.warehouse.build import build_warehouse
+from ledgerstar.warehouse.prepare import measure_sources, prepare_sources
+from ledgerstar.warehouse.relational import export_star
+from ledgerstar.warehouse.star import read_star, read_warehouse
+from ledgerstar.warehouse.validate import validation_report
+
+log = logging.getLogger(__name__)
+
+PLANS = {
+    name: function
+    for module in (sources, catalogs, warehouse, reports, feed, ingest)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+FLOWS = {
+    "transactions": TransactionFlow,
+    "raw-transactions": RawTransactionFlow,
+    "unique-transactions": DeduplicationFlow,
+    "traffic": TrafficFlow,
+    "closing-minutes": ClosingMinutesFlow,
+    "audit": AuditPollFlow,
+    "health-board": HealthBoardFlow,
+}
+
+
+def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def _database(url: str, args: argparse.Namespace) -> Database:
+    return Database(url, json.loads(Path(args.properties).read_text()) if args.properties else {})
+
+
+def _audit_source(spark: SparkSession, args: argparse.Namespace) -> Callable[[], DataFrame]:
+    if args.source.startswith("jdbc:"):
+        return lambda: _database(args.source, args).read(spark, args.table)
+    store = Store(spark, args.source)
+    if store.latest().holds(AUDIT_LOG):
+        return lambda: store.read(AUDIT_LOG)
+    return lambda: spark.read.schema(AUDIT_LOG.columns).parquet(args.source)
+
+
+def _flow(spark: SparkSession, args: argparse.Namespace) -> Flow:
+    kind = FLOWS[args.flow]
+    if kind is AuditPollFlow:
+        return kind(spark, _audit_source(spark, args), args.target, args.progress, overlap=args.overlap)
+    if issubclass(kind, TransactionFlow):
+        published = Store(spark, args.dictionary or f"{args.target}/dictionary")
+        return kind(spark, args.source, args.target, args.progress, lambda: read_dictionary(published))
+    return kind(spark, args.source, args.target, args.progress)
+
+
+def run_prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a delivery of workbooks into the staging table, the loan extract and three catalogs."""
+    prepare_sources(spark, args.delivery, args.target)
+    _emit(measure_sources(Store(spark, args.target)), args)
+
+
+def run_build(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Prepare, load and check a warehouse from a delivery of workbooks."""
+    build_warehouse(spark, args.delivery, args.target)
+    _emit(Store(spark, args.target).read(AUDIT_LOG).orderBy("id_ejecucion", ascending=False), args)
+
+
+def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the star, its mirror or one month of it from the source tables."""
+    balances = BalanceSources.read(spark, args.data_dir)
+    if args.month:
+        print(load.reload_month(balances.records(reused=True), args.target, args.month))
+    else:
+        route = load.load_mirror if args.mirror else load.load_warehouse
+        print(route(balances, read_catalogs(spark, args.data_dir), args.target))
+
+
+def run_validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the post-load checks, and fail if any does."""
+    report = validation_report(read_star(spark, args.warehouse)).cache()
+    _emit(report, args)
+    if failed := report.where("resultado = 'FALLA'").count():
+        raise CheckFailed(f"{failed} checks failed")
+
+
+def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL query on the star's tables and views."""
+    publish_views(read_star(spark, args.warehouse), [name for name in INDICATORS if name in args.query.lower()])
+    _emit(spark.sql(args.query), args)
+
+
+def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a loaded star into a relational database."""
+    export_star(Store(spark, args.warehouse), _database(args.url, args))
+
+
+def run_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert facts, catalogs and, optionally, loan extracts as documents."""
+    star, store = read_star(spark, args.warehouse), Store(spark, args.target)
+    print("facts:", index.index_facts(star, store))
+    print("catalogs:", index.index_catalogs(star.catalogs.entity, star.catalogs.geography, store))
+    if args.extracts:
+        print("loans:", index.index_loan_files(args.extracts, store))
+
+
+def run_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the current banks' classes for the live feed."""
+    publish_dictionary(Store(spark, args.target), current_classes(*read_warehouse(spark, args.warehouse, "cat_entity")))
+
+
+def run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a live flow, or resume it from its stored progress."""
+    with _flow(spark, args).start(args.interval) as flow:
+        if args.until_caught_up:
+            flow.catch_up()
+        else:
+            flow.query.awaitTermination()
+
+
+def run_status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a flow's counters, backlog, rate and latency."""
+    monitor = Monitor(_flow(spark, args))
+    monitor.sample()
+    _emit(monitor.samples().drop("muestra", "activo"), args)
+
+
+def run_reset(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Purge a flow's target and progress, so that its next start replays the source."""
+    _flow(spark, args).reset()
+
+
+def run_retention(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the expired days from the target of a transaction flow."""
+    _emit(enforce_retention(Store(spark, args.target), TRANSACTIONS, args.days).orderBy("dia"), args)
+
+
+def run_leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a target that are no longer read."""
+    for path in Store(spark, args.target).leftovers():
+        print(path)
+
+
+def run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a job or report by name on the tables in a data folder."""
+    _emit(PLANS[args.name](spark, args.data_dir), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ledgerstar", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--output", help="write a result to this new folder as Parquet instead of showing it")
+    parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
+    parser.add_argument("--properties", help="a JSON file of JDBC connection properties, such as user and password")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *positionals: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__, description=run.__doc__)
+        for name in positionals:
+            among = choices.get(name)
+            added.add_argument(name, choices=among, metavar=name, help=among and ", ".join(among))
+        added.set_defaults(run=run)
+        return added
+
+    def flow_command(run: Callable, flows: Sequence[str]) -> argparse.ArgumentParser:
+        added = command(run, "flow", "source", "target", "progress", flow=flows)
+        added.add_argument("--dictionary", help="where the bank dictionary is published (default: TARGET/dictionary)")
+        added.add_argument("--table", default=AUDIT_LOG.name, help="the audit table, if the source is a JDBC URL")
+        added.add_argument("--overlap", type=int, default=0, help="ids below the mark that a poll reads again")
+        return added
+
+    command(run_prepare, "delivery", "target")
+    command(run_build, "delivery", "target")
+    routes = command(run_load, "data_dir", "target").add_mutually_exclusive_group()
+    routes.add_argument("--mirror", action="store_true", help="take the strict route")
+    routes.add_argument("--month", help="replace only this yyyy-MM month")
+    command(run_validate, "warehouse")
+    command(run_sql, "warehouse", "query")
+    command(run_export, "warehouse", "url")
+    command(run_index, "warehouse", "target").add_argument("--extracts", help="a folder of loan CSV files")
+    command(run_dictionary, "warehouse", "target")
+    follow = flow_command(run_follow, list(FLOWS))
+    follow.add_argument("--interval", type=float, help="seconds between batches (default: 15 for audit, else none)")
+    follow.add_argument("--until-caught-up", action="store_true", help="stop at the end of what has arrived")
+    flow_command(run_status, ["transactions", "raw-transactions", "audit"])
+    flow_command(run_reset, list(FLOWS))
+    command(run_retention, "target").add_argument("--days", type=int, default=RETENTION_DAYS)
+    command(run_leftovers, "target")
+    command(run_plan, "name", "data_dir", name=sorted(PLANS))
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Returns the exit status: 1 if the data failed a check, otherwise 0."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ledgerstar").setLevel(logging.INFO)
+    try:
+        args.run(build_session(args.master), args)
+    except CheckFailed as failure:
+        log.error("%s", failure)
+        return 1
+    return 0

@@ -38,7 +38,7 @@ def enforce_retention(
 
     with store.publish() as release:
         release.drop_partitions(table, lambda day: day is not None and day < oldest_kept)
-    for path in release.free_retired():
+    for path in store.free(release.retired()):
         log.warning("expired and no longer read, but written by an earlier run: %s", path)
 
     after = store.read(table).groupBy("dia").count()
@@ -48,9 +48,3 @@ def enforce_retention(
         (F.col("dia") < F.lit(oldest_kept).cast("date")).alias("borrado"),
         or_zero("count").alias("filas_despues"),
     )
-
-
-def compact_days(store: Store, table: Table, before: dt.date) -> None:
-    """Merge the many small writes of each day ``before`` a date. The live flow may keep running meanwhile."""
-    with store.publish() as release:
-        release.compact(table, lambda day: day is not None and day < before.isoformat())

@@ -30,6 +30,8 @@ MEMBERS = {
     "id_cliente": "id_cliente",
 }
 AMOUNT = "monto"
+# What enrichment and its rules look at.
+RULE_MEMBERS = ("ts", "cod_entidad", "monto", "estado")
 
 ALERT_AMOUNT = 3000
 APPROVED, REJECTED = "APROBADA", "RECHAZADA"
@@ -44,31 +46,30 @@ EXPORTED_LINES = Table("transaction_lines", "linea string", format="text")
 
 
 @cache
-def _parsing_steps() -> tuple[dict[str, Column], ...]:
+def _parsing_steps(members: tuple[str, ...]) -> list[dict[str, Column]]:
     has_id = F.isnotnull("_tx.id_tx")
-    elapsed_ms = (F.unix_micros("recibido") - F.unix_micros("marca_tiempo")) / 1000
-    return (
-        {
-            "defecto": F.when(F.isnull("_tx"), "not_json").when(~has_id, "no_id"),
-            "_tx": F.when(has_id, F.col("_tx")),
-        },
-        {
-            "marca_tiempo": F.coalesce(parse_instant(F.col("_tx.ts")), "recibido"),
-            **{column: F.col(f"_tx.{member}") for member, column in MEMBERS.items()},
-            AMOUNT: parse_number(F.col(f"_tx.{AMOUNT}"), "double"),
-        },
-        {"latencia_ingesta_ms": F.when(F.isnull("defecto"), F.round(elapsed_ms).cast("bigint"))},
-    )
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
+    defect = F.when(F.isnull("_tx"), "not_json").when(~has_id, "no_id")
+    values = {MEMBERS[member]: F.col(f"_tx.{member}") for member in members}
+    steps = [{"defecto": defect, "_tx": F.when(has_id, F.col("_tx"))}, values]
+    if AMOUNT in members:
+        values[AMOUNT] = parse_number(values[AMOUNT], "double")
+    if "ts" in members:
+        values["marca_tiempo"] = F.coalesce(parse_instant(F.col("_tx.ts")), "recibido")
+        elapsed_ms = (F.unix_micros("recibido") - F.unix_micros("marca_tiempo")) / 1000
+        steps.append({"latencia_ingesta_ms": F.when(F.isnull("defecto"), F.round(elapsed_ms).cast("bigint"))})
+    return steps
+
+
+def parse_lines(lines: DataFrame, *only: str) -> DataFrame:
     """Add the typed members of ``linea``, its event time and how long it took until ``recibido``.
 
     No line is dropped: one that is no JSON object or has no id gets a ``defecto``, and any line without
-    a readable time counts as having happened when it was received.
+    a readable time counts as having happened when it was received. Spark cannot prune a strict parse, so
+    a job that needs few members names them in ``only``; the id is always read, and the times need ``ts``.
     """
-    parsed = with_members(lines, "_tx", "linea", MEMBERS)
-    for step in _parsing_steps():
+    members = ("id_tx", *only) if only else tuple(MEMBERS)
+    parsed = with_members(lines, "_tx", "linea", members)
+    for step in _parsing_steps(members):
         parsed = parsed.withColumns(step)
     return parsed.drop("_tx")
 
@@ -122,11 +123,16 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_lines(parsed: DataFrame, store: Store) -> DataFrame:
-    """Replace the export with the events as normalised JSON lines, and read it back with its members."""
+def to_lines(parsed: DataFrame) -> DataFrame:
+    """The events as normalised JSON lines: only the declared members, and the time in UTC."""
     members = {**MEMBERS, "ts": "marca_tiempo"}
     as_utc = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"}
     line = F.to_json(F.struct(*(F.col(column).alias(member) for member, column in members.items())), as_utc)
-    exported = store.replace(EXPORTED_LINES, events(parsed).select(line.alias("linea"))).read()
+    return events(parsed).select(line.alias("linea"))
+
+
+def export_lines(parsed: DataFrame, store: Store) -> DataFrame:
+    """Replace the export with ``to_lines``, and read it back with its members."""
+    exported = store.replace(EXPORTED_LINES, to_lines(parsed)).read()
     declared = ", ".join(f"{member} {'double' if member == AMOUNT else 'string'}" for member in MEMBERS)
     return exported.withColumn("tx", F.from_json("linea", declared, {"mode": "FAILFAST"})).select("tx.*", "linea")

@@ -106,3 +106,8 @@ def mapped(key: Column, values: Mapping[str, object]) -> Column:
 def file_name(path: Column | str) -> Column:
     """A path without its folders."""
     return F.substring_index(path, "/", -1)
+
+
+def uri_decoded(path: Column | str) -> Column:
+    """A path that Spark reports as a URI, with its percent escapes undone."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

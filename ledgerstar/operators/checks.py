@@ -35,14 +35,11 @@ def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
     One scan serves all columns, and only their distinct values are shuffled. ``filas`` counts the rows.
     """
-    used = (
-        rows.selectExpr(*(f"CAST({key} AS bigint) AS {key}" for key in parents))
-        .unpivot([], list(parents), "clave", "valor")
-        .groupBy("clave", "valor")
-        .agg(F.count("*").alias("filas"))
+    used = rows.selectExpr(f"posexplode(array({', '.join(parents)})) AS (place, valor)").groupBy("place", "valor").count()
+    known = (parent.selectExpr(f"{place} AS place", f"{key} AS valor") for place, (key, parent) in enumerate(parents.items()))
+    return used.join(stack(*known), ["place", "valor"], "anti").select(
+        F.get(F.lit(list(parents)), "place").alias("clave"), "valor", F.col("count").alias("filas")
     )
-    known = (parent.selectExpr(f"'{key}' AS clave", f"CAST({key} AS bigint) AS valor") for key, parent in parents.items())
-    return used.join(stack(*known), ["clave", "valor"], "anti")
 
 
 def multiset_diff(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:

@@ -51,7 +51,8 @@ def lookup(
     else:
         spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
         rows = rows.withColumn("_salt", F.pmod(spread, F.lit(SALTS)).cast("int"))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        # Spark's estimate ignores the copies, so without the hint it might broadcast them after all.
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
         keys.append("_salt")
     if not null_safe and where is None:
         return rows.join(table, keys, how).drop("_salt")

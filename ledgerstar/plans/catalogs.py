@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.catalogs import entity, geography, publish
 from ledgerstar.catalogs.tables import CATALOG_TABLES, typed
-from ledgerstar.plans.targets import target_store
+from ledgerstar.plans.locations import target_store
 from ledgerstar.sinks.store import Release, Store, Table, Written
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.sources.records import BANK, PLACE, PRODUCT, conform, from_deposits, summarise

@@ -8,18 +8,19 @@ from ledgerstar.analytics.cube import cube
 from ledgerstar.feed import metrics, retention, runs, transactions
 from ledgerstar.feed.dictionary import current_classes, publish_dictionary, read_dictionary
 from ledgerstar.feed.transactions import PARSED_LINES
+from ledgerstar.plans.locations import target_store
 from ledgerstar.plans.reports import REPORT_MONTH
-from ledgerstar.plans.targets import target_store
 from ledgerstar.sources.tables import read_table
 from ledgerstar.warehouse.star import read_star
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.parse_lines(read_table(spark, data_dir, "tx_lines"))
+def _parsed(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
+    return transactions.parse_lines(read_table(spark, data_dir, "tx_lines"), *members)
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.enrich(_parsed(spark, data_dir), current_classes(read_table(spark, data_dir, "cat_entity")))
+def _enriched(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
+    parsed = _parsed(spark, data_dir, *transactions.RULE_MEMBERS, *members)
+    return transactions.enrich(parsed, current_classes(read_table(spark, data_dir, "cat_entity")))
 
 
 def tx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,37 +61,39 @@ def tx_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tx_enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per bank code, and why a code was not enriched."""
-    return metrics.enrichment_coverage(_parsed(spark, data_dir), read_table(spark, data_dir, "cat_entity"))
+    parsed = _parsed(spark, data_dir, "cod_entidad")
+    return metrics.enrichment_coverage(parsed, read_table(spark, data_dir, "cat_entity"))
 
 
 def dashboard_tx_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per minute, silent minutes included."""
-    return metrics.lines_per_minute(_parsed(spark, data_dir))
+    return metrics.lines_per_minute(_parsed(spark, data_dir, "ts"))
 
 
 def dashboard_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated 95th percentile of ingest latency per minute."""
-    return metrics.latency_per_minute(_parsed(spark, data_dir))
+    return metrics.latency_per_minute(_parsed(spark, data_dir, "ts"))
 
 
 def tx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail percentiles of ingest latency."""
-    return metrics.latency_percentiles(_parsed(spark, data_dir))
+    return metrics.latency_percentiles(_parsed(spark, data_dir, "ts"))
 
 
 def tx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent channels, transaction types and size groups."""
-    return metrics.top_terms(_enriched(spark, data_dir))
+    return metrics.top_terms(_enriched(spark, data_dir, "canal", "tipo"))
 
 
 def tx_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions the high-amount limit flags, and the limit that would flag five percent."""
-    return metrics.alert_calibration(_parsed(spark, data_dir))
+    return metrics.alert_calibration(_parsed(spark, data_dir, "tipo", "monto"))
 
 
 def tx_against_deposits(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     """Each bank's transactions per province against the deposits it holds there."""
-    return metrics.against_deposits(_parsed(spark, data_dir), cube(read_star(spark, data_dir).during(month)))
+    parsed = _parsed(spark, data_dir, "cod_entidad", "provincia", "monto", "estado", "id_cliente")
+    return metrics.against_deposits(parsed, cube(read_star(spark, data_dir).during(month)))
 
 
 def audit_poll_late_commits(spark: SparkSession, data_dir: str) -> DataFrame:

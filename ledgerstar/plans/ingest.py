@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.feed.dictionary import current_classes
-from ledgerstar.plans.targets import target_store
+from ledgerstar.feed.metrics import traffic_measures
+from ledgerstar.feed.transactions import parse_lines, to_lines
+from ledgerstar.plans.locations import target_store
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import scratch_path
 from ledgerstar.search import index
@@ -30,6 +32,7 @@ from ledgerstar.streaming.transactions import (
     ClosingMinutesFlow,
     DeduplicationFlow,
     FeedFlow,
+    RawTransactionFlow,
     TrafficFlow,
     TransactionFlow,
 )
@@ -75,6 +78,14 @@ def tx_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.read().drop("diccionario", "defecto", "linea", "recibido", "entregado", "dia")
 
 
+def tx_ndjson_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the normalised export back in as plain files of JSON lines; return its traffic as stored."""
+    classes = current_classes(read_table(spark, data_dir, "cat_entity"))
+    flow = RawTransactionFlow(spark, *scratch_locations(spark), dictionary=lambda: classes)
+    replay(flow, [to_lines(parse_lines(lines)) for lines in in_arrival_order(read_table(spark, data_dir, "tx_lines"))])
+    return flow.read().groupBy("dia", "grupo_tamanio", "tags").agg(*traffic_measures())
+
+
 def tx_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into one stored row per transaction id, and return those."""
     flow = DeduplicationFlow(spark, *scratch_locations(spark))
@@ -86,7 +97,7 @@ def tx_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into running ten-second counts, and return those."""
     flow = TrafficFlow(spark, *scratch_locations(spark))
     _replay_feed(flow, data_dir)
-    return flow.read()
+    return flow.read().drop("dia")
 
 
 def tx_live_windows_late_cutoff(spark: SparkSession, data_dir: str, lateness_seconds: int = 120) -> DataFrame:

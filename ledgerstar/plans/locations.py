@@ -1,4 +1,4 @@
-"""Where a plan stores its output."""
+"""Where a plan finds its files and stores its output."""
 
 from __future__ import annotations
 
@@ -6,6 +6,13 @@ from pyspark.sql import SparkSession
 
 from ledgerstar.runtime.scratch import scratch_path
 from ledgerstar.sinks.store import Store
+from ledgerstar.sources.archive import restore_workbooks
+from ledgerstar.sources.tables import read_table
+
+
+def delivery_folder(spark: SparkSession, data_dir: str) -> str:
+    """The archived workbooks, laid out again as the folder tree they were delivered in."""
+    return restore_workbooks(read_table(spark, data_dir, "workbooks"))
 
 
 def target_path(spark: SparkSession, target: str | None) -> str:

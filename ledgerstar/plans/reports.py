@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.analytics import kpis, reports, rollups, views
 from ledgerstar.analytics.cube import cube
-from ledgerstar.sources.tables import read_table
-from ledgerstar.warehouse.star import read_star
+from ledgerstar.warehouse.star import read_star, read_warehouse
 
 REPORT_MONTH = "2026-05"
 REPORT_YEAR = 2026
@@ -65,7 +64,7 @@ def rollup_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_end_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans and deposits at each quarter's end, in billions."""
-    return reports.quarter_ends(read_table(spark, data_dir, "fact_balances"), read_table(spark, data_dir, "cat_operation"))
+    return reports.quarter_ends(*read_warehouse(spark, data_dir, "fact_balances", "cat_operation"))
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -90,7 +89,7 @@ def size_group_concentration(spark: SparkSession, data_dir: str, month: str = RE
 
 def geography_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provinces and cantons per region."""
-    return reports.geography_summary(read_table(spark, data_dir, "cat_geography"))
+    return reports.geography_summary(*read_warehouse(spark, data_dir, "cat_geography"))
 
 
 def dashboard_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:

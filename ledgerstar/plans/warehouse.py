@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from ledgerstar.analytics.reports import load_overview
 from ledgerstar.catalogs.tables import read_catalogs
 from ledgerstar.functions.dates import month_keys
+from ledgerstar.plans.locations import delivery_folder, target_path, target_store
 from ledgerstar.plans.reports import REPORT_MONTH
-from ledgerstar.plans.sources import delivery_folder
-from ledgerstar.plans.targets import target_path, target_store
 from ledgerstar.runtime.parallel import together
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.sources.tables import read_table
 from ledgerstar.warehouse import keys, load, reconcile, validate
 from ledgerstar.warehouse.build import build_warehouse
-from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, FACTS, REJECTS, read_star
+from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, FACTS, REJECTS, read_star, read_warehouse
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -98,12 +97,12 @@ def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accounting_identity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose total is not the sum of their parts."""
-    return validate.identity_violations(read_table(spark, data_dir, "fact_balances"))
+    return validate.identity_violations(*read_warehouse(spark, data_dir, "fact_balances"))
 
 
 def entity_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months covered and missing, for the warehouse and for each bank."""
-    return validate.time_coverage(read_table(spark, data_dir, "fact_balances"), read_table(spark, data_dir, "cat_entity"))
+    return validate.time_coverage(*read_warehouse(spark, data_dir, "fact_balances", "cat_entity"))
 
 
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

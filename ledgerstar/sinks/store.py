@@ -4,7 +4,7 @@ Overwriting files in place leaves a half-loaded warehouse if a job stops. So Spa
 new sub-folder, and a job ends by adding one small release file that names the sub-folders in force::
 
     <store>/_releases/0000000007.json
-    <store>/<table>/write=w<id>/[<partition>=<value>/]part-...
+    <store>/<table>/write=<id>/[<partition>=<value>/]part-...
 
 Readers see the previous release until then, and a stopped job leaves only files that no release names.
 Those are removed only by the run that wrote them; ``Store.leftovers`` lists the rest.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -31,12 +31,10 @@ from ledgerstar.runtime.scratch import observed
 
 _RELEASES = "_releases"
 _RELEASES_KEPT = 10
+_PLAIN, _COMPACTED = "write=w", "write=c"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _publishing = threading.Lock()
 
-PartitionTest = Callable[[str | None], bool]
-
 
 class SchemaMismatch(TypeError):
     """Rows or a stored table do not have the declared columns and types."""
@@ -110,6 +108,10 @@ class Store:
         yield release
         release.commit()
 
+    def free(self, retired: Sequence[str]) -> list[str]:
+        """Remove those of a published release's ``retired`` folders that this run wrote; return the others."""
+        return [self.folder.path(name) for name in retired if not self.folder.discard(name)]
+
     def leftovers(self) -> list[str]:
         """Sub-folders that the latest release does not name, including any being written right now."""
         unnamed = []
@@ -183,19 +185,7 @@ class Release:
 
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Add ``rows``, which must have exactly the declared columns, measuring them on the way."""
-        table.require(dict(rows.dtypes))
-        self.declare(table)
-        folder = self._store.folder
-        path = folder.reserve(f"{table.name}/write=w")
-        rows, measured = observed(rows.selectExpr(*table.types), _rows=F.count("*"), **measures)
-        writer = rows.write.format(table.format).options(**table.options)
-        (writer.partitionBy(table.partition) if table.partition else writer).save(folder.path(path))
-
-        values = measured()
-        write = path.rpartition("/")[2]
-        folders = [f"{write}/{part}" for part in folder.names(path)] if table.partition else [write]
-        self._added[table.name] += folders
-        return Written(values.pop("_rows"), values, lambda: self._store.scan(table, folders))
+        return self._write(table, rows, _PLAIN, measures)
 
     def clear(self, table: Table) -> None:
         """Empty the table and declare it anew."""
@@ -207,7 +197,7 @@ class Release:
         self.clear(table)
         return self.append(table, rows, **measures)
 
-    def drop_partitions(self, table: Table, chosen: PartitionTest) -> None:
+    def drop_partitions(self, table: Table, chosen: Callable[[str | None], bool]) -> None:
         """Take out the partitions whose value, as text, is ``chosen``. The others are not touched."""
         self.declare(table)
         folders = self._folders(self._base, table.name)
@@ -222,17 +212,18 @@ class Release:
         self._exclusive.add(table.name)
         stored = self._folders(self._base, table.name)
         lead = F.col(table.key[0])
-        # The bounds travel as JSON, which keeps any type intact in any time zone.
-        written = self.append(table, rows, _span=F.to_json(F.array(F.min(lead), F.max(lead)), _EXACT_JSON), **measures)
+        # The bounds travel as text, since Python cannot hold every date that Spark can.
+        bounds = {"_lowest": F.min(lead).cast("string"), "_highest": F.max(lead).cast("string")}
+        written = self.append(table, rows, **bounds, **measures)
         if not stored or not written.rows:
             return written
 
-        span = F.from_json(F.lit(written.measures["_span"]), f"array<{table.types[table.key[0]]}>", _EXACT_JSON)
+        span = (F.lit(written.measures[bound]).cast(table.types[table.key[0]]) for bound in bounds)
         new_keys = written.read().selectExpr(*(f"{key} AS _new_{key}" for key in table.key))
         same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in table.key]
         clashes = (
             self._store.scan(table, stored, "regexp_extract(_metadata.file_path, '.*/(write=.*)/', 1) AS _folder")
-            .where(lead.between(span[0], span[1]) | lead.isNull())
+            .where(lead.between(*span) | lead.isNull())
             .join(new_keys, same_key, "semi")
         )
         # At most one row per folder that the release file lists.
@@ -242,16 +233,13 @@ class Release:
             self._retired[table.name].update(touched)
         return written
 
-    def compact(self, table: Table, chosen: PartitionTest = lambda value: True) -> None:
-        """Rewrite into well-sized files each ``chosen`` partition that several writes have added to."""
-        self.declare(table)
-        folders = [name for name in self._folders(self._base, table.name) if chosen(_partition_of(name))]
-        writes = Counter(map(_partition_of, folders))
-        scattered = [name for name in folders if writes[_partition_of(name)] > 1]
-        if scattered:
+    def compact(self, table: Table, at_least: int) -> None:
+        """Once ``at_least`` writes have piled up, rewrite them into well-sized files, for good."""
+        small = [name for name in self._folders(self._base, table.name) if name.startswith(_PLAIN)]
+        if len({name.partition("/")[0] for name in small}) >= at_least:
             clustering = [table.partition] if table.partition else []
-            self.append(table, self._store.scan(table, scattered).hint("rebalance", *clustering))
-            self._retired[table.name].update(scattered)
+            self._write(table, self._store.scan(table, small).hint("rebalance", *clustering), _COMPACTED, {})
+            self._retired[table.name].update(small)
 
     def commit(self) -> None:
         if not self._tables and self.notes == self._base.notes:
@@ -267,15 +255,24 @@ class Release:
                     raise OSError(f"cannot publish to {folder.root}")
         folder.discard(_release_file(latest.number - _RELEASES_KEPT))
 
-    def free_retired(self) -> list[str]:
-        """Once published, remove the replaced folders that this run wrote, and return the others' paths."""
-        folder, latest = self._store.folder, self._store.latest()
-        retired = [
-            f"{table}/{name}"
-            for table, names in self._retired.items()
-            for name in sorted(names.difference(latest.folders(table)))
-        ]
-        return [folder.path(name) for name in retired if not folder.discard(name)]
+    def retired(self) -> list[str]:
+        """The folders, relative to the store, that this release takes out of force."""
+        return [f"{table}/{name}" for table, names in self._retired.items() for name in sorted(names)]
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, measures: Mapping[str, Column]) -> Written:
+        table.require(dict(rows.dtypes))
+        self.declare(table)
+        folder = self._store.folder
+        path = folder.reserve(f"{table.name}/{kind}")
+        rows, measured = observed(rows.selectExpr(*table.types), _rows=F.count("*"), **measures)
+        writer = rows.write.format(table.format).options(**table.options)
+        (writer.partitionBy(table.partition) if table.partition else writer).save(folder.path(path))
+
+        values = measured()
+        write = path.rpartition("/")[2]
+        folders = [f"{write}/{part}" for part in folder.names(path)] if table.partition else [write]
+        self._added[table.name] += folders
+        return Written(values.pop("_rows"), values, lambda: self._store.scan(table, folders))
 
     def _folders(self, snapshot: Snapshot, table: str) -> list[str]:
         return [name for name in snapshot.folders(table) + self._added[table] if name not in self._retired[table]]

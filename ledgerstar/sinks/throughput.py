@@ -41,6 +41,9 @@ class Throughput:
             latency_max_ms=now - measures["first_arrival"],
         )
 
+    def __str__(self) -> str:
+        return f"{self.rows_in} rows in, {self.rows_out} out, {self.failures} failures"
+
     def __add__(self, other: Throughput) -> Throughput:
         summed = Throughput(*(mine + theirs for mine, theirs in zip(astuple(self), astuple(other))))
         return replace(summed, latency_max_ms=max(self.latency_max_ms, other.latency_max_ms))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import parse_date
 from ledgerstar.functions.numbers import MONEY, parse_money
-from ledgerstar.functions.text import WHITE, empty_to_null, file_name, tidy
+from ledgerstar.functions.text import WHITE, empty_to_null, file_name, tidy, uri_decoded
 from ledgerstar.operators.frames import computed_once
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.scratch import materialize
@@ -88,14 +88,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Files are read in splits; a line's number is its place in its split plus the lines of earlier splits.
     """
     text = spark.read.text(folder)
-    name = "string(archivo)" if "archivo" in text.columns else "_metadata.file_name"
+    name = F.col("archivo").cast("string") if "archivo" in text.columns else uri_decoded("_metadata.file_name")
     placed = materialize(
-        text.selectExpr(
-            f"{name} AS archivo",
-            "_metadata.file_name AS _part",
-            "_metadata.file_block_start AS _offset",
-            "monotonically_increasing_id() AS _serial",
-            "value AS linea",
+        text.select(
+            name.alias("archivo"),
+            F.col("_metadata.file_name").alias("_part"),
+            F.col("_metadata.file_block_start").alias("_offset"),
+            F.monotonically_increasing_id().alias("_serial"),
+            F.col("value").alias("linea"),
         ),
         "text-lines",
     )

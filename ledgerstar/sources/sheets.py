@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import parse_date, parse_date_ignoring_time
-from ledgerstar.functions.numbers import or_zero, parse_count, parse_money
+from ledgerstar.functions.numbers import parse_count, parse_money
 from ledgerstar.functions.text import WHITE, empty_to_null, file_name, mapped, strip, tidy
 from ledgerstar.operators.lookup import lookup, sized
 

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import parse_date
+from ledgerstar.functions.text import uri_decoded
 from ledgerstar.operators.frames import stack
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.files import Folder
@@ -49,14 +50,12 @@ class Delivery:
         )
 
 
-def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The .xlsx files under ``folder``: ``ruta``, relative to it, and ``contenido``."""
-    root = Folder(spark, folder).root
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(root)
-    path = F.substr("path", F.lit(len(root) + 2))
+def _delivery_path(path: Column) -> Column:
+    """The end of a file's path, from ``data/`` on, with its name unescaped."""
+    path = F.substring_index(path, "/", -4)
     for escape, character in NAME_ESCAPES.items():
         path = F.replace(path, F.lit(escape), F.lit(character))
-    return files.select(path.alias("ruta"), F.col("content").alias("contenido"))
+    return path.alias("ruta")
 
 
 def open_workbooks(files: DataFrame, loan_years: Iterable[int] = sheets.LOAN_YEARS) -> Delivery:
@@ -79,4 +78,19 @@ def open_workbooks(files: DataFrame, loan_years: Iterable[int] = sheets.LOAN_YEA
 
 
 def read_delivery(spark: SparkSession, folder: str, loan_years: Iterable[int] = sheets.LOAN_YEARS) -> Delivery:
-    return open_workbooks(list_workbooks(spark, folder), loan_years)
+    """Open the workbooks under ``folder``. One task reads one book at a time."""
+    root = Folder(spark, folder).root
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(root)
+    counted, scanned = observed(found, files=F.count("*"))
+    in_layout = counted.where(F.substring_index("path", "/", root.count("/") + 5) == F.col("path"))
+    files = in_layout.select(_delivery_path(F.col("path")), F.col("content").alias("contenido"))
+    delivery = open_workbooks(files, loan_years)
+
+    # Spark lists a file of no bytes but never scans it, and a failed download must not go unnoticed.
+    listed = found.inputFiles()
+    if scanned()["files"] == len(listed):
+        return delivery
+    log.warning("%d workbooks are empty", len(listed) - scanned()["files"])
+    names = spark.createDataFrame(listed, "string").select(_delivery_path(uri_decoded("value")))
+    empty = names.join(found.select(_delivery_path(F.col("path"))), "ruta", "anti").withColumn("error", F.lit("empty file"))
+    return Delivery(delivery.rows, stack(delivery.unreadable, empty))

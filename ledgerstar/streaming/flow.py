@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Mapping
 from dataclasses import asdict, replace
 from typing import ClassVar, Self
@@ -15,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.runtime.files import Folder
 from ledgerstar.session import session_settings
-from ledgerstar.sinks.throughput import Throughput
 from ledgerstar.sinks.store import Release, Store, Table
+from ledgerstar.sinks.throughput import Throughput
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,9 @@ class Flow(ABC):
 
     A batch's rows, its number and the running totals are published in one step. A batch that Spark
     repeats after a stop is recognised by its number, so every row takes effect exactly once.
+
+    Every ``compact_every`` writes to a table are merged into large files. Files that have been replaced
+    stay for ``grace_seconds``, for the sake of queries that are still reading them.
     """
 
     name: ClassVar[str]
@@ -33,12 +37,16 @@ class Flow(ABC):
     output_mode: ClassVar[str] = "append"
     interval_seconds: ClassVar[float] = 0
     settings: ClassVar[Mapping[str, str]] = {}
+    compact_every = 200
+    grace_seconds = 3600
 
     def __init__(self, spark: SparkSession, target: str, progress: str):
         self.spark = spark
         self.store = Store(spark, target)
         self.progress = Folder(spark, progress)
         self.query: StreamingQuery | None = None
+        self._checkpoint: str | None = None
+        self._in_grace: deque[tuple[float, str]] = deque()
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -54,10 +62,11 @@ class Flow(ABC):
         ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
         """
         interval = self.interval_seconds if interval_seconds is None else interval_seconds
+        self._checkpoint = self.checkpoint()
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint())
+            .option("checkpointLocation", self._checkpoint)
             .trigger(processingTime=f"{int(interval * 1000)} milliseconds")
             .foreachBatch(self._publish_batch)
         )
@@ -118,7 +127,7 @@ class Flow(ABC):
                 release.clear(table)
             release.notes = self._fresh_notes()
 
-        remains = release.free_retired()
+        remains = self.store.free(release.retired())
         if self.progress.exists(old_checkpoint) and not self.progress.discard(old_checkpoint):
             remains.append(self.progress.path(old_checkpoint))
         for path in remains:
@@ -134,9 +143,20 @@ class Flow(ABC):
     def _publish_batch(self, batch: DataFrame, number: int) -> None:
         started = time.monotonic()
         with self.store.publish() as release:
+            if self.progress.path(release.notes["checkpoint"]) != self._checkpoint:
+                raise CheckFailed(f"{self.name} was reset by another process; start it again")
             if number <= release.notes.get("batch", -1):
                 # Stored already. It must still run, or Spark would not bring its own state up to date.
                 batch.write.format("noop").mode("append").save()
-            elif done := self.write(release, batch):
-                totals = Throughput(**release.notes.get("totals", {})) + replace(done, seconds=time.monotonic() - started)
-                release.notes.update(batch=number, totals=asdict(totals))
+                return
+            done = self.write(release, batch)
+            if done is None:
+                return
+            for table in self.tables:
+                release.compact(table, self.compact_every)
+            totals = Throughput(**release.notes.get("totals", {})) + replace(done, seconds=time.monotonic() - started)
+            release.notes.update(batch=number, totals=asdict(totals))
+
+        self._in_grace.extend((time.monotonic(), name) for name in release.retired())
+        while self._in_grace and time.monotonic() - self._in_grace[0][0] >= self.grace_seconds:
+            self.store.folder.discard(self._in_grace.popleft()[1])

@@ -15,8 +15,8 @@ from ledgerstar.operators.frames import literal_rows, stack
 from ledgerstar.runtime.parallel import together
 from ledgerstar.search import index
 from ledgerstar.search.documents import BANK_DOCUMENTS, FACT_DOCUMENTS, LOAN_DOCUMENTS, PLACE_DOCUMENTS
-from ledgerstar.sinks.throughput import Throughput
 from ledgerstar.sinks.store import Store
+from ledgerstar.sinks.throughput import Throughput
 from ledgerstar.sources import loan_csv
 from ledgerstar.streaming.audit import AuditPollFlow
 from ledgerstar.streaming.flow import Flow
@@ -54,7 +54,7 @@ def ingest_and_verify(star: Star, loan_folder: str, feed_folder: str, audit: Dat
         poll.name: partial(_drain, poll),
     }
     for name, done in zip(flows, together(spark, *flows.values())):
-        log.info("%s: %d rows in, %d out, %d failures", name, done.rows_in, done.rows_out, done.failures)
+        log.info("%s: %s", name, done)
 
     ends = {
         "hechos": (star.facts, facts.read(FACT_DOCUMENTS)),

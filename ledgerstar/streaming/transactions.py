@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from ledgerstar.feed.dictionary import CLASSES
 from ledgerstar.feed.metrics import traffic_measures
 from ledgerstar.feed.retention import by_day
-from ledgerstar.feed.transactions import EVENT_COLUMNS, enrich, events, parse_lines
-from ledgerstar.functions.dates import time_slot
+from ledgerstar.feed.transactions import EVENT_COLUMNS, RULE_MEMBERS, enrich, events, parse_lines
+from ledgerstar.functions.dates import time_slot, utc_day
 from ledgerstar.operators.frames import stack, with_serial
-from ledgerstar.sinks.throughput import Throughput, arrival_measures
 from ledgerstar.sinks.store import Release, Table
+from ledgerstar.sinks.throughput import Throughput, arrival_measures
 from ledgerstar.sources.tables import SCHEMAS
 from ledgerstar.streaming.flow import Flow
 from ledgerstar.streaming.inbox import Inbox
@@ -36,8 +36,10 @@ UNIQUE_TRANSACTIONS = Table(
 )
 TRAFFIC_WINDOWS = Table(
     "traffic_windows",
-    "inicio timestamp, documentos bigint, transacciones bigint, rechazadas bigint, alertas bigint, monto double",
-    key=("inicio",),
+    """inicio timestamp, documentos bigint, transacciones bigint, rechazadas bigint, alertas bigint,
+    monto double, dia date""",
+    key=("dia", "inicio"),
+    partition="dia",
 )
 CLOSED_MINUTES = Table("closed_minutes", "minuto timestamp, transacciones bigint")
 LATE_LINES = Table("late_lines", "minuto timestamp, id_linea bigint, recibido timestamp, linea string")
@@ -132,7 +134,7 @@ class DeduplicationFlow(FeedFlow):
 
     def stream(self) -> DataFrame:
         # In a stream, current_timestamp is the time of the batch, and stays so if the batch is repeated.
-        arrivals = events(parse_lines(self.inbox.stream())).withColumn("lote", F.current_timestamp())
+        arrivals = events(parse_lines(self.inbox.stream(), *RULE_MEMBERS)).withColumn("lote", F.current_timestamp())
         first = F.min(F.struct("lote", "recibido", "id_linea", "marca_tiempo", "cod_entidad", "monto", "estado"))
         return (
             arrivals.observe("arrivals", F.count("*").alias("events"))
@@ -175,11 +177,13 @@ class TrafficFlow(FeedFlow):
     output_mode = "update"
 
     def stream(self) -> DataFrame:
-        windows = parse_lines(self.inbox.stream()).groupBy(F.window("marca_tiempo", "10 seconds"))
-        return TRAFFIC_WINDOWS.cast(windows.agg(*traffic_measures()).withColumn("inicio", F.col("window.start")))
+        parsed = parse_lines(self.inbox.stream(), "ts", "monto", "estado")
+        windows = parsed.groupBy(F.window("marca_tiempo", "10 seconds")).agg(*traffic_measures())
+        return windows.withColumns({"inicio": F.col("window.start"), "dia": utc_day("window.start")})
 
     def write(self, release: Release, batch: DataFrame) -> Throughput:
-        return Throughput(rows_out=release.upsert(TRAFFIC_WINDOWS, batch).rows)
+        # Kept by day, so that a late line rewrites one day's windows and not the whole history.
+        return Throughput(rows_out=release.upsert(TRAFFIC_WINDOWS, TRAFFIC_WINDOWS.cast(batch).repartition("dia")).rows)
 
 
 class ClosingMinutesFlow(FeedFlow):
@@ -202,19 +206,26 @@ class ClosingMinutesFlow(FeedFlow):
         lines = self.inbox.stream()
         minute_start = time_slot("marca_tiempo", 60) * 60
         is_late = F.unix_seconds("recibido") >= minute_start + 60 + self.lateness_seconds
-        timed = events(parse_lines(lines)).withColumns({"minuto": F.timestamp_seconds(minute_start), "late": is_late})
+        parsed = parse_lines(lines, "ts").withColumn("minuto", F.timestamp_seconds(minute_start))
 
-        on_time = timed.where("NOT late").select("marca_tiempo").withWatermark("marca_tiempo", "0 seconds")
+        # Late and malformed lines count for nothing, but still show that time has passed.
+        counted = F.isnotnull("id_tx") & ~is_late
+        moment = F.when(counted, F.col("marca_tiempo")).otherwise(F.col("recibido"))
+        ticks = parsed.select(moment.alias("moment"), counted.alias("counted")).withWatermark("moment", "0 seconds")
         # This branch adds no rows. Spark follows the lowest watermark, so it holds the windows open.
         clock = (
-            lines.selectExpr("recibido AS marca_tiempo")
-            .withWatermark("marca_tiempo", f"{self.lateness_seconds} seconds")
-            .where("marca_tiempo IS NULL")
+            lines.selectExpr("recibido AS moment", "false AS counted")
+            .withWatermark("moment", f"{self.lateness_seconds} seconds")
+            .where("moment IS NULL")
         )
-        closed = on_time.union(clock).groupBy(F.window("marca_tiempo", "1 minute")).count()
-        return stack(
-            closed.selectExpr("window.start AS minuto", "count AS transacciones"), LATE_LINES.cast(timed.where("late"))
+        closed = (
+            ticks.union(clock)
+            .groupBy(F.window("moment", "1 minute"))
+            .agg(F.count_if("counted").alias("transacciones"))
+            .where("transacciones > 0")
+            .selectExpr("window.start AS minuto", "transacciones")
         )
+        return stack(closed, LATE_LINES.cast(events(parsed).where(is_late)))
 
     def write(self, release: Release, batch: DataFrame) -> Throughput:
         batch.persist()
@@ -233,7 +244,7 @@ class ClosingMinutesFlow(FeedFlow):
             stored.read(LATE_LINES).selectExpr("minuto", "1L AS tardias"),
         ]
         if "batch" in stored.notes:
-            state = self.spark.read.format("statestore").load(self.checkpoint())
+            state = self.spark.read.format("statestore").load(self.checkpoint()).where("value.count > 0")
             parts.append(state.selectExpr("key.window.start AS minuto", "value.count AS abiertas"))
         counts = ("publicadas", "abiertas", "tardias")
         return stack(*parts).fillna(0, counts).groupBy("minuto").agg(*(F.sum(name).alias(name) for name in counts))

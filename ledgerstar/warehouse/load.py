@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
-from ledgerstar.functions.dates import key_date, load_time, month_dates
+from ledgerstar.functions.dates import load_time, month_dates
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, require_none
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
@@ -120,12 +120,11 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
 def adopt_star(star: Star, target: str) -> None:
     """Copy an existing warehouse, keys and orphans included, to ``target``, where it is kept by month."""
     spark = star.facts.sparkSession
-    dates = star.facts.select("tiempo_sk").distinct().select(key_date(F.col("tiempo_sk")).alias("fecha_corte"))
     with Store(spark, target).publish() as release:
         together(
             spark,
             lambda: release.replace(FACTS, FACTS.cast(by_month(star.facts))),
-            lambda: _write_dimensions(release, star.catalogs, dates.dropna()),
+            lambda: _write_dimensions(release, star.catalogs, star.dates()),
         )
 
 

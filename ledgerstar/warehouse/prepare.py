@@ -14,11 +14,9 @@ from ledgerstar.functions.numbers import MONEY_SUM
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
-from ledgerstar.runtime.scratch import materialize
 from ledgerstar.sinks.audit import AuditEntry, Run
 from ledgerstar.sinks.store import Release, Store, Table, Written
 from ledgerstar.sources import sheets
-from ledgerstar.sources.database import Database
 from ledgerstar.sources.loan_csv import LOAN_EXTRACT, to_extract
 from ledgerstar.sources.records import from_deposits, from_loans
 from ledgerstar.sources.tables import SCHEMAS
@@ -39,12 +37,6 @@ SHEET_LOANS = Table(
 )
 DERIVED_CATALOGS = (CATALOG_TABLES.entity, CATALOG_TABLES.geography, CATALOG_TABLES.product)
 
-# The staging columns that the warehouse load extracts from a database.
-EXTRACTED_COLUMNS = (
-    "id_registro", "fecha_corte", "entidad", "region", "provincia", "canton",
-    "cuenta_contable", "tipo_deposito", "numero_cuentas", "numero_clientes", "saldo",
-)
-
 
 def stage_deposits(release: Release, delivery: Delivery) -> tuple[Written, Written]:
     """Replace the staging table with the delivery's deposits. Returns what was staged and what was not.
@@ -123,10 +115,3 @@ def measure_sources(store: Store) -> DataFrame:
             for name, (table, money) in outputs.items()
         )
     )
-
-
-def transfer_staging(staging: DataFrame, database: Database, table: str = STAGED_DEPOSITS.name) -> DataFrame:
-    """Replace a relational table with ``staging``, then extract it again in pages into a scratch table."""
-    spark = staging.sparkSession
-    database.replace(table, staging, index="id_registro")
-    return materialize(database.read_in_pages(spark, table, "id_registro", EXTRACTED_COLUMNS), "extracted")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.catalogs.tables import CATALOG_TABLES, Catalogs, read_catalogs
+from ledgerstar.catalogs.tables import CATALOG_TABLES, Catalogs
 from ledgerstar.functions.dates import date_key, key_date, month_keys, month_label, period_fields
 from ledgerstar.sinks.store import Store, Table
 from ledgerstar.sources.tables import SCHEMAS, read_table
@@ -51,13 +51,23 @@ class Star:
             facts = facts.where(F.col(FACTS.partition).between(first_month, last_month))
         return replace(self, facts=facts)
 
+    def dates(self) -> DataFrame:
+        """The distinct valid dates of the facts, as ``fecha_corte``."""
+        return self.facts.select("tiempo_sk").distinct().select(key_date(F.col("tiempo_sk")).alias("fecha_corte")).dropna()
 
-def read_star(spark: SparkSession, location: str) -> Star:
-    """The star that a load published at ``location``, or the plain Parquet tables lying there."""
+
+def read_warehouse(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
+    """Facts or catalogs by name: as a load published them at ``location``, or the plain tables lying there."""
     stored = Store(spark, location).latest()
-    if stored.holds(FACTS):
-        return Star(stored.read(FACTS), DIMENSIONS.map(stored.read))
-    return Star(read_table(spark, location, "fact_balances"), read_catalogs(spark, location))
+    if not stored.holds(FACTS):
+        return [read_table(spark, location, name) for name in names]
+    loaded_as = {FACTS.name: FACTS} | {catalog.name: dimension for catalog, dimension in zip(CATALOG_TABLES, DIMENSIONS)}
+    return [stored.read(loaded_as[name]) for name in names]
+
+
+def read_star(spark: SparkSession, location: str) -> Star:
+    facts, *catalogs = read_warehouse(spark, location, FACTS.name, *(table.name for table in CATALOG_TABLES))
+    return Star(facts, Catalogs(*catalogs))
 
 
 def by_month(facts: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Looking at Spark's results, and comparing them with DuckDB's."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 from pathlib import Path
 
@@ -42,6 +44,24 @@ def rows(frame, *columns) -> list[tuple]:
     return _tuples((frame.selectExpr(*columns) if columns else frame).toArrow())
 
 
+def evaluate(spark, expression, values, columns: str = "x string") -> list:
+    """The value of ``expression`` for each input, in the order given."""
+    inputs = [(place, *(value if isinstance(value, tuple) else [value])) for place, value in enumerate(values)]
+    results = spark.createDataFrame(inputs, f"place int, {columns}").select("place", expression)
+    return [value for _, value in sorted(rows(results), key=lambda row: row[0])]
+
+
+def physical_plan(frame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_under(folder) -> set[Path]:
+    """The data files under a local path or ``file:`` URI."""
+    return set(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
 def sql_rows(connection, sql: str) -> list[tuple]:
     return _tuples(pa.table(connection.sql(sql)))
 
