@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.analytics.views import INDICATORS, publish_views
 from ledgerstar.catalogs.tables import read_catalogs
-from ledgerstar.feed.dictionary import current_classes, publish_dictionary, read_dictionary
+from ledgerstar.feed.dictionary import current_dictionary, publish_dictionary, read_dictionary
 from ledgerstar.feed.retention import RETENTION_DAYS, enforce_retention
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.plans import catalogs, feed, ingest, reports, sources, warehouse
@@ -142,7 +142,7 @@ def run_index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the current banks' classes for the live feed."""
-    publish_dictionary(Store(spark, args.target), current_classes(*read_warehouse(spark, args.warehouse, "cat_entity")))
+    publish_dictionary(Store(spark, args.target), current_dictionary(*read_warehouse(spark, args.warehouse, "cat_entity")))
 
 
 def run_follow(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,33 +15,44 @@ from ledgerstar.sinks.store import Store, Table
 CLASSES = ("grupo_tamanio", "perfil_negocio")
 UNDEFINED = "NO_DEFINIDO"
 
-DICTIONARY = Table("bank_dictionary", "linea string", format="text")
+DICTIONARY_LINES = Table("bank_dictionary", "linea string", format="text")
 
 _ENTRY = r'(?s)\A"(.*?)": "([^|]*)\|?(.*)"\z'
 
 
-def current_classes(catalog: DataFrame) -> DataFrame:
-    """The classes of every bank that has a current version."""
-    return current_versions(catalog, *CLASSES)
+@dataclass(frozen=True)
+class Dictionary:
+    """One entry per ``cod_entidad``, with its classes. Enriched rows record the ``edition`` they were given."""
+
+    entries: DataFrame
+    edition: str | None = None
+
+
+def current_dictionary(catalog: DataFrame) -> Dictionary:
+    """The classes of every bank that has a current version in ``catalog``."""
+    return Dictionary(current_versions(catalog, *CLASSES))
 
 
-def publish_dictionary(store: Store, classes: DataFrame, edition: str | None = None) -> None:
-    """Replace the dictionary, unless the new one would be empty. Its ``edition`` defaults to the time."""
+def publish_dictionary(store: Store, dictionary: Dictionary, allow_empty: bool = False) -> None:
+    """Replace the published dictionary. Without an edition, it is named after the time."""
     line = F.format_string('"%s": "%s|%s"', "cod_entidad", *CLASSES)
-    lines = classes.fillna(UNDEFINED, CLASSES).orderBy("cod_entidad").select(line.alias("linea"))
+    lines = dictionary.entries.fillna(UNDEFINED, CLASSES).orderBy("cod_entidad").select(line.alias("linea"))
     with store.publish() as release:
-        if not release.replace(DICTIONARY, lines).rows:
+        written = release.replace(DICTIONARY_LINES, lines, split=F.count_if(F.col("linea").rlike("[\r\n]")))
+        if not written.rows and not allow_empty:
             raise CheckFailed("no bank is current; the dictionary stays as it was")
-        release.notes["dictionary_edition"] = edition or local_now().isoformat(timespec="seconds")
+        if written.measures["split"]:
+            raise CheckFailed("a code or class holds a line break; the dictionary stays as it was")
+        release.notes["dictionary_edition"] = dictionary.edition or local_now().isoformat(timespec="seconds")
 
 
-def read_dictionary(store: Store) -> DataFrame:
-    """The entries published right now, each with its ``linea`` and its edition as ``diccionario``."""
+def read_dictionary(store: Store) -> Dictionary:
+    """The dictionary published right now, each entry with its ``linea``. Comment lines are skipped."""
     stored = store.latest()
-    if not stored.holds(DICTIONARY):
+    if not stored.holds(DICTIONARY_LINES):
         raise CheckFailed(f"no dictionary has been published at {store.folder.root}")
     parts = (
         F.regexp_extract("linea", _ENTRY, group).alias(name) for group, name in enumerate(("cod_entidad", *CLASSES), 1)
     )
-    entries = stored.read(DICTIONARY).where(F.col("linea").rlike(_ENTRY))
-    return entries.select(*parts, "linea", F.lit(stored.notes["dictionary_edition"]).alias("diccionario"))
+    entries = stored.read(DICTIONARY_LINES).where(F.col("linea").rlike(_ENTRY))
+    return Dictionary(entries.select(*parts, "linea"), stored.notes["dictionary_edition"])

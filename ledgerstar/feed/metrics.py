@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.analytics.cube import LIABILITIES, one_side
-from ledgerstar.feed.dictionary import UNDEFINED, current_classes
+from ledgerstar.feed.dictionary import UNDEFINED, current_dictionary
 from ledgerstar.feed.transactions import ALERT_AMOUNT, APPROVED, UNMATCHED_TAG, events, is_high, is_rejected
 from ledgerstar.functions.dates import time_slot
 from ledgerstar.functions.numbers import or_zero
@@ -114,7 +114,7 @@ def alert_calibration(parsed: DataFrame, limit: float = ALERT_AMOUNT) -> DataFra
 def enrichment_coverage(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Transactions per bank code as sent, and whether the code is enriched or why not."""
     known = catalog.selectExpr("cod_entidad", "true AS known").distinct()
-    current = current_classes(catalog).withColumn("current", F.lit(True))
+    current = current_dictionary(catalog).entries.withColumn("current", F.lit(True))
     size = F.coalesce("grupo_tamanio", F.lit(UNDEFINED))
     outcome = (
         F.when(F.isnull("cod_entidad"), "no_code")

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.feed.dictionary import CLASSES, UNDEFINED
+from ledgerstar.feed.dictionary import CLASSES, UNDEFINED, Dictionary
 from ledgerstar.functions.dates import parse_instant
 from ledgerstar.functions.numbers import parse_number
 from ledgerstar.operators.json_objects import member_types, with_members
@@ -105,9 +105,10 @@ def _rules() -> dict[str, Column]:
     return {**classes, "alerta": F.when(is_high(), "MONTO_ALTO"), "tags": tags}
 
 
-def enrich(parsed: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the bank's classes from ``dictionary``, the high-amount alert and the tags."""
-    return lookup(parsed, dictionary, "cod_entidad", spread_by="id_linea").withColumns(_rules())
+def enrich(parsed: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Add the bank's classes and the edition they come from, the high-amount alert and the tags."""
+    classed = lookup(parsed, dictionary.entries.select("cod_entidad", *CLASSES), "cod_entidad", spread_by="id_linea")
+    return classed.withColumns({**_rules(), "diccionario": F.lit(dictionary.edition).cast("string")})
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

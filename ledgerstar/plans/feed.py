@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.analytics.cube import cube
 from ledgerstar.feed import metrics, retention, runs, transactions
-from ledgerstar.feed.dictionary import current_classes, publish_dictionary, read_dictionary
+from ledgerstar.feed.dictionary import current_dictionary, publish_dictionary, read_dictionary
 from ledgerstar.feed.transactions import PARSED_LINES
 from ledgerstar.plans.locations import target_store
 from ledgerstar.plans.reports import REPORT_MONTH
@@ -20,7 +20,7 @@ def _parsed(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
     parsed = _parsed(spark, data_dir, *transactions.RULE_MEMBERS, *members)
-    return transactions.enrich(parsed, current_classes(read_table(spark, data_dir, "cat_entity")))
+    return transactions.enrich(parsed, current_dictionary(read_table(spark, data_dir, "cat_entity")))
 
 
 def tx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def tx_ndjson_export(spark: SparkSession, data_dir: str, target: str | None = No
 def entity_dictionary_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the current banks' classes for the live feed and return the entries as read back."""
     store = target_store(spark, target)
-    publish_dictionary(store, current_classes(read_table(spark, data_dir, "cat_entity")))
-    return read_dictionary(store).drop("diccionario")
+    publish_dictionary(store, current_dictionary(read_table(spark, data_dir, "cat_entity")))
+    return read_dictionary(store).entries
 
 
 def tx_retention(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

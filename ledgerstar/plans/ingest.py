@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.feed.dictionary import current_classes
+from ledgerstar.feed.dictionary import current_dictionary
 from ledgerstar.feed.metrics import traffic_measures
 from ledgerstar.feed.transactions import parse_lines, to_lines
 from ledgerstar.plans.locations import target_store
@@ -39,9 +39,11 @@ from ledgerstar.streaming.transactions import (
 from ledgerstar.warehouse.star import read_star
 
 
-def _transaction_flow(spark: SparkSession, data_dir: str) -> TransactionFlow:
-    classes = current_classes(read_table(spark, data_dir, "cat_entity"))
-    return TransactionFlow(spark, *scratch_locations(spark), dictionary=lambda: classes)
+def _transaction_flow(
+    spark: SparkSession, data_dir: str, kind: type[TransactionFlow] = TransactionFlow
+) -> TransactionFlow:
+    dictionary = current_dictionary(read_table(spark, data_dir, "cat_entity"))
+    return kind(spark, *scratch_locations(spark), dictionary=lambda: dictionary)
 
 
 def _replay_feed(flow: FeedFlow, data_dir: str) -> None:
@@ -80,8 +82,7 @@ def tx_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tx_ndjson_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the normalised export back in as plain files of JSON lines; return its traffic as stored."""
-    classes = current_classes(read_table(spark, data_dir, "cat_entity"))
-    flow = RawTransactionFlow(spark, *scratch_locations(spark), dictionary=lambda: classes)
+    flow = _transaction_flow(spark, data_dir, RawTransactionFlow)
     replay(flow, [to_lines(parse_lines(lines)) for lines in in_arrival_order(read_table(spark, data_dir, "tx_lines"))])
     return flow.read().groupBy("dia", "grupo_tamanio", "tags").agg(*traffic_measures())
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.feed.dictionary import current_classes
+from ledgerstar.feed.dictionary import current_dictionary
 from ledgerstar.functions.numbers import MONEY_SUM
 from ledgerstar.operators.frames import literal_rows, stack
 from ledgerstar.runtime.parallel import together
@@ -44,7 +44,7 @@ def ingest_and_verify(star: Star, loan_folder: str, feed_folder: str, audit: Dat
     spark, banks, places = audit.sparkSession, star.catalogs.entity, star.catalogs.geography
     facts, catalogs, loans = (Store(spark, f"{target}/{name}") for name in ("hechos", "catalogos", "colocaciones"))
     progress = f"{target}/progreso"
-    feed = TransactionFlow(spark, feed_folder, f"{target}/transacciones", progress, lambda: current_classes(banks))
+    feed = TransactionFlow(spark, feed_folder, f"{target}/transacciones", progress, lambda: current_dictionary(banks))
     poll = AuditPollFlow(spark, lambda: audit, f"{target}/bitacora", progress)
     flows = {
         "hechos": partial(index.index_facts, star, facts),

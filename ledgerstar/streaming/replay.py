@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.feed.dictionary import publish_dictionary, read_dictionary
+from ledgerstar.feed.dictionary import Dictionary, publish_dictionary, read_dictionary
 from ledgerstar.runtime.scratch import scratch_path
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.archive import instalments
@@ -60,27 +60,21 @@ def archive_poller(audit: DataFrame, target: str, progress: str, polls: int = PO
     return AuditPollFlow(audit.sparkSession, lambda: audit, target, progress, ids_per_poll=span)
 
 
-@dataclass(frozen=True)
-class Edition:
-    """A bank dictionary, in force until an ISO-8601 instant with offset or, without one, to the end."""
+def replay_with_editions(
+    lines: DataFrame, editions: Sequence[Dictionary], changeovers: Sequence[datetime]
+) -> DataFrame:
+    """Ingest archived ``lines``, each with the dictionary that was in force when it was received.
 
-    name: str
-    classes: DataFrame
-    until: str | None = None
-
-
-def replay_with_editions(lines: DataFrame, editions: Sequence[Edition]) -> DataFrame:
-    """Ingest archived ``lines`` with the dictionary that was in force when each was received.
-
-    The editions are published one after the other at one location while a single stream keeps running.
+    Each of the rising ``changeovers`` is the instant at which the next edition took over. The editions are
+    published one after the other at one location while a single stream keeps running.
     """
     spark = lines.sparkSession
     published = Store(spark, scratch_path(spark, "dictionary"))
     flow = TransactionFlow(spark, *scratch_locations(spark), dictionary=lambda: read_dictionary(published))
     with start_unpaced(flow):
-        for edition in editions:
-            in_force = F.col("recibido") < F.lit(edition.until).cast("timestamp") if edition.until else F.lit(True)
-            publish_dictionary(published, edition.classes, edition.name)
+        for edition, until in zip(editions, (*changeovers, None), strict=True):
+            in_force = F.col("recibido") < until if until else F.lit(True)
+            publish_dictionary(published, edition, allow_empty=True)
             flow.inbox.deliver(lines.where(in_force))
             flow.catch_up()
             lines = lines.where(~in_force)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.feed.dictionary import CLASSES
+from ledgerstar.feed.dictionary import Dictionary
 from ledgerstar.feed.metrics import traffic_measures
 from ledgerstar.feed.retention import by_day
 from ledgerstar.feed.transactions import EVENT_COLUMNS, RULE_MEMBERS, enrich, events, parse_lines
@@ -69,7 +69,7 @@ class TransactionFlow(FeedFlow):
         source: str,
         target: str,
         progress: str,
-        dictionary: Callable[[], DataFrame],
+        dictionary: Callable[[], Dictionary],
         **source_options: str,
     ):
         super().__init__(spark, source, target, progress, **source_options)
@@ -79,9 +79,7 @@ class TransactionFlow(FeedFlow):
         return self.inbox.stream()
 
     def write(self, release: Release, batch: DataFrame) -> Throughput:
-        dictionary = self._dictionary()
-        edition = "diccionario" if "diccionario" in dictionary.columns else "NULL AS diccionario"
-        rows = enrich(parse_lines(batch), dictionary.selectExpr("cod_entidad", *CLASSES, edition))
+        rows = enrich(parse_lines(batch), self._dictionary())
         # Only malformed lines keep their raw text, which is then copied without parsing the batch again.
         rows = rows.withColumn("linea", F.when(F.isnotnull("defecto"), F.col("linea")))
         written = release.append(TRANSACTIONS, by_day(TRANSACTIONS, rows), failures=F.count("defecto"), **arrival_measures())

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerstar.feed.dictionary import publish_dictionary, read_dictionary
+from ledgerstar.feed.dictionary import Dictionary, publish_dictionary, read_dictionary
 from ledgerstar.feed.retention import enforce_retention
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.operators.frames import literal_rows
@@ -18,7 +18,7 @@ from ledgerstar.sources.database import embedded_database
 from ledgerstar.sources.tables import SCHEMAS
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
 from ledgerstar.streaming.inbox import Inbox
-from ledgerstar.streaming.replay import Edition, replay_with_editions
+from ledgerstar.streaming.replay import replay_with_editions
 from ledgerstar.streaming.transactions import (
     DEAD_LETTERS,
     LATE_LINES,
@@ -56,9 +56,10 @@ def runs(spark, *ids):
     return literal_rows(spark, SCHEMAS["audit_log"], ({"id_ejecucion": key, "proceso": "carga", "estado": "OK"} for key in ids))
 
 
-def classes(spark, *sizes):
+def classes(spark, *sizes, edition=None):
     entries = ({"cod_entidad": "SOL", "grupo_tamanio": size} for size in sizes)
-    return literal_rows(spark, "cod_entidad string, grupo_tamanio string, perfil_negocio string", entries)
+    columns = "cod_entidad string, grupo_tamanio string, perfil_negocio string"
+    return Dictionary(literal_rows(spark, columns, entries), edition)
 
 
 @pytest.fixture
@@ -145,9 +146,12 @@ def test_a_minute_closes_once_by_the_collectors_clock(spark, make):
 
 
 def test_a_new_dictionary_applies_without_restating(spark):
-    editions = [Edition("first", classes(spark, "MEDIANO"), until=at(100)), Edition("second", classes(spark, None))]
-    stored = replay_with_editions(feed(spark, line(1, 99.999, happened=500), line(2, 100, happened=0)), editions)
-    assert rows(stored, "id_linea", "diccionario", "grupo_tamanio") == [(1, "first", "MEDIANO"), (2, "second", "NO_DEFINIDO")]
+    editions = [classes(spark, "MEDIANO", edition="first"), classes(spark, "GRANDE", edition="second")]
+    lines = feed(spark, line(1, 99.999, happened=500), line(2, 100, happened=0), line(3, 100, cod_entidad="OTRO"))
+    stored = replay_with_editions(lines, editions, [NOON + dt.timedelta(seconds=100)])
+    assert rows(stored, "id_linea", "diccionario", "grupo_tamanio") == [
+        (1, "first", "MEDIANO"), (2, "second", "GRANDE"), (3, "second", "NO_DEFINIDO"),
+    ]
 
 
 def test_an_empty_dictionary_does_not_replace_the_old_one(spark, tmp_path):
