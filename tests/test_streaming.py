@@ -159,7 +159,7 @@ def test_an_empty_dictionary_does_not_replace_the_old_one(spark, tmp_path):
     publish_dictionary(store, classes(spark, "GRANDE"))
     with pytest.raises(CheckFailed):
         publish_dictionary(store, classes(spark))
-    assert rows(read_dictionary(store), "linea") == [('"SOL": "GRANDE|NO_DEFINIDO"',)]
+    assert rows(read_dictionary(store).entries, "linea") == [('"SOL": "GRANDE|NO_DEFINIDO"',)]
 
 
 def test_plain_files_of_lines_get_ids(make, places):
