@@ -5,13 +5,11 @@ Balances are month-end snapshots: they add up over banks, places and products, b
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs
-from ledgerstar.functions.dates import key_date, period_fields
+from ledgerstar.functions.dates import is_date_key, key_date, period_fields
 from ledgerstar.operators.lookup import lookup
 from ledgerstar.warehouse.star import FACT_MEASURES, Star
 
@@ -29,25 +27,20 @@ _ATTRIBUTES = Catalogs(
 )
 
 
-@cache
-def _time_axis() -> tuple[Column, dict[str, Column]]:
-    return key_date(F.col("tiempo_sk")), period_fields(F.col("fecha"))
-
-
 def flatten(star: Star) -> DataFrame:
     """Every fact whose keys all resolve, with the attributes of its six axes.
 
     Spark prunes the columns that a query leaves unused, down to the scans. The short lists are joined
     first, so that a filter on them thins the facts before any large dimension has to be shuffled.
     """
-    date, periods = _time_axis()
+    periods = {"fecha": key_date("tiempo_sk"), **period_fields("tiempo_sk")}
     # A stored anio_mes is kept, because filters on it then skip whole folders.
     computed = {name: value for name, value in periods.items() if name not in star.facts.columns}
-    rows = star.facts.withColumn("fecha", date).where("fecha IS NOT NULL")
+    rows = star.facts.where(is_date_key("tiempo_sk"))
     for key, catalog, attributes in reversed(list(zip(SURROGATE_KEYS, star.catalogs, _ATTRIBUTES))):
         rows = lookup(rows, catalog.selectExpr(key, *attributes), key, "inner", spread_by="saldo_sk")
     described = [attribute.rpartition(" ")[2] for attributes in _ATTRIBUTES for attribute in attributes]
-    return rows.withColumns(computed).selectExpr("saldo_sk", "fecha", *periods, *described, *FACT_MEASURES)
+    return rows.withColumns(computed).selectExpr("saldo_sk", *periods, *described, *FACT_MEASURES)
 
 
 def cube(star: Star) -> DataFrame:
@@ -61,4 +54,5 @@ def side_total(side: str, measure: str = "saldo_total") -> Column:
 
 
 def one_side(rows: DataFrame, side: str) -> DataFrame:
+    """The cube's rows for one side of the balance sheet."""
     return rows.where(F.col("naturaleza") == side)

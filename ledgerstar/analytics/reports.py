@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.analytics.cube import ASSETS, LIABILITIES, flatten, one_side, side_total
 from ledgerstar.analytics.kpis import loan_quality
-from ledgerstar.functions.dates import key_date, month_label, month_number, month_start, quarter_label
+from ledgerstar.functions.dates import is_date_key, month_label, month_number, month_start, period_fields
 from ledgerstar.functions.numbers import in_millions, or_zero, percent, ratio, spanish_number
 from ledgerstar.functions.text import mapped, search_words, title_case
 from ledgerstar.operators.frames import fill_gaps
@@ -34,13 +34,13 @@ def _position(*order: Column | str) -> Column:
 
 def quarter_ends(facts: DataFrame, operations: DataFrame) -> DataFrame:
     """Loans and deposits in the last month of each quarter, in billions."""
-    date = key_date(F.col("tiempo_sk"))
+    period = period_fields("tiempo_sk")
     return (
-        facts.where(F.month(date) % 3 == 0)
+        facts.where(is_date_key("tiempo_sk") & (period["mes"] % 3 == 0))
         .groupBy("tiempo_sk", "tipo_operacion_sk")
         .agg(F.sum("saldo_total").alias("saldo_total"))
         .join(operations, "tipo_operacion_sk")
-        .groupBy(quarter_label(date).alias("etiqueta_trim"))
+        .groupBy(period["etiqueta_trim"].alias("etiqueta_trim"))
         .agg(*((side_total(side).cast("double") / 1e9).alias(side.lower()) for side in (ASSETS, LIABILITIES)))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs import entity, geography, product
-from ledgerstar.catalogs.tables import BUSINESS_KEYS, CATALOG_TABLES
+from ledgerstar.catalogs.tables import BUSINESS_KEYS, CATALOG_TABLES, LOANS
 from ledgerstar.operators.checks import require_unique
 from ledgerstar.runtime.scratch import materialize
 from ledgerstar.sinks.store import Release, Store, Table, Written
@@ -21,7 +21,9 @@ GEOGRAPHY_MERGE = Table("cat_geography_merge", CATALOG_TABLES.geography.columns
 
 
 def _bank_summary(records: DataFrame) -> DataFrame:
-    return materialize(summarise(records, BANK, *PLACE, *PRODUCT), "banks")
+    # No class depends on the kind of deposit, and without it the summary is much smaller.
+    segment = F.when(F.col("cod_operacion") == LOANS, F.col("producto_origen"))
+    return materialize(summarise(records.withColumn("producto_origen", segment), BANK, *PLACE, *PRODUCT), "banks")
 
 
 def _place_summary(records: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the star, its mirror or one month of it from the source tables."""
     balances = BalanceSources.read(spark, args.data_dir)
     if args.month:
-        print(load.reload_month(balances.records(reused=True), args.target, args.month))
+        print(load.reload_month(balances.records_of(args.month), args.target, args.month))
     else:
         route = load.load_mirror if args.mirror else load.load_warehouse
         print(route(balances, read_catalogs(spark, args.data_dir), args.target))

@@ -49,13 +49,23 @@ def date_key(date: Column | str) -> Column:
     return F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)
 
 
-def key_date(key: Column) -> Column:
-    """The date of an eight-digit calendar key; null if there is no such date."""
-    month = (key / 100).cast("int") % 100
-    first_day = F.make_date((key / 10_000).cast("int"), F.pmod(month - 1, F.lit(12)) + 1, F.lit(1))
-    date = F.date_add(first_day, key % 100 - 1)
-    # An impossible month or day ends up in another month.
-    return F.when(key.between(10_000_101, 99_991_231) & (F.month(date) == month), date)
+def _key_parts(key: str) -> tuple[str, str, str]:
+    """SQL for the year, month and day in a calendar key. Integer arithmetic is cheap on every fact."""
+    return f"int({key} DIV 10000)", f"int({key} DIV 100 % 100)", f"({key} % 100)"
+
+
+def is_date_key(key: str) -> Column:
+    """Whether the column ``key`` holds a real date as an eight-digit ``yyyyMMdd``."""
+    year, month, day = _key_parts(key)
+    leap_year = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
+    last_day = f"if({month} = 2, if({leap_year}, 29, 28), if({month} IN (4, 6, 9, 11), 30, 31))"
+    limits = {year: (1000, 9999), month: (1, 12), day: (1, last_day)}
+    return F.expr(" AND ".join(f"{part} >= {low} AND {part} <= {high}" for part, (low, high) in limits.items()))
+
+
+def key_date(key: str) -> Column:
+    """The date that the calendar key in column ``key`` stands for; null if there is no such date."""
+    return F.when(is_date_key(key), F.expr(f"make_date({', '.join(_key_parts(key))})"))
 
 
 def month_keys(month: str) -> tuple[int, int]:
@@ -65,10 +75,10 @@ def month_keys(month: str) -> tuple[int, int]:
     return base + 1, base + 31
 
 
-def month_dates(month: str) -> tuple[Column, Column]:
-    """The first and last day of a ``yyyy-MM`` month."""
+def in_month(date: str, month: str) -> Column:
+    """Whether the column ``date`` lies in a ``yyyy-MM`` month, as a range that scans can push down."""
     first = F.lit(dt.date.fromisoformat(f"{month}-01").isoformat()).cast("date")
-    return first, F.last_day(first)
+    return F.col(date).between(first, F.last_day(first))
 
 
 def month_number(date: Column | str) -> Column:
@@ -87,6 +97,7 @@ def month_label(date: Column) -> Column:
 
 
 def semester(date: Column) -> Column:
+    """1 or 2"""
     return F.ceil(F.month(date) / 6)
 
 
@@ -95,17 +106,20 @@ def quarter_label(date: Column) -> Column:
     return F.concat(F.year(date), F.lit("-T"), F.quarter(date))
 
 
-def period_fields(date: Column) -> dict[str, Column]:
-    """A date's place in the year > semester > quarter > month hierarchy."""
-    return {
-        "anio": F.year(date).cast("smallint"),
-        "semestre": semester(date).cast("smallint"),
-        "trimestre": F.quarter(date).cast("smallint"),
-        "mes": F.month(date).cast("smallint"),
-        "nombre_mes": F.element_at(F.lit(list(MONTH_NAMES)), F.month(date)),
-        "anio_mes": month_label(date),
-        "etiqueta_trim": quarter_label(date),
+def period_fields(key: str) -> dict[str, Column]:
+    """The place of a valid calendar key in the year > semester > quarter > month hierarchy."""
+    year, month, _ = _key_parts(key)
+    quarter = f"({month} + 2) DIV 3"
+    fields = {
+        "anio": f"smallint({year})",
+        "semestre": f"smallint(({month} + 5) DIV 6)",
+        "trimestre": f"smallint({quarter})",
+        "mes": f"smallint({month})",
+        "nombre_mes": f"get(array{MONTH_NAMES}, {month} - 1)",
+        "anio_mes": f"concat(lpad({year}, 4, '0'), '-', lpad({month}, 2, '0'))",
+        "etiqueta_trim": f"concat({year}, '-T', {quarter})",
     }
+    return {name: F.expr(field) for name, field in fields.items()}
 
 
 def clock_epoch() -> Column:
@@ -144,4 +158,5 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date of ``instant`` in UTC."""
     return F.date_from_unix_date(time_slot(instant, _SECONDS_PER_DAY).cast("int"))

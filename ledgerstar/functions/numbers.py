@@ -31,6 +31,7 @@ def parse_count(text: Column) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """``value``, with null counted as 0."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -39,21 +40,29 @@ def is_one(flag: str) -> Column:
     return F.col(flag).cast("int") == 1
 
 
-def rounded_quotient(dividend: Column, divisor: Column, decimals: int) -> Column:
-    """The exact quotient of two decimals, rounded half away from zero; null for a zero divisor.
+def rounded_quotient(dividend: Column, divisor: Column, decimals: int, times: int = 1) -> Column:
+    """``times * dividend / divisor`` for two decimals, exactly rounded half away from zero.
 
-    Spark itself rounds a wide quotient to as few as six decimals, and rounding that again can be off by
-    one. Taking the remainder away first cuts the quotient one digit after the last one wanted.
+    It is null for a zero divisor. Nearly every quotient is so far from a tie that floating point decides
+    its rounding safely; only the others pay for wide decimal arithmetic.
     """
     if not 0 <= decimals <= 4:
         raise ValueError("a quotient can be rounded exactly to at most four decimals")
-    remainder = F.try_mod(dividend, divisor * F.lit(Decimal(1).scaleb(-decimals - 1)))
-    return F.round(F.try_divide(dividend - remainder, divisor), decimals)
+    last_digit = Decimal(1).scaleb(-decimals)
+    estimate = F.try_divide(dividend.cast("double"), divisor.cast("double")) * (times * 10**decimals)
+    nearest = F.rint(estimate)
+    is_safe = (F.abs(estimate) < 1e12) & (F.abs(estimate - nearest) < 0.499)
+
+    # Spark rounds a wide quotient to as few as six decimals, and rounding that again can be off by one.
+    # Taking the remainder away first cuts the quotient one digit after the last one wanted.
+    scaled = dividend * times
+    exact = F.round(F.try_divide(scaled - F.try_mod(scaled, divisor * (last_digit / 10)), divisor), decimals)
+    return F.when(is_safe, nearest.cast("bigint") * last_digit).otherwise(exact)
 
 
 def per_head(amount: Column, heads: Column) -> Column:
     """An amount divided by a count, exactly rounded to cents; null for a zero count."""
-    # This runs on every fact, so usual values take integer arithmetic instead of wide decimals.
+    # Small counts often give a tie, and this runs on every fact, so usual values take integer arithmetic.
     cents = (amount * 100).try_cast("bigint")
     usual = cents.between(0, 10**17) & heads.between(1, 10**17)
     quick = F.call_function("div", 2 * cents + heads, 2 * heads) * F.lit(Decimal("0.01"))
@@ -63,7 +72,7 @@ def per_head(amount: Column, heads: Column) -> Column:
 
 def percent(part: Column, whole: Column, decimals: int = 2) -> Column:
     """``100 * part / whole`` for two sums of money, exactly rounded."""
-    quotient = rounded_quotient(part.cast(MONEY_SUM) * 100, whole.cast(MONEY_SUM), decimals)
+    quotient = rounded_quotient(part.cast(MONEY_SUM), whole.cast(MONEY_SUM), decimals, times=100)
     return quotient.cast(f"decimal(20,{decimals})")
 
 
@@ -73,6 +82,7 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def in_millions(amount: Column, decimals: int) -> Column:
+    """An amount in millions, rounded half away from zero."""
     return F.round(amount.cast(MONEY_SUM) * F.lit(Decimal("0.000001")), decimals)
 
 

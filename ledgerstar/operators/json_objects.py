@@ -1,15 +1,16 @@
 """Strict reading of lines that should each hold exactly one JSON object.
 
 ``from_json`` alone forgives text after the object and cannot tell ``{}`` from garbage. So a line is
-parsed as the middle of a three-element array whose outer elements carry the line's hash: only a line
-that is one complete object leaves both of them in place. This takes a single pass over the text.
+parsed inside an envelope, ``{"<seal>": [<line>, {"<seal>": ""}]}``, whose member name no line can know.
+Only a line that is one complete object leaves the envelope intact. This takes one pass over the text.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.frames import computed_once
@@ -19,29 +20,23 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_GUARD = "_guard"
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _with_object(lines: DataFrame, name: str, line: Column, data_type: str) -> DataFrame:
-    token = F.xxhash64(line).cast("string")
-    guard = F.concat(F.lit(f'{{"{_GUARD}":"'), token, F.lit('"}'))
-    document = F.concat(F.lit('{"items":['), guard, F.lit(","), line, F.lit(","), guard, F.lit("]}"))
-    parsed = F.from_json(document, f"items array<{data_type}>, broken string", _STRICT)
-    items = F.col(f"{name}.items")
-    intact = (
-        F.col(f"{name}.broken").isNull()
-        & (F.size(items) == 3)
-        & (F.get(items, 0)[_GUARD] == token)
-        & (F.get(items, 2)[_GUARD] == token)
-    )
-    return computed_once(lines, name, parsed).withColumn(name, F.when(intact, F.get(items, 1)))
+def _with_object(lines: DataFrame, name: str, line: str, data_type: str) -> DataFrame:
+    """Add each line's object as a struct or map of ``data_type``; null if the line is anything else."""
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<{data_type}>, broken string", _STRICT)
+    items = f"{name}.{_SEAL}"
+    intact = f"{name}.broken IS NULL AND size({items}) = 2 AND get({items}, 1)['{_SEAL}'] IS NOT NULL"
+    return computed_once(lines, name, parsed).withColumn(name, F.expr(f"if({intact}, get({items}, 0), NULL)"))
 
 
 def with_members(lines: DataFrame, name: str, line: str, members: Iterable[str]) -> DataFrame:
     """Add a struct with the top-level ``members`` of each line as text; null if the line is no object."""
-    fields = ", ".join(f"`{member}` string" for member in (*members, _GUARD))
-    return _with_object(lines, name, F.col(line), f"struct<{fields}>")
+    fields = ", ".join(f"`{member}` string" for member in (*members, _SEAL))
+    return _with_object(lines, name, line, f"struct<{fields}>")
 
 
 def member_types(lines: DataFrame, line: str) -> DataFrame:
@@ -51,7 +46,7 @@ def member_types(lines: DataFrame, line: str) -> DataFrame:
     """
     # Read as text, "1" and 1 look alike; so every string, names included, gets a leading "s".
     marked = lines.withColumn(line, F.regexp_replace(line, _STRING_TOKEN, '"s$1"'))
-    entries = _with_object(marked, "_members", F.col(line), "map<string,string>").drop(line)
+    entries = _with_object(marked, "_members", line, "map<string,string>").drop(line)
     latest_first = entries.withColumns(
         {"_names": F.reverse(F.map_keys("_members")), "_values": F.reverse(F.map_values("_members"))}
     )

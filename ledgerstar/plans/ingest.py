@@ -9,29 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstar.feed.dictionary import current_dictionary
 from ledgerstar.feed.metrics import traffic_measures
 from ledgerstar.feed.transactions import parse_lines, to_lines
-from ledgerstar.plans.locations import target_store
+from ledgerstar.plans.locations import target_path, target_store
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import scratch_path
 from ledgerstar.search import index
 from ledgerstar.search.documents import FACT_DOCUMENTS, LOAN_DOCUMENTS
 from ledgerstar.sources.archive import restore_text_files
-from ledgerstar.sources.tables import SCHEMAS, read_table
+from ledgerstar.sources.tables import SCHEMAS, read_table, table_path
 from ledgerstar.streaming import operations
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
 from ledgerstar.streaming.inbox import Inbox
 from ledgerstar.streaming.replay import (
     archive_poller,
+    backfill,
     in_arrival_order,
     in_id_order,
     replay,
-    run_to_end,
     scratch_locations,
     start_unpaced,
 )
 from ledgerstar.streaming.transactions import (
     ClosingMinutesFlow,
     DeduplicationFlow,
-    FeedFlow,
     RawTransactionFlow,
     TrafficFlow,
     TransactionFlow,
@@ -40,14 +39,14 @@ from ledgerstar.warehouse.star import read_star
 
 
 def _transaction_flow(
-    spark: SparkSession, data_dir: str, kind: type[TransactionFlow] = TransactionFlow
+    spark: SparkSession, data_dir: str, source: str, kind: type[TransactionFlow] = TransactionFlow
 ) -> TransactionFlow:
     dictionary = current_dictionary(read_table(spark, data_dir, "cat_entity"))
-    return kind(spark, *scratch_locations(spark), dictionary=lambda: dictionary)
+    return kind(spark, source, *scratch_locations(spark), dictionary=lambda: dictionary)
 
 
-def _replay_feed(flow: FeedFlow, data_dir: str) -> None:
-    replay(flow, in_arrival_order(read_table(flow.spark, data_dir, "tx_lines")))
+def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return in_arrival_order(read_table(spark, data_dir, "tx_lines"))
 
 
 def fact_index_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -74,72 +73,64 @@ def loan_csv_index_load(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def tx_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed through parsing, enrichment and alert rules, and return the target."""
-    flow = _transaction_flow(spark, data_dir)
-    _replay_feed(flow, data_dir)
+    """Stream the feed's files through parsing, enrichment and alert rules, and return the target."""
+    flow = backfill(_transaction_flow(spark, data_dir, table_path(data_dir, "tx_lines")))
     return flow.read().drop("diccionario", "defecto", "linea", "recibido", "entregado", "dia")
 
 
 def tx_ndjson_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the normalised export back in as plain files of JSON lines; return its traffic as stored."""
-    flow = _transaction_flow(spark, data_dir, RawTransactionFlow)
-    replay(flow, [to_lines(parse_lines(lines)) for lines in in_arrival_order(read_table(spark, data_dir, "tx_lines"))])
-    return flow.read().groupBy("dia", "grupo_tamanio", "tags").agg(*traffic_measures())
+    flow = _transaction_flow(spark, data_dir, scratch_path(spark, "inbox"), RawTransactionFlow)
+    flow.inbox.deliver(to_lines(parse_lines(read_table(spark, data_dir, "tx_lines"))))
+    return backfill(flow).read().groupBy("dia", "grupo_tamanio", "tags").agg(*traffic_measures())
 
 
 def tx_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into one stored row per transaction id, and return those."""
-    flow = DeduplicationFlow(spark, *scratch_locations(spark))
-    _replay_feed(flow, data_dir)
-    return flow.read()
+    """Stream the feed, in arrival order, into one stored row per transaction id, and return those."""
+    flow = DeduplicationFlow(spark, scratch_path(spark, "inbox"), *scratch_locations(spark))
+    return replay(flow, _deliveries(spark, data_dir)).read()
 
 
 def tx_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into running ten-second counts, and return those."""
-    flow = TrafficFlow(spark, *scratch_locations(spark))
-    _replay_feed(flow, data_dir)
-    return flow.read().drop("dia")
+    """Stream the feed's files into running ten-second counts, and return those."""
+    flow = TrafficFlow(spark, table_path(data_dir, "tx_lines"), *scratch_locations(spark))
+    return backfill(flow).read().drop("dia")
 
 
 def tx_live_windows_late_cutoff(spark: SparkSession, data_dir: str, lateness_seconds: int = 120) -> DataFrame:
     """Stream the feed into minutes that close once; return each minute's published, open and late counts."""
-    flow = ClosingMinutesFlow(spark, *scratch_locations(spark), lateness_seconds=lateness_seconds)
-    _replay_feed(flow, data_dir)
+    inbox = scratch_path(spark, "inbox")
+    flow = ClosingMinutesFlow(spark, inbox, *scratch_locations(spark), lateness_seconds=lateness_seconds)
+    replay(flow, _deliveries(spark, data_dir))
     return flow.minutes()
 
 
 def audit_poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the audit log by rising id over several polls, and return the rated runs."""
-    flow = archive_poller(read_table(spark, data_dir, "audit_log"), *scratch_locations(spark)[1:])
-    run_to_end(flow)
-    return flow.read().drop("entregado")
+    flow = archive_poller(read_table(spark, data_dir, "audit_log"), *scratch_locations(spark))
+    return backfill(flow).read().drop("entregado")
 
 
 def audit_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the audit log into the daily board of runs, and return that."""
-    flow = HealthBoardFlow(spark, *scratch_locations(spark))
-    replay(flow, in_id_order(read_table(spark, data_dir, "audit_log")))
-    return flow.read()
+    """Stream the audit log's files into the daily board of runs, and return that."""
+    return backfill(HealthBoardFlow(spark, table_path(data_dir, "audit_log"), *scratch_locations(spark))).read()
 
 
-def ingest_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_verification(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run all five ingest flows and reconcile each target with its source."""
-    feed = Inbox(spark, scratch_path(spark, "feed"), SCHEMAS["tx_lines"])
-    star, extracts, _ = together(
-        spark,
-        lambda: read_star(spark, data_dir),
-        lambda: restore_text_files(read_table(spark, data_dir, "loan_csv_lines")),
-        lambda: feed.deliver(read_table(spark, data_dir, "tx_lines")),
+    return operations.ingest_and_verify(
+        star=read_star(spark, data_dir),
+        loan_folder=restore_text_files(read_table(spark, data_dir, "loan_csv_lines")),
+        feed_folder=table_path(data_dir, "tx_lines"),
+        audit=read_table(spark, data_dir, "audit_log"),
+        target=target_path(spark, target),
     )
-    audit = read_table(spark, data_dir, "audit_log")
-    return operations.ingest_and_verify(star, extracts, feed.folder.root, audit, scratch_path(spark, "ingest"))
 
 
 def ingest_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run, resume, reset and replay both live flows; return what each phase read and left stored."""
-    feed = _transaction_flow(spark, data_dir)
-    feed.inbox.deliver(read_table(spark, data_dir, "tx_lines"))
-    poll = AuditPollFlow(spark, lambda: read_table(spark, data_dir, "audit_log"), *scratch_locations(spark)[1:])
+    feed = _transaction_flow(spark, data_dir, table_path(data_dir, "tx_lines"))
+    poll = AuditPollFlow(spark, lambda: read_table(spark, data_dir, "audit_log"), *scratch_locations(spark))
     return operations.recovery_drill([feed, poll])
 
 
@@ -148,15 +139,15 @@ def ingest_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first sample shows the backlog that they start from, each further one their state after a delivery.
     """
-    audit_source, *locations = scratch_locations(spark)
-    audit_inbox = Inbox(spark, audit_source, SCHEMAS["audit_log"])
-    feed, poll = _transaction_flow(spark, data_dir), AuditPollFlow(spark, audit_inbox.read, *locations)
+    audit_inbox = Inbox(spark, scratch_path(spark, "inbox"), SCHEMAS["audit_log"])
+    feed = _transaction_flow(spark, data_dir, scratch_path(spark, "inbox"))
+    poll = AuditPollFlow(spark, audit_inbox.read, *scratch_locations(spark))
     monitor = operations.Monitor(feed, poll)
-    deliveries = zip(
-        in_arrival_order(read_table(spark, data_dir, "tx_lines")), in_id_order(read_table(spark, data_dir, "audit_log"))
+    deliveries = together(
+        spark, lambda: _deliveries(spark, data_dir), lambda: in_id_order(read_table(spark, data_dir, "audit_log"))
     )
     with feed, poll:
-        for lines, runs in deliveries:
+        for lines, runs in zip(*deliveries):
             together(spark, partial(feed.inbox.deliver, lines), partial(audit_inbox.deliver, runs))
             if not feed.query:
                 monitor.sample()

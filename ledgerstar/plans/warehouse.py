@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.analytics.reports import load_overview
-from ledgerstar.catalogs.tables import read_catalogs
+from ledgerstar.catalogs.tables import Catalogs, read_catalogs
 from ledgerstar.functions.dates import month_keys
 from ledgerstar.plans.locations import delivery_folder, target_path, target_store
 from ledgerstar.plans.reports import REPORT_MONTH
@@ -19,7 +19,7 @@ from ledgerstar.warehouse.build import build_warehouse
 from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, FACTS, REJECTS, read_star, read_warehouse
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[BalanceSources, Catalogs[DataFrame]]:
     return BalanceSources.read(spark, data_dir), read_catalogs(spark, data_dir)
 
 
@@ -40,15 +40,15 @@ def mirror_warehouse_load(spark: SparkSession, data_dir: str, target: str | None
 def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine and return every record that a load would drop, with the reason."""
     sources, catalogs = _inputs(spark, data_dir)
-    records = sources.records(reused=True)
-    rejected = keys.rejects(keys.KeyMaps.build(records, catalogs).resolve(records))
+    rejected = keys.rejects(keys.resolve(sources.records(reused=True), catalogs))
     return target_store(spark, target).replace(REJECTS, rejected).read()
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build, check and publish a warehouse from the raw workbooks; return an overview of its facts."""
     fixed_lists = (read_table(spark, data_dir, name) for name in ("cat_operation", "cat_source"))
-    return load_overview(build_warehouse(spark, delivery_folder(spark, data_dir), target_path(spark, target), *fixed_lists))
+    star = build_warehouse(spark, delivery_folder(spark, data_dir), target_path(spark, target), *fixed_lists)
+    return load_overview(star)
 
 
 def fact_month_reload(
@@ -61,7 +61,7 @@ def fact_month_reload(
         if not store.latest().holds(FACTS):
             load.adopt_star(read_star(spark, data_dir), store.folder.root)
 
-    _, records = together(spark, copy_once, lambda: BalanceSources.read(spark, data_dir).records(reused=True))
+    _, records = together(spark, copy_once, lambda: BalanceSources.read(spark, data_dir).records_of(month))
     load.reload_month(records, store.folder.root, month)
     return (
         store.read(FACTS)
@@ -107,7 +107,8 @@ def entity_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged deposits against the facts that a load makes of them, month by month."""
-    return reconcile.staging_against_facts(read_table(spark, data_dir, "staging_deposits"), read_catalogs(spark, data_dir))
+    staging = read_table(spark, data_dir, "staging_deposits")
+    return reconcile.staging_against_facts(staging, read_catalogs(spark, data_dir))
 
 
 def mirror_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -120,4 +121,4 @@ def mirror_reconciliation(spark: SparkSession, data_dir: str, target: str | None
 
 def mirror_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the star and its mirror would hold a different number of times."""
-    return reconcile.facts_that_differ(*_inputs(spark, data_dir))
+    return reconcile.differing_routes(*_inputs(spark, data_dir))

@@ -18,7 +18,12 @@ SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
 }
 
+# These can only be set before the session starts. A load runs hundreds of generated classes and a flow
+# runs the same ones in every batch; the first three let them be compiled once and stay warm.
 LAUNCH_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.runtime.files import Folder
@@ -41,11 +40,16 @@ def restore_text_files(lines: DataFrame) -> str:
     return folder
 
 
-def instalments(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut an archived feed by a numeric arrival ``position`` into ``count`` consecutive, about equal parts."""
-    if count == 1:
-        return [rows]
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
-    middle = [rows.where((position > low) & (position <= high)) for low, high in pairwise(cuts)]
-    return [rows.where(position <= cuts[0]), *middle, rows.where(position > cuts[-1])]
+def instalments(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Cut an archived feed into ``count`` consecutive parts of about equal size.
+
+    ``arrival`` is the id or instant that orders the feed. Each part is a range of it that scans push down.
+    """
+    shares = [step / count for step in range(1, count + 1)]
+    estimates = rows.agg(F.percentile_approx(F.col(arrival).cast("bigint"), shares, 100)).first()[0] or [0] * count
+    cuts = [F.lit(estimate).cast(rows.schema[arrival].dataType) for estimate in estimates[:-1]]
+    parts = []
+    for cut in cuts:
+        parts.append(rows.where(F.col(arrival) <= cut))
+        rows = rows.where(F.col(arrival) > cut)
+    return [*parts, rows]

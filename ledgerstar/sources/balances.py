@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerstar.functions.dates import in_month
 from ledgerstar.operators.frames import stack
-from ledgerstar.operators.lookup import lookup
 from ledgerstar.runtime.scratch import materialize
 from ledgerstar.sources import loan_csv, sheets
 from ledgerstar.sources.records import all_loans, from_deposits
@@ -16,7 +16,10 @@ from ledgerstar.sources.tables import read_table
 
 @dataclass(frozen=True)
 class BalanceSources:
-    """Sheets are read for ``sheet_years`` only; later loans come through the extract."""
+    """Staged deposits, rows of loan sheets and lines of the loan extract, wherever they were read from.
+
+    Sheets count for ``sheet_years`` only; later loans come through the extract.
+    """
 
     staging: DataFrame
     sheet_rows: DataFrame
@@ -25,24 +28,29 @@ class BalanceSources:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> BalanceSources:
+        """The source tables in a data folder."""
         names = ("staging_deposits", "loan_sheet_rows", "loan_csv_lines")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
-    def loans(self, reused: bool = False) -> DataFrame:
-        """Raw loan records. If they are to be ``reused``, their text is parsed once into a scratch table."""
+    def loans(self, reused: bool = False, judge_layout: bool = False) -> DataFrame:
+        """Raw loan records. If they are to be ``reused``, their text is parsed once into a scratch table.
+
+        With ``judge_layout``, ``hoja_irregular`` is true for those from sheets without the standard layout.
+        """
         loans = all_loans(
-            sheets.loan_records(self.sheet_rows, self.sheet_years),
+            sheets.loan_records(self.sheet_rows, self.sheet_years, judge_layout=judge_layout),
             loan_csv.well_formed(loan_csv.parse_lines(self.csv_lines)),
         )
         return materialize(loans, "loans") if reused else loans
 
-    def records(self, reused: bool = False) -> DataFrame:
-        """Raw records of all three sources."""
-        return stack(from_deposits(self.staging), self.loans(reused))
+    def records(self, reused: bool = False, judge_layout: bool = False) -> DataFrame:
+        """Raw records of all three sources; the options are those of ``loans``."""
+        return stack(from_deposits(self.staging), self.loans(reused, judge_layout))
+
+    def records_of(self, month: str) -> DataFrame:
+        """The raw records of one ``yyyy-MM`` month, picked out once into a scratch table."""
+        return materialize(self.records().where(in_month("fecha_corte", month)), "month")
 
-    def standard_sheets_only(self) -> tuple[BalanceSources, DataFrame]:
-        """These sources without the loan sheets that depart from the standard layout, and a list of those."""
-        verdicts = materialize(sheets.layout_report(sheets.loan_sheets(self.sheet_rows, self.sheet_years)), "layouts")
-        refused = verdicts.where("resultado != 'OK'")
-        rows = lookup(self.sheet_rows, refused.select(*sheets.SHEET), sheets.SHEET, "anti", spread_by="fila")
-        return replace(self, sheet_rows=rows), refused
+    def irregular_sheets(self) -> DataFrame:
+        """The loan sheets that depart from the standard layout, and how."""
+        return sheets.layout_report(sheets.loan_sheets(self.sheet_rows, self.sheet_years)).where("resultado != 'OK'")

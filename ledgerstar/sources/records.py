@@ -70,10 +70,12 @@ def from_loans(loans: DataFrame, source: str) -> DataFrame:
         "por_vencer AS saldo_por_vencer",
         "no_devenga_intereses AS saldo_no_devenga",
         "vencida AS saldo_vencido",
+        *({"hoja_irregular"} & set(loans.columns)),
     )
 
 
 def all_loans(sheet_loans: DataFrame, extract_loans: DataFrame) -> DataFrame:
+    """The typed loans of both loan sources as raw records."""
     return stack(from_loans(sheet_loans, SHEETS), from_loans(extract_loans, EXTRACT))
 
 

@@ -71,13 +71,14 @@ def book_year() -> Column:
 
 
 def is_loan_book(years: Iterable[int]) -> Column:
-    """Tested by prefix and suffix, which is cheap on every row and lets the scan skip other years."""
+    """Whether ``ruta`` is a loan book of ``years``. Testing the prefix lets the scan skip other years."""
     path = F.col("ruta")
     in_folder = reduce(or_, (path.startswith(f"data/{year}/Cartera/") for year in years), F.lit(False))
     return in_folder & path.endswith(".xlsx") & (F.substring_index(path, "/", 4) == path)
 
 
 def is_deposit_book() -> Column:
+    """Whether ``ruta`` is a deposit book, of any year."""
     return F.regexp_extract("ruta", BOOK_PATH, 1) == "Depositos"
 
 
@@ -92,7 +93,9 @@ def loan_sheets(rows: DataFrame, years: Iterable[int]) -> DataFrame:
 
 
 def _is_header() -> Column:
-    return F.exists("celdas", lambda cell: cell.rlike(rf"(?i)\A{WHITE}*+{HEADER_CELL}{WHITE}*+\z"))
+    # One search over the whole row rules out nearly every record before its cells are looked at.
+    mentioned = F.concat_ws("", "celdas").rlike(f"(?i){HEADER_CELL}")
+    return mentioned & F.exists("celdas", lambda cell: cell.rlike(rf"(?i)\A{WHITE}*+{HEADER_CELL}{WHITE}*+\z"))
 
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
@@ -109,17 +112,33 @@ def _is_filled() -> Column:
     return F.array_max("celdas").isNotNull()
 
 
+def _missing_headings() -> Column:
+    expected = F.lit(list(LOAN_HEADINGS.values()))
+    return F.coalesce(F.array_except(expected, "titulos"), expected)
+
+
+def _layout_verdict() -> Column:
+    """For a loan sheet with its header: the first rule of the standard layout that it breaks, or OK."""
+    return (
+        F.when(F.col("fila_cabecera").isNull(), "NO_HEADER")
+        .when(~F.col("hoja").isin(*SHEET_SEGMENTS), "UNKNOWN_SHEET")
+        .when(F.col("fila_cabecera") != STANDARD_HEADER_ROW, "HEADER_MOVED")
+        .when(F.size(_missing_headings()) > 0, "MISSING_COLUMN")
+        .otherwise("OK")
+    )
+
+
 def sheet_records(rows: DataFrame, headings: Mapping[str, str], **per_sheet: Column) -> DataFrame:
     """Every non-blank row below its sheet's header, with a text column for each of ``headings``.
 
     If a heading occurs twice its last column counts; if it is absent the values are null. The columns
-    ``per_sheet`` are computed once for a sheet, from its path and name.
+    ``per_sheet`` are computed once for a sheet, from its path, name and header.
     """
     places = (
         f"int(size(titulos) - nullif(array_position(reverse(titulos), '{heading}'), 0)) AS _at_{name}"
         for name, heading in headings.items()
     )
-    headers = sheet_headers(rows).selectExpr(*SHEET, "fila_cabecera", *places).withColumns(per_sheet)
+    headers = sheet_headers(rows).withColumns(per_sheet).selectExpr(*SHEET, "fila_cabecera", *places, *per_sheet)
     cells = (f"get(celdas, _at_{name}) AS {name}" for name in headings)
     placed = lookup(rows.where(_is_filled()), sized(headers, "headers"), SHEET, "inner", spread_by="fila")
     return placed.where("fila > fila_cabecera").selectExpr(*SHEET, "fila", *per_sheet, *cells)
@@ -129,14 +148,24 @@ def loan_records(
     rows: DataFrame,
     years: Iterable[int] = LOAN_YEARS,
     read_date: Callable[[Column], Column] = parse_date_ignoring_time,
+    judge_layout: bool = False,
 ) -> DataFrame:
-    """Typed loan records, with the segment that the sheet's name stands for. Text stays as written."""
-    segment = F.coalesce(mapped(F.upper(strip("hoja")), SHEET_SEGMENTS), "hoja")
-    records = sheet_records(loan_sheets(rows, years), LOAN_HEADINGS, anio_archivo=book_year(), segmento=segment)
-    readers = {"fecha_corte": read_date, **dict.fromkeys(LOAN_AMOUNTS, parse_money)}
-    return records.withColumns({name: read(F.col(name)) for name, read in readers.items()}).selectExpr(
-        *SHEET, "fila", "anio_archivo", "fecha_corte", "entidad", "provincia", "canton", "segmento", *LOAN_AMOUNTS
+    """Typed loan records, with the segment that the sheet's name stands for. Text stays as written.
+
+    With ``judge_layout``, the column ``hoja_irregular`` marks those from sheets without the standard layout.
+    """
+    judged = {"hoja_irregular": _layout_verdict() != "OK"} if judge_layout else {}
+    records = sheet_records(
+        loan_sheets(rows, years),
+        LOAN_HEADINGS,
+        anio_archivo=book_year(),
+        segmento=F.coalesce(mapped(F.upper(strip("hoja")), SHEET_SEGMENTS), "hoja"),
+        **judged,
     )
+    readers = {"fecha_corte": read_date, **dict.fromkeys(LOAN_AMOUNTS, parse_money)}
+    typed = records.withColumns({name: read(F.col(name)) for name, read in readers.items()})
+    described = ("fila", "anio_archivo", "fecha_corte", "entidad", "provincia", "canton", "segmento")
+    return typed.selectExpr(*SHEET, *described, *LOAN_AMOUNTS, *judged)
 
 
 def deposit_records(rows: DataFrame) -> DataFrame:
@@ -164,20 +193,6 @@ def tidy_deposits(records: DataFrame) -> DataFrame:
     )
 
 
-def _judged(sheets: DataFrame) -> DataFrame:
-    """Add to sheets with their headers the headings they lack and the first rule of the layout they break."""
-    expected = F.lit(list(LOAN_HEADINGS.values()))
-    verdict = (
-        F.when(F.col("fila_cabecera").isNull(), "NO_HEADER")
-        .when(~F.col("hoja").isin(*SHEET_SEGMENTS), "UNKNOWN_SHEET")
-        .when(F.col("fila_cabecera") != STANDARD_HEADER_ROW, "HEADER_MOVED")
-        .when(F.size("faltantes") > 0, "MISSING_COLUMN")
-        .otherwise("OK")
-    )
-    missing = F.coalesce(F.array_except(expected, "titulos"), expected)
-    return sheets.withColumn("faltantes", missing).withColumn("resultado", verdict)
-
-
 def layout_report(rows: DataFrame) -> DataFrame:
     """One row per detail sheet: its records, and whether it has the standard name, header row and headings."""
     rows = detail_sheets(rows)
@@ -189,4 +204,5 @@ def layout_report(rows: DataFrame) -> DataFrame:
         .agg(F.count_if(is_record).alias("registros"))
         .join(headers, list(SHEET), "left")
     )
-    return _judged(sheets).select(*SHEET, "fila_cabecera", "faltantes", "registros", "resultado")
+    judged = sheets.withColumns({"faltantes": _missing_headings(), "resultado": _layout_verdict()})
+    return judged.select(*SHEET, "fila_cabecera", "faltantes", "registros", "resultado")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import time
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,12 @@ class AuditPollFlow(Flow):
         release.notes["mark"] = last
         return Throughput.of(written)
 
+    def run_to_end(self, state_partitions: int | None = None) -> Self:
+        # The ticks never end, so poll without pause until a poll reaches the newest id.
+        with self.start(interval_seconds=0):
+            self.catch_up()
+        return self
+
     def catch_up(self) -> None:
         asked = time.monotonic()
         while self._complete_as_of < asked:

@@ -62,21 +62,18 @@ class Flow(ABC):
         ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
         """
         interval = self.interval_seconds if interval_seconds is None else interval_seconds
-        self._checkpoint = self.checkpoint()
-        writer = (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
-            .trigger(processingTime=f"{int(interval * 1000)} milliseconds")
-            .foreachBatch(self._publish_batch)
-        )
-        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with session_settings(self.spark, {**self.settings, **sizing}):
-            self.query = writer.start()
+        self._launch(state_partitions, processingTime=f"{int(interval * 1000)} milliseconds")
         if not self.active:
             raise CheckFailed(f"the flow {self.name} did not start") from self.query.exception()
         return self
 
+    def run_to_end(self, state_partitions: int | None = None) -> Self:
+        """Store what has arrived by now, then stop. Raises the flow's failure, if it fails."""
+        self._launch(state_partitions, availableNow=True)
+        with self:
+            self.query.awaitTermination()
+        return self
+
     @property
     def active(self) -> bool:
         return self.query is not None and self.query.isActive
@@ -86,7 +83,8 @@ class Flow(ABC):
         self.query.processAllAvailable()
 
     def stop(self) -> None:
-        if self.active:
+        """Stop, if the flow was started. A batch that is cut short is repeated by the next start."""
+        if self.query is not None:
             self.query.stop()
             log.info("%s stopped at %s", self.name, self.totals())
 
@@ -137,6 +135,19 @@ class Flow(ABC):
         if purged.notes != release.notes or any(purged.paths(table) for table in self.tables):
             raise CheckFailed(f"the purge of {self.name} did not take effect")
 
+    def _launch(self, state_partitions: int | None, **trigger: object) -> None:
+        self._checkpoint = self.checkpoint()
+        writer = (
+            self.stream()
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self._checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(self._publish_batch)
+        )
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with session_settings(self.spark, {**self.settings, **sizing}):
+            self.query = writer.start()
+
     def _fresh_notes(self) -> dict:
         return {"flow": self.name, "checkpoint": self.progress.reserve(f"{self.name}-")}
 

@@ -15,8 +15,9 @@ class Inbox:
     """Files with the declared ``columns``. Rows are read with ``entregado``, the time their file arrived.
 
     Spark does not follow a growing file, so producers roll their output: they write under a name that
-    starts with ``_`` and rename it when it is complete. ``options`` go to Spark's file source, for
-    instance ``maxBytesPerTrigger`` to work off a backlog in bounded batches.
+    starts with ``_`` and rename it when it is complete. ``path`` may also be an archived table, which is
+    then read where it lies. ``options`` go to Spark's file source, for instance ``maxBytesPerTrigger``
+    to work off a backlog in bounded batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, format: str = "parquet", **options: str):
@@ -25,18 +26,28 @@ class Inbox:
         self._format = format
         self._source = {"path": self.folder.root, "format": format, "schema": columns, "recursiveFileLookup": True}
         self._options = options
-        self.folder.make()
+        if not self.folder.exists():
+            self.folder.make()
 
     def stream(self) -> DataFrame:
+        """The rows as a stream."""
         return self.spark.readStream.load(**self._source, **self._options).selectExpr(*_WITH_ARRIVAL)
 
     def read(self) -> DataFrame:
         """Everything that has arrived so far."""
         return self.spark.read.load(**self._source).selectExpr(*_WITH_ARRIVAL)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Let ``rows`` arrive, all at the same moment."""
-        draft = self.folder.reserve("_draft-")
-        rows.write.save(self.folder.path(draft), self._format)
+    def draft(self, rows: DataFrame) -> str:
+        """Write ``rows`` under a name that readers skip, and return that name."""
+        name = self.folder.reserve("_draft-")
+        rows.write.save(self.folder.path(name), self._format)
+        return name
+
+    def admit(self, draft: str) -> None:
+        """Let the rows of a ``draft`` arrive, all at the same moment."""
         if not self.folder.rename(draft, f"delivery-{time.time_ns()}"):
             raise OSError(f"cannot deliver to {self.folder.root}")
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Write ``rows`` and let them arrive."""
+        self.admit(self.draft(rows))

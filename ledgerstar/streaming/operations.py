@@ -16,11 +16,9 @@ from ledgerstar.runtime.parallel import together
 from ledgerstar.search import index
 from ledgerstar.search.documents import BANK_DOCUMENTS, FACT_DOCUMENTS, LOAN_DOCUMENTS, PLACE_DOCUMENTS
 from ledgerstar.sinks.store import Store
-from ledgerstar.sinks.throughput import Throughput
 from ledgerstar.sources import loan_csv
 from ledgerstar.streaming.audit import AuditPollFlow
 from ledgerstar.streaming.flow import Flow
-from ledgerstar.streaming.replay import run_to_end
 from ledgerstar.streaming.transactions import TransactionFlow
 from ledgerstar.warehouse.star import Star
 
@@ -31,11 +29,6 @@ STATUS_COLUMNS = """
     pendientes bigint, filas_por_segundo double, latencia_media_ms double, latencia_max_ms double"""
 
 
-def _drain(flow: Flow) -> Throughput:
-    run_to_end(flow)
-    return flow.totals()
-
-
 def ingest_and_verify(star: Star, loan_folder: str, feed_folder: str, audit: DataFrame, target: str) -> DataFrame:
     """Run the five ingest flows to their end, side by side, and reconcile each target with its source.
 
@@ -50,8 +43,8 @@ def ingest_and_verify(star: Star, loan_folder: str, feed_folder: str, audit: Dat
         "hechos": partial(index.index_facts, star, facts),
         "catalogos": partial(index.index_catalogs, banks, places, catalogs),
         "colocaciones": partial(index.index_loan_files, loan_folder, loans),
-        feed.name: partial(_drain, feed),
-        poll.name: partial(_drain, poll),
+        feed.name: lambda: feed.run_to_end().totals(),
+        poll.name: lambda: poll.run_to_end().totals(),
     }
     for name, done in zip(flows, together(spark, *flows.values())):
         log.info("%s: %s", name, done)
@@ -65,7 +58,8 @@ def ingest_and_verify(star: Star, loan_folder: str, feed_folder: str, audit: Dat
         poll.name: (audit, poll.read()),
     }
     up_to_date = audit.agg(F.max("id_ejecucion")).scalar().eqNullSafe(F.lit(poll.mark()))
-    return _reconcile(spark, ends, "hechos").withColumn("marca_al_dia", F.when(F.col("destino") == poll.name, up_to_date))
+    reconciled = _reconcile(spark, ends, with_money="hechos")
+    return reconciled.withColumn("marca_al_dia", F.when(F.col("destino") == poll.name, up_to_date))
 
 
 def _reconcile(spark: SparkSession, ends: dict[str, tuple[DataFrame, DataFrame]], with_money: str) -> DataFrame:
@@ -107,7 +101,7 @@ def recovery_drill(flows: Sequence[Flow]) -> DataFrame:
     def measure(phase: str, flow: Flow, run: bool) -> dict:
         before = flow.totals().rows_in
         if run:
-            run_to_end(flow)
+            flow.run_to_end()
         consumed = flow.totals().rows_in - before
         return {"fase": phase, "flujo": flow.name, "filas_leidas": consumed, "filas_destino": flow.read().count()}
 

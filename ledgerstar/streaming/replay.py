@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.feed.dictionary import Dictionary, publish_dictionary, read_dictionary
+from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import scratch_path
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.archive import instalments
-from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
+from ledgerstar.streaming.audit import AuditPollFlow
 from ledgerstar.streaming.flow import Flow
 from ledgerstar.streaming.transactions import FeedFlow, TransactionFlow
 
@@ -20,18 +22,20 @@ DELIVERIES = 2
 POLLS = 3
 
 
-def scratch_locations(spark: SparkSession) -> tuple[str, str, str]:
-    """Fresh source, target and progress folders."""
+def scratch_locations(spark: SparkSession) -> tuple[str, str]:
+    """A fresh target and progress folder."""
     root = scratch_path(spark, "flow")
-    return f"{root}/source", f"{root}/target", f"{root}/progress"
+    return f"{root}/target", f"{root}/progress"
 
 
 def in_arrival_order(lines: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    return instalments(lines, F.unix_seconds("recibido"), deliveries)
+    """Archived transaction lines as consecutive deliveries."""
+    return instalments(lines, "recibido", deliveries)
 
 
 def in_id_order(audit: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    return instalments(audit, F.col("id_ejecucion"), deliveries)
+    """An archived audit log as consecutive deliveries."""
+    return instalments(audit, "id_ejecucion", deliveries)
 
 
 def start_unpaced(flow: Flow) -> Flow:
@@ -39,18 +43,21 @@ def start_unpaced(flow: Flow) -> Flow:
     return flow.start(interval_seconds=0, state_partitions=flow.spark.sparkContext.defaultParallelism)
 
 
-def run_to_end(flow: Flow) -> None:
-    """Process what has arrived, then stop."""
-    with start_unpaced(flow):
-        flow.catch_up()
+def backfill(flow: Flow) -> Flow:
+    """Run a flow over what its source holds already, with one state partition per core."""
+    return flow.run_to_end(state_partitions=flow.spark.sparkContext.defaultParallelism)
+
 
+def replay(flow: FeedFlow, deliveries: Sequence[DataFrame]) -> FeedFlow:
+    """Hand a running flow one delivery after the other, each once it has stored the one before.
 
-def replay(flow: FeedFlow | HealthBoardFlow, deliveries: list[DataFrame]) -> None:
-    """Hand a running flow one delivery after the other, each once it has stored the one before."""
+    Use this instead of ``backfill`` where the order of arrival matters, which an archive's files need not keep.
+    """
     with start_unpaced(flow):
-        for rows in deliveries:
-            flow.inbox.deliver(rows)
+        for draft in together(flow.spark, *(partial(flow.inbox.draft, rows) for rows in deliveries)):
+            flow.inbox.admit(draft)
             flow.catch_up()
+    return flow
 
 
 def archive_poller(audit: DataFrame, target: str, progress: str, polls: int = POLLS) -> AuditPollFlow:
@@ -70,7 +77,8 @@ def replay_with_editions(
     """
     spark = lines.sparkSession
     published = Store(spark, scratch_path(spark, "dictionary"))
-    flow = TransactionFlow(spark, *scratch_locations(spark), dictionary=lambda: read_dictionary(published))
+    inbox = scratch_path(spark, "inbox")
+    flow = TransactionFlow(spark, inbox, *scratch_locations(spark), dictionary=lambda: read_dictionary(published))
     with start_unpaced(flow):
         for edition, until in zip(editions, (*changeovers, None), strict=True):
             in_force = F.col("recibido") < until if until else F.lit(True)

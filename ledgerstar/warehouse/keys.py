@@ -6,14 +6,13 @@ small maps, with no regular expression to run and no way to be multiplied.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import Catalogs
 from ledgerstar.functions.dates import date_key
 from ledgerstar.functions.numbers import MONEY, per_head
+from ledgerstar.operators.frames import stack
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.operators.versions import as_ranges, lookup_ranges, version_on_date
 from ledgerstar.runtime.parallel import together
@@ -25,10 +24,12 @@ BANK_ON_DATE = (*BANK, "fecha_corte")
 PRODUCT_OF_SOURCE = (*PRODUCT, "cod_fuente")
 
 # Why a record gives no fact, in the order in which the tests apply.
-REJECT_REASONS = {
+QUALITY_TESTS = {
     "no_date": "fecha_corte IS NULL",
     "no_entity": "cod_entidad IS NULL",
     "bad_balance": "saldo_total IS NULL OR saldo_total < 0",
+}
+CATALOG_TESTS = {
     "no_version": "entidad_sk IS NULL",
     "no_geography": "geografia_sk IS NULL",
     "no_product": "producto_sk IS NULL",
@@ -42,75 +43,93 @@ def _with_surrogate(rows: DataFrame, catalog: DataFrame, code: str, key: str) ->
 
 
 def _bank_dates(records: DataFrame) -> DataFrame:
-    return with_key(records.select(*BANK_ON_DATE).distinct(), BANK)
+    """The distinct pairs of bank spelling and date, with ``cod_entidad``.
+
+    A spelling's dates, which the calendar bounds, travel as a list so that it is cleaned only once.
+    """
+    dates = F.collect_list(F.struct("fecha_corte")).alias("fechas")
+    spellings = records.select(*BANK_ON_DATE).distinct().groupBy(*BANK).agg(dates)
+    return with_key(spellings, BANK).select(*BANK, "cod_entidad", F.inline_outer("fechas"))
 
 
 def _bank_versions(records: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
     """For each spelling of a bank and date in ``records``, the catalog version then valid."""
-    probes = _bank_dates(records).select(*BANK_ON_DATE, "cod_entidad")
-    return version_on_date(probes, catalog, "cod_entidad", "fecha_corte", ["version", "entidad_sk", *attributes])
+    wanted = ["version", "entidad_sk", *attributes]
+    return version_on_date(_bank_dates(records), catalog, "cod_entidad", "fecha_corte", wanted)
 
 
-def usable_dates(records: DataFrame) -> DataFrame:
-    """The ``fecha_corte`` of the records that have a date, a bank and a balance of at least zero."""
-    return _bank_dates(records.where("fecha_corte IS NOT NULL AND saldo_total >= 0")).where("cod_entidad IS NOT NULL")
+def _bank_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    found = _bank_versions(records, catalogs.entity).select(*BANK_ON_DATE, "cod_entidad", "entidad_sk")
+    return as_ranges(found, BANK, "fecha_corte")
+
+
+def _place_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    found = with_key(records.select(*PLACE).distinct(), PLACE).select(*PLACE, "cod_geografia")
+    return _with_surrogate(found, catalogs.geography, "cod_geografia", "geografia_sk")
 
 
-@dataclass(frozen=True)
-class KeyMaps:
-    """The surrogate keys of every spelling in a record set."""
+def _product_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    found = with_key(records.select(*PRODUCT_OF_SOURCE).distinct(), PRODUCT)
+    found = _with_surrogate(found, catalogs.product, "cod_producto", "producto_sk")
+    found = _with_surrogate(found, catalogs.operation, "cod_operacion", "tipo_operacion_sk")
+    return _with_surrogate(found, catalogs.source, "cod_fuente", "fuente_sk")
 
-    banks: DataFrame
-    places: DataFrame
-    products: DataFrame
 
-    @classmethod
-    def build(cls, records: DataFrame, catalogs: Catalogs[DataFrame]) -> KeyMaps:
-        def banks() -> DataFrame:
-            found = _bank_versions(records, catalogs.entity).select(*BANK_ON_DATE, "cod_entidad", "entidad_sk")
-            return materialize(as_ranges(found, BANK, "fecha_corte"), "bank-keys")
+def resolve(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    """Each raw record with its keys and ``motivo``: the first test that it fails, or null.
+
+    The three maps are built now, side by side; the result joins them to ``records`` lazily.
+    """
+    banks, places, products = together(
+        records.sparkSession,
+        lambda: materialize(_bank_keys(records, catalogs), "bank-keys"),
+        lambda: materialize(_place_keys(records, catalogs), "place-keys"),
+        lambda: materialize(_product_keys(records, catalogs), "product-keys"),
+    )
+    keyed = lookup(records, products, PRODUCT_OF_SOURCE)
+    keyed = lookup(keyed, places, PLACE)
+    keyed = lookup_ranges(keyed, banks, BANK, "fecha_corte")
+    tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in (QUALITY_TESTS | CATALOG_TESTS).items())
+    return keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
+
+
+def usable_dates(records: DataFrame) -> DataFrame:
+    """The ``fecha_corte`` of the raw records that pass the quality tests, with repeats."""
+    dated = records.where("fecha_corte IS NOT NULL AND saldo_total >= 0")
+    return _bank_dates(dated).where("cod_entidad IS NOT NULL").select("fecha_corte")
 
-        def places() -> DataFrame:
-            found = with_key(records.select(*PLACE).distinct(), PLACE).select(*PLACE, "cod_geografia")
-            found = _with_surrogate(found, catalogs.geography, "cod_geografia", "geografia_sk")
-            return materialize(found, "place-keys")
 
-        def products() -> DataFrame:
-            found = with_key(records.select(*PRODUCT_OF_SOURCE).distinct(), PRODUCT)
-            found = _with_surrogate(found, catalogs.product, "cod_producto", "producto_sk")
-            found = _with_surrogate(found, catalogs.operation, "cod_operacion", "tipo_operacion_sk")
-            found = _with_surrogate(found, catalogs.source, "cod_fuente", "fuente_sk")
-            return materialize(found, "product-keys")
+def loaded_dates(stored_facts: DataFrame, stored_rejects: DataFrame) -> DataFrame:
+    """``usable_dates`` taken from what a load wrote, which saves another pass over its sources."""
+    date = "make_date(tiempo_sk DIV 10000, tiempo_sk DIV 100 % 100, tiempo_sk % 100) AS fecha_corte"
+    of_facts = stored_facts.select("tiempo_sk").distinct().selectExpr(date)
+    return stack(of_facts, stored_rejects.where(~F.col("motivo").isin(*QUALITY_TESTS)).select("fecha_corte"))
 
-        return cls(*together(records.sparkSession, banks, places, products))
 
-    def resolve(self, records: DataFrame) -> DataFrame:
-        """Each record with its keys and ``motivo``: the first test that it fails, or null."""
-        keyed = lookup(records, self.products, PRODUCT_OF_SOURCE)
-        keyed = lookup(keyed, self.places, PLACE)
-        keyed = lookup_ranges(keyed, self.banks, BANK, "fecha_corte")
-        tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECT_REASONS.items())
-        return keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
+def with_calendar_flag(rows: DataFrame, dated: DataFrame) -> DataFrame:
+    """Add ``en_calendario``: whether the row's date is a ``fecha_corte`` of ``dated``."""
+    dates = sized(dated.select("fecha_corte").distinct().withColumn("en_calendario", F.lit(True)), "dates")
+    return lookup(rows, dates, "fecha_corte").fillna({"en_calendario": False})
 
 
-def within_calendar(resolved: DataFrame, dated: DataFrame) -> DataFrame:
-    """Also reject, as ``no_calendar``, the records whose date is not a ``fecha_corte`` of ``dated``."""
-    dates = sized(dated.select("fecha_corte").distinct().withColumn("_listed", F.lit(True)), "dates")
-    reason = F.coalesce("motivo", F.when(F.isnull("_listed"), "no_calendar"))
-    return lookup(resolved, dates, "fecha_corte").withColumn("motivo", reason).drop("_listed")
+def strict_route(resolved: DataFrame, dated: DataFrame) -> DataFrame:
+    """What the mirror takes in: no irregular sheets, and dates that ``dated`` lacks rejected as ``no_calendar``."""
+    regular = with_calendar_flag(resolved.where("hoja_irregular IS NOT TRUE"), dated)
+    return regular.withColumn("motivo", F.coalesce("motivo", F.when(~F.col("en_calendario"), "no_calendar")))
 
 
-def facts(resolved: DataFrame) -> DataFrame:
-    """The keys and measures of the records that pass every test."""
+def facts(resolved: DataFrame, *extra: str) -> DataFrame:
+    """The keys and measures, and any ``extra`` columns, of the records that pass every test."""
     derived = {
         "tiempo_sk": date_key("fecha_corte"),
         "saldo_improductivo": (F.col("saldo_no_devenga") + F.col("saldo_vencido")).cast(MONEY),
         "saldo_promedio_cliente": per_head(F.col("saldo_total"), F.col("numero_clientes")),
     }
-    return resolved.where("motivo IS NULL").withColumns(derived).select(*FACT_KEYS, *FACT_MEASURES)
+    return resolved.where("motivo IS NULL").withColumns(derived).selectExpr(*FACT_KEYS, *FACT_MEASURES, *extra)
 
 
 def rejects(resolved: DataFrame) -> DataFrame:
+    """The records that fail a test, as the quarantine table keeps them."""
     return REJECTS.cast(with_names(resolved.where("motivo IS NOT NULL")))
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
-from ledgerstar.functions.dates import load_time, month_dates
+from ledgerstar.functions.dates import in_month, load_time
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, require_none
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
 from ledgerstar.sinks.audit import AuditEntry, Run
-from ledgerstar.sinks.store import Release, Store, Table
+from ledgerstar.sinks.store import Release, Store, Table, Written
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.warehouse import keys
 from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS, REJECTS, Star, by_month, calendar, read_star
@@ -35,6 +35,8 @@ _KEY_SPAN = 2**53
 
 @dataclass(frozen=True)
 class LoadReport:
+    """How many records a load turned into facts, and how many it quarantined."""
+
     written: int
     rejected: int
 
@@ -49,32 +51,32 @@ def _stamped(facts: DataFrame, first_key: int = 1) -> DataFrame:
     return FACTS.cast(by_month(facts).withColumns(stamps))
 
 
-def _write_dimensions(release: Release, catalogs: Catalogs[DataFrame], dated: DataFrame) -> dict[str, DataFrame]:
-    """Write the six dimensions and return them, as written, by their key column."""
-    contents = {CALENDAR.name: partial(calendar, dated)}
-    contents |= {table.name: partial(typed, table, catalog) for table, catalog in zip(DIMENSIONS, catalogs)}
+def _write_catalogs(release: Release, catalogs: Catalogs[DataFrame]) -> dict[str, DataFrame]:
+    """Write the five catalogs as dimensions and return them, as written, by their key column."""
 
-    def write(table: Table) -> DataFrame:
-        return release.replace(table, contents[table.name]()).read()
+    def write(table: Table, catalog: DataFrame) -> DataFrame:
+        return release.replace(table, typed(table, catalog)).read()
 
-    written = together(release.spark, *(partial(write, table) for table in (CALENDAR, *DIMENSIONS)))
-    return dict(zip(("tiempo_sk", *SURROGATE_KEYS), written))
+    written = together(release.spark, *(partial(write, *pair) for pair in zip(DIMENSIONS, catalogs)))
+    return dict(zip(SURROGATE_KEYS, written))
 
 
-def _write_facts(release: Release, run: Run, resolved: DataFrame, dimensions: dict[str, DataFrame]) -> LoadReport:
-    facts, rejects = together(
+def _write_facts(release: Release, resolved: DataFrame) -> list[Written]:
+    """Replace the facts and the rejects."""
+    return together(
         release.spark,
         lambda: release.replace(FACTS, _stamped(keys.facts(resolved))),
         lambda: release.replace(REJECTS, keys.rejects(resolved)),
     )
-    report = LoadReport(facts.rows, rejects.rows)
-    together(
-        release.spark,
-        lambda: require_none(dangling_keys(facts.read(), dimensions), "fact keys without a dimension row"),
-        lambda: run.log(release, AuditEntry(ALL_SOURCES, FACTS.name, report.read, report.written, report.rejected)),
-    )
+
+
+def _require_keys(facts: Written, dimensions: dict[str, DataFrame]) -> None:
+    require_none(dangling_keys(facts.read(), dimensions), "fact keys without a dimension row")
+
+
+def _account(run: Run, release: Release, report: LoadReport, message: str | None = None) -> None:
+    run.log(release, AuditEntry(ALL_SOURCES, FACTS.name, report.read, report.written, report.rejected, message))
     log.info("%s: %d records read, %d facts, %d rejected", run.process, report.read, report.written, report.rejected)
-    return report
 
 
 def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
@@ -84,12 +86,18 @@ def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) ->
     """
     run, spark = Run("carga_almacen"), records.sparkSession
     with Store(spark, target).publish() as release:
-        maps, dimensions = together(
+        resolved, dimensions = together(
+            spark, lambda: keys.resolve(records, catalogs), lambda: _write_catalogs(release, catalogs)
+        )
+        facts, rejects = _write_facts(release, resolved)
+        report = LoadReport(facts.rows, rejects.rows)
+        together(
             spark,
-            lambda: keys.KeyMaps.build(records, catalogs),
-            lambda: _write_dimensions(release, catalogs, keys.usable_dates(records)),
+            lambda: release.replace(CALENDAR, calendar(keys.loaded_dates(facts.read(), rejects.read()))),
+            lambda: _require_keys(facts, dimensions),
+            lambda: _account(run, release, report),
         )
-        return _write_facts(release, run, maps.resolve(records), dimensions)
+    return report
 
 
 def load_warehouse(sources: BalanceSources, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
@@ -100,21 +108,27 @@ def load_warehouse(sources: BalanceSources, catalogs: Catalogs[DataFrame], targe
 def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
     """Load a second star by the strict route, to reconcile the first one with.
 
-    It reads only the loan sheets that have the standard layout, listing the others, and knows only the
-    dates on which deposits were reported.
+    It takes only the loan sheets that have the standard layout, listing the others, and knows only the
+    dates on which deposits were reported. All six dimensions are written before the facts.
     """
     run, spark = Run("carga_espejo"), sources.staging.sparkSession
-    strict, refused = sources.standard_sheets_only()
-    records = strict.records(reused=True)
     with Store(spark, target).publish() as release:
-        maps, dimensions, listed = together(
+        resolved, dimensions, dates, refused = together(
+            spark,
+            lambda: keys.resolve(sources.records(reused=True, judge_layout=True), catalogs),
+            lambda: _write_catalogs(release, catalogs),
+            lambda: release.replace(CALENDAR, calendar(sources.staging)).read(),
+            lambda: release.replace(REFUSED_SHEETS, sources.irregular_sheets()),
+        )
+        log.info("%d loan sheets were refused for their layout", refused.rows)
+        facts, rejects = _write_facts(release, keys.strict_route(resolved, dates.selectExpr("fecha AS fecha_corte")))
+        report = LoadReport(facts.rows, rejects.rows)
+        together(
             spark,
-            lambda: keys.KeyMaps.build(records, catalogs),
-            lambda: _write_dimensions(release, catalogs, sources.staging),
-            lambda: release.replace(REFUSED_SHEETS, refused),
+            lambda: _require_keys(facts, {"tiempo_sk": dates, **dimensions}),
+            lambda: _account(run, release, report),
         )
-        log.info("%d loan sheets were refused for their layout", listed.rows)
-        return _write_facts(release, run, keys.within_calendar(maps.resolve(records), sources.staging), dimensions)
+    return report
 
 
 def adopt_star(star: Star, target: str) -> None:
@@ -124,7 +138,8 @@ def adopt_star(star: Star, target: str) -> None:
         together(
             spark,
             lambda: release.replace(FACTS, FACTS.cast(by_month(star.facts))),
-            lambda: _write_dimensions(release, star.catalogs, star.dates()),
+            lambda: release.replace(CALENDAR, calendar(star.dates())),
+            lambda: _write_catalogs(release, star.catalogs),
         )
 
 
@@ -147,21 +162,20 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
     store, star = Store(spark, target), read_star(spark, target)
     if not store.latest().holds(FACTS):
         raise CheckFailed(f"no star has been loaded or adopted at {target}")
-    in_month = F.col("fecha_corte").between(*month_dates(month))
-    restated = records.where(in_month)
-    maps, first_key = together(spark, lambda: keys.KeyMaps.build(restated, star.catalogs), lambda: _unused_keys(star.facts))
-    resolved = maps.resolve(restated)
-
-    dates = stack(store.read(CALENDAR).selectExpr("fecha AS fecha_corte"), keys.usable_dates(restated))
-    other_rejects = store.read(REJECTS).where(~in_month | F.isnull("fecha_corte"))
+    restated = in_month("fecha_corte", month)
+    resolved, first_key = together(
+        spark, lambda: keys.resolve(records.where(restated), star.catalogs), lambda: _unused_keys(star.facts)
+    )
+    dates = stack(store.read(CALENDAR).selectExpr("fecha AS fecha_corte"), keys.usable_dates(records.where(restated)))
+    other_rejects = store.read(REJECTS).where(~restated | F.isnull("fecha_corte"))
     with store.publish() as release:
         release.drop_partitions(FACTS, lambda stored_month: stored_month == month)
         facts, rejects, _ = together(
             spark,
             lambda: release.append(FACTS, _stamped(keys.facts(resolved), first_key)),
-            lambda: release.replace(REJECTS, stack(other_rejects, keys.rejects(resolved)), new=F.count_if(in_month)),
+            lambda: release.replace(REJECTS, stack(other_rejects, keys.rejects(resolved)), new=F.count_if(restated)),
             lambda: release.replace(CALENDAR, calendar(dates)),
         )
         report = LoadReport(facts.rows, rejects.measures["new"])
-        run.log(release, AuditEntry(ALL_SOURCES, FACTS.name, report.read, report.written, report.rejected, month))
+        _account(run, release, report, month)
     return report

@@ -10,12 +10,11 @@ from ledgerstar.functions.dates import month_label
 from ledgerstar.functions.numbers import MONEY_SUM, or_zero
 from ledgerstar.operators.checks import multiset_diff
 from ledgerstar.operators.frames import literal_rows, stack
-from ledgerstar.runtime.parallel import together
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.sources.records import from_deposits
 from ledgerstar.warehouse import keys
-from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS
+from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACTS
 
 
 def _verdict(agrees: Column) -> Column:
@@ -33,8 +32,7 @@ def staging_against_facts(staging: DataFrame, catalogs: Catalogs[DataFrame]) ->
         "saldo_almacen": F.sum(F.when(loaded, amount)),
     }
     per_date = (
-        keys.KeyMaps.build(records, catalogs)
-        .resolve(records)
+        keys.resolve(records, catalogs)
         .groupBy("fecha_corte")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .withColumn("periodo", F.explode(F.array(month_label(F.col("fecha_corte")), F.lit("TOTAL"))))
@@ -75,16 +73,22 @@ def compare_stars(main: Store, mirror: Store) -> DataFrame:
     )
 
 
-def facts_that_differ(sources: BalanceSources, catalogs: Catalogs[DataFrame]) -> DataFrame:
-    """The facts that the main route and the strict one yield a different number of times."""
+def differing_facts(main: Store, mirror: Store) -> DataFrame:
+    """The facts that two stored stars hold a different number of times, whatever their ids and load times."""
+    sides = (store.read(FACTS).select(*FACT_KEYS, *FACT_MEASURES) for store in (main, mirror))
+    return multiset_diff(*sides, "veces_principal", "veces_espejo")
 
-    def main_route() -> tuple[DataFrame, keys.KeyMaps]:
-        records = sources.records(reused=True)
-        return records, keys.KeyMaps.build(records, catalogs)
 
-    # The strict route reads a part of the same records, so one set of key maps serves both.
-    (records, maps), strict = together(
-        sources.staging.sparkSession, main_route, lambda: sources.standard_sheets_only()[0].records()
+def differing_routes(sources: BalanceSources, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    """``differing_facts`` for the star and the mirror that ``sources`` would give, without loading either.
+
+    The routes differ only in what they take in, so each record is keyed once and counted for both.
+    """
+    resolved = keys.resolve(sources.records(reused=True, judge_layout=True), catalogs)
+    mirrored = "en_calendario AND hoja_irregular IS NOT TRUE AS en_espejo"
+    return (
+        keys.facts(keys.with_calendar_flag(resolved, sources.staging), mirrored)
+        .groupBy(*FACT_KEYS, *FACT_MEASURES)
+        .agg(F.count("*").alias("veces_principal"), F.count_if("en_espejo").alias("veces_espejo"))
+        .where("veces_principal != veces_espejo")
     )
-    mirror = keys.within_calendar(maps.resolve(strict), sources.staging)
-    return multiset_diff(keys.facts(maps.resolve(records)), keys.facts(mirror), "veces_principal", "veces_espejo")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import CATALOG_TABLES, Catalogs
-from ledgerstar.functions.dates import date_key, key_date, month_keys, month_label, period_fields
+from ledgerstar.functions.dates import date_key, is_date_key, key_date, month_keys, period_fields
 from ledgerstar.sinks.store import Store, Table
 from ledgerstar.sources.tables import SCHEMAS, read_table
 
@@ -53,7 +53,7 @@ class Star:
 
     def dates(self) -> DataFrame:
         """The distinct valid dates of the facts, as ``fecha_corte``."""
-        return self.facts.select("tiempo_sk").distinct().select(key_date(F.col("tiempo_sk")).alias("fecha_corte")).dropna()
+        return self.facts.select("tiempo_sk").distinct().select(key_date("tiempo_sk").alias("fecha_corte")).dropna()
 
 
 def read_warehouse(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -61,34 +61,32 @@ def read_warehouse(spark: SparkSession, location: str, *names: str) -> list[Data
     stored = Store(spark, location).latest()
     if not stored.holds(FACTS):
         return [read_table(spark, location, name) for name in names]
-    loaded_as = {FACTS.name: FACTS} | {catalog.name: dimension for catalog, dimension in zip(CATALOG_TABLES, DIMENSIONS)}
+    loaded_as = {catalog.name: dimension for catalog, dimension in zip(CATALOG_TABLES, DIMENSIONS)}
+    loaded_as[FACTS.name] = FACTS
     return [stored.read(loaded_as[name]) for name in names]
 
 
 def read_star(spark: SparkSession, location: str) -> Star:
+    """The star at ``location``: the target of a load, or a data folder with the plain tables."""
     facts, *catalogs = read_warehouse(spark, location, FACTS.name, *(table.name for table in CATALOG_TABLES))
     return Star(facts, Catalogs(*catalogs))
 
 
 def by_month(facts: DataFrame) -> DataFrame:
     """Arrange facts for writing: few files per month, with a large month split over many tasks."""
-    month = month_label(key_date(F.col("tiempo_sk")))
+    month = F.when(is_date_key("tiempo_sk"), period_fields("tiempo_sk")[FACTS.partition])
     return facts.withColumn(FACTS.partition, month).hint("rebalance", FACTS.partition)
 
 
 def calendar(dated: DataFrame) -> DataFrame:
     """The calendar dimension of the distinct ``fecha_corte`` values in ``dated``."""
-    date, month = F.col("fecha"), F.col("mes")
-    days = dated.selectExpr("fecha_corte AS fecha").distinct().withColumns(period_fields(date))
-    return CALENDAR.cast(
-        days.withColumns(
-            {
-                "tiempo_sk": date_key(date),
-                "nombre_mes_corto": F.substring("nombre_mes", 1, 3),
-                "dia_del_mes": F.day(date),
-                "es_fin_trimestre": month % 3 == 0,
-                "es_fin_anio": month == 12,
-                "es_cierre_fiscal": month == 12,
-            }
-        )
+    days = dated.selectExpr("fecha_corte AS fecha").distinct().withColumn("tiempo_sk", date_key("fecha"))
+    described = days.withColumns(period_fields("tiempo_sk")).selectExpr(
+        "*",
+        "left(nombre_mes, 3) AS nombre_mes_corto",
+        "day(fecha) AS dia_del_mes",
+        "mes % 3 = 0 AS es_fin_trimestre",
+        "mes = 12 AS es_fin_anio",
+        "mes = 12 AS es_cierre_fiscal",
     )
+    return CALENDAR.cast(described)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import BUSINESS_KEYS, CATALOG_TABLES, MASTER_LISTS, SURROGATE_KEYS
-from ledgerstar.functions.dates import key_date, month_label, month_number, month_start
+from ledgerstar.functions.dates import is_date_key, key_date, month_label, month_number, month_start
 from ledgerstar.functions.numbers import MONEY_SUM, in_millions
 from ledgerstar.operators.checks import repeated_keys
 from ledgerstar.operators.frames import stack
@@ -49,7 +49,7 @@ def _flagged(star: Star) -> DataFrame:
     for key, catalog in zip(SURROGATE_KEYS, star.catalogs):
         facts = lookup(facts, catalog.selectExpr(key, f"true AS _has_{key}"), key, spread_by="saldo_sk")
     flags = {ORPHAN_FLAGS[key]: F.isnull(f"_has_{key}") for key in SURROGATE_KEYS}
-    return facts.withColumns({"sin_tiempo": key_date(F.col("tiempo_sk")).isNull(), **flags})
+    return facts.withColumns({"sin_tiempo": ~is_date_key("tiempo_sk"), **flags})
 
 
 def orphans(star: Star) -> DataFrame:
@@ -139,7 +139,7 @@ def source_lineage(star: Star) -> DataFrame:
 
 def time_coverage(facts: DataFrame, entities: DataFrame) -> DataFrame:
     """First and last month, and the months missing in between, for the warehouse and for each bank."""
-    reported = facts.select("entidad_sk", "tiempo_sk").distinct().withColumn("fecha", key_date(F.col("tiempo_sk")))
+    reported = facts.select("entidad_sk", "tiempo_sk").distinct().withColumn("fecha", key_date("tiempo_sk"))
     dates = (
         reported.where("fecha IS NOT NULL")
         .join(entities.select("entidad_sk", "cod_entidad"), "entidad_sk", "left")

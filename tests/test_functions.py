@@ -103,7 +103,7 @@ def test_only_real_dates_are_calendar_keys(spark):
             return None
 
     keys = [*range(20231100, 20231400), *range(20240000, 20240400), 0, 9991231, 99991231, 2**31 - 1, -(2**31)]
-    check(spark, dates.key_date(F.col("x")), {key: expected(key) for key in keys}, "x int")
+    check(spark, dates.key_date("x"), {key: expected(key) for key in keys}, "x int")
 
 
 def test_instants_ignore_the_session_zone(spark, large_data_plans):
