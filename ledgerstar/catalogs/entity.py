@@ -1,13 +1,15 @@
 """The bank catalog: a type 2 history of legal names, with size, line of business and reach.
 
-Every function takes conformed records or any summary of them that has the columns it needs.
+Every function takes conformed records or any summary of them that has the columns it needs. The windows
+by bank run over its distinct legal names, never over its records, so a bank's size does not skew them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import CATALOG_TABLES, DEPOSITS, LOANS
@@ -64,75 +66,84 @@ def versions(records: DataFrame) -> DataFrame:
     )
 
 
-def size_classes(records: DataFrame) -> DataFrame:
-    """Class trade names by their cumulative share of all deposits, largest first."""
-    volumes = (
-        _identified(records)
-        .where(F.col("cod_operacion") == DEPOSITS)
-        .groupBy("nombre_comercial")
-        .agg(or_zero(F.sum("saldo_total")).cast(MONEY_SUM).alias("volumen"))
-    )
-    pareto = running_sum(volumes, "volumen", [F.desc("volumen"), "nombre_comercial"], "so_far", "total")
-    so_far, total = F.col("so_far").cast(MONEY_SUM), F.col("total").cast(MONEY_SUM)
+def _per_trade_name(records: DataFrame, *measures: Column) -> DataFrame:
+    return _identified(records).groupBy("nombre_comercial").agg(*measures)
+
+
+def _balance(name: str, operation: str, segments: Sequence[str] = ()) -> Column:
+    """The total of one side of the balance sheet, or of some of its segments; 0 if there is none."""
+    counted = F.col("cod_operacion") == operation
+    if segments:
+        counted &= F.col("producto").isin(*segments)
+    return or_zero(F.sum(F.when(counted, F.col("saldo_total")))).cast(MONEY_SUM).alias(name)
+
+
+def _loan_mix() -> list[Column]:
+    lines = (_balance(profile, LOANS, segments) for profile, segments in PROFILE_SEGMENTS.items())
+    return [_balance("cartera", LOANS), *lines]
+
+
+def _reach() -> list[Column]:
+    return [F.count_distinct("provincia").alias("num_provincias"), F.count_distinct("canton").alias("num_cantones")]
+
+
+def _with_size_class(banks: DataFrame) -> DataFrame:
+    pareto = running_sum(banks, "volumen", [F.desc("volumen"), "nombre_comercial"], "acumulado", "total")
+    so_far, total = F.col("acumulado").cast(MONEY_SUM), F.col("total").cast(MONEY_SUM)
     # Compared without dividing, so that a share exactly on a limit is within it.
     towards_total = F.when(total > 0, so_far).when(total < 0, -so_far)
     limits = {label: F.abs(total) * limit for label, limit in SIZE_LIMITS.items()}
-    return pareto.select(
-        "nombre_comercial",
-        "volumen",
-        ratio(so_far, total).alias("cuota_acumulada"),
-        banded(towards_total, limits, SMALLEST_SIZE).alias("grupo_tamanio"),
-    )
+    return pareto.withColumn("grupo_tamanio", banded(towards_total, limits, SMALLEST_SIZE))
+
+
+def _with_profile(banks: DataFrame) -> DataFrame:
+    # Also compared without dividing; a negative total turns the order of the shares around.
+    direction = F.expr("CASE WHEN cartera > 0 THEN 1Y WHEN cartera < 0 THEN -1Y END")
+    parts = {profile: F.col(profile) * direction for profile in PROFILE_SEGMENTS}
+    largest = F.greatest(*parts.values())
+    leader = F.coalesce(*(F.when(part == largest, profile) for profile, part in parts.items()))
+    dominates = largest >= F.abs("cartera") * DOMINANT_SHARE
+    return banks.withColumn("perfil_negocio", F.when(dominates, leader).otherwise(MIXED_PROFILE))
+
+
+def _with_coverage(banks: DataFrame) -> DataFrame:
+    return banks.withColumn("cobertura_geo", banded(F.col("num_provincias"), COVERAGE_LIMITS, WIDEST_COVERAGE))
+
+
+def size_classes(records: DataFrame) -> DataFrame:
+    """Class trade names by their cumulative share of all deposits, largest first."""
+    volumes = _per_trade_name(records.where(F.col("cod_operacion") == DEPOSITS), _balance("volumen", DEPOSITS))
+    share = ratio(F.col("acumulado").cast(MONEY_SUM), F.col("total").cast(MONEY_SUM)).alias("cuota_acumulada")
+    return _with_size_class(volumes).select("nombre_comercial", "volumen", share, "grupo_tamanio")
 
 
 def business_profiles(records: DataFrame) -> DataFrame:
     """Each trade name's loan mix, and the line of business that makes up at least half of it, if any."""
-    amount = F.col("saldo_total")
-    mix = (
-        _identified(records)
-        .where(F.col("cod_operacion") == LOANS)
-        .groupBy("nombre_comercial")
-        .agg(
-            or_zero(F.sum(amount)).cast(MONEY_SUM).alias("cartera"),
-            *(
-                or_zero(F.sum(F.when(F.col("producto").isin(*segments), amount))).cast(MONEY_SUM).alias(profile)
-                for profile, segments in PROFILE_SEGMENTS.items()
-            ),
-        )
-    )
-    total = F.col("cartera")
-    parts = {name: F.when(total > 0, F.col(name)).when(total < 0, -F.col(name)) for name in PROFILE_SEGMENTS}
-    largest = F.greatest(*parts.values())
-    leader = F.coalesce(*(F.when(part == largest, name) for name, part in parts.items()))
-    return mix.select(
-        "nombre_comercial",
-        "cartera",
-        *(ratio(F.col(name), total).alias(f"cuota_{name.lower()}") for name in PROFILE_SEGMENTS),
-        F.when(largest >= F.abs(total) * DOMINANT_SHARE, leader).otherwise(MIXED_PROFILE).alias("perfil_negocio"),
-    )
+    mix = _per_trade_name(records.where(F.col("cod_operacion") == LOANS), *_loan_mix())
+    shares = (ratio(F.col(name), F.col("cartera")).alias(f"cuota_{name.lower()}") for name in PROFILE_SEGMENTS)
+    return _with_profile(mix).select("nombre_comercial", "cartera", *shares, "perfil_negocio")
 
 
 def coverage(records: DataFrame) -> DataFrame:
     """The provinces and cantons in which each trade name reports, and the class of that reach."""
-    return (
-        _identified(records)
-        .groupBy("nombre_comercial")
-        .agg(F.count_distinct("provincia").alias("num_provincias"), F.count_distinct("canton").alias("num_cantones"))
-        .withColumn("cobertura_geo", banded(F.col("num_provincias"), COVERAGE_LIMITS, WIDEST_COVERAGE))
+    return _with_coverage(_per_trade_name(records, *_reach()))
+
+
+def _all_classes(records: DataFrame) -> DataFrame:
+    """The three classes of every trade name from one aggregate. A bank without deposits is of the smallest size."""
+    takes_deposits = F.bool_or(F.col("cod_operacion") == DEPOSITS).alias("capta")
+    banks = _per_trade_name(records, takes_deposits, _balance("volumen", DEPOSITS), *_loan_mix(), *_reach())
+    size = F.when(F.col("capta"), F.col("grupo_tamanio")).otherwise(SMALLEST_SIZE).alias("grupo_tamanio")
+    return _with_coverage(_with_profile(_with_size_class(banks))).select(
+        "nombre_comercial", size, "perfil_negocio", "cobertura_geo", "num_provincias", "num_cantones"
     )
 
 
 def described_versions(records: DataFrame) -> DataFrame:
     """``versions`` with the classes that all versions of a code share: those of its smallest legal name."""
     profiled_name = F.min_by("nombre_comercial", "nombre_entidad").over(Window.partitionBy("cod_entidad"))
-    classes = (
-        coverage(records)
-        .join(size_classes(records).select("nombre_comercial", "grupo_tamanio"), "nombre_comercial", "left")
-        .join(business_profiles(records).select("nombre_comercial", "perfil_negocio"), "nombre_comercial", "left")
-        .fillna({"grupo_tamanio": SMALLEST_SIZE, "perfil_negocio": MIXED_PROFILE})
-        .withColumnRenamed("nombre_comercial", "_profiled_name")
-    )
     history = versions(records).withColumns({"_profiled_name": profiled_name, "fecha_alta": F.col(START)})
+    classes = _all_classes(records).withColumnRenamed("nombre_comercial", "_profiled_name")
     return history.join(classes, "_profiled_name", "left").drop("_profiled_name")
 
 

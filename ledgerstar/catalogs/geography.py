@@ -11,6 +11,7 @@ from ledgerstar.functions.text import code, tidy
 from ledgerstar.operators.frames import last_per_key, stack
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.operators.ordered import numbered
+from ledgerstar.runtime.scratch import materialize
 
 # The most banks in a canton of each banking level.
 BANKING_LIMITS = {"BAJA": 3, "MEDIA": 9}
@@ -30,9 +31,9 @@ def described_places(summary: DataFrame) -> DataFrame:
     places = located.groupBy("cod_geografia").agg(
         F.min(F.struct("provincia", "canton")).alias("shown"),
         or_zero(F.sum("saldo_total")).alias("volumen"),
+        F.count_distinct("nombre_entidad").alias("num_entidades_presentes"),
     )
-    places = sized(places.select("*", "shown.*", code("shown.provincia").alias("cod_provincia")), "places")
-    banks = located.groupBy("cod_geografia").agg(F.count_distinct("nombre_entidad").alias("num_entidades_presentes"))
+    places = materialize(places.select("*", "shown.*", code("shown.provincia").alias("cod_provincia")), "places")
 
     regions = (
         located.groupBy("cod_geografia", tidy("region_origen").alias("region"))
@@ -48,7 +49,7 @@ def described_places(summary: DataFrame) -> DataFrame:
         F.min_by("cod_geografia", F.struct(-F.col("volumen"), "canton", "cod_geografia")).alias("principal")
     )
     provinces = principals.join(regions, "cod_provincia", "left").fillna({"region": UNKNOWN_REGION})
-    described = lookup(places.join(banks, "cod_geografia"), provinces, "cod_provincia", spread_by="cod_geografia")
+    described = lookup(places, sized(provinces, "provinces"), "cod_provincia", spread_by="cod_geografia")
     return described.select(
         "cod_geografia",
         "canton",
@@ -95,8 +96,9 @@ def merge_catalog(stored: DataFrame, derived: DataFrame) -> DataFrame:
 
 def with_region(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give conformed records the ``region`` of their canton, and say whether it is ``en_catalogo``."""
-    regions = last_per_key(catalog.select("cod_geografia", "geografia_sk", "region"), ["cod_geografia"], ["geografia_sk"])
-    return lookup(records, regions.drop("geografia_sk"), "cod_geografia").withColumns(
+    listed = catalog.select("cod_geografia", "geografia_sk", "region")
+    regions = last_per_key(listed, ["cod_geografia"], ["geografia_sk"]).drop("geografia_sk")
+    return lookup(records, regions, "cod_geografia").withColumns(
         {"region": F.coalesce("region", F.lit(UNKNOWN_REGION)), "en_catalogo": F.isnotnull("region")}
     )
 

@@ -7,6 +7,7 @@ no more rows than there are shuffle partitions, is needed to carry a result from
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.numbers import or_zero
 from ledgerstar.operators.lookup import lookup, sized
-from ledgerstar.runtime.scratch import materialize
+from ledgerstar.runtime.scratch import materialize, observed
 
 Order = Sequence[Column | str]
 
@@ -28,45 +29,60 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_carry(
-    rows: DataFrame, order: Order, fold: Callable[[Column | str], Column], value: Column | str
-) -> tuple[DataFrame, WindowSpec]:
-    """Add ``fold(value)`` over all earlier slices (``_carry``) and over all slices (``_all``)."""
-    slices = materialize(_sliced(rows, order), "slices")
-    in_order = Window.orderBy("_slice")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = (
-        slices.groupBy("_slice")
-        .agg(fold(value).alias("_part"))
-        .select(
-            "_slice",
-            fold("_part").over(_before(in_order)).alias("_carry"),
-            fold("_part").over(everything).alias("_all"),
-        )
-    )
-    # One row per shuffle partition, however many rows there are.
-    return slices.join(F.broadcast(carries), "_slice"), Window.partitionBy("_slice").orderBy(*order)
+def _within_slice(order: Order) -> WindowSpec:
+    return Window.partitionBy("_slice").orderBy(*order)
+
+
+def _up_to_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _store_slices(rows: DataFrame, order: Order, **within: Column) -> tuple[DataFrame, list]:
+    """Slice and store ``rows`` with the columns ``within``. Also returns each slice's last ``_so_far``, in order."""
+    is_last = F.lead(F.lit(True)).over(_within_slice(order)).isNull()
+    sliced = _sliced(rows, order).withColumns({**within, "_is_last": is_last})
+    sliced, measured = observed(sliced, ends=F.collect_list(F.when(F.col("_is_last"), F.struct("_slice", "_so_far"))))
+    stored = materialize(sliced, "slices")
+    ends = dict(measured()["ends"])
+    return stored, [ends.get(number) for number in range(max(ends, default=0) + 1)]
+
+
+def _carries(ends: list, fold: Callable[[list], object]) -> list:
+    """For each slice, and once more after the last, ``fold`` of the ends before it; None until there is one."""
+    carries = [None]
+    # Python's default of 28 digits would round what Spark's widest decimal holds exactly.
+    with decimal.localcontext(prec=38):
+        for end in ends:
+            known = [value for value in (carries[-1], end) if value is not None]
+            carries.append(fold(known) if known else None)
+    return carries
 
 
 def numbered(rows: DataFrame, name: str, order: Order) -> DataFrame:
     """Number the rows from 1 without gaps. ``order`` must leave no ties."""
-    carried, within = _with_carry(rows, order, F.sum, F.lit(1))
-    return carried.select((or_zero("_carry") + F.row_number().over(within)).alias(name), *rows.columns)
+    slices, sizes = _store_slices(rows, order, _so_far=F.row_number().over(_within_slice(order)).cast("bigint"))
+    earlier = F.get(F.lit(_carries(sizes, sum)), "_slice")
+    return slices.select((or_zero(earlier) + F.col("_so_far")).alias(name), *rows.columns)
 
 
 def running_sum(rows: DataFrame, value: str, order: Order, name: str, total: str) -> DataFrame:
     """Add the sum of ``value`` up to and including each row as ``name``, and over all rows as ``total``."""
-    carried, within = _with_carry(rows, order, F.sum, value)
-    so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    return carried.select(
-        *rows.columns, (or_zero("_carry") + or_zero(so_far)).alias(name), F.col("_all").alias(total)
+    slices, sums = _store_slices(rows, order, _so_far=F.sum(value).over(_up_to_here(_within_slice(order))))
+    carries, kind = _carries(sums, sum), slices.schema["_so_far"].dataType
+    earlier = F.get(F.lit(carries), "_slice").cast(kind)
+    return slices.select(
+        *rows.columns, (or_zero(earlier) + or_zero("_so_far")).alias(name), F.lit(carries[-1]).cast(kind).alias(total)
     )
 
 
 def earlier_max(rows: DataFrame, value: str, order: Order, name: str) -> DataFrame:
-    """Add the largest ``value`` among the rows before each row; null for the first."""
-    carried, within = _with_carry(rows, order, F.max, value)
-    return carried.select(*rows.columns, F.greatest("_carry", F.max(value).over(_before(within))).alias(name))
+    """Add the largest number ``value`` among the rows before each row; null for the first."""
+    within = _within_slice(order)
+    slices, maxima = _store_slices(
+        rows, order, _so_far=F.max(value).over(_up_to_here(within)), _before=F.max(value).over(_before(within))
+    )
+    earlier = F.get(F.lit(_carries(maxima, max)), "_slice")
+    return slices.select(*rows.columns, F.greatest(earlier, "_before").alias(name))
 
 
 def ranked(rows: DataFrame, value: str, by: Sequence[str], name: str, total: str) -> DataFrame:

@@ -17,7 +17,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -57,6 +57,7 @@ class Table:
 
     @cached_property
     def types(self) -> dict[str, str]:
+        """The declared type of each column, in order."""
         return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.columns)}
 
     def cast(self, rows: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
     def require(self, types: Mapping[str, str]) -> None:
+        """Refuse any columns or types but the declared ones."""
         if types != self.types:
             differences = sorted(set(types.items()) ^ set(self.types.items()))
             raise SchemaMismatch(f"{self.name} differs from its declaration in {differences}")
@@ -86,6 +88,7 @@ class Store:
         self.folder = Folder(spark, path)
 
     def latest(self) -> Snapshot:
+        """The release in force. Read several tables from one snapshot to see them as of the same moment."""
         names = self.folder.names(_RELEASES)
         if not names:
             return Snapshot(self, 0, {}, {})
@@ -127,6 +130,7 @@ class Store:
         return [self.folder.path(name) for name in unnamed]
 
     def scan(self, table: Table, folders: Sequence[str], *extra: str) -> DataFrame:
+        """Read some of a table's ``folders``, with ``extra`` SQL expressions after its columns."""
         if not folders:
             return literal_rows(self.spark, table.columns, [])
         base = self.folder.path(table.name)
@@ -146,9 +150,15 @@ class Snapshot:
     notes: Mapping[str, object]
 
     def holds(self, table: Table) -> bool:
+        """Whether the table has been declared here, even if it is empty."""
         return table.name in self.tables
 
+    def declared(self) -> list[Table]:
+        """Every table as its last writer declared it."""
+        return [Table(**entry["declaration"]) for entry in self.tables.values()]
+
     def read(self, table: Table) -> DataFrame:
+        """The table as of this release; empty if it was never written."""
         self.confirm(table)
         return self.store.scan(table, self.folders(table.name))
 
@@ -157,11 +167,14 @@ class Snapshot:
         return [self.store.folder.path(f"{table.name}/{name}") for name in self.folders(table.name)]
 
     def folders(self, name: str) -> list[str]:
+        """The folders in force, relative to the table's own."""
         return self.tables[name]["folders"] if name in self.tables else []
 
     def confirm(self, table: Table) -> None:
-        if self.holds(table):
-            table.require(self.tables[table.name]["types"])
+        """Refuse a declaration whose columns or types differ from the stored table's."""
+        stored = Table(**self.tables[table.name]["declaration"]) if self.holds(table) else table
+        if stored.columns != table.columns:
+            table.require(stored.types)
 
 
 class Release:
@@ -194,6 +207,7 @@ class Release:
         self._retired[table.name].update(self._folders(self._base, table.name))
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
+        """Make ``rows`` the table's whole content."""
         self.clear(table)
         return self.append(table, rows, **measures)
 
@@ -242,6 +256,7 @@ class Release:
             self._retired[table.name].update(small)
 
     def commit(self) -> None:
+        """Make all changes visible. ``Store.publish`` calls this at the end of its block."""
         if not self._tables and self.notes == self._base.notes:
             return
         folder = self._store.folder
@@ -284,7 +299,7 @@ class Release:
             before, now = set(self._base.folders(name)), set(latest.folders(name))
             if (name in self._exclusive and before != now) or self._retired[name] & (before - now):
                 raise ConflictingRelease(f"another job changed {name} in {self._store.folder.root}")
-            tables[name] = {"types": table.types, "folders": self._folders(latest, name)}
+            tables[name] = {"declaration": asdict(table), "folders": self._folders(latest, name)}
         if self._base.notes not in (self.notes, latest.notes):
             raise ConflictingRelease(f"another job recorded progress in {self._store.folder.root}")
         return {"tables": tables, "notes": latest.notes if self.notes == self._base.notes else self.notes}

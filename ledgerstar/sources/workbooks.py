@@ -36,9 +36,11 @@ class Delivery:
     unreadable: DataFrame
 
     def loans(self, years: Iterable[int]) -> DataFrame:
+        """The typed records of the loan books of ``years``."""
         return sheets.loan_records(self.rows, years, parse_date)
 
     def deposits(self) -> DataFrame:
+        """The typed records of the deposit books."""
         return sheets.deposit_records(self.rows)
 
     def balances(self, loan_years: Iterable[int]) -> DataFrame:
@@ -58,12 +60,13 @@ def _delivery_path(path: Column) -> Column:
     return path.alias("ruta")
 
 
-def open_workbooks(files: DataFrame, loan_years: Iterable[int] = sheets.LOAN_YEARS) -> Delivery:
-    """Unzip the deposit books and the loan books of ``loan_years``, once, into a scratch table.
+def open_workbooks(files: DataFrame, loan_years: Iterable[int] = sheets.LOAN_YEARS, deposits: bool = True) -> Delivery:
+    """Unzip the loan books of ``loan_years`` and, if wanted, the deposit books, once, into a scratch table.
 
     A file that turns out to be damaged gives no rows, even if some were read before the damage.
     """
-    wanted = files.where(sheets.is_deposit_book() | sheets.is_loan_book(loan_years)).select("ruta", "contenido")
+    is_wanted = sheets.is_loan_book(loan_years) | (sheets.is_deposit_book() & F.lit(deposits))
+    wanted = files.where(is_wanted).select("ruta", "contenido")
     unzipped = wanted.mapInArrow(partial(xlsx.unzip_rows, sheet_prefix=sheets.DETAIL_SHEET_PREFIX), xlsx.ROW_COLUMNS)
     unzipped, measured = observed(unzipped, damaged=F.count("error"), example=F.min_by("ruta", "error"))
     unzipped = materialize(unzipped, "sheet-rows")
@@ -77,14 +80,16 @@ def open_workbooks(files: DataFrame, loan_years: Iterable[int] = sheets.LOAN_YEA
     return Delivery(rows, unreadable)
 
 
-def read_delivery(spark: SparkSession, folder: str, loan_years: Iterable[int] = sheets.LOAN_YEARS) -> Delivery:
-    """Open the workbooks under ``folder``. One task reads one book at a time."""
+def read_delivery(
+    spark: SparkSession, folder: str, loan_years: Iterable[int] = sheets.LOAN_YEARS, deposits: bool = True
+) -> Delivery:
+    """Open the workbooks under ``folder``, as ``open_workbooks`` does. One task reads one book at a time."""
     root = Folder(spark, folder).root
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(root)
     counted, scanned = observed(found, files=F.count("*"))
     in_layout = counted.where(F.substring_index("path", "/", root.count("/") + 5) == F.col("path"))
     files = in_layout.select(_delivery_path(F.col("path")), F.col("content").alias("contenido"))
-    delivery = open_workbooks(files, loan_years)
+    delivery = open_workbooks(files, loan_years, deposits)
 
     # Spark lists a file of no bytes but never scans it, and a failed download must not go unnoticed.
     listed = found.inputFiles()
@@ -92,5 +97,5 @@ def read_delivery(spark: SparkSession, folder: str, loan_years: Iterable[int] =
         return delivery
     log.warning("%d workbooks are empty", len(listed) - scanned()["files"])
     names = spark.createDataFrame(listed, "string").select(_delivery_path(uri_decoded("value")))
-    empty = names.join(found.select(_delivery_path(F.col("path"))), "ruta", "anti").withColumn("error", F.lit("empty file"))
-    return Delivery(delivery.rows, stack(delivery.unreadable, empty))
+    empty = names.join(found.select(_delivery_path(F.col("path"))), "ruta", "anti")
+    return Delivery(delivery.rows, stack(delivery.unreadable, empty.withColumn("error", F.lit("empty file"))))

@@ -18,7 +18,17 @@ from ledgerstar.sinks.audit import AuditEntry, Run
 from ledgerstar.sinks.store import Release, Store, Table, Written
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.warehouse import keys
-from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS, REJECTS, Star, by_month, calendar, read_star
+from ledgerstar.warehouse.star import (
+    CALENDAR,
+    DIMENSIONS,
+    FACTS,
+    REJECTS,
+    Star,
+    by_month,
+    calendar,
+    read_star,
+    stored_star,
+)
 
 log = logging.getLogger(__name__)
 
@@ -159,9 +169,7 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
     They are keyed against the star's own dimensions. The files and keys of other months stay as they are.
     """
     run, spark = Run("recarga_mes"), records.sparkSession
-    store, star = Store(spark, target), read_star(spark, target)
-    if not store.latest().holds(FACTS):
-        raise CheckFailed(f"no star has been loaded or adopted at {target}")
+    store, star = stored_star(spark, target), read_star(spark, target)
     restated = in_month("fecha_corte", month)
     resolved, first_key = together(
         spark, lambda: keys.resolve(records.where(restated), star.catalogs), lambda: _unused_keys(star.facts)

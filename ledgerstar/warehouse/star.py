@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import CATALOG_TABLES, Catalogs
 from ledgerstar.functions.dates import date_key, is_date_key, key_date, month_keys, period_fields
+from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.sinks.store import Store, Table
 from ledgerstar.sources.tables import SCHEMAS, read_table
 
@@ -72,6 +73,14 @@ def read_star(spark: SparkSession, location: str) -> Star:
     return Star(facts, Catalogs(*catalogs))
 
 
+def stored_star(spark: SparkSession, target: str) -> Store:
+    """The store at ``target``, which must hold a star. A mistyped path would otherwise read as an empty one."""
+    store = Store(spark, target)
+    if not store.latest().holds(FACTS):
+        raise CheckFailed(f"no star has been loaded or adopted at {target}")
+    return store
+
+
 def by_month(facts: DataFrame) -> DataFrame:
     """Arrange facts for writing: few files per month, with a large month split over many tasks."""
     month = F.when(is_date_key("tiempo_sk"), period_fields("tiempo_sk")[FACTS.partition])

@@ -1,9 +1,15 @@
+import json
 import shutil
 
 import pytest
 
-from ledgerstar.cli import PLANS, main
+from ledgerstar.cli import main
+from ledgerstar.cli.feed import REPORTS
+from ledgerstar.cli.queries import PLANS
+from ledgerstar.plans import feed
 from ledgerstar.plans.locations import delivery_folder
+from ledgerstar.sources.database import embedded_database
+from tests.support import assert_rows, rows
 
 
 @pytest.fixture
@@ -15,23 +21,69 @@ def run(spark, capsys):
     return call
 
 
-def test_every_plan_says_what_it_does():
+@pytest.fixture(scope="module")
+def delivery(spark, data_root) -> str:
+    return delivery_folder(spark, str(data_root / "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def built(delivery, tmp_path_factory):
+    target = tmp_path_factory.mktemp("built")
+    assert main(["build", delivery, str(target)]) == 0
+    return target
+
+
+def test_every_plan_says_what_it_does(run):
     assert all(plan.__doc__ for plan in PLANS.values())
+    assert [line.split()[0] for line in run("plans").splitlines()] == list(PLANS)
+    assert "star" in run("plans", "warehouse_load")
 
 
-def test_from_workbooks_to_sql(spark, run, data_root, tmp_path):
-    assert "carga_almacen" in run("build", delivery_folder(spark, str(data_root / "sf0.001")), tmp_path / "dw")
-    assert "ACTIVO" in run("sql", tmp_path / "dw", "SELECT * FROM v_kpi_evolucion JOIN dim_tiempo USING (anio_mes)")
-    assert "0 failures" in run("index", tmp_path / "dw", tmp_path / "documents")
-    run("--output", tmp_path / "regions", "plan", "geography_summary", tmp_path / "dw")
+def test_from_workbooks_to_sql(spark, run, built, tmp_path):
+    assert "carga_almacen" in run("sql", built, "SELECT proceso FROM audit_log")
+    assert "ACTIVO" in run("sql", built, "SELECT * FROM v_kpi_evolucion JOIN dim_tiempo USING (anio_mes)")
+    assert "0 failures" in run("index", built, tmp_path / "documents")
+    run("--output", tmp_path / "regions", "plan", "geography_summary", built)
     assert spark.read.parquet(str(tmp_path / "regions")).count() > 0
 
 
-def test_loading_and_reloading(run, data_root, tmp_path):
+def test_a_plan_takes_only_its_own_options(run, built):
+    assert "provincia " not in run("plan", "rollup_geography", built, "--month", "1999-01")
+    with pytest.raises(SystemExit):
+        run("plan", "geography_summary", built, "--month", "2026-05")
+
+
+def test_a_load_through_databases_and_files_equals_the_direct_build(spark, run, delivery, built, tmp_path):
+    with embedded_database(spark) as staging, embedded_database(spark) as masters:
+        connections = tmp_path / "connections.json"
+        # The user is made up for the test.
+        connections.write_text(json.dumps({staging.url: {"user": "loader"}}))
+        databases = ("--staging-db", staging.url, "--catalog-db", masters.url)
+        run("--connections", connections, "prepare", delivery, tmp_path / "sources", *databases)
+        assert staging.has_table(spark, "loader.staging_deposits")
+
+        listed = (line.split("\t") for line in run("tables", tmp_path / "sources").splitlines())
+        (extracts,) = (path for name, _, path in listed if name == "loan_extract")
+        files = ("--delivery", delivery, "--extracts", extracts)
+        run("--connections", connections, "load", tmp_path / "star", *databases, *files)
+    assert "DIFIERE" not in run("reconcile", built, tmp_path / "star")
+    run("reconcile", built, tmp_path / "star", "--facts")
+
+
+def test_missing_inputs_are_refused(run, built, tmp_path):
+    with pytest.raises(SystemExit):
+        run("load", tmp_path)
+    run("reconcile", built, tmp_path, status=1)
+    run("retention", tmp_path, status=1)
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_loading_and_reloading(run, data_root, built, tmp_path):
     assert "written=" in run("load", data_root / "sf0.001", tmp_path)
     assert run("leftovers", tmp_path) == ""
     run("load", data_root / "sf0.001", tmp_path, "--month", "2025-03")
     assert "anio_mes=2025-03" in run("leftovers", tmp_path)
+    assert "DIFIERE" in run("reconcile", built, tmp_path, status=1)
 
 
 def test_validation_sets_the_exit_status(run, awkward_dir, empty_dir):
@@ -39,18 +91,25 @@ def test_validation_sets_the_exit_status(run, awkward_dir, empty_dir):
     assert "FALLA" not in run("validate", empty_dir)
 
 
-def test_running_the_live_flows(run, data_root, tmp_path):
+def test_running_the_live_flows(spark, run, data_root, tmp_path):
     data_dir = data_root / "sf0.001"
     (tmp_path / "inbox").mkdir()
     shutil.copy(data_dir / "tx_lines.parquet", tmp_path / "inbox")
     run("dictionary", data_dir, tmp_path / "feed" / "dictionary")
     flow = ("transactions", tmp_path / "inbox", tmp_path / "feed", tmp_path / "progress")
-    run("follow", *flow, "--until-caught-up")
+    run("follow", *flow, "--until-caught-up", "--batch-size", 1_000_000)
     assert "|transacciones|425 " in run("status", *flow)
+    assert "|425 " in run("sql", tmp_path / "feed", "SELECT count(*) FROM transactions")
+
+    for name in REPORTS:
+        run("--output", tmp_path / name, "feed-report", name, tmp_path / "feed")
+    for name, plan in (("summary", feed.tx_report_metrics), ("top-terms", feed.tx_top_terms)):
+        assert_rows(rows(spark.read.parquet(str(tmp_path / name))), rows(plan(spark, str(data_dir))))
+
     assert "true" in run("retention", tmp_path / "feed")
     run("reset", *flow)
     assert "|transacciones|0 " in run("status", *flow)
 
     poll = ("audit", data_dir / "audit_log.parquet", tmp_path / "runs", tmp_path / "progress")
-    run("follow", *poll, "--until-caught-up", "--interval", 0)
+    run("follow", *poll, "--until-caught-up")
     assert "|bitacora|80 " in run("status", *poll)
