@@ -66,7 +66,8 @@ def default_rate_by_segment(cube: DataFrame) -> DataFrame:
 def default_rate_by_year(cube: DataFrame) -> DataFrame:
     """The whole system's default rate per year."""
     rate = percent(F.sum("cartera_improductiva"), F.sum("cartera_bruta"))
-    return loan_quality(cube, "anio", "mes").groupBy("anio").agg(F.count("*").alias("meses"), rate.alias("pct_morosidad"))
+    months = loan_quality(cube, "anio", "mes")
+    return months.groupBy("anio").agg(F.count("*").alias("meses"), rate.alias("pct_morosidad"))
 
 
 def top_deposit_takers(month_cube: DataFrame, limit: int = 6) -> DataFrame:
@@ -102,7 +103,9 @@ def size_concentration(month_cube: DataFrame) -> DataFrame:
 
 def geography_summary(places: DataFrame) -> DataFrame:
     """Provinces and cantons per region of the place catalog."""
-    regions = places.groupBy("region").agg(F.count_distinct("provincia").alias("provincias"), F.count("*").alias("cantones"))
+    regions = places.groupBy("region").agg(
+        F.count_distinct("provincia").alias("provincias"), F.count("*").alias("cantones")
+    )
     return regions.select("*", _position(F.desc("cantones"), "region"))
 
 

@@ -35,7 +35,8 @@ def by_geography(month_cube: DataFrame) -> DataFrame:
         side_total(ASSETS).alias("colocaciones"), side_total(LIABILITIES).alias("captaciones")
     )
     # A row of nulls changes no sum, but makes the total appear when there is nothing else.
-    seeded = stack(provinces.withColumn("real", F.lit(True)), literal_rows(month_cube.sparkSession, "real boolean", [{}]))
+    blank = literal_rows(month_cube.sparkSession, "real boolean", [{}])
+    seeded = stack(provinces.withColumn("real", F.lit(True)), blank)
     levels = {"provincia": ["region", "provincia"], "region": ["region"], "total": []}
     return (
         _levels(seeded, levels, *_totals(*sides), F.max("real").alias("real"))

@@ -25,6 +25,7 @@ class Catalogs(NamedTuple, Generic[T]):
     source: T
 
     def map(self, function: Callable) -> Catalogs:
+        """Apply ``function`` to each of the five."""
         return Catalogs(*map(function, self))
 
 
@@ -76,6 +77,7 @@ _FLAGS = ("es_vigente", "es_canton_principal", "es_registro_desconocido")
 
 
 def read_catalogs(spark: SparkSession, data_dir: str) -> Catalogs[DataFrame]:
+    """The master system's five catalogs, as they lie in a data folder."""
     return CATALOG_TABLES.map(lambda table: read_table(spark, data_dir, table.name))
 
 

@@ -64,7 +64,8 @@ def lines_per_minute(parsed: DataFrame) -> DataFrame:
 def latency_per_minute(parsed: DataFrame) -> DataFrame:
     """The estimated 95th percentile of ingest latency in every minute from the first to the last."""
     p95 = F.percentile_approx("latencia_ingesta_ms", 0.95, _COARSE).cast("double")
-    return _per_minute(parsed, F.count("id_tx").alias("transacciones"), p95.alias("p95_ms")).fillna({"transacciones": 0})
+    minutes = _per_minute(parsed, F.count("id_tx").alias("transacciones"), p95.alias("p95_ms"))
+    return minutes.fillna({"transacciones": 0})
 
 
 def latency_percentiles(parsed: DataFrame, percentiles: Sequence[int] = LATENCY_PERCENTILES) -> DataFrame:

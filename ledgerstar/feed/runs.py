@@ -55,7 +55,7 @@ def late_commits(audit: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFram
     """
     visible = F.coalesce("fin", "inicio")
     poll = F.ceil(seconds_between(clock_epoch(), visible) / poll_seconds).cast("bigint")
-    rows = audit.where(visible.isNotNull()).select("id_ejecucion", "proceso", visible.alias("visible"), poll.alias("poll"))
+    rows = audit.where(visible.isNotNull()).withColumns({"visible": visible, "poll": poll})
     polls = rows.groupBy("poll").agg(F.min("id_ejecucion").alias("lowest"), F.max("id_ejecucion").alias("highest"))
     lossy = earlier_max(polls, "highest", ["poll"], "marca_agua").where("marca_agua > lowest")
     poll_time = clock_epoch() + F.col("poll") * F.expr(f"INTERVAL {poll_seconds} SECONDS")

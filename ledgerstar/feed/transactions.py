@@ -35,7 +35,12 @@ RULE_MEMBERS = ("ts", "cod_entidad", "monto", "estado")
 
 ALERT_AMOUNT = 3000
 APPROVED, REJECTED = "APROBADA", "RECHAZADA"
-INVALID_TAG, BAD_TIME_TAG, UNMATCHED_TAG, REJECTED_TAG = "_json_invalido", "_dateparsefailure", "sin_catalogo", "rechazada"
+
+# The tags that a stored line can carry, in the order in which they are listed.
+INVALID_TAG = "_json_invalido"
+BAD_TIME_TAG = "_dateparsefailure"
+UNMATCHED_TAG = "sin_catalogo"
+REJECTED_TAG = "rechazada"
 
 EVENT_COLUMNS = """
     id_linea bigint, marca_tiempo timestamp, id_tx string, ts_origen string, cod_entidad string,
@@ -80,10 +85,12 @@ def events(parsed: DataFrame) -> DataFrame:
 
 
 def is_high(limit: float = ALERT_AMOUNT) -> Column:
+    """Whether a transaction's amount calls for an alert."""
     return F.col(AMOUNT) >= limit
 
 
 def is_rejected() -> Column:
+    """Whether the bank refused the transaction."""
     return F.col("estado") == REJECTED
 
 
@@ -115,7 +122,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Each member name and JSON type in the raw lines, when it was seen, and whether it is as declared."""
     name, found = F.col("campo"), F.col("tipo_json")
     declared = F.when(name == AMOUNT, "number").otherwise("string")
-    verdict = F.when(~name.isin(*MEMBERS), "undeclared").when(found.isin(declared, "null"), "ok").otherwise("wrong_type")
+    as_declared = found.isin(declared, "null")
+    verdict = F.when(~name.isin(*MEMBERS), "undeclared").when(as_declared, "ok").otherwise("wrong_type")
     return (
         member_types(lines.select("recibido", "linea"), "linea")
         .groupBy(name, found)

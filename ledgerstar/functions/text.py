@@ -34,6 +34,7 @@ def strip(text: Column | str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))
 
 
@@ -43,6 +44,7 @@ def tidy(text: Column | str) -> Column:
 
 
 def has_doubled_space(text: Column) -> Column:
+    """Whether two white space characters follow each other anywhere."""
     return text.rlike(f"{WHITE}{{2}}")
 
 

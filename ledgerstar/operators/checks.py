@@ -27,6 +27,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_unique(rows: DataFrame, *keys: Sequence[str]) -> None:
+    """Fail if the value of any of ``keys`` occurs in more than one row."""
     require_none(stack(*(repeated_keys(rows, key) for key in keys)), "repeated keys")
 
 
@@ -35,11 +36,11 @@ def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
     One scan serves all columns, and only their distinct values are shuffled. ``filas`` counts the rows.
     """
-    used = rows.selectExpr(f"posexplode(array({', '.join(parents)})) AS (place, valor)").groupBy("place", "valor").count()
-    known = (parent.selectExpr(f"{place} AS place", f"{key} AS valor") for place, (key, parent) in enumerate(parents.items()))
-    return used.join(stack(*known), ["place", "valor"], "anti").select(
-        F.get(F.lit(list(parents)), "place").alias("clave"), "valor", F.col("count").alias("filas")
-    )
+    values = rows.selectExpr(f"posexplode(array({', '.join(parents)})) AS (place, valor)")
+    used = values.groupBy("place", "valor").agg(F.count("*").alias("filas"))
+    known = (parents[key].selectExpr(f"{place} AS place", f"{key} AS valor") for place, key in enumerate(parents))
+    dangling = used.join(stack(*known), ["place", "valor"], "anti")
+    return dangling.select(F.get(F.lit(list(parents)), "place").alias("clave"), "valor", "filas")
 
 
 def multiset_diff(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:

@@ -40,53 +40,90 @@ def _stored_copy(spark: SparkSession, data_dir: str, target: str | None, table:
 
 
 def entity_name_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a bank's name in staging, with its trade name, legal state and code."""
+    """Every spelling of a bank's name in staging, with its trade name, legal state and code.
+
+    Banks type their names with varying prefixes, legal forms and blanks. This list lets a steward check which
+    spellings end up as the same bank.
+    """
     return entity.name_spellings(read_table(spark, data_dir, "staging_deposits"))
 
 
 def calendar_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar of the dates on which usable balances were reported."""
+    """The calendar of the dates on which usable balances were reported.
+
+    A date is listed if some record on it has a bank and a balance of at least zero. Gaps are not filled.
+    """
     return calendar(keys.usable_dates(_records(spark, data_dir)))
 
 
 def entity_versions_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's history of legal names, with validity ranges."""
+    """Each bank's history of legal names, with validity ranges.
+
+    A version starts on the first date that a name is reported and ends the day before the next one starts. A
+    liquidation or renaming thus leaves older facts under the name they were reported with.
+    """
     return entity.versions(summarise(_records(spark, data_dir), BANK))
 
 
 def entity_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Banks classed by their cumulative share of all deposits."""
+    """Banks classed by their cumulative share of all deposits.
+
+    Taken from the largest down, the banks within the first 70 percent are GRANDE, those within 90 percent
+    MEDIANO, and the rest PEQUENO.
+    """
     deposits = from_deposits(read_table(spark, data_dir, "staging_deposits"))
     return entity.size_classes(summarise(deposits, BANK, "cod_operacion"))
 
 
 def entity_business_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's loan mix and dominant line of business."""
+    """Each bank's loan mix and dominant line of business.
+
+    A line of business names the profile if it is the largest and at least half of all loans; otherwise the
+    bank is MIXTO. Profiles make default rates comparable between banks.
+    """
     return entity.business_profiles(summarise(BalanceSources.read(spark, data_dir).loans(), BANK, *PRODUCT))
 
 
 def entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of provinces and cantons in which each bank reports, and the class of its reach."""
+    """The number of provinces and cantons in which each bank reports, and the class of its reach.
+
+    A bank is LOCAL with up to 4 provinces, REGIONAL with up to 14, and NACIONAL beyond that.
+    """
     return entity.coverage(summarise(_records(spark, data_dir), BANK, *PLACE))
 
 
 def entity_catalog_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Derive and store the versioned bank catalog."""
+    """Derive and store the versioned bank catalog.
+
+    This starts a master list where none exists. All versions of a bank share its size, profile and reach.
+    Keys are numbered afresh, so once facts refer to the catalog use ``entity_catalog_merge`` instead.
+    """
     return _rebuilt(spark, data_dir, target, publish.rebuild_entities)
 
 
 def geography_catalog_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Derive and store the catalog of cantons."""
+    """Derive and store the catalog of cantons.
+
+    A province gets the region that most of its deposits name, and its canton with the most money is the
+    principal one. The banking level follows from the number of legal names that report in a canton.
+    """
     return _rebuilt(spark, data_dir, target, publish.rebuild_geography)
 
 
 def product_catalog_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Derive and store the catalog of loan segments and deposit types."""
+    """Derive and store the catalog of loan segments and deposit types.
+
+    Term deposits are recognised by name and get their range of days; all other deposits are on demand.
+    """
     return _rebuilt(spark, data_dir, target, publish.rebuild_products)
 
 
 def entity_catalog_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge new banks and legal names into the stored catalog; return it with what happened to each row."""
+    """Merge new banks and legal names into the stored catalog; return it with what happened to each row.
+
+    Stored keys never change, so loaded facts stay valid. A new name is added (INSERT) only if it starts after
+    the stored history, whose open versions then end (CLOSE). Merging again adds nothing.
+    """
     store = _stored_copy(spark, data_dir, target, CATALOG_TABLES.entity)
     return publish.merge_entities(store, _records(spark, data_dir)).select(
         "cod_entidad", "version", "sk_previo", "nombre_entidad", "estado_entidad",
@@ -95,7 +132,11 @@ def entity_catalog_merge(spark: SparkSession, data_dir: str, target: str | None
 
 
 def geography_catalog_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the reported cantons into the stored catalog; return it with what happened to each row."""
+    """Upsert the reported cantons into the stored catalog; return it with what happened to each row.
+
+    Keys and spellings stay, while region, banking level, number of banks and the principal flag are brought
+    up to date. Cantons that are no longer reported are retained for the sake of old facts.
+    """
     store = _stored_copy(spark, data_dir, target, CATALOG_TABLES.geography)
     return publish.merge_geography(store, _records(spark, data_dir)).select(
         "cod_geografia", "sk_previo", "provincia", "canton", *geography.TRACKED, "accion"
@@ -103,19 +144,29 @@ def geography_catalog_merge(spark: SparkSession, data_dir: str, target: str | No
 
 
 def entity_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank version valid on the date of each staged balance, with misses and overlaps shown."""
+    """The bank version valid on the date of each staged balance, with misses and overlaps shown.
+
+    It explains why a load rejects a bank: ``unknown_code`` if the catalog lacks it, ``no_version`` if its
+    history misses the date. Where versions overlap, the highest counts.
+    """
     return keys.staged_versions(
         read_table(spark, data_dir, "staging_deposits"), read_table(spark, data_dir, "cat_entity")
     )
 
 
 def entity_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of every bank with several versions, with gaps, overlaps and empty ranges flagged."""
+    """The history of every bank with several versions, with gaps, overlaps and empty ranges flagged.
+
+    A gap makes the load reject balances and an overlap makes them ambiguous, so these need fixing at source.
+    """
     return entity.version_history(read_table(spark, data_dir, "cat_entity"))
 
 
 def loan_region_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan records, which name no region, with the region of their canton. Those left without are logged."""
+    """Loan records, which name no region, with the region of their canton. Those left without are logged.
+
+    Every record is kept. One whose canton is unknown gets the region NO DEFINIDA.
+    """
     loans = BalanceSources.read(spark, data_dir).loans(reused=True)
     catalog = read_table(spark, data_dir, "cat_geography")
     log.info("%d loan records in %d places have no region", *geography.without_region(summarise(loans, PLACE), catalog))

@@ -186,7 +186,8 @@ SELECT id_registro, nullif(n.cod_entidad, '') AS cod_entidad, count(c.entidad_sk
             WHEN n.cod_entidad NOT IN (SELECT cod_entidad FROM cat_entity) THEN 'unknown_code'
             ELSE ['no_version', 'matched', 'overlap'][least(count(c.entidad_sk), 2) + 1] END AS resultado
 FROM staging_deposits JOIN ({ENTITY_NAME_CONFORM}) n USING (entidad)
-LEFT JOIN cat_entity c ON c.cod_entidad = nullif(n.cod_entidad, '') AND fecha_corte BETWEEN fecha_inicio_vig AND fecha_fin_vig
+LEFT JOIN cat_entity c ON c.cod_entidad = nullif(n.cod_entidad, '')
+    AND fecha_corte BETWEEN fecha_inicio_vig AND fecha_fin_vig
 GROUP BY id_registro, n.cod_entidad"""
 
 ENTITY_VERSION_HISTORY = """

@@ -1,4 +1,4 @@
-"""DuckDB expressions that the ``*_sql`` modules share."""
+"""DuckDB expressions that the ``*_sql`` modules share. Most restate their namesake in ``functions``."""
 
 WHITE = r"[\s\x{0B}\x{85}\p{Z}]"
 NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *"

@@ -24,78 +24,126 @@ def _enriched(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
 
 
 def tx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line as a typed transaction with event time and latency, or marked as unusable."""
+    """Every line as a typed transaction with event time and latency, or marked as unusable.
+
+    ``defecto`` marks lines that are no JSON object or lack an id. A line without a readable time counts as
+    having happened when it was received.
+    """
     return _parsed(spark, data_dir).select(
         "id_linea", "marca_tiempo", *transactions.MEMBERS.values(), "latencia_ingesta_ms", "defecto"
     )
 
 
 def tx_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and value types in the raw feed against the declared ones."""
+    """The members and value types in the raw feed against the declared ones.
+
+    Parsing ignores unknown members and tolerates wrong types, so this is where a producer's change shows.
+    """
     return transactions.schema_drift(read_table(spark, data_dir, "tx_lines"))
 
 
 def tx_ndjson_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the usable transactions as normalised JSON lines and return them as read back."""
+    """Export the usable transactions as normalised JSON lines and return them as read back.
+
+    The lines hold only the declared members, with times in UTC, and can be fed to the live flow again.
+    """
     return transactions.export_lines(_parsed(spark, data_dir), target_store(spark, target))
 
 
 def entity_dictionary_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the current banks' classes for the live feed and return the entries as read back."""
+    """Publish the current banks' classes for the live feed and return the entries as read back.
+
+    The feed looks banks up in this file instead of asking the master system for every transaction. If no bank
+    is current, the job fails and the old dictionary stays.
+    """
     store = target_store(spark, target)
     publish_dictionary(store, current_dictionary(read_table(spark, data_dir, "cat_entity")))
     return read_dictionary(store).entries
 
 
 def tx_retention(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the feed by day, drop the expired days, and return each day's rows before and after."""
+    """Store the feed by day, drop the expired days, and return each day's rows before and after.
+
+    A day expires once it is more than seven days before the latest line received. Days go as a whole, so
+    nothing is rewritten.
+    """
     store = target_store(spark, target)
     store.replace(PARSED_LINES, retention.by_day(PARSED_LINES, _parsed(spark, data_dir)).hint("rebalance", "dia"))
     return retention.enforce_retention(store, PARSED_LINES)
 
 
 def tx_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, amount, rejections, alerts, unmatched banks and rate of the whole feed."""
+    """Volume, amount, rejections, alerts, unmatched banks and rate of the whole feed.
+
+    Redelivered lines count each time, as they do in the target of the live flow.
+    """
     return metrics.summary(_enriched(spark, data_dir))
 
 
 def tx_enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions per bank code, and why a code was not enriched."""
+    """Transactions per bank code, and why a code was not enriched.
+
+    The reason says where to fix it: at the producer (``no_code``) or in the bank catalog (``unknown_code``,
+    ``not_current``, ``no_class``).
+    """
     parsed = _parsed(spark, data_dir, "cod_entidad")
     return metrics.enrichment_coverage(parsed, read_table(spark, data_dir, "cat_entity"))
 
 
 def dashboard_tx_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per minute, silent minutes included."""
+    """Lines per minute, silent minutes included.
+
+    A silent minute counts zero, so that an outage is visible on the chart.
+    """
     return metrics.lines_per_minute(_parsed(spark, data_dir, "ts"))
 
 
 def dashboard_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated 95th percentile of ingest latency per minute."""
+    """The estimated 95th percentile of ingest latency per minute.
+
+    Latency runs from a transaction's own time to its receipt. Minutes without transactions have none.
+    """
     return metrics.latency_per_minute(_parsed(spark, data_dir, "ts"))
 
 
 def tx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail percentiles of ingest latency."""
+    """The estimated median and tail percentiles of ingest latency.
+
+    The estimates come from a mergeable sketch and are off by at most one rank in ten thousand.
+    """
     return metrics.latency_percentiles(_parsed(spark, data_dir, "ts"))
 
 
 def tx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent channels, transaction types and size groups."""
+    """The most frequent channels, transaction types and size groups.
+
+    Ten channels, ten types and five groups are shown, each with its share of all lines.
+    """
     return metrics.top_terms(_enriched(spark, data_dir, "canal", "tipo"))
 
 
 def tx_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many transactions the high-amount limit flags, and the limit that would flag five percent."""
+    """How many transactions the high-amount limit flags, and the limit that would flag five percent.
+
+    Use it to recalibrate the limit, overall or per type of transaction. Counts are exact; the suggested limit
+    is an estimate.
+    """
     return metrics.alert_calibration(_parsed(spark, data_dir, "tipo", "monto"))
 
 
 def tx_against_deposits(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Each bank's transactions per province against the deposits it holds there."""
+    """Each bank's transactions per province against the deposits it holds there.
+
+    ``rotacion`` is the approved amount per unit of deposits. Places found on only one side are kept.
+    """
     parsed = _parsed(spark, data_dir, "cod_entidad", "provincia", "monto", "estado", "id_cliente")
     return metrics.against_deposits(parsed, cube(read_star(spark, data_dir).during(month)))
 
 
 def audit_poll_late_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit rows that polling by rising id would never read."""
+    """The audit rows that polling by rising id would never read.
+
+    A long run becomes visible after runs with higher ids, when the poll has already moved past it. The
+    distance to ``marca_agua`` tells how large an overlap the poll flow needs.
+    """
     return runs.late_commits(read_table(spark, data_dir, "audit_log"))

@@ -50,14 +50,21 @@ def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def fact_index_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert every fact as a self-contained document and return the target."""
+    """Upsert every fact as a self-contained document and return the target.
+
+    Search engines and dashboards cannot join, so a document carries all its attributes and its default rate.
+    The fact's key is the document's, so a second run adds nothing.
+    """
     store = target_store(spark, target)
     index.index_facts(read_star(spark, data_dir), store)
     return store.read(FACT_DOCUMENTS)
 
 
 def catalog_index_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert banks and cantons into their own document tables and return both."""
+    """Upsert banks and cantons into their own document tables and return both.
+
+    Every version of a bank is a document of its own, keyed by code and version.
+    """
     store = target_store(spark, target)
     index.index_catalogs(read_table(spark, data_dir, "cat_entity"), read_table(spark, data_dir, "cat_geography"), store)
     return index.read_catalog_documents(store).select(
@@ -66,39 +73,61 @@ def catalog_index_load(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def loan_csv_index_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the lines of the loan extracts by content fingerprint and return the target."""
+    """Upsert the lines of the loan extracts by content fingerprint and return the target.
+
+    The fingerprint includes the amounts, so a line sent twice is stored once while lines that differ only in
+    an amount both stay. Malformed lines are quarantined.
+    """
     store = target_store(spark, target)
     index.index_loan_files(restore_text_files(read_table(spark, data_dir, "loan_csv_lines")), store)
     return store.read(LOAN_DOCUMENTS)
 
 
 def tx_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed's files through parsing, enrichment and alert rules, and return the target."""
+    """Stream the feed's files through parsing, enrichment and alert rules, and return the target.
+
+    Every line is stored once, under the day on which it happened. Malformed lines are tagged and also kept as
+    dead letters. Run ``ledgerstar follow transactions`` to keep the same flow running.
+    """
     flow = backfill(_transaction_flow(spark, data_dir, table_path(data_dir, "tx_lines")))
     return flow.read().drop("diccionario", "defecto", "linea", "recibido", "entregado", "dia")
 
 
 def tx_ndjson_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the normalised export back in as plain files of JSON lines; return its traffic as stored."""
+    """Feed the normalised export back in as plain files of JSON lines; return its traffic as stored.
+
+    This is the route for restoring a feed from an export, or for producers that have no collector.
+    """
     flow = _transaction_flow(spark, data_dir, scratch_path(spark, "inbox"), RawTransactionFlow)
     flow.inbox.deliver(to_lines(parse_lines(read_table(spark, data_dir, "tx_lines"))))
     return backfill(flow).read().groupBy("dia", "grupo_tamanio", "tags").agg(*traffic_measures())
 
 
 def tx_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed, in arrival order, into one stored row per transaction id, and return those."""
+    """Stream the feed, in arrival order, into one stored row per transaction id, and return those.
+
+    The feed delivers at least once. The first line of an id is kept, and later ones are dropped however late
+    they come.
+    """
     flow = DeduplicationFlow(spark, scratch_path(spark, "inbox"), *scratch_locations(spark))
     return replay(flow, _deliveries(spark, data_dir)).read()
 
 
 def tx_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed's files into running ten-second counts, and return those."""
+    """Stream the feed's files into running ten-second counts, and return those.
+
+    Lines count in the window in which they happened, so a late one updates an old window.
+    """
     flow = TrafficFlow(spark, table_path(data_dir, "tx_lines"), *scratch_locations(spark))
     return backfill(flow).read().drop("dia")
 
 
 def tx_live_windows_late_cutoff(spark: SparkSession, data_dir: str, lateness_seconds: int = 120) -> DataFrame:
-    """Stream the feed into minutes that close once; return each minute's published, open and late counts."""
+    """Stream the feed into minutes that close once; return each minute's published, open and late counts.
+
+    This serves readers who cannot take corrections. A minute is published ``lateness_seconds`` after its end,
+    and lines that come later are diverted to a table of their own.
+    """
     inbox = scratch_path(spark, "inbox")
     flow = ClosingMinutesFlow(spark, inbox, *scratch_locations(spark), lateness_seconds=lateness_seconds)
     replay(flow, _deliveries(spark, data_dir))
@@ -106,18 +135,28 @@ def tx_live_windows_late_cutoff(spark: SparkSession, data_dir: str, lateness_sec
 
 
 def audit_poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the audit log by rising id over several polls, and return the rated runs."""
+    """Follow the audit log by rising id over several polls, and return the rated runs.
+
+    A run is ERROR unless its state is OK, and CON_RECHAZOS if it rejected rows. The high-water mark is stored
+    together with the rows, so a restart neither skips nor repeats any.
+    """
     flow = archive_poller(read_table(spark, data_dir, "audit_log"), *scratch_locations(spark))
     return backfill(flow).read().drop("entregado")
 
 
 def audit_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the audit log's files into the daily board of runs, and return that."""
+    """Stream the audit log's files into the daily board of runs, and return that.
+
+    The board has one row per day and process, with failures, row counts and durations.
+    """
     return backfill(HealthBoardFlow(spark, table_path(data_dir, "audit_log"), *scratch_locations(spark))).read()
 
 
 def ingest_verification(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run all five ingest flows and reconcile each target with its source."""
+    """Run all five ingest flows and reconcile each target with its source.
+
+    Targets are measured by reading them. Orphan facts and dropped extract lines therefore show as DIFIERE.
+    """
     return operations.ingest_and_verify(
         star=read_star(spark, data_dir),
         loan_folder=restore_text_files(read_table(spark, data_dir, "loan_csv_lines")),
@@ -128,7 +167,11 @@ def ingest_verification(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def ingest_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run, resume, reset and replay both live flows; return what each phase read and left stored."""
+    """Run, resume, reset and replay both live flows; return what each phase read and left stored.
+
+    This rehearses recovery: a resumed flow must read nothing, a reset must leave nothing, and a replay must
+    restore everything.
+    """
     feed = _transaction_flow(spark, data_dir, table_path(data_dir, "tx_lines"))
     poll = AuditPollFlow(spark, lambda: read_table(spark, data_dir, "audit_log"), *scratch_locations(spark))
     return operations.recovery_drill([feed, poll])

@@ -48,7 +48,8 @@ _TRAFFIC = """count(*) AS documentos, count(id_tx) AS transacciones,
        coalesce(fsum(p.monto), 0) AS monto"""
 
 TX_NDJSON_REPLAY_STREAM = f"""
-SELECT marca_tiempo::DATE AS dia, grupo_tamanio, [tag FOR tag IN p.tags IF tag <> '_dateparsefailure'] AS tags, {_TRAFFIC}
+SELECT marca_tiempo::DATE AS dia, grupo_tamanio, [tag FOR tag IN p.tags IF tag <> '_dateparsefailure'] AS tags,
+       {_TRAFFIC}
 FROM ({ENRICHED_LINES}) p WHERE id_tx IS NOT NULL GROUP BY ALL"""
 
 TX_DEDUP_STREAM = f"""
@@ -104,4 +105,5 @@ FROM (
 INGEST_RESET_REPLAY = """
 SELECT unnest(['first', 'resume', 'reset', 'replay']) AS fase, flujo,
        unnest([n, 0, 0, n]) AS filas_leidas, unnest([n, n, 0, n]) AS filas_destino
-FROM (SELECT 'transacciones' AS flujo, count(*) AS n FROM tx_lines UNION ALL SELECT 'bitacora', count(*) FROM audit_log)"""
+FROM (SELECT 'transacciones' AS flujo, count(*) AS n FROM tx_lines
+      UNION ALL SELECT 'bitacora', count(*) FROM audit_log)"""

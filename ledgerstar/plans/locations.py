@@ -16,8 +16,10 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def target_path(spark: SparkSession, target: str | None) -> str:
+    """``target``, or else a fresh scratch folder that goes when the application ends."""
     return target or scratch_path(spark, "target")
 
 
 def target_store(spark: SparkSession, target: str | None) -> Store:
+    """The store at ``target_path``."""
     return Store(spark, target_path(spark, target))

@@ -18,100 +18,165 @@ def _cube(spark: SparkSession, data_dir: str, *months: str) -> DataFrame:
 
 
 def balance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star as one wide table, also published as a view."""
+    """The star as one wide table, also published as a view.
+
+    It has every fact whose keys resolve, with the attributes of time, bank, place, product, operation and
+    source. The indicators and reports all start from it.
+    """
     return views.as_view(_cube(spark, data_dir), views.CUBE_VIEW)
 
 
 def kpi_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of non-performing loans by month, bank and segment, also published as a view."""
+    """The share of non-performing loans by month, bank and segment, also published as a view.
+
+    This is the main measure of credit risk: overdue and non-accruing loans over all loans, as a percentage.
+    """
     return views.as_view(kpis.default_rate(_cube(spark, data_dir)), views.DEFAULT_RATE_VIEW)
 
 
 def kpi_intermediation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans against deposits by month, bank and province, also published as a view."""
+    """Loans against deposits by month, bank and province, also published as a view.
+
+    A ratio above 1 means that a bank lends more in a province than it collects there.
+    """
     return views.as_view(kpis.intermediation(_cube(spark, data_dir)), views.INTERMEDIATION_VIEW)
 
 
 def kpi_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National share and rank of each bank's business in each province, also published as a view."""
+    """National share and rank of each bank's business in each province, also published as a view.
+
+    A market is one month and one side of the balance sheet. Equal balances share a rank.
+    """
     return views.as_view(kpis.market_share(_cube(spark, data_dir)), views.MARKET_SHARE_VIEW)
 
 
 def kpi_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans and deposits per month with their change, also published as a view."""
+    """Loans and deposits per month with their change, also published as a view.
+
+    The change is against the last month that was reported, which after a gap is not the calendar month
+    before.
+    """
     return views.as_view(kpis.monthly_change(_cube(spark, data_dir)), views.MONTHLY_CHANGE_VIEW)
 
 
 def rollup_geography(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    """One month's loans and deposits by province, region and country."""
+    """One month's loans and deposits by province, region and country.
+
+    ``nivel`` names the level of each row. The total is there even for a month without balances.
+    """
     return rollups.by_geography(_cube(spark, data_dir, month))
 
 
 def rollup_time_closing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closing and average balances by month, quarter, semester and year."""
+    """Closing and average balances by month, quarter, semester and year.
+
+    Balances are snapshots, so summing months would count the same money several times. A period shows its
+    latest snapshot and the mean of those it has.
+    """
     return rollups.by_time(_cube(spark, data_dir))
 
 
 def rollup_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's balances by bank, business profile and size group."""
+    """Each month's balances by bank, business profile and size group.
+
+    ``nivel`` tells a subtotal from a bank whose class is unknown.
+    """
     return rollups.by_entity(_cube(spark, data_dir))
 
 
 def rollup_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's balances by product family, subfamily and product."""
+    """Each month's balances by product family, subfamily and product.
+
+    Each line carries its share of the line above it, for drilling down.
+    """
     return rollups.by_product(_cube(spark, data_dir))
 
 
 def quarter_end_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans and deposits at each quarter's end, in billions."""
+    """Loans and deposits at each quarter's end, in billions.
+
+    Only a quarter's last month counts, so a quarter in which that month is missing has no row.
+    """
     return reports.quarter_ends(*read_warehouse(spark, data_dir, "fact_balances", "cat_operation"))
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Loan segments ranked by their default rate in one year."""
+    """Loan segments ranked by their default rate in one year.
+
+    The rate is a ratio of the year's sums, and the segments carry the names that the report prints.
+    """
     return reports.default_rate_by_segment(_cube(spark, data_dir, f"{year}-01", f"{year}-12"))
 
 
 def default_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole system's default rate for each year."""
+    """The whole system's default rate for each year.
+
+    It divides the year's sums, so large banks weigh more than in a mean of their rates.
+    """
     return reports.default_rate_by_year(_cube(spark, data_dir))
 
 
 def top_deposit_takers(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    """The six banks with the most deposits in one month."""
+    """The six banks with the most deposits in one month.
+
+    The figures also come as text in the report's Spanish number format, deposits in millions.
+    """
     return reports.top_deposit_takers(_cube(spark, data_dir, month))
 
 
 def size_group_concentration(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Each size group's share of one month's deposits."""
+    """Each size group's share of one month's deposits.
+
+    It shows how few banks hold most of the market. Groups are ordered by their deposits.
+    """
     return reports.size_concentration(_cube(spark, data_dir, month))
 
 
 def geography_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provinces and cantons per region."""
+    """Provinces and cantons per region.
+
+    A quick check of the hierarchy in the place dimension; cantons count whether or not they have facts.
+    """
     return reports.geography_summary(*read_warehouse(spark, data_dir, "cat_geography"))
 
 
 def dashboard_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total balance per month, empty months included."""
+    """The total balance per month, empty months included.
+
+    A month without facts has a null balance, so that a chart shows a gap instead of joining across it.
+    """
     return reports.monthly_balance(_cube(spark, data_dir))
 
 
 def dashboard_nonperforming_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten product families with the largest non-performing balance."""
+    """The ten product families with the largest non-performing balance.
+
+    Families without such a balance, like deposits, come last.
+    """
     return reports.nonperforming_by_family(_cube(spark, data_dir))
 
 
 def entity_name_search(spark: SparkSession, data_dir: str, text: str = "Unión CREDITO") -> DataFrame:
-    """The banks with a word of ``text`` in their name, and their latest balance."""
+    """The banks with a word of ``text`` in their name, and their latest balance.
+
+    Whole words are compared, without regard to case, accents or order.
+    """
     return reports.search_banks(read_star(spark, data_dir), text)
 
 
 def balance_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted monthly growth of each bank's loans and deposits."""
+    """The fitted monthly growth of each bank's loans and deposits.
+
+    A straight line is fitted to the logarithm of the monthly totals above zero, given at least two of them. A
+    factor of 1.01 is one percent a month.
+    """
     return reports.growth_trend(_cube(spark, data_dir))
 
 
 def entity_presence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated banks, cantons and presences per month and region."""
+    """Estimated banks, cantons and presences per month and region.
+
+    A presence is one bank in one canton. Sketches give the three distinct counts in one pass, with a standard
+    error below one percent.
+    """
     return reports.presence_estimates(_cube(spark, data_dir))

@@ -54,17 +54,19 @@ SELECT ['provincia', 'region', NULL, 'total'][grouping(region, provincia) + 1] A
 FROM ({FLAT_FACTS}) WHERE anio_mes = '2026-05' GROUP BY ROLLUP (region, provincia)"""
 
 ROLLUP_TIME_CLOSING = f"""
-SELECT naturaleza, nivel, periodo, count(*) AS cortes, max(fecha) AS fecha_cierre, arg_max(saldo, fecha) AS saldo_cierre,
-       {quotient("sum(saldo)", "count(*)", 2, digits=30)} AS saldo_medio
+SELECT naturaleza, nivel, periodo, count(*) AS cortes, max(fecha) AS fecha_cierre,
+       arg_max(saldo, fecha) AS saldo_cierre, {quotient("sum(saldo)", "count(*)", 2, digits=30)} AS saldo_medio
 FROM (
-    SELECT naturaleza, fecha, {total("saldo_total")} AS saldo, unnest(['mes', 'trimestre', 'semestre', 'anio']) AS nivel,
+    SELECT naturaleza, fecha, {total("saldo_total")} AS saldo,
+           unnest(['mes', 'trimestre', 'semestre', 'anio']) AS nivel,
            unnest([anio_mes, etiqueta_trim, anio || '-S' || semestre, anio::VARCHAR]) AS periodo
     FROM ({FLAT_FACTS}) GROUP BY naturaleza, fecha, anio_mes, etiqueta_trim, anio, semestre
 ) GROUP BY ALL"""
 
 ROLLUP_ENTITY = f"""
 SELECT anio_mes,
-       ['entidad', 'perfil', 'grupo', 'total'][bit_count(grouping(grupo_tamanio, perfil_negocio, entidad)) + 1] AS nivel,
+       ['entidad', 'perfil', 'grupo', 'total'][bit_count(grouping(grupo_tamanio, perfil_negocio, entidad)) + 1]
+           AS nivel,
        grupo_tamanio, perfil_negocio, entidad, count(DISTINCT entidad) AS bancos, {_LOANS} AS colocaciones,
        {total("saldo_improductivo", "naturaleza = 'ACTIVO'")} AS improductiva, {_DEPOSITS} AS captaciones
 FROM ({FLAT_FACTS}) GROUP BY anio_mes, ROLLUP (grupo_tamanio, perfil_negocio, entidad)"""
@@ -151,8 +153,8 @@ SELECT cod_entidad, entidad, terminos, count(*) AS documentos, latest AS ultimo_
        {total("saldo_total", "fecha = latest")} AS saldo_ultimo_corte
 FROM (
     SELECT *, max(fecha) OVER (PARTITION BY cod_entidad, entidad) AS latest,
-           len(list_intersect(regexp_extract_all(strip_accents(lower(entidad)), '[\pL\pN]+'), ['union', 'credito']))::INT
-               AS terminos
+           len(list_intersect(regexp_extract_all(strip_accents(lower(entidad)), '[\pL\pN]+'),
+                              ['union', 'credito']))::INT AS terminos
     FROM ({FLAT_FACTS})
 ) WHERE terminos > 0 GROUP BY ALL"""
 

@@ -24,28 +24,43 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[BalanceSources, Catalog
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the star from the three balance sources and the catalogs; return the stored facts."""
+    """Load the star from the three balance sources and the catalogs; return the stored facts.
+
+    A record becomes a fact if it has a date, a bank, a balance of at least zero and a match in every catalog;
+    any other is quarantined with the reason. The new star replaces the old one in one step.
+    """
     target = target_path(spark, target)
     load.load_warehouse(*_inputs(spark, data_dir), target)
     return Store(spark, target).read(FACTS).select(*FACT_KEYS, *FACT_MEASURES)
 
 
 def mirror_warehouse_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load a second star by the strict route; return the stored facts."""
+    """Load a second star by the strict route; return the stored facts.
+
+    The mirror takes only sheets with the standard layout, and only dates on which deposits were reported.
+    Comparing it with the main star shows how much depends on tolerant reading.
+    """
     target = target_path(spark, target)
     load.load_mirror(*_inputs(spark, data_dir), target)
     return Store(spark, target).read(FACTS).select(*FACT_KEYS, *FACT_MEASURES)
 
 
 def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine and return every record that a load would drop, with the reason."""
+    """Quarantine and return every record that a load would drop, with the reason.
+
+    Rejects and facts together account for every source record. ``motivo`` is the first test that fails.
+    """
     sources, catalogs = _inputs(spark, data_dir)
     rejected = keys.rejects(keys.resolve(sources.records(reused=True), catalogs))
     return target_store(spark, target).replace(REJECTS, rejected).read()
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build, check and publish a warehouse from the raw workbooks; return an overview of its facts."""
+    """Build, check and publish a warehouse from the raw workbooks; return an overview of its facts.
+
+    Each stage reads what the one before it stored and replaces its own output, so a run that stopped is
+    simply started again. The cube and the indicators are left published as views.
+    """
     fixed_lists = (read_table(spark, data_dir, name) for name in ("cat_operation", "cat_source"))
     star = build_warehouse(spark, delivery_folder(spark, data_dir), target_path(spark, target), *fixed_lists)
     return load_overview(star)
@@ -54,7 +69,11 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str, target: str | None
 def fact_month_reload(
     spark: SparkSession, data_dir: str, target: str | None = None, month: str = REPORT_MONTH
 ) -> DataFrame:
-    """Reload one month into a stored copy of the warehouse; return facts, keys and money per date."""
+    """Reload one month into a stored copy of the warehouse; return facts, keys and money per date.
+
+    Banks restate months, and rewriting the whole history for one would be wasteful. Only that month's files
+    are replaced. The copy is made first if ``target`` holds no star yet.
+    """
     store = target_store(spark, target)
 
     def copy_once() -> None:
@@ -76,43 +95,68 @@ def fact_month_reload(
 
 
 def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post-load checks on the warehouse in ``data_dir``."""
+    """The post-load checks on the warehouse in ``data_dir``.
+
+    Orphan keys, loans whose parts do not add up, and negative balances must count zero or are marked FALLA.
+    Table sizes, history, hierarchy and time coverage are reported as INFO.
+    """
     return validate.validation_report(read_star(spark, data_dir))
 
 
 def warehouse_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats of each primary and business key, and of the facts' grain."""
+    """Repeats of each primary and business key, and of the facts' grain.
+
+    A database would refuse such rows but Parquet does not, and a repeated dimension key multiplies facts.
+    """
     return validate.key_constraints(read_star(spark, data_dir))
 
 
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts with keys that lead to no dimension row."""
+    """The facts with keys that lead to no dimension row.
+
+    These are exactly the facts that the cube leaves out, so they explain why its totals are lower.
+    """
     return validate.orphans(read_star(spark, data_dir))
 
 
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each source contributes to the warehouse, in rows and money."""
+    """What each source contributes to the warehouse, in rows and money.
+
+    The master lists feed no facts and are credited with the rows of the five catalogs instead.
+    """
     return validate.source_lineage(read_star(spark, data_dir))
 
 
 def accounting_identity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loans whose total is not the sum of their parts."""
+    """The loans whose total is not the sum of their parts.
+
+    Five cents either way pass as rounding. Loans that lack one of the three parts cannot be tested.
+    """
     return validate.identity_violations(*read_warehouse(spark, data_dir, "fact_balances"))
 
 
 def entity_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months covered and missing, for the warehouse and for each bank."""
+    """The months covered and missing, for the warehouse and for each bank.
+
+    A missing snapshot distorts monthly changes and averages without failing any other check.
+    """
     return validate.time_coverage(*read_warehouse(spark, data_dir, "fact_balances", "cat_entity"))
 
 
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged deposits against the facts that a load makes of them, month by month."""
+    """Staged deposits against the facts that a load makes of them, month by month.
+
+    Rows and money must both agree for OK. The difference in rows is that month's rejected deposits.
+    """
     staging = read_table(spark, data_dir, "staging_deposits")
     return reconcile.staging_against_facts(staging, read_catalogs(spark, data_dir))
 
 
 def mirror_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the star and its mirror, and compare their table sizes and money."""
+    """Load the star and its mirror, and compare their table sizes and money.
+
+    Both are measured by reading what was stored. ``mirror_row_diff`` finds the facts behind a difference.
+    """
     inputs, root = _inputs(spark, data_dir), target_path(spark, target)
     main, mirror = f"{root}/principal", f"{root}/espejo"
     together(spark, lambda: load.load_warehouse(*inputs, main), lambda: load.load_mirror(*inputs, mirror))
@@ -120,5 +164,8 @@ def mirror_reconciliation(spark: SparkSession, data_dir: str, target: str | None
 
 
 def mirror_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that the star and its mirror would hold a different number of times."""
+    """The facts that the star and its mirror would hold a different number of times.
+
+    Facts are compared on their keys and measures. Counting them also finds a repeat that only one side has.
+    """
     return reconcile.differing_routes(*_inputs(spark, data_dir))

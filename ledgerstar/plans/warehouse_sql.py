@@ -18,7 +18,8 @@ _PARTS = "(saldo_por_vencer + saldo_no_devenga + saldo_vencido)"
 
 def _resolved(records: str) -> str:
     lookups = (
-        f"(SELECT max({key}) FROM {table} c WHERE c.{code} = r.{code}) AS {key}" for table, key, code, *_ in _CATALOGS[1:]
+        f"(SELECT max({key}) FROM {table} c WHERE c.{code} = r.{code}) AS {key}"
+        for table, key, code, *_ in _CATALOGS[1:]
     )
     return f"""
 WITH records AS MATERIALIZED ({records})
@@ -29,7 +30,8 @@ SELECT *, CASE WHEN fecha_corte IS NULL THEN 'no_date' WHEN cod_entidad IS NULL
 FROM (
     SELECT *, {", ".join(lookups)},
            (SELECT first(c.entidad_sk ORDER BY version DESC, c.entidad_sk DESC) FROM cat_entity c
-            WHERE c.cod_entidad = r.cod_entidad AND fecha_corte BETWEEN fecha_inicio_vig AND fecha_fin_vig) AS entidad_sk
+            WHERE c.cod_entidad = r.cod_entidad
+              AND fecha_corte BETWEEN fecha_inicio_vig AND fecha_fin_vig) AS entidad_sk
     FROM records r
 )"""
 
@@ -140,6 +142,10 @@ GROUP BY ROLLUP (mes)"""
 
 _BOTH_LOADS = f"WITH main AS MATERIALIZED ({WAREHOUSE_LOAD}), mirror AS MATERIALIZED ({MIRROR_WAREHOUSE_LOAD})"
 
+_DIMENSION_SIZES = " ".join(
+    f"UNION ALL SELECT 'filas', '{name}', count(*), count(*) FROM {table}" for table, *_, name, _ in _CATALOGS
+)
+
 MIRROR_RECONCILIATION = f"""{_BOTH_LOADS}
 SELECT medida, objeto, a::DECIMAL(30,2) AS principal, b::DECIMAL(30,2) AS espejo, if(a = b, 'OK', 'DIFIERE') AS cuadre
 FROM (
@@ -149,11 +155,12 @@ FROM (
     UNION ALL SELECT 'filas', 'fact', (SELECT count(*) FROM main), (SELECT count(*) FROM mirror)
     UNION ALL SELECT 'filas', 'dim_tiempo', (SELECT count(*) FROM ({CALENDAR_BUILD})),
                      (SELECT count(DISTINCT fecha_corte) FROM staging_deposits)
-    {" ".join(f"UNION ALL SELECT 'filas', '{name}', count(*), count(*) FROM {table}" for table, *_, name, _ in _CATALOGS)}
+    {_DIMENSION_SIZES}
 ) sides(medida, objeto, a, b)"""
 
 MIRROR_ROW_DIFF = f"""{_BOTH_LOADS}
 SELECT * FROM (
-    SELECT * EXCLUDE (in_main), count(*) FILTER (in_main) AS veces_principal, count(*) FILTER (NOT in_main) AS veces_espejo
+    SELECT * EXCLUDE (in_main), count(*) FILTER (in_main) AS veces_principal,
+           count(*) FILTER (NOT in_main) AS veces_espejo
     FROM (SELECT *, true AS in_main FROM main UNION ALL SELECT *, false FROM mirror) GROUP BY ALL
 ) WHERE veces_principal <> veces_espejo"""

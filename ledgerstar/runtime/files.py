@@ -21,9 +21,11 @@ class Folder:
         self.root: str = self._fs.makeQualified(root).toString().rstrip("/")
 
     def path(self, name: str) -> str:
+        """The full path of ``name``, for Spark's readers and writers."""
         return f"{self.root}/{name}"
 
     def exists(self, name: str = "") -> bool:
+        """Whether ``name``, by default the folder itself, exists."""
         return self._fs.exists(self._at(name))
 
     def names(self, name: str = "") -> list[str]:
@@ -34,6 +36,7 @@ class Folder:
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def make(self, name: str = "") -> None:
+        """Create a sub-folder, by default the folder itself, with its parents."""
         self._fs.mkdirs(self._at(name))
 
     def reserve(self, prefix: str) -> str:
@@ -52,6 +55,7 @@ class Folder:
         return True
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

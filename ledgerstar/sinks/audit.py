@@ -15,6 +15,8 @@ AUDIT_LOG = Table("audit_log", SCHEMAS["audit_log"])
 
 @dataclass(frozen=True)
 class AuditEntry:
+    """What a run read from one source and wrote to one target, in the log's own columns."""
+
     fuente: str
     objeto_destino: str
     filas_leidas: int

@@ -19,6 +19,8 @@ def arrival_measures() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Throughput:
+    """Counters that add up over batches. ``timed_rows`` are those whose latency is known."""
+
     rows_in: int = 0
     rows_out: int = 0
     failures: int = 0

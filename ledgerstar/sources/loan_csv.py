@@ -74,10 +74,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are records."""
     return parsed.where("NOT malformada")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
+    """The other parsed lines, as the quarantine table keeps them."""
     return MALFORMED_LINES.cast(parsed.where("malformada"))
 
 

@@ -36,10 +36,11 @@ def quality_profile(records: DataFrame) -> DataFrame:
         .select("cod_fuente", "campo", "n", F.coalesce(*(F.col(c).cast("string") for c in columns)).alias("valor"))
     )
     # An empty source still gets its rows.
+    sources = (STAGING, SHEETS, EXTRACT)
     every_field = literal_rows(
         records.sparkSession,
         "cod_fuente string, campo string, n bigint",
-        ({"cod_fuente": source, "campo": name, "n": 0} for source in (STAGING, SHEETS, EXTRACT) for name in PROFILED_FIELDS),
+        ({"cod_fuente": source, "campo": name, "n": 0} for source in sources for name in PROFILED_FIELDS),
     )
     value = F.col("valor")
 

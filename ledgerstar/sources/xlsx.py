@@ -7,6 +7,7 @@ nothing from this package, because it travels to the executors inside the job.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import io
 import itertools
 import posixpath
@@ -60,12 +61,12 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, style in enumerate(used) if int(style.get("numFmtId", 0)) in formats}
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     if not 0 < index <= 16_384:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return index - 1
 
 
@@ -93,14 +94,15 @@ class _Workbook:
         self.texts = [_rich_text(item) for item in shared]
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
-        number = 0
+        """Each stored row of a sheet: its number, and its cells from the first column on."""
+        number, column_index = 0, functools.cache(_column_index)
         for row in _stream(self.zip, self.sheets[sheet], "row"):
             number = int(row.get("r", number + 1))
             namespace = row.tag.removesuffix("row")
             cells: list[str | None] = []
             for cell in row.findall(namespace + "c"):
                 if address := cell.get("r"):
-                    cells += [None] * (_column_index(address) - len(cells))
+                    cells += [None] * (column_index(address.rstrip("0123456789")) - len(cells))
                 cells.append(self._text(cell, namespace) or None)
             yield number, cells
 
@@ -142,9 +144,8 @@ def _book_rows(path: str, content: bytes, sheet_prefix: str) -> Iterator[tuple]:
 
 def unzip_rows(batches: Iterable[pa.RecordBatch], sheet_prefix: str = "") -> Iterator[pa.RecordBatch]:
     """Turn batches of (path, bytes) into batches of ``ROW_COLUMNS``. A damaged file ends in an error row."""
-    schema = pa.schema(
-        {"ruta": pa.string(), "hoja": pa.string(), "fila": pa.int64(), "celdas": pa.list_(pa.string()), "error": pa.string()}
-    )
+    text = pa.string()
+    schema = pa.schema({"ruta": text, "hoja": text, "fila": pa.int64(), "celdas": pa.list_(text), "error": text})
     rows = (
         row
         for batch in batches

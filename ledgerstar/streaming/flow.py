@@ -76,6 +76,7 @@ class Flow(ABC):
 
     @property
     def active(self) -> bool:
+        """Whether the flow is running in this process."""
         return self.query is not None and self.query.isActive
 
     def catch_up(self) -> None:

@@ -126,10 +126,12 @@ class Monitor:
         self._samples: list[list[dict]] = []
 
     def sample(self) -> None:
+        """Record the state of every flow now."""
         number = len(self._samples) + 1
         self._samples.append(together(self._spark, *(partial(self._status, flow, number) for flow in self._flows)))
 
     def samples(self) -> DataFrame:
+        """One row per sample and flow."""
         return literal_rows(self._spark, STATUS_COLUMNS, (status for sample in self._samples for status in sample))
 
     @staticmethod

@@ -82,7 +82,8 @@ class TransactionFlow(FeedFlow):
         rows = enrich(parse_lines(batch), self._dictionary())
         # Only malformed lines keep their raw text, which is then copied without parsing the batch again.
         rows = rows.withColumn("linea", F.when(F.isnotnull("defecto"), F.col("linea")))
-        written = release.append(TRANSACTIONS, by_day(TRANSACTIONS, rows), failures=F.count("defecto"), **arrival_measures())
+        measures = {"failures": F.count("defecto"), **arrival_measures()}
+        written = release.append(TRANSACTIONS, by_day(TRANSACTIONS, rows), **measures)
         if written.measures["failures"]:
             release.append(DEAD_LETTERS, DEAD_LETTERS.cast(written.read().where("defecto IS NOT NULL")))
         return Throughput.of(written)

@@ -52,6 +52,7 @@ class LoadReport:
 
     @property
     def read(self) -> int:
+        """All records; none is dropped unaccounted."""
         return self.written + self.rejected
 
 

@@ -61,9 +61,10 @@ def write_table(folder: Path, name: str, rows, files: int = 1) -> None:
     """Write tuples, or dicts with some of the columns, as the input table ``name``."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    (folder / f"{name}.parquet").mkdir(parents=True)
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True)
     for part in range(files):
-        pq.write_table(pa.Table.from_pylist(records[part::files], schema), folder / f"{name}.parquet" / f"{part}.parquet")
+        pq.write_table(pa.Table.from_pylist(records[part::files], schema), table / f"{part}.parquet")
 
 
 def write_empty_tables(folder: Path) -> Path:
@@ -131,7 +132,8 @@ class _Maker(random.Random):
                 values = [self.choice(DATE_TEXTS), self.maybe(BANKS), *self.choice(PLACES), self.choice(SEGMENTS)]
                 sent.append(values + self.choices(AMOUNT_TEXTS, k=4))
                 line = ";".join(map(field, [*self.choice([sent[-1], self.choice(sent)]), f"{self.random()}.xlsx"]))
-                lines.append(self.choice([line] * 12 + ["", " \t", header, line + ";x", line[:12], line + ';"', ";" * 9]))
+                odd_lines = ["", " \t", header, line + ";x", line[:12], line + ';"', ";" * 9]
+                lines.append(self.choice([line] * 12 + odd_lines))
             yield from ((file, number, line) for number, line in enumerate(lines, 1))
 
     def workbooks(self):
@@ -155,7 +157,8 @@ class _Maker(random.Random):
             sheets = {sheet: self._sheet(HEADINGS, loan) for sheet in SHEET_NAMES}
             yield f"data/{year}/Cartera/{name}.xlsx", workbook_bytes(sheets, shared_text=year % 2)
             for copy in range(3):
-                sheets = {sheet: self._sheet(DEPOSIT_HEADINGS, deposit) for sheet in ("BASE BORRADOR", "BASE BANCA PRIVADA")}
+                names = ("BASE BORRADOR", "BASE BANCA PRIVADA")
+                sheets = {sheet: self._sheet(DEPOSIT_HEADINGS, deposit) for sheet in names}
                 yield f"data/{year}/Depositos/{name}{copy}.xlsx", workbook_bytes(sheets, shared_text=copy % 2)
         whole = workbook_bytes(sheets)
         yield "data/2024/Depositos/cortado.xlsx", whole[: len(whole) // 2]
@@ -169,7 +172,8 @@ class _Maker(random.Random):
             yield (
                 key, self.choice(CODES), self.randrange(1, 4), start,
                 self.choice([dt.date.max, dt.date.max, dt.date(2023, 12, 30), *DATES]), self.choice([0, 1, 1, 2]),
-                self.choice(BANKS), self.choice(["SOL", "UNIÓN-CRÉDITO", "MICROCRÉDITO", "Crédito 2", "MAR", "A", "B"]),
+                self.choice(BANKS),
+                self.choice(["SOL", "UNIÓN-CRÉDITO", "MICROCRÉDITO", "Crédito 2", "MAR", "A", "B"]),
                 self.choice(["ACTIVA", "EN LIQUIDACION"]), self.maybe(["GRANDE", "PEQUENO", "NO_DEFINIDO"]),
                 self.maybe(["CONSUMO", "MIXTO"]), self.maybe(["LOCAL"]), self.maybe([1]), self.maybe([2]), None,
             )
@@ -208,9 +212,10 @@ class _Maker(random.Random):
             received = start + dt.timedelta(days=self.choice([0, 1, 7, 9]), microseconds=self.randrange(900) * 499_750)
             happened = received - dt.timedelta(seconds=self.choice([0, 0.0015, 2, 130, 200, 90_000, -400]))
             local = happened.astimezone(dt.timezone(dt.timedelta(hours=-5)))
+            readable = [happened.isoformat(), local.isoformat(), f"{happened:%Y-%m-%dT%H:%M:%S}"]
             members = {
                 "id_tx": self.choice([f"TX{self.randrange(300)}"] * 6 + ["HOT"] * 3 + ["", 17, None]),
-                "ts": self.maybe([happened.isoformat(), local.isoformat(), f"{happened:%Y-%m-%dT%H:%M:%S}", "ayer", "", 5]),
+                "ts": self.maybe([*readable, "ayer", "", 5]),
                 "cod_entidad": self.maybe([*CODES, "sol", "OTRO"]),
                 "entidad": self.maybe(['"SÓL"\\\n', "😀", True]),
                 "canal": self.maybe([f"canal {number}" for number in range(13)]),

@@ -10,6 +10,7 @@ from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 DAY_ZERO = dt.date(1899, 12, 30)
 
@@ -44,8 +45,9 @@ def workbook_bytes(sheets: dict[str, list[list]], shared_text: bool = False, set
         return RawCell("", f"<v>{value}</v>")
 
     def row(number: int, values: list) -> str:
-        cells = ((f"{chr(65 + column)}{number}", cell(value)) for column, value in enumerate(values) if value is not None)
-        return f'<row r="{number}">' + "".join(f'<c r="{at}" {c.attributes}>{c.content}</c>' for at, c in cells) + "</row>"
+        cells = {chr(65 + column): cell(value) for column, value in enumerate(values) if value is not None}
+        content = "".join(f'<c r="{letter}{number}" {c.attributes}>{c.content}</c>' for letter, c in cells.items())
+        return f'<row r="{number}">{content}</row>'
 
     parts, links, index = {}, [], []
     for position, (name, rows) in enumerate(sheets.items()):
@@ -56,8 +58,9 @@ def workbook_bytes(sheets: dict[str, list[list]], shared_text: bool = False, set
         index.append(f'<sheet name={quoteattr(name)} sheetId="{position + 1}" r:id="s{position}"/>')
     links += [("styles", "styles", "styles.xml"), ("texts", "sharedStrings", "sharedStrings.xml")]
     parts |= {
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{RELATIONS}">{settings}<sheets>{"".join(index)}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{RELATIONS}">{settings}'
+        f'<sheets>{"".join(index)}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PACKAGE}">'
         + "".join(f'<Relationship Id="{key}" Type="{RELATIONS}/{role}" Target="{to}"/>' for key, role, to in links)
         + "</Relationships>",
         "xl/styles.xml": f'<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
@@ -91,7 +94,8 @@ def read_workbook(content: bytes) -> dict[str, dict[int, dict[str, object]]]:
         return DAY_ZERO + dt.timedelta(int(stored)) if cell.getAttribute("s") == "1" else Decimal(stored)
 
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    targets = {r.getAttribute("Id"): r.getAttribute("Target") for r in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     sheets = {}
     for sheet in elements("xl/workbook.xml", "sheet"):
         rows = sheets[sheet.getAttribute("name")] = {}

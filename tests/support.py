@@ -81,7 +81,9 @@ def assert_rows(actual: list[tuple], expected) -> None:
 
 
 def _kind(data_type: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(data_type) else "list" if pa.types.is_list(data_type) else str(data_type)
+    if pa.types.is_timestamp(data_type):
+        return "timestamp"
+    return "list" if pa.types.is_list(data_type) else str(data_type)
 
 
 def assert_matches_sql(frame, connection, sql: str) -> None:

@@ -11,7 +11,8 @@ from ledgerstar.sources.records import PLACE, summarise
 from ledgerstar.sources.tables import read_table
 from tests.support import rows
 
-RECORD_COLUMNS = "nombre_comercial string, cod_entidad string, cod_operacion string, producto string, saldo_total decimal(20,2)"
+BANK_COLUMNS = "nombre_comercial string, cod_entidad string"
+RECORD_COLUMNS = f"{BANK_COLUMNS}, cod_operacion string, producto string, saldo_total decimal(20,2)"
 
 
 @pytest.mark.parametrize(
@@ -38,7 +39,7 @@ def test_a_profile_needs_half_of_all_loans(spark):
         "D": {"PRODUCTIVO": "5", "CONSUMO": "-5"},
         "E": {"PRODUCTIVO": "-6", "CONSUMO": "-4"},
     }
-    records = [(name, name, "COL", kind, Decimal(amount)) for name, book in books.items() for kind, amount in book.items()]
+    records = [(name, name, "COL", kind, Decimal(book[kind])) for name, book in books.items() for kind in book]
     result = entity.business_profiles(spark.createDataFrame(records, RECORD_COLUMNS))
     expected = ["MICROFINANZAS", "MIXTO", "VIVIENDA", "MIXTO", "COMERCIAL"]
     assert rows(result, "nombre_comercial", "perfil_negocio") == list(zip(books, expected))
@@ -46,7 +47,7 @@ def test_a_profile_needs_half_of_all_loans(spark):
 
 def test_coverage_limits(spark):
     records = [(f"{count:02}", "X", f"P{number}", None) for count in (4, 5, 14, 15) for number in range(count)]
-    frame = spark.createDataFrame(records, "nombre_comercial string, cod_entidad string, provincia string, canton string")
+    frame = spark.createDataFrame(records, f"{BANK_COLUMNS}, provincia string, canton string")
     assert rows(entity.coverage(frame), "nombre_comercial", "cobertura_geo") == [
         ("04", "LOCAL"), ("05", "REGIONAL"), ("14", "REGIONAL"), ("15", "NACIONAL"),
     ]
@@ -54,7 +55,8 @@ def test_coverage_limits(spark):
 
 def test_loans_come_first_where_product_positions_meet(spark):
     summary = [(f"CRED_{n}", "COL", f"{n:03}", None) for n in range(1, 102)] + [("DEP_A", "CAP", "A", " 21 ")]
-    frame = spark.createDataFrame(summary, "cod_producto string, cod_operacion string, producto string, cuenta_origen string")
+    columns = "cod_producto string, cod_operacion string, producto string, cuenta_origen string"
+    frame = spark.createDataFrame(summary, columns)
     assert rows(product.build_catalog(frame).where("producto_sk >= 100"), "producto_sk", "cod_producto") == [
         (100, "CRED_100"), (101, "DEP_A"), (102, "CRED_101"),
     ]
@@ -81,10 +83,12 @@ def test_merging_keeps_keys_and_merging_again_changes_nothing(spark, data_root,
 
 
 def test_places_without_a_region_are_counted(spark, awkward_dir, tmp_path):
-    sources, catalog = BalanceSources.read(spark, str(awkward_dir)), read_table(spark, str(awkward_dir), "cat_geography")
+    sources = BalanceSources.read(spark, str(awkward_dir))
+    catalog = read_table(spark, str(awkward_dir), "cat_geography")
     with Store(spark, str(tmp_path)).publish() as release:
         written = publish.rebuild_geography(release, sources.records())
     assert written.measures["sin_region"] == written.read().where("region = 'NO DEFINIDA'").count() > 0
 
-    unplaced = rows(catalogs.loan_region_enrich(spark, str(awkward_dir)).where("region = 'NO DEFINIDA'"), "provincia", "canton")
+    enriched = catalogs.loan_region_enrich(spark, str(awkward_dir))
+    unplaced = rows(enriched.where("region = 'NO DEFINIDA'"), "provincia", "canton")
     assert geography.without_region(summarise(sources.loans(), PLACE), catalog) == (len(unplaced), len(set(unplaced)))

@@ -19,7 +19,8 @@ def is_near_percentile(estimate, ascending, percentile: int, tolerance: str) ->
 
 
 def test_latency_percentiles(spark, data_dir):
-    exact = sorted(value for (value,) in sql_rows(duck(data_dir), f"SELECT latencia_ingesta_ms FROM ({feed_sql.EVENTS})"))
+    latencies = sql_rows(duck(data_dir), f"SELECT latencia_ingesta_ms FROM ({feed_sql.EVENTS})")
+    exact = sorted(value for (value,) in latencies)
     result = rows(feed.tx_latency_percentiles(spark, data_dir))
     assert [row[:2] for row in result] == [(percentile, len(exact)) for percentile in (50, 90, 95, 99)]
     assert all(is_near_percentile(estimate, exact, percentile, "0.001") for percentile, _, estimate in result)

@@ -78,7 +78,12 @@ def test_percentages_are_rounded_once(spark, decimals):
         whole = draw.randrange(1, 10**12) * 10 ** (decimals + 3) * draw.choice([1, -1])
         part = whole * (10 * draw.randrange(-999, 999) + 5) // 10 ** (decimals + 3) + draw.choice([-1, 0, 1])
         pairs.append((Decimal(part) / 100, Decimal(whole) / 100))
-    results = evaluate(spark, numbers.percent(F.col("a"), F.col("b"), decimals), pairs, "a decimal(30,2), b decimal(30,2)")
+    for _ in range(200):
+        # Any part and whole, of any size.
+        part, whole = (draw.randrange(1, 10 ** draw.randrange(1, 14)) * draw.choice([1, -1]) for _ in range(2))
+        pairs.append((Decimal(part) / 100, Decimal(whole) / 100))
+    percentage = numbers.percent(F.col("a"), F.col("b"), decimals)
+    results = evaluate(spark, percentage, pairs, "a decimal(30,2), b decimal(30,2)")
     assert results == [half_away_from_zero(100 * Fraction(a) / Fraction(b), decimals) for a, b in pairs]
 
 
@@ -103,6 +108,7 @@ def test_only_real_dates_are_calendar_keys(spark):
             return None
 
     keys = [*range(20231100, 20231400), *range(20240000, 20240400), 0, 9991231, 99991231, 2**31 - 1, -(2**31)]
+    keys += [19000229, 20000229, 20230229, 21000229, *range(20240431, 20241131, 100)]
     check(spark, dates.key_date("x"), {key: expected(key) for key in keys}, "x int")
 
 
@@ -113,7 +119,7 @@ def test_instants_ignore_the_session_zone(spark, large_data_plans):
         "20260601T083000Z",
     ]
     parsed = {value: dt.datetime.fromisoformat(value) for value in readable}
-    cases = {value: (time - (time.utcoffset() or dt.timedelta())).replace(tzinfo=None) for value, time in parsed.items()}
+    cases = {value: time.replace(tzinfo=None) - (time.utcoffset() or dt.timedelta()) for value, time in parsed.items()}
     unreadable = ["", "2026", "2026-06-01", "2026-02-30T00:00:00Z", "2026-06-01T25:00:00Z", "T08:30", "now", None]
     check(spark, dates.parse_instant(F.col("x")), cases | dict.fromkeys(unreadable))
 
@@ -122,4 +128,5 @@ def test_the_local_clock_ignores_the_session_zone(spark, large_data_plans):
     skipped_hour = dt.datetime(2026, 3, 8, 2, 30, 0, 1)
     check(spark, dates.local_instant(F.col("x")), {skipped_hour: skipped_hour.replace(hour=7)}, "x timestamp_ntz")
     check(spark, dates.local_midnight("x"), {dt.date(2026, 5, 31): dt.datetime(2026, 5, 31, 5)}, "x date")
-    check(spark, dates.utc_day(F.timestamp_micros("x")), {-1: dt.date(1969, 12, 31), 0: dt.date(1970, 1, 1)}, "x bigint")
+    around_midnight = {-1: dt.date(1969, 12, 31), 0: dt.date(1970, 1, 1)}
+    check(spark, dates.utc_day(F.timestamp_micros("x")), around_midnight, "x bigint")

@@ -13,8 +13,8 @@ from ledgerstar.sinks.store import Store
 from ledgerstar.sources.loan_csv import LOAN_EXTRACT, MALFORMED_LINES, read_lines, split_fields
 from tests.support import assert_rows, evaluate, files_under, rows
 
-HEADER = ";".join(
-    "fecha_corte entidad provincia canton segmento por_vencer no_devenga_intereses vencida total_saldo archivo_origen".split()
+HEADER = (
+    "fecha_corte;entidad;provincia;canton;segmento;por_vencer;no_devenga_intereses;vencida;total_saldo;archivo_origen"
 )
 
 
@@ -32,12 +32,14 @@ def test_fields_are_split_as_they_were_written(spark):
 
 
 def test_an_open_quote_gives_no_fields(spark):
-    assert evaluate(spark, split_fields(F.col("x")), ['a;"b', 'a;"b""', '";a', 'a;5" b']) == [None] * 3 + [("a", '5" b')]
+    lines = ['a;"b', 'a;"b""', '";a', 'a;5" b']
+    assert evaluate(spark, split_fields(F.col("x")), lines) == [None] * 3 + [("a", '5" b')]
 
 
 def test_the_extract_reads_back_without_loss(spark, tmp_path):
     segments = [' "A"; B ', "\\", 'a\\"', "dos\nlíneas", "con\rretorno", "#x", "\t", '""', "null"]
-    records = [(dt.date(2026, 1, 31), "SÓL", None, None, name, Decimal("-0.50"), None, None, None, "a") for name in segments]
+    date, amount = dt.date(2026, 1, 31), Decimal("-0.50")
+    records = [(date, "SÓL", None, None, name, amount, None, None, None, "a") for name in segments]
     records.append((None,) * 4 + ("X",) + (None,) * 4 + ("a",))
     store = Store(spark, str(tmp_path))
     exported = store.replace(LOAN_EXTRACT, spark.createDataFrame(records, LOAN_EXTRACT.columns).coalesce(1))
@@ -57,7 +59,9 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
 
 def test_reading_the_files_again_adds_nothing(spark, tmp_path):
     (folder := tmp_path / "extracts").mkdir()
-    (folder / "1.csv").write_text(f"{HEADER}\n2026-01-31;SOL;P;C;S;1;0;0;1;first\n2026-01-31;SOL;P;C;S;2;0;0;2;other\ncut;off\n")
+    # The last line is cut off on purpose.
+    lines = [HEADER, "2026-01-31;SOL;P;C;S;1;0;0;1;first", "2026-01-31;SOL;P;C;S;2;0;0;2;other", "cut;off"]
+    (folder / "1.csv").write_text("\n".join(lines) + "\n")
     (folder / "2.csv").write_text(f"{HEADER}\n2026-01-31; SOL ;P;C;S;1.00;0;0;1.0;last\n")
     store = Store(spark, str(tmp_path / "index"))
     for _ in range(2):

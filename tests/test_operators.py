@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import random
+from fractions import Fraction
 from itertools import accumulate
 
 import pytest
@@ -29,7 +30,8 @@ def test_a_salted_lookup_equals_the_plain_join(spark, large_data_plans, how):
 @pytest.mark.parametrize("spread_by", ["id", None])
 def test_a_salted_lookup_splits_the_hot_key(spark, large_data_plans, spread_by):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
-        found = lookup(skewed(spark), spark.range(500).selectExpr("id AS key", "1 AS value"), "key", spread_by=spread_by)
+        table = spark.range(500).selectExpr("id AS key", "1 AS value")
+        found = lookup(skewed(spark), table, "key", spread_by=spread_by)
         largest_task = max(count for _, count in rows(found.groupBy(F.spark_partition_id()).agg(F.count("value"))))
     assert largest_task < 6000 / 10
 
@@ -54,10 +56,18 @@ def test_running_results_carry_across_slices(spark, large_data_plans):
     )
 
 
+def test_running_sums_keep_every_digit_and_skip_nulls(spark, large_data_plans):
+    amounts = spark.range(40).selectExpr("id", "if(id < 20, NULL, 9999999999999999999999999999.01) AS value")
+    summed = rows(ordered.running_sum(amounts, "value", ["id"], "so_far", "total"), "id", "so_far", "total")
+    each = Fraction("9999999999999999999999999999.01")
+    assert sorted(summed) == [(key, max(0, key - 19) * each, 20 * each) for key in range(40)]
+
+
 def test_a_tie_that_spans_slices_shares_one_rank(spark, large_data_plans):
     draw = random.Random(0)
     data = [(draw.choice(["a"] * 8 + ["b", None]), key, draw.choice([7] * 9 + [1, 2, 9])) for key in range(400)]
-    ranked = ordered.ranked(spark.createDataFrame(data, "market string, key int, value int"), "value", ["market"], "r", "t")
+    table = spark.createDataFrame(data, "market string, key int, value int")
+    ranked = ordered.ranked(table, "value", ["market"], "r", "t")
     markets = {name: [value for market, _, value in data if market == name] for name in ("a", "b", None)}
     assert_rows(
         rows(ranked),
@@ -76,7 +86,8 @@ def test_versions_are_found_through_gaps_and_overlaps(spark):
     )
     asked = [(code, number) for code in ("A", "B") for number in (None, *range(1, 28))]
     probes = spark.createDataFrame([(code, day(number)) for code, number in asked], "code string, date date")
-    ranges = versions.as_ranges(versions.version_on_date(probes, catalog, "code", "date", ["version"]), ["code"], "date")
+    valid = versions.version_on_date(probes, catalog, "code", "date", ["version"])
+    ranges = versions.as_ranges(valid, ["code"], "date")
 
     def expected(code, number):
         valid = [v for c, v, start, end in history if c == code and number and start <= number <= end]
@@ -106,7 +117,8 @@ JSON_LINES = [
     '{"a": "x"}', ' {"a": 1} ', "{}", '{"a": "x", "a": null}', '{"a": null, "\\u0061": "y"}', '{"b": {"a": 1, "a": 2}}',
     '{"a": "\\"", "": [], "s": "s", "_guard": true}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]}', '{"a": 1}{}',
     '{"a": 1}],"items":[{},{"a": 2}', '{"a": 1,}', '{"a": 01}', '{"a": 1, "b": "\\x"}', '{"a": "\t"}', "{'a': 1}",
-    '{"a": 1, "b": {"c": tru}}', '{"a": "x"', '[{"a": 1}]', '"a"', "17", "null", "", " ",
+    '{"a": 1, "b": {"c": tru}}', '{"a": "x"', '[{"a": 1}]', '"a"', "17", "null", "", " ", '{"a": 1}],"x":[1',
+    '{"a": 1},{}],"x":[1', '{"a": 1},{}]} x', '{"a": 1},', '{"broken": "x", "a": "y"}',
 ]
 
 

@@ -27,7 +27,9 @@ def test_small_dimensions_are_broadcast(plan_of):
     assert len(re.findall(r"\(\d+\) BroadcastHashJoin", plan)) == 5 and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("plan", [reports.balance_cube, warehouse.fact_orphans, sources.loan_sheet_scan, feed.tx_report_metrics])
+@pytest.mark.parametrize(
+    "plan", [reports.balance_cube, warehouse.fact_orphans, sources.loan_sheet_scan, feed.tx_report_metrics]
+)
 def test_nothing_unchecked_is_broadcast(plan_of, large_data_plans, plan):
     text = plan_of(plan)
     assert "_salt" in text and not re.search("Broadcast|Cartesian", text)
@@ -43,7 +45,9 @@ def test_names_are_cleaned_after_aggregating_and_only_once(plan_of):
     assert any("partial_min(fecha_corte" in node for node in nodes[:coding])
 
 
-@pytest.mark.parametrize("plan", [feed.tx_parse, feed.tx_against_deposits, feed.tx_alert_threshold, feed.tx_schema_drift])
+@pytest.mark.parametrize(
+    "plan", [feed.tx_parse, feed.tx_against_deposits, feed.tx_alert_threshold, feed.tx_schema_drift]
+)
 def test_lines_are_parsed_once_and_in_the_jvm(plan_of, plan):
     text = plan_of(plan)
     assert text.count("from_json(") == 1 and "Python" not in text

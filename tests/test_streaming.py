@@ -53,7 +53,8 @@ def feed(spark, *lines):
 
 
 def runs(spark, *ids):
-    return literal_rows(spark, SCHEMAS["audit_log"], ({"id_ejecucion": key, "proceso": "carga", "estado": "OK"} for key in ids))
+    entries = ({"id_ejecucion": key, "proceso": "carga", "estado": "OK"} for key in ids)
+    return literal_rows(spark, SCHEMAS["audit_log"], entries)
 
 
 def classes(spark, *sizes, edition=None):
@@ -120,8 +121,10 @@ def test_malformed_lines_are_stored_and_kept_as_dead_letters(spark, make):
 
 
 def test_repeats_are_dropped_across_restarts(spark, make):
-    first = process(make(DeduplicationFlow), feed(spark, line(2, 5, id_tx="A"), line(3, 1, id_tx="A"), broken_line(4, 1)))
-    later = process(make(DeduplicationFlow), feed(spark, line(1, 900 * DAY, id_tx="A"), line(5, 900 * DAY, -DAY, id_tx="a")))
+    at_once = feed(spark, line(2, 5, id_tx="A"), line(3, 1, id_tx="A"), broken_line(4, 1))
+    years_on = feed(spark, line(1, 900 * DAY, id_tx="A"), line(5, 900 * DAY, -DAY, id_tx="a"))
+    first = process(make(DeduplicationFlow), at_once)
+    later = process(make(DeduplicationFlow), years_on)
     assert rows(later.read(), "id_tx", "id_linea") == [("A", 3), ("a", 5)]
     assert (first.repeats_dropped(), later.repeats_dropped()) == (1, 1)
 
@@ -250,5 +253,6 @@ def test_the_monitor_counts_what_the_flows_did(spark, data_dir):
     assert rows(samples.where("muestra = 1"), "flujo", "pendientes") == rows(
         samples.where("muestra = 2"), "flujo", "filas_entrada"
     )
-    plausible = "filas_por_segundo > 0 AND latencia_media_ms BETWEEN 0 AND latencia_max_ms + 1 AND latencia_max_ms < 600000"
+    plausible = """
+        filas_por_segundo > 0 AND latencia_media_ms BETWEEN 0 AND latencia_max_ms + 1 AND latencia_max_ms < 600000"""
     assert samples.where(f"filas_entrada = 0 OR ({plausible})").count() == 6

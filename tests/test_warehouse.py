@@ -94,6 +94,8 @@ def test_every_fact_is_in_the_cube_or_an_orphan(spark, awkward_dir):
 def test_sql_on_one_month_reads_only_its_folder(spark, store, awkward_dir):
     load.adopt_star(read_star(spark, str(awkward_dir)), store.folder.root)
     publish_views(read_star(spark, store.folder.root))
-    query = spark.sql("SELECT region, sum(saldo_total) FROM v_cubo_banca WHERE anio_mes = '2026-05' GROUP BY ROLLUP (region)")
+    query = spark.sql(
+        "SELECT region, sum(saldo_total) FROM v_cubo_banca WHERE anio_mes = '2026-05' GROUP BY ROLLUP (region)"
+    )
     (pruning,) = (line for line in physical_plan(query).splitlines() if line.startswith("PartitionFilters"))
     assert "2026-05" in pruning and query.count() > 1

@@ -82,7 +82,8 @@ def naive_warehouse(data_dir, folder):
             sheet_rows.append((path, sheet, number, texts))
         elif "/Cartera/" in path:
             name = sheet.strip().upper().replace("VIVIENDA INTERES", "VIVIENDA INTERES PUBLICO")
-            known = re.fullmatch("BASE B PRIVADA (CONSUMO|EDUCATIVO|MICROCREDITO|PRODUCTIVO|INMOBILIARIO|VIVIENDA .*)", name)
+            segments = "CONSUMO|EDUCATIVO|MICROCREDITO|PRODUCTIVO|INMOBILIARIO|VIVIENDA .*"
+            known = re.fullmatch(f"BASE B PRIVADA ({segments})", name)
             fields = [*texts[:4], known[1] if known else sheet, *texts[4:], ""]
             csv_lines.append(("x", len(csv_lines), ";".join('"' + field.replace('"', '""') + '"' for field in fields)))
     sheet_rows += [(path, sheet, 0, HEADINGS) for path, sheet in {row[:2] for row in sheet_rows}]
@@ -122,7 +123,8 @@ def test_staging_refresh_replaces_the_table(spark, data_dir, tmp_path):
 def test_prepared_sources(spark, data_dir, tmp_path):
     expected = """
         SELECT 'staging', count(*), sum(saldo) FROM staging_deposits
-        UNION ALL SELECT 'csv', count(*), sum(TRY_CAST(split_part(linea, '";"', -2) AS DECIMAL(20,2))) FROM loan_csv_lines
+        UNION ALL SELECT 'csv', count(*), sum(TRY_CAST(split_part(linea, '";"', -2) AS DECIMAL(20,2)))
+                  FROM loan_csv_lines
         UNION ALL SELECT 'cat_entity', count(*), NULL FROM cat_entity
         UNION ALL SELECT 'cat_geography', count(*), NULL FROM cat_geography
         UNION ALL SELECT 'cat_product', count(*), NULL FROM cat_product"""
