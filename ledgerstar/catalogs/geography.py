@@ -103,7 +103,7 @@ def with_region(records: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def without_region(summary: DataFrame, catalog: DataFrame) -> tuple[int, int]:
-    """The number of records, and of distinct places, in a summary by place that get no region."""
+def without_region(summary: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The places in a summary by place that get no region, each with its number of records (``filas``)."""
     unplaced = with_region(summary, catalog).where(F.col("region") == UNKNOWN_REGION)
-    return tuple(unplaced.agg(or_zero(F.sum("filas")), F.count_distinct(F.struct("provincia", "canton"))).first())
+    return unplaced.groupBy("provincia", "canton").agg(F.sum("filas").alias("filas"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.catalogs import entity, geography, product
 from ledgerstar.catalogs.tables import BUSINESS_KEYS, CATALOG_TABLES, LOANS
+from ledgerstar.functions.numbers import or_zero
 from ledgerstar.operators.checks import require_unique
 from ledgerstar.runtime.scratch import materialize
 from ledgerstar.sinks.store import Release, Store, Table, Written
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 
 ENTITY_MERGE = Table("cat_entity_merge", CATALOG_TABLES.entity.columns + ", sk_previo bigint, accion string")
 GEOGRAPHY_MERGE = Table("cat_geography_merge", CATALOG_TABLES.geography.columns + ", sk_previo bigint, accion string")
+PLACES_WITHOUT_REGION = Table("places_without_region", "provincia string, canton string, filas bigint")
 
 
 def _bank_summary(records: DataFrame) -> DataFrame:
@@ -71,3 +73,11 @@ def merge_geography(store: Store, records: DataFrame) -> DataFrame:
     table = CATALOG_TABLES.geography
     derived = materialize(geography.described_places(_place_summary(records)), "places")
     return _publish_merge(store, table, GEOGRAPHY_MERGE, geography.merge_catalog(store.read(table), derived))
+
+
+def report_missing_regions(store: Store, records: DataFrame, catalog: DataFrame) -> Written:
+    """Store the places of raw ``records`` to which ``catalog`` gives no region, for a steward to fill in."""
+    places = geography.without_region(summarise(records, PLACE), catalog)
+    written = store.replace(PLACES_WITHOUT_REGION, places, records=or_zero(F.sum("filas")))
+    log.info("%d records in %d places have no region", written.measures["records"], written.rows)
+    return written

@@ -10,9 +10,10 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.text import mapped
 from ledgerstar.operators.frames import computed_once
 
 _STRICT = {
@@ -22,6 +23,8 @@ _STRICT = {
 }
 _SEAL = f"seal_{secrets.token_hex(8)}"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# The JSON type that the first character of a marked value stands for; any other starts a number.
+_TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def _with_object(lines: DataFrame, name: str, line: str, data_type: str) -> DataFrame:
@@ -46,22 +49,18 @@ def member_types(lines: DataFrame, line: str) -> DataFrame:
     """
     # Read as text, "1" and 1 look alike; so every string, names included, gets a leading "s".
     marked = lines.withColumn(line, F.regexp_replace(line, _STRING_TOKEN, '"s$1"'))
-    entries = _with_object(marked, "_members", line, "map<string,string>").drop(line)
-    latest_first = entries.withColumns(
-        {"_names": F.reverse(F.map_keys("_members")), "_values": F.reverse(F.map_values("_members"))}
-    )
-    members = latest_first.withColumn("_name", F.explode(F.array_distinct("_names")))
-    value = F.element_at("_values", F.array_position("_names", F.col("_name")).cast("int"))
-    initial = F.substring(value, 1, 1)
-    json_type = (
-        F.when(F.col("_initial") == "s", "string")
-        .when(F.col("_initial").isNull(), "null")
-        .when(F.col("_initial") == "{", "object")
-        .when(F.col("_initial") == "[", "array")
-        .when(F.col("_initial").isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    objects = _with_object(marked, "_members", line, "map<string,string>")
+    names, entries = F.map_keys("_members"), F.map_entries("_members")
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    counted = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
     others = [column for column in lines.columns if column != line]
-    return members.withColumn("_initial", initial).select(
-        *others, F.substr("_name", F.lit(2)).alias("campo"), json_type.alias("tipo_json")
+    members = objects.withColumn("_members", counted).select(*others, F.inline_outer("_members"))
+    initial = F.substring("value", 1, 1)
+    json_type = F.when(F.isnull("value"), "null").otherwise(F.coalesce(mapped(initial, _TYPES), F.lit("number")))
+    return members.where("key IS NOT NULL").select(
+        *others, F.substr("key", F.lit(2)).alias("campo"), json_type.alias("tipo_json")
     )

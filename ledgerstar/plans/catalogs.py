@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from ledgerstar.sources.tables import read_table
 from ledgerstar.warehouse import keys
 from ledgerstar.warehouse.star import calendar
 
-log = logging.getLogger(__name__)
-
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return BalanceSources.read(spark, data_dir).records()
@@ -162,14 +159,15 @@ def entity_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity.version_history(read_table(spark, data_dir, "cat_entity"))
 
 
-def loan_region_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan records, which name no region, with the region of their canton. Those left without are logged.
+def loan_region_enrich(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Loan records, which name no region, with the region of their canton.
 
-    Every record is kept. One whose canton is unknown gets the region NO DEFINIDA.
+    Every record is kept. One whose canton is unknown gets the region NO DEFINIDA, and such places are
+    listed in a table of their own so that the catalog can be completed.
     """
     loans = BalanceSources.read(spark, data_dir).loans(reused=True)
     catalog = read_table(spark, data_dir, "cat_geography")
-    log.info("%d loan records in %d places have no region", *geography.without_region(summarise(loans, PLACE), catalog))
+    publish.report_missing_regions(target_store(spark, target), loans, catalog)
     return geography.with_region(conform(loans), catalog).select(
         "cod_fuente", "fecha_corte", "cod_entidad", "provincia", "canton",
         "cod_geografia", "cod_producto", "saldo_total", "region", "en_catalogo",

@@ -7,8 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.feed.dictionary import current_dictionary
-from ledgerstar.feed.metrics import traffic_measures
-from ledgerstar.feed.transactions import parse_lines, to_lines
 from ledgerstar.plans.locations import target_path, target_store
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import scratch_path
@@ -31,18 +29,15 @@ from ledgerstar.streaming.replay import (
 from ledgerstar.streaming.transactions import (
     ClosingMinutesFlow,
     DeduplicationFlow,
-    RawTransactionFlow,
     TrafficFlow,
     TransactionFlow,
 )
 from ledgerstar.warehouse.star import read_star
 
 
-def _transaction_flow(
-    spark: SparkSession, data_dir: str, source: str, kind: type[TransactionFlow] = TransactionFlow
-) -> TransactionFlow:
+def _transaction_flow(spark: SparkSession, data_dir: str, source: str) -> TransactionFlow:
     dictionary = current_dictionary(read_table(spark, data_dir, "cat_entity"))
-    return kind(spark, source, *scratch_locations(spark), dictionary=lambda: dictionary)
+    return TransactionFlow(spark, source, *scratch_locations(spark), dictionary=lambda: dictionary)
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -93,16 +88,6 @@ def tx_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.read().drop("diccionario", "defecto", "linea", "recibido", "entregado", "dia")
 
 
-def tx_ndjson_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the normalised export back in as plain files of JSON lines; return its traffic as stored.
-
-    This is the route for restoring a feed from an export, or for producers that have no collector.
-    """
-    flow = _transaction_flow(spark, data_dir, scratch_path(spark, "inbox"), RawTransactionFlow)
-    flow.inbox.deliver(to_lines(parse_lines(read_table(spark, data_dir, "tx_lines"))))
-    return backfill(flow).read().groupBy("dia", "grupo_tamanio", "tags").agg(*traffic_measures())
-
-
 def tx_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, in arrival order, into one stored row per transaction id, and return those.
 

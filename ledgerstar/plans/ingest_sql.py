@@ -43,21 +43,16 @@ FROM (
 
 TX_INGEST_STREAM = ENRICHED_LINES
 
-_TRAFFIC = """count(*) AS documentos, count(id_tx) AS transacciones,
+TRAFFIC_MEASURES = """count(*) AS documentos, count(id_tx) AS transacciones,
        count(*) FILTER (estado = 'RECHAZADA') AS rechazadas, count(*) FILTER (p.monto >= 3000) AS alertas,
        coalesce(fsum(p.monto), 0) AS monto"""
 
-TX_NDJSON_REPLAY_STREAM = f"""
-SELECT marca_tiempo::DATE AS dia, grupo_tamanio, [tag FOR tag IN p.tags IF tag <> '_dateparsefailure'] AS tags,
-       {_TRAFFIC}
-FROM ({ENRICHED_LINES}) p WHERE id_tx IS NOT NULL GROUP BY ALL"""
-
 TX_DEDUP_STREAM = f"""
 SELECT id_tx, id_linea, recibido, marca_tiempo, cod_entidad, monto, estado FROM ({EVENTS})
 QUALIFY row_number() OVER (PARTITION BY id_tx ORDER BY recibido, id_linea) = 1"""
 
 TX_RATE_STREAM = f"""
-SELECT time_bucket(INTERVAL 10 SECOND, marca_tiempo) AS inicio, {_TRAFFIC}
+SELECT time_bucket(INTERVAL 10 SECOND, marca_tiempo) AS inicio, {TRAFFIC_MEASURES}
 FROM ({PARSED_LINES}) p GROUP BY inicio"""
 
 TX_LIVE_WINDOWS_LATE_CUTOFF = f"""

@@ -20,7 +20,6 @@ from ledgerstar.runtime.scratch import materialize
 from ledgerstar.sources.records import BANK, PLACE, PRODUCT, with_key, with_names
 from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, REJECTS
 
-BANK_ON_DATE = (*BANK, "fecha_corte")
 PRODUCT_OF_SOURCE = (*PRODUCT, "cod_fuente")
 
 # Why a record gives no fact, in the order in which the tests apply.
@@ -42,25 +41,23 @@ def _with_surrogate(rows: DataFrame, catalog: DataFrame, code: str, key: str) ->
     return rows.join(catalog.groupBy(code).agg(F.max(key).alias(key)), code, "left")
 
 
-def _bank_dates(records: DataFrame) -> DataFrame:
-    """The distinct pairs of bank spelling and date, with ``cod_entidad``.
-
-    A spelling's dates, which the calendar bounds, travel as a list so that it is cleaned only once.
-    """
+def _bank_spellings(records: DataFrame) -> DataFrame:
+    """Each spelling of a bank, cleaned once, with the dates it was reported on, which the calendar bounds."""
     dates = F.collect_list(F.struct("fecha_corte")).alias("fechas")
-    spellings = records.select(*BANK_ON_DATE).distinct().groupBy(*BANK).agg(dates)
-    return with_key(spellings, BANK).select(*BANK, "cod_entidad", F.inline_outer("fechas"))
+    return with_key(records.select(*BANK, "fecha_corte").distinct().groupBy(*BANK).agg(dates), BANK)
 
 
 def _bank_versions(records: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
-    """For each spelling of a bank and date in ``records``, the catalog version then valid."""
-    wanted = ["version", "entidad_sk", *attributes]
-    return version_on_date(_bank_dates(records), catalog, "cod_entidad", "fecha_corte", wanted)
+    """For each spelling of a bank in ``records``, the catalog version valid in each range of its dates.
 
-
-def _bank_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
-    found = _bank_versions(records, catalogs.entity).select(*BANK_ON_DATE, "cod_entidad", "entidad_sk")
-    return as_ranges(found, BANK, "fecha_corte")
+    Versions are tested against the dates of a code, not of each spelling, so the work stays linear in the
+    catalog even if one code has a large share of both.
+    """
+    spellings = _bank_spellings(records)
+    probes = spellings.select("cod_entidad", F.inline_outer("fechas")).distinct()
+    valid = version_on_date(probes, catalog, "cod_entidad", "fecha_corte", ["version", "entidad_sk", *attributes])
+    ranges = as_ranges(valid, ["cod_entidad"], "fecha_corte")
+    return spellings.select(*BANK, "cod_entidad").join(ranges, "cod_entidad")
 
 
 def _place_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
@@ -82,13 +79,13 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
     """
     banks, places, products = together(
         records.sparkSession,
-        lambda: materialize(_bank_keys(records, catalogs), "bank-keys"),
+        lambda: materialize(_bank_versions(records, catalogs.entity), "bank-keys"),
         lambda: materialize(_place_keys(records, catalogs), "place-keys"),
         lambda: materialize(_product_keys(records, catalogs), "product-keys"),
     )
     keyed = lookup(records, products, PRODUCT_OF_SOURCE)
     keyed = lookup(keyed, places, PLACE)
-    keyed = lookup_ranges(keyed, banks, BANK, "fecha_corte")
+    keyed = lookup_ranges(keyed, banks.drop("version", "versiones", "coincidencias"), BANK, "fecha_corte")
     tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in (QUALITY_TESTS | CATALOG_TESTS).items())
     return keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
 
@@ -96,7 +93,7 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
 def usable_dates(records: DataFrame) -> DataFrame:
     """The ``fecha_corte`` of the raw records that pass the quality tests, with repeats."""
     dated = records.where("fecha_corte IS NOT NULL AND saldo_total >= 0")
-    return _bank_dates(dated).where("cod_entidad IS NOT NULL").select("fecha_corte")
+    return _bank_spellings(dated).where("cod_entidad IS NOT NULL").select(F.inline_outer("fechas"))
 
 
 def loaded_dates(stored_facts: DataFrame, stored_rejects: DataFrame) -> DataFrame:
@@ -143,8 +140,8 @@ def staged_versions(staging: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("coincidencias") == 1, "matched")
         .otherwise("overlap")
     )
-    found = _bank_versions(rows, catalog, "estado_entidad").withColumn("resultado", outcome)
-    ranges = materialize(as_ranges(found, BANK, "fecha_corte"), "bank-versions")
-    return lookup_ranges(rows, ranges, BANK, "fecha_corte", spread_by="id_registro").select(
+    ranges = materialize(_bank_versions(rows, catalog, "estado_entidad"), "bank-versions")
+    found = lookup_ranges(rows, ranges, BANK, "fecha_corte", spread_by="id_registro").fillna({"coincidencias": 0})
+    return found.withColumn("resultado", outcome).select(
         "id_registro", "cod_entidad", "coincidencias", "entidad_sk", "version", "estado_entidad", "resultado"
     )

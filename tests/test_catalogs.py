@@ -1,3 +1,4 @@
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -7,7 +8,6 @@ from ledgerstar.catalogs.tables import CATALOG_TABLES
 from ledgerstar.plans import catalogs
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
-from ledgerstar.sources.records import PLACE, summarise
 from ledgerstar.sources.tables import read_table
 from tests.support import rows
 
@@ -84,11 +84,11 @@ def test_merging_keeps_keys_and_merging_again_changes_nothing(spark, data_root,
 
 def test_places_without_a_region_are_counted(spark, awkward_dir, tmp_path):
     sources = BalanceSources.read(spark, str(awkward_dir))
-    catalog = read_table(spark, str(awkward_dir), "cat_geography")
     with Store(spark, str(tmp_path)).publish() as release:
         written = publish.rebuild_geography(release, sources.records())
     assert written.measures["sin_region"] == written.read().where("region = 'NO DEFINIDA'").count() > 0
 
-    enriched = catalogs.loan_region_enrich(spark, str(awkward_dir))
-    unplaced = rows(enriched.where("region = 'NO DEFINIDA'"), "provincia", "canton")
-    assert geography.without_region(summarise(sources.loans(), PLACE), catalog) == (len(unplaced), len(set(unplaced)))
+    enriched = catalogs.loan_region_enrich(spark, str(awkward_dir), str(tmp_path))
+    unplaced = Counter(rows(enriched.where("region = 'NO DEFINIDA'"), "provincia", "canton"))
+    listed = rows(Store(spark, str(tmp_path)).read(publish.PLACES_WITHOUT_REGION))
+    assert unplaced and len(listed) == len(unplaced) and {row[:2]: row[2] for row in listed} == unplaced
