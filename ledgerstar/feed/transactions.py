@@ -12,6 +12,7 @@ from ledgerstar.functions.dates import parse_instant
 from ledgerstar.functions.numbers import parse_number
 from ledgerstar.operators.json_objects import member_types, with_members
 from ledgerstar.operators.lookup import lookup
+from ledgerstar.runtime.sizes import on_all_cores
 from ledgerstar.sinks.store import Store, Table
 
 # The members of a line, and the column that each becomes. All are text but the amount.
@@ -73,7 +74,7 @@ def parse_lines(lines: DataFrame, *only: str) -> DataFrame:
     a job that needs few members names them in ``only``; the id is always read, and the times need ``ts``.
     """
     members = ("id_tx", *only) if only else tuple(MEMBERS)
-    parsed = with_members(lines, "_tx", "linea", members)
+    parsed = with_members(on_all_cores(lines, "id_linea"), "_tx", "linea", members)
     for step in _parsing_steps(members):
         parsed = parsed.withColumns(step)
     return parsed.drop("_tx")
@@ -125,7 +126,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     as_declared = found.isin(declared, "null")
     verdict = F.when(~name.isin(*MEMBERS), "undeclared").when(as_declared, "ok").otherwise("wrong_type")
     return (
-        member_types(lines.select("recibido", "linea"), "linea")
+        member_types(on_all_cores(lines, "id_linea").select("recibido", "linea"), "linea")
         .groupBy(name, found)
         .agg(F.count("*").alias("lineas"), F.min("recibido").alias("primera"), F.max("recibido").alias("ultima"))
         .withColumn("veredicto", verdict)

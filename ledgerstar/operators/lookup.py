@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.runtime.scratch import materialize
+from ledgerstar.runtime.sizes import fits_broadcast
 
 # How many ways a key is split when the table is too large to broadcast. Adaptive execution
 # splits further any partition that is still skewed.
 SALTS = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size statistic for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def sized(table: DataFrame, label: str) -> DataFrame:
     """Make the size of a derived lookup table known before the join is planned.
 

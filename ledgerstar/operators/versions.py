@@ -39,22 +39,17 @@ def version_on_date(
     """For each distinct row of ``probes``, the ``attributes`` of the version valid on its date.
 
     Both ends of a range count, and among several matches the greatest ``attributes`` win, so list the
-    version number first. ``coincidencias`` counts the matches and ``versiones`` all versions of the key.
+    version number first. ``coincidencias`` counts the matches.
 
-    Pass the distinct (key, date) pairs of a large table and join the result back to it: the range test
-    then never multiplies the table's rows, however many versions a key has.
+    Every probe meets every version of its key, so pass few probes per key, as ``version_ranges`` does.
     """
     ranges = versions.select(key, START, END, F.struct(*attributes).alias("_version"))
     valid = F.col(date).between(F.col(START), F.col(END))
     return (
         lookup(probes, ranges, key, spread_by=date)
         .groupBy(*probes.columns)
-        .agg(
-            F.count(START).alias("versiones"),
-            F.count_if(valid).alias("coincidencias"),
-            F.max(F.when(valid, F.col("_version"))).alias("_version"),
-        )
-        .select(*probes.columns, "versiones", "coincidencias", "_version.*")
+        .agg(F.count_if(valid).alias("coincidencias"), F.max(F.when(valid, F.col("_version"))).alias("_version"))
+        .select(*probes.columns, "coincidencias", "_version.*")
     )
 
 
@@ -78,9 +73,26 @@ def as_ranges(dated: DataFrame, key: Sequence[str], date: str) -> DataFrame:
     )
 
 
+def version_ranges(versions: DataFrame, key: str, dates: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """``version_on_date`` for every key of ``versions``, as ranges that are right for all of ``dates``.
+
+    ``dates`` has one column. The answer for a key can change only on the first of them within a version
+    and on the first after it. Probing just those keeps the work linear in the number of versions, even if
+    one key has most of them, since the calendar bounds the distinct dates.
+    """
+    asked = dates.distinct().agg(F.collect_list(dates.columns[0])).scalar()
+    changes = F.array(
+        F.lit(None),
+        F.array_min(F.filter("_asked", lambda date: date >= F.col(START))),
+        F.array_min(F.filter("_asked", lambda date: date > F.col(END))),
+    )
+    probes = versions.withColumn("_asked", asked).select(key, F.explode(changes).alias("_date")).distinct()
+    return as_ranges(version_on_date(probes, versions, key, "_date", attributes), [key], "_date")
+
+
 def lookup_ranges(
     rows: DataFrame, ranges: DataFrame, key: Sequence[str], date: str, spread_by: str | None = None
 ) -> DataFrame:
-    """Give each row the values that ``as_ranges`` holds for its key and date."""
+    """Give each row the values that ``as_ranges`` holds for its key and date. Null bounds match any date."""
     within = (_day_number(date) >= F.col("_from")) & (_day_number(date) < F.col("_until"))
-    return lookup(rows, ranges, key, where=within, spread_by=spread_by).drop("_from", "_until")
+    return lookup(rows, ranges, key, where=within | F.isnull("_from"), spread_by=spread_by).drop("_from", "_until")

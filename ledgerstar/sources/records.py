@@ -16,8 +16,9 @@ from ledgerstar.catalogs.tables import DEPOSITS, EXTRACT, LOANS, SHEETS, STAGING
 from ledgerstar.functions.numbers import MONEY
 from ledgerstar.functions.text import code, empty_to_null, legal_state, tidy, trade_name
 from ledgerstar.operators.frames import computed_once, stack
-from ledgerstar.operators.lookup import fits_broadcast, lookup, sized
+from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.parallel import together
+from ledgerstar.runtime.sizes import fits_broadcast
 
 # The columns of a raw record that spell out its bank, place and product.
 Spelling = tuple[str, ...]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerstar.feed.dictionary import Dictionary, publish_dictionary, read_dictionary
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import scratch_path
+from ledgerstar.runtime.sizes import on_all_cores
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.archive import instalments
 from ledgerstar.streaming.audit import AuditPollFlow
@@ -30,7 +31,7 @@ def scratch_locations(spark: SparkSession) -> tuple[str, str]:
 
 def in_arrival_order(lines: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Archived transaction lines as consecutive deliveries."""
-    return instalments(lines, "recibido", deliveries)
+    return [on_all_cores(delivery, "id_linea") for delivery in instalments(lines, "recibido", deliveries)]
 
 
 def in_id_order(audit: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import Catalogs
 from ledgerstar.functions.dates import date_key
-from ledgerstar.functions.numbers import MONEY, per_head
+from ledgerstar.functions.numbers import MONEY, or_zero, per_head
 from ledgerstar.operators.frames import stack
 from ledgerstar.operators.lookup import lookup, sized
-from ledgerstar.operators.versions import as_ranges, lookup_ranges, version_on_date
+from ledgerstar.operators.versions import lookup_ranges, version_ranges
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
 from ledgerstar.sources.records import BANK, PLACE, PRODUCT, with_key, with_names
@@ -41,23 +41,12 @@ def _with_surrogate(rows: DataFrame, catalog: DataFrame, code: str, key: str) ->
     return rows.join(catalog.groupBy(code).agg(F.max(key).alias(key)), code, "left")
 
 
-def _bank_spellings(records: DataFrame) -> DataFrame:
-    """Each spelling of a bank, cleaned once, with the dates it was reported on, which the calendar bounds."""
-    dates = F.collect_list(F.struct("fecha_corte")).alias("fechas")
-    return with_key(records.select(*BANK, "fecha_corte").distinct().groupBy(*BANK).agg(dates), BANK)
-
-
 def _bank_versions(records: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
-    """For each spelling of a bank in ``records``, the catalog version valid in each range of its dates.
-
-    Versions are tested against the dates of a code, not of each spelling, so the work stays linear in the
-    catalog even if one code has a large share of both.
-    """
-    spellings = _bank_spellings(records)
-    probes = spellings.select("cod_entidad", F.inline_outer("fechas")).distinct()
-    valid = version_on_date(probes, catalog, "cod_entidad", "fecha_corte", ["version", "entidad_sk", *attributes])
-    ranges = as_ranges(valid, ["cod_entidad"], "fecha_corte")
-    return spellings.select(*BANK, "cod_entidad").join(ranges, "cod_entidad")
+    """For each spelling of a bank in ``records``, its code and the version valid in each range of dates."""
+    wanted = ["version", "entidad_sk", *attributes]
+    ranges = version_ranges(catalog, "cod_entidad", records.select("fecha_corte"), wanted)
+    spellings = with_key(records.select(*BANK).distinct(), BANK)
+    return spellings.select(*BANK, "cod_entidad").join(ranges, "cod_entidad", "left")
 
 
 def _place_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
@@ -85,7 +74,7 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
     )
     keyed = lookup(records, products, PRODUCT_OF_SOURCE)
     keyed = lookup(keyed, places, PLACE)
-    keyed = lookup_ranges(keyed, banks.drop("version", "versiones", "coincidencias"), BANK, "fecha_corte")
+    keyed = lookup_ranges(keyed, banks.drop("version", "coincidencias"), BANK, "fecha_corte")
     tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in (QUALITY_TESTS | CATALOG_TESTS).items())
     return keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
 
@@ -93,7 +82,10 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
 def usable_dates(records: DataFrame) -> DataFrame:
     """The ``fecha_corte`` of the raw records that pass the quality tests, with repeats."""
     dated = records.where("fecha_corte IS NOT NULL AND saldo_total >= 0")
-    return _bank_spellings(dated).where("cod_entidad IS NOT NULL").select(F.inline_outer("fechas"))
+    # A spelling's dates, which the calendar bounds, travel as a list so that it is cleaned only once.
+    dates = F.collect_list("fecha_corte").alias("fechas")
+    spellings = with_key(dated.select(*BANK, "fecha_corte").distinct().groupBy(*BANK).agg(dates), BANK)
+    return spellings.where("cod_entidad IS NOT NULL").select(F.explode("fechas").alias("fecha_corte"))
 
 
 def loaded_dates(stored_facts: DataFrame, stored_rejects: DataFrame) -> DataFrame:
@@ -135,13 +127,13 @@ def staged_versions(staging: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = staging.selectExpr("id_registro", "entidad AS entidad_origen", "fecha_corte")
     outcome = (
         F.when(F.isnull("cod_entidad"), "no_entity")
-        .when(F.col("versiones") == 0, "unknown_code")
+        .when(F.isnull("coincidencias"), "unknown_code")
         .when(F.col("coincidencias") == 0, "no_version")
         .when(F.col("coincidencias") == 1, "matched")
         .otherwise("overlap")
     )
     ranges = materialize(_bank_versions(rows, catalog, "estado_entidad"), "bank-versions")
-    found = lookup_ranges(rows, ranges, BANK, "fecha_corte", spread_by="id_registro").fillna({"coincidencias": 0})
-    return found.withColumn("resultado", outcome).select(
+    found = lookup_ranges(rows, ranges, BANK, "fecha_corte", spread_by="id_registro")
+    return found.withColumns({"resultado": outcome, "coincidencias": or_zero("coincidencias")}).select(
         "id_registro", "cod_entidad", "coincidencias", "entidad_sk", "version", "estado_entidad", "resultado"
     )

@@ -5,12 +5,14 @@ import pytest
 
 from ledgerstar.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -26,6 +28,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> Path:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
@@ -37,10 +44,8 @@ def empty_dir(spark, tmp_path_factory) -> Path:
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, data_root) -> str:
+def data_dir(request) -> str:
     """Each kind of input in turn. The awkward one also takes the plans that large data would."""
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
     if request.param == "awkward":
         request.getfixturevalue("large_data_plans")
     return str(request.getfixturevalue(f"{request.param}_dir"))
@@ -48,16 +53,5 @@ def data_dir(request, data_root) -> str:
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Plan as for tables too large to broadcast or to coalesce, and in a zone with summer time."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with as_if_large(spark):
+        yield

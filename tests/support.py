@@ -12,6 +12,25 @@ import pyarrow as pa
 from ledgerstar.sources.tables import SCHEMAS
 
 
+@contextlib.contextmanager
+def as_if_large(spark):
+    """Plan as for tables too large to broadcast or to coalesce, and in a zone with summer time."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def duck(data_dir) -> duckdb.DuckDBPyConnection:
     """A connection with a view on each input table in ``data_dir``."""
     connection = duckdb.connect()
@@ -87,7 +106,8 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 def assert_matches_sql(frame, connection, sql: str) -> None:
-    """The same columns, types and rows."""
-    ours, theirs = frame.toArrow(), pa.table(connection.sql(sql))
+    """The same columns, types and rows. ``frame`` is a DataFrame, or the Arrow table made of one."""
+    ours = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    theirs = pa.table(connection.sql(sql))
     assert [(f.name, _kind(f.type)) for f in ours.schema] == [(f.name, _kind(f.type)) for f in theirs.schema]
     assert_rows(_tuples(ours), _tuples(theirs))

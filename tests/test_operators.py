@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.operators import checks, frames, json_objects, ordered, versions
-from ledgerstar.operators.lookup import fits_broadcast, lookup, sized
+from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.scratch import materialize, scratch_path, shared_folder
+from ledgerstar.runtime.sizes import fits_broadcast, on_all_cores
 from ledgerstar.session import session_settings
 from tests.support import assert_rows, physical_plan, rows
 
@@ -42,6 +43,11 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed(spark), sized(few_keys, "keys"), "key", "inner"))
 
 
+@pytest.mark.parametrize("size, shuffled", [(10**3, False), (4 * 10**5, True), (10**12, False)])
+def test_only_a_table_of_few_splits_is_spread(spark, size, shuffled):
+    assert ("Exchange" in physical_plan(on_all_cores(spark.range(size), "id"))) == shuffled
+
+
 def test_running_results_carry_across_slices(spark, large_data_plans):
     values = [random.Random(key).choice([-5, 0, 3, 100]) for key in range(300)]
     table = spark.createDataFrame(list(enumerate(values))[::-1], "key int, value int")
@@ -98,6 +104,31 @@ def test_versions_are_found_through_gaps_and_overlaps(spark):
     assert ranges.count() == 8
 
 
+def test_version_ranges_stay_few_when_one_key_has_most_versions(spark, large_data_plans):
+    draw = random.Random(0)
+
+    def day(number):
+        return dt.date(2024, 1, 1) + dt.timedelta(days=number)
+
+    history = [
+        (draw.choice("AAAABC"), version, day(start), day(start + draw.randrange(-1, 6)))
+        for version, start in enumerate(draw.choices(range(300), k=400))
+    ]
+    catalog = spark.createDataFrame(history, "code string, version int, fecha_inicio_vig date, fecha_fin_vig date")
+    dates = [None, day(-1), *map(day, draw.sample(range(300), 20)), dt.date.max]
+    asked = [(code, date) for code in "ABC" for date in dates]
+    probes = spark.createDataFrame(asked, "code string, date date")
+    ranges = versions.version_ranges(catalog, "code", probes.select("date"), ["version"])
+
+    def expected(code, date):
+        valid = [version for key, version, start, end in history if key == code and date and start <= date <= end]
+        return code, date, len(valid), max(valid, default=None)
+
+    found = versions.lookup_ranges(probes, ranges, ["code"], "date")
+    assert_rows(rows(found, "code", "date", "coincidencias", "version"), [expected(*probe) for probe in asked])
+    assert ranges.count() <= len(asked)
+
+
 def test_serial_numbers_have_no_gaps(spark):
     uneven = spark.range(100, numPartitions=7).where("id < 10 OR id > 70")
     assert sorted(rows(frames.with_serial(uneven, "n", 1000), "n")) == [(n,) for n in range(1000, 1039)]

@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerstar.feed.dictionary import Dictionary, publish_dictionary, read_dictionary
+from ledgerstar.feed.dictionary import Dictionary, current_dictionary, publish_dictionary, read_dictionary
 from ledgerstar.feed.retention import enforce_retention
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.operators.frames import literal_rows
-from ledgerstar.plans import feed_sql, ingest
+from ledgerstar.plans import feed_sql, ingest, ingest_sql
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.database import embedded_database
-from ledgerstar.sources.tables import SCHEMAS
+from ledgerstar.sources.tables import SCHEMAS, read_table, table_path
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
 from ledgerstar.streaming.inbox import Inbox
 from ledgerstar.streaming.replay import replay_with_editions
@@ -29,7 +29,7 @@ from ledgerstar.streaming.transactions import (
     TrafficFlow,
     TransactionFlow,
 )
-from tests.support import duck, files_under, rows, sql_rows
+from tests.support import assert_matches_sql, duck, files_under, rows, sql_rows
 
 NOON = dt.datetime(2026, 6, 1, 12, tzinfo=dt.UTC)
 DAY = 86_400
@@ -113,6 +113,24 @@ def test_a_crash_before_or_after_publishing_neither_loses_nor_doubles(spark, mak
     assert rows(process(make(kind), one_row_for(kind, spark, 3)).read(), count) == [(3,)]
 
 
+@pytest.mark.parametrize(
+    "kind, table, sql",
+    [
+        pytest.param(TransactionFlow, "tx_lines", ingest_sql.TX_INGEST_STREAM, id="transactions"),
+        pytest.param(TrafficFlow, "tx_lines", ingest_sql.TX_RATE_STREAM, id="traffic"),
+        pytest.param(HealthBoardFlow, "audit_log", ingest_sql.AUDIT_HEALTH_STREAM, id="health"),
+    ],
+)
+def test_batch_boundaries_do_not_change_the_result(spark, awkward_dir, places, kind, table, sql):
+    options = {"maxFilesPerTrigger": "1"}
+    if kind is TransactionFlow:
+        options["dictionary"] = lambda: current_dictionary(read_table(spark, str(awkward_dir), "cat_entity"))
+    flow = kind(spark, table_path(str(awkward_dir), table), *places[1:], **options).run_to_end(state_partitions=2)
+    assert flow.store.latest().notes["batch"] == 2 and not flow.active
+    connection = duck(awkward_dir)
+    assert_matches_sql(flow.read().select(*connection.sql(sql).columns), connection, sql)
+
+
 def test_malformed_lines_are_stored_and_kept_as_dead_letters(spark, make):
     flow = process(make(TransactionFlow), feed(spark, line(1, 0), broken_line(2, DAY)))
     assert rows(flow.read(), "day(dia)", "tags") == [(1, ()), (2, ("_json_invalido",))]

@@ -9,7 +9,7 @@ from ledgerstar.plans import catalogs_sql, warehouse_sql
 from ledgerstar.sinks.audit import AUDIT_LOG
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
-from ledgerstar.warehouse import keys, load, validate
+from ledgerstar.warehouse import keys, load, reconcile, validate
 from ledgerstar.warehouse.star import CALENDAR, FACTS, REJECTS, Star, read_star
 from tests.support import assert_matches_sql, duck, physical_plan, rows
 
@@ -56,6 +56,15 @@ def test_the_mirror_lists_what_it_refused(sources, catalogs, store):
     assert "UNKNOWN_SHEET" in verdicts and "OK" not in verdicts
 
 
+def test_stored_stars_differ_as_their_routes_do(spark, sources, catalogs, awkward_dir, tmp_path):
+    main, mirror = (Store(spark, str(tmp_path / name)) for name in ("main", "mirror"))
+    load.load_warehouse(sources, catalogs, main.folder.root)
+    load.load_mirror(sources, catalogs, mirror.folder.root)
+    differing = reconcile.differing_facts(main, mirror)
+    assert differing.count() > 0
+    assert_matches_sql(differing, duck(awkward_dir), warehouse_sql.MIRROR_ROW_DIFF)
+
+
 def test_reloading_a_month_leaves_the_others_untouched(spark, sources, store, awkward_dir):
     load.adopt_star(read_star(spark, str(awkward_dir)), store.folder.root)
 
