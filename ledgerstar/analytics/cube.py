@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs
 from ledgerstar.functions.dates import is_date_key, key_date, period_fields
 from ledgerstar.operators.lookup import lookup
+from ledgerstar.runtime.sizes import estimated_bytes
 from ledgerstar.warehouse.star import FACT_MEASURES, Star
 
 ASSETS, LIABILITIES = "ACTIVO", "PASIVO"
@@ -30,15 +31,19 @@ _ATTRIBUTES = Catalogs(
 def flatten(star: Star) -> DataFrame:
     """Every fact whose keys all resolve, with the attributes of its six axes.
 
-    Spark prunes the columns that a query leaves unused, down to the scans. The short lists are joined
-    first, so that a filter on them thins the facts before any large dimension has to be shuffled.
+    Spark prunes the columns that a query leaves unused, down to the scans. Dimensions are joined from the
+    smallest up, so that a filter on a small one thins the facts before they are shuffled for a large one.
     """
     periods = {"fecha": key_date("tiempo_sk"), **period_fields("tiempo_sk")}
     # A stored anio_mes is kept, because filters on it then skip whole folders.
     computed = {name: value for name, value in periods.items() if name not in star.facts.columns}
     rows = star.facts.where(is_date_key("tiempo_sk"))
-    for key, catalog, attributes in reversed(list(zip(SURROGATE_KEYS, star.catalogs, _ATTRIBUTES))):
-        rows = lookup(rows, catalog.selectExpr(key, *attributes), key, "inner", spread_by="saldo_sk")
+    dimensions = {
+        key: catalog.selectExpr(key, *attributes)
+        for key, catalog, attributes in zip(SURROGATE_KEYS, star.catalogs, _ATTRIBUTES)
+    }
+    for key in sorted(dimensions, key=lambda key: estimated_bytes(dimensions[key])):
+        rows = lookup(rows, dimensions[key], key, "inner", spread_by="saldo_sk")
     described = [attribute.rpartition(" ")[2] for attributes in _ATTRIBUTES for attribute in attributes]
     return rows.withColumns(computed).selectExpr("saldo_sk", *periods, *described, *FACT_MEASURES)
 

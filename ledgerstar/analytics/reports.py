@@ -17,6 +17,7 @@ from ledgerstar.functions.dates import is_date_key, month_label, month_number, m
 from ledgerstar.functions.numbers import in_millions, or_zero, percent, ratio, spanish_number
 from ledgerstar.functions.text import mapped, search_words, title_case
 from ledgerstar.operators.frames import fill_gaps
+from ledgerstar.operators.lookup import sized
 from ledgerstar.operators.ordered import top
 from ledgerstar.warehouse.star import Star
 
@@ -136,10 +137,10 @@ def search_banks(star: Star, text: str) -> DataFrame:
     def words_found(name: str) -> Column:
         return F.size(F.array_intersect(search_words(name), search_words(F.lit(text))))
 
-    matching = star.catalogs._replace(entity=star.catalogs.entity.where(words_found("nombre_comercial") > 0))
+    matching = sized(star.catalogs.entity.where(words_found("nombre_comercial") > 0), "matching-banks")
     bank = ("cod_entidad", "entidad")
     return (
-        flatten(replace(star, catalogs=matching))
+        flatten(replace(star, catalogs=star.catalogs._replace(entity=matching)))
         .groupBy(*bank, "fecha")
         .agg(F.count("*").alias("documentos"), F.sum("saldo_total").alias("saldo"))
         .groupBy(*bank)

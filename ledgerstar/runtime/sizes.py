@@ -15,6 +15,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_count(scan: DataFrame) -> int:
+    """``len(scan.inputFiles())`` without fetching every name from the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

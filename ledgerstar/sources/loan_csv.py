@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,18 +60,24 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ";")).when(terminated.rlike(rf"\A(?:{_FIELD})*+\z"), quoted)
 
 
+@cache
+def _parsing_steps() -> tuple[Column, list[Column]]:
+    """The split of ``linea`` and the typed values of ``_fields``. Building them takes many calls into the JVM."""
+    values = [
+        _READERS[kind](F.get("_fields", position)).alias(name)
+        for position, (name, kind) in enumerate(LOAN_EXTRACT.types.items())
+    ]
+    return split_fields(F.col("linea")), values
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type the extract's lines, skipping headers and blank ones.
 
     A line with an open quote or the wrong number of fields is kept as ``malformada`` with null values.
     """
-    records = lines.where(~F.col("linea").rlike(_NOT_A_RECORD))
-    split = computed_once(records, "_fields", split_fields(F.col("linea")))
-    complete = split.withColumn("_fields", F.when(F.size("_fields") == len(LOAN_EXTRACT.types), F.col("_fields")))
-    values = (
-        _READERS[kind](F.get("_fields", position)).alias(name)
-        for position, (name, kind) in enumerate(LOAN_EXTRACT.types.items())
-    )
+    fields, values = _parsing_steps()
+    split = computed_once(lines.where(~F.col("linea").rlike(_NOT_A_RECORD)), "_fields", fields)
+    complete = split.withColumn("_fields", F.when(F.size("_fields") == len(values), F.col("_fields")))
     return complete.select("archivo", "num_linea", F.isnull("_fields").alias("malformada"), *values, "linea")
 
 

@@ -8,7 +8,7 @@ sheet's rows are never gathered in one task, and need not be in order.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -92,6 +92,7 @@ def loan_sheets(rows: DataFrame, years: Iterable[int]) -> DataFrame:
     return detail_sheets(rows).where(is_loan_book(years))
 
 
+@cache
 def _is_header() -> Column:
     # One search over the whole row rules out nearly every record before its cells are looked at.
     mentioned = F.concat_ws("", "celdas").rlike(f"(?i){HEADER_CELL}")
@@ -144,6 +145,16 @@ def sheet_records(rows: DataFrame, headings: Mapping[str, str], **per_sheet: Col
     return placed.where("fila > fila_cabecera").selectExpr(*SHEET, "fila", *per_sheet, *cells)
 
 
+@cache
+def _segment() -> Column:
+    return F.coalesce(mapped(F.upper(strip("hoja")), SHEET_SEGMENTS), "hoja")
+
+
+@cache
+def _typed_amounts() -> dict[str, Column]:
+    return {name: parse_money(F.col(name)) for name in LOAN_AMOUNTS}
+
+
 def loan_records(
     rows: DataFrame,
     years: Iterable[int] = LOAN_YEARS,
@@ -155,15 +166,9 @@ def loan_records(
     With ``judge_layout``, the column ``hoja_irregular`` marks those from sheets without the standard layout.
     """
     judged = {"hoja_irregular": _layout_verdict() != "OK"} if judge_layout else {}
-    records = sheet_records(
-        loan_sheets(rows, years),
-        LOAN_HEADINGS,
-        anio_archivo=book_year(),
-        segmento=F.coalesce(mapped(F.upper(strip("hoja")), SHEET_SEGMENTS), "hoja"),
-        **judged,
-    )
-    readers = {"fecha_corte": read_date, **dict.fromkeys(LOAN_AMOUNTS, parse_money)}
-    typed = records.withColumns({name: read(F.col(name)) for name, read in readers.items()})
+    per_sheet = {"anio_archivo": book_year(), "segmento": _segment(), **judged}
+    records = sheet_records(loan_sheets(rows, years), LOAN_HEADINGS, **per_sheet)
+    typed = records.withColumns({"fecha_corte": read_date(F.col("fecha_corte")), **_typed_amounts()})
     described = ("fila", "anio_archivo", "fecha_corte", "entidad", "provincia", "canton", "segmento")
     return typed.selectExpr(*SHEET, *described, *LOAN_AMOUNTS, *judged)
 

@@ -16,7 +16,9 @@ from ledgerstar.functions.text import uri_decoded
 from ledgerstar.operators.frames import stack
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.files import Folder
+from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize, observed
+from ledgerstar.runtime.sizes import estimated_bytes, file_count
 from ledgerstar.sources import sheets, xlsx
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 # workbooks are stored under these escapes.
 NAME_ESCAPES = {"%3A": ":", "%5F": "_", "%2E": ".", "%25": "%"}
 
+# Unzipping takes about a second per megabyte.
+_BYTES_PER_TASK = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -86,16 +91,19 @@ def read_delivery(
     """Open the workbooks under ``folder``, as ``open_workbooks`` does. One task reads one book at a time."""
     root = Folder(spark, folder).root
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(root)
-    counted, scanned = observed(found, files=F.count("*"))
-    in_layout = counted.where(F.substring_index("path", "/", root.count("/") + 5) == F.col("path"))
+    in_layout = found.where(F.substring_index("path", "/", root.count("/") + 5) == F.col("path"))
     files = in_layout.select(_delivery_path(F.col("path")), F.col("content").alias("contenido"))
-    delivery = open_workbooks(files, loan_years, deposits)
+    # Spark packs files into splits by descending size, which would give one task all the largest books.
+    # Dealing them out again costs little next to unzipping them.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(found) // _BYTES_PER_TASK)
+    delivery, scanned = together(
+        spark, lambda: open_workbooks(files.repartition(tasks), loan_years, deposits), found.count
+    )
 
     # Spark lists a file of no bytes but never scans it, and a failed download must not go unnoticed.
-    listed = found.inputFiles()
-    if scanned()["files"] == len(listed):
+    if scanned == file_count(found):
         return delivery
-    log.warning("%d workbooks are empty", len(listed) - scanned()["files"])
-    names = spark.createDataFrame(listed, "string").select(_delivery_path(uri_decoded("value")))
+    log.warning("%d workbooks are empty", file_count(found) - scanned)
+    names = spark.createDataFrame(found.inputFiles(), "string").select(_delivery_path(uri_decoded("value")))
     empty = names.join(found.select(_delivery_path(F.col("path"))), "ruta", "anti")
     return Delivery(delivery.rows, stack(delivery.unreadable, empty.withColumn("error", F.lit("empty file"))))

@@ -83,8 +83,12 @@ def replay_with_editions(
     with start_unpaced(flow):
         for edition, until in zip(editions, (*changeovers, None), strict=True):
             in_force = F.col("recibido") < until if until else F.lit(True)
-            publish_dictionary(published, edition, allow_empty=True)
-            flow.inbox.deliver(lines.where(in_force))
+            _, draft = together(
+                spark,
+                partial(publish_dictionary, published, edition, allow_empty=True),
+                partial(flow.inbox.draft, lines.where(in_force)),
+            )
+            flow.inbox.admit(draft)
             flow.catch_up()
             lines = lines.where(~in_force)
     return flow.read()

@@ -17,6 +17,7 @@ from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.operators.versions import lookup_ranges, version_ranges
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
+from ledgerstar.runtime.sizes import fits_broadcast
 from ledgerstar.sources.records import BANK, PLACE, PRODUCT, with_key, with_names
 from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, REJECTS
 
@@ -61,10 +62,11 @@ def _product_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFram
     return _with_surrogate(found, catalogs.source, "cod_fuente", "fuente_sk")
 
 
-def resolve(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+def resolve(records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = False) -> DataFrame:
     """Each raw record with its keys and ``motivo``: the first test that it fails, or null.
 
-    The three maps are built now, side by side; the result joins them to ``records`` lazily.
+    The three maps are built now, side by side; the result joins them to ``records`` lazily. If it is to be
+    ``reused`` and a map is too large to broadcast, the records are shuffled once, into a scratch table.
     """
     banks, places, products = together(
         records.sparkSession,
@@ -76,7 +78,10 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
     keyed = lookup(keyed, places, PLACE)
     keyed = lookup_ranges(keyed, banks.drop("version", "coincidencias"), BANK, "fecha_corte")
     tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in (QUALITY_TESTS | CATALOG_TESTS).items())
-    return keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
+    resolved = keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
+    if reused and not all(map(fits_broadcast, (banks, places, products))):
+        return materialize(resolved, "resolved")
+    return resolved
 
 
 def usable_dates(records: DataFrame) -> DataFrame:

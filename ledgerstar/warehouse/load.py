@@ -98,7 +98,7 @@ def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) ->
     run, spark = Run("carga_almacen"), records.sparkSession
     with Store(spark, target).publish() as release:
         resolved, dimensions = together(
-            spark, lambda: keys.resolve(records, catalogs), lambda: _write_catalogs(release, catalogs)
+            spark, lambda: keys.resolve(records, catalogs, reused=True), lambda: _write_catalogs(release, catalogs)
         )
         facts, rejects = _write_facts(release, resolved)
         report = LoadReport(facts.rows, rejects.rows)
@@ -126,7 +126,7 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
     with Store(spark, target).publish() as release:
         resolved, dimensions, dates, refused = together(
             spark,
-            lambda: keys.resolve(sources.records(reused=True, judge_layout=True), catalogs),
+            lambda: keys.resolve(sources.records(reused=True, judge_layout=True), catalogs, reused=True),
             lambda: _write_catalogs(release, catalogs),
             lambda: release.replace(CALENDAR, calendar(sources.staging)).read(),
             lambda: release.replace(REFUSED_SHEETS, sources.irregular_sheets()),
@@ -173,7 +173,9 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
     store, star = stored_star(spark, target), read_star(spark, target)
     restated = in_month("fecha_corte", month)
     resolved, first_key = together(
-        spark, lambda: keys.resolve(records.where(restated), star.catalogs), lambda: _unused_keys(star.facts)
+        spark,
+        lambda: keys.resolve(records.where(restated), star.catalogs, reused=True),
+        lambda: _unused_keys(star.facts),
     )
     dates = stack(store.read(CALENDAR).selectExpr("fecha AS fecha_corte"), keys.usable_dates(records.where(restated)))
     other_rejects = store.read(REJECTS).where(~restated | F.isnull("fecha_corte"))
