@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerstar").setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master), args)
+        args.run(build_session(args.master) if args.needs_spark else None, args)
     except UsageError as mistake:
         parser.error(str(mistake))
     except CheckFailed as failure:

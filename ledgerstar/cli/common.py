@@ -18,10 +18,12 @@ class UsageError(ValueError):
     """The arguments do not make sense together."""
 
 
-def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+def add_command(
+    commands, name: str, run: Callable[[SparkSession, Namespace], None], needs_spark: bool = True
+) -> ArgumentParser:
     """Add a sub-command that calls ``run`` and is described by its docstring."""
     command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-    command.set_defaults(run=run)
+    command.set_defaults(run=run, needs_spark=needs_spark)
     return command
 
 

@@ -22,7 +22,7 @@ PLANS = {
 _PLAN_OPTIONS = ("target", "month", "year", "text", "database")
 
 
-def run_plans(spark: SparkSession, args: Namespace) -> None:
+def run_plans(spark: SparkSession | None, args: Namespace) -> None:
     """List the jobs and reports, or describe one."""
     if args.name:
         print(inspect.getdoc(PLANS[args.name]))
@@ -68,7 +68,7 @@ def run_leftovers(spark: SparkSession, args: Namespace) -> None:
 
 def add_commands(commands) -> None:
     """Add this module's commands to the parser."""
-    command = add_command(commands, "plans", run_plans)
+    command = add_command(commands, "plans", run_plans, needs_spark=False)
     command.add_argument("name", nargs="?", choices=PLANS, metavar="name")
 
     command = add_command(commands, "plan", run_plan)

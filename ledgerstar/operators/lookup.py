@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.runtime.scratch import materialize
-from ledgerstar.runtime.sizes import fits_broadcast
+from ledgerstar.runtime.sizes import fits_broadcast, fits_hash_join
 
 # How many ways a key is split when the table is too large to broadcast. Adaptive execution
 # splits further any partition that is still skewed.
@@ -46,8 +46,10 @@ def lookup(
     else:
         spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
         rows = rows.withColumn("_salt", F.pmod(spread, F.lit(SALTS)).cast("int"))
-        # Spark's estimate ignores the copies, so without the hint it might broadcast them after all.
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+        # A hash join saves sorting the rows. Spark's estimate ignores the copies, so without a hint it
+        # might broadcast them after all.
+        strategy = "shuffle_hash" if fits_hash_join(table, SALTS) else "merge"
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint(strategy)
         keys.append("_salt")
     if not null_safe and where is None:
         return rows.join(table, keys, how).drop("_salt")

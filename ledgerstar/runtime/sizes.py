@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 _SMALLEST_SPLIT = 4 * 2**20
 # Less stored data than this is not worth a task of its own.
 _SMALLEST_TASK = 2**19
+# The most stored data that one task is asked to hold in a hash table, where it takes several times as much.
+_LARGEST_HASH_TABLE = 16 * 2**20
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -26,6 +28,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(table) <= limit
 
 
+def fits_hash_join(table: DataFrame, copies: int) -> bool:
+    """Whether a task can hold its share of ``copies`` of ``table`` in memory after a shuffle."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return estimated_bytes(table) * copies <= _LARGEST_HASH_TABLE * partitions
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan by its unique ``key`` if it has so few splits that most cores would sit idle.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +11,31 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.dates import load_time
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
+from ledgerstar.runtime.sizes import fits_broadcast
 from ledgerstar.search import documents
 from ledgerstar.search.documents import BANK_DOCUMENTS, FACT_DOCUMENTS, LOAN_DOCUMENTS, PLACE_DOCUMENTS
 from ledgerstar.sinks.store import Store, Table
 from ledgerstar.sinks.throughput import Throughput
 from ledgerstar.sources import loan_csv
-from ledgerstar.warehouse.star import Star
+from ledgerstar.warehouse.star import FACTS, Star, by_month
 
 log = logging.getLogger(__name__)
 
 COMPLETED_FILES = Table("completed_files", "archivo string, lineas bigint, completado timestamp_ntz")
 
 
+def _documents_by_month(star: Star) -> DataFrame:
+    """Fact documents arranged for writing, with as little shuffled as possible."""
+    if not all(map(fits_broadcast, star.catalogs)):
+        return documents.fact_documents(star).hint("rebalance", FACT_DOCUMENTS.partition)
+    # Broadcast joins keep the facts' arrangement, and facts are a third of the size of their documents.
+    stored_by_month = FACTS.partition in star.facts.columns
+    return documents.fact_documents(star if stored_by_month else replace(star, facts=by_month(star.facts)))
+
+
 def index_facts(star: Star, store: Store) -> Throughput:
     """Upsert a document per fact. Orphan facts count as failures."""
-    rows = documents.fact_documents(star).hint("rebalance", FACT_DOCUMENTS.partition)
+    rows = _documents_by_month(star)
     with store.publish() as release:
         read, written = together(store.spark, star.facts.count, lambda: release.upsert(FACT_DOCUMENTS, rows).rows)
     return Throughput(read, written, read - written)

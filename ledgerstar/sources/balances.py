@@ -32,20 +32,20 @@ class BalanceSources:
         names = ("staging_deposits", "loan_sheet_rows", "loan_csv_lines")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
-    def loans(self, reused: bool = False, judge_layout: bool = False) -> DataFrame:
+    def loans(self, reused: bool = False, mark_irregular: bool = False) -> DataFrame:
         """Raw loan records. If they are to be ``reused``, their text is parsed once into a scratch table.
 
-        With ``judge_layout``, ``hoja_irregular`` is true for those from sheets without the standard layout.
+        With ``mark_irregular``, ``hoja_irregular`` is true for those from sheets without the standard layout.
         """
         loans = all_loans(
-            sheets.loan_records(self.sheet_rows, self.sheet_years, judge_layout=judge_layout),
+            sheets.loan_records(self.sheet_rows, self.sheet_years, mark_irregular=mark_irregular),
             loan_csv.well_formed(loan_csv.parse_lines(self.csv_lines)),
         )
         return materialize(loans, "loans") if reused else loans
 
-    def records(self, reused: bool = False, judge_layout: bool = False) -> DataFrame:
+    def records(self, reused: bool = False, mark_irregular: bool = False) -> DataFrame:
         """Raw records of all three sources; the options are those of ``loans``."""
-        return stack(from_deposits(self.staging), self.loans(reused, judge_layout))
+        return stack(from_deposits(self.staging), self.loans(reused, mark_irregular))
 
     def records_of(self, month: str) -> DataFrame:
         """The raw records of one ``yyyy-MM`` month, picked out once into a scratch table."""

@@ -159,18 +159,18 @@ def loan_records(
     rows: DataFrame,
     years: Iterable[int] = LOAN_YEARS,
     read_date: Callable[[Column], Column] = parse_date_ignoring_time,
-    judge_layout: bool = False,
+    mark_irregular: bool = False,
 ) -> DataFrame:
     """Typed loan records, with the segment that the sheet's name stands for. Text stays as written.
 
-    With ``judge_layout``, the column ``hoja_irregular`` marks those from sheets without the standard layout.
+    With ``mark_irregular``, the column ``hoja_irregular`` marks those from sheets without the standard layout.
     """
-    judged = {"hoja_irregular": _layout_verdict() != "OK"} if judge_layout else {}
-    per_sheet = {"anio_archivo": book_year(), "segmento": _segment(), **judged}
+    marked = {"hoja_irregular": _layout_verdict() != "OK"} if mark_irregular else {}
+    per_sheet = {"anio_archivo": book_year(), "segmento": _segment(), **marked}
     records = sheet_records(loan_sheets(rows, years), LOAN_HEADINGS, **per_sheet)
     typed = records.withColumns({"fecha_corte": read_date(F.col("fecha_corte")), **_typed_amounts()})
     described = ("fila", "anio_archivo", "fecha_corte", "entidad", "provincia", "canton", "segmento")
-    return typed.selectExpr(*SHEET, *described, *LOAN_AMOUNTS, *judged)
+    return typed.selectExpr(*SHEET, *described, *LOAN_AMOUNTS, *marked)
 
 
 def deposit_records(rows: DataFrame) -> DataFrame:
@@ -209,5 +209,5 @@ def layout_report(rows: DataFrame) -> DataFrame:
         .agg(F.count_if(is_record).alias("registros"))
         .join(headers, list(SHEET), "left")
     )
-    judged = sheets.withColumns({"faltantes": _missing_headings(), "resultado": _layout_verdict()})
-    return judged.select(*SHEET, "fila_cabecera", "faltantes", "registros", "resultado")
+    marked = sheets.withColumns({"faltantes": _missing_headings(), "resultado": _layout_verdict()})
+    return marked.select(*SHEET, "fila_cabecera", "faltantes", "registros", "resultado")

@@ -28,6 +28,7 @@ from ledgerstar.warehouse.star import (
     calendar,
     read_star,
     stored_star,
+    with_month,
 )
 
 log = logging.getLogger(__name__)
@@ -56,10 +57,12 @@ class LoadReport:
         return self.written + self.rejected
 
 
-def _stamped(facts: DataFrame, first_key: int = 1) -> DataFrame:
+def _new_facts(resolved: DataFrame, first_key: int = 1) -> DataFrame:
     """Facts ready to store. Keys are drawn in the writing task itself, so a retry cannot repeat one."""
+    # Gathered by month for the sake of large files, and before the derived measures widen the rows.
+    arranged = resolved.withColumn("mes", F.trunc("fecha_corte", "month")).hint("rebalance", "mes")
     stamps = {"saldo_sk": F.monotonically_increasing_id() + first_key, "fecha_carga": load_time()}
-    return FACTS.cast(by_month(facts).withColumns(stamps))
+    return FACTS.cast(with_month(keys.facts(arranged)).withColumns(stamps))
 
 
 def _write_catalogs(release: Release, catalogs: Catalogs[DataFrame]) -> dict[str, DataFrame]:
@@ -76,7 +79,7 @@ def _write_facts(release: Release, resolved: DataFrame) -> list[Written]:
     """Replace the facts and the rejects."""
     return together(
         release.spark,
-        lambda: release.replace(FACTS, _stamped(keys.facts(resolved))),
+        lambda: release.replace(FACTS, _new_facts(resolved)),
         lambda: release.replace(REJECTS, keys.rejects(resolved)),
     )
 
@@ -126,7 +129,7 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
     with Store(spark, target).publish() as release:
         resolved, dimensions, dates, refused = together(
             spark,
-            lambda: keys.resolve(sources.records(reused=True, judge_layout=True), catalogs, reused=True),
+            lambda: keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs, reused=True),
             lambda: _write_catalogs(release, catalogs),
             lambda: release.replace(CALENDAR, calendar(sources.staging)).read(),
             lambda: release.replace(REFUSED_SHEETS, sources.irregular_sheets()),
@@ -183,7 +186,7 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
         release.drop_partitions(FACTS, lambda stored_month: stored_month == month)
         facts, rejects, _ = together(
             spark,
-            lambda: release.append(FACTS, _stamped(keys.facts(resolved), first_key)),
+            lambda: release.append(FACTS, _new_facts(resolved, first_key)),
             lambda: release.replace(REJECTS, stack(other_rejects, keys.rejects(resolved)), new=F.count_if(restated)),
             lambda: release.replace(CALENDAR, calendar(dates)),
         )

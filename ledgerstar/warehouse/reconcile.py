@@ -84,7 +84,7 @@ def differing_routes(sources: BalanceSources, catalogs: Catalogs[DataFrame]) ->
 
     The routes differ only in what they take in, so each record is keyed once and counted for both.
     """
-    resolved = keys.resolve(sources.records(reused=True, judge_layout=True), catalogs)
+    resolved = keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs)
     mirrored = "en_calendario AND hoja_irregular IS NOT TRUE AS en_espejo"
     return (
         keys.facts(keys.with_calendar_flag(resolved, sources.staging), mirrored)

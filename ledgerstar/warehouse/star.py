@@ -81,10 +81,15 @@ def stored_star(spark: SparkSession, target: str) -> Store:
     return store
 
 
+def with_month(facts: DataFrame) -> DataFrame:
+    """Add the month under which each fact is stored."""
+    month = F.when(is_date_key("tiempo_sk"), period_fields("tiempo_sk")[FACTS.partition])
+    return facts.withColumn(FACTS.partition, month)
+
+
 def by_month(facts: DataFrame) -> DataFrame:
     """Arrange facts for writing: few files per month, with a large month split over many tasks."""
-    month = F.when(is_date_key("tiempo_sk"), period_fields("tiempo_sk")[FACTS.partition])
-    return facts.withColumn(FACTS.partition, month).hint("rebalance", FACTS.partition)
+    return with_month(facts).hint("rebalance", FACTS.partition)
 
 
 def calendar(dated: DataFrame) -> DataFrame:

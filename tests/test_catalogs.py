@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerstar.catalogs import entity, geography, product, publish
+from ledgerstar.catalogs import entity, product, publish
 from ledgerstar.catalogs.tables import CATALOG_TABLES
 from ledgerstar.plans import catalogs
 from ledgerstar.sinks.store import Store

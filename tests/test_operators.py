@@ -37,6 +37,14 @@ def test_a_salted_lookup_splits_the_hot_key(spark, large_data_plans, spread_by):
     assert largest_task < 6000 / 10
 
 
+@pytest.mark.parametrize("size, join", [(10**5, "ShuffledHashJoin"), (10**6, "SortMergeJoin")])
+def test_a_table_too_large_for_the_tasks_is_merged(spark, large_data_plans, size, join):
+    table = spark.range(size).selectExpr("id AS key", "-id AS value").where("key < 400")
+    found = lookup(skewed(spark), table, "key")
+    assert join in physical_plan(found)
+    assert rows(found) == rows(skewed(spark).join(table, "key", "left"))
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
     few_keys = spark.range(10**7).selectExpr("id % 3 AS key").distinct()
     assert not fits_broadcast(few_keys)

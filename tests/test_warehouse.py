@@ -5,7 +5,7 @@ from ledgerstar.analytics.cube import cube
 from ledgerstar.analytics.views import publish_views
 from ledgerstar.catalogs.tables import read_catalogs
 from ledgerstar.operators.checks import CheckFailed
-from ledgerstar.plans import catalogs_sql, warehouse_sql
+from ledgerstar.plans import catalogs_sql, ingest, ingest_sql, warehouse_sql
 from ledgerstar.sinks.audit import AUDIT_LOG
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
@@ -93,6 +93,13 @@ def test_new_keys_go_below_when_there_is_no_room_above(spark, sources, store, aw
     assert len(set(rows(store.read(FACTS), "saldo_sk"))) == store.read(FACTS).count()
 
 
+def test_documents_of_a_stored_star_equal_those_of_its_tables(spark, store, awkward_dir):
+    load.adopt_star(read_star(spark, str(awkward_dir)), store.folder.root)
+    for _ in range(2):
+        documents = ingest.fact_index_load(spark, store.folder.root, store.folder.path("documents"))
+        assert_matches_sql(documents, duck(awkward_dir), ingest_sql.FACT_INDEX_LOAD)
+
+
 def test_every_fact_is_in_the_cube_or_an_orphan(spark, awkward_dir):
     star = read_star(spark, str(awkward_dir))
     assert sorted(rows(cube(star), "saldo_sk") + rows(validate.orphans(star), "saldo_sk")) == sorted(
