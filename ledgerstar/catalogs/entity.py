@@ -196,12 +196,21 @@ def current_versions(catalog: DataFrame, *columns: str) -> DataFrame:
 
 
 def version_history(catalog: DataFrame) -> DataFrame:
-    """The versions of every bank that has several, with what is wrong with their validity (``falla``)."""
-    bank = Window.partitionBy("cod_entidad")
-    days_to_next = F.datediff(F.lead(START).over(bank.orderBy("version", "entidad_sk")), END)
+    """The versions of every bank that has several, with what is wrong with their validity (``falla``).
+
+    A row is compared with the next higher version number. The window sees only a bank's distinct numbers.
+    """
+    numbers, bank = ["cod_entidad", "version"], Window.partitionBy("cod_entidad")
+    successors = (
+        catalog.groupBy(*numbers)
+        .agg(F.min(START).alias("_start"), F.count("*").alias("_rows"))
+        .withColumns({"_next": F.lead("_start").over(bank.orderBy("version")), "_rows": F.sum("_rows").over(bank)})
+        .where("_rows > 1")
+    )
+    days_to_next = F.datediff("_next", END)
     fault = F.when(F.col(END) < F.col(START), "empty").when(days_to_next <= 0, "overlap").when(days_to_next > 1, "gap")
     return (
-        catalog.withColumns({"es_vigente": is_one("es_vigente"), "falla": fault, "_n": F.count("*").over(bank)})
-        .where("_n > 1")
-        .select("cod_entidad", "version", "nombre_entidad", "estado_entidad", START, END, "es_vigente", "falla")
+        catalog.join(successors, numbers)
+        .withColumns({"es_vigente": is_one("es_vigente"), "falla": fault})
+        .select(*numbers, "nombre_entidad", "estado_entidad", START, END, "es_vigente", "falla")
     )

@@ -6,10 +6,10 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.catalogs.tables import CATALOG_TABLES, Catalogs
+from ledgerstar.catalogs.tables import Catalogs, read_catalogs
 from ledgerstar.cli.common import UsageError, add_command, database, emit, emit_checks
 from ledgerstar.search import index
-from ledgerstar.sinks.audit import AUDIT_LOG
+from ledgerstar.sinks.audit import AUDIT_LOG, failure_logged
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources import loan_csv, sheets
 from ledgerstar.sources.balances import BalanceSources
@@ -29,10 +29,11 @@ def _closed_years(args: Namespace) -> tuple[int, ...]:
     return tuple(range(args.first_year, args.current_year))
 
 
-def _table(spark: SparkSession, args: Namespace, name: str, option: str) -> DataFrame:
-    if args.data_dir is None:
-        raise UsageError(f"give a data folder that holds {name}, or {option}")
-    return read_table(spark, args.data_dir, name)
+def _require_inputs(args: Namespace) -> None:
+    needed = ["staging_db", "delivery", "extracts"] + ([] if args.month else ["catalog_db"])
+    missing = [f"--{option.replace('_', '-')}" for option in needed if not getattr(args, option)]
+    if missing and args.data_dir is None:
+        raise UsageError(f"give a data folder, or {' and '.join(missing)}")
 
 
 def _sources(spark: SparkSession, args: Namespace) -> BalanceSources:
@@ -41,49 +42,56 @@ def _sources(spark: SparkSession, args: Namespace) -> BalanceSources:
     if args.staging_db:
         staging = relational.extract_staging(spark, database(args.staging_db, args))
     else:
-        staging = _table(spark, args, "staging_deposits", "--staging-db")
+        staging = read_table(spark, args.data_dir, "staging_deposits")
     if args.delivery:
         sheet_rows = read_delivery(spark, args.delivery, years, deposits=False).rows
     else:
-        sheet_rows = _table(spark, args, "loan_sheet_rows", "--delivery")
+        sheet_rows = read_table(spark, args.data_dir, "loan_sheet_rows")
     if args.extracts:
         csv_lines = loan_csv.read_lines(spark, args.extracts)
     else:
-        csv_lines = _table(spark, args, "loan_csv_lines", "--extracts")
+        csv_lines = read_table(spark, args.data_dir, "loan_csv_lines")
     return BalanceSources(staging, sheet_rows, csv_lines, years)
 
 
 def _catalogs(spark: SparkSession, args: Namespace) -> Catalogs[DataFrame]:
     if args.catalog_db:
         return relational.extract_catalogs(spark, database(args.catalog_db, args))
-    return CATALOG_TABLES.map(lambda table: _table(spark, args, table.name, "--catalog-db"))
+    return read_catalogs(spark, args.data_dir)
 
 
 def run_prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a delivery of workbooks into the staging table, the loan extract and three catalogs."""
-    prepare_sources(spark, args.delivery, args.target, _closed_years(args), args.current_year)
     store = Store(spark, args.target)
-    if args.staging_db:
-        relational.export_staging(store.read(STAGED_DEPOSITS), database(args.staging_db, args))
-    if args.catalog_db:
-        relational.export_catalogs(store, database(args.catalog_db, args))
+    with failure_logged(store, "extraccion"):
+        prepare_sources(spark, args.delivery, args.target, _closed_years(args), args.current_year)
+        if args.staging_db:
+            relational.export_staging(store.read(STAGED_DEPOSITS), database(args.staging_db, args))
+        if args.catalog_db:
+            relational.export_catalogs(store, database(args.catalog_db, args))
     emit(measure_sources(store), args)
 
 
 def run_build(spark: SparkSession, args: Namespace) -> None:
     """Prepare, load and check a warehouse from a delivery of workbooks."""
-    build_warehouse(spark, args.delivery, args.target, closed_years=_closed_years(args), current_year=args.current_year)
-    emit(Store(spark, args.target).read(AUDIT_LOG).orderBy("id_ejecucion", ascending=False), args)
+    store, years = Store(spark, args.target), _closed_years(args)
+    with failure_logged(store, "construccion"):
+        build_warehouse(spark, args.delivery, args.target, closed_years=years, current_year=args.current_year)
+    emit(store.read(AUDIT_LOG).orderBy("id_ejecucion", ascending=False), args)
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load the star, its mirror or one month of it from tables, databases and files."""
-    sources = _sources(spark, args)
-    if args.month:
-        print(load.reload_month(sources.records_of(args.month), args.target, args.month))
-    else:
-        route = load.load_mirror if args.mirror else load.load_warehouse
-        print(route(sources, _catalogs(spark, args), args.target))
+    _require_inputs(args)
+    process = load.MONTH_RELOAD if args.month else load.MIRROR_LOAD if args.mirror else load.STAR_LOAD
+    with failure_logged(Store(spark, args.target), process):
+        sources = _sources(spark, args)
+        if args.month:
+            report = load.reload_month(sources.records_of(args.month), args.target, args.month)
+        else:
+            route = load.load_mirror if args.mirror else load.load_warehouse
+            report = route(sources, _catalogs(spark, args), args.target)
+    print(report)
 
 
 def run_validate(spark: SparkSession, args: Namespace) -> None:

@@ -194,10 +194,13 @@ ENTITY_VERSION_HISTORY = """
 SELECT cod_entidad, version, nombre_entidad, estado_entidad, fecha_inicio_vig, fecha_fin_vig,
        es_vigente = 1 AS es_vigente,
        CASE WHEN fecha_fin_vig < fecha_inicio_vig THEN 'empty'
-            WHEN lead(fecha_inicio_vig) OVER w <= fecha_fin_vig THEN 'overlap'
-            WHEN lead(fecha_inicio_vig) OVER w > fecha_fin_vig + 1 THEN 'gap' END AS falla
-FROM cat_entity WHERE cod_entidad IN (SELECT cod_entidad FROM cat_entity GROUP BY ALL HAVING count(*) > 1)
-WINDOW w AS (PARTITION BY cod_entidad ORDER BY version, entidad_sk)"""
+            WHEN next_start <= fecha_fin_vig THEN 'overlap'
+            WHEN next_start > fecha_fin_vig + 1 THEN 'gap' END AS falla
+FROM (
+    SELECT *, (SELECT first(n.fecha_inicio_vig ORDER BY n.version, n.fecha_inicio_vig) FROM cat_entity n
+               WHERE n.cod_entidad = c.cod_entidad AND n.version > c.version) AS next_start
+    FROM cat_entity c
+) WHERE cod_entidad IN (SELECT cod_entidad FROM cat_entity GROUP BY ALL HAVING count(*) > 1)"""
 
 LOAN_REGION_ENRICH = f"""{_RECORDS}
 SELECT cod_fuente, fecha_corte, cod_entidad, r.provincia, r.canton, cod_geografia, cod_producto, saldo_total,

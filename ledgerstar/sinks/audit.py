@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from ledgerstar.functions.dates import local_now
 from ledgerstar.operators.frames import literal_rows
-from ledgerstar.sinks.store import Release, Table
+from ledgerstar.sinks.store import Release, Store, Table
 from ledgerstar.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 AUDIT_LOG = Table("audit_log", SCHEMAS["audit_log"])
 
 
@@ -17,12 +22,13 @@ AUDIT_LOG = Table("audit_log", SCHEMAS["audit_log"])
 class AuditEntry:
     """What a run read from one source and wrote to one target, in the log's own columns."""
 
-    fuente: str
-    objeto_destino: str
-    filas_leidas: int
-    filas_escritas: int
+    fuente: str | None = None
+    objeto_destino: str | None = None
+    filas_leidas: int | None = None
+    filas_escritas: int | None = None
     filas_rechazadas: int = 0
     mensaje: str | None = None
+    estado: str = "OK"
 
 
 class Run:
@@ -35,9 +41,24 @@ class Run:
     def log(self, release: Release, *entries: AuditEntry) -> None:
         """Append ``entries``. Their ids are taken now, not at the start, so they rise in publishing order."""
         first_id = time.time_ns() // 1_000
-        common = {"proceso": self.process, "estado": "OK", "inicio": self.started.isoformat()}
+        common = {"proceso": self.process, "inicio": self.started.isoformat()}
         rows = [
             {"id_ejecucion": first_id + offset, "fin": local_now().isoformat(), **common, **asdict(entry)}
             for offset, entry in enumerate(entries)
         ]
         release.append(AUDIT_LOG, literal_rows(release.spark, AUDIT_LOG.columns, rows))
+
+
+@contextmanager
+def failure_logged(store: Store, process: str) -> Iterator[None]:
+    """Append a FALLO row if the block raises. A failed load publishes nothing, not even its own audit row."""
+    run = Run(process)
+    try:
+        yield
+    except Exception as failure:
+        try:
+            with store.publish() as release:
+                run.log(release, AuditEntry(estado="FALLO", mensaje=f"{type(failure).__name__}: {failure}"))
+        except Exception:
+            log.exception("the failure of %s could not be logged at %s", process, store.folder.root)
+        raise

@@ -38,6 +38,8 @@ REFUSED_SHEETS = Table(
     "ruta string, hoja string, fila_cabecera bigint, faltantes array<string>, registros bigint, resultado string",
 )
 
+# How the three loads, and the sources that they read together, appear in the audit log.
+STAR_LOAD, MIRROR_LOAD, MONTH_RELOAD = "carga_almacen", "carga_espejo", "recarga_mes"
 ALL_SOURCES = "TODAS"
 
 # Room for the keys of one load: each of up to 2**20 write tasks numbers its own block of 2**33.
@@ -98,7 +100,7 @@ def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) ->
 
     Dimensions, facts, rejects and the audit row appear together, and only if every fact key resolves.
     """
-    run, spark = Run("carga_almacen"), records.sparkSession
+    run, spark = Run(STAR_LOAD), records.sparkSession
     with Store(spark, target).publish() as release:
         resolved, dimensions = together(
             spark, lambda: keys.resolve(records, catalogs, reused=True), lambda: _write_catalogs(release, catalogs)
@@ -125,7 +127,7 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
     It takes only the loan sheets that have the standard layout, listing the others, and knows only the
     dates on which deposits were reported. All six dimensions are written before the facts.
     """
-    run, spark = Run("carga_espejo"), sources.staging.sparkSession
+    run, spark = Run(MIRROR_LOAD), sources.staging.sparkSession
     with Store(spark, target).publish() as release:
         resolved, dimensions, dates, refused = together(
             spark,
@@ -172,7 +174,7 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
 
     They are keyed against the star's own dimensions. The files and keys of other months stay as they are.
     """
-    run, spark = Run("recarga_mes"), records.sparkSession
+    run, spark = Run(MONTH_RELOAD), records.sparkSession
     store, star = stored_star(spark, target), read_star(spark, target)
     restated = in_month("fecha_corte", month)
     resolved, first_key = together(

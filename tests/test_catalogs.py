@@ -1,3 +1,4 @@
+import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
@@ -53,6 +54,16 @@ def test_coverage_limits(spark):
     ]
 
 
+def test_a_repeated_version_is_compared_with_the_next_number_only(spark):
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    history = [(1, 1, january, dt.date(2024, 2, 29)), (2, 1, january, dt.date(2024, 2, 1)), (3, 5, march, dt.date.max)]
+    columns = "entidad_sk int, version int, fecha_inicio_vig date, fecha_fin_vig date"
+    catalog = spark.createDataFrame(history, columns).selectExpr(
+        "*", "'A' AS cod_entidad", "string(entidad_sk) AS nombre_entidad", "'' AS estado_entidad", "0 AS es_vigente"
+    )
+    assert rows(entity.version_history(catalog), "nombre_entidad", "falla") == [("1", None), ("2", "gap"), ("3", None)]
+
+
 def test_loans_come_first_where_product_positions_meet(spark):
     summary = [(f"CRED_{n}", "COL", f"{n:03}", None) for n in range(1, 102)] + [("DEP_A", "CAP", "A", " 21 ")]
     columns = "cod_producto string, cod_operacion string, producto string, cuenta_origen string"

@@ -2,6 +2,7 @@ import json
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerstar.cli import main
 from ledgerstar.cli.feed import REPORTS
@@ -78,6 +79,15 @@ def test_missing_inputs_are_refused(run, built, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_failed_load_shows_in_the_audit_flow(run, tmp_path):
+    with pytest.raises(AnalysisException):
+        run("load", tmp_path / "no such folder", tmp_path / "star")
+    assert [line.split()[0] for line in run("tables", tmp_path / "star").splitlines()] == ["audit_log"]
+    run("follow", "audit", tmp_path / "star", tmp_path / "runs", tmp_path / "progress", "--until-caught-up")
+    query = "SELECT proceso, salud FROM rated_runs WHERE mensaje LIKE '%PATH_NOT_FOUND%'"
+    assert "|carga_almacen|ERROR|" in run("sql", tmp_path / "runs", query)
+
+
 def test_loading_and_reloading(run, data_root, built, tmp_path):
     assert "written=" in run("load", data_root / "sf0.001", tmp_path)
     assert run("leftovers", tmp_path) == ""
