@@ -128,7 +128,10 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
     dates on which deposits were reported. All six dimensions are written before the facts.
     """
     run, spark = Run(MIRROR_LOAD), sources.staging.sparkSession
-    with Store(spark, target).publish() as release:
+    store = Store(spark, target)
+    if store.latest().holds(FACTS) and not store.latest().holds(REFUSED_SHEETS):
+        raise CheckFailed(f"{target} holds a main star; the mirror needs a target of its own")
+    with store.publish() as release:
         resolved, dimensions, dates, refused = together(
             spark,
             lambda: keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs, reused=True),

@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,26 @@ def as_if_large(spark):
             spark.conf.set(key, value)
 
 
+@contextlib.contextmanager
+def running(spark, plans, data_dir):
+    """The future result of each plan, as an Arrow table. On little data one leaves most cores idle, so four run."""
+
+    def run(plan):
+        return plan(spark, str(data_dir)).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {plan: pool.submit(run, plan) for plan in plans}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request, parameter: str) -> list:
+    """For a parametrised fixture: the values of ``parameter`` in the selected tests that will use it."""
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    return [case[parameter] for case in cases if case.get(request.fixturename) == request.param]
+
+
 def duck(data_dir) -> duckdb.DuckDBPyConnection:
     """A connection with a view on each input table in ``data_dir``."""
     connection = duckdb.connect()

@@ -60,6 +60,8 @@ def test_stored_stars_differ_as_their_routes_do(spark, sources, catalogs, awkwar
     main, mirror = (Store(spark, str(tmp_path / name)) for name in ("main", "mirror"))
     load.load_warehouse(sources, catalogs, main.folder.root)
     load.load_mirror(sources, catalogs, mirror.folder.root)
+    with pytest.raises(CheckFailed, match="target of its own"):
+        load.load_mirror(sources, catalogs, main.folder.root)
     differing = reconcile.differing_facts(main, mirror)
     assert differing.count() > 0
     assert_matches_sql(differing, duck(awkward_dir), warehouse_sql.MIRROR_ROW_DIFF)
