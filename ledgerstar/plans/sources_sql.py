@@ -12,10 +12,10 @@ _HEADINGS = ["FECHA", "ENTIDAD", "PROVINCIA", "CANTON", *_AMOUNTS.values()]
 _PLAIN_SEGMENTS = "CONSUMO|EDUCATIVO|MICROCREDITO|PRODUCTIVO|INMOBILIARIO"
 
 _HEADERS = f"""
-SELECT ruta, hoja, fila AS fila_cabecera, titles
+SELECT ruta, hoja, min(fila) AS fila_cabecera, arg_min(titles, fila) AS titles
 FROM (SELECT *, [upper({strip("c")}) FOR c IN celdas] AS titles FROM loan_sheet_rows)
 WHERE list_contains(titles, 'FECHA')
-QUALIFY fila = min(fila) OVER (PARTITION BY ruta, hoja)"""
+GROUP BY ruta, hoja"""
 
 
 def _cell(heading: str) -> str:
