@@ -62,14 +62,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Create a small file that appears whole or not at all. False if it exists already."""
-        draft = self.reserve("_draft-")
-        stream = self._fs.create(self._at(draft), False)
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Create a small file that appears whole or not at all. False if it exists already."""
+        draft = self.reserve("_draft-")
+        self.write(draft, text.encode())
         if self.rename(draft, name):
             return True
         self.discard(draft)
