@@ -26,7 +26,9 @@ TOXIC_FROM = 0.5
 # Up to about this many words, length hardly dilutes a term; beyond, it does so by the square root.
 _TYPICAL_WORDS = 200
 _FITTING_STEPS = 400
-_SHRINKAGE = 0.01
+_SHRINKAGE = 0.1
+# A word that gets this share of the usual weight has proved itself a term.
+_PROVEN_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,18 @@ def _fit(sample: pa.Table, start: np.ndarray, bias: float) -> tuple[np.ndarray,
     return values[:-1].round(4), round(float(values[-1]), 4)
 
 
+def _weigh(sample: pa.Table, start: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+    """Fit twice. The first fit gives a term that always had company in the examples too little to count alone,
+    so every proven term starts the second at the usual weight.
+    """
+    first, bias = _fit(sample, start, bias)
+    met = first[sample["found"].combine_chunks().flatten().field("term").to_numpy()]
+    if not met.any():
+        return first, bias
+    usual = np.average(met, weights=met)
+    return _fit(sample, np.where((start == 0) & (first >= _PROVEN_SHARE * usual), usual, start), bias)
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
@@ -128,7 +142,7 @@ def learn_lexicon(
         return {"found": [list(factors.items()) for factors in _evidence(texts, matcher)]}
 
     sample = annotate(examples, match, "found array<struct<term: int, factor: double>>").drop("text").toArrow()
-    fitted, bias = _fit(sample, np.array(list(weights.values())), start.bias)
+    fitted, bias = _weigh(sample, np.array(list(weights.values())), start.bias)
     return Lexicon({term: weight for term, weight in zip(weights, fitted.tolist()) if weight}, start.exceptions, bias)
 
 
