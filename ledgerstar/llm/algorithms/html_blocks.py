@@ -22,15 +22,17 @@ _BLOCKS = _FURNITURE | _ENDED_BY_SIBLING | _CONTAINERS | _PARAGRAPHS
 # Words in a class, id or role that mark an element as something other than the article.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter
+    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
     notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
 # Classes that describe a layout or a topic, such as "has-sidebar", say nothing about the element itself.
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 UNMARKED, MAIN, ARTICLE = range(3)
+CONTENT, HEADER, FURNITURE = range(3)
 
 
 class Place(NamedTuple):
@@ -39,7 +41,7 @@ class Place(NamedTuple):
     tag: str = ""
     slot: int = 0
     mark: int = UNMARKED
-    is_furniture: bool = False
+    zone: int = CONTENT
     is_headline: bool = False
     is_unseen: bool = False
 
@@ -55,29 +57,31 @@ class Block:
 
 
 @lru_cache(maxsize=4096)
-def _names_furniture(names: str) -> bool:
-    return any(part.lower() in _FURNITURE_WORDS for part in _NAME_PARTS.findall(_DESCRIPTIVE_CLASS.sub("", names)))
+def _zone(names: str) -> int:
+    parts = {part.lower() for part in _NAME_PARTS.findall(_DESCRIPTIVE_CLASS.sub("", names))}
+    return FURNITURE if parts & _FURNITURE_WORDS else HEADER if "header" in parts else CONTENT
 
 
 def _enter(parent: Place, tag: str, attributes: dict[str, str]) -> Place:
-    is_unseen, is_named, slot_name = parent.is_unseen or tag in _UNSEEN, False, tag
+    is_unseen, slot_name = parent.is_unseen or tag in _UNSEEN, tag
+    zone = HEADER if tag == "header" else FURNITURE if tag in _FURNITURE else CONTENT
     mark = ARTICLE if tag == "article" else MAIN if tag == "main" else UNMARKED
     if attributes:
         classes, role, style = (attributes.get(name) or "" for name in ("class", "role", "style"))
         is_unseen = is_unseen or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(style))
         # The id of a heading is usually made from its words.
         own_id = "" if tag in _PARAGRAPHS and tag != "p" else attributes.get("id") or ""
-        is_named = tag not in ("html", "body", "main") and _names_furniture(f"{classes} {role} {own_id}")
+        if tag not in ("html", "body", "main"):
+            zone = max(zone, _zone(f"{classes} {role} {own_id}"))
         mark = ARTICLE if attributes.get("itemprop") == "articleBody" else mark or MAIN * (role == "main")
-        slot_name = " ".join([tag, *_NAME_PARTS.findall(classes or own_id)])
+        slot_name = " ".join([tag, *(classes.split() or _NAME_PARTS.findall(own_id))])
     if tag not in _BLOCKS:
-        return Place(tag, *parent[1:-1], is_unseen or is_named)
-    is_headline = tag == "h1" and parent.mark != UNMARKED
+        return Place(tag, *parent[1:-1], is_unseen or zone == FURNITURE)
     # Some sites wrap the whole page in a form, and an article's own header holds its headline.
-    is_inside_furniture = parent.is_furniture and mark != MAIN and not is_headline
-    is_furniture = is_inside_furniture or tag in _FURNITURE or (is_named and not is_headline)
+    zone = zone if mark == MAIN else max(zone, parent.zone)
+    is_headline = tag == "h1" and parent.mark != UNMARKED and zone != FURNITURE
     slot = crc32(slot_name.encode(), parent.slot)
-    return Place(tag, slot, max(mark, parent.mark), is_furniture, is_headline, is_unseen)
+    return Place(tag, slot, max(mark, parent.mark), CONTENT if is_headline else zone, is_headline, is_unseen)
 
 
 class _BlockReader(HTMLParser):
@@ -136,6 +140,7 @@ def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded. Broken markup is read as far as it goes."""
     reader = _BlockReader()
     reader.feed(html)
-    reader.close()
+    if not _CUT_OFF_TAG.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks

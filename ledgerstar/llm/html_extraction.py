@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.algorithms.arrays import offsets_of, row_sums, rows_of
-from ledgerstar.llm.algorithms.html_blocks import UNMARKED, Block, read_blocks
+from ledgerstar.llm.algorithms.html_blocks import CONTENT, UNMARKED, Block, read_blocks
 from ledgerstar.llm.algorithms.suffix_array import repeat_spread
 from ledgerstar.llm.algorithms.words import Words
 from ledgerstar.llm.batches import map_runs, stored, whole_text
@@ -52,9 +52,9 @@ class Boilerplate:
 
 def _candidates(blocks: list[Block]) -> list[bool]:
     """Which blocks the markup allows to be the article: those in its best-marked region, or else all but links."""
-    best = max((block.place.mark for block in blocks if not block.place.is_furniture), default=UNMARKED)
+    best = max((block.place.mark for block in blocks if block.place.zone == CONTENT), default=UNMARKED)
     return [
-        not block.place.is_furniture
+        block.place.zone == CONTENT
         and (block.place.mark == best or block.place.is_headline)
         and not (block.is_link and best == UNMARKED)
         for block in blocks
