@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ from ledgerstar.streaming.transactions import (
 )
 from ledgerstar.warehouse.star import read_star
 
+log = logging.getLogger(__name__)
+
 
 def _transaction_flow(spark: SparkSession, data_dir: str, source: str) -> TransactionFlow:
     dictionary = current_dictionary(read_table(spark, data_dir, "cat_entity"))
@@ -95,7 +98,9 @@ def tx_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     they come.
     """
     flow = DeduplicationFlow(spark, scratch_path(spark, "inbox"), *scratch_locations(spark))
-    return replay(flow, _deliveries(spark, data_dir)).read()
+    replay(flow, _deliveries(spark, data_dir))
+    log.info("%s dropped %d repeats", flow.name, flow.repeats_dropped())
+    return flow.read()
 
 
 def tx_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

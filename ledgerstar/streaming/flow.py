@@ -95,9 +95,9 @@ class Flow(ABC):
     def __exit__(self, *failure) -> None:
         self.stop()
 
-    def read(self) -> DataFrame:
-        """The content of the flow's main table."""
-        return self.store.read(self.tables[0])
+    def read(self, table: Table | None = None) -> DataFrame:
+        """The content of one of the flow's tables, by default the main one."""
+        return self.store.read(table or self.tables[0])
 
     def totals(self) -> Throughput:
         """What the flow has done since it was last reset, across restarts."""

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstar.runtime.files import Folder
 
 _WITH_ARRIVAL = ("*", "_metadata.file_modification_time AS entregado")
+# By default Spark never reads a file that is a week older than the newest, and takes a whole backlog as one batch.
+_ANY_AGE = {"maxFileAge": "365000d"}
+_BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 
 class Inbox:
@@ -16,8 +19,8 @@ class Inbox:
 
     Spark does not follow a growing file, so producers roll their output: they write under a name that
     starts with ``_`` and rename it when it is complete. ``path`` may also be an archived table, which is
-    then read where it lies. ``options`` go to Spark's file source, for instance ``maxBytesPerTrigger``
-    to work off a backlog in bounded batches.
+    then read where it lies. A file is read however old it is. ``options`` go to Spark's file source;
+    unless they say otherwise, a backlog is worked off in batches of 64 GiB.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, format: str = "parquet", **options: str):
@@ -25,7 +28,7 @@ class Inbox:
         self.folder = Folder(spark, path)
         self._format = format
         self._source = {"path": self.folder.root, "format": format, "schema": columns, "recursiveFileLookup": True}
-        self._options = options
+        self._options = _ANY_AGE | ({} if "maxFilesPerTrigger" in options else _BOUNDED_BATCHES) | options
         if not self.folder.exists():
             self.folder.make()
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from ledgerstar.sources.tables import SCHEMAS
 from ledgerstar.streaming.flow import Flow
 from ledgerstar.streaming.inbox import Inbox
 
-log = logging.getLogger(__name__)
-
 TRANSACTIONS = Table(
     "transactions",
     f"""{EVENT_COLUMNS}, grupo_tamanio string, perfil_negocio string, alerta string, tags array<string>,
@@ -34,6 +32,8 @@ UNIQUE_TRANSACTIONS = Table(
     """id_tx string, id_linea bigint, recibido timestamp, marca_tiempo timestamp, cod_entidad string,
     monto double, estado string""",
 )
+# A row for each batch that brings an id again, with the number of its lines so far.
+REPEATED_IDS = Table("repeated_ids", "id_tx string, lineas bigint")
 TRAFFIC_WINDOWS = Table(
     "traffic_windows",
     """inicio timestamp, documentos bigint, transacciones bigint, rechazadas bigint, alertas bigint,
@@ -42,6 +42,7 @@ TRAFFIC_WINDOWS = Table(
     partition="dia",
 )
 CLOSED_MINUTES = Table("closed_minutes", "minuto timestamp, transacciones bigint")
+OPEN_MINUTES = Table("open_minutes", CLOSED_MINUTES.columns)
 LATE_LINES = Table("late_lines", "minuto timestamp, id_linea bigint, recibido timestamp, linea string")
 
 
@@ -117,7 +118,7 @@ class DeduplicationFlow(FeedFlow):
     """
 
     name = "transacciones_unicas"
-    tables = (UNIQUE_TRANSACTIONS,)
+    tables = (UNIQUE_TRANSACTIONS, REPEATED_IDS)
     output_mode = "update"
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -126,43 +127,26 @@ class DeduplicationFlow(FeedFlow):
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
-    def __init__(self, *locations, **options):
-        super().__init__(*locations, **options)
-        self._events_seen = self._events_stored = 0
-        self._last_tallied = -1
-
     def stream(self) -> DataFrame:
         # In a stream, current_timestamp is the time of the batch, and stays so if the batch is repeated.
         arrivals = events(parse_lines(self.inbox.stream(), *RULE_MEMBERS)).withColumn("lote", F.current_timestamp())
         first = F.min(F.struct("lote", "recibido", "id_linea", "marca_tiempo", "cod_entidad", "monto", "estado"))
         return (
-            arrivals.observe("arrivals", F.count("*").alias("events"))
-            .groupBy("id_tx")
-            .agg(first.alias("first"), F.max("lote").alias("latest"))
-            .where("first.lote = latest")
-            .select("id_tx", "first.*")
+            arrivals.groupBy("id_tx")
+            .agg(first.alias("first"), F.max("lote").alias("latest"), F.count("*").alias("lineas"))
+            .select("id_tx", "first.*", "latest", "lineas")
         )
 
     def write(self, release: Release, batch: DataFrame) -> Throughput:
-        self._tally()
-        stored = release.append(UNIQUE_TRANSACTIONS, UNIQUE_TRANSACTIONS.cast(batch)).rows
-        self._events_stored += stored
-        return Throughput(rows_out=stored)
+        with _computed_once(batch):
+            stored = release.append(UNIQUE_TRANSACTIONS, UNIQUE_TRANSACTIONS.cast(batch.where("lote = latest")))
+            release.append(REPEATED_IDS, REPEATED_IDS.cast(batch.where("lineas > 1")))
+        return Throughput(rows_out=stored.rows)
 
     def repeats_dropped(self) -> int:
-        """The repeats that this process has dropped, once the flow has caught up."""
-        self._tally()
-        return self._events_seen - self._events_stored
-
-    def stop(self) -> None:
-        super().stop()
-        log.info("%s dropped %d repeats", self.name, self.repeats_dropped())
-
-    def _tally(self) -> None:
-        for report in self.query.recentProgress if self.query else ():
-            if report.numInputRows and report.batchId > self._last_tallied:
-                self._events_seen += report.observedMetrics["arrivals"]["events"]
-                self._last_tallied = report.batchId
+        """The repeats dropped since the last reset, by whichever process."""
+        per_id = self.read(REPEATED_IDS).groupBy("id_tx").agg((F.max("lineas") - 1).alias("repeats"))
+        return per_id.agg(F.sum("repeats")).first()[0] or 0
 
 
 class TrafficFlow(FeedFlow):
@@ -188,62 +172,55 @@ class TrafficFlow(FeedFlow):
 class ClosingMinutesFlow(FeedFlow):
     """Publishes each minute's number of transactions once, when it closes, and diverts later lines.
 
-    A minute closes ``lateness_seconds`` after its end, by the collector's clock. Whether a line is late
-    thus depends on the line alone, never on batch boundaries, and a line dated in the future closes
-    nothing. Files must arrive in the order of ``recibido``.
+    A minute closes ``lateness_seconds`` after its end, by the collector's clock, so a line dated in the
+    future closes nothing. A line is late if it was received after that, or if its file arrives after that.
+    A watermark would drop the second kind, so the open minutes are kept in a table instead.
     """
 
     name = "minutos"
-    tables = (CLOSED_MINUTES, LATE_LINES)
-    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    tables = (CLOSED_MINUTES, OPEN_MINUTES, LATE_LINES)
 
     def __init__(self, *locations, lateness_seconds: int = 120, **options):
         super().__init__(*locations, **options)
         self.lateness_seconds = lateness_seconds
 
     def stream(self) -> DataFrame:
-        lines = self.inbox.stream()
-        minute_start = time_slot("marca_tiempo", 60) * 60
-        is_late = F.unix_seconds("recibido") >= minute_start + 60 + self.lateness_seconds
-        parsed = parse_lines(lines, "ts").withColumn("minuto", F.timestamp_seconds(minute_start))
-
-        # Late and malformed lines count for nothing, but still show that time has passed.
-        counted = F.isnotnull("id_tx") & ~is_late
-        moment = F.when(counted, F.col("marca_tiempo")).otherwise(F.col("recibido"))
-        ticks = parsed.select(moment.alias("moment"), counted.alias("counted")).withWatermark("moment", "0 seconds")
-        # This branch adds no rows. Spark follows the lowest watermark, so it holds the windows open.
-        clock = (
-            lines.selectExpr("recibido AS moment", "false AS counted")
-            .withWatermark("moment", f"{self.lateness_seconds} seconds")
-            .where("moment IS NULL")
-        )
-        closed = (
-            ticks.union(clock)
-            .groupBy(F.window("moment", "1 minute"))
-            .agg(F.count_if("counted").alias("transacciones"))
-            .where("transacciones > 0")
-            .selectExpr("window.start AS minuto", "transacciones")
-        )
-        return stack(closed, LATE_LINES.cast(events(parsed).where(is_late)))
+        return self.inbox.stream()
 
     def write(self, release: Release, batch: DataFrame) -> Throughput:
-        batch.persist()
-        try:
-            closed = release.append(CLOSED_MINUTES, CLOSED_MINUTES.cast(batch.where("transacciones IS NOT NULL")))
-            late = release.append(LATE_LINES, LATE_LINES.cast(batch.where("transacciones IS NULL")))
-        finally:
-            batch.unpersist()
+        closes = F.unix_seconds("minuto") + 60 + self.lateness_seconds
+        clock = F.greatest(F.unix_seconds("recibido"), F.lit(release.notes.get("clock")))
+        lines = parse_lines(batch, "ts").withColumn("minuto", F.timestamp_seconds(time_slot("marca_tiempo", 60) * 60))
+        is_late = closes <= clock
+        lines = lines.withColumn("linea", F.when(is_late, F.col("linea"))).select(*LATE_LINES.types, "defecto")
+        with _computed_once(lines):
+            usable = lines.where("defecto IS NULL")
+            late = release.append(LATE_LINES, LATE_LINES.cast(usable.where(is_late)))
+            if (latest := lines.agg(F.max(clock)).first()[0]) is None:
+                return Throughput()
+            counts = stack(usable.where(~is_late).selectExpr("minuto", "1L AS transacciones"), self.read(OPEN_MINUTES))
+            counts = counts.groupBy("minuto").agg(F.sum("transacciones").alias("transacciones"))
+            closed = release.append(CLOSED_MINUTES, counts.where(closes <= latest))
+            release.replace(OPEN_MINUTES, counts.where(closes > latest))
+        release.notes["clock"] = latest
         return Throughput(rows_out=closed.rows, failures=late.rows)
 
     def minutes(self) -> DataFrame:
-        """Every transaction accounted for by minute: published, still open in Spark's state, or late."""
+        """Every transaction accounted for by minute: published, still open, or late."""
         stored = self.store.latest()
         parts = [
-            stored.read(CLOSED_MINUTES).selectExpr("minuto", "transacciones AS publicadas", "0L AS abiertas"),
+            stored.read(CLOSED_MINUTES).selectExpr("minuto", "transacciones AS publicadas"),
+            stored.read(OPEN_MINUTES).selectExpr("minuto", "transacciones AS abiertas"),
             stored.read(LATE_LINES).selectExpr("minuto", "1L AS tardias"),
         ]
-        if "batch" in stored.notes:
-            state = self.spark.read.format("statestore").load(self.checkpoint()).where("value.count > 0")
-            parts.append(state.selectExpr("key.window.start AS minuto", "value.count AS abiertas"))
         counts = ("publicadas", "abiertas", "tardias")
         return stack(*parts).fillna(0, counts).groupBy("minuto").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+@contextmanager
+def _computed_once(batch: DataFrame) -> Iterator[None]:
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

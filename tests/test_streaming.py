@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import os
 import shutil
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -141,10 +143,10 @@ def test_malformed_lines_are_stored_and_kept_as_dead_letters(spark, make):
 def test_repeats_are_dropped_across_restarts(spark, make):
     at_once = feed(spark, line(2, 5, id_tx="A"), line(3, 1, id_tx="A"), broken_line(4, 1))
     years_on = feed(spark, line(1, 900 * DAY, id_tx="A"), line(5, 900 * DAY, -DAY, id_tx="a"))
-    first = process(make(DeduplicationFlow), at_once)
+    assert process(make(DeduplicationFlow), at_once).repeats_dropped() == 1
     later = process(make(DeduplicationFlow), years_on)
     assert rows(later.read(), "id_tx", "id_linea") == [("A", 3), ("a", 5)]
-    assert (first.repeats_dropped(), later.repeats_dropped()) == (1, 1)
+    assert later.repeats_dropped() == make(DeduplicationFlow).repeats_dropped() == 2
 
 
 def test_a_very_late_line_updates_its_window(spark, make):
@@ -166,6 +168,29 @@ def test_a_minute_closes_once_by_the_collectors_clock(spark, make):
     assert rows(flow.minutes(), "sum(publicadas)", "sum(abiertas)", "sum(tardias)") == [(2, 2, 1)]
 
 
+@pytest.mark.parametrize("order", list(permutations(range(3)))[1::2])
+def test_every_transaction_is_counted_or_diverted_in_whatever_order_files_arrive(spark, make, order):
+    files = [[line(1, 10), line(2, 20)], [line(3, 30), broken_line(4, 31)], [line(5, 600), line(6, 601)]]
+    with make(ClosingMinutesFlow, lateness_seconds=30).start() as flow:
+        for number in order:
+            flow.inbox.deliver(feed(spark, *files[number]))
+            flow.catch_up()
+    late = sum({0: 2, 1: 1}[number] for number in order[order.index(2) + 1 :])
+    assert rows(flow.minutes(), "sum(publicadas)", "sum(abiertas)", "sum(tardias)") == [(3 - late, 2, late)]
+    assert flow.read().count() == (late < 3)
+
+
+def test_a_month_old_file_is_still_read(make, places):
+    with make(RawTransactionFlow).start() as flow:
+        for number, age in enumerate([0, 30 * DAY]):
+            draft = Path(places[0], f"_{number}")
+            draft.write_text(line(number, 0)["linea"])
+            os.utime(draft, (0, draft.stat().st_mtime - age))
+            draft.rename(draft.with_name(f"{number}.ndjson"))
+            flow.catch_up()
+    assert rows(flow.read(), "id_tx") == [("TX0",), ("TX1",)]
+
+
 def test_a_new_dictionary_applies_without_restating(spark):
     editions = [classes(spark, "MEDIANO", edition="first"), classes(spark, "GRANDE", edition="second")]
     lines = feed(spark, line(1, 99.999, happened=500), line(2, 100, happened=0), line(3, 100, cod_entidad="OTRO"))
