@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from ledgerstar.analytics.views import INDICATORS, as_view, publish_views
 from ledgerstar.cli.common import UsageError, add_command, database, emit
 from ledgerstar.plans import catalogs, feed, ingest, reports, sources, warehouse
+from ledgerstar.sinks.export import replaced_exports
 from ledgerstar.sinks.store import Store
 from ledgerstar.warehouse.star import FACTS, read_star
 
@@ -62,7 +63,8 @@ def run_tables(spark: SparkSession, args: Namespace) -> None:
 
 def run_leftovers(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a target that are no longer read."""
-    for path in Store(spark, args.target).leftovers():
+    store = Store(spark, args.target)
+    for path in [*map(store.folder.path, store.leftovers()), *replaced_exports(store.folder)]:
         print(path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from ledgerstar.catalogs.entity import current_versions
 from ledgerstar.functions.dates import local_now
 from ledgerstar.operators.checks import CheckFailed
+from ledgerstar.sinks.export import replace_export
 from ledgerstar.sinks.store import Store, Table
 
 CLASSES = ("grupo_tamanio", "perfil_negocio")
 UNDEFINED = "NO_DEFINIDO"
 
-DICTIONARY_LINES = Table("bank_dictionary", "linea string", format="text")
+DICTIONARY_FILE = Table("bank_dictionary", "linea string", format="text")
+# Running flows read this copy, whose files stay in place while a batch may still be using them.
+_EDITIONS = replace(DICTIONARY_FILE, name="_dictionary_editions")
 
 _ENTRY = r'(?s)\A"(.*?)": "([^|]*)\|?(.*)"\z'
 
@@ -38,21 +41,22 @@ def publish_dictionary(store: Store, dictionary: Dictionary, allow_empty: bool =
     line = F.format_string('"%s": "%s|%s"', "cod_entidad", *CLASSES)
     lines = dictionary.entries.fillna(UNDEFINED, CLASSES).orderBy("cod_entidad").select(line.alias("linea"))
     with store.publish() as release:
-        written = release.replace(DICTIONARY_LINES, lines, split=F.count_if(F.col("linea").rlike("[\r\n]")))
+        written = release.replace(_EDITIONS, lines, split=F.count_if(F.col("linea").rlike("[\r\n]")))
         if not written.rows and not allow_empty:
             raise CheckFailed("no bank is current; the dictionary stays as it was")
         if written.measures["split"]:
             raise CheckFailed("a code or class holds a line break; the dictionary stays as it was")
         release.notes["dictionary_edition"] = dictionary.edition or local_now().isoformat(timespec="seconds")
+    replace_export(store.folder, DICTIONARY_FILE, lines)
 
 
 def read_dictionary(store: Store) -> Dictionary:
     """The dictionary published right now, each entry with its ``linea``. Comment lines are skipped."""
     stored = store.latest()
-    if not stored.holds(DICTIONARY_LINES):
+    if not stored.holds(_EDITIONS):
         raise CheckFailed(f"no dictionary has been published at {store.folder.root}")
     parts = (
         F.regexp_extract("linea", _ENTRY, group).alias(name) for group, name in enumerate(("cod_entidad", *CLASSES), 1)
     )
-    entries = stored.read(DICTIONARY_LINES).where(F.col("linea").rlike(_ENTRY))
+    entries = stored.read(_EDITIONS).where(F.col("linea").rlike(_ENTRY))
     return Dictionary(entries.select(*parts, "linea"), stored.notes["dictionary_edition"])

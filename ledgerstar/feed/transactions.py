@@ -12,8 +12,10 @@ from ledgerstar.functions.dates import parse_instant
 from ledgerstar.functions.numbers import parse_number
 from ledgerstar.operators.json_objects import member_types, with_members
 from ledgerstar.operators.lookup import lookup
+from ledgerstar.runtime.files import Folder
 from ledgerstar.runtime.sizes import on_all_cores
-from ledgerstar.sinks.store import Store, Table
+from ledgerstar.sinks.export import replace_export
+from ledgerstar.sinks.store import Table
 
 # The members of a line, and the column that each becomes. All are text but the amount.
 MEMBERS = {
@@ -141,8 +143,8 @@ def to_lines(parsed: DataFrame) -> DataFrame:
     return events(parsed).select(line.alias("linea"))
 
 
-def export_lines(parsed: DataFrame, store: Store) -> DataFrame:
+def export_lines(parsed: DataFrame, target: Folder) -> DataFrame:
     """Replace the export with ``to_lines``, and read it back with its members."""
-    exported = store.replace(EXPORTED_LINES, to_lines(parsed)).read()
+    exported = replace_export(target, EXPORTED_LINES, to_lines(parsed))
     declared = ", ".join(f"{member} {'double' if member == AMOUNT else 'string'}" for member in MEMBERS)
     return exported.withColumn("tx", F.from_json("linea", declared, {"mode": "FAILFAST"})).select("tx.*", "linea")

@@ -8,7 +8,7 @@ from ledgerstar.analytics.cube import cube
 from ledgerstar.feed import metrics, retention, runs, transactions
 from ledgerstar.feed.dictionary import current_dictionary, publish_dictionary, read_dictionary
 from ledgerstar.feed.transactions import PARSED_LINES
-from ledgerstar.plans.locations import target_store
+from ledgerstar.plans.locations import target_folder, target_store
 from ledgerstar.plans.reports import REPORT_MONTH
 from ledgerstar.sources.tables import read_table
 from ledgerstar.warehouse.star import read_star
@@ -47,7 +47,7 @@ def tx_ndjson_export(spark: SparkSession, data_dir: str, target: str | None = No
 
     The lines hold only the declared members, with times in UTC, and can be fed to the live flow again.
     """
-    return transactions.export_lines(_parsed(spark, data_dir), target_store(spark, target))
+    return transactions.export_lines(_parsed(spark, data_dir), target_folder(spark, target))
 
 
 def entity_dictionary_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from ledgerstar.runtime.files import Folder
 from ledgerstar.runtime.scratch import scratch_path
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.archive import restore_workbooks
@@ -20,6 +21,11 @@ def target_path(spark: SparkSession, target: str | None) -> str:
     return target or scratch_path(spark, "target")
 
 
+def target_folder(spark: SparkSession, target: str | None) -> Folder:
+    """The folder at ``target_path``."""
+    return Folder(spark, target_path(spark, target))
+
+
 def target_store(spark: SparkSession, target: str | None) -> Store:
     """The store at ``target_path``."""
     return Store(spark, target_path(spark, target))

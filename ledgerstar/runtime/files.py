@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,13 +72,17 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Create a small file that appears whole or not at all. False if it exists already."""
+        """Create a small file that appears whole or not at all. False if it exists already.
+
+        Of several processes only one succeeds on a POSIX file system and on HDFS, but not on an object store.
+        """
         draft = self.reserve("_draft-")
         self.write(draft, text.encode())
-        if self.rename(draft, name):
-            return True
+        self.make(name.rpartition("/")[0])
+        # A local rename would replace the other process's file, whereas a hard link fails.
+        created = self._link(draft, name) if self.root.startswith("file:") else self.rename(draft, name)
         self.discard(draft)
-        return False
+        return created
 
     def discard(self, name: str) -> bool:
         """Remove ``name`` if this run made it, and say whether it did. Anything older is left alone."""
@@ -92,6 +97,17 @@ class Folder:
         if self._made_here(name):
             self._fs.deleteOnExit(self._at(name))
 
+    def _link(self, name: str, new_name: str) -> bool:
+        try:
+            os.link(*(self.path(each).removeprefix("file:") for each in (name, new_name)))
+        except FileExistsError:
+            return False
+        except OSError:
+            # Some mounts have no hard links.
+            return self.rename(name, new_name)
+        _made_in_this_run.add(self.path(new_name))
+        return True
+
     def _made_here(self, name: str) -> bool:
         parts = name.split("/")
         enclosing = ("/".join(parts[: depth + 1]) for depth in range(len(parts)))

@@ -36,14 +36,14 @@ def _documents_by_month(star: Star) -> DataFrame:
 def index_facts(star: Star, store: Store) -> Throughput:
     """Upsert a document per fact. Orphan facts count as failures."""
     rows = _documents_by_month(star)
-    with store.publish() as release:
+    with store.publish(free_replaced=True) as release:
         read, written = together(store.spark, star.facts.count, lambda: release.upsert(FACT_DOCUMENTS, rows).rows)
     return Throughput(read, written, read - written)
 
 
 def index_catalogs(banks: DataFrame, places: DataFrame, store: Store) -> Throughput:
     """Upsert the bank and the place catalog, each into its own table."""
-    with store.publish() as release:
+    with store.publish(free_replaced=True) as release:
         written = together(
             store.spark,
             lambda: release.upsert(BANK_DOCUMENTS, documents.bank_documents(banks)).rows,
@@ -66,7 +66,7 @@ def index_loan_files(folder: str, store: Store) -> Throughput:
     lines = loan_csv.read_lines(store.spark, folder)
     parsed = loan_csv.parse_lines(lines)
     files = lines.groupBy("archivo").agg(F.count("*").alias("lineas")).withColumn("completado", load_time())
-    with store.publish() as release:
+    with store.publish(free_replaced=True) as release:
         written, quarantined, completed = together(
             store.spark,
             lambda: release.upsert(LOAN_DOCUMENTS, documents.loan_documents(loan_csv.well_formed(parsed))),

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,8 @@ from ledgerstar.runtime.scratch import observed
 
 _RELEASES = "_releases"
 _RELEASES_KEPT = 10
-_PLAIN, _COMPACTED = "write=w", "write=c"
+# A write's name tells how often its rows have been compacted.
+_TIERS = [f"write=t{tier}-" for tier in range(8)]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _publishing = threading.Lock()
 
@@ -101,22 +103,24 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Publish ``rows`` as the table's whole content."""
-        with self.publish() as release:
+        with self.publish(free_replaced=True) as release:
             return release.replace(table, rows, **measures)
 
     @contextmanager
-    def publish(self) -> Iterator[Release]:
-        """Gather changes to any tables and publish them together, unless the block raises."""
+    def publish(self, free_replaced: bool = False) -> Iterator[Release]:
+        """Gather changes to any tables and publish them together, unless the block raises. See also ``free``."""
         release = Release(self.latest())
         yield release
         release.commit()
+        if free_replaced:
+            self.free(release.retired())
 
     def free(self, retired: Sequence[str]) -> list[str]:
         """Remove those of a published release's ``retired`` folders that this run wrote; return the others."""
         return [self.folder.path(name) for name in retired if not self.folder.discard(name)]
 
     def leftovers(self) -> list[str]:
-        """Sub-folders that the latest release does not name, including any being written right now."""
+        """Folders, relative to the store, that the latest release does not name; also any being written now."""
         unnamed = []
         for table, entry in self.latest().tables.items():
             live = set(entry["folders"])
@@ -127,7 +131,7 @@ class Store:
                 elif write not in live:
                     parts = (f"{write}/{part}" for part in self.folder.names(f"{table}/{write}"))
                     unnamed += [f"{table}/{part}" for part in parts if part not in live]
-        return [self.folder.path(name) for name in unnamed]
+        return unnamed
 
     def scan(self, table: Table, folders: Sequence[str], *extra: str) -> DataFrame:
         """Read some of a table's ``folders``, with ``extra`` SQL expressions after its columns."""
@@ -198,7 +202,7 @@ class Release:
 
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Add ``rows``, which must have exactly the declared columns, measuring them on the way."""
-        return self._write(table, rows, _PLAIN, measures)
+        return self._write(table, rows, _TIERS[0], measures)
 
     def clear(self, table: Table) -> None:
         """Empty the table and declare it anew."""
@@ -248,12 +252,13 @@ class Release:
         return written
 
     def compact(self, table: Table, at_least: int) -> None:
-        """Once ``at_least`` writes have piled up, rewrite them into well-sized files, for good."""
-        small = [name for name in self._folders(self._base, table.name) if name.startswith(_PLAIN)]
-        if len({name.partition("/")[0] for name in small}) >= at_least:
-            clustering = [table.partition] if table.partition else []
-            self._write(table, self._store.scan(table, small).hint("rebalance", *clustering), _COMPACTED, {})
-            self._retired[table.name].update(small)
+        """Once a tier has ``at_least`` writes, make them one of the next, so that the folders stay few."""
+        for tier, next_tier in pairwise(_TIERS):
+            piled = [name for name in self._folders(self._base, table.name) if name.startswith(tier)]
+            if len({name.partition("/")[0] for name in piled}) >= at_least:
+                clustering = [table.partition] if table.partition else []
+                self._write(table, self._store.scan(table, piled).hint("rebalance", *clustering), next_tier, {})
+                self._retired[table.name].update(piled)
 
     def commit(self) -> None:
         """Make all changes visible. ``Store.publish`` calls this at the end of its block."""

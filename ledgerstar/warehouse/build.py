@@ -30,7 +30,7 @@ def record_validation(store: Store, star: Star) -> None:
     """Run the post-load checks and keep their report beside the star."""
     run = Run("validacion")
     failed = F.collect_list(F.when(F.col("resultado") == "FALLA", F.concat_ws(" ", "valor", "prueba", "objeto")))
-    with store.publish() as release:
+    with store.publish(free_replaced=True) as release:
         report = release.replace(VALIDATION, validation_report(star), failed=failed)
         failures = sorted(report.measures["failed"])
         message = "; ".join(failures) or None

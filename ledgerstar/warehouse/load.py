@@ -101,7 +101,7 @@ def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) ->
     Dimensions, facts, rejects and the audit row appear together, and only if every fact key resolves.
     """
     run, spark = Run(STAR_LOAD), records.sparkSession
-    with Store(spark, target).publish() as release:
+    with Store(spark, target).publish(free_replaced=True) as release:
         resolved, dimensions = together(
             spark, lambda: keys.resolve(records, catalogs, reused=True), lambda: _write_catalogs(release, catalogs)
         )
@@ -131,7 +131,7 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
     store = Store(spark, target)
     if store.latest().holds(FACTS) and not store.latest().holds(REFUSED_SHEETS):
         raise CheckFailed(f"{target} holds a main star; the mirror needs a target of its own")
-    with store.publish() as release:
+    with store.publish(free_replaced=True) as release:
         resolved, dimensions, dates, refused = together(
             spark,
             lambda: keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs, reused=True),
@@ -153,7 +153,7 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
 def adopt_star(star: Star, target: str) -> None:
     """Copy an existing warehouse, keys and orphans included, to ``target``, where it is kept by month."""
     spark = star.facts.sparkSession
-    with Store(spark, target).publish() as release:
+    with Store(spark, target).publish(free_replaced=True) as release:
         together(
             spark,
             lambda: release.replace(FACTS, FACTS.cast(by_month(star.facts))),
@@ -187,7 +187,7 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
     )
     dates = stack(store.read(CALENDAR).selectExpr("fecha AS fecha_corte"), keys.usable_dates(records.where(restated)))
     other_rejects = store.read(REJECTS).where(~restated | F.isnull("fecha_corte"))
-    with store.publish() as release:
+    with store.publish(free_replaced=True) as release:
         release.drop_partitions(FACTS, lambda stored_month: stored_month == month)
         facts, rejects, _ = together(
             spark,

@@ -66,7 +66,7 @@ def stage_deposits(release: Release, delivery: Delivery) -> tuple[Written, Writt
 def refresh_staging(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Replace the staging table under ``output_folder`` from the deposit workbooks, and return it."""
     delivery = read_delivery(spark, input_folder, loan_years=())
-    with Store(spark, output_folder).publish() as release:
+    with Store(spark, output_folder).publish(free_replaced=True) as release:
         return stage_deposits(release, delivery)[0].read()
 
 
@@ -80,7 +80,7 @@ def prepare_sources(
     """Replace, all at once, everything that the warehouse load reads, from the workbooks in ``input_folder``."""
     run, years = Run("extraccion"), (*closed_years, current_year)
     delivery = read_delivery(spark, input_folder, years)
-    with Store(spark, output_folder).publish() as release:
+    with Store(spark, output_folder).publish(free_replaced=True) as release:
         (staged, unusable), loans = together(
             spark,
             lambda: stage_deposits(release, delivery),

@@ -89,11 +89,13 @@ def test_a_failed_load_shows_in_the_audit_flow(run, tmp_path):
 
 
 def test_loading_and_reloading(run, data_root, built, tmp_path):
-    assert "written=" in run("load", data_root / "sf0.001", tmp_path)
-    assert run("leftovers", tmp_path) == ""
-    run("load", data_root / "sf0.001", tmp_path, "--month", "2025-03")
-    assert "anio_mes=2025-03" in run("leftovers", tmp_path)
-    assert "DIFIERE" in run("reconcile", built, tmp_path, status=1)
+    own, inherited = tmp_path / "own", tmp_path / "inherited"
+    assert "written=" in run("load", data_root / "sf0.001", own)
+    shutil.copytree(own, inherited)
+    for target in (own, inherited):
+        run("load", data_root / "sf0.001", target, "--month", "2025-03")
+    assert run("leftovers", own) == "" and "anio_mes=2025-03" in run("leftovers", inherited)
+    assert "DIFIERE" in run("reconcile", built, own, status=1)
 
 
 def test_validation_sets_the_exit_status(run, awkward_dir, empty_dir):

@@ -1,5 +1,8 @@
 import shutil
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,13 +88,13 @@ def test_appends_combine_with_other_jobs_but_replacements_do_not(store):
     assert rows(store.read(BY_DAY), "id", "value") == [(2, "x"), (3, "fast")]
 
 
-def test_small_writes_are_compacted_once(store):
-    for key in range(7):
+def test_compacted_writes_are_merged_again(store):
+    for key in range(13):
         with store.publish() as release:
             release.append(BY_DAY, frame(store, (key, "a", "x")))
             release.compact(BY_DAY, at_least=3)
     assert len(store.latest().paths(BY_DAY)) == 3
-    assert rows(store.read(BY_DAY), "id") == [(key,) for key in range(7)]
+    assert rows(store.read(BY_DAY), "id") == [(key,) for key in range(13)]
 
 
 def test_only_files_of_this_run_are_ever_removed(store, tmp_path):
@@ -104,7 +107,33 @@ def test_only_files_of_this_run_are_ever_removed(store, tmp_path):
 
     (kept,) = inherited.free(change(inherited, "replace", BY_DAY).retired())
     assert len(files_under(kept)) == 1 and rows(inherited.read(BY_DAY)) == []
-    assert any(kept.startswith(path) for path in inherited.leftovers())
+    assert any(kept.startswith(inherited.folder.path(name)) for name in inherited.leftovers())
 
     folder = Folder(store.spark, str(tmp_path))
     assert not any(map(folder.discard, ["", "inherited", folder.reserve("new-") + "/../inherited"]))
+
+
+def declare_tables(store, writer: str, count: int = 150) -> None:
+    for number in range(count):
+        with store.publish() as release:
+            release.declare(Table(f"{writer}_{number}", "id int"))
+
+
+RIVAL = """
+import sys
+from ledgerstar.session import build_session
+from ledgerstar.sinks.store import Store
+from tests.test_store import declare_tables
+store = Store(build_session("local[1]"), sys.argv[1])
+declare_tables(store, "theirs", 1)
+print("ready", flush=True)
+declare_tables(store, "theirs")
+"""
+
+
+def test_two_processes_never_overwrite_each_others_release(store):
+    command = [sys.executable, "-c", RIVAL, store.folder.root]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], stdout=subprocess.PIPE, text=True) as rival:
+        assert "ready\n" in rival.stdout
+        declare_tables(store, "ours")
+    assert rival.returncode == 0 and len(store.latest().tables) == 300
