@@ -11,7 +11,7 @@ from ledgerstar.cli.common import add_command, database, emit
 from ledgerstar.feed import metrics
 from ledgerstar.feed.dictionary import current_dictionary, publish_dictionary, read_dictionary
 from ledgerstar.feed.retention import RETENTION_DAYS, enforce_retention
-from ledgerstar.operators.checks import CheckFailed
+from ledgerstar.operators.checks import CheckFailed, require_removed
 from ledgerstar.sinks.audit import AUDIT_LOG
 from ledgerstar.sinks.store import Store
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
@@ -63,7 +63,7 @@ def _flow(spark: SparkSession, args: Namespace) -> Flow:
     options = {"maxBytesPerTrigger": args.batch_size} if args.batch_size else {}
     if issubclass(kind, TransactionFlow):
         published = Store(spark, args.dictionary or f"{args.target}/dictionary")
-        options["dictionary"] = lambda: read_dictionary(published)
+        options.update(dictionary=lambda: read_dictionary(published), keep_days=args.keep_days)
     return kind(spark, args.source, args.target, args.progress, **options)
 
 
@@ -98,13 +98,15 @@ def run_status(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_reset(spark: SparkSession, args: Namespace) -> None:
-    """Purge a flow's target and progress, so that its next start replays the source."""
-    _flow(spark, args).reset()
+    """Purge a flow's target and progress, so that its next start replays the source; fail if files remain."""
+    require_removed(_flow(spark, args).reset())
 
 
 def run_retention(spark: SparkSession, args: Namespace) -> None:
-    """Drop the expired days from the target of a transaction flow."""
-    emit(enforce_retention(_stored_feed(spark, args.target), TRANSACTIONS, args.days).orderBy("dia"), args)
+    """Drop the expired days from the target of a transaction flow; fail if their files remain."""
+    done = enforce_retention(_stored_feed(spark, args.target), TRANSACTIONS, args.days)
+    emit(done.report.orderBy("dia"), args)
+    require_removed(done.remains)
 
 
 def run_report(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +121,7 @@ def _add_flow_arguments(command: ArgumentParser, flows: Iterable[str]) -> None:
     command.add_argument("progress", help="the folder for the flow's checkpoint")
     command.add_argument("--dictionary", help="where the bank dictionary is published (default: TARGET/dictionary)")
     command.add_argument("--batch-size", metavar="BYTES", help="take at most about this many bytes of files per batch")
+    command.add_argument("--keep-days", type=int, help="let a transaction flow delete older days (default: keep all)")
     command.add_argument("--table", default=AUDIT_LOG.name, help="the audit table, if the source is a JDBC URL")
     command.add_argument("--overlap", type=int, default=0, help="ids below the mark that an audit poll reads again")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,40 +11,53 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.dates import utc_day
 from ledgerstar.functions.numbers import or_zero
 from ledgerstar.runtime.scratch import materialize, observed
-from ledgerstar.sinks.store import Store, Table
-
-log = logging.getLogger(__name__)
+from ledgerstar.sinks.store import Release, Store, Table
 
 RETENTION_DAYS = 7
 
 
+@dataclass(frozen=True)
+class Retention:
+    """Each day's rows before and after, and the folders of expired days that are still on disk."""
+
+    report: DataFrame
+    remains: list[str]
+
+
 def by_day(table: Table, parsed: DataFrame) -> DataFrame:
     """Parsed lines in the columns of ``table``, under the UTC day on which they happened."""
     return table.cast(parsed.withColumn("dia", utc_day("marca_tiempo")))
 
 
+def expire_days(release: Release, table: Table, today: dt.date, keep_days: int) -> str:
+    """Take the days more than ``keep_days`` before ``today`` out of ``table``; returns the oldest day that stays."""
+    oldest_kept = (today - dt.timedelta(days=keep_days)).isoformat()
+    release.drop_partitions(table, lambda day: day is not None and day < oldest_kept)
+    return oldest_kept
+
+
 def enforce_retention(
     store: Store, table: Table, keep_days: int = RETENTION_DAYS, today: dt.date | None = None
-) -> DataFrame:
-    """Drop the days more than ``keep_days`` before ``today`` and report each day's rows before and after.
+) -> Retention:
+    """Drop the days more than ``keep_days`` before ``today``, by default the day of the latest line received.
 
-    ``today`` defaults to the day of the latest line received. Other days are not rewritten. The files of
-    a dropped day are removed if this run wrote them; older ones are logged for the operator to remove.
+    Other days are not rewritten. An expired day is never read again, but it counts as deleted (``borrado``)
+    only if its files are gone, and files are removed only by the run that wrote them.
     """
     days = store.read(table).groupBy("dia").agg(F.count("*").alias("filas_antes"), F.max("recibido").alias("ultimo"))
     days, measured = observed(days, today=utc_day(F.max("ultimo")))
     before = materialize(days, "days")
-    oldest_kept = ((today or measured()["today"] or dt.date.max) - dt.timedelta(days=keep_days)).isoformat()
-
-    with store.publish() as release:
-        release.drop_partitions(table, lambda day: day is not None and day < oldest_kept)
-    for path in store.free(release.retired()):
-        log.warning("expired and no longer read, but written by an earlier run: %s", path)
-
-    after = store.read(table).groupBy("dia").count()
-    return before.join(after, "dia", "left").select(
+    with store.publish(free_replaced=True) as release:
+        oldest_kept = expire_days(release, table, today or measured()["today"] or dt.date.max, keep_days)
+
+    writes = [f"{table.name}/{write}" for write in store.folder.names(table.name)]
+    on_disk = {f"{write}/{part}": part.removeprefix("dia=") for write in writes for part in store.folder.names(write)}
+    remains = {name: day for name, day in on_disk.items() if day < oldest_kept}
+    day = F.col("dia").cast("string")
+    report = before.join(store.read(table).groupBy("dia").count(), "dia", "left").select(
         "dia",
         "filas_antes",
-        (F.col("dia") < F.lit(oldest_kept).cast("date")).alias("borrado"),
+        ((day < oldest_kept) & ~day.isin(sorted(set(remains.values())))).alias("borrado"),
         or_zero("count").alias("filas_despues"),
     )
+    return Retention(report, [store.folder.path(name) for name in remains])

@@ -21,6 +21,13 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise CheckFailed(f"{problem}: {count}, such as {example}")
 
 
+def require_removed(remains: Sequence[str]) -> None:
+    """Fail, listing them, if folders that should be gone are still on disk."""
+    if remains:
+        problem = f"{len(remains)} folders are no longer read, but another run wrote them and they stay on disk:"
+        raise CheckFailed("\n".join([problem, *remains]))
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that occur more than once, with their number of rows as ``filas``."""
     return rows.groupBy(*key).agg(F.count("*").alias("filas")).where("filas > 1")

@@ -69,7 +69,7 @@ def tx_retention(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     store = target_store(spark, target)
     store.replace(PARSED_LINES, retention.by_day(PARSED_LINES, _parsed(spark, data_dir)).hint("rebalance", "dia"))
-    return retention.enforce_retention(store, PARSED_LINES)
+    return retention.enforce_retention(store, PARSED_LINES).report
 
 
 def tx_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class Flow(ABC):
     repeats after a stop is recognised by its number, so every row takes effect exactly once.
 
     Every ``compact_every`` writes to a table are merged into large files. Files that have been replaced
-    stay for ``grace_seconds``, for the sake of queries that are still reading them.
+    stay for ``grace_seconds``, or until the process ends, for the sake of queries that are still reading them.
     """
 
     name: ClassVar[str]
@@ -87,6 +87,8 @@ class Flow(ABC):
         """Stop, if the flow was started. A batch that is cut short is repeated by the next start."""
         if self.query is not None:
             self.query.stop()
+            for _, name in self._in_grace:
+                self.store.folder.discard_at_exit(name)
             log.info("%s stopped at %s", self.name, self.totals())
 
     def __enter__(self) -> Self:
@@ -117,8 +119,11 @@ class Flow(ABC):
             raise CheckFailed(f"the progress of {self.name} is missing from {self.progress.root}; reset the flow")
         return self.progress.path(notes["checkpoint"])
 
-    def reset(self) -> None:
-        """Stop, then purge tables, read position and marks in one step, leaving the tables declared but empty."""
+    def reset(self) -> list[str]:
+        """Stop, then purge tables, read position and marks in one step, leaving the tables declared but empty.
+
+        Returns the folders that are no longer read but stay on disk, because another run wrote them.
+        """
         self.stop()
         old_checkpoint = self.checkpoint().rpartition("/")[2]
         with self.store.publish() as release:
@@ -126,15 +131,14 @@ class Flow(ABC):
                 release.clear(table)
             release.notes = self._fresh_notes()
 
-        remains = self.store.free(release.retired())
+        remains = self.store.free(self.store.leftovers())
         if self.progress.exists(old_checkpoint) and not self.progress.discard(old_checkpoint):
             remains.append(self.progress.path(old_checkpoint))
-        for path in remains:
-            log.warning("purged and no longer read, but written by an earlier run: %s", path)
 
         purged = self.store.latest()
         if purged.notes != release.notes or any(purged.paths(table) for table in self.tables):
             raise CheckFailed(f"the purge of {self.name} did not take effect")
+        return remains
 
     def _launch(self, state_partitions: int | None, **trigger: object) -> None:
         self._checkpoint = self.checkpoint()

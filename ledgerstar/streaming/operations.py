@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.feed.dictionary import current_dictionary
 from ledgerstar.functions.numbers import MONEY_SUM
+from ledgerstar.operators.checks import require_removed
 from ledgerstar.operators.frames import literal_rows, stack
 from ledgerstar.runtime.parallel import together
 from ledgerstar.search import index
@@ -87,11 +88,10 @@ def _reconcile(spark: SparkSession, ends: dict[str, tuple[DataFrame, DataFrame]]
 
 
 def reset_flows(flows: Sequence[Flow]) -> None:
-    """Stop all ``flows``, and only then purge their targets and progress."""
+    """Stop all ``flows``, and only then purge their targets and progress. Fails if anything stays on disk."""
     for flow in flows:
         flow.stop()
-    for flow in flows:
-        flow.reset()
+    require_removed([path for flow in flows for path in flow.reset()])
 
 
 def recovery_drill(flows: Sequence[Flow]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.feed.dictionary import Dictionary
 from ledgerstar.feed.metrics import traffic_measures
-from ledgerstar.feed.retention import by_day
+from ledgerstar.feed.retention import by_day, expire_days
 from ledgerstar.feed.transactions import EVENT_COLUMNS, RULE_MEMBERS, enrich, events, parse_lines
 from ledgerstar.functions.dates import time_slot, utc_day
 from ledgerstar.operators.frames import stack, with_serial
@@ -58,7 +58,8 @@ class TransactionFlow(FeedFlow):
     """Parses, enriches and appends every line. Malformed ones are tagged, and also kept as dead letters.
 
     ``dictionary`` is called for each batch, so a republished one applies from the next batch on and rows
-    that are already stored keep their classes.
+    that are already stored keep their classes. With ``keep_days``, each batch also expires the days that lie
+    further before its latest line, and the flow removes the files that it wrote for them.
     """
 
     name = "transacciones"
@@ -71,10 +72,12 @@ class TransactionFlow(FeedFlow):
         target: str,
         progress: str,
         dictionary: Callable[[], Dictionary],
+        keep_days: int | None = None,
         **source_options: str,
     ):
         super().__init__(spark, source, target, progress, **source_options)
         self._dictionary = dictionary
+        self._keep_days = keep_days
 
     def stream(self) -> DataFrame:
         return self.inbox.stream()
@@ -83,10 +86,12 @@ class TransactionFlow(FeedFlow):
         rows = enrich(parse_lines(batch), self._dictionary())
         # Only malformed lines keep their raw text, which is then copied without parsing the batch again.
         rows = rows.withColumn("linea", F.when(F.isnotnull("defecto"), F.col("linea")))
-        measures = {"failures": F.count("defecto"), **arrival_measures()}
+        measures = {"failures": F.count("defecto"), "today": utc_day(F.max("recibido")), **arrival_measures()}
         written = release.append(TRANSACTIONS, by_day(TRANSACTIONS, rows), **measures)
         if written.measures["failures"]:
             release.append(DEAD_LETTERS, DEAD_LETTERS.cast(written.read().where("defecto IS NOT NULL")))
+        if self._keep_days is not None and written.measures["today"]:
+            expire_days(release, TRANSACTIONS, written.measures["today"], self._keep_days)
         return Throughput.of(written)
 
     def backlog(self) -> int:

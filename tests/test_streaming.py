@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerstar.cli import main
 from ledgerstar.feed.dictionary import Dictionary, current_dictionary, publish_dictionary, read_dictionary
 from ledgerstar.feed.retention import enforce_retention
 from ledgerstar.operators.checks import CheckFailed
@@ -231,15 +232,35 @@ def test_retention_removes_days_while_the_flow_runs(spark, make):
         flow.inbox.deliver(feed(spark, line(1, 0), line(2, DAY), line(3, 8 * DAY), line(4, 0, happened=20 * DAY)))
         flow.catch_up()
         kept = {file for file in files_under(flow.store.folder.root) if "2026-06-01" not in str(file)}
-        report = rows(enforce_retention(flow.store, TRANSACTIONS), "dia", "borrado", "filas_despues")
+        report = rows(enforce_retention(flow.store, TRANSACTIONS).report, "dia", "borrado", "filas_despues")
         assert [row[1:] for row in report] == [(True, 0), (False, 1), (False, 1), (False, 1)]
         assert files_under(flow.store.folder.root) == kept
-        assert rows(enforce_retention(flow.store, TRANSACTIONS), "bool_or(borrado)") == [(False,)]
+        assert rows(enforce_retention(flow.store, TRANSACTIONS).report, "bool_or(borrado)") == [(False,)]
         flow.inbox.deliver(feed(spark, line(5, 8 * DAY)))
         flow.catch_up()
     assert rows(flow.read(), "id_linea") == [(2,), (3,), (4,), (5,)]
 
 
+def test_a_running_flow_frees_its_own_expired_days(spark, make):
+    flow = make(TransactionFlow, keep_days=7)
+    flow.grace_seconds = 0
+    with flow.start():
+        for lines in ([line(1, 0), line(2, DAY)], [line(3, 8 * DAY)]):
+            flow.inbox.deliver(feed(spark, *lines))
+            flow.catch_up()
+    assert rows(flow.read(), "id_linea") == [(2,), (3,)]
+    assert {file.parent.name for file in files_under(flow.store.folder.root)} == {"dia=2026-06-02", "dia=2026-06-09"}
+
+
+def test_another_runs_days_expire_but_are_not_reported_as_deleted(spark, make, places):
+    process(make(TransactionFlow), feed(spark, line(1, 0), line(2, 8 * DAY)))
+    target, progress = (shutil.copytree(place, f"{place}-inherited") for place in places[1:])
+    done = enforce_retention(Store(spark, target), TRANSACTIONS)
+    assert rows(done.report, "day(dia)", "borrado", "filas_despues") == [(1, False, 0), (9, False, 1)]
+    assert [len(files_under(path)) for path in done.remains] == [1]
+    assert main(["retention", target]) == main(["reset", "transactions", places[0], target, progress]) == 1
+
+
 def test_a_reset_purges_everything_and_a_replay_restores_it(spark, make, places):
     flow = process(make(TransactionFlow), feed(spark, line(1, 0), broken_line(2, 0)))
     first = rows(flow.read())
@@ -261,7 +282,7 @@ def test_a_reset_leaves_the_files_of_earlier_runs_unread(spark, make, places, tm
     process(make(TransactionFlow), feed(spark, line(1, 0)))
     inherited = [shutil.copytree(place, f"{place}-inherited") for place in places[1:]]
     flow = TransactionFlow(spark, places[0], *inherited, lambda: classes(spark))
-    flow.reset()
+    assert [path.removeprefix("file:").startswith(place) for path, place in zip(flow.reset(), inherited)] == [True] * 2
     assert flow.read().count() == 0 and len(files_under(inherited[0])) == len(flow.store.leftovers()) == 1
     assert process(flow).read().count() == 1
 
