@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -12,12 +13,17 @@ MONEY = "decimal(20,2)"
 MONEY_SUM = "decimal(30,2)"
 
 # Spark's casts would also take NaN, Infinity, 1d and digits of other scripts.
-_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})? *\z"
+_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?{exponent})? *\z"
 
 
 def parse_number(text: Column, data_type: str) -> Column:
-    """A decimal number written with a point, as ``data_type``; null for anything else."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    """A decimal number written with a point, as ``data_type``; null for anything else, or if it does not fit."""
+    rough = F.when(text.rlike(_NUMBER.format(exponent=r"\d+")), text.try_cast("double"))
+    if data_type == "double":
+        return F.when(F.abs(rough) < math.inf, rough)
+    # Casting 1e-999999999 to a decimal would write out all its digits, so a double decides such cases.
+    extreme = F.when(rough == 0, "0").when(F.abs(rough) < math.inf, text)
+    return F.when(text.rlike(_NUMBER.format(exponent=r"\d{1,3}")), text).otherwise(extreme).try_cast(data_type)
 
 
 def parse_money(text: Column) -> Column:

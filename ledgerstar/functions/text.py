@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Mapping
 from functools import cache
@@ -19,8 +20,10 @@ LIQUIDATION_SUFFIX = r",? ?EN LIQUIDACION\z"
 BANK_PREFIXES = r"\A(?:(?:BP|BANCO) ){1,2}"
 LEGAL_FORM = r"(?<![\p{L}\p{N}_])S\. ?A\.?(?=[ ,]|\z)"
 
-# Precomposed letters of the alphabetic scripts all lie in this range of code points.
-_ALPHABETS = range(0xC0, 0x2200)
+# Hangul syllables decompose by arithmetic. These are the first syllable, and the code points of the leading
+# consonants, vowels and trailing consonants that they combine, in that order; a syllable may lack the last.
+_FIRST_SYLLABLE = 0xAC00
+_LEADS, _VOWELS, _TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
 
 
 def squash(text: Column | str) -> Column:
@@ -52,9 +55,9 @@ def has_doubled_space(text: Column) -> Column:
 def _base_letters(capitals_only: bool) -> tuple[str, str]:
     """Precomposed letters and what canonical decomposition leaves of each once its marks are dropped."""
     bases = {}
-    for letter in filter(str.isalpha, map(chr, _ALPHABETS)):
-        base = unicodedata.normalize("NFD", letter)[0]
-        if base != letter and (not capitals_only or "A" <= base <= "Z"):
+    for letter in filter(str.isalpha, filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))):
+        base, *rest = unicodedata.normalize("NFD", letter)
+        if base != letter and not any(map(str.isalpha, rest)) and (not capitals_only or "A" <= base <= "Z"):
             bases[letter] = base
     return "".join(bases), "".join(bases.values())
 
@@ -89,9 +92,22 @@ def legal_state(legal_name: Column | str) -> Column:
     return F.when(winding_up, "EN LIQUIDACION").when(~winding_up, "ACTIVA")
 
 
+def _split_syllables(text: Column) -> Column:
+    """Hangul syllables as the letters that canonical decomposition makes of them."""
+
+    def letters(character: Column) -> Column:
+        number, parts = F.ascii(character) - _FIRST_SYLLABLE, []
+        for choices in (["", *map(chr, _TAILS)], list(map(chr, _VOWELS)), list(map(chr, _LEADS))):
+            parts.insert(0, F.get(F.split(F.lit(",".join(choices)), ","), number % len(choices)))
+            number = (number / len(choices)).cast("int")
+        return F.when(character.between("가", "힣"), F.concat(*parts)).otherwise(character)
+
+    return F.array_join(F.transform(F.split(text, ""), letters), "")
+
+
 def search_words(text: Column | str) -> Column:
-    """The words of a text as a search compares them: lower case and without accents."""
-    return F.regexp_extract_all(fold_accents(F.lower(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The words of a text as a search compares them: lower case, decomposed and without marks."""
+    return F.regexp_extract_all(_split_syllables(fold_accents(F.lower(text))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def title_case(text: Column | str) -> Column:

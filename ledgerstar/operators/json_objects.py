@@ -8,7 +8,7 @@ Only a line that is one complete object leaves the envelope intact. This takes o
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,16 @@ _STRICT = {
 }
 _SEAL = f"seal_{secrets.token_hex(8)}"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# What lies before the next number outside strings, and that number, unless it stands where a name should.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
 # The JSON type that the first character of a marked value stands for; any other starts a number.
 _TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def _with_object(lines: DataFrame, name: str, line: str, data_type: str) -> DataFrame:
+def _with_object(lines: DataFrame, name: str, line: Column | str, data_type: str) -> DataFrame:
     """Add each line's object as a struct or map of ``data_type``; null if the line is anything else."""
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":""}}]}}'))
     parsed = F.from_json(envelope, f"{_SEAL} array<{data_type}>, broken string", _STRICT)
@@ -36,10 +41,20 @@ def _with_object(lines: DataFrame, name: str, line: str, data_type: str) -> Data
     return computed_once(lines, name, parsed).withColumn(name, F.expr(f"if({intact}, get({items}, 0), NULL)"))
 
 
-def with_members(lines: DataFrame, name: str, line: str, members: Iterable[str]) -> DataFrame:
-    """Add a struct with the top-level ``members`` of each line as text; null if the line is no object."""
+def with_members(lines: DataFrame, name: str, line: str, members: Sequence[str]) -> DataFrame:
+    """Add a struct with the top-level ``members`` of each line as text; null if the line is no object.
+
+    The parser would pass numbers through a double and refuse very long ones, so they travel as sealed strings.
+    """
+
+    def unsealed(member: str) -> Column:
+        value = F.col(name)[member]
+        as_written = F.regexp_replace(value, rf'"?{_SEAL}([-+.\deE]++)"?', "$1")
+        return F.when(value.contains(_SEAL), as_written).otherwise(value).alias(member)
+
     fields = ", ".join(f"`{member}` string" for member in (*members, _SEAL))
-    return _with_object(lines, name, line, f"struct<{fields}>")
+    parsed = _with_object(lines, name, F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_SEAL}$2"'), f"struct<{fields}>")
+    return computed_once(parsed, name, F.when(F.isnotnull(name), F.struct(*map(unsealed, members))))
 
 
 def member_types(lines: DataFrame, line: str) -> DataFrame:

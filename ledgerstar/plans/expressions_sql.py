@@ -1,7 +1,7 @@
 """DuckDB expressions that the ``*_sql`` modules share. Most restate their namesake in ``functions``."""
 
 WHITE = r"[\s\x{0B}\x{85}\p{Z}]"
-NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *"
+NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 
 
 def squash(text: str) -> str:
@@ -31,7 +31,8 @@ def trade_name(text: str) -> str:
 
 
 def number(text: str, data_type: str = "DECIMAL(20,2)") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{NUMBER}') THEN TRY_CAST({text} AS {data_type}) END"
+    is_number = f"regexp_full_match({text}, '{NUMBER}') AND isfinite(TRY_CAST({text} AS DOUBLE))"
+    return f"CASE WHEN {is_number} THEN TRY_CAST({text} AS {data_type}) END"
 
 
 def date(text: str, then: str = "") -> str:

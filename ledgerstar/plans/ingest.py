@@ -146,10 +146,11 @@ def ingest_verification(spark: SparkSession, data_dir: str, target: str | None =
     """Run all five ingest flows and reconcile each target with its source.
 
     Targets are measured by reading them. Orphan facts and dropped extract lines therefore show as DIFIERE.
+    Each flow's rows in, rows out and failures are stored in the table ``flow_counters``.
     """
     return operations.ingest_and_verify(
         star=read_star(spark, data_dir),
-        loan_folder=restore_text_files(read_table(spark, data_dir, "loan_csv_lines")),
+        loan_lines=read_table(spark, data_dir, "loan_csv_lines"),
         feed_folder=table_path(data_dir, "tx_lines"),
         audit=read_table(spark, data_dir, "audit_log"),
         target=target_path(spark, target),

@@ -31,9 +31,9 @@ class Throughput:
 
     @classmethod
     def of(cls, written: Written) -> Throughput:
-        """Of a write that has just stored every row read, measured by ``failures`` and ``arrival_measures``."""
+        """Of a write that has just stored every row read, measured by ``arrival_measures`` and any ``failures``."""
         measures, now = written.measures, time.time() * 1000
-        counts = cls(written.rows, written.rows, measures["failures"])
+        counts = cls(written.rows, written.rows, measures.get("failures", 0))
         if not measures["timed"]:
             return counts
         return replace(

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.feed.runs import FAILED, POLL_SECONDS, daily_board, rate_runs
+from ledgerstar.feed.runs import POLL_SECONDS, daily_board, rate_runs
 from ledgerstar.functions.dates import local_instant
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.sinks.store import Release, Table
@@ -86,8 +86,7 @@ class AuditPollFlow(Flow):
         rows = _above(log, None if mark is None else mark - self._overlap).where(F.col("id_ejecucion") <= last)
         if "entregado" not in rows.columns:
             rows = rows.withColumn("entregado", local_instant(F.coalesce("fin", "inicio")))
-        failures = F.count_if(F.col("salud") == FAILED)
-        written = release.upsert(RATED_RUNS, RATED_RUNS.cast(rate_runs(rows)), failures=failures, **arrival_measures())
+        written = release.upsert(RATED_RUNS, RATED_RUNS.cast(rate_runs(rows)), **arrival_measures())
         release.notes["mark"] = last
         return Throughput.of(written)
 

@@ -16,8 +16,8 @@ from ledgerstar.operators.frames import literal_rows, stack
 from ledgerstar.runtime.parallel import together
 from ledgerstar.search import index
 from ledgerstar.search.documents import BANK_DOCUMENTS, FACT_DOCUMENTS, LOAN_DOCUMENTS, PLACE_DOCUMENTS
-from ledgerstar.sinks.store import Store
-from ledgerstar.sources import loan_csv
+from ledgerstar.sinks.store import Store, Table
+from ledgerstar.sources.archive import restore_text_files
 from ledgerstar.streaming.audit import AuditPollFlow
 from ledgerstar.streaming.flow import Flow
 from ledgerstar.streaming.transactions import TransactionFlow
@@ -25,15 +25,17 @@ from ledgerstar.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
+FLOW_COUNTERS = Table("flow_counters", "flujo string, filas_entrada bigint, filas_salida bigint, fallos bigint")
 STATUS_COLUMNS = """
     muestra int, flujo string, activo boolean, filas_entrada bigint, filas_salida bigint, fallos bigint,
     pendientes bigint, filas_por_segundo double, latencia_media_ms double, latencia_max_ms double"""
 
 
-def ingest_and_verify(star: Star, loan_folder: str, feed_folder: str, audit: DataFrame, target: str) -> DataFrame:
+def ingest_and_verify(star: Star, loan_lines: DataFrame, feed_folder: str, audit: DataFrame, target: str) -> DataFrame:
     """Run the five ingest flows to their end, side by side, and reconcile each target with its source.
 
-    Each flow writes to its own store under ``target``. If any fails or does not start, so does the job.
+    Each flow writes to its own store under ``target``, and their counters are stored in ``target`` itself.
+    If any fails or does not start, so does the job.
     """
     spark, banks, places = audit.sparkSession, star.catalogs.entity, star.catalogs.geography
     facts, catalogs, loans = (Store(spark, f"{target}/{name}") for name in ("hechos", "catalogos", "colocaciones"))
@@ -43,18 +45,21 @@ def ingest_and_verify(star: Star, loan_folder: str, feed_folder: str, audit: Dat
     flows = {
         "hechos": partial(index.index_facts, star, facts),
         "catalogos": partial(index.index_catalogs, banks, places, catalogs),
-        "colocaciones": partial(index.index_loan_files, loan_folder, loans),
+        "colocaciones": lambda: index.index_loan_files(restore_text_files(loan_lines), loans),
         feed.name: lambda: feed.run_to_end().totals(),
         poll.name: lambda: poll.run_to_end().totals(),
     }
+    counters = []
     for name, done in zip(flows, together(spark, *flows.values())):
         log.info("%s: %s", name, done)
+        counters.append(dict(zip(FLOW_COUNTERS.types, (name, done.rows_in, done.rows_out, done.failures))))
+    Store(spark, target).replace(FLOW_COUNTERS, literal_rows(spark, FLOW_COUNTERS.columns, counters))
 
     ends = {
         "hechos": (star.facts, facts.read(FACT_DOCUMENTS)),
         "entidad": (banks, catalogs.read(BANK_DOCUMENTS)),
         "geografia": (places, catalogs.read(PLACE_DOCUMENTS)),
-        "colocaciones": (loan_csv.read_lines(spark, loan_folder).where("num_linea > 1"), loans.read(LOAN_DOCUMENTS)),
+        "colocaciones": (loan_lines.where("num_linea > 1"), loans.read(LOAN_DOCUMENTS)),
         feed.name: (feed.inbox.read(), feed.read()),
         poll.name: (audit, poll.read()),
     }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
-from ledgerstar.functions.dates import in_month, load_time
+from ledgerstar.functions.dates import in_month, load_time, month_keys
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, require_none
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
@@ -172,6 +172,15 @@ def _unused_keys(facts: DataFrame) -> int:
     raise CheckFailed("the fact keys leave no free range; load the whole star again")
 
 
+def _drop_month(release: Release, facts: DataFrame, month: str) -> None:
+    """Keys such as 20250231 belong to the month too, but lie among the facts without a date."""
+    undated, is_stray = facts.where(F.isnull(FACTS.partition)), F.col("tiempo_sk").between(*month_keys(month))
+    release.drop_partitions(FACTS, lambda stored_month: stored_month == month)
+    if not undated.where(is_stray).isEmpty():
+        release.drop_partitions(FACTS, lambda stored_month: stored_month is None)
+        release.append(FACTS, undated.where(~is_stray | F.isnull("tiempo_sk")))
+
+
 def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
     """Replace one ``yyyy-MM`` month of the star at ``target`` with that month's raw ``records``.
 
@@ -188,7 +197,7 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
     dates = stack(store.read(CALENDAR).selectExpr("fecha AS fecha_corte"), keys.usable_dates(records.where(restated)))
     other_rejects = store.read(REJECTS).where(~restated | F.isnull("fecha_corte"))
     with store.publish(free_replaced=True) as release:
-        release.drop_partitions(FACTS, lambda stored_month: stored_month == month)
+        _drop_month(release, star.facts, month)
         facts, rejects, _ = together(
             spark,
             lambda: release.append(FACTS, _new_facts(resolved, first_key)),

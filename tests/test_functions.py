@@ -57,6 +57,21 @@ def test_search_words_and_titles(spark):
     check(spark, text.title_case("x"), {name: name.title() for name in ("AGRO-PESCA d'ÑANDÚ 2x", "", " A")})
 
 
+def test_composed_and_decomposed_text_give_the_same_words_in_every_script(spark):
+    def expected(name):
+        return ("".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c)),)
+
+    names = ["ガスぎんこう", "한국은행가힣", "\uf900\U0002f800", "việt"]
+    forms = [form for name in names for form in (name, unicodedata.normalize("NFD", name))]
+    check(spark, text.search_words("x"), {form: expected(form) for form in forms})
+
+
+def test_numbers_may_have_blanks_and_any_exponent_but_must_be_finite(spark):
+    amounts = {" 12 ": Decimal(12), "1e3": Decimal(1000), "1e0002": Decimal(100), "1e-999999999": Decimal(0)}
+    check(spark, numbers.parse_money(F.col("x")), amounts)
+    check(spark, numbers.parse_number(F.col("x"), "double"), {"1e999": None, "-1e9999": None, "25e-0001": 2.5})
+
+
 def test_numbers_are_read_strictly(spark):
     amounts = {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), ".5": Decimal("0.50"), "1e2": Decimal(100)}
     refused = dict.fromkeys(["n/d", "1,5", "NaN", "٣", "", "1e999999999", "1" * 19, None])

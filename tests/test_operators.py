@@ -177,6 +177,14 @@ def test_only_a_whole_object_counts_as_one(spark):
     assert_rows(parsed, ((line, python_object(line) is not None, a and str(a)) for line, a in values.items()))
 
 
+def test_numbers_keep_their_own_text(spark):
+    values = ["1.50", "12345678901234567890.1", "-0", "1E+2", "9" * 1100, '[1.50,"2.50",{"b":-3e0}]']
+    lines = [f'{{"x": "\\" 1", "long": {"7" * 1100}, "a": {value}}}' for value in values]
+    lines += ['{1: 2, "a": 3}', '{"a": 1.}', '{"a": -}', '{"a": 1 2}', '{"a": +1}']
+    parsed = json_objects.with_members(spark.createDataFrame(enumerate(lines), "n int, line string"), "o", "line", ["a"])
+    assert_rows(rows(parsed, "n", "o.a"), enumerate(values + [None] * 5))
+
+
 def test_member_types_match_a_real_parser(spark):
     names = {str: "string", int: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
     lines = spark.createDataFrame(list(enumerate(JSON_LINES)), "place int, line string")

@@ -21,6 +21,7 @@ from ledgerstar.sources.database import embedded_database
 from ledgerstar.sources.tables import SCHEMAS, read_table, table_path
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
 from ledgerstar.streaming.inbox import Inbox
+from ledgerstar.streaming.operations import FLOW_COUNTERS
 from ledgerstar.streaming.replay import replay_with_editions
 from ledgerstar.streaming.transactions import (
     DEAD_LETTERS,
@@ -309,7 +310,7 @@ def test_polling_a_database(spark, places):
 
 def test_the_monitor_counts_what_the_flows_did(spark, data_dir):
     counts = f"""
-        SELECT 'bitacora', count(*), count(*), count(*) FILTER (estado IS DISTINCT FROM 'OK') FROM audit_log
+        SELECT 'bitacora', count(*), count(*), 0 FROM audit_log
         UNION ALL SELECT 'transacciones', count(*), count(*), count(defecto) FROM ({feed_sql.PARSED_LINES})"""
     samples = ingest.ingest_live_monitor(spark, data_dir)
     last = samples.where("muestra = 3 AND activo AND pendientes = 0")
@@ -320,3 +321,15 @@ def test_the_monitor_counts_what_the_flows_did(spark, data_dir):
     plausible = """
         filas_por_segundo > 0 AND latencia_media_ms BETWEEN 0 AND latencia_max_ms + 1 AND latencia_max_ms < 600000"""
     assert samples.where(f"filas_entrada = 0 OR ({plausible})").count() == 6
+
+
+def test_verification_counts_the_source_itself_and_stores_the_counters(spark, data_root, tmp_path):
+    (data_dir := tmp_path / "tables").mkdir()
+    for name in SCHEMAS.keys() - {"loan_csv_lines"}:
+        shutil.copy(data_root / "sf0.001" / f"{name}.parquet", data_dir)
+    headless = read_table(spark, str(data_root / "sf0.001"), "loan_csv_lines").where("num_linea > 1")
+    headless.write.parquet(table_path(str(data_dir), "loan_csv_lines"))
+    verified = ingest.ingest_verification(spark, str(data_dir), str(tmp_path / "target"))
+    assert dict(rows(verified, "destino", "filas_origen"))["colocaciones"] == headless.count()
+    counters = {name: counts for name, *counts in rows(Store(spark, str(tmp_path / "target")).read(FLOW_COUNTERS))}
+    assert len(counters) == 5 and counters["bitacora"] == [80, 80, 0] and counters["transacciones"][:2] == [425, 425]

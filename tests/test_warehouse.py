@@ -87,6 +87,14 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, sources, store, aw
     assert rows(store.read(AUDIT_LOG), "mensaje") == [("2026-05",)] * 3
 
 
+def test_reloading_a_short_month_removes_its_impossible_days(spark, sources, store, awkward_dir):
+    star = read_star(spark, str(awkward_dir))
+    facts = star.facts.limit(1).withColumn("tiempo_sk", F.explode(F.lit([20250228, 20250231, 20250232, 20250431])))
+    load.adopt_star(Star(facts, star.catalogs), store.folder.root)
+    load.reload_month(sources.records().limit(0), store.folder.root, "2025-02")
+    assert rows(store.read(FACTS), "tiempo_sk") == [(20250232,), (20250431,)]
+
+
 def test_new_keys_go_below_when_there_is_no_room_above(spark, sources, store, awkward_dir):
     star = read_star(spark, str(awkward_dir))
     crowded = star.facts.where("saldo_sk >= 0").withColumn("saldo_sk", F.lit(2**63 - 1) - F.col("saldo_sk"))
