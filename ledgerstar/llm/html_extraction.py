@@ -132,7 +132,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     counted = pages.groupBy("host").agg(F.ceil(F.count("*") / rules.group_pages).alias("groups"))
     large_hosts = stored(counted.where("groups > 1"), "large-hosts")
     share = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("groups", F.lit(1)))
-    grouped = lookup(pages, large_hosts, "host", spread_by="url").withColumn("group", F.xxhash64("host", share))
+    grouped = lookup(pages, large_hosts, "host").withColumn("group", F.xxhash64("host", share))
     grouped = grouped.select("group", "page_id", "url", "text").repartition("group")
     grouped = grouped.sortWithinPartitions(*grouped.columns)
     return map_runs(grouped, "group", lambda rows: _extract_group(rows, rules), _TEXTS)
