@@ -43,7 +43,7 @@ def flatten(star: Star) -> DataFrame:
         for key, catalog, attributes in zip(SURROGATE_KEYS, star.catalogs, _ATTRIBUTES)
     }
     for key in sorted(dimensions, key=lambda key: estimated_bytes(dimensions[key])):
-        rows = lookup(rows, dimensions[key], key, "inner", spread_by="saldo_sk")
+        rows = lookup(rows, dimensions[key], key, "inner")
     described = [attribute.rpartition(" ")[2] for attributes in _ATTRIBUTES for attribute in attributes]
     return rows.withColumns(computed).selectExpr("saldo_sk", *periods, *described, *FACT_MEASURES)
 

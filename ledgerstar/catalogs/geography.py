@@ -49,7 +49,7 @@ def described_places(summary: DataFrame) -> DataFrame:
         F.min_by("cod_geografia", F.struct(-F.col("volumen"), "canton", "cod_geografia")).alias("principal")
     )
     provinces = principals.join(regions, "cod_provincia", "left").fillna({"region": UNKNOWN_REGION})
-    described = lookup(places, sized(provinces, "provinces"), "cod_provincia", spread_by="cod_geografia")
+    described = lookup(places, sized(provinces, "provinces"), "cod_provincia")
     return described.select(
         "cod_geografia",
         "canton",

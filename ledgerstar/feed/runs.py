@@ -60,7 +60,7 @@ def late_commits(audit: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFram
     lossy = earlier_max(polls, "highest", ["poll"], "marca_agua").where("marca_agua > lowest")
     poll_time = clock_epoch() + F.col("poll") * F.expr(f"INTERVAL {poll_seconds} SECONDS")
     return (
-        lookup(rows, sized(lossy.select("poll", "marca_agua"), "polls"), "poll", "inner", spread_by="id_ejecucion")
+        lookup(rows, sized(lossy.select("poll", "marca_agua"), "polls"), "poll", "inner")
         .where("marca_agua > id_ejecucion")
         .select("id_ejecucion", "proceso", "visible", poll_time.alias("sondeo"), "marca_agua")
     )

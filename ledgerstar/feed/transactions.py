@@ -13,7 +13,6 @@ from ledgerstar.functions.numbers import parse_number
 from ledgerstar.operators.json_objects import member_types, with_members
 from ledgerstar.operators.lookup import lookup
 from ledgerstar.runtime.files import Folder
-from ledgerstar.runtime.sizes import on_all_cores
 from ledgerstar.sinks.export import replace_export
 from ledgerstar.sinks.store import Table
 
@@ -76,7 +75,7 @@ def parse_lines(lines: DataFrame, *only: str) -> DataFrame:
     a job that needs few members names them in ``only``; the id is always read, and the times need ``ts``.
     """
     members = ("id_tx", *only) if only else tuple(MEMBERS)
-    parsed = with_members(on_all_cores(lines, "id_linea"), "_tx", "linea", members)
+    parsed = with_members(lines, "_tx", "linea", members)
     for step in _parsing_steps(members):
         parsed = parsed.withColumns(step)
     return parsed.drop("_tx")
@@ -117,7 +116,7 @@ def _rules() -> dict[str, Column]:
 
 def enrich(parsed: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add the bank's classes and the edition they come from, the high-amount alert and the tags."""
-    classed = lookup(parsed, dictionary.entries.select("cod_entidad", *CLASSES), "cod_entidad", spread_by="id_linea")
+    classed = lookup(parsed, dictionary.entries.select("cod_entidad", *CLASSES), "cod_entidad")
     return classed.withColumns({**_rules(), "diccionario": F.lit(dictionary.edition).cast("string")})
 
 
@@ -128,7 +127,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     as_declared = found.isin(declared, "null")
     verdict = F.when(~name.isin(*MEMBERS), "undeclared").when(as_declared, "ok").otherwise("wrong_type")
     return (
-        member_types(on_all_cores(lines, "id_linea").select("recibido", "linea"), "linea")
+        member_types(lines.select("recibido", "linea"), "linea")
         .groupBy(name, found)
         .agg(F.count("*").alias("lineas"), F.min("recibido").alias("primera"), F.max("recibido").alias("ultima"))
         .withColumn("veredicto", verdict)

@@ -8,20 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.runtime.scratch import materialize
-from ledgerstar.runtime.sizes import fits_broadcast, fits_hash_join
-
-# How many ways a key is split when the table is too large to broadcast. Adaptive execution
-# splits further any partition that is still skewed.
-SALTS = 16
+from ledgerstar.runtime.sizes import fits_broadcast, fits_hash_join, is_tiny
 
 
 def sized(table: DataFrame, label: str) -> DataFrame:
     """Make the size of a derived lookup table known before the join is planned.
 
     Spark estimates an aggregate from its input, which is far too much for a few distinct values of a
-    huge table. Unless the estimate fits already, the table is written out, and so measured.
+    huge table. Unless even the estimate is tiny, the table is written out, and so measured.
     """
-    return table if fits_broadcast(table) else materialize(table, label)
+    return table if is_tiny(table) else materialize(table, label)
 
 
 def lookup(
@@ -32,29 +28,19 @@ def lookup(
     *,
     null_safe: bool = False,
     where: Column | None = None,
-    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equal keys and, if given, ``where``. ``how`` is left, inner, semi or anti.
 
-    A table that passes the size check is broadcast. A larger one is shuffled with salted keys, so that
-    a hot key is shared by many tasks. The salt comes from ``spread_by``, a column of ``rows`` with many
-    values, or else from the input partition; either way a retried task salts its rows alike.
+    A table that passes the size check is broadcast, and a larger one is shuffled. For all four kinds of
+    join, adaptive execution then splits the rows of a hot key and copies only their part of the table.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        table = F.broadcast(table)
-    else:
-        spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-        rows = rows.withColumn("_salt", F.pmod(spread, F.lit(SALTS)).cast("int"))
-        # A hash join saves sorting the rows. Spark's estimate ignores the copies, so without a hint it
-        # might broadcast them after all.
-        strategy = "shuffle_hash" if fits_hash_join(table, SALTS) else "merge"
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint(strategy)
-        keys.append("_salt")
+    # A hash join saves sorting the rows. Without any hint, Spark would broadcast by compressed size.
+    table = table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash" if fits_hash_join(table) else "merge")
     if not null_safe and where is None:
-        return rows.join(table, keys, how).drop("_salt")
+        return rows.join(table, keys, how)
     theirs = {key: f"_their_{key}" for key in keys}
     equal = "<=>" if null_safe else "="
     matches = F.expr(" AND ".join(f"{key} {equal} {their}" for key, their in theirs.items()))
     joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)
-    return joined.drop("_salt", *theirs.values())
+    return joined.drop(*theirs.values())

@@ -46,7 +46,7 @@ def version_on_date(
     ranges = versions.select(key, START, END, F.struct(*attributes).alias("_version"))
     valid = F.col(date).between(F.col(START), F.col(END))
     return (
-        lookup(probes, ranges, key, spread_by=date)
+        lookup(probes, ranges, key)
         .groupBy(*probes.columns)
         .agg(F.count_if(valid).alias("coincidencias"), F.max(F.when(valid, F.col("_version"))).alias("_version"))
         .select(*probes.columns, "coincidencias", "_version.*")
@@ -90,9 +90,7 @@ def version_ranges(versions: DataFrame, key: str, dates: DataFrame, attributes:
     return as_ranges(version_on_date(probes, versions, key, "_date", attributes), [key], "_date")
 
 
-def lookup_ranges(
-    rows: DataFrame, ranges: DataFrame, key: Sequence[str], date: str, spread_by: str | None = None
-) -> DataFrame:
+def lookup_ranges(rows: DataFrame, ranges: DataFrame, key: Sequence[str], date: str) -> DataFrame:
     """Give each row the values that ``as_ranges`` holds for its key and date. Null bounds match any date."""
     within = (_day_number(date) >= F.col("_from")) & (_day_number(date) < F.col("_until"))
-    return lookup(rows, ranges, key, where=within | F.isnull("_from"), spread_by=spread_by).drop("_from", "_until")
+    return lookup(rows, ranges, key, where=within | F.isnull("_from")).drop("_from", "_until")

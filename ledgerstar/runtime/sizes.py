@@ -1,13 +1,12 @@
-"""Decisions that depend on how large a table is, made from Spark's statistics without reading it."""
+"""Whether a table is small enough to be held in memory for a join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# By default Spark cuts a file into splits no smaller than this.
-_SMALLEST_SPLIT = 4 * 2**20
-# Less stored data than this is not worth a task of its own.
-_SMALLEST_TASK = 2**19
+# A table whose files are this many times smaller than the broadcast limit is not worth a job to measure it.
+_MOST_COMPRESSION = 32
 # The most stored data that one task is asked to hold in a hash table, where it takes several times as much.
 _LARGEST_HASH_TABLE = 16 * 2**20
 
@@ -17,31 +16,28 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def file_count(scan: DataFrame) -> int:
-    """``len(scan.inputFiles())`` without fetching every name from the JVM."""
-    return len(scan._jdf.inputFiles())
+def row_bytes(table: DataFrame) -> int:
+    """What the rows of ``table`` take in memory: eight bytes a value, and the text itself. This reads them."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    return table.agg(F.sum(sum(texts, F.lit(8 * len(table.columns) + 8)))).first()[0] or 0
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(table) <= limit
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_hash_join(table: DataFrame, copies: int) -> bool:
-    """Whether a task can hold its share of ``copies`` of ``table`` in memory after a shuffle."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return estimated_bytes(table) * copies <= _LARGEST_HASH_TABLE * partitions
+def is_tiny(table: DataFrame) -> bool:
+    """Whether Spark's statistic alone shows that ``table`` can be broadcast."""
+    return estimated_bytes(table) * _MOST_COMPRESSION <= _broadcast_limit(table)
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by its unique ``key`` if it has so few splits that most cores would sit idle.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold`` once it is decompressed."""
+    limit = _broadcast_limit(table)
+    return is_tiny(table) or (estimated_bytes(table) <= limit and row_bytes(table) <= limit)
 
-    Use it before costly work on each row. Above a few megabytes per core nothing is shuffled.
-    """
-    if scan.isStreaming:
-        return scan
-    size = estimated_bytes(scan)
-    splits = size // _SMALLEST_SPLIT + 1
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
-    return scan.repartition(tasks, key) if tasks > 2 * splits else scan
+
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether a task can hold its share of ``table`` in memory after a shuffle."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return estimated_bytes(table) <= _LARGEST_HASH_TABLE * partitions

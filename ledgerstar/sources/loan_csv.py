@@ -116,5 +116,5 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
         .select(*split, (lines_so_far - F.col("_last")).alias("_shift"))
     )
-    numbered = lookup(placed, sized(shifts, "splits"), split, "inner", null_safe=True, spread_by="_serial")
+    numbered = lookup(placed, sized(shifts, "splits"), split, "inner", null_safe=True)
     return numbered.selectExpr("archivo", "_serial + _shift AS num_linea", "linea")

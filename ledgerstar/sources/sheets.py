@@ -141,7 +141,7 @@ def sheet_records(rows: DataFrame, headings: Mapping[str, str], **per_sheet: Col
     )
     headers = sheet_headers(rows).withColumns(per_sheet).selectExpr(*SHEET, "fila_cabecera", *places, *per_sheet)
     cells = (f"get(celdas, _at_{name}) AS {name}" for name in headings)
-    placed = lookup(rows.where(_is_filled()), sized(headers, "headers"), SHEET, "inner", spread_by="fila")
+    placed = lookup(rows.where(_is_filled()), sized(headers, "headers"), SHEET, "inner")
     return placed.where("fila > fila_cabecera").selectExpr(*SHEET, "fila", *per_sheet, *cells)
 
 
@@ -204,7 +204,7 @@ def layout_report(rows: DataFrame) -> DataFrame:
     headers = sized(sheet_headers(rows), "headers")
     is_record = _is_filled() & (F.col("fila") > F.col("fila_cabecera"))
     sheets = (
-        lookup(rows, headers.drop("titulos"), SHEET, spread_by="fila")
+        lookup(rows, headers.drop("titulos"), SHEET)
         .groupBy(*SHEET)
         .agg(F.count_if(is_record).alias("registros"))
         .join(headers, list(SHEET), "left")

@@ -81,7 +81,7 @@ def open_workbooks(files: DataFrame, loan_years: Iterable[int] = sheets.LOAN_YEA
     found = measured()
     if found["damaged"]:
         log.warning("%d workbooks cannot be read, such as %s", found["damaged"], found["example"])
-        rows = lookup(rows, sized(unreadable.select("ruta"), "unreadable"), "ruta", "anti", spread_by="fila")
+        rows = lookup(rows, sized(unreadable.select("ruta"), "unreadable"), "ruta", "anti")
     return Delivery(rows, unreadable)
 
 

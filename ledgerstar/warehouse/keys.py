@@ -138,7 +138,7 @@ def staged_versions(staging: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise("overlap")
     )
     ranges = materialize(_bank_versions(rows, catalog, "estado_entidad"), "bank-versions")
-    found = lookup_ranges(rows, ranges, BANK, "fecha_corte", spread_by="id_registro")
+    found = lookup_ranges(rows, ranges, BANK, "fecha_corte")
     return found.withColumns({"resultado": outcome, "coincidencias": or_zero("coincidencias")}).select(
         "id_registro", "cod_entidad", "coincidencias", "entidad_sk", "version", "estado_entidad", "resultado"
     )

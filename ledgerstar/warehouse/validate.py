@@ -47,7 +47,7 @@ def identity_violations(facts: DataFrame) -> DataFrame:
 def _flagged(star: Star) -> DataFrame:
     facts = star.facts
     for key, catalog in zip(SURROGATE_KEYS, star.catalogs):
-        facts = lookup(facts, catalog.selectExpr(key, f"true AS _has_{key}"), key, spread_by="saldo_sk")
+        facts = lookup(facts, catalog.selectExpr(key, f"true AS _has_{key}"), key)
     flags = {ORPHAN_FLAGS[key]: F.isnull(f"_has_{key}") for key in SURROGATE_KEYS}
     return facts.withColumns({"sin_tiempo": ~is_date_key("tiempo_sk"), **flags})
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerstar.operators import checks, frames, json_objects, ordered, versions
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.scratch import materialize, scratch_path, shared_folder
-from ledgerstar.runtime.sizes import fits_broadcast, on_all_cores
+from ledgerstar.runtime.sizes import estimated_bytes, fits_broadcast
 from ledgerstar.session import session_settings
 from tests.support import assert_rows, physical_plan, rows
 
@@ -22,23 +23,28 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, large_data_plans, how):
+def test_a_shuffled_lookup_equals_the_plain_join(spark, large_data_plans, how):
     table = spark.range(0, 400).selectExpr("id AS key", "-id AS value")
     found = lookup(skewed(spark), table, "key", how)
     assert "Broadcast" not in physical_plan(found)
     assert rows(found) == rows(skewed(spark).join(table, "key", how))
 
 
-@pytest.mark.parametrize("spread_by", ["id", None])
-def test_a_salted_lookup_splits_the_hot_key(spark, large_data_plans, spread_by):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
-        table = spark.range(500).selectExpr("id AS key", "1 AS value")
-        found = lookup(skewed(spark), table, "key", spread_by=spread_by)
-        largest_task = max(count for _, count in rows(found.groupBy(F.spark_partition_id()).agg(F.count("value"))))
-    assert largest_task < 6000 / 10
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+def test_a_shuffled_lookup_splits_the_hot_key_without_copying_the_table(spark, large_data_plans, how):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, scaled_down):
+        found = lookup(skewed(spark), spark.range(500).selectExpr("id AS key", "1 AS value"), "key", how)
+        tasks = Counter(task for _, task in rows(found, "id", "spark_partition_id()"))
+    assert max(tasks.values()) < 6000 / 10 and "Generate" not in physical_plan(found)
 
 
-@pytest.mark.parametrize("size, join", [(10**5, "ShuffledHashJoin"), (10**6, "SortMergeJoin")])
+@pytest.mark.parametrize("size, join", [(10**5, "ShuffledHashJoin"), (10**8, "SortMergeJoin")])
 def test_a_table_too_large_for_the_tasks_is_merged(spark, large_data_plans, size, join):
     table = spark.range(size).selectExpr("id AS key", "-id AS value").where("key < 400")
     found = lookup(skewed(spark), table, "key")
@@ -52,9 +58,10 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed(spark), sized(few_keys, "keys"), "key", "inner"))
 
 
-@pytest.mark.parametrize("size, shuffled", [(10**3, False), (4 * 10**5, True), (10**12, False)])
-def test_only_a_table_of_few_splits_is_spread(spark, size, shuffled):
-    assert ("Exchange" in physical_plan(on_all_cores(spark.range(size), "id"))) == shuffled
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    padded = materialize(spark.range(20_000).selectExpr("id", "repeat('x', 500) AS padding"), "padded")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert estimated_bytes(padded) < 2**20 and not fits_broadcast(padded) and fits_broadcast(padded.select("id"))
 
 
 def test_running_results_carry_across_slices(spark, large_data_plans):

@@ -32,7 +32,7 @@ def test_small_dimensions_are_broadcast(plan_of):
 )
 def test_nothing_unchecked_is_broadcast(plan_of, large_data_plans, plan):
     text = plan_of(plan)
-    assert "_salt" in text and not re.search("Broadcast|Cartesian", text)
+    assert "ShuffledHashJoin" in text and not re.search("Broadcast|Cartesian", text)
 
 
 def test_too_many_spellings_are_cleaned_without_a_shuffle(plan_of, large_data_plans):
