@@ -33,6 +33,18 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def distinct_values(rows: DataFrame, *column_sets: Sequence[str]) -> list[DataFrame]:
+    """``rows.select(columns).distinct()`` for each of ``column_sets``, all from one pass into a scratch table."""
+    every = list(dict.fromkeys(column for columns in column_sets for column in columns))
+    grouped = rows.groupingSets([list(columns) for columns in column_sets], *every).agg(F.grouping_id().alias("_set"))
+    found = materialize(grouped, "distinct-values")
+
+    def grouping_id(columns: Sequence[str]) -> int:
+        return sum(2**place for place, column in enumerate(reversed(every)) if column not in columns)
+
+    return [found.where(F.col("_set") == grouping_id(columns)).select(*columns) for columns in column_sets]
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by ``order``.
 

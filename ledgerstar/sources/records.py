@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerstar.catalogs.tables import DEPOSITS, EXTRACT, LOANS, SHEETS, STAGING
 from ledgerstar.functions.numbers import MONEY
 from ledgerstar.functions.text import code, empty_to_null, legal_state, tidy, trade_name
-from ledgerstar.operators.frames import computed_once, stack
+from ledgerstar.operators.frames import computed_once, distinct_values, stack
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.sizes import fits_broadcast
@@ -125,14 +125,16 @@ def conform(records: DataFrame) -> DataFrame:
     If there are too many to broadcast, cleaning row by row is still cheaper than a shuffle.
     """
 
-    def dictionary(spelling: Spelling) -> DataFrame:
-        return sized(with_key(records.select(*spelling).distinct(), spelling), "spellings")
+    def dictionary(spelling: Spelling, found: DataFrame) -> DataFrame | None:
+        cleaned = sized(with_key(found, spelling), "spellings") if fits_broadcast(found) else None
+        return cleaned if cleaned and fits_broadcast(cleaned) else None
 
     spellings = _spellings_in(records)
-    dictionaries = together(records.sparkSession, *(partial(dictionary, spelling) for spelling in spellings))
+    found = zip(spellings, distinct_values(records, *spellings))
+    dictionaries = together(records.sparkSession, *(partial(dictionary, *each) for each in found))
     conformed = records
     for spelling, cleaned in zip(spellings, dictionaries):
-        if fits_broadcast(cleaned):
+        if cleaned:
             conformed = lookup(conformed, cleaned, spelling, null_safe=True)
         else:
             conformed = with_key(conformed, spelling)

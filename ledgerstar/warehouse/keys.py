@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from ledgerstar.catalogs.tables import Catalogs
 from ledgerstar.functions.dates import date_key
 from ledgerstar.functions.numbers import MONEY, or_zero, per_head
-from ledgerstar.operators.frames import stack
+from ledgerstar.operators.frames import distinct_values, stack
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.operators.versions import lookup_ranges, version_ranges
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
-from ledgerstar.runtime.sizes import fits_broadcast
 from ledgerstar.sources.records import BANK, PLACE, PRODUCT, with_key, with_names
 from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, REJECTS
 
@@ -42,22 +41,19 @@ def _with_surrogate(rows: DataFrame, catalog: DataFrame, code: str, key: str) ->
     return rows.join(catalog.groupBy(code).agg(F.max(key).alias(key)), code, "left")
 
 
-def _bank_versions(records: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
-    """For each spelling of a bank in ``records``, its code and the version valid in each range of dates."""
-    wanted = ["version", "entidad_sk", *attributes]
-    ranges = version_ranges(catalog, "cod_entidad", records.select("fecha_corte"), wanted)
-    spellings = with_key(records.select(*BANK).distinct(), BANK)
-    return spellings.select(*BANK, "cod_entidad").join(ranges, "cod_entidad", "left")
+def _bank_versions(spellings: DataFrame, dates: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
+    """For each spelling of a bank, its code and the version valid in each range of ``dates``."""
+    ranges = version_ranges(catalog, "cod_entidad", dates, ["version", "entidad_sk", *attributes])
+    return with_key(spellings, BANK).select(*BANK, "cod_entidad").join(ranges, "cod_entidad", "left")
 
 
-def _place_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
-    found = with_key(records.select(*PLACE).distinct(), PLACE).select(*PLACE, "cod_geografia")
+def _place_keys(spellings: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    found = with_key(spellings, PLACE).select(*PLACE, "cod_geografia")
     return _with_surrogate(found, catalogs.geography, "cod_geografia", "geografia_sk")
 
 
-def _product_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
-    found = with_key(records.select(*PRODUCT_OF_SOURCE).distinct(), PRODUCT)
-    found = _with_surrogate(found, catalogs.product, "cod_producto", "producto_sk")
+def _product_keys(spellings: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    found = _with_surrogate(with_key(spellings, PRODUCT), catalogs.product, "cod_producto", "producto_sk")
     found = _with_surrogate(found, catalogs.operation, "cod_operacion", "tipo_operacion_sk")
     return _with_surrogate(found, catalogs.source, "cod_fuente", "fuente_sk")
 
@@ -65,23 +61,22 @@ def _product_keys(records: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFram
 def resolve(records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = False) -> DataFrame:
     """Each raw record with its keys and ``motivo``: the first test that it fails, or null.
 
-    The three maps are built now, side by side; the result joins them to ``records`` lazily. If it is to be
-    ``reused`` and a map is too large to broadcast, the records are shuffled once, into a scratch table.
+    One pass over ``records`` finds the spellings for the three maps, and a second joins the maps to them.
+    That one is lazy, unless the result is to be ``reused``; then it fills a scratch table.
     """
-    banks, places, products = together(
+    banks, dates, places, products = distinct_values(records, BANK, ["fecha_corte"], PLACE, PRODUCT_OF_SOURCE)
+    bank_keys, place_keys, product_keys = together(
         records.sparkSession,
-        lambda: materialize(_bank_versions(records, catalogs.entity), "bank-keys"),
-        lambda: materialize(_place_keys(records, catalogs), "place-keys"),
-        lambda: materialize(_product_keys(records, catalogs), "product-keys"),
+        lambda: materialize(_bank_versions(banks, dates, catalogs.entity), "bank-keys"),
+        lambda: materialize(_place_keys(places, catalogs), "place-keys"),
+        lambda: materialize(_product_keys(products, catalogs), "product-keys"),
     )
-    keyed = lookup(records, products, PRODUCT_OF_SOURCE)
-    keyed = lookup(keyed, places, PLACE)
-    keyed = lookup_ranges(keyed, banks.drop("version", "coincidencias"), BANK, "fecha_corte")
+    keyed = lookup(records, product_keys, PRODUCT_OF_SOURCE)
+    keyed = lookup(keyed, place_keys, PLACE)
+    keyed = lookup_ranges(keyed, bank_keys.drop("version", "coincidencias"), BANK, "fecha_corte")
     tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in (QUALITY_TESTS | CATALOG_TESTS).items())
     resolved = keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
-    if reused and not all(map(fits_broadcast, (banks, places, products))):
-        return materialize(resolved, "resolved")
-    return resolved
+    return materialize(resolved.drop("region_origen", "cuenta_origen"), "resolved") if reused else resolved
 
 
 def usable_dates(records: DataFrame) -> DataFrame:
@@ -137,7 +132,8 @@ def staged_versions(staging: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("coincidencias") == 1, "matched")
         .otherwise("overlap")
     )
-    ranges = materialize(_bank_versions(rows, catalog, "estado_entidad"), "bank-versions")
+    banks, dates = distinct_values(rows, BANK, ["fecha_corte"])
+    ranges = materialize(_bank_versions(banks, dates, catalog, "estado_entidad"), "bank-versions")
     found = lookup_ranges(rows, ranges, BANK, "fecha_corte")
     return found.withColumns({"resultado": outcome, "coincidencias": or_zero("coincidencias")}).select(
         "id_registro", "cod_entidad", "coincidencias", "entidad_sk", "version", "estado_entidad", "resultado"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,9 +84,12 @@ def differing_facts(main: Store, mirror: Store) -> DataFrame:
 def differing_routes(sources: BalanceSources, catalogs: Catalogs[DataFrame]) -> DataFrame:
     """``differing_facts`` for the star and the mirror that ``sources`` would give, without loading either.
 
-    The routes differ only in what they take in, so each record is keyed once and counted for both.
+    The routes differ only in what they take in, so each record is keyed once and counted for both. Both take
+    every deposit, and a deposit can equal a loan only if the catalog gives the two operations one key, which
+    a load refuses. So only the loans are compared.
     """
-    resolved = keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs)
+    no_deposits = replace(sources, staging=sources.staging.limit(0))
+    resolved = keys.resolve(no_deposits.records(reused=True, mark_irregular=True), catalogs)
     mirrored = "en_calendario AND hoja_irregular IS NOT TRUE AS en_espejo"
     return (
         keys.facts(keys.with_calendar_flag(resolved, sources.staging), mirrored)

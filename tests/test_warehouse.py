@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def test_a_load_accounts_for_every_record_and_replaces_the_last(sources, catalog
     assert rows(validate.orphans(read_star(store.spark, store.folder.root))) == []
 
 
+def test_a_load_reads_the_staged_deposits_twice(spark, sources, catalogs, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    watched = replace(sources, staging=sources.staging.mapInArrow(counted, sources.staging.schema))
+    load.load_warehouse(watched, catalogs, store.folder.root)
+    assert rows_read.value == 2 * sources.staging.count()
+
+
 def test_a_load_with_a_dangling_key_publishes_nothing(sources, catalogs, store, monkeypatch):
     load.load_warehouse(sources, catalogs, store.folder.root)
     before, sound_facts = store.latest(), keys.facts
