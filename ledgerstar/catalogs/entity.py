@@ -88,7 +88,8 @@ def _reach() -> list[Column]:
 
 
 def _with_size_class(banks: DataFrame) -> DataFrame:
-    pareto = running_sum(banks, "volumen", [F.desc("volumen"), "nombre_comercial"], "acumulado", "total")
+    largest_first = [F.isnull("volumen"), -F.col("volumen"), "nombre_comercial"]
+    pareto = running_sum(banks, "volumen", largest_first, "acumulado", "total")
     so_far, total = F.col("acumulado").cast(MONEY_SUM), F.col("total").cast(MONEY_SUM)
     # Compared without dividing, so that a share exactly on a limit is within it.
     towards_total = F.when(total > 0, so_far).when(total < 0, -so_far)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import CATALOG_TABLES, DEPOSITS
 from ledgerstar.functions.text import empty_to_null, fold_accents, mapped, strip
+from ledgerstar.operators.ordered import numbered
 
 # Names of the term deposits, without accents, and their shortest and longest term in days.
 DEPOSIT_TERMS = {
@@ -20,10 +21,7 @@ FIRST_DEPOSIT_POSITION = 100
 
 
 def build_catalog(summary: DataFrame) -> DataFrame:
-    """One row per product in a summary of the records by product and ``cuenta_origen``.
-
-    Products are a short official list that does not grow with the balances, so plain windows number them.
-    """
+    """One row per product in a summary of the records by product and ``cuenta_origen``."""
     products = (
         summary.where("cod_producto IS NOT NULL")
         .groupBy("cod_producto", (F.col("cod_operacion") == DEPOSITS).alias("is_deposit"))
@@ -33,7 +31,9 @@ def build_catalog(summary: DataFrame) -> DataFrame:
         )
     )
     is_deposit, term = F.col("is_deposit"), F.col("term")
-    place_in_family = F.row_number().over(Window.partitionBy(is_deposit).orderBy("nombre_producto"))
+    products = numbered(products, "place", ["is_deposit", "nombre_producto"])
+    loan_products = products.agg(F.count_if(~is_deposit)).scalar()
+    deposit_shift = F.when(is_deposit, FIRST_DEPOSIT_POSITION - 1 - loan_products).otherwise(0)
     subfamily = (
         F.when(~is_deposit, F.concat(F.lit("CREDITO "), "nombre_producto"))
         .when(term.isNotNull(), "PLAZO FIJO")
@@ -48,8 +48,7 @@ def build_catalog(summary: DataFrame) -> DataFrame:
             "es_a_la_vista": is_deposit & term.isNull(),
             "plazo_dias_min": term[0],
             "plazo_dias_max": term[1],
-            "orden_presentacion": place_in_family + F.when(is_deposit, FIRST_DEPOSIT_POSITION - 1).otherwise(0),
+            "orden_presentacion": F.col("place") + deposit_shift,
         }
     )
-    key = F.row_number().over(Window.orderBy("orden_presentacion", is_deposit))
-    return CATALOG_TABLES.product.cast(described.withColumn("producto_sk", key))
+    return CATALOG_TABLES.product.cast(numbered(described, "producto_sk", ["orden_presentacion", "is_deposit"]))

@@ -1,28 +1,50 @@
 """Row numbers, running aggregates and ranks over more rows than one task should sort.
 
 A window sends each of its partitions through a single task. Here the rows are cut into consecutive
-slices by a range shuffle and each slice is worked on by itself; only one summary row per slice, and so
-no more rows than there are shuffle partitions, is needed to carry a result from slice to slice.
+slices at fixed points, and the one shuffle is that of a window over each slice. A summary row per slice,
+which needs no shuffle of the rows, carries a result from slice to slice.
 """
 
 from __future__ import annotations
 
 import decimal
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgerstar.functions.numbers import or_zero
-from ledgerstar.operators.lookup import lookup, sized
+from ledgerstar.operators.lookup import lookup
 from ledgerstar.runtime.scratch import materialize, observed
 
+# Columns or expressions to sort by, ascending with nulls first.
 Order = Sequence[Column | str]
 
+# Several slices per task even out what hashing them to tasks leaves uneven.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 16
+
 
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Slice boundaries are sampled anew on each evaluation: materialize before using them twice."""
-    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    """Store ``rows`` and add ``_slice``, which rises with ``order``, by binary search in sampled cut points."""
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, measured = observed(rows, count=F.count("*"))
+    rows = materialize(rows, "unordered")
+    count = max(measured().get("count", 0), 1)
+    wanted = min(count, slices * _SAMPLES_PER_SLICE)
+
+    key = F.struct(*((F.col(by) if isinstance(by, str) else by).alias(f"by{n}") for n, by in enumerate(order)))
+    sample = rows.select(key.alias("key")).sample(wanted / count, seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % math.ceil(wanted / slices) == 0)
+    cuts = F.from_json(F.lit(sample.agg(F.to_json(spaced)).first()[0]), ArrayType(sample.schema["key"].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in range(slices.bit_length(), -1, -1)])
+    return rows.withColumn("_slice", F.aggregate(steps, F.lit(0), advance))
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -37,52 +59,41 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _store_slices(rows: DataFrame, order: Order, **within: Column) -> tuple[DataFrame, list]:
-    """Slice and store ``rows`` with the columns ``within``. Also returns each slice's last ``_so_far``, in order."""
-    is_last = F.lead(F.lit(True)).over(_within_slice(order)).isNull()
-    sliced = _sliced(rows, order).withColumns({**within, "_is_last": is_last})
-    sliced, measured = observed(sliced, ends=F.collect_list(F.when(F.col("_is_last"), F.struct("_slice", "_so_far"))))
-    stored = materialize(sliced, "slices")
-    ends = dict(measured()["ends"])
-    return stored, [ends.get(number) for number in range(max(ends, default=0) + 1)]
-
-
-def _carries(ends: list, fold: Callable[[list], object]) -> list:
-    """For each slice, and once more after the last, ``fold`` of the ends before it; None until there is one."""
-    carries = [None]
+def _carries(slices: DataFrame, summary: Column, fold: Callable[[list], object]) -> tuple[Column, Column]:
+    """``fold`` of the ``summary`` of the slices before each row's own, and of all; null while there is none."""
+    summaries = slices.groupBy("_slice").agg(summary.alias("summary"))
+    ends, carries = dict(summaries.collect()), [None]
     # Python's default of 28 digits would round what Spark's widest decimal holds exactly.
     with decimal.localcontext(prec=38):
-        for end in ends:
-            known = [value for value in (carries[-1], end) if value is not None]
+        for number in range(max(ends, default=0) + 1):
+            known = [value for value in (carries[-1], ends.get(number)) if value is not None]
             carries.append(fold(known) if known else None)
-    return carries
+    # One literal, because each costs a call into the JVM. "None" is no number and so becomes null.
+    listed = F.split(F.lit(",".join(map(str, carries))), ",").try_cast(ArrayType(summaries.schema["summary"].dataType))
+    return F.get(listed, "_slice"), F.element_at(listed, -1)
 
 
 def numbered(rows: DataFrame, name: str, order: Order) -> DataFrame:
-    """Number the rows from 1 without gaps. ``order`` must leave no ties."""
-    slices, sizes = _store_slices(rows, order, _so_far=F.row_number().over(_within_slice(order)).cast("bigint"))
-    earlier = F.get(F.lit(_carries(sizes, sum)), "_slice")
-    return slices.select((or_zero(earlier) + F.col("_so_far")).alias(name), *rows.columns)
+    """Number the rows from 1 without gaps. ``order`` must leave no ties between different rows."""
+    slices = _sliced(rows, order)
+    earlier, _ = _carries(slices, F.count("*"), sum)
+    return slices.select((or_zero(earlier) + F.row_number().over(_within_slice(order))).alias(name), *rows.columns)
 
 
 def running_sum(rows: DataFrame, value: str, order: Order, name: str, total: str) -> DataFrame:
     """Add the sum of ``value`` up to and including each row as ``name``, and over all rows as ``total``."""
-    slices, sums = _store_slices(rows, order, _so_far=F.sum(value).over(_up_to_here(_within_slice(order))))
-    carries, kind = _carries(sums, sum), slices.schema["_so_far"].dataType
-    earlier = F.get(F.lit(carries), "_slice").cast(kind)
-    return slices.select(
-        *rows.columns, (or_zero(earlier) + or_zero("_so_far")).alias(name), F.lit(carries[-1]).cast(kind).alias(total)
-    )
+    slices = _sliced(rows, order)
+    earlier, overall = _carries(slices, F.sum(value), sum)
+    so_far = or_zero(earlier) + or_zero(F.sum(value).over(_up_to_here(_within_slice(order))))
+    return slices.select(*rows.columns, so_far.alias(name), overall.alias(total))
 
 
 def earlier_max(rows: DataFrame, value: str, order: Order, name: str) -> DataFrame:
     """Add the largest number ``value`` among the rows before each row; null for the first."""
-    within = _within_slice(order)
-    slices, maxima = _store_slices(
-        rows, order, _so_far=F.max(value).over(_up_to_here(within)), _before=F.max(value).over(_before(within))
-    )
-    earlier = F.get(F.lit(_carries(maxima, max)), "_slice")
-    return slices.select(*rows.columns, F.greatest(earlier, "_before").alias(name))
+    slices = _sliced(rows, order)
+    earlier, _ = _carries(slices, F.max(value), max)
+    largest = F.greatest(earlier, F.max(value).over(_before(_within_slice(order))))
+    return slices.select(*rows.columns, largest.alias(name))
 
 
 def ranked(rows: DataFrame, value: str, by: Sequence[str], name: str, total: str) -> DataFrame:
@@ -93,36 +104,36 @@ def ranked(rows: DataFrame, value: str, by: Sequence[str], name: str, total: str
     """
     others = [column for column in rows.columns if column not in (*by, value)]
     part = [*by, "_slice"]
-    local_rank = F.rank().over(Window.partitionBy(*part).orderBy(F.desc(value)))
-    slices = materialize(_sliced(rows, [*by, F.desc(value), *others]).withColumn("_rank", local_rank), "slices")
+    slices = _sliced(rows, [*by, -F.col(value), *others])
+    extents = slices.groupBy(*part).agg(
+        F.count("*").alias("_rows"), F.sum(value).alias("_sum"), F.min(value).alias(value)
+    )
+    extents = materialize(extents, "slice-extents")
+    lowest_rows = lookup(slices, extents, [*part, value], "inner", null_safe=True)
 
     group = Window.partitionBy(*by)
     in_order = group.orderBy("_slice")
     # A tie that spans slices takes the rank it has in the first of them, where it is the lowest value.
-    rank_of_lowest = F.min(F.col("_earlier") + F.col("_last_rank")).over(Window.partitionBy(*by, "_lowest"))
+    rank_of_lowest = F.min(F.expr("_earlier + _rows - _ties + 1")).over(Window.partitionBy(*by, value))
     summaries = (
-        slices.groupBy(*part)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.sum(value).alias("_sum"),
-            F.min(value).alias("_lowest"),
-            F.max("_rank").alias("_last_rank"),
-        )
+        lowest_rows.groupBy(*extents.columns)
+        .agg(F.count("*").alias("_ties"))
         .withColumn("_earlier", or_zero(F.sum("_rows").over(_before(in_order))))
         .withColumn("_lowest_rank", rank_of_lowest)
         .select(
             *part,
             "_earlier",
-            F.lag("_lowest").over(in_order).alias("_tied"),
+            F.lag(value).over(in_order).alias("_tied"),
             F.lag("_lowest_rank").over(in_order).alias("_tied_rank"),
             F.sum("_sum").over(group).alias(total),
         )
     )
+    slices = slices.withColumn("_rank", F.rank().over(Window.partitionBy(*part).orderBy(F.desc(value))))
     rank = F.when(F.col(value) == F.col("_tied"), F.col("_tied_rank")).otherwise(F.col("_earlier") + F.col("_rank"))
-    joined = lookup(slices, sized(summaries, "slice-summaries"), part, "inner", null_safe=True)
+    joined = lookup(slices, materialize(summaries, "slice-summaries"), part, "inner", null_safe=True)
     return joined.select(*rows.columns, rank.alias(name), total)
 
 
-def top(rows: DataFrame, limit: int, name: str, order: Order) -> DataFrame:
+def top(rows: DataFrame, limit: int, name: str, order: Sequence[Column | str]) -> DataFrame:
     """The first ``limit`` rows, numbered from 1. Each task passes on only its own best ``limit``."""
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")

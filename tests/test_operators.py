@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
@@ -67,7 +68,7 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
 def test_running_results_carry_across_slices(spark, large_data_plans):
     values = [random.Random(key).choice([-5, 0, 3, 100]) for key in range(300)]
     table = spark.createDataFrame(list(enumerate(values))[::-1], "key int, value int")
-    assert_rows(rows(ordered.numbered(table, "n", [F.desc("key")]), "key", "n"), ((k, 300 - k) for k in range(300)))
+    assert_rows(rows(ordered.numbered(table, "n", [-F.col("key")]), "key", "n"), ((k, 300 - k) for k in range(300)))
     assert_rows(
         rows(ordered.running_sum(table, "value", ["key"], "so_far", "total"), "key", "so_far", "total"),
         ((key, so_far, sum(values)) for key, so_far in enumerate(accumulate(values))),
@@ -78,6 +79,12 @@ def test_running_results_carry_across_slices(spark, large_data_plans):
     )
 
 
+def test_an_ordering_shuffles_its_rows_once_and_evenly(spark, large_data_plans):
+    numbered = ordered.numbered(skewed(spark), "n", ["key", "id"])
+    assert len(re.findall(r"\(\d+\) Exchange", physical_plan(numbered))) == 1
+    assert max(Counter(task for _, task in rows(numbered, "n", "spark_partition_id()")).values()) < 6000 / 2
+
+
 def test_running_sums_keep_every_digit_and_skip_nulls(spark, large_data_plans):
     amounts = spark.range(40).selectExpr("id", "if(id < 20, NULL, 9999999999999999999999999999.01) AS value")
     summed = rows(ordered.running_sum(amounts, "value", ["id"], "so_far", "total"), "id", "so_far", "total")

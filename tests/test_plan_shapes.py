@@ -54,7 +54,8 @@ def test_lines_are_parsed_once_and_in_the_jvm(plan_of, plan):
 
 
 def test_markets_are_not_ranked_in_one_task(plan_of):
-    assert not re.search(r"rank\(|SinglePartition", plan_of(reports.kpi_market_share))
+    (shuffle,) = re.findall(r"hashpartitioning.*|rangepartitioning.*|SinglePartition", plan_of(reports.kpi_market_share))
+    assert "_slice" in shuffle
 
 
 def test_top_terms_are_cut_before_the_shuffle(plan_of):
