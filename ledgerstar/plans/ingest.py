@@ -18,15 +18,7 @@ from ledgerstar.sources.tables import SCHEMAS, read_table, table_path
 from ledgerstar.streaming import operations
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
 from ledgerstar.streaming.inbox import Inbox
-from ledgerstar.streaming.replay import (
-    archive_poller,
-    backfill,
-    in_arrival_order,
-    in_id_order,
-    replay,
-    scratch_locations,
-    start_unpaced,
-)
+from ledgerstar.streaming.replay import archive_poller, in_arrival_order, in_id_order, replay, scratch_locations
 from ledgerstar.streaming.transactions import (
     ClosingMinutesFlow,
     DeduplicationFlow,
@@ -87,7 +79,7 @@ def tx_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Every line is stored once, under the day on which it happened. Malformed lines are tagged and also kept as
     dead letters. Run ``ledgerstar follow transactions`` to keep the same flow running.
     """
-    flow = backfill(_transaction_flow(spark, data_dir, table_path(data_dir, "tx_lines")))
+    flow = _transaction_flow(spark, data_dir, table_path(data_dir, "tx_lines")).run_to_end()
     return flow.read().drop("diccionario", "defecto", "linea", "recibido", "entregado", "dia")
 
 
@@ -109,7 +101,7 @@ def tx_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines count in the window in which they happened, so a late one updates an old window.
     """
     flow = TrafficFlow(spark, table_path(data_dir, "tx_lines"), *scratch_locations(spark))
-    return backfill(flow).read().drop("dia")
+    return flow.run_to_end().read().drop("dia")
 
 
 def tx_live_windows_late_cutoff(spark: SparkSession, data_dir: str, lateness_seconds: int = 120) -> DataFrame:
@@ -131,7 +123,7 @@ def audit_poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     together with the rows, so a restart neither skips nor repeats any.
     """
     flow = archive_poller(read_table(spark, data_dir, "audit_log"), *scratch_locations(spark))
-    return backfill(flow).read().drop("entregado")
+    return flow.run_to_end().read().drop("entregado")
 
 
 def audit_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +131,7 @@ def audit_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The board has one row per day and process, with failures, row counts and durations.
     """
-    return backfill(HealthBoardFlow(spark, table_path(data_dir, "audit_log"), *scratch_locations(spark))).read()
+    return HealthBoardFlow(spark, table_path(data_dir, "audit_log"), *scratch_locations(spark)).run_to_end().read()
 
 
 def ingest_verification(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -185,7 +177,7 @@ def ingest_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
             together(spark, partial(feed.inbox.deliver, lines), partial(audit_inbox.deliver, runs))
             if not feed.query:
                 monitor.sample()
-                start_unpaced(feed)
+                feed.start()
                 poll.start(interval_seconds=0.5)
             together(spark, feed.catch_up, poll.catch_up)
             monitor.sample()

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.java_collections import JavaArray
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.runtime.files import Folder
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize, observed
-from ledgerstar.runtime.sizes import estimated_bytes, file_count
+from ledgerstar.session import session_settings
 from ledgerstar.sources import sheets, xlsx
 
 log = logging.getLogger(__name__)
@@ -29,8 +30,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 # workbooks are stored under these escapes.
 NAME_ESCAPES = {"%3A": ":", "%5F": "_", "%2E": ".", "%25": "%"}
 
-# Unzipping takes about a second per megabyte.
-_BYTES_PER_TASK = 32 * 2**20
+# Spark packs files into splits by descending size and counts 4 MB for opening each, which would give one task
+# all the largest books. Unzipping takes about a second per megabyte, so splits should be even in bytes instead.
+_EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "4k", "spark.sql.files.maxPartitionBytes": "32m"}
 
 
 @dataclass(frozen=True)
@@ -93,17 +95,21 @@ def read_delivery(
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(root)
     in_layout = found.where(F.substring_index("path", "/", root.count("/") + 5) == F.col("path"))
     files = in_layout.select(_delivery_path(F.col("path")), F.col("content").alias("contenido"))
-    # Spark packs files into splits by descending size, which would give one task all the largest books.
-    # Dealing them out again costs little next to unzipping them.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(found) // _BYTES_PER_TASK)
-    delivery, scanned = together(
-        spark, lambda: open_workbooks(files.repartition(tasks), loan_years, deposits), found.count
-    )
+    with session_settings(spark, _EVEN_SPLITS):
+        delivery, scanned = together(spark, lambda: open_workbooks(files, loan_years, deposits), found.count)
 
     # Spark lists a file of no bytes but never scans it, and a failed download must not go unnoticed.
-    if scanned == file_count(found):
+    listing = found._jdf.inputFiles()
+    if scanned == len(listing):
         return delivery
-    log.warning("%d workbooks are empty", file_count(found) - scanned)
-    names = spark.createDataFrame(found.inputFiles(), "string").select(_delivery_path(uri_decoded("value")))
+    log.warning("%d workbooks are empty", len(listing) - scanned)
+    names = _as_rows(spark, listing).select(_delivery_path(uri_decoded("value")))
     empty = names.join(found.select(_delivery_path(F.col("path"))), "ruta", "anti")
     return Delivery(delivery.rows, stack(delivery.unreadable, empty.withColumn("error", F.lit("empty file"))))
+
+
+def _as_rows(spark: SparkSession, listing: JavaArray) -> DataFrame:
+    """The names that Spark's file index holds anyway, as a table, without fetching them into Python."""
+    jvm = spark.sparkContext._jvm
+    names = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(listing), jvm.Encoders.STRING())
+    return DataFrame(names.toDF(), spark)

@@ -15,6 +15,7 @@ from ledgerstar.functions.dates import local_instant
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.sinks.store import Release, Table
 from ledgerstar.sinks.throughput import Throughput, arrival_measures
+from ledgerstar.sources.database import PAGE_ROWS
 from ledgerstar.sources.tables import SCHEMAS
 from ledgerstar.streaming.flow import Flow
 from ledgerstar.streaming.inbox import Inbox
@@ -38,9 +39,9 @@ class AuditPollFlow(Flow):
     """Polls the audit log for ids above a stored high-water mark, rates each run and upserts it.
 
     ``source`` returns the log as it is now, from a database, a store or files; the id range is pushed
-    down to it. The stream only supplies the ticks. ``ids_per_poll`` bounds a poll, so a backlog is worked
-    off in several. ``overlap`` ids below the mark are read again with each new row, which picks up runs
-    that were committed after a higher id.
+    down to it. The stream only supplies the ticks. ``ids_per_poll`` bounds a poll, and a tick polls again
+    until it has reached the newest id. ``overlap`` ids below the mark are read again with each new row, which
+    picks up runs that were committed after a higher id.
     """
 
     name = "bitacora"
@@ -53,7 +54,7 @@ class AuditPollFlow(Flow):
         source: Callable[[], DataFrame],
         target: str,
         progress: str,
-        ids_per_poll: int | None = None,
+        ids_per_poll: int | None = PAGE_ROWS,
         overlap: int = 0,
     ):
         super().__init__(spark, target, progress)
@@ -62,7 +63,7 @@ class AuditPollFlow(Flow):
         self._overlap = overlap
         self._polling = threading.Lock()
         self._complete_as_of = float("-inf")
-        self._drained = False
+        self._drained = self._stopping = False
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
@@ -104,17 +105,21 @@ class AuditPollFlow(Flow):
 
     def stop(self) -> None:
         # Let a poll in progress finish; ticks that come meanwhile find the lock taken and do nothing.
+        self._stopping = True
         with self._polling:
             super().stop()
+            self._stopping = False
 
     def _publish_batch(self, batch: DataFrame, number: int) -> None:
-        started = time.monotonic()
         if self._polling.acquire(blocking=False):
             try:
                 self._drained = False
-                super()._publish_batch(batch, number)
-                if self._drained:
-                    self._complete_as_of = started
+                while not (self._drained or self._stopping):
+                    started = time.monotonic()
+                    # The mark keeps a poll from being repeated, so polls are numbered apart from the ticks.
+                    super()._publish_batch(batch, self.store.latest().notes.get("batch", -1) + 1)
+                    if self._drained:
+                        self._complete_as_of = started
             finally:
                 self._polling.release()
 

@@ -15,7 +15,6 @@ from ledgerstar.runtime.scratch import scratch_path
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.archive import instalments
 from ledgerstar.streaming.audit import AuditPollFlow
-from ledgerstar.streaming.flow import Flow
 from ledgerstar.streaming.transactions import FeedFlow, TransactionFlow
 
 DELIVERIES = 2
@@ -38,22 +37,12 @@ def in_id_order(audit: DataFrame, deliveries: int = DELIVERIES) -> list[DataFram
     return instalments(audit, "id_ejecucion", deliveries)
 
 
-def start_unpaced(flow: Flow) -> Flow:
-    """Start with no pause between batches, and with one state partition per core."""
-    return flow.start(interval_seconds=0, state_partitions=flow.spark.sparkContext.defaultParallelism)
-
-
-def backfill(flow: Flow) -> Flow:
-    """Run a flow over what its source holds already, with one state partition per core."""
-    return flow.run_to_end(state_partitions=flow.spark.sparkContext.defaultParallelism)
-
-
 def replay(flow: FeedFlow, deliveries: Sequence[DataFrame]) -> FeedFlow:
     """Hand a running flow one delivery after the other, each once it has stored the one before.
 
-    Use this instead of ``backfill`` where the order of arrival matters, which an archive's files need not keep.
+    Use this instead of ``run_to_end`` where the order of arrival matters, which an archive's files need not keep.
     """
-    with start_unpaced(flow):
+    with flow.start(interval_seconds=0):
         for draft in together(flow.spark, *(partial(flow.inbox.draft, rows) for rows in deliveries)):
             flow.inbox.admit(draft)
             flow.catch_up()
@@ -79,7 +68,7 @@ def replay_with_editions(
     published = Store(spark, scratch_path(spark, "dictionary"))
     inbox = scratch_path(spark, "inbox")
     flow = TransactionFlow(spark, inbox, *scratch_locations(spark), dictionary=lambda: read_dictionary(published))
-    with start_unpaced(flow):
+    with flow.start(interval_seconds=0):
         for edition, until in zip(editions, (*changeovers, None), strict=True):
             in_force = F.col("recibido") < until if until else F.lit(True)
             _, draft = together(

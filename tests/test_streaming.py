@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import shutil
+import time
 from itertools import permutations
 from pathlib import Path
 
@@ -17,12 +18,12 @@ from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.operators.frames import literal_rows
 from ledgerstar.plans import feed_sql, ingest, ingest_sql
 from ledgerstar.sinks.store import Store
-from ledgerstar.sources.database import embedded_database
+from ledgerstar.sources.database import PAGE_ROWS, embedded_database
 from ledgerstar.sources.tables import SCHEMAS, read_table, table_path
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
 from ledgerstar.streaming.inbox import Inbox
 from ledgerstar.streaming.operations import FLOW_COUNTERS
-from ledgerstar.streaming.replay import replay_with_editions
+from ledgerstar.streaming.replay import replay, replay_with_editions
 from ledgerstar.streaming.transactions import (
     DEAD_LETTERS,
     LATE_LINES,
@@ -298,6 +299,20 @@ def test_polling_resumes_above_its_mark(spark, places, overlap, stored):
     assert flow.mark() == 901 and flow.backlog() == 0 and flow.interval_seconds == 15
 
 
+def test_one_tick_reads_a_backlog_to_its_end_in_pages(spark, places):
+    backlog = runs(spark, 1, 2, PAGE_ROWS + 1, 10**12)
+    with AuditPollFlow(spark, lambda: backlog, *places[1:]).start(interval_seconds=DAY) as flow:
+        deadline = time.monotonic() + 120
+        while flow.mark() != 10**12 and time.monotonic() < deadline:
+            flow.query.awaitTermination(0.1)
+    assert flow.read().count() == 4 and flow.store.latest().notes["batch"] == 2
+
+
+def test_state_is_spread_over_the_shuffle_partitions(spark, make, large_data_plans):
+    flow = replay(make(DeduplicationFlow), [feed(spark, line(1, 0))])
+    assert len(list(Path(flow.checkpoint().removeprefix("file:")).glob("state/0/[0-9]*"))) == 5
+
+
 def test_polling_a_database(spark, places):
     with embedded_database(spark) as database:
         database.replace("runs", runs(spark, 1, 2))
