@@ -70,7 +70,7 @@ def loan_csv_index_load(spark: SparkSession, data_dir: str, target: str | None =
     """
     store = target_store(spark, target)
     index.index_loan_files(restore_text_files(read_table(spark, data_dir, "loan_csv_lines")), store)
-    return store.read(LOAN_DOCUMENTS)
+    return store.read(LOAN_DOCUMENTS).drop(LOAN_DOCUMENTS.partition)
 
 
 def tx_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,12 +43,14 @@ PLACE_DOCUMENTS = Table(
     es_registro_desconocido boolean""",
     key=("doc_id",),
 )
+# Stored by the first digit of the fingerprint, so that a repeated line rewrites only that part of its earlier load.
 LOAN_DOCUMENTS = Table(
     "loan_documents",
     """huella string, marca_tiempo timestamp, fecha_corte date, entidad string, provincia string,
     canton string, segmento string, por_vencer double, no_devenga_intereses double, vencida double,
-    total_saldo double, archivo_origen string""",
-    key=("huella",),
+    total_saldo double, archivo_origen string, cubeta string""",
+    key=("cubeta", "huella"),
+    partition="cubeta",
 )
 
 # Date, bank, place and segment do not identify a loan line, so its amounts are part of its identity.
@@ -96,5 +98,5 @@ def loan_documents(records: DataFrame) -> DataFrame:
     content = F.array_join(F.array(*(F.col(name).cast("string") for name in FINGERPRINTED)), "|", "")
     order = ("archivo", "num_linea")
     keyed = tidied.select(F.sha2(content, 256).alias("huella"), *FINGERPRINTED, "archivo_origen", *order)
-    latest = last_per_key(keyed, LOAN_DOCUMENTS.key, order)
-    return LOAN_DOCUMENTS.cast(latest.withColumn("marca_tiempo", local_midnight("fecha_corte")))
+    derived = {"marca_tiempo": local_midnight("fecha_corte"), "cubeta": F.substring("huella", 1, 1)}
+    return LOAN_DOCUMENTS.cast(last_per_key(keyed, ["huella"], order).withColumns(derived))

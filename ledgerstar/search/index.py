@@ -63,9 +63,8 @@ def index_loan_files(folder: str, store: Store) -> Throughput:
 
     Malformed lines are quarantined and count as failures. Each file is logged as completed.
     """
-    lines = loan_csv.read_lines(store.spark, folder)
-    parsed = loan_csv.parse_lines(lines)
-    files = lines.groupBy("archivo").agg(F.count("*").alias("lineas")).withColumn("completado", load_time())
+    parsed = loan_csv.read_lines(store.spark, folder, typed=True)
+    files = parsed.groupBy("archivo").agg(F.count("*").alias("lineas")).withColumn("completado", load_time())
     with store.publish(free_replaced=True) as release:
         written, quarantined, completed = together(
             store.spark,

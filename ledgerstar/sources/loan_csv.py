@@ -70,15 +70,24 @@ def _parsing_steps() -> tuple[Column, list[Column]]:
     return split_fields(F.col("linea")), values
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the extract's lines, skipping headers and blank ones.
+def with_values(lines: DataFrame) -> DataFrame:
+    """Add the typed values of each ``linea`` and ``malformada``, which is null for headers and blank lines.
 
-    A line with an open quote or the wrong number of fields is kept as ``malformada`` with null values.
+    A line with an open quote or the wrong number of fields is malformed and has null values. Only such lines
+    keep their text.
     """
     fields, values = _parsing_steps()
-    split = computed_once(lines.where(~F.col("linea").rlike(_NOT_A_RECORD)), "_fields", fields)
-    complete = split.withColumn("_fields", F.when(F.size("_fields") == len(values), F.col("_fields")))
-    return complete.select("archivo", "num_linea", F.isnull("_fields").alias("malformada"), *values, "linea")
+    is_record = ~F.col("linea").rlike(_NOT_A_RECORD)
+    split = computed_once(lines, "_fields", F.when(is_record, F.coalesce(fields, F.array())))
+    is_malformed = F.when(F.isnotnull("_fields"), F.size("_fields") != len(values))
+    kept = {"_fields": F.when(~is_malformed, F.col("_fields")), "linea": F.when(is_malformed, F.col("linea"))}
+    others = [name for name in lines.columns if name != "linea"]
+    return split.withColumns({"malformada": is_malformed, **kept}).select(*others, "malformada", *values, "linea")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The extract's lines ``with_values``, without headers and blank ones."""
+    return with_values(lines.select("archivo", "num_linea", "linea")).where("malformada IS NOT NULL")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -91,30 +100,28 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return MALFORMED_LINES.cast(parsed.where("malformada"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in ``folder``, numbered from 1 within each file.
+def read_lines(spark: SparkSession, folder: str, typed: bool = False) -> DataFrame:
+    """The lines of the text files in ``folder``, numbered from 1 within each file and, if ``typed``, ``with_values``.
 
     A large file may also come as a sub-folder ``archivo=<name>`` of parts whose names give their order.
     Files are read in splits; a line's number is its place in its split plus the lines of earlier splits.
     """
     text = spark.read.text(folder)
     name = F.col("archivo").cast("string") if "archivo" in text.columns else uri_decoded("_metadata.file_name")
-    placed = materialize(
-        text.select(
-            name.alias("archivo"),
-            F.col("_metadata.file_name").alias("_part"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_serial"),
-            F.col("value").alias("linea"),
-        ),
-        "text-lines",
+    placed = text.select(
+        name.alias("archivo"),
+        F.col("_metadata.file_name").alias("_part"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+        F.monotonically_increasing_id().alias("num_linea"),
+        F.col("value").alias("linea"),
     )
+    placed = materialize(with_values(placed) if typed else placed, "text-lines")
     split = ["archivo", "_part", "_offset"]
     lines_so_far = F.sum("_lines").over(Window.partitionBy("archivo").orderBy("_part", "_offset"))
     shifts = (
         placed.groupBy(*split)
-        .agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
+        .agg(F.count("*").alias("_lines"), F.max("num_linea").alias("_last"))
         .select(*split, (lines_so_far - F.col("_last")).alias("_shift"))
     )
     numbered = lookup(placed, sized(shifts, "splits"), split, "inner", null_safe=True)
-    return numbered.selectExpr("archivo", "_serial + _shift AS num_linea", "linea")
+    return numbered.withColumn("num_linea", F.col("num_linea") + F.col("_shift")).drop("_part", "_offset", "_shift")

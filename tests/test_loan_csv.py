@@ -70,3 +70,13 @@ def test_reading_the_files_again_adds_nothing(spark, tmp_path):
         assert rows(store.read(LOAN_DOCUMENTS), "archivo_origen", "total_saldo") == [("last", 1.0), ("other", 2.0)]
         assert rows(store.read(MALFORMED_LINES)) == [("1.csv", 4, "cut;off")]
     assert rows(store.read(COMPLETED_FILES), "archivo", "lineas") == [("1.csv", 4)] * 2 + [("2.csv", 2)] * 2
+
+
+def test_one_repeated_line_rewrites_one_bucket(spark, tmp_path):
+    store, folders = Store(spark, str(tmp_path / "index")), []
+    for count in (200, 1):
+        (folder := tmp_path / str(count)).mkdir()
+        (folder / "1.csv").write_text("".join(f"2026-01-31;SOL;P;C;S;{n};0;0;{n};x\n" for n in range(count)))
+        index_loan_files(str(folder), store)
+        folders.append(set(store.latest().paths(LOAN_DOCUMENTS)))
+    assert len(folders[0]) == 16 and len(folders[0] - folders[1]) == 1 and store.read(LOAN_DOCUMENTS).count() == 200
