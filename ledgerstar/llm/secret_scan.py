@@ -11,8 +11,9 @@ import random
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -97,16 +98,24 @@ def _suspects(text: str) -> Iterator[tuple[str | None, int, int, str]]:
             yield None, start, end, token[0]
 
 
+def _outside(text: str, spans: Iterable[tuple]) -> list[str]:
+    """The parts of ``text`` before, between and after ``spans``, which each begin with kind, start and end."""
+    cuts = [0, *chain(*merged_spans(span[1:3] for span in spans)), len(text)]
+    return [text[start:end] for start, end in batched(cuts, 2)]
+
+
 def _gather(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A row per credential that a pattern labels, and one with the task's counts of neighbouring characters."""
+    """A row per credential that a pattern labels, and one that counts neighbouring characters in all other text."""
     pairs = np.zeros(_SYMBOLS**2, np.int64)
     for chunk in chunks:
-        texts = chunk["text"].to_pylist()
-        for text in texts:
-            if text:
-                symbols = _symbols(text)
-                pairs += np.bincount(symbols[:-1] * _SYMBOLS + symbols[1:], minlength=len(pairs))
-        if labelled := {(kind, value) for text in texts for kind, _, _, value in _suspects(text) if kind}:
+        labelled, ordinary = set(), []
+        for text in chunk["text"].to_pylist():
+            matches = [suspect for suspect in _suspects(text) if suspect[0]]
+            labelled.update((kind, value) for kind, _, _, value in matches)
+            ordinary += _outside(text, matches)
+        symbols = _symbols(" ".join(ordinary))
+        pairs += np.bincount(symbols[:-1] * _SYMBOLS + symbols[1:], minlength=len(pairs))
+        if labelled:
             kinds, values = zip(*labelled)
             yield {"kind": kinds, "value": values, "pairs": [None] * len(kinds)}
     yield {"kind": [None], "value": [None], "pairs": [pairs]}
@@ -172,14 +181,6 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_score: float = 15.0) -
     return annotate(docs, scan, _FINDINGS)
 
 
-def _between_secrets(text: str, model: SecretModel, min_score: float) -> list[str]:
-    kept, position = [], 0
-    for start, end in merged_spans(span[1:3] for span in _findings(text, model, min_score)):
-        kept.append(text[position:start])
-        position = end
-    return [*kept, text[position:]]
-
-
 def redact_secrets(docs: DataFrame, model: SecretModel, min_score: float = 15.0, marker: str = "[SECRET]") -> DataFrame:
     """Put ``marker`` in ``text`` for each stretch that ``find_secrets`` covers, and count them as ``n_secrets``.
 
@@ -188,7 +189,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, min_score: float = 15.0,
     redacted = unused_name(docs, "redacted")
 
     def redact(texts: pa.Array) -> Columns:
-        kept = [_between_secrets(text, model, min_score) for text in texts.to_pylist()]
+        kept = [_outside(text, _findings(text, model, min_score)) for text in texts.to_pylist()]
         return {
             redacted: [marker.join(parts) if len(parts) > 1 else None for parts in kept],
             "n_secrets": [len(parts) - 1 for parts in kept],
