@@ -23,7 +23,7 @@ def replace_export(target: Folder, table: Table, rows: DataFrame) -> DataFrame:
     """
     table.require(dict(rows.dtypes))
     draft, earlier = target.reserve("_draft-"), f"{_REPLACED}/{table.name}-{uuid.uuid4().hex[:16]}"
-    rows.write.save(target.path(draft), table.format, **table.options)
+    rows.write.options(**table.options).save(target.path(draft), table.format)
     if target.exists(table.name):
         target.make(_REPLACED)
         target.rename(table.name, earlier)

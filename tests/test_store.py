@@ -94,7 +94,7 @@ def test_compacted_writes_are_merged_again(store):
             release.append(BY_DAY, frame(store, (key, "a", "x")))
             release.compact(BY_DAY, at_least=3)
     assert len(store.latest().paths(BY_DAY)) == 3
-    assert rows(store.read(BY_DAY), "id") == [(key,) for key in range(13)]
+    assert_rows(rows(store.read(BY_DAY), "id"), [(key,) for key in range(13)])
 
 
 def test_only_files_of_this_run_are_ever_removed(store, tmp_path):
