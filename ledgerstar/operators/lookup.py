@@ -20,6 +20,17 @@ def sized(table: DataFrame, label: str) -> DataFrame:
     return table if is_tiny(table) else materialize(table, label)
 
 
+def splittable_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """Join on keys that are equal or both null, such that adaptive execution can split a hot key of ``rows``.
+
+    It can do that only if both sides come straight from a shuffle. A plain join to an aggregate on the same
+    key reuses the aggregate's shuffle and is never split; a null-safe one hashes its keys differently.
+    """
+    return _joined(rows, table, on, how, "<=>", where)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,16 +42,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equal keys and, if given, ``where``. ``how`` is left, inner, semi or anti.
 
-    A table that passes the size check is broadcast, and a larger one is shuffled. For all four kinds of
-    join, adaptive execution then splits the rows of a hot key and copies only their part of the table.
+    A table that passes the size check is broadcast. A larger one takes a ``splittable_join``, which copies
+    only the part of the table that a hot key needs.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return _joined(rows, F.broadcast(table), on, how, "<=>" if null_safe else "=", where)
     # A hash join saves sorting the rows. Without any hint, Spark would broadcast by compressed size.
-    table = table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash" if fits_hash_join(table) else "merge")
-    if not null_safe and where is None:
-        return rows.join(table, keys, how)
-    theirs = {key: f"_their_{key}" for key in keys}
-    equal = "<=>" if null_safe else "="
+    strategy = "shuffle_hash" if fits_hash_join(table) else "merge"
+    return splittable_join(rows, (table if null_safe else table.dropna(subset=on)).hint(strategy), on, how, where)
+
+
+def _joined(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, equal: str, where: Column | None
+) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = F.expr(" AND ".join(f"{key} {equal} {their}" for key, their in theirs.items()))
     joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)
     return joined.drop(*theirs.values())

@@ -28,7 +28,7 @@ def test_a_shuffled_lookup_equals_the_plain_join(spark, large_data_plans, how):
     table = spark.range(0, 400).selectExpr("id AS key", "-id AS value")
     found = lookup(skewed(spark), table, "key", how)
     assert "Broadcast" not in physical_plan(found)
-    assert rows(found) == rows(skewed(spark).join(table, "key", how))
+    assert rows(found) == rows(skewed(spark).join(table, "key", how), *found.columns)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi"])
@@ -40,7 +40,7 @@ def test_a_shuffled_lookup_splits_the_hot_key_without_copying_the_table(spark, l
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with session_settings(spark, scaled_down):
-        found = lookup(skewed(spark), spark.range(500).selectExpr("id AS key", "1 AS value"), "key", how)
+        found = lookup(skewed(spark), spark.range(500).toDF("key").groupBy("key").count(), "key", how)
         tasks = Counter(task for _, task in rows(found, "id", "spark_partition_id()"))
     assert max(tasks.values()) < 6000 / 10 and "Generate" not in physical_plan(found)
 
@@ -50,7 +50,7 @@ def test_a_table_too_large_for_the_tasks_is_merged(spark, large_data_plans, size
     table = spark.range(size).selectExpr("id AS key", "-id AS value").where("key < 400")
     found = lookup(skewed(spark), table, "key")
     assert join in physical_plan(found)
-    assert rows(found) == rows(skewed(spark).join(table, "key", "left"))
+    assert rows(found) == rows(skewed(spark).join(table, "key", "left"), *found.columns)
 
 
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
