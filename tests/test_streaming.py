@@ -226,7 +226,7 @@ def test_a_long_running_flow_compacts_and_cleans_up(spark, make):
         for number in range(4):
             flow.inbox.deliver(feed(spark, line(number, number)))
             flow.catch_up()
-    assert flow.read().count() == 4 and len(files_under(flow.store.folder.root)) == 2
+    assert flow.read().count() == 4 and len(files_under(flow.store.folder.root)) == 1
 
 
 def test_retention_removes_days_while_the_flow_runs(spark, make):
