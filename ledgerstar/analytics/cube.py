@@ -5,6 +5,8 @@ Balances are month-end snapshots: they add up over banks, places and products, b
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs
 from ledgerstar.functions.dates import is_date_key, key_date, period_fields
 from ledgerstar.operators.lookup import lookup
 from ledgerstar.runtime.sizes import estimated_bytes
-from ledgerstar.warehouse.star import FACT_MEASURES, Star
+from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, Star
 
 ASSETS, LIABILITIES = "ACTIVO", "PASIVO"
 
@@ -53,6 +55,15 @@ def cube(star: Star) -> DataFrame:
     return flatten(star).drop("cod_fuente")
 
 
+def cube_query(facts: str, qualified: Callable[[str], str]) -> str:
+    """``cube`` in Spark SQL, over ``facts`` and the stored dimensions under their ``qualified`` names."""
+    described = [attribute for attributes in _ATTRIBUTES for attribute in attributes if attribute != "cod_fuente"]
+    periods = [f"facts.{name}" if name == "anio_mes" else name for name in period_fields("tiempo_sk")]
+    joins = (f"JOIN {qualified(table.name)} USING ({key})" for table, key in zip((CALENDAR, *DIMENSIONS), FACT_KEYS))
+    columns = ", ".join(["saldo_sk", "fecha", *periods, *described, *FACT_MEASURES])
+    return f"SELECT {columns} FROM {facts} AS facts {' '.join(joins)}"
+
+
 def side_total(side: str, measure: str = "saldo_total") -> Column:
     """The sum of ``measure`` over one side of the balance sheet; null if that side has no rows."""
     return F.sum(F.when(F.col("naturaleza") == side, F.col(measure)))

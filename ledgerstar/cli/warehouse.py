@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerstar.analytics.catalog import share_views
 from ledgerstar.catalogs.tables import Catalogs, read_catalogs
 from ledgerstar.cli.common import UsageError, add_command, database, emit, emit_checks
 from ledgerstar.search import index
@@ -16,10 +17,10 @@ from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.sources.tables import read_table
 from ledgerstar.sources.workbooks import read_delivery
 from ledgerstar.warehouse import load, reconcile, relational
-from ledgerstar.warehouse.build import build_warehouse
+from ledgerstar.warehouse.build import build_warehouse, record_validation
 from ledgerstar.warehouse.prepare import STAGED_DEPOSITS, measure_sources, prepare_sources
-from ledgerstar.warehouse.star import read_star, stored_star
-from ledgerstar.warehouse.validate import validation_report
+from ledgerstar.warehouse.star import FACTS, read_star, stored_star
+from ledgerstar.warehouse.validate import key_constraints, validation_report, verdicts
 
 _DELIVERY = "a folder with workbooks under data/<year>/Cartera and data/<year>/Depositos"
 _WAREHOUSE = "the target of a load, or a data folder with the fact table and the catalogs"
@@ -74,9 +75,9 @@ def run_prepare(spark: SparkSession, args: Namespace) -> None:
 
 def run_build(spark: SparkSession, args: Namespace) -> None:
     """Prepare, load and check a warehouse from a delivery of workbooks."""
-    store, years = Store(spark, args.target), _closed_years(args)
+    store, years = Store(spark, args.target), {"closed_years": _closed_years(args), "current_year": args.current_year}
     with failure_logged(store, "construccion"):
-        build_warehouse(spark, args.delivery, args.target, closed_years=years, current_year=args.current_year)
+        build_warehouse(spark, args.delivery, args.target, views_in=args.views_in, **years)
     emit(store.read(AUDIT_LOG).orderBy("id_ejecucion", ascending=False), args)
 
 
@@ -84,19 +85,30 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load the star, its mirror or one month of it from tables, databases and files."""
     _require_inputs(args)
     process = load.MONTH_RELOAD if args.month else load.MIRROR_LOAD if args.mirror else load.STAR_LOAD
-    with failure_logged(Store(spark, args.target), process):
+    store = Store(spark, args.target)
+    with failure_logged(store, process):
         sources = _sources(spark, args)
         if args.month:
             report = load.reload_month(sources.records_of(args.month), args.target, args.month)
         else:
             route = load.load_mirror if args.mirror else load.load_warehouse
             report = route(sources, _catalogs(spark, args), args.target)
+        if views_in := args.views_in or store.latest().notes.get("views_in"):
+            share_views(store, views_in)
     print(report)
 
 
 def run_validate(spark: SparkSession, args: Namespace) -> None:
-    """Run the post-load checks, and fail if any does."""
-    emit_checks(validation_report(read_star(spark, args.warehouse)), "resultado = 'FALLA'", args)
+    """Run the post-load checks, keep their reports in a loaded warehouse, and fail if any check does."""
+    store, star = Store(spark, args.warehouse), read_star(spark, args.warehouse)
+    if args.staging:
+        staging = read_table(spark, args.staging, "staging_deposits")
+        found = record_validation(stored_star(spark, args.warehouse), star, staging)
+    elif store.latest().holds(FACTS):
+        found = record_validation(store, star)
+    else:
+        found = verdicts(validation_report(star), key_constraints(star))
+    emit_checks(found, "resultado = 'FALLA'", args)
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -137,6 +149,7 @@ def _add_databases(command: ArgumentParser, action: str) -> None:
 def add_commands(commands) -> None:
     """Add this module's commands to the parser."""
     command = add_command(commands, "build", run_build)
+    command.add_argument("--views-in", metavar="DATABASE", default="default", help="where to define the views")
     command.add_argument("delivery", help=_DELIVERY)
     command.add_argument("target")
     _add_years(command)
@@ -148,6 +161,7 @@ def add_commands(commands) -> None:
     _add_databases(command, "also write {} to this JDBC database")
 
     command = add_command(commands, "load", run_load)
+    command.add_argument("--views-in", metavar="DATABASE", help="define the views here (default: renew earlier ones)")
     command.add_argument("data_dir", nargs="?", help="a folder with the source tables that no option replaces")
     command.add_argument("target")
     _add_years(command)
@@ -159,6 +173,7 @@ def add_commands(commands) -> None:
     routes.add_argument("--month", help="replace only this yyyy-MM month")
 
     command = add_command(commands, "validate", run_validate)
+    command.add_argument("--staging", metavar="DATA_DIR", help="compare its staged deposits with the stored facts")
     command.add_argument("warehouse", help=_WAREHOUSE)
 
     command = add_command(commands, "reconcile", run_reconcile)

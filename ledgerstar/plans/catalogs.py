@@ -24,7 +24,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rebuilt(
     spark: SparkSession, data_dir: str, target: str | None, rebuild: Callable[[Release, DataFrame], Written]
 ) -> DataFrame:
-    with target_store(spark, target).publish() as release:
+    with target_store(spark, target).publish(free_replaced=True) as release:
         return rebuild(release, _records(spark, data_dir)).read()
 
 

@@ -59,11 +59,12 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str, target: str | None
     """Build, check and publish a warehouse from the raw workbooks; return an overview of its facts.
 
     Each stage reads what the one before it stored and replaces its own output, so a run that stopped is
-    simply started again. The cube and the indicators are left published as views.
+    simply started again. The cube and the indicators are left published as views: in Spark's catalog if there is
+    a ``target``, and otherwise, since scratch space goes with the application, for this session.
     """
     fixed_lists = (read_table(spark, data_dir, name) for name in ("cat_operation", "cat_source"))
-    star = build_warehouse(spark, delivery_folder(spark, data_dir), target_path(spark, target), *fixed_lists)
-    return load_overview(star)
+    folders = delivery_folder(spark, data_dir), target_path(spark, target)
+    return load_overview(build_warehouse(spark, *folders, *fixed_lists, views_in="default" if target else None))
 
 
 def fact_month_reload(

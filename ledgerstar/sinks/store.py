@@ -219,7 +219,7 @@ class Release:
         """Take out the partitions whose value, as text, is ``chosen``. The others are not touched."""
         self.declare(table)
         folders = self._folders(self._base, table.name)
-        self._retired[table.name].update(name for name in folders if chosen(_partition_of(name)))
+        self._retired[table.name].update(name for name in folders if chosen(partition_of(name)))
 
     def upsert(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Add ``rows``, one per key, in place of stored rows with the same key.
@@ -310,7 +310,8 @@ class Release:
         return {"tables": tables, "notes": latest.notes if self.notes == self._base.notes else self.notes}
 
 
-def _partition_of(folder: str) -> str | None:
+def partition_of(folder: str) -> str | None:
+    """The partition value, as text, of one of a table's folders."""
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else unquote(value)
 

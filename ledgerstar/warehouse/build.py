@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.analytics.catalog import share_views
 from ledgerstar.analytics.views import publish_views
 from ledgerstar.catalogs.tables import Catalogs, standard_operations, standard_sources
 from ledgerstar.operators.frames import stack
@@ -18,25 +20,37 @@ from ledgerstar.sources.loan_csv import LOAN_EXTRACT
 from ledgerstar.sources.records import all_loans, from_deposits
 from ledgerstar.warehouse.load import ALL_SOURCES, load_star
 from ledgerstar.warehouse.prepare import DERIVED_CATALOGS, SHEET_LOANS, STAGED_DEPOSITS, prepare_sources
+from ledgerstar.warehouse.reconcile import staging_against_stored
 from ledgerstar.warehouse.star import Star, read_star
-from ledgerstar.warehouse.validate import validation_report
+from ledgerstar.warehouse.validate import key_constraints, validation_report, verdicts
 
 log = logging.getLogger(__name__)
 
 VALIDATION = Table("validation", "prueba string, objeto string, valor bigint, resultado string")
+KEY_CHECKS = Table("key_checks", "objeto string, clave string, columnas string, repetidas bigint, sobrantes bigint")
+STAGING_CHECK = Table(
+    "staging_check",
+    """periodo string, filas_staging bigint, filas_almacen bigint, filas_rechazos bigint,
+    saldo_staging decimal(30,2), saldo_almacen decimal(30,2), saldo_rechazos decimal(30,2), cuadre string""",
+)
 
 
-def record_validation(store: Store, star: Star) -> None:
-    """Run the post-load checks and keep their report beside the star."""
+def record_validation(store: Store, star: Star, staging: DataFrame | None = None) -> DataFrame:
+    """Run the post-load checks, keep their reports beside the star, and return the ``verdicts``."""
     run = Run("validacion")
-    failed = F.collect_list(F.when(F.col("resultado") == "FALLA", F.concat_ws(" ", "valor", "prueba", "objeto")))
+    reports = [(VALIDATION, validation_report(star)), (KEY_CHECKS, key_constraints(star))]
+    if staging is not None:
+        reports.append((STAGING_CHECK, STAGING_CHECK.cast(staging_against_stored(staging, store))))
     with store.publish(free_replaced=True) as release:
-        report = release.replace(VALIDATION, validation_report(star), failed=failed)
-        failures = sorted(report.measures["failed"])
+        written = together(store.spark, *(partial(release.replace, *report) for report in reports))
+        found = verdicts(*(report.read() for report in written))
+        failed = F.when(F.col("resultado") == "FALLA", F.concat_ws(" ", "valor", "prueba", "objeto"))
+        checks, failures = found.agg(F.count("*"), F.sort_array(F.collect_list(failed))).first()
         message = "; ".join(failures) or None
-        run.log(release, AuditEntry(ALL_SOURCES, VALIDATION.name, report.rows, report.rows, len(failures), message))
+        run.log(release, AuditEntry(ALL_SOURCES, VALIDATION.name, checks, checks, len(failures), message))
     if failures:
-        log.warning("%d of %d checks failed: %s", len(failures), report.rows, message)
+        log.warning("%d of %d checks failed: %s", len(failures), checks, message)
+    return found
 
 
 def build_warehouse(
@@ -47,11 +61,13 @@ def build_warehouse(
     sources: DataFrame | None = None,
     closed_years: tuple[int, ...] = sheets.CLOSED_YEARS,
     current_year: int = sheets.CURRENT_YEAR,
+    views_in: str | None = "default",
 ) -> Star:
     """Prepare the sources, load the star from what was written, check it and publish its views.
 
     Each stage replaces its outputs in one step, so after a stop the job is simply started again.
-    Without ``operations`` and ``sources`` the standard catalogs are used.
+    Without ``operations`` and ``sources`` the standard catalogs are used. The views are defined in the
+    database ``views_in`` of Spark's catalog; with None, only for this session.
     """
     prepare_sources(spark, input_folder, target, closed_years, current_year)
 
@@ -68,5 +84,9 @@ def build_warehouse(
     load_star(stack(from_deposits(staging), loans), catalogs, target)
 
     star = read_star(spark, target)
-    together(spark, lambda: record_validation(store, star), lambda: publish_views(star))
+    together(
+        spark,
+        lambda: record_validation(store, star, staging),
+        lambda: share_views(store, views_in) if views_in else publish_views(star),
+    )
     return star

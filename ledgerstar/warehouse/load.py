@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
 from ledgerstar.functions.dates import in_month, load_time, month_keys
-from ledgerstar.operators.checks import CheckFailed, dangling_keys, require_none
+from ledgerstar.operators.checks import CheckFailed, dangling_keys, repeated_keys, require_none
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
 from ledgerstar.sinks.audit import AuditEntry, Run
@@ -87,7 +87,13 @@ def _write_facts(release: Release, resolved: DataFrame) -> list[Written]:
 
 
 def _require_keys(facts: Written, dimensions: dict[str, DataFrame]) -> None:
-    require_none(dangling_keys(facts.read(), dimensions), "fact keys without a dimension row")
+    """A repeated dimension key would multiply facts in the cube, and a missing one would hide them."""
+    listed = stack(*(rows.selectExpr(f"'{key}' AS clave", f"{key} AS valor") for key, rows in dimensions.items()))
+    together(
+        listed.sparkSession,
+        lambda: require_none(repeated_keys(listed, listed.columns), "repeated dimension keys"),
+        lambda: require_none(dangling_keys(facts.read(), dimensions), "fact keys without a dimension row"),
+    )
 
 
 def _account(run: Run, release: Release, report: LoadReport, message: str | None = None) -> None:
@@ -98,7 +104,7 @@ def _account(run: Run, release: Release, report: LoadReport, message: str | None
 def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
     """Replace the star at ``target`` with one made of raw ``records`` and the ``catalogs``.
 
-    Dimensions, facts, rejects and the audit row appear together, and only if every fact key resolves.
+    Dimensions, facts, rejects and the audit row appear together, and only if every fact key leads to one row.
     """
     run, spark = Run(STAR_LOAD), records.sparkSession
     with Store(spark, target).publish(free_replaced=True) as release:

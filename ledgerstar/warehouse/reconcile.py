@@ -7,47 +7,64 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.catalogs.tables import Catalogs
-from ledgerstar.functions.dates import month_label
+from ledgerstar.catalogs.tables import STAGING, Catalogs
+from ledgerstar.functions.dates import key_date, month_label
 from ledgerstar.functions.numbers import MONEY_SUM, or_zero
 from ledgerstar.operators.checks import multiset_diff
 from ledgerstar.operators.frames import literal_rows, stack
+from ledgerstar.operators.lookup import lookup
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.sources.records import from_deposits
 from ledgerstar.warehouse import keys
-from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACTS
+from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACTS, REJECTS
 
 
 def _verdict(agrees: Column) -> Column:
     return F.when(agrees, "OK").otherwise("DIFIERE")
 
 
-def staging_against_facts(staging: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
-    """Rows and money per month, and in total, as staged and as the load turns them into facts."""
-    records = from_deposits(staging)
-    loaded, amount = F.isnull("motivo"), F.col("saldo_total")
-    figures = {
-        "filas_staging": F.count("*"),
-        "filas_almacen": F.count_if(loaded),
-        "saldo_staging": F.sum(amount),
-        "saldo_almacen": F.sum(F.when(loaded, amount)),
-    }
+def _per_period(rows: DataFrame, **sides: Column) -> DataFrame:
+    """Per month and in total, ``filas_<side>`` and ``saldo_<side>`` of the rows that meet each side's condition."""
+    figures = {f"filas_{side}": F.count_if(test) for side, test in sides.items()}
+    figures |= {f"saldo_{side}": F.sum(F.when(test, F.col("saldo_total"))) for side, test in sides.items()}
     per_date = (
-        keys.resolve(records, catalogs)
-        .groupBy("fecha_corte")
+        rows.groupBy("fecha_corte")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .withColumn("periodo", F.explode(F.array(month_label(F.col("fecha_corte")), F.lit("TOTAL"))))
     )
-    always_a_total = literal_rows(staging.sparkSession, "periodo string", [{"periodo": "TOTAL"}])
+    always_a_total = literal_rows(rows.sparkSession, "periodo string", [{"periodo": "TOTAL"}])
     return (
         stack(per_date, always_a_total)
         .groupBy("periodo")
         .agg(*(or_zero(F.sum(name)).cast(per_date.schema[name].dataType).alias(name) for name in figures))
-        .withColumn("cuadre", _verdict(F.expr("filas_staging = filas_almacen AND saldo_staging = saldo_almacen")))
     )
 
 
+def staging_against_facts(staging: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFrame:
+    """Rows and money per month, and in total, as staged and as the load turns them into facts."""
+    resolved = keys.resolve(from_deposits(staging), catalogs)
+    periods = _per_period(resolved, staging=F.lit(True), almacen=F.isnull("motivo"))
+    agrees = F.expr("filas_staging = filas_almacen AND saldo_staging = saldo_almacen")
+    return periods.withColumn("cuadre", _verdict(agrees))
+
+
+def staging_against_stored(staging: DataFrame, store: Store) -> DataFrame:
+    """Rows and money per month, and in total, as staged and as found among a stored star's facts and rejects."""
+    stored = store.latest()
+    staged_source = stored.read(DIMENSIONS.source).where(F.col("cod_fuente") == STAGING)
+    facts = lookup(stored.read(FACTS), staged_source, "fuente_sk", "semi")
+    sides = {
+        "staging": from_deposits(staging),
+        "almacen": facts.withColumn("fecha_corte", key_date("tiempo_sk")),
+        "rechazos": stored.read(REJECTS).where(F.col("cod_fuente") == STAGING),
+    }
+    rows = stack(*(side.withColumn("lado", F.lit(name)) for name, side in sides.items()))
+    periods = _per_period(rows, **{name: F.col("lado") == name for name in sides})
+    agrees = " AND ".join(f"{sums}_staging = {sums}_almacen + {sums}_rechazos" for sums in ("filas", "saldo"))
+    return periods.withColumn("cuadre", _verdict(F.expr(agrees)))
+
+
 def _measure_star(store: Store, side: str) -> DataFrame:
     stored = store.latest()
     facts = stored.read(FACTS)

@@ -123,6 +123,19 @@ def key_constraints(star: Star) -> DataFrame:
     )
 
 
+def verdicts(report: DataFrame, keys: DataFrame, staging: DataFrame | None = None) -> DataFrame:
+    """A ``validation_report`` with a row for each of ``key_constraints``, and one for a comparison with staging.
+
+    Repeats of a business key or of the grain come from the sources, and are only reported.
+    """
+    outcome = "CASE WHEN clave != 'primaria' THEN 'INFO' WHEN repetidas = 0 THEN 'OK' ELSE 'FALLA' END AS resultado"
+    parts = [report, keys.selectExpr("concat('clave_', clave) AS prueba", "objeto", "repetidas AS valor", outcome)]
+    if staging is not None:
+        differing = _figures(staging, {("periodos_descuadrados", "staging_deposits"): "count_if(cuadre != 'OK')"})
+        parts.append(differing.withColumn("resultado", F.expr("if(valor = 0, 'OK', 'FALLA')")))
+    return stack(*parts)
+
+
 def source_lineage(star: Star) -> DataFrame:
     """Rows and money that each source contributes. A source without facts is credited with the catalogs."""
     totals = star.facts.groupBy("fuente_sk").agg(F.count("*").alias("hechos"), F.sum("saldo_total").alias("saldo"))

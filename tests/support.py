@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from ledgerstar.sources.tables import SCHEMAS
-
 
 @contextlib.contextmanager
 def as_if_large(spark):
@@ -55,11 +53,9 @@ def selected(request, parameter: str) -> list:
 def duck(data_dir) -> duckdb.DuckDBPyConnection:
     """A connection with a view on each input table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -3,15 +3,16 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerstar.analytics.catalog import share_views
 from ledgerstar.analytics.cube import cube
-from ledgerstar.analytics.views import publish_views
+from ledgerstar.analytics.views import CUBE_VIEW, INDICATORS, publish_views
 from ledgerstar.catalogs.tables import read_catalogs
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.plans import catalogs_sql, ingest, ingest_sql, warehouse_sql
 from ledgerstar.sinks.audit import AUDIT_LOG
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
-from ledgerstar.warehouse import keys, load, reconcile, validate
+from ledgerstar.warehouse import build, keys, load, reconcile, validate
 from ledgerstar.warehouse.star import CALENDAR, FACTS, REJECTS, Star, read_star
 from tests.support import assert_matches_sql, duck, physical_plan, rows
 
@@ -65,6 +66,28 @@ def test_a_load_with_a_dangling_key_publishes_nothing(sources, catalogs, store,
     assert store.latest() == before
 
 
+def test_a_load_with_a_repeated_dimension_key_publishes_nothing(sources, catalogs, store):
+    doubled = catalogs._replace(product=catalogs.product.union(catalogs.product.limit(1)))
+    with pytest.raises(CheckFailed, match="repeated dimension keys: 1.*producto_sk"):
+        load.load_warehouse(sources, doubled, store.folder.root)
+    assert not store.latest().holds(FACTS)
+
+
+def test_staging_is_compared_with_what_was_really_stored(spark, sources, catalogs, store):
+    def failures():
+        found = build.record_validation(store, read_star(spark, store.folder.root), sources.staging)
+        return rows(found.where("resultado = 'FALLA' AND prueba != 'descuadradas'"), "prueba", "valor")
+
+    load.load_warehouse(sources, catalogs, store.folder.root)
+    assert failures() == []
+    with store.publish() as release:
+        release.append(FACTS, store.read(FACTS).where("numero_cuentas IS NOT NULL").limit(1))
+    assert failures() == [("clave_primaria", 1), ("periodos_descuadrados", 2)]
+    surplus = "filas_almacen + filas_rechazos - filas_staging"
+    assert rows(store.read(build.STAGING_CHECK).where("cuadre != 'OK'"), surplus) == [(1,)] * 2
+    assert store.read(build.KEY_CHECKS).count() == 12
+
+
 def test_the_mirror_lists_what_it_refused(sources, catalogs, store):
     load.load_mirror(sources, catalogs, store.folder.root)
     verdicts = {verdict for (verdict,) in rows(store.read(load.REFUSED_SHEETS), "resultado")}
@@ -140,3 +163,14 @@ def test_sql_on_one_month_reads_only_its_folder(spark, store, awkward_dir):
     )
     (pruning,) = (line for line in physical_plan(query).splitlines() if line.startswith("PartitionFilters"))
     assert "2026-05" in pruning and query.count() > 1
+
+
+def test_a_second_session_can_query_the_shared_views(spark, sources, store, awkward_dir):
+    load.adopt_star(read_star(spark, str(awkward_dir)), store.folder.root)
+    load.reload_month(sources.records(), store.folder.root, "2026-05")
+    share_views(store, "banca")
+    other, expected = spark.newSession(), cube(read_star(spark, store.folder.root))
+    for name, derive in {CUBE_VIEW: lambda same: same, **INDICATORS}.items():
+        view, direct = other.table(f"banca.{name}"), derive(expected)
+        assert view.dtypes == direct.dtypes and rows(view) == rows(direct) != []
+        assert all(store.folder.root.removeprefix("file:") in file for file in view.inputFiles())

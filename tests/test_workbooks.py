@@ -180,6 +180,12 @@ def test_kinds_of_cell(spark):
     assert rows(opened(spark, from_1904).rows, "celdas[0]") == [("1904-01-02",)]
 
 
+def test_a_balance_typed_as_text_counts_like_one_in_the_archived_sheets(spark):
+    book = {"BASE A": [["FECHA", "TOTAL SALDO"], *(["2024-01-31", amount] for amount in (12.5, "12.5", "12,5"))]}
+    balances = opened(spark, workbook_bytes(book)).balances([2024])
+    assert rows(balances, "fila", "string(saldo)") == [(2, "12.50"), (3, "12.50"), (4, None)]
+
+
 def test_a_book_damaged_midway_gives_no_rows(spark):
     whole = zipfile.ZipFile(io.BytesIO(workbook_bytes({"BASE A": [["FECHA"], ["2024-01-31"]], "BASE B": [["FECHA"]]})))
     # The second sheet is cut off on purpose.
