@@ -14,7 +14,7 @@ def _repeated_words(window: int) -> str:
     FROM (
         SELECT *, sequence IS NOT NULL AND count(*) OVER (PARTITION BY scope, sequence) > 1 AS starts_repeat
         FROM (
-            SELECT *, CASE WHEN count(*) OVER ahead = {window} THEN md5(string_agg(word, ' ') OVER ahead) END AS sequence
+            SELECT *, if(count(*) OVER ahead = {window}, md5(string_agg(word, ' ') OVER ahead), NULL) AS sequence
             FROM (SELECT doc, scope, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
             WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND {window - 1} FOLLOWING)
         )

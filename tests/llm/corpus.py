@@ -4,14 +4,11 @@ import random
 import re
 import string
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerstar.llm.tables import SCHEMAS
-
 _draw = random.Random(0)
 VOCABULARY = ["".join(_draw.choices(string.ascii_lowercase, k=_draw.randint(3, 9))) for _ in range(5000)]
 
@@ -58,13 +55,6 @@ def with_clashes(frame, *names: str):
     return frame.select("*", *(F.lit("theirs").alias(name) for name in (*names, "odd.`name")))
 
 
-def text_tables(data_dir) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return connection
-
-
 def accuracy(spark, predictions, data_dir, label: str) -> tuple[float, float]:
     """The shares of held-out documents labelled 0, and labelled 1, that are predicted so."""
     labelled = predictions.where("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")

@@ -7,8 +7,8 @@ import pytest
 from ledgerstar.llm import queries
 from ledgerstar.llm.algorithms.wand import BlockMaxIndex
 from ledgerstar.llm.decontamination import find_leaks
-from tests.llm.corpus import LONG_TEXT, ODD_DOCS, prose, table, text_tables, with_clashes, words
-from tests.support import assert_rows, physical_plan, rows, sql_rows
+from tests.llm.corpus import LONG_TEXT, ODD_DOCS, prose, table, with_clashes, words
+from tests.support import assert_rows, duck, physical_plan, rows, sql_rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -86,4 +86,4 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
         SELECT DISTINCT doc_id FROM (SELECT doc_id, {plain} FROM documents) d, (SELECT {plain} FROM benchmark) b
         WHERE contains(d.plain, b.plain)"""
     flagged = rows(queries.benchmark_leaks(spark, str(sample_dir)).where("contaminated"), "doc_id")
-    assert flagged and flagged == sql_rows(text_tables(sample_dir), quoting)
+    assert flagged and flagged == sql_rows(duck(sample_dir), quoting)

@@ -12,8 +12,8 @@ from ledgerstar.llm import queries
 from ledgerstar.llm.algorithms.html_blocks import read_blocks
 from ledgerstar.llm.algorithms.suffix_array import repeat_spread, suffix_array
 from ledgerstar.llm.html_extraction import Boilerplate, extract_main_text, main_texts
-from tests.llm.corpus import LONG_TEXT, prose, table, text_tables, with_clashes
-from tests.support import assert_rows, rows
+from tests.llm.corpus import LONG_TEXT, prose, table, with_clashes
+from tests.support import assert_rows, duck, rows
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -58,11 +58,11 @@ def test_spread_counts_distinct_pages(pages, length):
         ("<p>a &amp;lt; b&nbsp; &#x1F600;\n\t<b>c</b>d<br>e <p> f", "a &lt; b \U0001f600 cd e\nf"),
         ('<title>t</title><style>p{}</style><script>x="</p>"</script><!-- <p>no -->text', "text"),
         ("<header>h</header><nav>n</nav><div>body</div><aside>a</aside><form>f</form><footer>f", "body"),
-        ("<div>teaser</div><article><header><h1>Title</h1>by X</header><ul><li>a<li>b</ul>c</article>", "Title\na\nb\nc"),
+        ("<p>teaser<article><header><h1>Title</h1>by X</header><ul><li>a<li>b</ul>c</article>", "Title\na\nb\nc"),
         ('<article>kept</article><div id="comments"><article><h1>no</h1>no</article></div>', "kept"),
         ('<div class="has-sidebar"><p class="cookieNotice">no<p>yes <span class=ad>no</span>!</div>', "yes !"),
         ('<form><main><h2 id="comments-on-x">a</h2><p hidden>no<p style="display: none">no</main></form>', "a"),
-        ('<div><a href="/">Home</a> <a href="/x">News</a></div><div>A <a href="/">link</a> in text</div>', "A link in text"),
+        ('<p><a href="/">Home</a> <a href="/x">News</a><p>A <a href="/">link</a> in text', "A link in text"),
         ("<b><div>a</b> b</div></div><![x[ y ]]>c <i", "a b\nc"),
         ("<div>" * 5000 + "deep" + "</b>" * 5000, "deep"),
         ("", ""),
@@ -112,6 +112,6 @@ def test_the_query_returns_the_article_of_each_sample_page(spark, sample_dir):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
 
-    pages = text_tables(sample_dir).sql("SELECT * FROM pages").fetchall()
+    pages = duck(sample_dir).sql("SELECT * FROM pages").fetchall()
     expected = [(key, url, plain(page), len(plain(page))) for key, url, page in pages]
     assert_rows(rows(queries.page_texts(spark, str(sample_dir))), expected)

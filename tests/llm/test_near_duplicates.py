@@ -38,7 +38,7 @@ def edited(text: list[str], seed, edits: int) -> list[str]:
     draw, text = random.Random(seed), list(text)
     for _ in range(edits):
         at = draw.randrange(len(text))
-        text[at : at + draw.randint(0, 1)] = words(draw.random(), draw.randint(0, 1) or 1)
+        text[at : at + draw.randint(0, 1)] = words(draw.random(), 1)
     return text
 
 

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from ledgerstar.llm import queries
 from ledgerstar.llm.algorithms.differencing import balance
 from ledgerstar.llm.packing import DEFAULT_TOKENIZER, Packing, pack_documents, plan_pieces
-from tests.llm.corpus import ODD_DOCS, prose, table, text_tables, with_clashes
-from tests.support import physical_plan, rows
+from tests.llm.corpus import ODD_DOCS, prose, table, with_clashes
+from tests.support import duck, physical_plan, rows
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -70,6 +70,7 @@ def test_any_documents_fit_with_little_padding(sizes, window):
 def test_odd_documents_come_back_from_their_pieces(spark, name):
     parts = ["It", "'s", "'", " ", "\n", "́", "e", "Σ", "İ", "<|endoftext|>", "12", "!", " ", "\x1c", "\v"]
     docs = [(key, "".join(random.Random(key).choices(parts, k=key))) for key in range(200)] + ODD_DOCS
+    docs.append((200, "about~ ~ ~~5"))
     frame = with_clashes(table(spark, docs), "ids", "offset")
     packed = pack_documents(frame, tokenizer_file(name), Packing(window=512, pool_tokens=1000))
     pieces = packed.collect()
@@ -94,7 +95,7 @@ def test_no_documents(spark):
 
 
 def test_the_query_covers_the_sample_with_little_padding(spark, sample_dir):
-    keys, texts = zip(*text_tables(sample_dir).sql("SELECT doc_id, text FROM documents").fetchall())
+    keys, texts = zip(*duck(sample_dir).sql("SELECT doc_id, text FROM documents").fetchall())
     pieces, by_doc = queries.packed_pieces(spark, str(sample_dir)).collect(), defaultdict(list)
     for piece in sorted(pieces):
         by_doc[piece.doc_id].append(piece)

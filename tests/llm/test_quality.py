@@ -10,8 +10,8 @@ from ledgerstar.llm.algorithms.boosting import Boosting, fit_forest, sigmoid
 from ledgerstar.llm.labels import training_examples
 from ledgerstar.llm.quality_classifier import score_quality, train_classifier
 from ledgerstar.llm.quality_rules import apply_rules, train_rules
-from tests.llm.corpus import ODD_DOCS, accuracy, prose, table, text_tables, with_clashes
-from tests.support import assert_matches_sql, physical_plan, rows
+from tests.llm.corpus import ODD_DOCS, accuracy, prose, table, with_clashes
+from tests.support import assert_matches_sql, duck, physical_plan, rows
 
 LABELS = "doc_id bigint, quality int"
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -106,7 +106,7 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_the_verdicts_on_the_sample(spark, sample_dir):
-    verdicts, connection = queries.quality_verdicts(spark, str(sample_dir)).toArrow(), text_tables(sample_dir)
+    verdicts, connection = queries.quality_verdicts(spark, str(sample_dir)).toArrow(), duck(sample_dir)
     assert_matches_sql(verdicts.select(COUNTS), connection, queries_sql.QUALITY_COUNTS)
     connection.register("verdicts", verdicts)
     agreement = "SELECT avg((kept::INT = quality)::INT) FROM verdicts JOIN labels USING (doc_id) WHERE NOT base_failed"

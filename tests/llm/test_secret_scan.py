@@ -12,8 +12,8 @@ import pytest
 from ledgerstar.llm import queries, queries_sql
 from ledgerstar.llm.algorithms.state_merging import infer_format
 from ledgerstar.llm.secret_scan import find_secrets, learn_formats, redact_secrets
-from tests.llm.corpus import LONG_TEXT, ODD_DOCS, prose, table, text_tables, with_clashes
-from tests.support import assert_matches_sql, assert_rows, rows
+from tests.llm.corpus import LONG_TEXT, ODD_DOCS, prose, table, with_clashes
+from tests.support import assert_matches_sql, assert_rows, duck, rows
 
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -60,8 +60,8 @@ def test_states_with_different_futures_stay_apart():
 
 
 def test_pattern_spans_equal_a_plain_search(spark, model):
-    parts = ["token", "API_KEY", "ſecret", "Passwd", "=", ":", " ", '"', ".", "AKIA", "0123ABCD", "12345678", "abcdef00"]
-    parts += ["é", "\U0001f600", "x", "\n", "-"]
+    parts = ["token", "API_KEY", "ſecret", "Passwd", "=", ":", " ", '"', ".", "AKIA", "0123ABCD"]
+    parts += ["12345678", "abcdef00", "é", "\U0001f600", "x", "\n", "-"]
     docs = [(key, "".join(random.Random(key).choices(parts, k=150))) for key in range(1500)] + ODD_DOCS
     docs.append((-9, f"{LONG_TEXT} AKIA{'Q7' * 8}"))
     found = find_secrets(with_clashes(table(spark, docs), "Secrets", "spans"), model).collect()
@@ -95,7 +95,7 @@ def test_no_documents(spark):
 
 
 def test_the_query_counts_and_digests_the_pattern_spans(spark, sample_dir):
-    result, connection = queries.secret_spans(spark, str(sample_dir)).toArrow(), text_tables(sample_dir)
+    result, connection = queries.secret_spans(spark, str(sample_dir)).toArrow(), duck(sample_dir)
     assert_matches_sql(result.drop_columns(["base_sha256", "spans"]), connection, queries_sql.SECRET_COUNTS)
     texts = dict(connection.sql("SELECT doc_id, text FROM documents").fetchall())
     for row in result.to_pylist():

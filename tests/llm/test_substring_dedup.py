@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from ledgerstar.llm import queries, queries_sql
 from ledgerstar.llm.algorithms.suffix_automaton import RepeatAutomaton
 from ledgerstar.llm.substring_dedup import Sharding, remove_repeated_passages
-from tests.llm.corpus import LONG_TEXT, ODD_DOCS, prose, split_words, table, text_tables, with_clashes
-from tests.support import assert_matches_sql, assert_rows, rows
+from tests.llm.corpus import LONG_TEXT, ODD_DOCS, prose, split_words, table, with_clashes
+from tests.support import assert_matches_sql, assert_rows, duck, rows
 
 
 def brute_force(docs, window: int) -> list[tuple]:
@@ -51,7 +51,8 @@ def test_dense_repeats_equal_brute_force_however_they_are_sharded(spark, large_d
     docs = [(key, babble(key, key)) for key in range(80)] + [(80, babble(80, 2500)), (81, "z " * 3000), (82, "y " * 10)]
     docs += [(key, f"{babble(key, key % 7)} {prose('hot', 20)} {prose(key, 5)}") for key in range(100, 200)]
     docs += [(82, "x " * 11), *[(83, prose("row", 15))] * 70]
-    assert Counter(outcome(remove_repeated_passages(table(spark, docs), 10, sharding))) == Counter(brute_force(docs, 10))
+    cut = remove_repeated_passages(table(spark, docs), 10, sharding)
+    assert Counter(outcome(cut)) == Counter(brute_force(docs, 10))
 
 
 def test_odd_rows_and_the_length_threshold(spark):
@@ -77,4 +78,4 @@ def test_no_documents(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     result = queries.repeated_passages(spark, str(sample_dir))
-    assert_matches_sql(result, text_tables(sample_dir), queries_sql.REPEATED_PASSAGES)
+    assert_matches_sql(result, duck(sample_dir), queries_sql.REPEATED_PASSAGES)

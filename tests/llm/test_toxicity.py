@@ -19,7 +19,7 @@ LABELS = "doc_id bigint, toxic int"
         ("1d10t ID!OT idiot!! !idiot", "idiot idiot idiot idiot"),
         ("іdіоt ｉｄｉｏｔ id​i­ot", "idiot idiot idiot"),
         ("$cum worthle$$ trash$$$ tr@sh###", "scum worthless trash trash"),
-        ("1984 costs $5, año", "1984 costs $5 año".replace("$", "")),
+        ("1984 costs $5, año", "1984 costs 5 año"),
     ],
 )
 def test_folding(text, folded):
