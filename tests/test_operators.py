@@ -195,7 +195,8 @@ def test_numbers_keep_their_own_text(spark):
     values = ["1.50", "12345678901234567890.1", "-0", "1E+2", "9" * 1100, '[1.50,"2.50",{"b":-3e0}]']
     lines = [f'{{"x": "\\" 1", "long": {"7" * 1100}, "a": {value}}}' for value in values]
     lines += ['{1: 2, "a": 3}', '{"a": 1.}', '{"a": -}', '{"a": 1 2}', '{"a": +1}']
-    parsed = json_objects.with_members(spark.createDataFrame(enumerate(lines), "n int, line string"), "o", "line", ["a"])
+    numbered = spark.createDataFrame(enumerate(lines), "n int, line string")
+    parsed = json_objects.with_members(numbered, "o", "line", ["a"])
     assert_rows(rows(parsed, "n", "o.a"), enumerate(values + [None] * 5))
 
 

@@ -54,7 +54,7 @@ def test_lines_are_parsed_once_and_in_the_jvm(plan_of, plan):
 
 
 def test_markets_are_not_ranked_in_one_task(plan_of):
-    (shuffle,) = re.findall(r"hashpartitioning.*|rangepartitioning.*|SinglePartition", plan_of(reports.kpi_market_share))
+    (shuffle,) = re.findall(r"\w+partitioning.*|SinglePartition", plan_of(reports.kpi_market_share))
     assert "_slice" in shuffle
 
 

@@ -208,7 +208,8 @@ def test_banks_and_products_roll_up(march):
 def test_report_tables(star, balances, march):
     leaders = [(1, "SOL", "GRANDE", 450, "1.234"), (2, "LUNA", "PEQUEÑO", 150, "7")]
     expect(reports.top_deposit_takers(march), "posicion entidad grupo captaciones clientes_texto", *leaders)
-    expect(reports.size_concentration(march), "grupo_tamanio mercado_texto", ("GRANDE", "75,0 %"), ("PEQUENO", "25,0 %"))
+    shares = [("GRANDE", "75,0 %"), ("PEQUENO", "25,0 %")]
+    expect(reports.size_concentration(march), "grupo_tamanio mercado_texto", *shares)
     regions = [("SIERRA", 2, 3), ("COSTA", 1, 1)]
     expect(reports.geography_summary(star.catalogs.geography), "region provincias cantones", *regions)
     families = [(1, "CARTERA", 9, 90), (2, "DEPOSITO", 8, None)]
