@@ -90,6 +90,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags = [Place()], Counter()
         self._lead, self._pieces, self._link_chars = [], [], 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -99,7 +100,11 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(tag)
             self._lead.append(f"<{tag}>")
         if tag == "br":
+            # One line break is white space; two in a row stand for a paragraph.
+            if self._after_break:
+                self.end_block()
             self.handle_data(" ")
+            self._after_break = True
         elif tag not in _VOID:
             self._open.append(_enter(self._open[-1], tag, dict(attrs)))
             self._open_tags[tag] += 1
@@ -122,6 +127,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 

@@ -34,7 +34,7 @@ ODD_DOCS = [
     (-2, ""),
     (-3, " \t\r\n\v\f"),
     (-4, "one"),
-    (-5, "no break em \U0001f600 中文 İß \x00 \x1c\x85  end"),
+    (-5, "no\u00a0break\u2003em \U0001f600 中文 İß \x00 \x1c\x85 \u2028end"),
     (None, prose("null id", 60)),
     (None, prose("another null id", 60)),
     (-6, prose("repeated row", 60)),

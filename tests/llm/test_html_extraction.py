@@ -65,9 +65,10 @@ def test_spread_counts_distinct_pages(pages, length):
         ('<p><a href="/">Home</a> <a href="/x">News</a><p>A <a href="/">link</a> in text', "A link in text"),
         ("<b><div>a</b> b</div></div><![x[ y ]]>c <i", "a b\nc"),
         ("<div>" * 5000 + "deep" + "</b>" * 5000, "deep"),
+        ("<td>a<br>b<br/> <br>c<td>d", "a b\nc\nd"),
         ("", ""),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_what_the_markup_of_a_single_page_tells(page, text):
     assert extracted(page) == [text]

@@ -68,7 +68,7 @@ def test_any_documents_fit_with_little_padding(sizes, window):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_documents_come_back_from_their_pieces(spark, name):
-    parts = ["It", "'s", "'", " ", "\n", "́", "e", "Σ", "İ", "<|endoftext|>", "12", "!", " ", "\x1c", "\v"]
+    parts = ["It", "'s", "'", " ", "\n", "\u0301", "e", "Σ", "İ", "<|endoftext|>", "12", "!", "\u00a0", "\x1c", "\v"]
     docs = [(key, "".join(random.Random(key).choices(parts, k=key))) for key in range(200)] + ODD_DOCS
     docs.append((200, "about~ ~ ~~5"))
     frame = with_clashes(table(spark, docs), "ids", "offset")

@@ -73,7 +73,7 @@ def test_every_odd_row_gets_a_score_from_its_text_alone(spark, examples):
 
 
 def test_counts_are_exact_and_both_kinds_of_rule_decide(spark, examples):
-    parts = ["a", "b", "é#", "<|>", " ", " ", "\n", "\r\n", "\t", " "]
+    parts = ["a", "b", "é#", "<|>", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     docs = [(key, "".join(random.Random(key).choices(parts, k=key))) for key in range(10, 300)] + ODD_DOCS
     half_repeated = f"{prose(3, 15)} {prose(4, 30)} {prose(3, 15)}"
     docs += [(1, prose(1, 50)), (2, prose(1, 49)), (3, half_repeated), (4, f"{prose(3, 30)} " * 2), (5, shouted(5))]

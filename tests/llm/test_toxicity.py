@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, toxic int"
     "text, folded",
     [
         ("1d10t ID!OT idiot!! !idiot", "idiot idiot idiot idiot"),
-        ("іdіоt ｉｄｉｏｔ id​i­ot", "idiot idiot idiot"),
+        ("іdіоt ｉｄｉｏｔ id\u200bi\u00adot", "idiot idiot idiot"),
         ("$cum worthle$$ trash$$$ tr@sh###", "scum worthless trash trash"),
         ("1984 costs $5, año", "1984 costs 5 año"),
     ],
