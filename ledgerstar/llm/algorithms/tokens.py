@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched, islice
 
@@ -15,9 +17,11 @@ from ledgerstar.llm.algorithms.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB.
-_REMEMBERED_WORDS = 600_000
+# About 150 MB.
+_REMEMBERED_WORDS = 1_000_000
 _ENCODED_AT_ONCE = 1024
+_JOINED_WORDS = 128
+_GAP = " ~ "
 # A tokenizer that cares about white space, or lets a token span it, shows so on this text.
 _PROBE = "It's  the end.\n\n1 2\t- (of) it ! !"
 
@@ -30,10 +34,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core; threads of the tokenizer's own would only contend with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = self._encode([_PROBE])[0] == b"".join(self._encode(_PROBE.split()))
+        (self._gap,) = self._encode([_GAP])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,11 +52,20 @@ class Encoder:
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
         words = Words.of(texts)
         spellings = words.spellings()
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return words.expanded(*_ragged(list(map(self._known.__getitem__, spellings))))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        encoded = list(map(self._known.get, spellings))
+        new = [code for code, ids in enumerate(encoded) if ids is None]
+        for code, ids in zip(new, self._encode_words(spellings[code] for code in new)):
+            encoded[code] = self._known[spellings[code]] = ids
+        return words.expanded(*_ragged(encoded))
+
+    def _encode_words(self, words: Iterable[str]) -> Iterator[bytes]:
+        """Many words as one text with gaps is faster. Should a word look like a gap, they go one by one."""
+        for some in batched(words, _JOINED_WORDS):
+            parts = self._encode([_GAP.join(some)])[0].split(self._gap) if self._gap else []
+            is_clean = len(parts) == len(some) and not any(len(part) % ID_TYPE.itemsize for part in parts)
+            yield from parts if is_clean else self._encode(some)
+
+    def _encode(self, texts: Iterable[str]) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
             for some in batched(texts, _ENCODED_AT_ONCE)
