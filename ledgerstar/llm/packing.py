@@ -6,6 +6,7 @@ fill the windows, keeps memory bounded, and moves no token through a shuffle.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.algorithms.arrays import offsets_of, ranges, rows_of
+from ledgerstar.llm.algorithms.arrays import offsets_of, ranges
 from ledgerstar.llm.algorithms.differencing import balance
 from ledgerstar.llm.algorithms.tokens import ID_TYPE, Encoder, encoder_for
 from ledgerstar.llm.batches import Columns, map_batches, whole_text
@@ -26,6 +27,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _PIECES = """
     doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"""
 _SEQUENCES_PER_TASK = 2**33
+# The window of a piece that has none yet.
+_LOOSE = -1
 
 
 @dataclass(frozen=True)
@@ -47,37 +50,38 @@ def plan_pieces(doc_tokens: np.ndarray, packing: Packing) -> tuple[np.ndarray, n
 
     A long document first fills windows of its own. The remainders are balanced over as few windows as could
     hold them, and the count rises whenever a window overflows. Only once more windows would mean too much
-    padding are the longest pieces halved instead.
+    padding are the overflowing ones trimmed and closed instead, and the offcuts balanced with the rest.
     """
-    capacity = packing.window
+    capacity, total = packing.window, int(doc_tokens.sum())
     counts = -(-doc_tokens // capacity)
     lengths = np.full(counts.sum(), capacity)
     lengths[offsets_of(counts)[1:] - 1] = (doc_tokens - 1) % capacity + 1
-    full = np.count_nonzero(lengths == capacity)
-    windows = -(-int(doc_tokens.sum()) // capacity) - full
-    filled = max(capacity * (1 - packing.max_padding), 1)
-    most = max(int(doc_tokens.sum() / filled) - full, windows + 1)
+    window_of = np.where(lengths == capacity, np.cumsum(lengths == capacity) - 1, _LOOSE)
+    windows = -(-total // capacity)
+    most = max(int(total / max(capacity * (1 - packing.max_padding), 1)), windows + 1)
     while True:
-        loose = np.flatnonzero(lengths < capacity)
-        dealt = balance(lengths[loose].tolist(), windows)
-        overflow = int(np.maximum(np.bincount(dealt, lengths[loose]) - capacity, 0).sum())
-        if not overflow:
-            break
+        loose, closed = np.flatnonzero(window_of == _LOOSE), int(window_of.max(initial=-1)) + 1
+        dealt = balance(lengths[loose].tolist(), windows - closed)
+        overflow = np.maximum(np.bincount(dealt, lengths[loose]) - capacity, 0)
+        if not overflow.any():
+            window_of[loose] = closed + dealt
+            return lengths, window_of
         if windows < most:
-            windows = min(most, windows + max(-(-overflow // capacity), windows // 256))
+            windows = min(most, windows + max(math.ceil(overflow.sum() / capacity), windows // 256))
         else:
-            lengths = _halved(lengths, loose[np.argsort(-lengths[loose], kind="stable")[: -(-len(loose) // 16)]])
-    window_of = np.cumsum(lengths == capacity) - 1
-    window_of[loose] = full + dealt
-    return lengths, window_of
-
-
-def _halved(lengths: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    halves = lengths[pieces] // 2
-    shortened = lengths.copy()
-    shortened[pieces] -= halves
-    cut = np.insert(shortened, pieces, halves)
-    return cut[cut > 0]
+            is_over = overflow[dealt] > 0
+            window_of[loose[is_over]] = closed + np.unique(dealt[is_over], return_inverse=True)[1]
+            lengths, window_of = _trimmed(lengths, window_of, capacity)
+
+
+def _trimmed(lengths: np.ndarray, window_of: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fill each window from its shortest piece up, and let loose what lies beyond ``capacity``."""
+    order = np.lexsort([lengths, window_of])
+    filled, room = offsets_of(lengths[order]), np.empty_like(lengths)
+    room[order] = capacity - filled[:-1] + filled[np.searchsorted(window_of[order], window_of[order])]
+    fitting = np.where(window_of == _LOOSE, 0, np.clip(room, 0, lengths))
+    halves = np.column_stack([fitting, lengths - fitting])
+    return halves[halves > 0], np.column_stack([window_of, np.full_like(window_of, _LOOSE)])[halves > 0]
 
 
 def _pools(
