@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.batches import stored
+from ledgerstar.operators.lookup import splittable_join
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -21,10 +22,10 @@ def _contracted(edges: DataFrame) -> DataFrame:
     def lowest(of: DataFrame) -> DataFrame:
         return of.groupBy("node").agg(F.min("component").alias("lowest"))
 
-    hooked = edges.join(lowest(edges).withColumnRenamed("node", "component"), "component", "left")
+    hooked = splittable_join(edges, lowest(edges).withColumnRenamed("node", "component"), "component", "left")
     hooked = hooked.select("node", F.coalesce("lowest", "component").alias("component")).distinct()
     moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    return hooked.join(lowest(hooked), "node").select(moved.alias("node"), F.col("lowest").alias("component"))
+    return splittable_join(hooked, lowest(hooked), "node").select(moved, "lowest").toDF("node", "component")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ never listed:
 3. Where a bucket still has several components, a text is ruled out if too few of its shingles occur in any other
    component. That is exact, and it empties the large buckets that boilerplate causes.
 4. What is left outside each bucket's largest component is compared with the whole bucket, in tiles of bounded size.
+
+Summaries of buckets are stored before they are joined back, so that Spark can broadcast them or split a hot one.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from ledgerstar.llm.algorithms.arrays import ranges, rows_of
 from ledgerstar.llm.algorithms.order_minhash import labelled, shingle_sequences, sketches
 from ledgerstar.llm.batches import Columns, annotate, map_chunks, map_runs, stored, unused_name, whole_text, without
 from ledgerstar.llm.components import connected_components
+from ledgerstar.operators.lookup import splittable_join
 
 _LINKS = "one bigint, other bigint"
 # Keeps a similarity that equals the threshold from being lost to rounding.
@@ -88,7 +91,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "copies", "shingles", F.explode("buckets").alias("bucket"))
     priority = F.col("copies") + F.xxhash64("node", "bucket") / 2.0**65
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("node", priority).alias("pivot"))
-    return stored(members.drop("copies").join(buckets.where("size > 1"), "bucket"), "buckets")
+    return stored(members.drop("copies").join(stored(buckets.where("size > 1"), "pivots"), "bucket"), "buckets")
 
 
 def _bodies(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is also found in another component."""
     spans = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("is_mixed"))
-    return rows.join(spans.where("is_mixed"), key, "semi")
+    return rows.join(stored(spans.where("is_mixed"), "mixed"), key, "semi")
 
 
 def _undecided(members: DataFrame, bodies: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,7 +148,7 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("rows"),
         F.ceil(F.sum("weight") / tile_shingles).alias("columns"),
     )
-    members = members.join(buckets.where("rows > 0"), "bucket")
+    members = members.join(stored(buckets.where("rows > 0"), "tilings"), "bucket")
 
     def placed(rows: DataFrame, own: str, every: str, is_probe: bool) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
@@ -215,7 +218,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     sketched = _sketched(docs, similarity)
     texts = _classified(docs, sketched, similarity)
-    classes = texts.select("digest", "component").join(_classes(texts), "component")
+    classes = splittable_join(texts.select("digest", "component"), _classes(texts), "component")
     is_duplicate = (_row_key(F.col("digest")) != F.col("keeper")).alias("is_duplicate")
     return sketched.join(classes, "digest").select("doc_id", "class_id", "class_size", is_duplicate)
 
