@@ -111,5 +111,6 @@ def read_delivery(
 def _as_rows(spark: SparkSession, listing: JavaArray) -> DataFrame:
     """The names that Spark's file index holds anyway, as a table, without fetching them into Python."""
     jvm = spark.sparkContext._jvm
-    names = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(listing), jvm.Encoders.STRING())
-    return DataFrame(names.toDF(), spark)
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
