@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.runtime.files import Folder
 
@@ -12,6 +13,13 @@ _WITH_ARRIVAL = ("*", "_metadata.file_modification_time AS entregado")
 # By default Spark never reads a file that is a week older than the newest, and takes a whole backlog as one batch.
 _ANY_AGE = {"maxFileAge": "365000d"}
 _BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 * 2**30)}
+# What a stream's checkpoint records of each file that it takes.
+_JOURNAL = "path string, batchId bigint"
+
+
+def _file(uri: str) -> Column:
+    """Spark writes a file's URI with one slash or with three."""
+    return F.regexp_replace(uri, ":/+", ":/").alias("file")
 
 
 class Inbox:
@@ -40,6 +48,18 @@ class Inbox:
         """Everything that has arrived so far."""
         return self.spark.read.load(**self._source).selectExpr(*_WITH_ARRIVAL)
 
+    def unread_rows(self, checkpoint: str, last_batch: int) -> int:
+        """The rows of the files that a stream had not taken by ``last_batch``. Older files are not opened."""
+        journal = self.spark.read.load(f"{checkpoint}/sources/0", "json", _JOURNAL, ignoreMissingFiles=True)
+        taken = journal.where(F.col("batchId") <= last_batch).select(_file("path"))
+        listed = self.spark.read.load(self.folder.root, "binaryFile", recursiveFileLookup=True)
+        unread = listed.select(_file("_metadata.file_path"), "modificationTime").join(taken, "file", "anti")
+        if (oldest := unread.agg(F.unix_micros(F.min("modificationTime"))).first()[0]) is None:
+            return 0
+        is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+        recent = self.spark.read.load(**self._source).where(is_recent).groupBy(_file("_metadata.file_path")).count()
+        return recent.join(unread, "file", "semi").agg(F.sum("count")).first()[0] or 0
+
     def draft(self, rows: DataFrame) -> str:
         """Write ``rows`` under a name that readers skip, and return that name."""
         name = self.folder.reserve("_draft-")

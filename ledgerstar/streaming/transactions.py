@@ -96,8 +96,9 @@ class TransactionFlow(FeedFlow):
 
     def backlog(self) -> int:
         """Lines that have arrived but are not stored yet."""
-        consumed = self.totals().rows_in
-        return self.inbox.read().count() - consumed
+        if (last_batch := self.store.latest().notes.get("batch")) is None:
+            return self.inbox.read().count()
+        return self.inbox.unread_rows(self.checkpoint(), last_batch)
 
 
 class RawTransactionFlow(TransactionFlow):

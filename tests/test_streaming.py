@@ -194,6 +194,16 @@ def test_a_month_old_file_is_still_read(make, places):
     assert rows(flow.read(), "id_tx") == [("TX0",), ("TX1",)]
 
 
+def test_the_backlog_counts_only_unread_files(make, places):
+    flow = make(RawTransactionFlow)
+    Path(places[0], "read 100%.ndjson").write_text("a\n")
+    assert flow.backlog() == 1 and process(flow).backlog() == 0
+    Path(places[0], "new one.ndjson").write_text("b\nc\n")
+    (old := Path(places[0], "old.ndjson")).write_text("d\n")
+    os.utime(old, (0, 1))
+    assert flow.backlog() == 3
+
+
 def test_a_new_dictionary_applies_without_restating(spark):
     editions = [classes(spark, "MEDIANO", edition="first"), classes(spark, "GRANDE", edition="second")]
     lines = feed(spark, line(1, 99.999, happened=500), line(2, 100, happened=0), line(3, 100, cod_entidad="OTRO"))
