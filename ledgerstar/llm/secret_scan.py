@@ -17,12 +17,13 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.algorithms.arrays import merged_spans
 from ledgerstar.llm.algorithms.state_merging import ALPHABET, Format, infer_format
 from ledgerstar.llm.batches import Columns, annotate, map_batches, stored, unused_name, whole_text
+from ledgerstar.operators.lookup import lookup
 
 RULE_KINDS = ("assign", "access", "hex")
 LEARNED_KIND = "format"
@@ -147,13 +148,16 @@ def learn_formats(docs: DataFrame, credentials: DataFrame | None = None, max_exa
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "value"))
     is_token = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{_LONGEST_EXAMPLE}}}\z")
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    drawn = labelled.where(F.col("kind").isNotNull() & is_token).distinct().withColumn("draw", draw)
+    labelled = stored(labelled.where(F.col("kind").isNotNull() & is_token).distinct(), "credentials")
+    counted = lookup(labelled, stored(labelled.groupBy("kind").count(), "kinds"), "kind")
+    # About twice as many as are wanted pass, so no kind is ever gathered in one place.
+    drawn = counted.withColumn("draw", F.pmod(F.xxhash64("value"), "count")).where(F.col("draw") < 2 * max_examples)
 
     examples = defaultdict(list, {name: _specimens(*shape) for name, shape in _PUBLISHED_FORMATS.items()})
-    for kind, value, _ in drawn.where(F.col("draw") <= max_examples).collect():
+    for _, kind, value in sorted(drawn.select("draw", "kind", "value").collect()):
         examples[kind].append(value)
-    return SecretModel({kind: infer_format(values) for kind, values in examples.items()}, _background(gathered))
+    formats = {kind: infer_format(values[:max_examples]) for kind, values in examples.items()}
+    return SecretModel(formats, _background(gathered))
 
 
 def _findings(text: str, model: SecretModel, min_score: float) -> list[tuple]:
