@@ -123,8 +123,10 @@ def _routed(texts: DataFrame, window: int, anchor_words: int, **route: Column) -
     repeated = anchors.groupBy("anchor").agg(
         F.sum("occurrences").alias("count"), F.min("stretch").alias("lowest"), F.max("stretch").alias("highest")
     )
+    # Spark can split a hot anchor's join only if this side is shuffled anew rather than taken from the aggregate.
+    repeated = stored(repeated.where("count > 1"), "repeated-anchors")
     run = F.struct("start", "windows", *(route[name].alias(name) for name in _ROUTE))
-    routes = anchors.join(repeated.where("count > 1"), "anchor").groupBy(*_PASSAGE)
+    routes = anchors.join(repeated, "anchor").groupBy(*_PASSAGE)
     routes = stored(routes.agg(F.sort_array(F.collect_set(run)).alias("routes")), "routes")
     return stored(map_chunks(texts.join(routes, list(_PASSAGE)), partial(_cut, window=window), _PASSAGES), "passages")
 
