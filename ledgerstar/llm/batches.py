@@ -8,7 +8,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ Columns = Mapping[str, Iterable]
 # The arrays made from a chunk of text take some thirty times its size.
 _CHUNK_BYTES = 2 * 2**20
 _OUTPUT_ROWS = 512
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -66,7 +67,7 @@ def map_batches(
 ) -> DataFrame:
     """Turn the chunks of each partition of ``rows``, which has a column ``text``, into rows of ``result``."""
     schema = to_arrow_schema(StructType.fromDDL(result))
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (as_batch(made, schema) for made in work(chunks(batches))), result)
 
 
@@ -99,11 +100,18 @@ def annotate(docs: DataFrame, describe: Callable[..., Columns], result: str, *mo
         made = [as_batch(describe(*(values[part] for values in inputs)), schema) for part in _parts(inputs[0])]
         return pa.concat_arrays([batch.to_struct_array() for batch in made])
 
-    ship_library(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
     # Behind a generator, a later filter on the new columns cannot make Spark call the function twice.
     new_columns = F.inline(F.array(F.arrow_udf(described, added)(whole_text(), *more)))
     return docs.select(*without(docs, added.names), new_columns)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send them the code. Unless the session says otherwise, also send texts a few chunks at a time, not 64 MB."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * _CHUNK_BYTES))
+
+
 def _parts(texts: pa.Array) -> list[slice]:
     return slices_of_about(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
