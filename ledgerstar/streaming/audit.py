@@ -39,14 +39,15 @@ class AuditPollFlow(Flow):
     """Polls the audit log for ids above a stored high-water mark, rates each run and upserts it.
 
     ``source`` returns the log as it is now, from a database, a store or files; the id range is pushed
-    down to it. The stream only supplies the ticks. ``ids_per_poll`` bounds a poll, and a tick polls again
-    until it has reached the newest id. ``overlap`` ids below the mark are read again with each new row, which
-    picks up runs that were committed after a higher id.
+    down to it. The stream only supplies the ticks. A poll takes at most ``page_rows`` rows and a range of
+    ``ids_per_poll`` ids, and a tick polls again until it has reached the newest. ``overlap`` ids below the mark
+    are read again with each new row, which picks up runs that were committed after a higher id.
     """
 
     name = "bitacora"
     tables = (RATED_RUNS,)
     interval_seconds = POLL_SECONDS
+    page_rows = PAGE_ROWS
 
     def __init__(
         self,
@@ -54,7 +55,7 @@ class AuditPollFlow(Flow):
         source: Callable[[], DataFrame],
         target: str,
         progress: str,
-        ids_per_poll: int | None = PAGE_ROWS,
+        ids_per_poll: int | None = None,
         overlap: int = 0,
     ):
         super().__init__(spark, target, progress)
@@ -78,9 +79,10 @@ class AuditPollFlow(Flow):
 
     def write(self, release: Release, batch: DataFrame) -> Throughput | None:
         log, mark = self._source(), release.notes.get("mark")
-        first, newest = _above(log, mark).agg(F.min("id_ejecucion"), F.max("id_ejecucion")).first()
+        page = _above(log, mark).select("id_ejecucion").dropna().orderBy("id_ejecucion").limit(self.page_rows)
+        first, newest, count = page.agg(F.min("id_ejecucion"), F.max("id_ejecucion"), F.count("*")).first()
         last = newest if first is None or not self._ids_per_poll else min(newest, first + self._ids_per_poll - 1)
-        self._drained = last == newest
+        self._drained = last == newest and count < self.page_rows
         if first is None:
             return None
 

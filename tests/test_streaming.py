@@ -18,7 +18,7 @@ from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.operators.frames import literal_rows
 from ledgerstar.plans import feed_sql, ingest, ingest_sql
 from ledgerstar.sinks.store import Store
-from ledgerstar.sources.database import PAGE_ROWS, embedded_database
+from ledgerstar.sources.database import embedded_database
 from ledgerstar.sources.tables import SCHEMAS, read_table, table_path
 from ledgerstar.streaming.audit import AuditPollFlow, HealthBoardFlow
 from ledgerstar.streaming.inbox import Inbox
@@ -309,13 +309,15 @@ def test_polling_resumes_above_its_mark(spark, places, overlap, stored):
     assert flow.mark() == 901 and flow.backlog() == 0 and flow.interval_seconds == 15
 
 
-def test_one_tick_reads_a_backlog_to_its_end_in_pages(spark, places):
-    backlog = runs(spark, 1, 2, PAGE_ROWS + 1, 10**12)
-    with AuditPollFlow(spark, lambda: backlog, *places[1:]).start(interval_seconds=DAY) as flow:
+def test_one_tick_reads_a_backlog_to_its_end_in_pages_whatever_the_gaps(spark, places):
+    backlog = runs(spark, 1, 10**5, 10**7, 10**9, 10**12)
+    flow = AuditPollFlow(spark, lambda: backlog, *places[1:])
+    flow.page_rows = 2
+    with flow.start(interval_seconds=DAY):
         deadline = time.monotonic() + 120
         while flow.mark() != 10**12 and time.monotonic() < deadline:
             flow.query.awaitTermination(0.1)
-    assert flow.read().count() == 4 and flow.store.latest().notes["batch"] == 2
+    assert flow.read().count() == 5 and flow.store.latest().notes["batch"] == 2
 
 
 def test_state_is_spread_over_the_shuffle_partitions(spark, make, large_data_plans):
