@@ -1,65 +1,144 @@
-"""Views of a stored warehouse in Spark's catalog, where they outlive the job and its session.
+"""Views of a stored warehouse in Spark's catalog. They hold no rows, and follow every load without being renewed.
 
-With a metastore, any application can query them. Without one, the sessions of this application can.
+With a metastore, any application can query them. Without one, the sessions of this application can, and
+other applications get them by running the script that is kept beside the star.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from decimal import Decimal
 from functools import partial
 
-from ledgerstar.analytics.cube import cube, cube_query
-from ledgerstar.analytics.views import CUBE_VIEW, FACT_VIEW, INDICATORS
+from pyspark.sql import SparkSession
+
+from ledgerstar.analytics import views
+from ledgerstar.analytics.cube import ASSETS, LIABILITIES, cube_query
+from ledgerstar.functions.numbers import MONEY_SUM
+from ledgerstar.operators.frames import literal_rows
 from ledgerstar.runtime.parallel import together
-from ledgerstar.sinks.store import Snapshot, Store, Table, partition_of
-from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS, read_star
+from ledgerstar.sinks.export import replace_export
+from ledgerstar.sinks.store import Store, Table
+from ledgerstar.sinks.store_view import current_rows_query, quoted, write_layout
+from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS
 
+VIEW_SCRIPT = Table("view_script", "statement string", format="text")
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+_STAR_TABLES = {views.FACT_VIEW: FACTS} | {table.name: table for table in (CALENDAR, *DIMENSIONS)}
 
+# The report that each view shows, and the money in one of its rows.
+_REPORTS = {
+    views.CUBE_VIEW: ("balance_cube", "saldo_total"),
+    views.DEFAULT_RATE_VIEW: ("kpi_default_rate", "cartera_bruta"),
+    views.INTERMEDIATION_VIEW: ("kpi_intermediation", "coalesce(colocaciones + zeroifnull(captaciones), captaciones)"),
+    views.MARKET_SHARE_VIEW: ("kpi_market_share", "saldo"),
+    views.MONTHLY_CHANGE_VIEW: ("kpi_monthly_change", "saldo"),
+}
 
-def _table_query(stored: Snapshot, table: Table) -> str:
-    """SQL that reads just the folders in force."""
-    partitions = defaultdict(list)
-    for folder in stored.folders(table.name):
-        partitions[folder.partition("/")[0]].append(partition_of(folder))
-    writes = []
-    for write, values in partitions.items():
-        path = _quoted(stored.store.folder.path(f"{table.name}/{write}"))
-        in_force = " OR ".join(f"{table.partition} <=> {'NULL' if value is None else repr(value)}" for value in values)
-        condition = f" WHERE {in_force}" if table.partition else ""
-        writes.append(f"SELECT {', '.join(table.types)} FROM parquet.{path}{condition}")
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-    return " UNION ALL ".join([f"SELECT {nulls} WHERE false", *writes])
 
+def _quotient(dividend: str, divisor: str, decimals: int, times: int = 1, digits: int = 20) -> str:
+    """``rounded_quotient`` of two sums of money, in SQL."""
+    scaled = f"CAST({dividend} AS {MONEY_SUM}) * {times}"
+    cut = f"{scaled} - try_mod({scaled}, {divisor} * {Decimal(1).scaleb(-decimals - 1)})"
+    return f"CAST(round(try_divide({cut}, {divisor}), {decimals}) AS decimal({digits},{decimals}))"
 
-def share_views(store: Store, database: str = "default") -> None:
-    """Store the indicators beside the star, and define views of them, the star and the cube in ``database``.
 
-    The views name the folders that are in force now, so call this again after every load.
+def _default_rate(cube: str) -> str:
+    return f"""
+    SELECT *, {_quotient("cartera_improductiva", "cartera_bruta", 2, times=100)} AS pct_morosidad
+    FROM (
+        SELECT anio, anio_mes, entidad, grupo_tamanio, subfamilia AS segmento_credito,
+               sum(saldo_total) AS cartera_bruta, sum(saldo_improductivo) AS cartera_improductiva
+        FROM {cube} WHERE naturaleza = '{ASSETS}' GROUP BY ALL
+    )"""
+
+
+def _intermediation(cube: str) -> str:
+    return f"""
+    SELECT *, {_quotient("colocaciones", "captaciones", 4, digits=30)} AS ratio_intermediacion
+    FROM (
+        SELECT anio, anio_mes, entidad, region, provincia,
+               sum(saldo_total) FILTER (WHERE naturaleza = '{ASSETS}') AS colocaciones,
+               sum(saldo_total) FILTER (WHERE naturaleza = '{LIABILITIES}') AS captaciones
+        FROM {cube} GROUP BY ALL
+    )"""
+
+
+def _market_share(cube: str) -> str:
+    """No task ranks a whole market. Stakes are ranked within bands of amounts, each about 1.6 % wide, and the
+    bands above are counted; a market has fewer than ten thousand of those however large it is.
     """
-    spark, rows = store.spark, cube(read_star(store.spark, store.folder.root))
-    with store.publish(free_replaced=True) as release:
-        release.notes["views_in"] = database
+    return f"""
+    WITH stakes AS (
+        SELECT *, floor(64 * signum(saldo) * log1p(abs(saldo))) AS band
+        FROM (
+            SELECT anio_mes, naturaleza, region, provincia, entidad, sum(saldo_total) AS saldo FROM {cube} GROUP BY ALL
+        )
+    ), bands AS (
+        SELECT anio_mes, naturaleza, band, CAST(sum(money) OVER market AS {MONEY_SUM}) AS mercado,
+               sum(members) OVER (PARTITION BY anio_mes, naturaleza ORDER BY band DESC) - members AS above
+        FROM (SELECT anio_mes, naturaleza, band, count(*) AS members, sum(saldo) AS money FROM stakes GROUP BY ALL)
+        WINDOW market AS (PARTITION BY anio_mes, naturaleza)
+    )
+    SELECT s.anio_mes, s.naturaleza, region, provincia, entidad, saldo,
+           {_quotient("saldo", "mercado", 3, times=100)} AS pct_mercado_nacional,
+           above + rank() OVER (PARTITION BY s.anio_mes, s.naturaleza, s.band ORDER BY saldo DESC) AS ranking
+    FROM stakes s JOIN bands b ON s.anio_mes <=> b.anio_mes AND s.naturaleza <=> b.naturaleza AND s.band <=> b.band"""
+
 
-        def keep(name: str) -> Table:
-            values = INDICATORS[name](rows)
-            table = Table(name.removeprefix("v_"), ", ".join(map(" ".join, values.dtypes)))
-            release.replace(table, values)
-            return table
+def _monthly_change(cube: str) -> str:
+    return f"""
+    SELECT *, {_quotient("saldo - saldo_mes_anterior", "saldo_mes_anterior", 2, times=100)} AS var_pct_mensual
+    FROM (
+        SELECT *, lag(saldo) OVER (PARTITION BY naturaleza ORDER BY anio_mes) AS saldo_mes_anterior
+        FROM (SELECT anio_mes, naturaleza, sum(saldo_total) AS saldo FROM {cube} GROUP BY ALL)
+    )"""
 
-        tables = dict(zip(INDICATORS, together(spark, *(partial(keep, name) for name in INDICATORS))))
-    tables |= {FACT_VIEW: FACTS} | {table.name: table for table in (CALENDAR, *DIMENSIONS)}
+
+def _statements(store: Store, database: str) -> list[str]:
+    """What defines the database and its views, each after those that it reads."""
 
     def qualified(name: str) -> str:
-        return f"{_quoted(database)}.{name}"
-
-    stored = store.latest()
-    queries = {name: _table_query(stored, table) for name, table in tables.items()}
-    queries[CUBE_VIEW] = cube_query(qualified(FACT_VIEW), qualified)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, query in queries.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified(name)} AS {query}")
+        return f"{quoted(database)}.{name}"
+
+    cube = qualified(views.CUBE_VIEW)
+    queries = {name: current_rows_query(store, table) for name, table in _STAR_TABLES.items()} | {
+        views.CUBE_VIEW: cube_query(qualified(views.FACT_VIEW), qualified),
+        views.DEFAULT_RATE_VIEW: _default_rate(cube),
+        views.INTERMEDIATION_VIEW: _intermediation(cube),
+        views.MARKET_SHARE_VIEW: _market_share(cube),
+        views.MONTHLY_CHANGE_VIEW: _monthly_change(cube),
+    }
+    definitions = (f"CREATE OR REPLACE VIEW {qualified(name)} AS {query}" for name, query in queries.items())
+    return [f"CREATE DATABASE IF NOT EXISTS {quoted(database)}", *definitions]
+
+
+def share_views(store: Store, database: str = "default") -> None:
+    """Define the star's tables, the cube and the indicators as views in ``database``, in place of earlier ones.
+
+    Tables that the store lacks are created empty, so the views can be published before the first load.
+    """
+    spark, statements = store.spark, _statements(store, database)
+    together(spark, *(partial(write_layout, store, table) for table in _STAR_TABLES.values()))
+    with store.publish() as release:
+        stored = store.latest()
+        for table in _STAR_TABLES.values():
+            if not stored.holds(table):
+                release.declare(table)
+    for statement in statements:
+        spark.sql(statement)
+    script = literal_rows(spark, VIEW_SCRIPT.columns, ({"statement": f"{statement};"} for statement in statements))
+    replace_export(store.folder, VIEW_SCRIPT, script)
+    if database == spark.catalog.currentDatabase():
         # A view of this session alone would hide the new one.
-        spark.catalog.dropTempView(name)
+        for name in _STAR_TABLES | _REPORTS:
+            spark.catalog.dropTempView(name)
+
+
+def measure_views(spark: SparkSession, database: str) -> list[dict]:
+    """``vista``, ``filas`` and ``saldo``: the rows and money that the cube and each indicator show right now."""
+
+    def measure(view: str, report: str, money: str) -> dict:
+        totals = f"'{report}' AS vista", "count(*) AS filas", f"sum({money}) AS saldo"
+        return spark.table(f"{quoted(database)}.{view}").selectExpr(*totals).first().asDict()
+
+    return together(spark, *(partial(measure, view, *report) for view, report in _REPORTS.items()))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.tables import CATALOG_TABLES, DEPOSITS
+from ledgerstar.functions.numbers import or_zero
 from ledgerstar.functions.text import empty_to_null, fold_accents, mapped, strip
+from ledgerstar.operators.frames import stack
 from ledgerstar.operators.ordered import numbered
 
 # Names of the term deposits, without accents, and their shortest and longest term in days.
@@ -52,3 +54,10 @@ def build_catalog(summary: DataFrame) -> DataFrame:
         }
     )
     return CATALOG_TABLES.product.cast(numbered(described, "producto_sk", ["orden_presentacion", "is_deposit"]))
+
+
+def merge_catalog(stored: DataFrame, derived: DataFrame) -> DataFrame:
+    """The ``stored`` catalog as it is, and the ``derived`` products whose code it lacks, under new keys."""
+    last_key = stored.agg(or_zero(F.max("producto_sk"))).scalar()
+    added = numbered(derived.join(stored, "cod_producto", "anti"), "_serial", ["producto_sk"])
+    return CATALOG_TABLES.product.cast(stack(stored, added.withColumn("producto_sk", last_key + F.col("_serial"))))

@@ -33,6 +33,10 @@ def _place_summary(records: DataFrame) -> DataFrame:
     return materialize(summary.drop("nombre_comercial", "estado_entidad"), "places")
 
 
+def _reported_products(records: DataFrame) -> DataFrame:
+    return product.build_catalog(materialize(summarise(records, PRODUCT, "cuenta_origen"), "products"))
+
+
 def rebuild_entities(release: Release, records: DataFrame) -> Written:
     """Replace the bank catalog with the one that raw ``records`` imply."""
     written = release.replace(CATALOG_TABLES.entity, entity.build_catalog(_bank_summary(records)))
@@ -50,8 +54,22 @@ def rebuild_geography(release: Release, records: DataFrame) -> Written:
 
 def rebuild_products(release: Release, records: DataFrame) -> Written:
     """Replace the product catalog."""
-    catalog = product.build_catalog(summarise(records, PRODUCT, "cuenta_origen"))
-    return release.replace(CATALOG_TABLES.product, catalog)
+    return release.replace(CATALOG_TABLES.product, _reported_products(records))
+
+
+def updated_entities(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``stored`` bank catalog with the banks and legal names that raw ``records`` newly report."""
+    return entity.merge_catalog(stored, entity.described_versions(_bank_summary(records)))
+
+
+def updated_geography(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``stored`` place catalog with the places of raw ``records`` added or brought up to date."""
+    return geography.merge_catalog(stored, materialize(geography.described_places(_place_summary(records)), "places"))
+
+
+def updated_products(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``stored`` product catalog with the products that raw ``records`` newly report."""
+    return product.merge_catalog(stored, _reported_products(records))
 
 
 def _publish_merge(store: Store, catalog: Table, log_table: Table, merged: DataFrame) -> DataFrame:
@@ -64,15 +82,13 @@ def _publish_merge(store: Store, catalog: Table, log_table: Table, merged: DataF
 def merge_entities(store: Store, records: DataFrame) -> DataFrame:
     """Merge newly reported banks and names into the stored catalog; returns it with each row's action."""
     table = CATALOG_TABLES.entity
-    merged = entity.merge_catalog(store.read(table), entity.described_versions(_bank_summary(records)))
-    return _publish_merge(store, table, ENTITY_MERGE, merged)
+    return _publish_merge(store, table, ENTITY_MERGE, updated_entities(store.read(table), records))
 
 
 def merge_geography(store: Store, records: DataFrame) -> DataFrame:
     """Merge the reported places into the stored catalog; returns it with each row's action."""
     table = CATALOG_TABLES.geography
-    derived = materialize(geography.described_places(_place_summary(records)), "places")
-    return _publish_merge(store, table, GEOGRAPHY_MERGE, geography.merge_catalog(store.read(table), derived))
+    return _publish_merge(store, table, GEOGRAPHY_MERGE, updated_geography(store.read(table), records))
 
 
 def report_missing_regions(store: Store, records: DataFrame, catalog: DataFrame) -> Written:

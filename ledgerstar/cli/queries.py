@@ -20,7 +20,7 @@ PLANS = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
-_PLAN_OPTIONS = ("target", "month", "year", "text", "database")
+_PLAN_OPTIONS = ("target", "month", "year", "text", "database", "namespace")
 
 
 def run_plans(spark: SparkSession | None, args: Namespace) -> None:
@@ -81,6 +81,7 @@ def add_commands(commands) -> None:
     command.add_argument("--year", type=int, help="the year of a yearly report or export")
     command.add_argument("--text", help="the words of a search")
     command.add_argument("--database", metavar="URL", help="the JDBC database of a transfer")
+    command.add_argument("--namespace", help="the database of Spark's catalog in which views are published")
 
     command = add_command(commands, "sql", run_sql)
     command.add_argument("target")

@@ -31,7 +31,7 @@ def _closed_years(args: Namespace) -> tuple[int, ...]:
 
 
 def _require_inputs(args: Namespace) -> None:
-    needed = ["staging_db", "delivery", "extracts"] + ([] if args.month else ["catalog_db"])
+    needed = ["staging_db", "delivery", "extracts"] + ([] if args.month or args.quarantined else ["catalog_db"])
     missing = [f"--{option.replace('_', '-')}" for option in needed if not getattr(args, option)]
     if missing and args.data_dir is None:
         raise UsageError(f"give a data folder, or {' and '.join(missing)}")
@@ -81,23 +81,41 @@ def run_build(spark: SparkSession, args: Namespace) -> None:
     emit(store.read(AUDIT_LOG).orderBy("id_ejecucion", ascending=False), args)
 
 
+def _load_process(args: Namespace) -> str:
+    routes = {load.MONTH_RELOAD: args.month, load.MIRROR_LOAD: args.mirror, load.QUARANTINE_RETRY: args.quarantined}
+    return next((process for process, is_chosen in routes.items() if is_chosen), load.STAR_LOAD)
+
+
 def run_load(spark: SparkSession, args: Namespace) -> None:
-    """Load the star, its mirror or one month of it from tables, databases and files."""
+    """Load the star, its mirror, one month or the quarantined records from tables, databases and files."""
     _require_inputs(args)
-    process = load.MONTH_RELOAD if args.month else load.MIRROR_LOAD if args.mirror else load.STAR_LOAD
     store = Store(spark, args.target)
-    with failure_logged(store, process):
+    with failure_logged(store, _load_process(args)):
         sources = _sources(spark, args)
         if args.month:
             report = load.reload_month(sources.records_of(args.month), args.target, args.month)
+        elif args.quarantined:
+            report = load.retry_quarantine(sources, args.target)
         else:
             route = load.load_mirror if args.mirror else load.load_warehouse
             report = route(sources, _catalogs(spark, args), args.target)
-        if views_in := args.views_in or store.latest().notes.get("views_in"):
-            share_views(store, views_in)
+        if args.views_in:
+            share_views(store, args.views_in)
     print(report)
 
 
+def run_views(spark: SparkSession, args: Namespace) -> None:
+    """Publish the star, the cube and the indicators as lasting views that follow every load."""
+    share_views(Store(spark, args.warehouse), args.namespace)
+
+
+def run_audit_deposits(spark: SparkSession, args: Namespace) -> None:
+    """Compare staged deposits with the stored facts by bank and month, keep the result, and fail if they differ."""
+    staging = read_table(spark, args.data_dir, "staging_deposits")
+    target = Store(spark, args.target) if args.target else stored_star(spark, args.warehouse)
+    emit_checks(reconcile.audit_deposits(staging, args.warehouse, target), "cuadre != 'OK'", args)
+
+
 def run_validate(spark: SparkSession, args: Namespace) -> None:
     """Run the post-load checks, keep their reports in a loaded warehouse, and fail if any check does."""
     store, star = Store(spark, args.warehouse), read_star(spark, args.warehouse)
@@ -161,7 +179,7 @@ def add_commands(commands) -> None:
     _add_databases(command, "also write {} to this JDBC database")
 
     command = add_command(commands, "load", run_load)
-    command.add_argument("--views-in", metavar="DATABASE", help="define the views here (default: renew earlier ones)")
+    command.add_argument("--views-in", metavar="DATABASE", help="also publish the views, in this database")
     command.add_argument("data_dir", nargs="?", help="a folder with the source tables that no option replaces")
     command.add_argument("target")
     _add_years(command)
@@ -171,6 +189,16 @@ def add_commands(commands) -> None:
     routes = command.add_mutually_exclusive_group()
     routes.add_argument("--mirror", action="store_true", help="take only sheets that have the standard layout")
     routes.add_argument("--month", help="replace only this yyyy-MM month")
+    routes.add_argument("--quarantined", action="store_true", help="update the dimensions and retry the rejects")
+
+    command = add_command(commands, "views", run_views)
+    command.add_argument("warehouse", help="the target of past or future loads")
+    command.add_argument("namespace", help="the database of Spark's catalog to define them in")
+
+    command = add_command(commands, "audit-deposits", run_audit_deposits)
+    command.add_argument("data_dir", help="a folder with the staged deposits")
+    command.add_argument("warehouse", help=_WAREHOUSE)
+    command.add_argument("--target", help="where to keep the result (default: in the loaded warehouse)")
 
     command = add_command(commands, "validate", run_validate)
     command.add_argument("--staging", metavar="DATA_DIR", help="compare its staged deposits with the stored facts")

@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.analytics.catalog import measure_views, share_views
 from ledgerstar.analytics.reports import load_overview
 from ledgerstar.catalogs.tables import Catalogs, read_catalogs
 from ledgerstar.functions.dates import month_keys
+from ledgerstar.operators.frames import literal_rows
 from ledgerstar.plans.locations import delivery_folder, target_path, target_store
 from ledgerstar.plans.reports import REPORT_MONTH
 from ledgerstar.runtime.parallel import together
+from ledgerstar.session import separate_session
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.sources.tables import read_table
 from ledgerstar.warehouse import keys, load, reconcile, validate
 from ledgerstar.warehouse.build import build_warehouse
-from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, FACTS, REJECTS, read_star, read_warehouse
+from ledgerstar.warehouse.star import (
+    FACT_KEYS,
+    FACT_MEASURES,
+    FACTS,
+    REJECT_SUMMARY,
+    REJECTS,
+    Star,
+    read_star,
+    read_warehouse,
+)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[BalanceSources, Catalogs[DataFrame]]:
@@ -52,7 +64,42 @@ def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     sources, catalogs = _inputs(spark, data_dir)
     rejected = keys.rejects(keys.resolve(sources.records(reused=True), catalogs))
-    return target_store(spark, target).replace(REJECTS, rejected).read()
+    return target_store(spark, target).replace(REJECTS, rejected).read().select(*REJECT_SUMMARY)
+
+
+def quarantine_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Update the dimensions and load the quarantined records that now resolve; return what became of them.
+
+    Many rejects only name a bank, canton or product that the catalogs did not know yet, and reloading the
+    history for them would be wasteful. Per source and earlier ``motivo``, ``resultado`` is ``loaded`` or the test
+    that the records fail now. The star is loaded first if ``target`` holds none yet.
+    """
+    store = target_store(spark, target)
+    if not store.latest().holds(FACTS):
+        load.load_warehouse(*_inputs(spark, data_dir), store.folder.root)
+    load.retry_quarantine(BalanceSources.read(spark, data_dir), store.folder.root)
+    return store.read(load.RETRY_OUTCOMES)
+
+
+def warehouse_views_publish(
+    spark: SparkSession, data_dir: str, target: str | None = None, namespace: str = "banca_ensayo"
+) -> DataFrame:
+    """Publish the cube and the indicators over an empty star, fill it, and return what another session saw.
+
+    Dashboards name views, and must see each load without anyone renewing them. The views are defined once, in the
+    database ``namespace``; a session that defines nothing measures them before and after the star in ``data_dir``
+    is copied in. Any star at ``target`` is replaced: to publish over one as it is, use the command ``views``.
+    """
+    store, star, reader = target_store(spark, target), read_star(spark, data_dir), separate_session(spark)
+    if Store(spark, data_dir).folder.root == store.folder.root:
+        raise ValueError("the star cannot be copied onto itself")
+    if store.latest().holds(FACTS):
+        load.adopt_star(Star(star.facts.limit(0), star.catalogs.map(lambda rows: rows.limit(0))), store.folder.root)
+    share_views(store, namespace)
+    seen = [{"fase": "empty", **totals} for totals in measure_views(reader, namespace)]
+    load.adopt_star(star, store.folder.root)
+    seen += [{"fase": "loaded", **totals} for totals in measure_views(reader, namespace)]
+    return literal_rows(spark, "fase string, vista string, filas bigint, saldo decimal(30,2)", seen)
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -153,6 +200,16 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.staging_against_facts(staging, read_catalogs(spark, data_dir))
 
 
+def stored_deposits_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Staged deposits against the deposit facts that the warehouse really holds, by bank and month and in total.
+
+    Nothing is loaded, so this also finds facts that were lost, doubled or altered after their load. Rows and money
+    must both agree for OK. The result is kept in ``target``.
+    """
+    staging = read_table(spark, data_dir, "staging_deposits")
+    return reconcile.audit_deposits(staging, data_dir, target_store(spark, target))
+
+
 def mirror_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the star and its mirror, and compare their table sizes and money.
 

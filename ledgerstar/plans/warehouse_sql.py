@@ -1,6 +1,13 @@
 """The results of ``plans.warehouse`` in DuckDB's SQL."""
 
-from ledgerstar.plans.catalogs_sql import CALENDAR_BUILD
+from ledgerstar.plans import reports_sql
+from ledgerstar.plans.catalogs_sql import (
+    CALENDAR_BUILD,
+    ENTITY_CATALOG_MERGE,
+    ENTITY_NAME_CONFORM,
+    GEOGRAPHY_CATALOG_MERGE,
+    PRODUCT_CATALOG_BUILD,
+)
 from ledgerstar.plans.expressions_sql import key_date, quotient, total
 from ledgerstar.plans.sources_sql import SOURCE_RECORDS, STANDARD_SHEET_SOURCE_RECORDS
 
@@ -54,6 +61,36 @@ LOAD_REJECTS = f"""
 SELECT motivo, cod_fuente, fecha_corte, nombre_entidad, cod_entidad, cod_geografia, cod_producto, saldo_total
 FROM ({_resolved(SOURCE_RECORDS)}) WHERE motivo IS NOT NULL"""
 
+QUARANTINE_RELOAD = f"""
+WITH banks AS MATERIALIZED ({ENTITY_CATALOG_MERGE}), cantons AS MATERIALIZED ({GEOGRAPHY_CATALOG_MERGE}),
+known_products AS MATERIALIZED (
+    SELECT cod_producto FROM cat_product UNION SELECT cod_producto FROM ({PRODUCT_CATALOG_BUILD})
+)
+SELECT cod_fuente, motivo, resultado, count(*) AS registros, {total("saldo_total")} AS saldo
+FROM (
+    SELECT *, CASE WHEN motivo IN ('no_date', 'no_entity', 'bad_balance') THEN motivo
+        WHEN NOT EXISTS (SELECT 1 FROM banks b WHERE b.cod_entidad = q.cod_entidad
+                         AND q.fecha_corte BETWEEN b.fecha_inicio_vig AND b.fecha_fin_vig) THEN 'no_version'
+        WHEN NOT EXISTS (SELECT 1 FROM cantons c WHERE c.cod_geografia = q.cod_geografia) THEN 'no_geography'
+        WHEN NOT EXISTS (SELECT 1 FROM known_products p WHERE p.cod_producto = q.cod_producto) THEN 'no_product'
+        WHEN tipo_operacion_sk IS NULL OR fuente_sk IS NULL THEN 'no_catalog' ELSE 'loaded' END AS resultado
+    FROM ({_resolved(SOURCE_RECORDS)}) q WHERE motivo IS NOT NULL
+) GROUP BY ALL"""
+
+_VIEW_MONEY = {
+    "balance_cube": (reports_sql.BALANCE_CUBE, "saldo_total"),
+    "kpi_default_rate": (reports_sql.KPI_DEFAULT_RATE, "cartera_bruta"),
+    "kpi_intermediation": (reports_sql.KPI_INTERMEDIATION, "list_sum([colocaciones, captaciones])"),
+    "kpi_market_share": (reports_sql.KPI_MARKET_SHARE, "saldo"),
+    "kpi_monthly_change": (reports_sql.KPI_MONTHLY_CHANGE, "saldo"),
+}
+WAREHOUSE_VIEWS_PUBLISH = " UNION ALL ".join(
+    f"""
+SELECT 'loaded' AS fase, '{name}' AS vista, count(*) AS filas, {total(money)} AS saldo FROM ({query})
+UNION ALL SELECT 'empty', '{name}', 0, NULL"""
+    for name, (query, money) in _VIEW_MONEY.items()
+)
+
 FACT_MONTH_RELOAD = f"""
 SELECT tiempo_sk, tipo_operacion_sk, fuente_sk, count(*) AS hechos, count(*) AS claves,
        {total("saldo_total")} AS saldo, recargado
@@ -140,6 +177,21 @@ SELECT coalesce(mes, 'TOTAL') AS periodo, count(*) AS filas_staging, count(*) FI
 FROM (SELECT *, strftime(fecha_corte, '%Y-%m') AS mes FROM ({_resolved(SOURCE_RECORDS)}) WHERE cod_operacion = 'CAP')
 GROUP BY ROLLUP (mes)"""
 
+STORED_DEPOSITS_AUDIT = f"""
+SELECT if(grouping(periodo) = 0, 'banco', 'total') AS nivel, periodo, cod_entidad,
+       count(*) FILTER (staged) AS filas_staging, count(*) FILTER (NOT staged) AS filas_almacen,
+       coalesce({total("saldo", "staged")}, 0) AS saldo_staging,
+       coalesce({total("saldo", "NOT staged")}, 0) AS saldo_almacen,
+       if(filas_staging = filas_almacen AND saldo_staging = saldo_almacen, 'OK', 'DIFIERE') AS cuadre
+FROM (
+    SELECT true AS staged, strftime(fecha_corte, '%Y-%m') AS periodo, nullif(cod_entidad, '') AS cod_entidad, saldo
+    FROM staging_deposits JOIN ({ENTITY_NAME_CONFORM}) USING (entidad)
+    UNION ALL
+    SELECT false, strftime({key_date("tiempo_sk")}, '%Y-%m'), cod_entidad, saldo_total
+    FROM fact_balances LEFT JOIN cat_entity USING (entidad_sk)
+    WHERE tipo_operacion_sk IN (SELECT tipo_operacion_sk FROM cat_operation WHERE nombre_operacion = 'CAPTACION')
+) GROUP BY GROUPING SETS ((periodo, cod_entidad), ())"""
+
 _BOTH_LOADS = f"WITH main AS MATERIALIZED ({WAREHOUSE_LOAD}), mirror AS MATERIALIZED ({MIRROR_WAREHOUSE_LOAD})"
 
 _DIMENSION_SIZES = " ".join(

@@ -42,6 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session that shares the catalog and the tuning of ``spark``, but none of its temporary views."""
+    other = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", *SQL_DEFAULTS):
+        other.conf.set(key, spark.conf.get(key))
+    return other
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -30,11 +30,13 @@ from ledgerstar.operators.frames import literal_rows
 from ledgerstar.runtime.files import Folder
 from ledgerstar.runtime.scratch import observed
 
-_RELEASES = "_releases"
+RELEASES = "_releases"
 _RELEASES_KEPT = 10
 # A write's name tells how often its rows have been compacted.
 _TIERS = [f"write=t{tier}-" for tier in range(8)]
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A write without rows, in no release, from which SQL readers learn the columns of an empty table.
+LAYOUT = "write=layout"
 _publishing = threading.Lock()
 
 
@@ -91,7 +93,7 @@ class Store:
 
     def latest(self) -> Snapshot:
         """The release in force. Read several tables from one snapshot to see them as of the same moment."""
-        names = self.folder.names(_RELEASES)
+        names = self.folder.names(RELEASES)
         if not names:
             return Snapshot(self, 0, {}, {})
         number = int(names[-1].removesuffix(".json"))
@@ -123,7 +125,7 @@ class Store:
         """Folders, relative to the store, that the latest release does not name; also any being written now."""
         unnamed = []
         for table, entry in self.latest().tables.items():
-            live = set(entry["folders"])
+            live = {LAYOUT, *entry["folders"]}
             partly_live = {folder.partition("/")[0] for folder in live}
             for write in self.folder.names(table):
                 if write not in partly_live:
@@ -313,8 +315,8 @@ class Release:
 def partition_of(folder: str) -> str | None:
     """The partition value, as text, of one of a table's folders."""
     value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else unquote(value)
+    return None if value in ("", NULL_PARTITION) else unquote(value)
 
 
 def _release_file(number: int) -> str:
-    return f"{_RELEASES}/{number:010d}.json"
+    return f"{RELEASES}/{number:010d}.json"

@@ -17,7 +17,7 @@ from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.operators.versions import lookup_ranges, version_ranges
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
-from ledgerstar.sources.records import BANK, PLACE, PRODUCT, with_key, with_names
+from ledgerstar.sources.records import BANK, MEASURES, PLACE, PRODUCT, with_key, with_names
 from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, REJECTS
 
 PRODUCT_OF_SOURCE = (*PRODUCT, "cod_fuente")
@@ -119,7 +119,14 @@ def facts(resolved: DataFrame, *extra: str) -> DataFrame:
 
 def rejects(resolved: DataFrame) -> DataFrame:
     """The records that fail a test, as the quarantine table keeps them."""
-    return REJECTS.cast(with_names(resolved.where("motivo IS NOT NULL")))
+    absent = {measure: F.lit(None) for measure in MEASURES if measure not in resolved.columns}
+    return REJECTS.cast(with_names(resolved.where("motivo IS NOT NULL")).withColumns(absent))
+
+
+def quarantined_records(stored_rejects: DataFrame) -> DataFrame:
+    """Rejects as raw records again, each with the reason it was rejected for as ``motivo_previo``."""
+    raw = ("fecha_corte", *BANK, *PLACE, *PRODUCT_OF_SOURCE, *MEASURES)
+    return stored_rejects.selectExpr("motivo AS motivo_previo", *raw)
 
 
 def staged_versions(staging: DataFrame, catalog: DataFrame) -> DataFrame:

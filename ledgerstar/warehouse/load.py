@@ -1,14 +1,16 @@
-"""Loading the star: whole, as a mirror by the strict route, or one restated month at a time."""
+"""Loading the star: whole, as a mirror by the strict route, one restated month, or what was quarantined."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.catalogs.publish import updated_entities, updated_geography, updated_products
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
 from ledgerstar.functions.dates import in_month, load_time, month_keys
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, repeated_keys, require_none
@@ -37,9 +39,13 @@ REFUSED_SHEETS = Table(
     "refused_sheets",
     "ruta string, hoja string, fila_cabecera bigint, faltantes array<string>, registros bigint, resultado string",
 )
+RETRY_OUTCOMES = Table(
+    "retry_outcomes", "cod_fuente string, motivo string, resultado string, registros bigint, saldo decimal(30,2)"
+)
 
-# How the three loads, and the sources that they read together, appear in the audit log.
+# How the loads, and the sources that they read together, appear in the audit log.
 STAR_LOAD, MIRROR_LOAD, MONTH_RELOAD = "carga_almacen", "carga_espejo", "recarga_mes"
+QUARANTINE_RETRY = "recarga_cuarentena"
 ALL_SOURCES = "TODAS"
 
 # Room for the keys of one load: each of up to 2**20 write tasks numbers its own block of 2**33.
@@ -213,3 +219,54 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
         report = LoadReport(facts.rows, rejects.measures["new"])
         _account(run, release, report, month)
     return report
+
+
+def _update_dimensions(release: Release, stored: Catalogs[DataFrame], records: DataFrame) -> Catalogs[DataFrame]:
+    """Merge the banks, places and products of raw ``records`` into the dimensions; return all five as written."""
+
+    def update(table: Table, catalog: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        return release.replace(table, table.cast(merge(catalog, records))).read()
+
+    merges = zip(DIMENSIONS, stored, (updated_entities, updated_geography, updated_products))
+    entity, geography, product = together(release.spark, *(partial(update, *merge) for merge in merges))
+    return stored._replace(entity=entity, geography=geography, product=product)
+
+
+def _retry_outcomes(retried: DataFrame) -> DataFrame:
+    outcomes = retried.selectExpr(
+        "cod_fuente", "motivo_previo AS motivo", "coalesce(motivo, 'loaded') AS resultado", "saldo_total"
+    )
+    totals = F.count("*").alias("registros"), F.sum("saldo_total").alias("saldo")
+    return RETRY_OUTCOMES.cast(outcomes.groupBy("cod_fuente", "motivo", "resultado").agg(*totals))
+
+
+def retry_quarantine(sources: BalanceSources, target: str) -> LoadReport:
+    """Bring the dimensions at ``target`` up to date from ``sources``, and load the rejects that then resolve.
+
+    Stored facts are neither rewritten nor keyed again. A record enters the facts and leaves the quarantine in
+    the same release, so a run that stopped is simply started again. ``RETRY_OUTCOMES`` says what became of them.
+    """
+    run, spark = Run(QUARANTINE_RETRY), sources.staging.sparkSession
+    store = stored_star(spark, target)
+    with store.publish(free_replaced=True) as release:
+        # Read after the release has begun, so that any load in between makes this one conflict.
+        stored = store.latest()
+        if stored.holds(REFUSED_SHEETS):
+            raise CheckFailed(f"{target} holds a mirror, which is only ever loaded whole")
+        quarantined = keys.quarantined_records(stored.read(REJECTS))
+        catalogs, first_key = together(
+            spark,
+            lambda: _update_dimensions(release, DIMENSIONS.map(stored.read), sources.records(reused=True)),
+            lambda: _unused_keys(stored.read(FACTS)),
+        )
+        retried = keys.resolve(quarantined, catalogs, reused=True)
+        facts, rejects, _ = together(
+            spark,
+            lambda: release.append(FACTS, _new_facts(retried, first_key)),
+            lambda: release.replace(REJECTS, keys.rejects(retried)),
+            lambda: release.replace(RETRY_OUTCOMES, _retry_outcomes(retried)),
+        )
+        _require_keys(facts, {"tiempo_sk": stored.read(CALENDAR), **dict(zip(SURROGATE_KEYS, catalogs))})
+        report = LoadReport(facts.rows, rejects.rows)
+        _account(run, release, report)
+    return report

@@ -13,11 +13,17 @@ from ledgerstar.functions.numbers import MONEY_SUM, or_zero
 from ledgerstar.operators.checks import multiset_diff
 from ledgerstar.operators.frames import literal_rows, stack
 from ledgerstar.operators.lookup import lookup
-from ledgerstar.sinks.store import Store
+from ledgerstar.sinks.store import Store, Table
 from ledgerstar.sources.balances import BalanceSources
-from ledgerstar.sources.records import from_deposits
+from ledgerstar.sources.records import BANK, from_deposits, with_key
 from ledgerstar.warehouse import keys
-from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACTS, REJECTS
+from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACTS, REJECTS, read_warehouse
+
+DEPOSIT_AUDIT = Table(
+    "deposit_audit",
+    """nivel string, periodo string, cod_entidad string, filas_staging bigint, filas_almacen bigint,
+    saldo_staging decimal(30,2), saldo_almacen decimal(30,2), cuadre string""",
+)
 
 
 def _verdict(agrees: Column) -> Column:
@@ -65,6 +71,48 @@ def staging_against_stored(staging: DataFrame, store: Store) -> DataFrame:
     return periods.withColumn("cuadre", _verdict(F.expr(agrees)))
 
 
+def _side_totals(side: str) -> list[Column]:
+    return [F.count("*").alias(f"filas_{side}"), F.sum("saldo_total").alias(f"saldo_{side}")]
+
+
+def _staged_per_bank(staging: DataFrame) -> DataFrame:
+    months = from_deposits(staging).groupBy(*BANK, F.trunc("fecha_corte", "month").alias("fecha"))
+    return with_key(months.agg(*_side_totals("staging")), BANK)
+
+
+def _stored_per_bank(facts: DataFrame, banks: DataFrame, operations: DataFrame) -> DataFrame:
+    deposits = operations.where("nombre_operacion = 'CAPTACION'").select("tipo_operacion_sk")
+    dates = lookup(facts, deposits, "tipo_operacion_sk", "semi").groupBy("entidad_sk", "tiempo_sk")
+    totals = dates.agg(*_side_totals("almacen")).withColumn("fecha", key_date("tiempo_sk"))
+    return lookup(totals, banks.select("entidad_sk", "cod_entidad"), "entidad_sk")
+
+
+def audit_deposits(staging: DataFrame, warehouse: str, target: Store) -> DataFrame:
+    """Compare ``staging`` with the deposit facts at ``warehouse``, per bank and month and in total.
+
+    The result is kept in ``target`` and returned. Every row of both sides counts: one without a known bank or a
+    valid date does so under null. Each side is read once, and summed before names are cleaned or banks joined.
+    """
+    spark = staging.sparkSession
+    stored = _stored_per_bank(*read_warehouse(spark, warehouse, FACTS.name, "cat_entity", "cat_operation"))
+    is_bank = F.col("nivel") == "banco"
+    sides = (
+        stack(_staged_per_bank(staging), stored)
+        .withColumn("nivel", F.explode(F.lit(["banco", "total"])))
+        .withColumn("periodo", F.when(is_bank, month_label(F.col("fecha"))))
+        .withColumn("cod_entidad", F.when(is_bank, F.col("cod_entidad")))
+    )
+    always_a_total = literal_rows(spark, "nivel string", [{"nivel": "total"}])
+    figures = (f"{figure}_{side}" for figure in ("filas", "saldo") for side in ("staging", "almacen"))
+    compared = (
+        stack(sides, always_a_total)
+        .groupBy("nivel", "periodo", "cod_entidad")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
+        .withColumn("cuadre", _verdict(F.expr("filas_staging = filas_almacen AND saldo_staging = saldo_almacen")))
+    )
+    return target.replace(DEPOSIT_AUDIT, DEPOSIT_AUDIT.cast(compared)).read()
+
+
 def _measure_star(store: Store, side: str) -> DataFrame:
     stored = store.latest()
     facts = stored.read(FACTS)

@@ -24,10 +24,19 @@ CALENDAR = Table(
 )
 # Facts whose tiempo_sk is no date have a null anio_mes.
 FACTS = Table("fact_balances", SCHEMAS["fact_balances"] + ", anio_mes string", partition="anio_mes")
+# The quarantine keeps each record's own spellings and all its measures, so that it can be loaded later.
 REJECTS = Table(
     "rejects",
     """motivo string, cod_fuente string, fecha_corte date, nombre_entidad string, cod_entidad string,
-    cod_geografia string, cod_producto string, saldo_total decimal(20,2)""",
+    cod_geografia string, cod_producto string, saldo_total decimal(20,2), cod_operacion string,
+    entidad_origen string, provincia_origen string, canton_origen string, producto_origen string,
+    saldo_por_vencer decimal(20,2), saldo_no_devenga decimal(20,2), saldo_vencido decimal(20,2),
+    numero_cuentas bigint, numero_clientes bigint""",
+)
+# What a steward needs to see of a reject.
+REJECT_SUMMARY = (
+    "motivo", "cod_fuente", "fecha_corte", "nombre_entidad",
+    "cod_entidad", "cod_geografia", "cod_producto", "saldo_total",
 )
 
 FACT_KEYS = ("tiempo_sk", "entidad_sk", "geografia_sk", "producto_sk", "tipo_operacion_sk", "fuente_sk")

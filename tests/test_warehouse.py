@@ -3,9 +3,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerstar.analytics.catalog import share_views
+from ledgerstar.analytics.catalog import VIEW_SCRIPT, share_views
 from ledgerstar.analytics.cube import cube
-from ledgerstar.analytics.views import CUBE_VIEW, INDICATORS, publish_views
+from ledgerstar.analytics.views import CUBE_VIEW, FACT_VIEW, INDICATORS, publish_views
 from ledgerstar.catalogs.tables import read_catalogs
 from ledgerstar.operators.checks import CheckFailed
 from ledgerstar.plans import catalogs_sql, ingest, ingest_sql, warehouse_sql
@@ -13,8 +13,8 @@ from ledgerstar.sinks.audit import AUDIT_LOG
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.warehouse import build, keys, load, reconcile, validate
-from ledgerstar.warehouse.star import CALENDAR, FACTS, REJECTS, Star, read_star
-from tests.support import assert_matches_sql, duck, physical_plan, rows
+from ledgerstar.warehouse.star import CALENDAR, FACTS, REJECT_SUMMARY, REJECTS, Star, read_star
+from tests.support import assert_matches_sql, duck, files_under, physical_plan, rows
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_a_load_accounts_for_every_record_and_replaces_the_last(sources, catalog
     report = reports[0]
     assert report == reports[1] and report.written and report.read == sources.records().count()
     assert len(set(rows(store.read(FACTS), "saldo_sk"))) == store.read(FACTS).count() == report.written
-    assert_matches_sql(store.read(REJECTS), duck(awkward_dir), warehouse_sql.LOAD_REJECTS)
+    assert_matches_sql(store.read(REJECTS).select(*REJECT_SUMMARY), duck(awkward_dir), warehouse_sql.LOAD_REJECTS)
     assert_matches_sql(store.read(CALENDAR), duck(awkward_dir), catalogs_sql.CALENDAR_BUILD)
     logged = rows(store.read(AUDIT_LOG), "filas_leidas", "filas_escritas", "filas_rechazadas", "inicio <= fin")
     assert logged == [(report.read, report.written, report.rejected, True)] * 2
@@ -166,11 +166,51 @@ def test_sql_on_one_month_reads_only_its_folder(spark, store, awkward_dir):
 
 
 def test_a_second_session_can_query_the_shared_views(spark, sources, store, awkward_dir):
+    share_views(store, "banca")
     load.adopt_star(read_star(spark, str(awkward_dir)), store.folder.root)
     load.reload_month(sources.records(), store.folder.root, "2026-05")
-    share_views(store, "banca")
     other, expected = spark.newSession(), cube(read_star(spark, store.folder.root))
     for name, derive in {CUBE_VIEW: lambda same: same, **INDICATORS}.items():
         view, direct = other.table(f"banca.{name}"), derive(expected)
         assert view.dtypes == direct.dtypes and rows(view) == rows(direct) != []
         assert all(store.folder.root.removeprefix("file:") in file for file in view.inputFiles())
+
+
+def test_shared_views_show_only_what_is_published_and_can_be_defined_again_from_their_script(spark, store, awkward_dir):
+    star, other = read_star(spark, str(awkward_dir)), spark.newSession()
+    load.adopt_star(star, store.folder.root)
+    before = store.latest()
+    for _ in range(2):
+        share_views(store, "guion")
+    assert store.latest() == before and store.leftovers() == []
+
+    with pytest.raises(InterruptedError), store.publish() as release:
+        release.append(FACTS, store.read(FACTS))
+        raise InterruptedError
+    for view in spark.sql("SHOW VIEWS IN guion").where("NOT isTemporary").collect():
+        spark.sql(f"DROP VIEW guion.{view.viewName}")
+    (script,) = files_under(store.folder.path(VIEW_SCRIPT.name))
+    for statement in script.read_text().split(";\n")[:-1]:
+        other.sql(statement)
+    assert other.table(f"guion.{FACT_VIEW}").count() == star.facts.count()
+    plan = physical_plan(other.table(f"guion.{CUBE_VIEW}").where("anio_mes = '2026-05'"))
+    assert any(line.startswith("PartitionFilters") and "2026-05" in line for line in plan.splitlines())
+
+    load.adopt_star(Star(star.facts.limit(0), star.catalogs), store.folder.root)
+    assert other.table(f"guion.{FACT_VIEW}").count() == 0
+
+
+def test_the_deposit_audit_points_at_the_bank_and_month_of_a_doubled_fact(spark, sources, catalogs, store):
+    def audit():
+        found = reconcile.audit_deposits(sources.staging, store.folder.root, store)
+        return set(rows(found, "nivel", "periodo", "cod_entidad", "filas_almacen"))
+
+    load.load_warehouse(sources, catalogs, store.folder.root)
+    before = audit()
+    deposit = cube(read_star(spark, store.folder.root)).where("nombre_operacion = 'CAPTACION'").first()
+    with store.publish() as release:
+        release.append(FACTS, store.read(FACTS).where(F.col("saldo_sk") == deposit.saldo_sk))
+    changed = audit() - before
+    assert {row[:3] for row in changed} == {("banco", deposit.anio_mes, deposit.cod_entidad), ("total", None, None)}
+    assert {(*row[:3], row[3] - 1) for row in changed} <= before
+    assert store.read(reconcile.DEPOSIT_AUDIT).count() == len(before)
