@@ -4,29 +4,32 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 from zlib import crc32
 
 # Sets of HTML element names.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _CONTAINERS = frozenset("article body center details div dl fieldset figure html main ol section table ul".split())
 _PARAGRAPHS = frozenset("address blockquote caption figcaption h1 h2 h3 h4 h5 h6 hr p pre summary".split())
-_BLOCKS = _FURNITURE | _ENDED_BY_SIBLING | _CONTAINERS | _PARAGRAPHS
-
-# Words in a class, id or role that mark an element as something other than the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
+_BLOCKS = _FURNITURE | _ENDED_BY_SIBLING | _CONTAINERS | _PARAGRAPHS | {"header"}
+
+# Words in a class, id, role or item property that mark an element as something other than the article.
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary
+    consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu menubar modal nav navbar navigation
+    newsletter notice pagination popup promo related share sidebar social sponsor sponsored subscribe""".split()
 )
-# Classes that describe a layout or a topic, such as "has-sidebar", say nothing about the element itself.
-_DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+# Classes that describe a layout, a topic or a state, such as "has-sidebar", say nothing about the element itself.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\S*\b(?:has|with|no|tag|category)[-_]|comments[-_](?:open|closed))\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -36,10 +39,15 @@ CONTENT, HEADER, FURNITURE = range(3)
 
 
 class Place(NamedTuple):
-    """An open element. ``slot`` is a hash of the tags and classes that lead to it, which a template keeps fixed."""
+    """An open element. ``slot`` is a hash of the tags and classes that lead to it, which a template keeps fixed.
+
+    ``number`` counts the page's elements from 1, and ``article`` is the number of the article around it, or 0.
+    """
 
     tag: str = ""
+    number: int = 0
     slot: int = 0
+    article: int = 0
     mark: int = UNMARKED
     zone: int = CONTENT
     is_headline: bool = False
@@ -57,40 +65,90 @@ class Block:
 
 
 @lru_cache(maxsize=4096)
-def _zone(names: str) -> int:
-    parts = {part.lower() for part in _NAME_PARTS.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-    return FURNITURE if parts & _FURNITURE_WORDS else HEADER if "header" in parts else CONTENT
+def _name_parts(names: str) -> frozenset[str]:
+    return frozenset(part.lower() for part in _NAME_PARTS.findall(_DESCRIPTIVE_CLASS.sub("", names)))
+
+
+def _own_id(tag: str, attributes: dict[str, str]) -> str:
+    """The id of a heading is usually made from its words, and so does not count."""
+    return "" if tag in _PARAGRAPHS and tag != "p" else attributes.get("id", "")
+
 
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which an element's attributes say what it is."""
+    if not attributes or tag in ("html", "body", "main"):
+        return frozenset()
+    described = (attributes.get(name, "") for name in ("class", "role", "itemprop"))
+    return _name_parts(" ".join([*described, _own_id(tag, attributes)]))
 
-def _enter(parent: Place, tag: str, attributes: dict[str, str]) -> Place:
+
+def _own_zone(parent: Place, tag: str, role: str | None, names: frozenset[str]) -> int:
+    """An article inside another is, by the HTML standard, a comment on it or the like."""
+    if tag in _FURNITURE or role == "search" or names & _FURNITURE_WORDS or (tag == "article" and parent.article):
+        return FURNITURE
+    return HEADER if tag == "header" or "header" in names else CONTENT
+
+
+def _enter(parent: Place, tag: str, number: int, attributes: dict[str, str], zone: int) -> Place:
     is_unseen, slot_name = parent.is_unseen or tag in _UNSEEN, tag
-    zone = HEADER if tag == "header" else FURNITURE if tag in _FURNITURE else CONTENT
     mark = ARTICLE if tag == "article" else MAIN if tag == "main" else UNMARKED
     if attributes:
-        classes, role, style = (attributes.get(name) or "" for name in ("class", "role", "style"))
-        is_unseen = is_unseen or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(style))
-        # The id of a heading is usually made from its words.
-        own_id = "" if tag in _PARAGRAPHS and tag != "p" else attributes.get("id") or ""
-        if tag not in ("html", "body", "main"):
-            zone = max(zone, _zone(f"{classes} {role} {own_id}"))
-        mark = ARTICLE if attributes.get("itemprop") == "articleBody" else mark or MAIN * (role == "main")
-        slot_name = " ".join([tag, *(classes.split() or _NAME_PARTS.findall(own_id))])
+        is_unseen = is_unseen or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+        is_main = attributes.get("role") == "main"
+        mark = ARTICLE if attributes.get("itemprop") == "articleBody" else mark or MAIN * is_main
+        classes = attributes.get("class", "").split() or _NAME_PARTS.findall(_own_id(tag, attributes))
+        slot_name = " ".join([tag, *classes])
     if tag not in _BLOCKS:
-        return Place(tag, *parent[1:-1], is_unseen or zone == FURNITURE)
+        return Place(tag, number, *parent[2:-1], is_unseen or zone == FURNITURE)
     # Some sites wrap the whole page in a form, and an article's own header holds its headline.
     zone = zone if mark == MAIN else max(zone, parent.zone)
-    is_headline = tag == "h1" and parent.mark != UNMARKED and zone != FURNITURE
-    slot = crc32(slot_name.encode(), parent.slot)
-    return Place(tag, slot, max(mark, parent.mark), CONTENT if is_headline else zone, is_headline, is_unseen)
+    is_title = tag == "h1" or (tag == "h2" and zone == HEADER and parent.mark == ARTICLE)
+    is_headline = is_title and parent.mark != UNMARKED and zone != FURNITURE
+    slot, article = crc32(slot_name.encode(), parent.slot), parent.article or number * (tag == "article")
+    zone = CONTENT if is_headline else zone
+    return Place(tag, number, slot, article, max(mark, parent.mark), zone, is_headline, is_unseen)
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    """``wrappers`` are the numbers of elements that hold the article, whatever they are called."""
+
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [Place()], Counter()
+        self._open, self._open_tags, self._elements = [Place()], Counter(), 0
         self._lead, self._pieces, self._link_chars = [], [], 0
         self._after_break = False
+        # Among the blocks, where each element that could prove a wrapper starts, and where each closed one ends.
+        self._wrappers, self._starts, self._ends = wrappers, {}, {}
+        self.feed(html)
+        if not _CUT_OFF_TAG.match(self.rawdata):
+            self.close()
+        self.end_block()
+
+    def misnamed_wrappers(self) -> set[int]:
+        """What was taken for furniture, but holds an article or headline and most of the text that is no link."""
+        if any(block.place.zone == CONTENT and block.place.mark == ARTICLE for block in self.blocks):
+            return set()
+        chars = [0, *accumulate(0 if block.is_link else len(block.text) for block in self.blocks)]
+        signs = [0, *accumulate(block.place.tag == "h1" or block.place.mark == ARTICLE for block in self.blocks)]
+        spans = ((number, start, self._ends.get(number, -1)) for number, start in self._starts.items())
+        return {
+            number
+            for number, start, end in spans
+            if signs[end] > signs[start] and 2 * (chars[end] - chars[start]) > chars[-1]
+        }
+
+    def open_element(self, tag: str, attributes: dict[str, str]) -> None:
+        self._elements += 1
+        parent, number = self._open[-1], self._elements
+        # In a code listing, a class such as "comment" only chooses a colour.
+        is_colouring = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+        names = frozenset() if is_colouring else _names(tag, attributes)
+        zone = CONTENT if number in self._wrappers else _own_zone(parent, tag, attributes.get("role"), names)
+        if zone == FURNITURE and (tag in _CONTAINERS or tag == "form") and not names & _COMMENT_WORDS:
+            self._starts[number] = len(self.blocks)
+        self._open.append(_enter(parent, tag, number, attributes, zone))
+        self._open_tags[tag] += 1
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -106,8 +164,7 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
             self._after_break = True
         elif tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
-            self._open_tags[tag] += 1
+            self.open_element(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
@@ -121,7 +178,7 @@ class _BlockReader(HTMLParser):
                     return
                 self.end_block()
                 self._lead.append(f"</{closed}>")
-            self._open.pop()
+            self._ends[self._open.pop().number] = len(self.blocks)
             self._open_tags[closed] -= 1
 
     def handle_data(self, data: str) -> None:
@@ -144,9 +201,7 @@ class _BlockReader(HTMLParser):
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded. Broken markup is read as far as it goes."""
-    reader = _BlockReader()
-    reader.feed(html)
-    if not _CUT_OFF_TAG.match(reader.rawdata):
-        reader.close()
-    reader.end_block()
+    reader = _BlockReader(html)
+    if wrappers := reader.misnamed_wrappers():
+        reader = _BlockReader(html, wrappers)
     return reader.blocks

@@ -7,6 +7,7 @@ from the article, so what the markup itself calls a menu, advert or comment goes
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, pairwise
@@ -50,11 +51,24 @@ class Boilerplate:
     group_pages: int = 256
 
 
+def _teasers(blocks: list[Block]) -> set[int]:
+    """The numbers of the articles that only point to other pages: all but the longest that open with a link."""
+    lengths, openers = Counter(), {}
+    for block in blocks:
+        if block.place.article and block.place.zone == CONTENT:
+            lengths[block.place.article] += len(block.text)
+            openers.setdefault(block.place.article, block)
+    shorter = (openers[number] for number, _ in lengths.most_common()[1:])
+    return {block.place.article for block in shorter if block.is_link and block.place.tag != "h1"}
+
+
 def _candidates(blocks: list[Block]) -> list[bool]:
     """Which blocks the markup allows to be the article: those in its best-marked region, or else all but links."""
     best = max((block.place.mark for block in blocks if block.place.zone == CONTENT), default=UNMARKED)
+    teasers = _teasers(blocks)
     return [
         block.place.zone == CONTENT
+        and block.place.article not in teasers
         and (block.place.mark == best or block.place.is_headline)
         and not (block.is_link and best == UNMARKED)
         for block in blocks

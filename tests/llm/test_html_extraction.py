@@ -74,6 +74,36 @@ def test_what_the_markup_of_a_single_page_tells(page, text):
     assert extracted(page) == [text]
 
 
+STORY = "<h1>Title</h1><p>The story itself.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content-sidebar-wrap"><article>{STORY}</article><div class="sidebar">no</div></div>',
+        f'<form id="page"><nav>no</nav><div>{STORY}</div></form>',
+        f'<form><div class="ad-layout"><article>{STORY}</article>',
+        f'<article class="post comments-open">{STORY}</article>',
+        f'<article class="sponsored">{STORY}</article>',
+        f"<article><article>{STORY}</article></article>",
+        f"<article>{STORY}<section><article>{prose('comment', 30)}</article></section></article>",
+        f"<article>{STORY}</article><article><h2><a href=/next>Next</a></h2>More</article>",
+        f'<div>{STORY}</div><div id="comments"><article>{prose("comment", 30)}</article></div>',
+        f'<div>{STORY}</div><div class="sidebar"><article>no</article></div>',
+        f'<div role="search">no</div>{STORY}<div itemprop="comment">no</div><div id="disqus_thread" class>no</div>',
+        "<article><header><h2>Title</h2>by X</header>The story itself.</article>",
+        '<h1>Title</h1><pre>The <span class="code-comment">story</span> itself.</pre>',
+    ],
+    ids=range(13),
+)
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(page):
+    assert extracted(page) == ["Title\nThe story itself."]
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert extracted(f'<header><h1>Site</h1></header><form>Log in</form><div class="notice">{prose(1, 40)}') == [""]
+
+
 def test_inside_a_marked_article_only_the_template_goes():
     quotation, appeal = prose("quotation", 30), prose("appeal", 8)
     bodies = [article(key) + [quotation] * (key % 3 == 0) for key in range(20)]
