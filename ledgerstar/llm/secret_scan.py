@@ -84,7 +84,7 @@ def _suspects(text: str) -> Iterator[tuple[str | None, int, int, str]]:
     assigned = []
     if "=" in text or ":" in text:
         assigned = [match for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _SHORTEST_ASSIGNED]
-        yield from (("assign", *match.span(), match[2]) for match in assigned)
+        yield from (("assign", *match.span(2), match[2]) for match in assigned)
     ahead = assigned[::-1]
     for token in _CANDIDATE.finditer(text):
         start, end = token.span()
@@ -172,7 +172,7 @@ def _findings(text: str, model: SecretModel, min_score: float) -> list[tuple]:
 def find_secrets(docs: DataFrame, model: SecretModel, min_score: float = 15.0) -> DataFrame:
     """Add ``secrets``: the spans of each whole ``text``, in code points with the end excluded, by start and kind.
 
-    - ``assign``: a name such as "password" with the value, of 12 or more characters, that is assigned to it.
+    - ``assign``: a value of 12 or more characters that is assigned to a name such as "password".
     - ``access`` and ``hex``: an access key id, and 16 or more lower-case hexadecimal digits.
     - ``format``: any other token whose log-likelihood ratio, ``score``, reaches ``min_score``.
 

@@ -43,7 +43,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path, m
     changed = [{row[0] for row in set(before) - set(after)} for before, after in zip(inputs, inputs[1:])]
     assert changed == [{20}, {21, 22, -1, -2}, {23}, {24}]
     assert [len(docs) - len(texts) for docs in inputs] == [0, -1, -6, -7, -7]
-    redacted = f"{prose(24, 50)} [SECRET] end"
+    redacted = f"{prose(24, 50)} api_key=[SECRET] end"
     assert (24, redacted, None, "web", len(redacted)) in inputs[-1]
     packed = np.frombuffer(b"".join(ids for (ids,) in rows(pieces, "ids")), "<u4")
     assert np.array_equal(np.sort(packed), np.sort(np.concatenate(token_ids([row[1] for row in inputs[-1]]))))

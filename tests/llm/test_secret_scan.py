@@ -28,7 +28,7 @@ def token(seed, prefix="", alphabet=string.ascii_letters + string.digits, length
 
 def pattern_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -71,6 +71,13 @@ def test_pattern_spans_equal_a_plain_search(spark, model):
     assert {span.kind for row in found for span in row.secrets} >= PATTERNS.keys()
 
 
+def test_an_assigned_value_comes_before_the_other_kinds_that_start_with_it(spark, model):
+    text = f"token='{'ab12' * 5}' api_key: AKIA{'Q7' * 8}"
+    (row,) = find_secrets(table(spark, [(1, text)]), model).collect()
+    expected = [("assign", 7, 27), ("hex", 7, 27), ("assign", 38, 58), ("access", 38, 58)]
+    assert [span[:3] for span in row.secrets] == expected
+
+
 def test_learned_formats_find_bare_tokens_and_spare_ordinary_ones(spark, model):
     secrets = {
         "assign": token("a", "", "0123456789ABCDEF", 40),
@@ -86,7 +93,7 @@ def test_learned_formats_find_bare_tokens_and_spare_ordinary_ones(spark, model):
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark, model):
     docs = [(1, f"é password: {'ab12' * 5} and {'9' * 16}!"), *ODD_DOCS]
     redacted = redact_secrets(with_clashes(table(spark, docs), "redacted", "n_secrets"), model)
-    expected = [(1, "é [SECRET] and [SECRET]!", 2, "theirs")] + [(*doc, 0, "theirs") for doc in ODD_DOCS]
+    expected = [(1, "é password: [SECRET] and [SECRET]!", 2, "theirs")] + [(*doc, 0, "theirs") for doc in ODD_DOCS]
     assert_rows(rows(redacted, "doc_id", "text", "n_secrets", "redacted"), expected)
 
 
