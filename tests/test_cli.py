@@ -48,6 +48,17 @@ def test_from_workbooks_to_sql(spark, run, built, tmp_path):
     assert spark.read.parquet(str(tmp_path / "regions")).count() > 0
 
 
+def test_retrying_auditing_and_publishing_a_built_warehouse(spark, run, data_root, empty_dir, built, tmp_path):
+    star = shutil.copytree(built, tmp_path / "star")
+    run("views", star, "mandos")
+    facts = spark.table("mandos.v_cubo_banca").count()
+    assert "written=0" in run("load", data_root / "sf0.001", star, "--quarantined")
+    assert spark.table("mandos.v_cubo_banca").count() == facts > 0
+    assert "DIFIERE" in run("audit-deposits", empty_dir, star, status=1)
+    assert "OK" in run("audit-deposits", empty_dir, empty_dir, "--target", tmp_path / "audit")
+    assert {"deposit_audit", "retry_outcomes"} <= {line.split()[0] for line in run("tables", star).splitlines()}
+
+
 def test_a_plan_takes_only_its_own_options(run, built):
     assert "provincia " not in run("plan", "rollup_geography", built, "--month", "1999-01")
     with pytest.raises(SystemExit):
