@@ -2,7 +2,8 @@
 
 Blocks are fixed ranges of entries that all posting lists share. The blocks whose maxima can reach the threshold
 are therefore found for many queries at once (Dimopoulos, Nepomnyachiy and Suel, 2013), and the cursors
-visit only those.
+visit only those. Common terms are in nearly every block yet weigh little, so their lists are never read through:
+a block is looked up in them only once its rarer terms have made it promising. No entry is missed by that.
 """
 
 from __future__ import annotations
@@ -13,89 +14,133 @@ from itertools import pairwise
 
 import numpy as np
 
-from ledgerstar.llm.algorithms.arrays import ranges, slices_of_about, starts_run
+from ledgerstar.llm.algorithms.arrays import offsets_of, ranges, rows_of, slices_of_about, starts_run
 
 _BLOCK_ENTRIES = 4
 # How many block maxima and bounds are in memory at a time.
 _BOUNDS_AT_ONCE = 2**17
+# An entry's commonest terms are left out of the first bound while they weigh less than this share of the threshold.
+_COMMON_SHARE = 0.5
+_ROUNDING = 1e-9
+
+
+@dataclass(frozen=True)
+class _Slots:
+    """A slot is the postings of one term within one block. Its key is term * number of blocks + block."""
+
+    keys: np.ndarray
+    maxima: np.ndarray
+    postings: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, weights: np.ndarray) -> _Slots:
+        starts = np.flatnonzero(starts_run(keys))
+        return cls(keys[starts], np.maximum.reduceat(weights, starts), np.append(starts, len(keys)))
+
+
+def _is_rare(entries: np.ndarray, list_sizes: np.ndarray, weights: np.ndarray, spared: float) -> np.ndarray:
+    """False for those postings of each entry that weigh least for the size of their lists, ``spared`` at most."""
+    order = np.lexsort([weights / list_sizes, entries])
+    sums = np.cumsum(weights[order])
+    earlier_entries = np.maximum.accumulate(np.where(starts_run(entries[order]), sums - weights[order], 0))
+    is_rare = np.empty(len(order), bool)
+    is_rare[order] = sums - earlier_entries > spared - _ROUNDING
+    return is_rare
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings ordered by term and entry. A *slot* is the postings of one term within one block."""
+    """Postings ordered by term and entry, in ``slots``. ``rare`` has the slots of each entry's rarer terms alone."""
 
+    threshold: float
+    blocks: int
     terms: np.ndarray
-    term_slots: np.ndarray
-    slot_block: np.ndarray
-    slot_max: np.ndarray
-    slot_postings: np.ndarray
     entries: np.ndarray
     weights: np.ndarray
+    slots: _Slots
+    rare: _Slots
+    rare_of_term: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> BlockMaxIndex:
-        """Index postings, given in any order. Entries are numbered from 0 and weights are not negative."""
+    def of(cls, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, threshold: float) -> BlockMaxIndex:
+        """Index postings, given in any order, for a ``threshold`` above 0.
+
+        Entries are numbered from 0 and weights are not negative.
+        """
         order = np.lexsort([entries, terms])
-        terms, entries, weights = terms[order], entries[order], weights[order]
-        blocks = entries // _BLOCK_ENTRIES
-        slots = np.flatnonzero(starts_run(terms, blocks))
-        lists = np.flatnonzero(starts_run(terms[slots]))
-        return cls(
-            terms[slots[lists]],
-            np.append(lists, len(slots)),
-            blocks[slots],
-            np.maximum.reduceat(weights, slots),
-            np.append(slots, len(terms)),
-            entries,
-            weights,
-        )
+        entries, weights = entries[order], weights[order]
+        terms, numbers, list_sizes = np.unique(terms[order], return_inverse=True, return_counts=True)
+        blocks = int(entries.max()) // _BLOCK_ENTRIES + 1
+        keys = numbers * blocks + entries // _BLOCK_ENTRIES
+        is_rare = _is_rare(entries, list_sizes[numbers], weights, _COMMON_SHARE * threshold)
+        rare = _Slots.of(keys[is_rare], weights[is_rare])
+        rare_of_term = np.searchsorted(rare.keys, np.arange(len(terms) + 1) * blocks)
+        return cls(threshold, blocks, terms, entries, weights, _Slots.of(keys, weights), rare, rare_of_term)
 
     def term_numbers(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's posting list; -1 where there is none."""
         places = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         return np.where(self.terms[places] == terms, places, -1)
 
-    def search(self, queries: np.ndarray, numbers: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every (query, entry, score) with a score of ``threshold`` or more, which must be above 0.
+    def search(self, queries: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every (query, entry, score) with a score that reaches the threshold.
 
         Query ``queries[i]`` has the term ``numbers[i]``. A score sums the weights of the distinct shared terms.
         """
         pairs = np.sort(queries * len(self.terms) + numbers)
         queries, numbers = np.divmod(pairs[starts_run(pairs)], len(self.terms))
-        for query, slots in self._live_blocks(queries, numbers, threshold):
-            yield from ((query, entry, score) for entry, score in self._walk(slots, threshold))
+        terms_of_query = offsets_of(np.bincount(queries))
+        for asking, blocks in self._promising_blocks(queries, numbers):
+            for query, slots in self._live_blocks(asking, blocks, terms_of_query, numbers):
+                yield from ((query, entry, score) for entry, score in self._walk(slots))
+
+    def _promising_blocks(self, queries: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Arrays of queries and of blocks in which their rare terms give all that the common ones cannot."""
+        firsts = self.rare_of_term[numbers]
+        sizes = self.rare_of_term[numbers + 1] - firsts
+        work = np.bincount(queries, sizes).astype(np.int64) + self.blocks
+        for some in slices_of_about(work, _BOUNDS_AT_ONCE):
+            part = slice(*np.searchsorted(queries, [some.start, some.stop]))
+            slots = ranges(firsts[part], sizes[part])
+            # A cell is a slot's key with the query in the place of the term.
+            shifts = (queries[part] - some.start - numbers[part]) * self.blocks
+            bounds = np.bincount(self.rare.keys[slots] + np.repeat(shifts, sizes[part]), self.rare.maxima[slots])
+            asking, blocks = np.divmod(np.flatnonzero(bounds >= (1 - _COMMON_SHARE) * self.threshold), self.blocks)
+            yield some.start + asking, blocks
 
     def _live_blocks(
-        self, queries: np.ndarray, numbers: np.ndarray, threshold: float
+        self, asking: np.ndarray, blocks: np.ndarray, terms_of_query: np.ndarray, numbers: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """The query and its slots, for each block in which their maxima add up to ``threshold``."""
-        blocks, sizes = int(self.slot_block.max()) + 1, np.diff(self.term_slots)[numbers]
-        work = np.bincount(queries, sizes).astype(np.int64) + blocks
-        for some in slices_of_about(work, _BOUNDS_AT_ONCE):
-            part = slice(*np.searchsorted(queries, [some.start, some.stop]))
-            slots = ranges(self.term_slots[numbers[part]], sizes[part])
-            cells = np.repeat((queries[part] - some.start) * blocks, sizes[part]) + self.slot_block[slots]
-            live = np.flatnonzero((np.bincount(cells, self.slot_max[slots]) >= threshold)[cells])
-            live = live[np.argsort(cells[live], kind="stable")]
-            for first, last in pairwise([*np.flatnonzero(starts_run(cells[live])), len(live)]):
-                yield some.start + int(cells[live[first]]) // blocks, slots[live[first:last]]
-
-    def _walk(self, slots: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
+        """The query and its slots, for each of these blocks in which all their maxima add up to the threshold."""
+        firsts = terms_of_query[asking]
+        sizes = terms_of_query[asking + 1] - firsts
+        for some in slices_of_about(sizes, _BOUNDS_AT_ONCE):
+            cells = rows_of(sizes[some])
+            keys = numbers[ranges(firsts[some], sizes[some])] * self.blocks + blocks[some][cells]
+            slots = np.minimum(np.searchsorted(self.slots.keys, keys), len(self.slots.keys) - 1)
+            is_there = self.slots.keys[slots] == keys
+            cells, slots = cells[is_there], slots[is_there]
+            is_live = (np.bincount(cells, self.slots.maxima[slots]) >= self.threshold)[cells]
+            cells, slots = cells[is_live], slots[is_live]
+            for first, last in pairwise([*np.flatnonzero(starts_run(cells)), len(cells)]):
+                yield asking.item(some.start + cells[first]), slots[first:last]
+
+    def _walk(self, slots: np.ndarray) -> Iterator[tuple[int, float]]:
         """WAND within one block. A cursor is (entry, posting, end of its postings, their maximum)."""
-        starts, ends = self.slot_postings[slots], self.slot_postings[slots + 1]
-        cursors = list(zip(*(column.tolist() for column in (self.entries[starts], starts, ends, self.slot_max[slots]))))
+        starts, ends, maxima = self.slots.postings[slots], self.slots.postings[slots + 1], self.slots.maxima[slots]
+        cursors = list(zip(*(column.tolist() for column in (self.entries[starts], starts, ends, maxima))))
         while True:
             cursors.sort()
             bound = 0.0
             for pivot, _, _, maximum in cursors:
                 bound += maximum
-                if bound >= threshold:
+                if bound >= self.threshold:
                     break
             else:
                 return
             if cursors[0][0] == pivot:
                 score = sum(self.weights.item(posting) for entry, posting, _, _ in cursors if entry == pivot)
-                if score >= threshold:
+                if score >= self.threshold:
                     yield pivot, score
                 pivot += 1
             cursors = list(self._advanced(cursors, pivot))

@@ -111,7 +111,8 @@ def _shards(items: DataFrame, matching: Matching, shard_words: int) -> Iterator[
         if here.num_rows:
             keys = np.column_stack([listed["item"].to_numpy(), listed["entry"].to_numpy()])
             keys, entries = np.unique(keys, axis=0, return_inverse=True)
-            index = BlockMaxIndex.of(listed["term"].to_numpy(), entries.ravel(), listed["weight"].to_numpy())
+            terms, weights = listed["term"].to_numpy(), listed["weight"].to_numpy()
+            index = BlockMaxIndex.of(terms, entries.ravel(), weights, matching.min_score)
             yield _Shard(index, np.searchsorted(here["item"].to_numpy(), keys[:, 0]), here)
 
 
@@ -150,7 +151,7 @@ def _search(texts: pa.Array, earlier: pa.Array, shard: _Shard, matching: Matchin
     queries, numbers = rows_of(sizes)[numbers >= 0], numbers[numbers >= 0]
 
     hits = defaultdict(list)
-    for passage, entry, score in shard.index.search(queries, numbers, matching.min_score):
+    for passage, entry, score in shard.index.search(queries, numbers):
         hits[text_of[passage], shard.item_of_entry[entry]].append((score, starts[passage]))
 
     leaks = [[tuple(leak.values()) for leak in found] for found in earlier.to_pylist()]

@@ -18,15 +18,24 @@ def test_wand_retrieves_what_scoring_everything_does(threshold):
     draw = np.random.default_rng(0)
     weights = draw.random((60, 90)) * (draw.random((60, 90)) < draw.random((60, 1)) ** 3)
     asked = draw.random((700, 60)) < 0.3
-    index = BlockMaxIndex.of(*np.nonzero(weights), weights[weights > 0])
+    index = BlockMaxIndex.of(*np.nonzero(weights), weights[weights > 0], threshold)
     query_of, terms = np.nonzero(asked)
     numbers = index.term_numbers(terms)
-    found = index.search(np.tile(query_of[numbers >= 0], 2), np.tile(numbers[numbers >= 0], 2), threshold)
+    found = index.search(np.tile(query_of[numbers >= 0], 2), np.tile(numbers[numbers >= 0], 2))
     scores = asked @ weights
     expected = {(query, entry): scores[query, entry] for query, entry in zip(*np.nonzero(scores >= threshold))}
     assert expected and {(query, entry): score for query, entry, score in found} == pytest.approx(expected)
 
 
+def test_the_list_of_a_common_term_is_not_read_through_but_still_counts():
+    entries = np.arange(1000)
+    terms, weights = np.append(np.zeros_like(entries), entries + 1), np.repeat([0.15, 0.3], 1000)
+    index = BlockMaxIndex.of(terms, np.tile(entries, 2), weights, 0.4)
+    assert np.diff(index.rare_of_term).tolist() == [0] + [1] * 1000
+    assert list(index.search(np.array([0, 1, 2, 2]), np.array([0, 8, 0, 8]))) == [(2, 7, pytest.approx(0.45))]
+    assert list(index.search(entries[:0], entries[:0])) == []
+
+
 @pytest.mark.parametrize("shard_words", [10**6, 400])
 def test_items_are_found_wherever_they_stand(spark, shard_words):
     items = [(key, prose(f"item {key}", size)) for key, size in enumerate([8, 40, 64, 65, 300, 40, 40])]
