@@ -32,6 +32,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of ``whole_text``, which stands for a text in joins."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def without(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` other than ``names``, in whichever case those are spelled."""
     taken = {name.lower() for name in names}

@@ -1,7 +1,7 @@
 """Finding benchmark items inside training documents, so that a model is not tested on what it has read.
 
 Spark builds a BM25 index of the items, which is broadcast in shards of checked size. Every passage of every
-document queries it, and each item retrieved is verified word by word. Documents are never shuffled.
+document queries it, and each item retrieved is verified word by word. The search shuffles no document.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.algorithms.arrays import merged_spans, ranges, rows_of
 from ledgerstar.llm.algorithms.wand import BlockMaxIndex
 from ledgerstar.llm.algorithms.words import Words
-from ledgerstar.llm.batches import Columns, annotate, map_chunks, stored, whole_text
+from ledgerstar.llm.batches import Columns, annotate, map_chunks, stored, text_digest, unused_name, whole_text
+from ledgerstar.operators.frames import stack
+from ledgerstar.operators.lookup import lookup
 from ledgerstar.runtime.scratch import observed
 
 # The usual BM25 parameters.
@@ -169,6 +171,28 @@ def _searched(docs: DataFrame, shard: Broadcast, matching: Matching) -> DataFram
     return annotate(docs, lambda *chunk: _search(*chunk, shard.value, matching), f"leaks {_LEAKS}", F.col("leaks"))
 
 
+def _no_leaks() -> Column:
+    return F.array().cast(_LEAKS)
+
+
+def _stored_leaks(docs: DataFrame, shard: Broadcast, matching: Matching) -> DataFrame:
+    """Search ``shard`` now and release it. Left lazy, all searches would run in one task and hold every shard."""
+    found = _searched(docs.select("text", _no_leaks().alias("leaks")), shard, matching).where(F.size("leaks") > 0)
+    found = stored(found.select(text_digest().alias("digest"), "leaks").dropDuplicates(["digest"]), "leaks")
+    shard.destroy()
+    return found
+
+
+def _with_leaks(docs: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """Set ``leaks`` to all that the ``_stored_leaks`` in ``found`` have for each text."""
+    if not found:
+        return docs.withColumn("leaks", _no_leaks())
+    digest = unused_name(docs, "digest")
+    by_text = stack(*found).groupBy("digest").agg(F.flatten(F.collect_list("leaks"))).toDF(digest, "leaks")
+    joined = lookup(docs.drop("leaks").withColumn(digest, text_digest()), stored(by_text, "leaks"), digest)
+    return joined.drop(digest).withColumn("leaks", F.coalesce("leaks", _no_leaks()))
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -184,10 +208,15 @@ def find_leaks(
     ``matching.ngram`` cannot be told from chance and are not searched for. Null and empty texts are clean, and
     earlier columns with the two names are replaced.
 
-    A broadcast holds about ``shard_words`` words of items, at some 60 bytes each. A larger benchmark is searched
-    shard after shard, with the same result.
+    One shard of about ``shard_words`` words of items, at some 60 bytes each, is broadcast at a time. Every further
+    shard costs a pass over ``docs``, whose findings are joined back by the digest of the text.
     """
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    earlier, latest = [], None
     for shard in _shards(_tokenized(items, question, answer, matching), matching, shard_words):
-        docs = _searched(docs, docs.sparkSession.sparkContext.broadcast(shard), matching)
+        if latest:
+            earlier.append(_stored_leaks(docs, latest, matching))
+        latest = docs.sparkSession.sparkContext.broadcast(shard)
+    docs = _with_leaks(docs, earlier)
+    if latest:
+        docs = _searched(docs, latest, matching)
     return docs.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})

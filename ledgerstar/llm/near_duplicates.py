@@ -25,7 +25,17 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.algorithms.alignment import within_edits
 from ledgerstar.llm.algorithms.arrays import ranges, rows_of
 from ledgerstar.llm.algorithms.order_minhash import labelled, shingle_sequences, sketches
-from ledgerstar.llm.batches import Columns, annotate, map_chunks, map_runs, stored, unused_name, whole_text, without
+from ledgerstar.llm.batches import (
+    Columns,
+    annotate,
+    map_chunks,
+    map_runs,
+    stored,
+    text_digest,
+    unused_name,
+    whole_text,
+    without,
+)
 from ledgerstar.llm.components import connected_components
 from ledgerstar.operators.lookup import splittable_join
 
@@ -58,10 +68,6 @@ class Similarity:
         return shared >= (self.threshold - _SLACK) * longer
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
-
-
 def _row_key(digest: Column) -> Column:
     """Tells copies of a text apart by their ids, so that a join on it is not skewed by them. Never null."""
     return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
@@ -74,7 +80,7 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return {"shingles": [len(shingles) for shingles in sequences], "buckets": list(buckets)}
 
     rows = annotate(docs.select("doc_id", "text"), sketch, "shingles bigint, buckets array<bigint>")
-    return stored(rows.select("doc_id", _digest().alias("digest"), "shingles", "buckets"), "sketches")
+    return stored(rows.select("doc_id", text_digest().alias("digest"), "shingles", "buckets"), "sketches")
 
 
 def _distinct_texts(sketched: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 def _bodies(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The text of each node that shares a bucket."""
     wanted = nodes.join(members, "node", "semi").select(_row_key(F.col("digest")).alias("key"), "node", "shingles")
-    texts = docs.select(_row_key(_digest()).alias("key"), whole_text().alias("text"))
+    texts = docs.select(_row_key(text_digest()).alias("key"), whole_text().alias("text"))
     return stored(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"), "candidate-texts")
 
 
@@ -227,6 +233,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each of the ``near_duplicate_classes``, with all its columns, even if that row is repeated."""
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     keepers = _classes(_classified(docs, _sketched(docs, similarity), similarity)).select(F.col("keeper").alias(key))
-    kept = docs.withColumn(key, _row_key(_digest())).join(keepers, key, "semi")
+    kept = docs.withColumn(key, _row_key(text_digest())).join(keepers, key, "semi")
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*without(docs, ["text"]))))
     return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)

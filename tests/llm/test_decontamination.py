@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -36,7 +37,7 @@ def test_the_list_of_a_common_term_is_not_read_through_but_still_counts():
     assert list(index.search(entries[:0], entries[:0])) == []
 
 
-@pytest.mark.parametrize("shard_words", [10**6, 400])
+@pytest.mark.parametrize("shard_words", [10**6, 400, 100])
 def test_items_are_found_wherever_they_stand(spark, shard_words):
     items = [(key, prose(f"item {key}", size)) for key, size in enumerate([8, 40, 64, 65, 300, 40, 40])]
     edited = [word if place % 12 else "changed" for place, word in enumerate(items[1][1].split())]
@@ -51,12 +52,17 @@ def test_items_are_found_wherever_they_stand(spark, shard_words):
     ]
     clean = [(-30, " ".join(sorted(items[1][1].split()))), (-31, " ".join(items[1][1].split()[:10])), *ODD_DOCS]
     items += [items[1], (7, None), (8, ""), (9, "one"), (None, prose("unused", 20))]
-    docs = with_clashes(table(spark, [doc[:2] for doc in leaking] + clean), "leaks", "Contaminated", "item_id")
+    leaking.append(leaking[0])
+    docs = table(spark, [doc[:2] for doc in leaking] + clean + [(-40, " ".join(text for _, text in items[:7]))])
+    docs = with_clashes(docs, "leaks", "Contaminated", "item_id", "digest")
     found = find_leaks(docs, table(spark, items, ITEMS), shard_words=shard_words)
-    assert "Exchange" not in physical_plan(found)
+    steps = re.findall(r"^\(\d+\) (\w+)", physical_plan(found), re.MULTILINE)
+    assert "Exchange" not in steps and steps.count("ArrowEvalPython") == 1 and "digest" in found.columns
     assert_rows(
         rows(found, "doc_id", "contaminated", "leaks.item_id AS items"),
-        [(doc, True, (item,)) for doc, _, item in leaking] + [(doc, False, ()) for doc, _ in clean],
+        [(doc, True, (item,)) for doc, _, item in leaking]
+        + [(doc, False, ()) for doc, _ in clean]
+        + [(-40, True, tuple(range(7)))],
     )
 
 
