@@ -56,12 +56,16 @@ class Place(NamedTuple):
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """A paragraph or the like, with single spaces. ``lead`` is the block-level tags since the one before."""
+    """A paragraph or the like, with single spaces.
+
+    ``lead`` is the block-level tags since the one before, and ``shared_depth`` the number of elements around both.
+    """
 
     text: str
     lead: str
     place: Place
     is_link: bool
+    shared_depth: int
 
 
 @lru_cache(maxsize=4096)
@@ -117,7 +121,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._elements = [Place()], Counter(), 0
         self._lead, self._pieces, self._link_chars = [], [], 0
-        self._after_break = False
+        self._after_break, self._shared_depth = False, 0
         # Among the blocks, where each element that could prove a wrapper starts, and where each closed one ends.
         self._wrappers, self._starts, self._ends = wrappers, {}, {}
         self.feed(html)
@@ -180,6 +184,7 @@ class _BlockReader(HTMLParser):
                 self._lead.append(f"</{closed}>")
             self._ends[self._open.pop().number] = len(self.blocks)
             self._open_tags[closed] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._open) - 1)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
@@ -194,8 +199,9 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(Block(text, " ".join(self._lead), self._open[-1], 2 * self._link_chars > len(text)))
-            self._lead = []
+            is_link = 2 * self._link_chars > len(text)
+            self.blocks.append(Block(text, " ".join(self._lead), self._open[-1], is_link, self._shared_depth))
+            self._lead, self._shared_depth = [], len(self._open) - 1
         self._pieces, self._link_chars = [], 0
 
 

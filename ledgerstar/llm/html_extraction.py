@@ -2,15 +2,16 @@
 
 The pages' tags and words are concatenated, long substrings that distinct pages share are marked, and the blocks
 they cover are boilerplate. Repeats alone cannot tell a reader's comment, or any menu of a host with one page,
-from the article, so what the markup itself calls a menu, advert or comment goes as well.
+from the article. So what the markup itself calls a menu, advert or comment goes as well, and where it names no
+article, so do the unique runs that the host's template places outside the element around the headline.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.algorithms.arrays import offsets_of, row_sums, rows_of
-from ledgerstar.llm.algorithms.html_blocks import CONTENT, UNMARKED, Block, read_blocks
+from ledgerstar.llm.algorithms.html_blocks import ARTICLE, CONTENT, UNMARKED, Block, read_blocks
 from ledgerstar.llm.algorithms.suffix_array import repeat_spread
 from ledgerstar.llm.algorithms.words import Words
 from ledgerstar.llm.batches import map_runs, stored, whole_text
@@ -86,6 +87,52 @@ def _spread(pages: list[list[Block]], owners: np.ndarray, min_tokens: int) -> tu
     return words.offsets, np.delete(spread, bounds[1:] + numbers)
 
 
+def _slots(blocks: Iterable[Block]) -> set[int]:
+    return {block.place.slot for block in blocks}
+
+
+def _around_headline(blocks: list[Block], is_kept: np.ndarray, headline: int) -> np.ndarray:
+    """The kept blocks of the innermost element that holds the ``headline`` and most of the other kept text.
+
+    Where its slots are filled again further out, as by later sections, the element that holds those too is taken.
+    """
+    steps = np.array([block.shared_depth for block in blocks])
+    before, after = np.minimum.accumulate(steps[headline:0:-1]), np.minimum.accumulate(steps[headline + 1 :])
+    shared_depths = np.concatenate([before[::-1], [steps.max()], after])
+    chars = is_kept * [len(block.text) for block in blocks]
+    chars[headline] = 0
+    further_out = np.cumsum(np.bincount(shared_depths, chars))
+    is_inside = is_kept & (shared_depths >= np.searchsorted(further_out, further_out[-1] / 2))
+    slots = np.array([block.place.slot for block in blocks])
+    return is_kept & (shared_depths >= shared_depths[is_kept & np.isin(slots, slots[is_inside])].min())
+
+
+def _article_slots(blocks: list[Block], is_kept: np.ndarray) -> tuple[set[int], set[int]]:
+    """The slots that a page's article seems to fill, and those that it surely fills because it opens with them.
+
+    Without a headline, or where the markup names the article, both are those of all kept blocks.
+    """
+    kept = list(compress(blocks, is_kept))
+    headline = next((at for at in np.flatnonzero(is_kept) if blocks[at].place.tag == "h1"), None)
+    if headline is None or any(block.place.mark == ARTICLE for block in kept):
+        return _slots(kept), _slots(kept)
+    opening = islice(compress(blocks[headline:], is_kept[headline:]), 2)
+    return _slots(compress(blocks, _around_headline(blocks, is_kept, headline))), _slots(opening)
+
+
+def _articles(pages: list[list[Block]], kept: list[np.ndarray]) -> Iterator[list[Block]]:
+    """Each page's ``kept`` blocks, without the slots that lie beside the article on most pages that have them.
+
+    The vote spares the body of a short article, and drops comments also where they are longer than theirs.
+    """
+    found, beside = list(map(_article_slots, pages, kept)), Counter()
+    for blocks, is_kept, (likely, _) in zip(pages, kept, found):
+        beside.update(_slots(compress(blocks, is_kept)) - likely)
+        beside.subtract(likely)
+    for blocks, is_kept, (_, sure) in zip(pages, kept, found):
+        yield [block for block in compress(blocks, is_kept) if block.place.slot in sure or beside[block.place.slot] < 1]
+
+
 def main_texts(pages: list[list[Block]], rules: Boilerplate) -> list[str]:
     """The text that is left of each of one host's pages. Pages with the same article count as one."""
     allowed = [_candidates(blocks) for blocks in pages]
@@ -112,9 +159,9 @@ def main_texts(pages: list[list[Block]], rules: Boilerplate) -> list[str]:
     if 2 * sizes[in_article & is_template].sum() > sizes[in_article].sum():
         is_template &= ~in_article
 
-    is_kept = (is_candidate & ~is_template).tolist()
-    spans = pairwise(offsets_of([len(page) for page in pages]).tolist())
-    return ["\n".join(block.text for block in compress(blocks[a:b], is_kept[a:b])) for a, b in spans]
+    is_kept = is_candidate & ~is_template
+    kept = [is_kept[start:end] for start, end in pairwise(offsets_of([len(page) for page in pages]))]
+    return ["\n".join(block.text for block in article) for article in _articles(pages, kept)]
 
 
 def _extract_group(rows: Iterator[dict], rules: Boilerplate) -> Iterator[tuple]:

@@ -30,7 +30,7 @@ def unmarked_page(key: int) -> str:
     """Nothing but repetition tells its template from its article."""
     title, *paragraphs = article(key)
     return f"""<body><div class=a>{prose("motto", 9)}</div><div class=b>{prose(f"advert {key % 3}", 12)}</div>
-        <div class=c><h1>{title}</h1><p>{"<p>".join(paragraphs)}</div><div class=d>Contact</div><div>Imprint</div>"""
+        <h1>{title}</h1><div class=c><p>{"<p>".join(paragraphs)}</div><div class=d>Contact</div><div>Imprint</div>"""
 
 
 @settings(deadline=None, database=None)
@@ -111,6 +111,28 @@ def test_inside_a_marked_article_only_the_template_goes():
     assert extracted(*pages) == ["\n".join(body) for body in bodies]
 
 
+def test_unnamed_comments_and_sidebars_go_though_no_page_repeats_them():
+    def page(key: int) -> str:
+        title, *paragraphs = article(key)
+        comments = "".join(f"<div><p>{prose(f'comment {key} {n}', 20)}</div>" for n in range(9 if key == 5 else 2))
+        return f"""<div class=a><p>{prose(f"teaser {key}", 10)}</div><div class=b><div class=c>
+            <div class=d><h1>{title}</h1></div><p>{"<p>".join(paragraphs)}</div><div class=e>{comments}</div></div>"""
+
+    assert extracted(page(0)) == ["\n".join(article(0))]
+    assert extracted(*map(page, range(6))) == ["\n".join(article(key)) for key in range(6)]
+
+
+def test_an_article_goes_on_beyond_the_element_of_its_headline():
+    long, short = prose("long", 60), prose("short", 5)
+    assert extracted(f"<section><h1>T</h1><p>{long}</section><section><p>{short}</section>") == [f"T\n{long}\n{short}"]
+    assert extracted(f"<section><h1>T</h1><p>{long}</section><section><h2>U</h2><p>{short}<ul><li>v</section>") == [
+        f"T\n{long}\nU\n{short}\nv"
+    ]
+    parts = [(f"T{key}", prose(f"lead {key}", 20), prose(f"body {key}", 80 if key else 5)) for key in range(3)]
+    pages = [f"<div class=a><h1>{title}</h1><p>{lead}</div><div class=b><p>{body}</div>" for title, lead, body in parts]
+    assert extracted(*pages) == list(map("\n".join, parts))
+
+
 def test_copies_and_near_copies_keep_their_text():
     assert extracted(*[f"<p>{prose(1, 50)}"] * 9) == [prose(1, 50)] * 9
     near = [f"{prose(1, 50)} {key}" for key in range(9)]
