@@ -1,21 +1,27 @@
 """From raw documents to training sequences: drop the toxic, the copied and the leaked, redact secrets, and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. ``run`` gives the result to the calling application, and
+``publish``, which running this file calls, keeps it.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.batches import stored
 from ledgerstar.llm.decontamination import find_leaks
 from ledgerstar.llm.near_duplicates import drop_near_duplicates
-from ledgerstar.llm.packing import pack_documents
+from ledgerstar.llm.packing import PIECES, pack_documents
 from ledgerstar.llm.secret_scan import learn_formats, redact_secrets
-from ledgerstar.llm.tables import read_table
+from ledgerstar.llm.tables import SCHEMAS, read_table
 from ledgerstar.llm.toxicity import TOXIC_FROM, learn_lexicon, score_toxicity
+from ledgerstar.session import build_session
+from ledgerstar.sinks.store import Store, Table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,3 +69,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def stage_table(name: str) -> Table:
+    """The table in which ``publish`` keeps the result of a stage."""
+    return Table(name, f"{PIECES}, ids_crc32 bigint" if name == "packing" else SCHEMAS["documents"])
+
+
+def publish(spark: SparkSession, data_dir: str, target: str) -> dict[str, int]:
+    """Keep each stage's result as a table of the store at ``target``, and return their numbers of rows.
+
+    A table appears only when its stage has ended. A run that stopped is started again and goes on after the last
+    of them, so changed inputs need a new target. A target made from another ``data_dir`` is refused.
+    """
+    store, docs = Store(spark, target), read_table(spark, data_dir, "documents")
+    if (source := store.latest().notes.get("data_dir", data_dir)) != data_dir:
+        raise ValueError(f"{target} was made from {source}; {data_dir} needs a target of its own")
+    for name, stage in STAGES:
+        table = stage_table(name)
+        if not store.latest().holds(table):
+            with store.publish() as release:
+                written = release.replace(table, stage(spark, docs, data_dir))
+                release.notes |= {"data_dir": data_dir, name: written.rows}
+        docs = store.read(table)
+    notes = store.latest().notes
+    return {name: notes[name] for name, _ in STAGES}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """``publish`` from the command line. Prints each stage's number of rows and the folder of its Parquet files."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="where the results are kept; give it again to go on with a stopped run")
+    args, spark = parser.parse_args(arguments), build_session()
+    counts = publish(spark, args.data_dir, args.target)
+    published = Store(spark, args.target).latest()
+    for name, count in counts.items():
+        print(name, count, *published.paths(stage_table(name)), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -24,7 +24,7 @@ from ledgerstar.llm.algorithms.tokens import ID_TYPE, Encoder, encoder_for
 from ledgerstar.llm.batches import Columns, map_batches, whole_text
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_PIECES = """
+PIECES = """
     doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"""
 _SEQUENCES_PER_TASK = 2**33
 # The window of a piece that has none yet.
@@ -140,4 +140,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, packing:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
     # A task that is run again must pack alike, though a shuffle may hand it its rows in another order.
     texts = texts.sortWithinPartitions("doc_id", "text")
-    return map_batches(texts, lambda chunks: _pack_task(chunks, encoder_for(definition.value), packing), _PIECES)
+    return map_batches(texts, lambda chunks: _pack_task(chunks, encoder_for(definition.value), packing), PIECES)

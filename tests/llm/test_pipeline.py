@@ -1,6 +1,7 @@
 """The documents, with their insults and credentials, are made up for the test."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from ledgerstar.llm.tables import SCHEMAS
@@ -49,5 +50,26 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path, m
     assert np.array_equal(np.sort(packed), np.sort(np.concatenate(token_ids([row[1] for row in inputs[-1]]))))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def fail(spark, docs, sf_dir):
+        raise InterruptedError
+
+    texts = [prose(1, 80), prose(1, 80), prose(2, 80), "you idiot, moron and loser"]
+    documents = [(key, text, "en", "web", len(text)) for key, text in enumerate(texts)]
+    data_dir, target = write_tables(spark, tmp_path, documents=documents), str(tmp_path / "corpus")
+    working, failing = corpus_pipeline.STAGES, [(name, fail) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + failing[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, data_dir, target)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + working[2:])
+    corpus_pipeline.main([data_dir, target])
+    _, counts, folders = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert counts == ("3", "2", "2", "2", "2")
+    assert rows(spark.read.parquet(folders[-1]), "doc_id") == [(0,), (2,)]
+    with pytest.raises(ValueError, match="a target of its own"):
+        corpus_pipeline.publish(spark, write_tables(spark, tmp_path / "other"), target)
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path))) == []
