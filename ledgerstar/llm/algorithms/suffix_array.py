@@ -26,20 +26,30 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_spread(tokens: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct ``owners`` that share a substring of ``length`` or more tokens covering it.
+def first_occurrences(tokens: np.ndarray, length: int) -> np.ndarray:
+    """For each position, the first at which the same substring of ``length`` tokens starts.
 
     Suffixes with a common prefix of that length are neighbours in the suffix array. Streams that are
     concatenated must each end in a token of their own.
     """
     order = suffix_array(tokens)
     padded = np.append(tokens, np.full(length, -1))
-    intervals = np.cumsum(starts_run(*(padded[order + shift] for shift in range(length)))) - 1
-    radix = int(owners.max(initial=0)) + 1
-    pairs = np.sort(intervals * radix + owners[order])
-    at_start = np.empty(len(tokens), np.int64)
-    at_start[order] = np.bincount(pairs[starts_run(pairs)] // radix)[intervals]
+    is_new = starts_run(*(padded[order + shift] for shift in range(length)))
+    firsts = np.empty(len(tokens), np.int64)
+    firsts[order] = np.minimum.reduceat(order, np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
+    return firsts
+
+
+def covering_max(at_start: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest value among the substrings of ``length`` that cover it."""
     spread = at_start.copy()
     for shift in range(1, length):
         np.maximum(spread[shift:], at_start[:-shift], out=spread[shift:])
     return spread
+
+
+def repeat_spread(tokens: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the most distinct ``owners`` that share a substring of ``length`` or more tokens covering it."""
+    firsts, radix = first_occurrences(tokens, length), int(owners.max(initial=0)) + 1
+    pairs = np.sort(firsts * radix + owners)
+    return covering_max(np.bincount(pairs[starts_run(pairs)] // radix)[firsts], length)

@@ -9,26 +9,46 @@ article, so do the unique runs that the host's template places outside the eleme
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, islice, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from ledgerstar.llm.algorithms.arrays import offsets_of, row_sums, rows_of
+from ledgerstar.llm.algorithms.arrays import offsets_of, row_sums, rows_of, starts_run
 from ledgerstar.llm.algorithms.html_blocks import ARTICLE, CONTENT, UNMARKED, Block, read_blocks
 from ledgerstar.llm.algorithms.suffix_array import repeat_spread
 from ledgerstar.llm.algorithms.words import Words
-from ledgerstar.llm.batches import map_runs, stored, whole_text
+from ledgerstar.llm.batches import Columns, map_batches, map_runs, stored, whole_text
+from ledgerstar.llm.host_repeats import (
+    INDEXED,
+    count_repeats,
+    host_spread,
+    indexed,
+    lines_of,
+    listed_by_batch,
+    map_each,
+    packed,
+    unpacked,
+)
 from ledgerstar.operators.lookup import lookup
+from ledgerstar.runtime.scratch import observed
 
 _TEXTS = "page_id bigint, url string, text string"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # A suffix array is built early once its pages have this many characters of text.
 _MOST_CHARS = 4 * 2**20
+# What the rules know of a block. Its ``slot`` differs from host to host.
+_LAYOUT = np.dtype(
+    [(name, np.int64) for name in ("host", "slot")]
+    + [(name, np.int32) for name in ("page", "mark", "shared_depth", "chars", "tags", "words", "repeated")]
+    + [(name, bool) for name in ("is_h1", "is_headline", "is_candidate", "is_common", "is_kept", "is_sure")]
+)
+_SLOT_SUMS = ("words", "repeated", "in_article", "in_body", "common_in_body")
 
 
 @dataclass(frozen=True)
@@ -40,8 +60,8 @@ class Boilerplate:
     its words are in repeats that ``min_page_share`` of the pages have. It also goes if ``min_covered`` of all
     words in its slot of the template are in any repeats, which catches adverts and teasers that rotate.
 
-    A host is dealt at random into groups of about ``group_pages``. Since the rules are shares, each group finds
-    the same template, and no host is too large for a task.
+    One suffix array holds ``group_pages`` pages at most. That bounds memory and changes no text, since all counts
+    and shares are those of the whole host.
     """
 
     min_tokens: int = 6
@@ -76,92 +96,211 @@ def _candidates(blocks: list[Block]) -> list[bool]:
     ]
 
 
-def _spread(pages: list[list[Block]], owners: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct pages repeat each token, as a ragged array with two rows per block: its tags, its words."""
-    parts = [part for blocks in pages for block in blocks for part in (block.lead, block.text)]
-    words = Words.of(pa.array(parts, pa.string()))
-    bounds = words.offsets[2 * offsets_of([len(blocks) for blocks in pages])]
-    numbers = np.arange(len(pages))
-    stream = np.insert(words.codes, bounds[1:], len(words.vocabulary) + numbers)
-    spread = repeat_spread(stream, owners[rows_of(np.diff(bounds) + 1)], min_tokens)
-    return words.offsets, np.delete(spread, bounds[1:] + numbers)
+def _laid_out(pages: list[list[Block]], hosts: list[int]) -> tuple[np.ndarray, np.ndarray, list[str], Words]:
+    """The blocks' layout, a negative hash of each page's article, two lines per block (tags, text) and their words."""
+    described, owners = [], []
+    for page, (blocks, host) in enumerate(zip(pages, hosts)):
+        allowed = _candidates(blocks)
+        article = "\n".join([str(host), *(block.text for block in compress(blocks, allowed))])
+        owners.append(~(xxh3_64_intdigest(article.encode()) >> 1))
+        for block, is_candidate in zip(blocks, allowed):
+            place = block.place
+            flags = place.tag == "h1", place.is_headline, is_candidate
+            described.append((host, host ^ place.slot, page, place.mark, block.shared_depth, len(block.text), *flags))
+    layout = np.zeros(len(described), _LAYOUT)
+    names = "host", "slot", "page", "mark", "shared_depth", "chars", "is_h1", "is_headline", "is_candidate"
+    for name, values in zip(names, zip(*described)):
+        layout[name] = values
+    lines = [line for blocks in pages for block in blocks for line in (block.lead, block.text)]
+    words = Words.of(pa.array(lines, pa.string()))
+    layout["tags"], layout["words"] = words.sizes[::2], words.sizes[1::2]
+    return layout, np.array(owners, np.int64), lines, words
 
 
-def _slots(blocks: Iterable[Block]) -> set[int]:
-    return {block.place.slot for block in blocks}
+def _page_sizes(layout: np.ndarray, pages: int) -> np.ndarray:
+    return np.bincount(layout["page"], layout["tags"] + layout["words"], pages).astype(np.int64)
 
 
-def _around_headline(blocks: list[Block], is_kept: np.ndarray, headline: int) -> np.ndarray:
+def _in_article(layout: np.ndarray) -> np.ndarray:
+    return layout["is_candidate"] & (layout["mark"] != UNMARKED)
+
+
+def _measure(layout: np.ndarray, spread: np.ndarray, host_pages: np.ndarray, rules: Boilerplate) -> None:
+    """Set how many words of each block are in any repeats, and whether repeats common to the host cover it."""
+    sizes = np.column_stack([layout["tags"], layout["words"]])
+    offsets = offsets_of(sizes.ravel())
+    floors = np.where(layout["mark"] != UNMARKED, rules.min_pages_in_article, rules.min_pages)
+
+    def covered(least_pages: np.ndarray) -> np.ndarray:
+        return row_sums(spread >= np.repeat(least_pages, sizes.sum(axis=1)), offsets)[1::2]
+
+    common = covered(np.maximum(floors, rules.min_page_share * host_pages[layout["page"]]))
+    layout["repeated"], layout["is_common"] = covered(floors), common >= rules.min_covered * layout["words"]
+
+
+def _around_headline(page: np.ndarray, headline: int) -> np.ndarray:
     """The kept blocks of the innermost element that holds the ``headline`` and most of the other kept text.
 
     Where its slots are filled again further out, as by later sections, the element that holds those too is taken.
     """
-    steps = np.array([block.shared_depth for block in blocks])
+    steps, slots, is_kept = page["shared_depth"], page["slot"], page["is_kept"]
     before, after = np.minimum.accumulate(steps[headline:0:-1]), np.minimum.accumulate(steps[headline + 1 :])
     shared_depths = np.concatenate([before[::-1], [steps.max()], after])
-    chars = is_kept * [len(block.text) for block in blocks]
+    chars = is_kept * page["chars"]
     chars[headline] = 0
     further_out = np.cumsum(np.bincount(shared_depths, chars))
     is_inside = is_kept & (shared_depths >= np.searchsorted(further_out, further_out[-1] / 2))
-    slots = np.array([block.place.slot for block in blocks])
     return is_kept & (shared_depths >= shared_depths[is_kept & np.isin(slots, slots[is_inside])].min())
 
 
-def _article_slots(blocks: list[Block], is_kept: np.ndarray) -> tuple[set[int], set[int]]:
+def _article_slots(page: np.ndarray) -> tuple[set[int], set[int]]:
     """The slots that a page's article seems to fill, and those that it surely fills because it opens with them.
 
     Without a headline, or where the markup names the article, both are those of all kept blocks.
     """
-    kept = list(compress(blocks, is_kept))
-    headline = next((at for at in np.flatnonzero(is_kept) if blocks[at].place.tag == "h1"), None)
-    if headline is None or any(block.place.mark == ARTICLE for block in kept):
-        return _slots(kept), _slots(kept)
-    opening = islice(compress(blocks[headline:], is_kept[headline:]), 2)
-    return _slots(compress(blocks, _around_headline(blocks, is_kept, headline))), _slots(opening)
+    slots, kept = page["slot"], np.flatnonzero(page["is_kept"])
+    headlines = kept[page["is_h1"][kept]]
+    if not len(headlines) or ARTICLE in page["mark"][kept]:
+        return set(slots[kept].tolist()), set(slots[kept].tolist())
+    opening = kept[kept >= headlines[0]][:2]
+    return set(slots[_around_headline(page, headlines[0])].tolist()), set(slots[opening].tolist())
+
+
+def _template(layout: np.ndarray, in_repeated_slot: np.ndarray) -> np.ndarray:
+    return (layout["is_common"] | in_repeated_slot) & ~layout["is_headline"]
 
 
-def _articles(pages: list[list[Block]], kept: list[np.ndarray]) -> Iterator[list[Block]]:
-    """Each page's ``kept`` blocks, without the slots that lie beside the article on most pages that have them.
+def _vote(layout: np.ndarray, is_template: np.ndarray, among_near_copies: np.ndarray) -> Counter:
+    """Set which blocks are kept so far. Gives by slot the pages that have it beside the article, less the others.
 
     The vote spares the body of a short article, and drops comments also where they are longer than theirs.
+    Articles that share most of their words are near copies, which are for deduplication to remove.
     """
-    found, beside = list(map(_article_slots, pages, kept)), Counter()
-    for blocks, is_kept, (likely, _) in zip(pages, kept, found):
-        beside.update(_slots(compress(blocks, is_kept)) - likely)
+    layout["is_kept"] = (layout["is_candidate"] & ~is_template) | (_in_article(layout) & among_near_copies)
+    beside = Counter()
+    for start, end in pairwise([*np.flatnonzero(starts_run(layout["page"])), len(layout)]):
+        page = layout[start:end]
+        likely, sure = _article_slots(page)
+        beside.update(set(page["slot"][page["is_kept"]].tolist()) - likely)
         beside.subtract(likely)
-    for blocks, is_kept, (_, sure) in zip(pages, kept, found):
-        yield [block for block in compress(blocks, is_kept) if block.place.slot in sure or beside[block.place.slot] < 1]
+        page["is_sure"] = [slot in sure for slot in page["slot"].tolist()]
+    return beside
+
+
+def _articles(layout: np.ndarray, lines: list[str], beside: list[int], pages: int) -> list[str]:
+    """Each page's kept blocks, without the slots that lie ``beside`` the article on most pages that have them."""
+    is_left = layout["is_kept"] & (layout["is_sure"] | ~np.isin(layout["slot"], np.array(beside, np.int64)))
+    texts = [[] for _ in range(pages)]
+    for page, text in compress(zip(layout["page"].tolist(), lines[1::2]), is_left):
+        texts[page].append(text)
+    return list(map("\n".join, texts))
 
 
 def main_texts(pages: list[list[Block]], rules: Boilerplate) -> list[str]:
     """The text that is left of each of one host's pages. Pages with the same article count as one."""
-    allowed = [_candidates(blocks) for blocks in pages]
-    distinct: dict[tuple, int] = {}
-    articles = (tuple(block.text for block in compress(*pair)) for pair in zip(pages, allowed))
-    owners = np.array([distinct.setdefault(article, len(distinct)) for article in articles])
-    offsets, spread = _spread(pages, owners, rules.min_tokens)
-
-    blocks = [block for page in pages for block in page]
-    is_candidate = np.array([flag for flags in allowed for flag in flags], bool)
-    is_marked = np.array([block.place.mark != UNMARKED for block in blocks], bool)
-    slots = np.unique([block.place.slot for block in blocks], return_inverse=True)[1]
-    sizes = np.diff(offsets)[1::2]
-
-    def covered(least_pages: float) -> np.ndarray:
-        needed = (max(least_pages, floor) for floor in (rules.min_pages_in_article, rules.min_pages))
-        return np.where(is_marked, *(row_sums(spread >= count, offsets)[1::2] for count in needed))
-
-    is_template = covered(rules.min_page_share * len(distinct)) >= rules.min_covered * sizes
-    is_template |= (np.bincount(slots, covered(0)) >= rules.min_covered * np.bincount(slots, sizes))[slots]
-    is_template &= ~np.array([block.place.is_headline for block in blocks], bool)
-    # Articles that share most of their words are near copies, which are for deduplication to remove.
-    in_article = is_candidate & is_marked
-    if 2 * sizes[in_article & is_template].sum() > sizes[in_article].sum():
-        is_template &= ~in_article
-
-    is_kept = is_candidate & ~is_template
-    kept = [is_kept[start:end] for start, end in pairwise(offsets_of([len(page) for page in pages]))]
-    return ["\n".join(block.text for block in article) for article in _articles(pages, kept)]
+    layout, owners, lines, words = _laid_out(pages, [0] * len(pages))
+    distinct, owners = np.unique(owners, return_inverse=True)
+    sizes, numbers = _page_sizes(layout, len(pages)), np.arange(len(pages))
+    stream = np.insert(words.codes, np.cumsum(sizes), len(words.vocabulary) + numbers)
+    spread = repeat_spread(stream, owners[rows_of(sizes + 1)], rules.min_tokens)
+    _measure(layout, np.delete(spread, np.cumsum(sizes) + numbers), np.full(len(pages), len(distinct)), rules)
+
+    slots = np.unique(layout["slot"], return_inverse=True)[1]
+    is_repeated = np.bincount(slots, layout["repeated"]) >= rules.min_covered * np.bincount(slots, layout["words"])
+    is_template, in_article = _template(layout, is_repeated[slots]), layout["words"] * _in_article(layout)
+    votes = _vote(layout, is_template, 2 * in_article[is_template].sum() > in_article.sum())
+    return _articles(layout, lines, [slot for slot, count in votes.items() if count > 0], len(pages))
+
+
+def _one_row(**values: object) -> Columns:
+    return {name: [value] for name, value in values.items()}
+
+
+def _layout_of(data: bytes) -> np.ndarray:
+    return np.frombuffer(bytearray(unpacked(data)), _LAYOUT)
+
+
+def _read_batches(parts: Iterator[pa.RecordBatch], rules: Boilerplate) -> Iterator[Columns]:
+    """Parse pages of any hosts, and make one row of as many as a suffix array may hold."""
+    rows = chain.from_iterable(part.to_pylist() for part in parts)
+    while True:
+        keys, pages, chars = [], [], 0
+        while len(pages) < rules.group_pages and chars < _MOST_CHARS and (row := next(rows, None)):
+            keys.append((row["page_id"], row["url"], row["host"]))
+            pages.append(read_blocks(row["text"]))
+            chars += sum(len(block.lead) + len(block.text) for block in pages[-1]) + len(row["url"] or "") + 1
+        if not pages:
+            return
+        page_ids, urls, hosts = map(list, zip(*keys))
+        layout, owners, lines, words = _laid_out(pages, hosts)
+        index = indexed(lines, words, _page_sizes(layout, len(pages)), np.array(hosts), owners, rules.min_tokens)
+        yield _one_row(page_ids=page_ids, urls=urls, layout=packed(layout.tobytes()), tokens=len(words.codes), **index)
+
+
+def _measure_batch(batch: dict, rules: Boilerplate) -> Columns:
+    layout = _layout_of(batch["text"])
+    _measure(layout, *host_spread(batch, rules.min_tokens), rules)
+    in_article = layout["words"] * _in_article(layout)
+    in_body = in_article * ~layout["is_headline"]
+    slots, firsts, slot_of = np.unique(layout["slot"], return_index=True, return_inverse=True)
+    counts = layout["words"], layout["repeated"], in_article, in_body, in_body * layout["is_common"]
+    sums = (np.bincount(slot_of, count).astype(np.int64).tolist() for count in counts)
+    listed = list(zip(slots.tolist(), layout["host"][firsts].tolist(), *sums))
+    return _one_row(batch=batch["batch"], text=packed(layout.tobytes()), sums=listed)
+
+
+def _slot_verdicts(sums: DataFrame, rules: Boilerplate) -> DataFrame:
+    """The slots that repeats cover on the whole host, and those of hosts whose articles are near copies."""
+    slots = sums.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in _SLOT_SUMS))
+    slots = slots.withColumn("is_repeated", F.col("repeated") >= rules.min_covered * F.col("words"))
+    in_template = F.when(F.col("is_repeated"), F.col("in_body")).otherwise(F.col("common_in_body"))
+    hosts = slots.groupBy("host").agg((2 * F.sum(in_template) > F.sum("in_article")).alias("is_copied"))
+    judged = lookup(slots, stored(hosts, "hosts"), "host").where("is_repeated OR is_copied")
+    return judged.select("slot", "is_repeated", "is_copied")
+
+
+def _vote_batch(batch: dict) -> Columns:
+    layout = _layout_of(batch["text"])
+
+    def judged(flag: str) -> np.ndarray:
+        slots = [verdict["slot"] for verdict in batch["verdicts"] or () if verdict[flag]]
+        return np.isin(layout["slot"], np.array(slots, np.int64))
+
+    votes = _vote(layout, _template(layout, judged("is_repeated")), judged("is_copied"))
+    return _one_row(batch=batch["batch"], layout=packed(layout.tobytes()), votes=list(votes.items()))
+
+
+def _batch_texts(batch: dict) -> Columns:
+    beside = [row["slot"] for row in batch["beside"] or ()]
+    texts = _articles(_layout_of(batch["layout"]), lines_of(batch), beside, len(batch["urls"]))
+    return {"page_id": batch["page_ids"], "url": batch["urls"], "text": texts}
+
+
+def _extract_in_batches(pages: DataFrame, rules: Boilerplate) -> DataFrame:
+    """``main_texts`` for hosts of any size. Between its steps, Spark sums the batches' counts over each host."""
+
+    def joined(rows: DataFrame, more: DataFrame) -> DataFrame:
+        return rows.join(more.hint("merge"), "batch", "left")
+
+    columns = f"page_ids array<bigint>, urls array<string>, layout binary, tokens bigint, {INDEXED}"
+    batches = map_batches(pages, lambda parts: _read_batches(parts, rules), columns)
+    batches, totals = observed(batches.withColumn("batch", F.monotonically_increasing_id()), tokens=F.sum("tokens"))
+    batches = stored(batches, "page-batches")
+    repeats = count_repeats(batches.drop("page_ids", "urls", "layout"), totals()["tokens"] or 0, rules.min_tokens)
+
+    counted = joined(batches.select("batch", "lags", "sizes", F.col("layout").alias("text")), repeats)
+    fields = ", ".join(f"{name}: bigint" for name in ("slot", "host", *_SLOT_SUMS))
+    columns = f"batch bigint, text binary, sums array<struct<{fields}>>"
+    measured = stored(map_each(counted, lambda batch: _measure_batch(batch, rules), columns), "measured-blocks")
+    sums = measured.select("batch", F.inline("sums"))
+    verdicts = listed_by_batch(sums, _slot_verdicts(sums, rules), "slot", "verdicts")
+
+    columns = "batch bigint, layout binary, votes array<struct<slot: bigint, vote: bigint>>"
+    voted = stored(map_each(joined(measured.drop("sums"), verdicts), _vote_batch, columns), "kept-blocks")
+    votes = voted.select("batch", F.inline("votes"))
+    outvoted = votes.groupBy("slot").agg(F.sum("vote").alias("vote")).where("vote > 0").select("slot")
+    kept = joined(voted.drop("votes"), listed_by_batch(votes, outvoted, "slot", "beside"))
+    return map_each(joined(batches.select("batch", "page_ids", "urls", "text"), kept), _batch_texts, _TEXTS)
 
 
 def _extract_group(rows: Iterator[dict], rules: Boilerplate) -> Iterator[tuple]:
@@ -188,12 +327,12 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         F.col("page_id").cast("bigint").alias("page_id"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         whole_text("html").alias("text"),
-        host.alias("host"),
+        F.xxhash64(host).alias("host"),
     )
-    counted = pages.groupBy("host").agg(F.ceil(F.count("*") / rules.group_pages).alias("groups"))
-    large_hosts = stored(counted.where("groups > 1"), "large-hosts")
-    share = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("groups", F.lit(1)))
-    grouped = lookup(pages, large_hosts, "host").withColumn("group", F.xxhash64("host", share))
-    grouped = grouped.select("group", "page_id", "url", "text").repartition("group")
-    grouped = grouped.sortWithinPartitions(*grouped.columns)
-    return map_runs(grouped, "group", lambda rows: _extract_group(rows, rules), _TEXTS)
+    counted = pages.groupBy("host").agg((F.count("*") > rules.group_pages).alias("is_large"))
+    large_hosts = stored(counted.where("is_large").select("host"), "large-hosts")
+    small = lookup(pages, large_hosts, "host", "anti").repartition("host").sortWithinPartitions("host")
+    texts = map_runs(small, "host", lambda rows: _extract_group(rows, rules), _TEXTS)
+    if large_hosts.isEmpty():
+        return texts
+    return texts.union(_extract_in_batches(lookup(pages, large_hosts, "host", "semi"), rules))

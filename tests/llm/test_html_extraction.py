@@ -156,6 +156,33 @@ def test_a_large_host_is_split_and_still_loses_its_template(spark, large_data_pl
     assert_rows(rows(found), expected + [(*page[:2], text) for page, text in odd])
 
 
+def section_page(key: int, has_notice: bool) -> str:
+    return f"<article><p>{'<p>'.join(article(key))}</p>" + f"<div class=x>{prose('notice', 12)}</div>" * has_notice
+
+
+@pytest.mark.parametrize("group_pages", [3, 1000])
+def test_texts_do_not_depend_on_the_size_of_groups(spark, large_data_plans, group_pages):
+    def commented(key: int) -> str:
+        comment = prose(f"comment {key}", 200 if key % 5 == 0 else 10)
+        return f"<div class=c><h1>T{key}</h1><p>{prose(key, 60)}</div><div class=e><p>{comment}</div>"
+
+    hosts = {
+        "section": [section_page(key, key % 12 == 0) for key in range(60)],
+        "copies": [f"<nav>{key}</nav>{section_page(key % 7, key % 7 < 4)}" for key in range(35)],
+        "near": [f"<article>{prose(1, 50)} {key}" for key in range(9)],
+        "common": [f"{section_page(key, False)}<p>{prose('appeal', 8) * (key < 7)}" for key in range(10)],
+        "rare": [f"{section_page(key, False)}<p>{prose('appeal', 8) * (key < 6)}" for key in range(10)],
+        "comments": list(map(commented, range(20))),
+        "unmarked": list(map(unmarked_page, range(12))),
+        "empty": [""] * 12,
+    }
+    pages = [(key, f"http://{host}.example/", page) for host in hosts for key, page in enumerate(hosts[host])]
+    texts = [text for members in hosts.values() for text in extracted(*members)]
+    assert texts[:60] == ["\n".join(article(key)) for key in range(60)] and prose("notice", 12) in texts[60]
+    found = extract_main_text(table(spark, pages, PAGES), Boilerplate(group_pages=group_pages))
+    assert_rows(rows(found), [(*page[:2], text) for page, text in zip(pages, texts)])
+
+
 def test_no_pages(spark):
     assert rows(extract_main_text(table(spark, [], PAGES))) == []
 
