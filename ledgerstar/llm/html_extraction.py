@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, compress, pairwise
 
 import numpy as np
@@ -40,7 +41,7 @@ from ledgerstar.runtime.scratch import observed
 
 _TEXTS = "page_id bigint, url string, text string"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-# A suffix array is built early once its pages have this many characters of text.
+# A suffix array takes no further page once it has this many characters. That bounds memory and changes no text.
 _MOST_CHARS = 4 * 2**20
 # What the rules know of a block. Its ``slot`` differs from host to host.
 _LAYOUT = np.dtype(
@@ -220,12 +221,12 @@ def _layout_of(data: bytes) -> np.ndarray:
     return np.frombuffer(bytearray(unpacked(data)), _LAYOUT)
 
 
-def _read_batches(parts: Iterator[pa.RecordBatch], rules: Boilerplate) -> Iterator[Columns]:
+def _read_batches(parts: Iterator[pa.RecordBatch], rules: Boilerplate, most_chars: int) -> Iterator[Columns]:
     """Parse pages of any hosts, and make one row of as many as a suffix array may hold."""
     rows = chain.from_iterable(part.to_pylist() for part in parts)
     while True:
         keys, pages, chars = [], [], 0
-        while len(pages) < rules.group_pages and chars < _MOST_CHARS and (row := next(rows, None)):
+        while len(pages) < rules.group_pages and chars < most_chars and (row := next(rows, None)):
             keys.append((row["page_id"], row["url"], row["host"]))
             pages.append(read_blocks(row["text"]))
             chars += sum(len(block.lead) + len(block.text) for block in pages[-1]) + len(row["url"] or "") + 1
@@ -283,7 +284,7 @@ def _extract_in_batches(pages: DataFrame, rules: Boilerplate) -> DataFrame:
         return rows.join(more.hint("merge"), "batch", "left")
 
     columns = f"page_ids array<bigint>, urls array<string>, layout binary, tokens bigint, {INDEXED}"
-    batches = map_batches(pages, lambda parts: _read_batches(parts, rules), columns)
+    batches = map_batches(pages, partial(_read_batches, rules=rules, most_chars=_MOST_CHARS), columns)
     batches, totals = observed(batches.withColumn("batch", F.monotonically_increasing_id()), tokens=F.sum("tokens"))
     batches = stored(batches, "page-batches")
     repeats = count_repeats(batches.drop("page_ids", "urls", "layout"), totals()["tokens"] or 0, rules.min_tokens)
@@ -303,16 +304,9 @@ def _extract_in_batches(pages: DataFrame, rules: Boilerplate) -> DataFrame:
     return map_each(joined(batches.select("batch", "page_ids", "urls", "text"), kept), _batch_texts, _TEXTS)
 
 
-def _extract_group(rows: Iterator[dict], rules: Boilerplate) -> Iterator[tuple]:
-    while True:
-        keys, pages, chars = [], [], 0
-        while chars < _MOST_CHARS and (row := next(rows, None)):
-            keys.append((row["page_id"], row["url"]))
-            pages.append(read_blocks(row["text"]))
-            chars += sum(len(block.lead) + len(block.text) for block in pages[-1]) + len(row["url"] or "") + 1
-        if not pages:
-            return
-        yield from ((*key, text) for key, text in zip(keys, main_texts(pages, rules)))
+def _extract_host(rows: Iterator[dict], rules: Boilerplate) -> Iterator[tuple]:
+    page_ids, urls, pages = zip(*((row["page_id"], row["url"], read_blocks(row["text"])) for row in rows))
+    return zip(page_ids, urls, main_texts(list(pages), rules))
 
 
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
@@ -321,6 +315,8 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     Character references are decoded and white space inside a block is one space. A null ``html``, or one
     without an article, gives an empty text. Pages without a host are compared with each other. Repeated rows
     and copies of a page are no evidence of a template, and each keeps its text. Other columns are ignored.
+
+    A host that fits one suffix array is judged in one task, and any other in batches, with the same result.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     pages = pages.select(
@@ -329,10 +325,11 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         whole_text("html").alias("text"),
         F.xxhash64(host).alias("host"),
     )
-    counted = pages.groupBy("host").agg((F.count("*") > rules.group_pages).alias("is_large"))
+    chars = F.sum(F.octet_length("text") + F.coalesce(F.octet_length("url"), F.lit(0)))
+    counted = pages.groupBy("host").agg(((F.count("*") > rules.group_pages) | (chars > _MOST_CHARS)).alias("is_large"))
     large_hosts = stored(counted.where("is_large").select("host"), "large-hosts")
     small = lookup(pages, large_hosts, "host", "anti").repartition("host").sortWithinPartitions("host")
-    texts = map_runs(small, "host", lambda rows: _extract_group(rows, rules), _TEXTS)
+    texts = map_runs(small, "host", lambda rows: _extract_host(rows, rules), _TEXTS)
     if large_hosts.isEmpty():
         return texts
     return texts.union(_extract_in_batches(lookup(pages, large_hosts, "host", "semi"), rules))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerstar.llm import queries
+from ledgerstar.llm import html_extraction, queries
 from ledgerstar.llm.algorithms.html_blocks import read_blocks
 from ledgerstar.llm.algorithms.suffix_array import repeat_spread, suffix_array
 from ledgerstar.llm.html_extraction import Boilerplate, extract_main_text, main_texts
@@ -183,6 +183,28 @@ def test_texts_do_not_depend_on_the_size_of_groups(spark, large_data_plans, grou
     assert_rows(rows(found), [(*page[:2], text) for page, text in zip(pages, texts)])
 
 
+def test_pages_that_each_fill_a_suffix_array_still_lose_their_template(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "_MOST_CHARS", 100)
+    pages = [(key, "http://long.example/", section_page(key, True)) for key in range(6)]
+    found = extract_main_text(table(spark, pages, PAGES))
+    assert_rows(rows(found, "page_id", "text"), [(key, "\n".join(article(key))) for key in range(6)])
+
+
+def test_a_few_very_long_pages_lose_their_template(spark):
+    bodies = [" ".join(word * 1000 for word in prose(key, 250).split()) for key in range(5)]
+    notice = f"<div class=x>{prose('notice', 12)}</div>"
+    pages = [(key, "http://long.example/", f"<article><p>{body}</p>{notice}") for key, body in enumerate(bodies)]
+    found = extract_main_text(table(spark, pages, PAGES))
+    assert_rows(rows(found, "page_id", "length(text) AS chars"), list(enumerate(map(len, bodies))))
+
+
+def test_repeats_may_be_counted_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr("ledgerstar.llm.host_repeats._BUCKET_SUBSTRINGS", 1000)
+    pages = [(key, "http://big.example/", section_page(key, key % 4 == 0)) for key in range(20)]
+    found = extract_main_text(table(spark, pages, PAGES), Boilerplate(group_pages=4))
+    assert_rows(rows(found, "page_id", "text"), [(key, "\n".join(article(key))) for key in range(20)])
+
+
 def test_no_pages(spark):
     assert rows(extract_main_text(table(spark, [], PAGES))) == []
 
