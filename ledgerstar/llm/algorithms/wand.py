@@ -94,6 +94,13 @@ class BlockMaxIndex:
             for query, slots in self._live_blocks(asking, blocks, terms_of_query, numbers):
                 yield from ((query, entry, score) for entry, score in self._walk(slots))
 
+    def score(self, numbers: np.ndarray, entry: int) -> float:
+        """The score of ``entry`` for the query with the terms ``numbers``, however low it is."""
+        keys = np.unique(numbers) * self.blocks + entry // _BLOCK_ENTRIES
+        starts, ends = (self.slots.postings[np.searchsorted(self.slots.keys, keys, side)] for side in ("left", "right"))
+        postings = ranges(starts, ends - starts)
+        return float(self.weights[postings[self.entries[postings] == entry]].sum())
+
     def _promising_blocks(self, queries: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Arrays of queries and of blocks in which their rare terms give all that the common ones cannot."""
         firsts = self.rare_of_term[numbers]

@@ -1,7 +1,8 @@
 """Finding benchmark items inside training documents, so that a model is not tested on what it has read.
 
 Spark builds a BM25 index of the items, which is broadcast in shards of checked size. Every passage of every
-document queries it, and each item retrieved is verified word by word. The search shuffles no document.
+document queries it, and long verbatim runs are looked up by their hashes, since they may score low. Each item
+retrieved is verified word by word. The search shuffles no document.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.algorithms.arrays import merged_spans, ranges, rows_of
+from ledgerstar.llm.algorithms.arrays import merged_spans, offsets_of, ranges, rows_of
 from ledgerstar.llm.algorithms.wand import BlockMaxIndex
+from ledgerstar.llm.algorithms.word_runs import RunIndex
 from ledgerstar.llm.algorithms.words import Words
 from ledgerstar.llm.batches import Columns, annotate, map_chunks, stored, text_digest, unused_name, whole_text
 from ledgerstar.operators.frames import stack
@@ -40,7 +42,8 @@ class Matching:
     one of them holds any copied entry whole. A passage retrieves an entry if it gets ``min_score`` of the BM25
     score that the entry itself would get. The overlap of a question or answer is the share of its words inside
     sequences of ``ngram`` words that also stand near those passages. An item has leaked if question and answer
-    together reach ``min_overlap``, or the question alone ``min_question_overlap``.
+    together reach ``min_overlap``, or the question alone ``min_question_overlap``. Whatever its score and overlaps,
+    it has also leaked if a text has ``min_run`` of its words in a row.
     """
 
     entry_words: int = 64
@@ -48,15 +51,17 @@ class Matching:
     ngram: int = 5
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
+    min_run: int = 13
 
 
 @dataclass(frozen=True)
 class _Shard:
-    """An index, the row of ``items`` behind each of its entries, and the items' ids and hashed words."""
+    """An index, the row of ``items`` behind each of its entries, the items' ids and hashed words, and their runs."""
 
     index: BlockMaxIndex
     item_of_entry: np.ndarray
     items: pa.Table
+    runs: RunIndex
 
 
 def terms_of(texts: pa.Array) -> Words:
@@ -115,7 +120,10 @@ def _shards(items: DataFrame, matching: Matching, shard_words: int) -> Iterator[
             keys, entries = np.unique(keys, axis=0, return_inverse=True)
             terms, weights = listed["term"].to_numpy(), listed["weight"].to_numpy()
             index = BlockMaxIndex.of(terms, entries.ravel(), weights, matching.min_score)
-            yield _Shard(index, np.searchsorted(here["item"].to_numpy(), keys[:, 0]), here)
+            lists = here["terms"].combine_chunks()
+            offsets = offsets_of(lists.value_lengths().to_numpy())
+            runs = RunIndex.of(offsets, lists.flatten().to_numpy(), matching.min_run)
+            yield _Shard(index, np.searchsorted(here["item"].to_numpy(), keys[:, 0]), here, runs)
 
 
 def _covered_words(part: list[int], regions: list[list[int]], ngram: int) -> int:
@@ -137,7 +145,8 @@ def _verified(item: dict, regions: list[list[int]], matching: Matching) -> tuple
     parts = item["terms"][: item["asked"]], item["terms"][item["asked"] :]
     covered = [_covered_words(part, regions, matching.ngram) for part in parts]
     is_asked = covered[0] >= max(matching.min_question_overlap * item["asked"], matching.ngram)
-    if is_asked or sum(covered) >= max(matching.min_overlap * len(item["terms"]), matching.ngram):
+    is_covered = sum(covered) >= max(matching.min_overlap * len(item["terms"]), matching.ngram)
+    if is_asked or is_covered or _covered_words(item["terms"], regions, matching.min_run) >= matching.min_run:
         return tuple(words / len(part) if part else None for words, part in zip(covered, parts))
     return None
 
@@ -149,12 +158,19 @@ def _search(texts: pa.Array, earlier: pa.Array, shard: _Shard, matching: Matchin
     text_of = rows_of(passages)
     starts = words.offsets[text_of] + stride * ranges(np.zeros_like(passages), passages)
     sizes = np.minimum(2 * stride, words.offsets[text_of + 1] - starts)
-    numbers = shard.index.term_numbers(hashes)[words.codes][ranges(starts, sizes)]
+    numbered = shard.index.term_numbers(hashes)[words.codes]
+    numbers = numbered[ranges(starts, sizes)]
     queries, numbers = rows_of(sizes)[numbers >= 0], numbers[numbers >= 0]
 
     hits = defaultdict(list)
     for passage, entry, score in shard.index.search(queries, numbers):
         hits[text_of[passage], shard.item_of_entry[entry]].append((score, starts[passage]))
+    runs = shard.runs.search(words.offsets, hashes[words.codes])
+    for passage, row in {(starts.searchsorted(start, "right") - 1, row) for start, row in runs}:
+        asked = numbered[starts[passage] : starts[passage] + sizes[passage]]
+        entries = range(*shard.item_of_entry.searchsorted([row, row + 1]))
+        score = max(shard.index.score(asked[asked >= 0], entry) for entry in entries)
+        hits[text_of[passage], row].append((score, starts[passage]))
 
     leaks = [[tuple(leak.values()) for leak in found] for found in earlier.to_pylist()]
     for (text, row), retrieved in hits.items():
@@ -208,7 +224,7 @@ def find_leaks(
     ``matching.ngram`` cannot be told from chance and are not searched for. Null and empty texts are clean, and
     earlier columns with the two names are replaced.
 
-    One shard of about ``shard_words`` words of items, at some 60 bytes each, is broadcast at a time. Every further
+    One shard of about ``shard_words`` words of items, at some 85 bytes each, is broadcast at a time. Every further
     shard costs a pass over ``docs``, whose findings are joined back by the digest of the text.
     """
     earlier, latest = [], None

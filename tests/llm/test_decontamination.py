@@ -26,6 +26,8 @@ def test_wand_retrieves_what_scoring_everything_does(threshold):
     scores = asked @ weights
     expected = {(query, entry): scores[query, entry] for query, entry in zip(*np.nonzero(scores >= threshold))}
     assert expected and {(query, entry): score for query, entry, score in found} == pytest.approx(expected)
+    first = numbers[(query_of == 0) & (numbers >= 0)]
+    assert [index.score(first, entry) for entry in range(90)] == pytest.approx(scores[0])
 
 
 def test_the_list_of_a_common_term_is_not_read_through_but_still_counts():
@@ -76,6 +78,23 @@ def test_question_and_answer_are_verified_apart(spark):
     )
 
 
+@pytest.mark.parametrize("shard_words", [10**6, 150])
+def test_a_long_verbatim_run_is_a_leak_whatever_its_share_of_the_item(spark, shard_words):
+    items = [words("long item", 300), words("short item", 59)]
+    quotes = [(0, 20, 140), (1, 5, 29), (1, 45, 14)] + [(0, at, size) for at in range(0, 288, 7) for size in (12, 13)]
+    docs = [
+        (key, " ".join(["before"] * (3 * key) + items[item][at : at + size] + ["after"] * (key % 3 * 50)))
+        for key, (item, at, size) in enumerate(quotes)
+    ]
+    clean = [(-1, items[0][:7]), (-2, items[0][7:14])]
+    clean += [(-3, items[0][-7:] + items[1][:7]), (-4, items[1][-7:] + items[0][:7])]
+    docs += [(key, " ".join(quoted)) for key, quoted in clean]
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = find_leaks(table(spark, docs), benchmark, shard_words=shard_words).selectExpr("doc_id", "inline(leaks)")
+    expected = [(key, item, True) for key, (item, _, size) in enumerate(quotes) if size >= 13]
+    assert_rows(rows(found, "doc_id", "item_id", "score > 0 AS is_scored"), expected)
+
+
 def test_scores_are_shares_of_bm25(spark):
     items = [words("shared", 6) * 2 + words(key, 10 + 9 * key) for key in range(3)]
     mean_length, spread = sum(map(len, items)) / 3, Counter(word for item in items for word in set(item))
