@@ -1,6 +1,7 @@
 """A toxicity score for every document, from a weighted lexicon that sees through common disguises.
 
 The weights of the terms in a text are added up, with repeats counting less, and normalised by its length.
+However long a text is, a term counts at least as much as in an average stretch of it.
 A lexicon can be written by hand or learned from labels, in any language. Scoring is one pass without a shuffle.
 """
 
@@ -25,6 +26,8 @@ TOXIC_FROM = 0.5
 
 # Up to about this many words, length hardly dilutes a term; beyond, it does so by the square root.
 _TYPICAL_WORDS = 200
+# Dilution outgrows the logarithm of any count, so longer texts are also judged by their hits per this many words.
+_STRETCH_WORDS = 2_000
 _FITTING_STEPS = 400
 _SHRINKAGE = 0.1
 # A word that gets this share of the usual weight has proved itself a term.
@@ -65,12 +68,16 @@ _INNOCENT = (
 STARTER_LEXICON = Lexicon(dict.fromkeys(_INSULTS.split(), 3.5) | dict.fromkeys(_DISPARAGING.split(), 2.5), _INNOCENT)
 
 
+def _factor(count: float, size: int) -> float:
+    return (1 + math.log(count) if count >= 1 else count) / math.sqrt(1 + size / _TYPICAL_WORDS)
+
+
 def _evidence(texts: pa.Array, matcher: Matcher) -> Iterator[dict[int, float]]:
     """For each text, the factor by which each term's weight counts."""
     words = folded_words(texts)
     for text, size in zip(words.joined(), words.sizes.tolist()):
-        dilution = math.sqrt(1 + size / _TYPICAL_WORDS)
-        yield {term: (1 + math.log(count)) / dilution for term, count in sorted(matcher.count(text).items())}
+        stretch, counts = min(size, _STRETCH_WORDS), sorted(matcher.count(text).items())
+        yield {term: max(_factor(count, size), _factor(count * stretch / size, stretch)) for term, count in counts}
 
 
 def _word_frequencies(chunk: pa.RecordBatch) -> Columns:

@@ -58,6 +58,14 @@ def test_scores_follow_weights_repeats_and_length(spark):
     assert_rows(rows(scored, "doc_id", "score", "terms"), expected + clean)
 
 
+def test_length_does_not_hide_a_steady_density_of_insults(spark):
+    stretch = f"{prose(1, 98)} idiot moron " * 20
+    docs = [(times, stretch * times) for times in (1, 10, 160)] + [(0, "idiot " * 20_000)]
+    scores = dict(rows(score_toxicity(table(spark, docs)), "doc_id", "score"))
+    assert min(scores.values()) > 0.9
+    assert [scores[10], scores[160]] == pytest.approx([scores[1]] * 2)
+
+
 def test_terms_are_learned_and_the_words_of_a_copied_text_are_not(spark):
     def rude(key):
         return f"{prose(key, 100)} " + " ".join(f"gronk{'abcde'[(key + step) % 5]}" for step in range(3))
