@@ -1,7 +1,7 @@
 """Finding and redacting credentials: fixed patterns first, then formats learned by grammar inference.
 
-Labelled credentials become one probabilistic automaton per kind. Every long token of every text is then scored
-by how much likelier its best format makes it than the corpus's ordinary text does. Texts are never shuffled.
+Labelled credentials become one probabilistic automaton per kind. Every token of a length that a format has is
+scored by how much likelier its best format makes it than the corpus's ordinary text does. Texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import batched, chain
 
 import numpy as np
@@ -34,8 +35,7 @@ _ASSIGNMENT = re.compile(
 )
 _SHORTEST_ASSIGNED = 12
 _BARE_RULES = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a-f]{16,}")}
-# 16 or more token characters and their padding, without surrounding full stops. Bare matches lie inside one.
-_CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}", re.ASCII)
+_SHORTEST_BARE = 16
 
 _BASE62 = string.ascii_letters + string.digits
 # Published token formats, as prefix, alphabet and length of the random part. Made-up specimens of them are
@@ -59,6 +59,11 @@ _SURPRISE = 0.1
 _FINDINGS = "secrets array<struct<kind: string, start: bigint, end: bigint, format: string, score: double>>"
 
 
+def _tokens(shortest: int) -> re.Pattern:
+    """Finds at least all tokens of ``shortest`` characters, with their padding and without surrounding full stops."""
+    return re.compile(rf"(?<![\w+/-])(?=[\w+/.=-]{{{shortest}}})[\w+/-](?:[\w+/.-]*[\w+/-])?={{0,2}}", re.ASCII)
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """An automaton per kind of credential, and the log-probabilities of one character after another in any text."""
@@ -66,6 +71,11 @@ class SecretModel:
     formats: dict[str, Format]
     background: np.ndarray
 
+    @cached_property
+    def candidates(self) -> re.Pattern:
+        """Finds the tokens that are long enough for a format, or to hold a match of a bare pattern."""
+        return _tokens(min(_SHORTEST_BARE, *(automaton.lengths.start for automaton in self.formats.values())))
+
     def score(self, token: str) -> tuple[str | None, float | None]:
         """The format that explains ``token`` best, and its log-likelihood ratio; nulls if none can write it."""
         likelihood, name = max((automaton.log_likelihood(token), name) for name, automaton in self.formats.items())
@@ -79,14 +89,14 @@ def _symbols(text: str) -> np.ndarray:
     return _SYMBOL_OF[np.frombuffer(f" {text} ".encode(), np.uint8)]
 
 
-def _suspects(text: str) -> Iterator[tuple[str | None, int, int, str]]:
+def _suspects(text: str, candidates: re.Pattern) -> Iterator[tuple[str | None, int, int, str]]:
     """Kind, start, end and secret value of each pattern match; then, with no kind, the tokens that none covers."""
     assigned = []
     if "=" in text or ":" in text:
         assigned = [match for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _SHORTEST_ASSIGNED]
         yield from (("assign", *match.span(2), match[2]) for match in assigned)
     ahead = assigned[::-1]
-    for token in _CANDIDATE.finditer(text):
+    for token in candidates.finditer(text):
         start, end = token.span()
         while ahead and ahead[-1].end() < end:
             ahead.pop()
@@ -107,11 +117,11 @@ def _outside(text: str, spans: Iterable[tuple]) -> list[str]:
 
 def _gather(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A row per credential that a pattern labels, and one that counts neighbouring characters in all other text."""
-    pairs = np.zeros(_SYMBOLS**2, np.int64)
+    pairs, candidates = np.zeros(_SYMBOLS**2, np.int64), _tokens(_SHORTEST_BARE)
     for chunk in chunks:
         labelled, ordinary = set(), []
         for text in chunk["text"].to_pylist():
-            matches = [suspect for suspect in _suspects(text) if suspect[0]]
+            matches = [suspect for suspect in _suspects(text, candidates) if suspect[0]]
             labelled.update((kind, value) for kind, _, _, value in matches)
             ordinary += _outside(text, matches)
         symbols = _symbols(" ".join(ordinary))
@@ -136,19 +146,27 @@ def _specimens(prefix: str, alphabet: str, length: int) -> list[str]:
     return [prefix + "".join(draw.choices(alphabet, k=length)) for _ in range(_SPECIMENS)]
 
 
+def _reaching(automaton: Format, length: int) -> Format:
+    return replace(automaton, lengths=range(automaton.lengths.start, max(automaton.lengths.stop, length + 1)))
+
+
 def learn_formats(docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 500) -> SecretModel:
     """Learn from what the patterns find in ``docs``, from published formats, and from ``credentials`` (kind, value).
 
-    Each kind is fitted on at most ``max_examples`` distinct values. Null values, and those of more than 256
-    characters or with characters foreign to tokens, are no examples. The background counts all of ``docs``.
+    Each kind is fitted on at most ``max_examples`` distinct values, and one of every length that those lack. Values
+    of more than 256 characters only extend its range of lengths. Null values, and those with characters foreign to
+    tokens, are no examples. The background counts all of ``docs``.
     """
     texts = docs.select(whole_text().alias("text"))
     gathered = stored(map_batches(texts, _gather, "kind string, value string, pairs array<bigint>"), "credentials")
     labelled = gathered.select("kind", "value")
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "value"))
-    is_token = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{_LONGEST_EXAMPLE}}}\z")
+    is_token, length = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]+\z"), F.length("value")
     labelled = stored(labelled.where(F.col("kind").isNotNull() & is_token).distinct(), "credentials")
+    longest = dict(labelled.groupBy("kind").agg(F.max(length)).collect())
+    labelled = labelled.where(length <= _LONGEST_EXAMPLE)
+    of_each_length = labelled.groupBy("kind", length).agg(F.min_by("value", F.xxhash64("value")))
     counted = lookup(labelled, stored(labelled.groupBy("kind").count(), "kinds"), "kind")
     # About twice as many as are wanted pass, so no kind is ever gathered in one place.
     drawn = counted.withColumn("draw", F.pmod(F.xxhash64("value"), "count")).where(F.col("draw") < 2 * max_examples)
@@ -156,13 +174,18 @@ def learn_formats(docs: DataFrame, credentials: DataFrame | None = None, max_exa
     examples = defaultdict(list, {name: _specimens(*shape) for name, shape in _PUBLISHED_FORMATS.items()})
     for _, kind, value in sorted(drawn.select("draw", "kind", "value").collect()):
         examples[kind].append(value)
-    formats = {kind: infer_format(values[:max_examples]) for kind, values in examples.items()}
+    for values in examples.values():
+        del values[max_examples:]
+    for kind, size, value in sorted(of_each_length.collect()):
+        if size not in map(len, examples[kind]):
+            examples[kind].append(value)
+    formats = {kind: _reaching(infer_format(values), longest.get(kind, 0)) for kind, values in examples.items()}
     return SecretModel(formats, _background(gathered))
 
 
 def _findings(text: str, model: SecretModel, min_score: float) -> list[tuple]:
     found = []
-    for kind, start, end, value in _suspects(text):
+    for kind, start, end, value in _suspects(text, model.candidates):
         name, score = model.score(value)
         if kind or (name and score >= min_score):
             found.append((kind or LEARNED_KIND, start, end, name, score))

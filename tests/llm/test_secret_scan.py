@@ -90,6 +90,27 @@ def test_learned_formats_find_bare_tokens_and_spare_ordinary_ones(spark, model):
     assert {span.format: text[span.start : span.end] for span in row.secrets} == secrets
 
 
+def test_short_bare_tokens_of_a_learned_format_are_redacted(spark):
+    def pin(seed, length: int) -> str:
+        return token(seed, "ZQ-", string.digits, length - 3)
+
+    docs = [(key, f"{prose(key, 300)} token={pin(key, 12 + key % 4)}") for key in range(80)]
+    probes = [(length, f"use {pin('new', length)}. Unquestionably") for length in range(12, 16)]
+    redacted = redact_secrets(table(spark, probes), learn_formats(table(spark, docs)))
+    assert rows(redacted, "text") == [("use [SECRET]. Unquestionably",)] * 4
+
+
+def test_lengths_that_the_sample_lacks_are_still_known(spark):
+    def key(seed, length: int) -> str:
+        return token(seed, "zq-", string.ascii_uppercase + string.digits, length)
+
+    rare = [17, 40, 300]
+    labelled = [("house", key(seed, length)) for seed, length in enumerate([24] * 20_000 + rare)]
+    learned = learn_formats(table(spark, [(1, prose(1, 3000))]), table(spark, labelled, "kind string, value string"))
+    redacted = redact_secrets(table(spark, [(length, key("new", length)) for length in rare]), learned)
+    assert rows(redacted, "text") == [("[SECRET]",)] * 3
+
+
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark, model):
     docs = [(1, f"é password: {'ab12' * 5} and {'9' * 16}!"), *ODD_DOCS]
     redacted = redact_secrets(with_clashes(table(spark, docs), "redacted", "n_secrets"), model)
