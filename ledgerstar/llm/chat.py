@@ -16,11 +16,17 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 _ORDER = ("turn", "speaker", "text")
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``, which counts from 0 and rises after every ``max_turns`` turns of a conversation."""
+def _gathered(turns: DataFrame) -> DataFrame:
+    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
+
+
+def _seated_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The ``turns`` of each ``part`` of ``max_turns``, once for every ``speaker`` of the whole conversation."""
+    present = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"), "long")
     if long.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("bigint"))
+        whole = _gathered(turns.withColumn("part", F.lit(0).cast("bigint")))
+        return whole.withColumn("speaker", F.explode_outer(present))
 
     def joined(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         return lookup(rows, table, "conv_id", how, null_safe=True)
@@ -28,7 +34,11 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     ordered = numbered(joined(turns, long, "semi"), "serial", ["conv_id", *_ORDER])
     firsts = sized(ordered.groupBy("conv_id").agg(F.min("serial").alias("first")), "first-turns")
     cut = joined(ordered, firsts, "inner").select(*turns.columns, F.expr(f"(serial - first) div {max_turns} AS part"))
-    return cut.unionByName(joined(turns, long, "anti").withColumn("part", F.lit(0)))
+    parts = _gathered(cut.unionByName(joined(turns, long, "anti").withColumn("part", F.lit(0))))
+    seats = joined(turns, long, "semi").where(F.col("speaker") != SYSTEM).selectExpr("conv_id", "speaker AS seat")
+    seated = joined(parts, sized(seats.distinct(), "seats"), "left")
+    speakers = F.when(F.col("seat").isNull(), present).otherwise(F.array("seat"))
+    return seated.withColumn("speaker", F.explode_outer(speakers))
 
 
 def _escaped(text: Column) -> Column:
@@ -73,14 +83,15 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", max_tur
 
     Turns are ordered by ``turn``, nulls first, then by speaker and text; repeated rows are all rendered. A null
     or blank speaker is "unknown", a null text is empty, and rows with a null ``conv_id`` are one conversation.
-    A conversation of more than ``max_turns`` turns comes in consecutive ``part``s, each rendered for those who
-    speak in it, so no task ever holds more. Other columns are ignored.
+    Other columns are ignored.
+
+    A conversation of more than ``max_turns`` turns comes in ``part``s numbered from 0, so no row ever holds more.
+    They are pieces of one example, not examples: every participant gets them all, and their texts joined in order
+    are the whole rendering. A piece's ``mask`` counts from its own start, and is empty where the seat is silent.
     """
     name = F.coalesce(F.nullif(F.trim(whole_text(speaker)), F.lit("")), F.lit(UNKNOWN))
     turns = conversations.select("conv_id", "turn", name.alias("speaker"), whole_text().alias("text"))
-    parts = _in_parts(turns, max_turns).groupBy("conv_id", "part")
-    dialogues = parts.agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
-    seats = dialogues.withColumn("speaker", F.explode_outer(F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)))
+    seats = _seated_parts(turns, max_turns)
     seats = seats.withColumn("messages", F.transform("turns", lambda turn: _message(turn, F.col("speaker"))))
     lines = F.transform("blocks", lambda block: F.concat(block["head"], block.body, F.lit("\n")))
     return seats.withColumn("blocks", F.transform("messages", _rendered)).select(

@@ -64,6 +64,18 @@ def test_a_huge_conversation_comes_whole_in_bounded_parts(spark, large_data_plan
         assert trained(row.text, row.mask) == [turn[3] for turn in turns if turn[0] == key][10 * part : 10 * part + 10]
 
 
+def test_a_participants_parts_join_up_to_the_whole_rendering(spark):
+    speakers = ["system", "Ana", "Bo", "Cy", "Ana", "Cy", "system", "system", "system", "Di"]
+    turns = [(key, at, speaker, f"turn {at}") for key in (None, 1) for at, speaker in enumerate(speakers)]
+    turns += [(2, at, "system", "alone") for at in range(4)] + [(3, 0, "Ana", "short")]
+    joined = {}
+    for (key, _, speaker), row in sorted(rotated(spark, turns, max_turns=3).items(), key=lambda item: item[0][1]):
+        text, mask = joined.get((key, 0, speaker), ("", []))
+        shifted = [(len(text) + start, len(text) + end) for start, end in row.mask]
+        joined[key, 0, speaker] = text + row.text, mask + shifted
+    assert joined == {key: (row.text, row.mask) for key, row in rotated(spark, turns).items()}
+
+
 def test_no_conversations(spark):
     assert rotated(spark, []) == {}
 
