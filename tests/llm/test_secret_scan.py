@@ -26,9 +26,9 @@ def token(seed, prefix="", alphabet=string.ascii_letters + string.digits, length
     return prefix + "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def pattern_spans(text: str | None) -> list[tuple]:
+def pattern_spans(text: str | None, whole: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -122,11 +122,23 @@ def test_no_documents(spark):
     assert rows(find_secrets(table(spark, []), learn_formats(table(spark, [])))) == []
 
 
+def test_the_query_lists_an_assignment_from_its_name(spark, tmp_path):
+    listed = {
+        f"é token='{'ab12' * 5}'": "assign:2:29,hex:9:29",
+        f"AKIA{'Q7' * 8}SECRET={'z' * 12}": "access:0:26,assign:20:39",
+        "password: short": "",
+        None: "",
+    }
+    table(spark, list(enumerate(listed))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(key, spans, hashlib.sha256(spans.encode()).hexdigest()) for key, spans in enumerate(listed.values())]
+    assert_rows(rows(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256"), expected)
+
+
 def test_the_query_counts_and_digests_the_pattern_spans(spark, sample_dir):
     result, connection = queries.secret_spans(spark, str(sample_dir)).toArrow(), duck(sample_dir)
     assert_matches_sql(result.drop_columns(["base_sha256", "spans"]), connection, queries_sql.SECRET_COUNTS)
     texts = dict(connection.sql("SELECT doc_id, text FROM documents").fetchall())
     for row in result.to_pylist():
-        spans = [":".join(map(str, span)) for span in pattern_spans(texts[row["doc_id"]])]
+        spans = [":".join(map(str, span)) for span in pattern_spans(texts[row["doc_id"]], whole=True)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row["spans"].split(","))
