@@ -31,6 +31,11 @@ def splittable_join(
     return _joined(rows, table, on, how, "<=>", where)
 
 
+def hash_join(rows: DataFrame, table: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:
+    """A left join on equal keys in which each task holds its share of ``table``, so that nothing is sorted."""
+    return _joined(rows, table.hint("shuffle_hash"), on, "left", "=", where)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

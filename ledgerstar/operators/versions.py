@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,7 +90,9 @@ def version_ranges(versions: DataFrame, key: str, dates: DataFrame, attributes:
     return as_ranges(version_on_date(probes, versions, key, "_date", attributes), [key], "_date")
 
 
-def lookup_ranges(rows: DataFrame, ranges: DataFrame, key: Sequence[str], date: str) -> DataFrame:
+def lookup_ranges(
+    rows: DataFrame, ranges: DataFrame, key: Sequence[str], date: str, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Give each row the values that ``as_ranges`` holds for its key and date. Null bounds match any date."""
     within = (_day_number(date) >= F.col("_from")) & (_day_number(date) < F.col("_until"))
-    return lookup(rows, ranges, key, where=within | F.isnull("_from")).drop("_from", "_until")
+    return join(rows, ranges, key, where=within | F.isnull("_from")).drop("_from", "_until")

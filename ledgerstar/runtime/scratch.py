@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.runtime.files import Folder
 from ledgerstar.session import runs_in_one_process
@@ -50,6 +52,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """``materialize`` in ``buckets``, so that a join on ``key`` need not shuffle the table.
+
+    Spark knows buckets only from its catalog. The entry is dropped once the scan is made, and the files stay.
+    """
+    spark, name = rows.sparkSession, f"ledgerstar_scratch_{uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=scratch_path(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def task_buckets(scan: DataFrame) -> int:
+    """A bucket for each task of ``scan``, as far as Spark allows."""
+    most = int(scan.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(scan.rdd.getNumPartitions(), 1), most)
+
+
+def bucket_key(spark: SparkSession, number: Column, buckets: int) -> Column:
+    """A key that Spark hashes to the bucket ``number``. The numbers themselves would crowd into some buckets."""
+    tried = spark.range(16 * buckets).groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(F.min("id"))
+    keys = sorted(key for _, key in tried.collect())
+    return F.get(F.expr(f"array({', '.join(map(str, keys))})"), (number % len(keys)).cast("int"))
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
     """Attach ``aggregates`` to the next action on ``rows``; the function returned then gives their values.
 

@@ -1,7 +1,7 @@
 """From raw records to facts and rejects.
 
 Catalogs are matched against the distinct spellings rather than the records. The records then meet three
-small maps, with no regular expression to run and no way to be multiplied.
+maps, with no regular expression to run, no shuffle and no way to be multiplied.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from ledgerstar.functions.dates import date_key
 from ledgerstar.functions.numbers import MONEY, or_zero, per_head
 from ledgerstar.operators.frames import distinct_values, stack
 from ledgerstar.operators.lookup import lookup, sized
+from ledgerstar.operators.parking import TASK, park
 from ledgerstar.operators.versions import lookup_ranges, version_ranges
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
+from ledgerstar.runtime.sizes import fits_broadcast
 from ledgerstar.sources.records import BANK, MEASURES, PLACE, PRODUCT, with_key, with_names
 from ledgerstar.warehouse.star import FACT_KEYS, FACT_MEASURES, REJECTS
 
@@ -63,6 +65,9 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = Fa
 
     One pass over ``records`` finds the spellings for the three maps, and a second joins the maps to them.
     That one is lazy, unless the result is to be ``reused``; then it fills a scratch table.
+
+    Where a map is too large to broadcast, the second pass parks the records and the maps are brought to them.
+    That result is read from scratch tables as it is, and belongs to the session that ``park`` makes.
     """
     banks, dates, places, products = distinct_values(records, BANK, ["fecha_corte"], PLACE, PRODUCT_OF_SOURCE)
     bank_keys, place_keys, product_keys = together(
@@ -71,12 +76,20 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = Fa
         lambda: materialize(_place_keys(places, catalogs), "place-keys"),
         lambda: materialize(_product_keys(products, catalogs), "product-keys"),
     )
-    keyed = lookup(records, product_keys, PRODUCT_OF_SOURCE)
-    keyed = lookup(keyed, place_keys, PLACE)
-    keyed = lookup_ranges(keyed, bank_keys.drop("version", "coincidencias"), BANK, "fecha_corte")
+    bank_keys = bank_keys.drop("version", "coincidencias")
+    maps = bank_keys, place_keys, product_keys
+    join, is_parked = lookup, not all(map(fits_broadcast, maps))
+    if reused:
+        records = records.drop("region_origen", "cuenta_origen")
+    if is_parked:
+        parked = park(records)
+        records, join = parked.rows, parked.lookup
+    keyed = join(records, product_keys, PRODUCT_OF_SOURCE)
+    keyed = join(keyed, place_keys, PLACE)
+    keyed = lookup_ranges(keyed, bank_keys, BANK, "fecha_corte", join).drop(TASK)
     tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in (QUALITY_TESTS | CATALOG_TESTS).items())
     resolved = keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
-    return materialize(resolved.drop("region_origen", "cuenta_origen"), "resolved") if reused else resolved
+    return materialize(resolved, "resolved") if reused and not is_parked else resolved
 
 
 def usable_dates(records: DataFrame) -> DataFrame:
