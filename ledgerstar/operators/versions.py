@@ -90,6 +90,12 @@ def version_ranges(versions: DataFrame, key: str, dates: DataFrame, attributes:
     return as_ranges(version_on_date(probes, versions, key, "_date", attributes), [key], "_date")
 
 
+def ranges_among(ranges: DataFrame, dates: DataFrame) -> DataFrame:
+    """``ranges`` without those that end before all of ``dates``, and so hold only for a missing date."""
+    earliest = dates.agg(F.min(F.unix_date(dates.columns[0]))).scalar()
+    return ranges.where(F.isnull("_until") | (F.col("_until") > earliest))
+
+
 def lookup_ranges(
     rows: DataFrame, ranges: DataFrame, key: Sequence[str], date: str, join: Callable[..., DataFrame] = lookup
 ) -> DataFrame:

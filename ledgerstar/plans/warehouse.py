@@ -63,7 +63,7 @@ def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None)
     Rejects and facts together account for every source record. ``motivo`` is the first test that fails.
     """
     sources, catalogs = _inputs(spark, data_dir)
-    rejected = keys.rejects(keys.resolve(sources.records(reused=True), catalogs))
+    rejected = keys.rejects(keys.resolve(sources.records(reused=True), catalogs, only_rejects=True))
     return target_store(spark, target).replace(REJECTS, rejected).read().select(*REJECT_SUMMARY)
 
 

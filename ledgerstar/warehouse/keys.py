@@ -15,7 +15,7 @@ from ledgerstar.functions.numbers import MONEY, or_zero, per_head
 from ledgerstar.operators.frames import distinct_values, stack
 from ledgerstar.operators.lookup import lookup, sized
 from ledgerstar.operators.parking import TASK, park
-from ledgerstar.operators.versions import lookup_ranges, version_ranges
+from ledgerstar.operators.versions import lookup_ranges, ranges_among, version_ranges
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
 from ledgerstar.runtime.sizes import fits_broadcast
@@ -60,7 +60,29 @@ def _product_keys(spellings: DataFrame, catalogs: Catalogs[DataFrame]) -> DataFr
     return _with_surrogate(found, catalogs.source, "cod_fuente", "fuente_sk")
 
 
-def resolve(records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = False) -> DataFrame:
+def _doubtful(
+    records: DataFrame, dates: DataFrame, banks: DataFrame, places: DataFrame, products: DataFrame
+) -> DataFrame:
+    """At least all those of the raw ``records`` that fail a test.
+
+    The entries without a key are a small part of the two large maps. While they can be broadcast, they tell the
+    records that pass every test from the others.
+    """
+    places = sized(places.where(CATALOG_TESTS["no_geography"]).selectExpr(*PLACE, "true AS _no_place"), "gaps")
+    banks = ranges_among(banks.where(CATALOG_TESTS["no_version"]), dates).drop("cod_entidad", "entidad_sk")
+    banks = sized(banks.withColumn("_no_bank", F.lit(True)), "gaps")
+    if not all(map(fits_broadcast, (places, banks, products))):
+        return records
+    marked = lookup(lookup(records, products, PRODUCT_OF_SOURCE), places, PLACE)
+    marked = lookup_ranges(marked, banks, BANK, "fecha_corte")
+    tests = [(QUALITY_TESTS | CATALOG_TESTS)[name] for name in ("no_date", "bad_balance", "no_product", "no_catalog")]
+    signs = ["_no_place", "_no_bank", *(f"{column} IS NULL" for column in (*BANK, *PLACE)), *tests]
+    return marked.where(" OR ".join(signs)).select(*records.columns)
+
+
+def resolve(
+    records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = False, only_rejects: bool = False
+) -> DataFrame:
     """Each raw record with its keys and ``motivo``: the first test that it fails, or null.
 
     One pass over ``records`` finds the spellings for the three maps, and a second joins the maps to them.
@@ -68,6 +90,7 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = Fa
 
     Where a map is too large to broadcast, the second pass parks the records and the maps are brought to them.
     That result is read from scratch tables as it is, and belongs to the session that ``park`` makes.
+    With ``only_rejects``, the records that pass every test are left out, if possible before they are parked.
     """
     banks, dates, places, products = distinct_values(records, BANK, ["fecha_corte"], PLACE, PRODUCT_OF_SOURCE)
     bank_keys, place_keys, product_keys = together(
@@ -82,13 +105,15 @@ def resolve(records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = Fa
     if reused:
         records = records.drop("region_origen", "cuenta_origen")
     if is_parked:
-        parked = park(records)
+        parked = park(_doubtful(records, dates, *maps) if only_rejects else records)
         records, join = parked.rows, parked.lookup
     keyed = join(records, product_keys, PRODUCT_OF_SOURCE)
     keyed = join(keyed, place_keys, PLACE)
     keyed = lookup_ranges(keyed, bank_keys, BANK, "fecha_corte", join).drop(TASK)
     tests = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in (QUALITY_TESTS | CATALOG_TESTS).items())
     resolved = keyed.withColumn("motivo", F.expr(f"CASE {tests} END"))
+    if only_rejects:
+        resolved = resolved.where("motivo IS NOT NULL")
     return materialize(resolved, "resolved") if reused and not is_parked else resolved
 
 

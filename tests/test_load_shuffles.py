@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerstar.operators.parking import TASK, park
-from ledgerstar.plans import warehouse
-from tests.support import physical_plan, rows
+from ledgerstar.plans import warehouse, warehouse_sql
+from ledgerstar.warehouse import keys
+from tests.support import assert_matches_sql, duck, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
 
@@ -45,3 +46,13 @@ def test_parked_rows_meet_a_large_table_in_place(spark):
 
 def test_reconciling_the_mirror_shuffles_no_raw_records(record_shuffles):
     assert record_shuffles(warehouse.mirror_reconciliation) == []
+
+
+def test_listing_rejects_parks_no_sound_records(spark, awkward_dir, monkeypatch):
+    parked = []
+    monkeypatch.setattr(keys, "park", lambda records: parked.append(records) or park(records))
+    # The maps are too large to broadcast, but their entries without a key are not.
+    monkeypatch.setattr(keys, "fits_broadcast", lambda table: "entidad_sk" not in table.columns)
+    rejected = warehouse.load_rejects(spark, str(awkward_dir))
+    assert_matches_sql(rejected, duck(awkward_dir), warehouse_sql.LOAD_REJECTS)
+    assert [records.count() for records in parked] == [rejected.count()]
