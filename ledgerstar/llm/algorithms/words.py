@@ -17,6 +17,35 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of ``text``, split as ``Words.of`` does, but without the cost of a vocabulary."""
+    padded = np.frombuffer(b"".join([b" ", text, b" " * 8]), np.uint8)
+    in_word = (padded != ord(" ")) & ((padded < ord("\t")) | (padded > ord("\r")))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+    def pieces(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Hashes of up to eight bytes each, and of how many their word has ``left`` from there."""
+        beyond_word = (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return scrambled(scrambled(eight_bytes[at] << beyond_word) + left.view(np.uint64))
+
+    hashes, long = pieces(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    words, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    np.add.at(hashes, words, pieces(starts[words] + skipped, lengths[words] - skipped))
+    return hashes
+
+
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """For each position, a hash of the ``length`` word ``hashes`` from there, or of as many as are left."""
+    windows = hashes.copy()
+    for shift in range(1, length):
+        windows *= np.uint64(_BASE)
+        windows[:-shift] += hashes[shift:]
+    return windows
+
+
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` consists of the words ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""

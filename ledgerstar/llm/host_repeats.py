@@ -2,6 +2,7 @@
 
 A batch's suffix array merges its equal substrings. Their 64-bit hashes and counts are summed in buckets, and
 every total above one goes back to the batches that asked. Pages with the same ``owner`` count as one.
+The batches themselves stay where they were stored, and what is learned about them is brought to them.
 """
 
 from __future__ import annotations
@@ -12,27 +13,30 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.algorithms.arrays import offsets_of, rows_of, starts_run
+from ledgerstar.llm.algorithms.arrays import ranges, rows_of, starts_run
 from ledgerstar.llm.algorithms.suffix_array import covering_max, first_occurrences
-from ledgerstar.llm.algorithms.words import Words
+from ledgerstar.llm.algorithms.words import Words, window_hashes, word_hashes
 from ledgerstar.llm.batches import Columns, map_batches, map_runs, stored
 from ledgerstar.operators.frames import stack
 from ledgerstar.operators.lookup import lookup
 
 INDEXED = "text binary, lags binary, hosts array<bigint>, owners array<bigint>, sizes array<bigint>"
-_ASKED = "bucket bigint, batch bigint, text binary, spots binary, tallies binary"
-_ANSWERED = "batch bigint, spots binary, totals binary"
+_ASKED = "bucket bigint, batch bigint, text binary"
+_ANSWERED = "batch bigint, totals binary"
 _BUCKET_SUBSTRINGS = 2**20
 # The hashes outweigh the text, so they are shuffled in up to this many shares, one after the other.
 _MOST_PASSES = 5
+# About what ``_packed_counts`` takes for a hash and its count.
+_BYTES_PER_HASH = 6
 
 
 def packed(data: bytes) -> bytes:
     """Compress ``data``, so that it is small in shuffles as well as in files."""
-    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(8) + pa.Codec("zstd", 3).compress(data, asbytes=True)
 
 
 def unpacked(data: bytes) -> bytes:
@@ -40,6 +44,24 @@ def unpacked(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
 
 
+def _packed_counts(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Rising ``hashes`` as gaps, and their counts. The gaps' bytes lie by weight, so that the high ones vanish."""
+    gaps = np.diff(hashes, prepend=np.uint64(0))
+    return packed(gaps.view(np.uint8).reshape(-1, 8).T.tobytes() + counts.tobytes())
+
+
+def _unpacked_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, counts = np.frombuffer(unpacked(data), np.uint8).reshape(2, -1)
+    return np.cumsum(gaps.reshape(8, -1).T.ravel().view(np.uint64)), counts.view(np.int64)
+
+
+def brought_to(batches: DataFrame, more: DataFrame, task: Column) -> DataFrame:
+    """Left-join ``more`` by ``batch`` without shuffling ``batches``, which are bucketed by the ``task`` of each."""
+    more = more.withColumn("_task", task).withColumnRenamed("batch", "_batch").hint("shuffle_hash")
+    # As a plain equality the batch would be a second join key, for which Spark shuffles. A task has few batches.
+    return batches.join(more, F.expr("task = _task AND batch - _batch = 0"), "left").drop("_task", "_batch")
+
+
 def lines_of(batch: dict) -> list[str]:
     """The lines that a batch was ``indexed`` with."""
     return unpacked(batch["text"]).decode().split("\n")[:-1]
@@ -79,22 +101,33 @@ def _firsts(batch: dict) -> np.ndarray:
     return np.arange(len(lags)) - lags
 
 
+def _page_ends(batch: dict) -> np.ndarray:
+    return np.cumsum(np.array(batch["sizes"]) + 1) - 1
+
+
+def _hashed(batch: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, a hash of its host and the substring that starts there, and whether the page holds one."""
+    sizes, ends = np.array(batch["sizes"]), _page_ends(batch)
+    hashes = np.insert(window_hashes(word_hashes(unpacked(batch["text"])), length), np.cumsum(sizes), 0)
+    hashes ^= np.repeat(np.array(batch["hosts"], np.int64).view(np.uint64), sizes + 1)
+    is_whole, cut_short = np.ones(len(hashes), bool), np.minimum(sizes, length - 1)
+    is_whole[ranges(ends - cut_short, cut_short)] = False
+    return hashes, is_whole
+
+
+def _range_of(hashes: np.ndarray, count: int) -> np.ndarray:
+    """In which of ``count`` equal ranges each hash lies."""
+    return (hashes >> np.uint64(32)).view(np.int64) * count >> 32
+
+
 def _ask(batch: dict, length: int, share: int, passes: int, buckets: int) -> Columns:
-    """One ``share`` of a batch's distinct substrings by bucket: their hashes as ``text``, their spots and tallies.
+    """One ``share`` of a batch's distinct substrings by bucket: their hashes and tallies, packed as ``text``.
 
     A tally is a number of owners. An owner that other batches have too is named instead, to be counted once.
     """
-    firsts, sizes = _firsts(batch), np.array(batch["sizes"]) + 1
-    places, page_of = np.arange(len(firsts)), rows_of(sizes)
-    left = np.cumsum(sizes)[page_of] - 1 - places
-    spots = np.flatnonzero((firsts == places) & ((left >= length) | (left == 0)))
-    starts = spots - page_of[spots]
-    spans = Words.of(pa.array(lines_of(batch), pa.string())).span_hashes(starts, starts + length * (left[spots] > 0))
-    hashes, is_asked = np.zeros(len(firsts), np.int64), np.zeros(len(firsts), bool)
-    hashes[spots] = spans.view(np.int64) ^ np.array(batch["hosts"])[page_of[spots]]
-    is_asked[spots] = hashes[spots] % passes == share
-
-    members = np.flatnonzero(is_asked[firsts])
+    firsts, page_of = _firsts(batch), rows_of(np.array(batch["sizes"]) + 1)
+    hashes, is_whole = _hashed(batch, length)
+    members = np.flatnonzero(is_whole & (_range_of(hashes, passes) == share))
     owners, owner_of = np.unique(batch["owners"], return_inverse=True)
     pairs = np.sort(firsts[members] * len(owners) + owner_of[page_of[members]])
     spots, holders = np.divmod(pairs[starts_run(pairs)], len(owners))
@@ -102,54 +135,55 @@ def _ask(batch: dict, length: int, share: int, passes: int, buckets: int) -> Col
     counted, counts = np.unique(spots[~is_named], return_counts=True)
     spots, tallies = np.append(counted, spots[is_named]), np.append(counts, owners[holders[is_named]])
 
-    bucket_of = hashes[spots] // passes % buckets
-    order = np.argsort(bucket_of, kind="stable")
-    used, cuts = np.unique(bucket_of[order], return_index=True)
-    runs = [order[start:end] for start, end in pairwise([*cuts, len(order)])]
-    sent = {"text": hashes[spots], "spots": spots.astype(np.uint32), "tallies": tallies}
-    columns = {name: [values[run].tobytes() for run in runs] for name, values in sent.items()}
-    return {"bucket": used, "batch": [batch["batch"]] * len(runs), **columns}
+    order = np.argsort(hashes[spots])
+    hashes, tallies = hashes[spots[order]], tallies[order]
+    bucket_of = _range_of(hashes, passes * buckets)
+    cuts = np.flatnonzero(starts_run(bucket_of))
+    sent = [_packed_counts(hashes[start:end], tallies[start:end]) for start, end in pairwise([*cuts, len(order)])]
+    return {"bucket": bucket_of[cuts] % buckets, "batch": [batch["batch"]] * len(sent), "text": sent}
 
 
 def _answer(bucket: Iterator[dict]) -> Iterator[tuple]:
-    rows = list(bucket)
-    hashes, tallies = (np.frombuffer(b"".join(row[name] for row in rows), np.int64) for name in ("text", "tallies"))
+    batches, asked, tallies = zip(*((row["batch"], *_unpacked_counts(row["text"])) for row in bucket))
+    hashes, tallies = np.concatenate(asked), np.concatenate(tallies)
     substring_of = np.unique(hashes, return_inverse=True)[1]
     named = np.flatnonzero(tallies < 0)
     named = named[np.lexsort((tallies[named], substring_of[named]))]
     counts = np.maximum(tallies, 0)
     counts[named] = starts_run(substring_of[named], tallies[named])
     totals, start = np.bincount(substring_of, counts).astype(np.int64)[substring_of], 0
-    for row in rows:
-        spots = np.frombuffer(row["spots"], np.uint32)
-        found, start = totals[start : start + len(spots)], start + len(spots)
-        if (is_repeated := found > 1).any():
-            yield row["batch"], spots[is_repeated].tobytes(), found[is_repeated].tobytes()
+    for batch, own in zip(batches, asked):
+        found, start = totals[start : start + len(own)], start + len(own)
+        if (is_repeated := (found > 1) & starts_run(own)).any():
+            yield batch, _packed_counts(own[is_repeated], found[is_repeated])
 
 
-def count_repeats(batches: DataFrame, tokens: int, length: int) -> DataFrame:
+def count_repeats(batches: DataFrame, task: Column, tokens: int, text_bytes: int, length: int) -> DataFrame:
     """``batch`` and ``repeats``, for ``host_spread``, of those stored ``batches`` that have any.
 
-    The number of ``tokens`` in all of them only decides how the work is divided.
+    The ``tokens`` and packed ``text_bytes`` of all of them only decide how the work is divided.
     """
     owned = batches.select("batch", F.explode(F.array_distinct("owners")).alias("owner"))
     scattered = owned.groupBy("owner").count().where("count > 1").select("owner")
-    batches = lookup(batches, stored(listed_by_batch(owned, scattered, "owner", "scattered"), "scattered"), "batch")
+    batches = brought_to(batches, stored(listed_by_batch(owned, scattered, "owner", "scattered"), "scattered"), task)
     needed = tokens // _BUCKET_SUBSTRINGS + 1
-    passes = min(needed, _MOST_PASSES)
+    passes = min(needed, _BYTES_PER_HASH * tokens // max(text_bytes, 1) + 1, _MOST_PASSES)
     buckets = max(-(-needed // passes), 4 * batches.sparkSession.sparkContext.defaultParallelism)
     answers = []
     for share in range(passes):
         asked = map_each(batches, partial(_ask, length=length, share=share, passes=passes, buckets=buckets), _ASKED)
         asked = asked.repartition("bucket").sortWithinPartitions("bucket")
         answers.append(stored(map_runs(asked, "bucket", _answer, _ANSWERED), "repeats"))
-    return stack(*answers).groupBy("batch").agg(F.collect_list(F.struct("spots", "totals")).alias("repeats"))
+    return stack(*answers).groupBy("batch").agg(F.collect_list("totals").alias("repeats"))
 
 
 def host_spread(batch: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
     """How many distinct pages of the whole host repeat each token of a batch, and how many each page's host has."""
-    firsts, ends = _firsts(batch), np.cumsum(np.array(batch["sizes"]) + 1) - 1
+    firsts, ends = _firsts(batch), _page_ends(batch)
     totals = np.ones(len(firsts), np.int64)
-    for answer in batch["repeats"] or ():
-        totals[np.frombuffer(answer["spots"], np.uint32)] = np.frombuffer(answer["totals"], np.int64)
+    if batch["repeats"]:
+        repeated, counts = map(np.concatenate, zip(*map(_unpacked_counts, batch["repeats"])))
+        hashes, is_whole = _hashed(batch, length)
+        answers = pc.index_in(hashes[is_whole], pa.array(repeated))
+        totals[is_whole] = pa.array(counts).take(answers).fill_null(1).to_numpy()
     return covering_max(np.delete(totals[firsts], ends), length), totals[firsts[ends]]

@@ -4,16 +4,18 @@ import html
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerstar.llm import html_extraction, queries
+from ledgerstar.llm import host_repeats, html_extraction, queries
 from ledgerstar.llm.algorithms.html_blocks import read_blocks
 from ledgerstar.llm.algorithms.suffix_array import repeat_spread, suffix_array
+from ledgerstar.llm.algorithms.words import Words, word_hashes
 from ledgerstar.llm.html_extraction import Boilerplate, extract_main_text, main_texts
 from tests.llm.corpus import LONG_TEXT, prose, table, with_clashes
-from tests.support import assert_rows, duck, rows
+from tests.support import assert_rows, duck, physical_plan, rows
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -205,6 +207,29 @@ def test_repeats_may_be_counted_in_several_passes(spark, monkeypatch):
     assert_rows(rows(found, "page_id", "text"), [(key, "\n".join(article(key))) for key in range(20)])
 
 
+def test_the_parsed_pages_of_a_large_host_are_not_shuffled(spark, large_data_plans):
+    pages = [(key, "http://big.example/", section_page(key, True)) for key in range(12)]
+    nodes = physical_plan(extract_main_text(table(spark, pages, PAGES), Boilerplate(group_pages=4))).split("\n\n")
+    shuffles = [node for node in nodes if re.match(r"\s*\(\d+\) Exchange", node)]
+    assert shuffles and not any("page_ids" in node for node in shuffles)
+
+
+def test_a_substring_travels_in_less_room_than_its_hash():
+    lines = [f"word{number}" for number in range(50_000)]
+    words = Words.of(pa.array(lines))
+    batch = host_repeats.indexed(lines, words, np.array([len(lines)]), np.array([7]), np.array([-1]), 6)
+    asked = host_repeats._ask({**batch, "batch": 0, "scattered": None}, 6, share=0, passes=1, buckets=8)
+    assert 5 * len(lines) < pa.table(asked).nbytes < 7 * len(lines)
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["a", "b", "é", "\0", "abcdefgh", "hgfedcba", " ", "\n", "\t", "\x1c"]), max_size=80))
+def test_words_have_equal_hashes_only_if_they_are_equal(parts):
+    text = "".join(parts)
+    codes, hashes = Words.of(pa.array([text])).codes, word_hashes(text.encode())
+    assert len(set(zip(codes, hashes, strict=True))) == len(set(codes)) == len(set(hashes))
+
+
 def test_no_pages(spark):
     assert rows(extract_main_text(table(spark, [], PAGES))) == []
 
