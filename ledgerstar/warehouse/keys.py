@@ -135,8 +135,9 @@ def loaded_dates(stored_facts: DataFrame, stored_rejects: DataFrame) -> DataFram
 
 def with_calendar_flag(rows: DataFrame, dated: DataFrame) -> DataFrame:
     """Add ``en_calendario``: whether the row's date is a ``fecha_corte`` of ``dated``."""
-    dates = sized(dated.select("fecha_corte").distinct().withColumn("en_calendario", F.lit(True)), "dates")
-    return lookup(rows, dates, "fecha_corte").fillna({"en_calendario": False})
+    dates = dated.select("fecha_corte").distinct().withColumn("en_calendario", F.lit(True))
+    # The calendar bounds the distinct dates, however many the rows are.
+    return rows.join(F.broadcast(dates), "fecha_corte", "left").fillna({"en_calendario": False})
 
 
 def strict_route(resolved: DataFrame, dated: DataFrame) -> DataFrame:

@@ -56,3 +56,7 @@ def test_listing_rejects_parks_no_sound_records(spark, awkward_dir, monkeypatch)
     rejected = warehouse.load_rejects(spark, str(awkward_dir))
     assert_matches_sql(rejected, duck(awkward_dir), warehouse_sql.LOAD_REJECTS)
     assert [records.count() for records in parked] == [rejected.count()]
+
+
+def test_loading_the_mirror_shuffles_no_raw_records(record_shuffles):
+    assert record_shuffles(warehouse.mirror_warehouse_load) == []
