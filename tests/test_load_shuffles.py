@@ -60,3 +60,7 @@ def test_listing_rejects_parks_no_sound_records(spark, awkward_dir, monkeypatch)
 
 def test_loading_the_mirror_shuffles_no_raw_records(record_shuffles):
     assert record_shuffles(warehouse.mirror_warehouse_load) == []
+
+
+def test_loading_the_star_shuffles_no_raw_records(record_shuffles):
+    assert record_shuffles(warehouse.warehouse_load) == []
