@@ -64,3 +64,7 @@ def test_loading_the_mirror_shuffles_no_raw_records(record_shuffles):
 
 def test_loading_the_star_shuffles_no_raw_records(record_shuffles):
     assert record_shuffles(warehouse.warehouse_load) == []
+
+
+def test_retrying_the_quarantine_shuffles_no_raw_records(record_shuffles):
+    assert record_shuffles(warehouse.quarantine_reload) == []
