@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +15,17 @@ from pyspark.sql import functions as F
 from ledgerstar.operators.lookup import hash_join, lookup
 from ledgerstar.runtime.scratch import bucket_key, bucketed, task_buckets
 from ledgerstar.runtime.sizes import fits_broadcast
+from ledgerstar.session import UNSORTED_WRITES, with_settings
 
 TASK = "_parked_by"
 
 _SETTINGS = {
     # Otherwise Spark shuffles tables that are bucketed by only one of their join keys.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Bounds the rows of a bucket, so that a task can hold them, and later their share of a table, without spilling.
+    # Bounds the rows of a bucket, so that a task can hold their share of a table.
     "spark.sql.files.maxPartitionBytes": "16m",
+    # All rows of a task go to one bucket, so there is nothing to sort.
+    **UNSORTED_WRITES,
 }
 
 
@@ -48,16 +50,7 @@ def park(rows: DataFrame) -> Parked:
 
     Frames derived from the result belong to a copy of the session, so that the plans of other jobs stay as they are.
     """
-    spark, view = rows.sparkSession, f"parked_{uuid4().hex}"
-    session = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-    for key, value in (inherited | _SETTINGS).items():
-        session.conf.set(key, value)
-    rows.withColumn(TASK, F.spark_partition_id()).createGlobalTempView(view)
-    try:
-        placed = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        buckets = task_buckets(placed)
-        placed = placed.withColumn(TASK, bucket_key(session, F.col(TASK), buckets))
-        return Parked(bucketed(placed, TASK, buckets, "parked"), buckets)
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    placed = with_settings(rows.withColumn(TASK, F.spark_partition_id()), _SETTINGS)
+    buckets = task_buckets(placed)
+    placed = placed.withColumn(TASK, bucket_key(placed.sparkSession, F.col(TASK), buckets))
+    return Parked(bucketed(placed, TASK, buckets, "parked"), buckets)

@@ -6,8 +6,9 @@ import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # None of these changes a result, and values given to spark-submit take precedence.
 SQL_DEFAULTS = {
@@ -29,6 +30,10 @@ LAUNCH_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark sorts all rows of a task before it writes them by bucket or partition, and spills those it cannot hold.
+# With this, a task streams its rows into several open files, and sorts only what is left once this many are open.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _settings_lock = threading.RLock()
 
 
@@ -50,6 +55,22 @@ def separate_session(spark: SparkSession) -> SparkSession:
     return other
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a session that has ``settings``: their own, or else a copy, so that other jobs keep their plans."""
+    spark, view = rows.sparkSession, f"ledgerstar_rows_{uuid4().hex}"
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        return rows
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -16,6 +16,7 @@ from ledgerstar.functions.dates import in_month, load_time, month_keys
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, repeated_keys, require_none
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
+from ledgerstar.session import UNSORTED_WRITES, with_settings
 from ledgerstar.sinks.audit import AuditEntry, Run
 from ledgerstar.sinks.store import Release, Store, Table, Written
 from ledgerstar.sources.balances import BalanceSources
@@ -70,7 +71,8 @@ def _new_facts(resolved: DataFrame, first_key: int = 1) -> DataFrame:
     # Gathered by month for the sake of large files, and before the derived measures widen the rows.
     arranged = resolved.withColumn("mes", F.trunc("fecha_corte", "month")).hint("rebalance", "mes")
     stamps = {"saldo_sk": F.monotonically_increasing_id() + first_key, "fecha_carga": load_time()}
-    return FACTS.cast(with_month(keys.facts(arranged)).withColumns(stamps))
+    # A task then has few months, and need not sort its facts to tell them apart.
+    return with_settings(FACTS.cast(with_month(keys.facts(arranged)).withColumns(stamps)), UNSORTED_WRITES)
 
 
 def _write_catalogs(release: Release, catalogs: Catalogs[DataFrame]) -> dict[str, DataFrame]:

@@ -33,6 +33,40 @@ def record_shuffles(spark, awkward_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def sorted_writes(monkeypatch, tmp_path):
+    """Run a job, and tell for the column of each write by bucket or partition whether Spark sorts the rows first."""
+    written, bucket_by, partition_by = [], DataFrameWriter.bucketBy, DataFrameWriter.partitionBy
+
+    def bucketing(writer, buckets, key):
+        written.append((writer._df, key, f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS"))
+        return bucket_by(writer, buckets, key)
+
+    def partitioning(writer, key):
+        written.append((writer._df, key, f"PARTITIONED BY ({key})"))
+        return partition_by(writer, key)
+
+    def is_sorted(frame, layout: str) -> bool:
+        # The sort belongs to the write, so the plan of the frame alone does not show it.
+        session, columns = frame.sparkSession, ", ".join(map(" ".join, frame.dtypes))
+        session.sql(f"CREATE TABLE planned_write ({columns}) USING parquet {layout} LOCATION '{tmp_path / 'planned'}'")
+        try:
+            plan = session.sql("EXPLAIN INSERT INTO planned_write SELECT * FROM {frame}", frame=frame).first()[0]
+        finally:
+            session.sql("DROP TABLE planned_write")
+        assert "WriteFiles" in plan
+        return "Sort [" in plan
+
+    def run(job) -> set[tuple[str, bool]]:
+        written.clear()
+        job()
+        return {(key, is_sorted(frame, layout)) for frame, key, layout in written}
+
+    monkeypatch.setattr(DataFrameWriter, "bucketBy", bucketing)
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", partitioning)
+    return run
+
+
 def test_parked_rows_meet_a_large_table_in_place(spark):
     asking = spark.range(90, numPartitions=4).selectExpr("id % 45 AS value", "nullif(least(id % 15, 6), 0) AS key")
     table = spark.range(8).selectExpr("nullif(id, 3) AS key", "id * 10 AS found")
@@ -68,3 +102,10 @@ def test_loading_the_star_shuffles_no_raw_records(record_shuffles):
 
 def test_retrying_the_quarantine_shuffles_no_raw_records(record_shuffles):
     assert record_shuffles(warehouse.quarantine_reload) == []
+
+
+def test_loading_the_star_sorts_neither_records_nor_facts_to_write_them(spark, awkward_dir, sorted_writes):
+    before = spark.conf.getAll
+    writes = sorted_writes(lambda: warehouse.warehouse_load(spark, str(awkward_dir)))
+    assert writes == {(TASK, False), ("anio_mes", False)}
+    assert spark.conf.getAll == before
