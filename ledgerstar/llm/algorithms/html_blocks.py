@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,6 +31,12 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 # Classes that describe a layout, a topic or a state, such as "has-sidebar", say nothing about the element itself.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\S*\b(?:has|with|no|tag|category)[-_]|comments[-_](?:open|closed))\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Most tags are this plain, and are read much faster without the general rules. Those that open raw text need them.
+_PLAIN_START = re.compile(
+    r'<(?!script|style|title|textarea|xmp|iframe|noembed|noframes|noscript|plaintext)'
+    r'([a-z][a-z0-9]*)(?: ([a-z]+)="([^"&<>]*)")?>'
+)
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
 _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -80,7 +86,7 @@ def _own_id(tag: str, attributes: dict[str, str]) -> str:
 
 def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words by which an element's attributes say what it is."""
-    if not attributes or tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main"):
         return frozenset()
     described = (attributes.get(name, "") for name in ("class", "role", "itemprop"))
     return _name_parts(" ".join([*described, _own_id(tag, attributes)]))
@@ -119,7 +125,7 @@ class _BlockReader(HTMLParser):
     def __init__(self, html: str, wrappers: Collection[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags, self._elements = [Place()], Counter(), 0
+        self._open, self._open_tags, self._elements = [Place()], defaultdict(int), 0
         self._lead, self._pieces, self._link_chars = [], [], 0
         self._after_break, self._shared_depth = False, 0
         # Among the blocks, where each element that could prove a wrapper starts, and where each closed one ends.
@@ -147,7 +153,7 @@ class _BlockReader(HTMLParser):
         parent, number = self._open[-1], self._elements
         # In a code listing, a class such as "comment" only chooses a colour.
         is_colouring = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
-        names = frozenset() if is_colouring else _names(tag, attributes)
+        names = frozenset() if is_colouring or not attributes else _names(tag, attributes)
         zone = CONTENT if number in self._wrappers else _own_zone(parent, tag, attributes.get("role"), names)
         if zone == FURNITURE and (tag in _CONTAINERS or tag == "form") and not names & _COMMENT_WORDS:
             self._starts[number] = len(self.blocks)
@@ -157,7 +163,8 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            self.handle_endtag("p")
+            if self._open_tags["p"]:
+                self.handle_endtag("p")
             if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
                 self.handle_endtag(tag)
             self._lead.append(f"<{tag}>")
@@ -193,6 +200,23 @@ class _BlockReader(HTMLParser):
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 
+    def parse_starttag(self, start: int) -> int:
+        if not (plain := _PLAIN_START.match(self.rawdata, start)):
+            return super().parse_starttag(start)
+        tag, name, value = plain.groups()
+        self.handle_starttag(tag, [(name, value)] if name else [])
+        return plain.end()
+
+    def parse_endtag(self, start: int) -> int:
+        if self.cdata_elem or not (plain := _PLAIN_END.match(self.rawdata, start)):
+            return super().parse_endtag(start)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Nothing asks for line numbers, so they are not counted."""
+        return end
+
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip ``<![...]>`` as browsers do; the inherited method raises on a keyword that it does not know."""
         return self.parse_bogus_comment(start, report)

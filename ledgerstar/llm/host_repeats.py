@@ -1,7 +1,8 @@
 """On how many of a host's pages each substring stands, when the pages lie in many batches.
 
 A batch's suffix array merges its equal substrings. Their 64-bit hashes and counts are summed in buckets, and
-every total above one goes back to the batches that asked. Pages with the same ``owner`` count as one.
+the bare totals go back in the order in which a batch asked. Pages with the same ``owner`` count as one.
+Most substrings stand only once. A first count, of short prefixes of the hashes, spares nearly all those the journey.
 The batches themselves stay where they were stored, and what is learned about them is brought to them.
 """
 
@@ -14,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.algorithms.arrays import ranges, rows_of, starts_run
@@ -26,12 +27,15 @@ from ledgerstar.operators.lookup import lookup
 
 INDEXED = "text binary, lags binary, hosts array<bigint>, owners array<bigint>, sizes array<bigint>"
 _ASKED = "bucket bigint, batch bigint, text binary"
-_ANSWERED = "batch bigint, totals binary"
+_ANSWERED = "batch bigint, totals binary, repeated bigint"
 _BUCKET_SUBSTRINGS = 2**20
 # The hashes outweigh the text, so they are shuffled in up to this many shares, one after the other.
 _MOST_PASSES = 5
-# About what ``_packed_counts`` takes for a hash and its count.
+# About what ``_packed_counts`` takes for a hash, or for its prefix, and the count.
 _BYTES_PER_HASH = 6
+_BYTES_PER_PREFIX = 3
+# A prefix has this many bits more than the number of tokens, so one lone substring in 32 at most shares its own.
+_SPARE_BITS = 5
 
 
 def packed(data: bytes) -> bytes:
@@ -44,15 +48,43 @@ def unpacked(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
 
 
+def _by_weight(*columns: np.ndarray) -> bytes:
+    """Pack equally long ``columns`` of 64-bit numbers. Their bytes lie by weight, so that the high ones vanish."""
+    widths = [(int(column.view(np.uint64).max()).bit_length() + 7) // 8 or 1 for column in columns]
+    planes = (column.view(np.uint8).reshape(-1, 8).T[:width].tobytes() for column, width in zip(columns, widths))
+    return bytes(widths) + packed(b"".join(planes))
+
+
+def _from_weights(data: bytes, columns: int) -> np.ndarray:
+    """Undo ``_by_weight``; one row for each of the ``columns``."""
+    widths = data[:columns]
+    planes = np.frombuffer(unpacked(data[columns:]), np.uint8).reshape(sum(widths), -1)
+    numbers, start = np.zeros((columns, planes.shape[1], 8), np.uint8), 0
+    for column, width in zip(numbers, widths):
+        for weight in range(width):
+            column[:, weight] = planes[start + weight]
+        start += width
+    return numbers.view(np.int64)[..., 0]
+
+
 def _packed_counts(hashes: np.ndarray, counts: np.ndarray) -> bytes:
-    """Rising ``hashes`` as gaps, and their counts. The gaps' bytes lie by weight, so that the high ones vanish."""
-    gaps = np.diff(hashes, prepend=np.uint64(0))
-    return packed(gaps.view(np.uint8).reshape(-1, 8).T.tobytes() + counts.tobytes())
+    """Rising ``hashes`` as gaps, and their counts."""
+    return _by_weight(np.diff(hashes, prepend=np.uint64(0)), counts)
 
 
 def _unpacked_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    gaps, counts = np.frombuffer(unpacked(data), np.uint8).reshape(2, -1)
-    return np.cumsum(gaps.reshape(8, -1).T.ravel().view(np.uint64)), counts.view(np.int64)
+    gaps, counts = _from_weights(data, 2)
+    return np.cumsum(gaps.view(np.uint64)), counts
+
+
+def _packed_totals(first_key: int, totals: np.ndarray) -> bytes:
+    """The ``totals`` of rising keys. The leading ``first_key`` lets answers be sorted."""
+    return first_key.to_bytes(8) + _by_weight(totals)
+
+
+def _unpacked_totals(answers: list[bytes]) -> np.ndarray:
+    """From all ``answers`` to a batch, the total of each distinct key that it asked for, by rising key."""
+    return np.concatenate([_from_weights(answer[8:], 1)[0] for answer in sorted(answers)])
 
 
 def brought_to(batches: DataFrame, more: DataFrame, task: Column) -> DataFrame:
@@ -120,14 +152,46 @@ def _range_of(hashes: np.ndarray, count: int) -> np.ndarray:
     return (hashes >> np.uint64(32)).view(np.int64) * count >> 32
 
 
+def _by_bucket(batch: dict, keys: np.ndarray, counts: np.ndarray, passes: int, buckets: int, shift: int = 0) -> Columns:
+    """One row for each bucket of the rising ``keys``, which are hashes without their last ``shift`` bits."""
+    bucket_of = _range_of(keys << np.uint64(shift), passes * buckets)
+    cuts = np.flatnonzero(starts_run(bucket_of))
+    sent = [_packed_counts(keys[start:end], counts[start:end]) for start, end in pairwise([*cuts, len(keys)])]
+    return {"bucket": bucket_of[cuts] % buckets, "batch": [batch["batch"]] * len(sent), "text": sent}
+
+
+def _ask_prefixes(batch: dict, length: int, share: int, passes: int, buckets: int, shift: int) -> Columns:
+    """One ``share`` of a batch's hashes without their last ``shift`` bits, counted as standing once or twice.
+
+    Equal substrings have equal prefixes, so a prefix whose total is one belongs to no repeat.
+    """
+    hashes, is_whole = _hashed(batch, length)
+    prefixes = hashes >> np.uint64(shift)
+    prefixes = np.sort(prefixes[is_whole & (_range_of(prefixes << np.uint64(shift), passes) == share)])
+    starts = np.flatnonzero(starts_run(prefixes))
+    counts = np.minimum(np.diff(starts, append=len(prefixes)), 2)
+    return _by_bucket(batch, prefixes[starts], counts, passes, buckets, shift)
+
+
+def _suspected(batch: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_hashed``, but if the batch has its ``prefix_totals``, true only for substrings whose prefix is repeated."""
+    hashes, is_whole = _hashed(batch, length)
+    if "prefix_totals" not in batch:
+        return hashes, is_whole
+    prefixes = hashes >> np.uint64(batch["shift"])
+    asked = np.sort(prefixes[is_whole])
+    repeated = asked[starts_run(asked)][_unpacked_totals(batch["prefix_totals"]) > 1]
+    return hashes, is_whole & pc.is_in(prefixes, pa.array(repeated)).to_numpy(zero_copy_only=False)
+
+
 def _ask(batch: dict, length: int, share: int, passes: int, buckets: int) -> Columns:
-    """One ``share`` of a batch's distinct substrings by bucket: their hashes and tallies, packed as ``text``.
+    """One ``share`` of a batch's ``_suspected`` substrings by bucket: their hashes and tallies, packed as ``text``.
 
     A tally is a number of owners. An owner that other batches have too is named instead, to be counted once.
     """
     firsts, page_of = _firsts(batch), rows_of(np.array(batch["sizes"]) + 1)
-    hashes, is_whole = _hashed(batch, length)
-    members = np.flatnonzero(is_whole & (_range_of(hashes, passes) == share))
+    hashes, is_suspect = _suspected(batch, length)
+    members = np.flatnonzero(is_suspect & (_range_of(hashes, passes) == share))
     owners, owner_of = np.unique(batch["owners"], return_inverse=True)
     pairs = np.sort(firsts[members] * len(owners) + owner_of[page_of[members]])
     spots, holders = np.divmod(pairs[starts_run(pairs)], len(owners))
@@ -136,11 +200,7 @@ def _ask(batch: dict, length: int, share: int, passes: int, buckets: int) -> Col
     spots, tallies = np.append(counted, spots[is_named]), np.append(counts, owners[holders[is_named]])
 
     order = np.argsort(hashes[spots])
-    hashes, tallies = hashes[spots[order]], tallies[order]
-    bucket_of = _range_of(hashes, passes * buckets)
-    cuts = np.flatnonzero(starts_run(bucket_of))
-    sent = [_packed_counts(hashes[start:end], tallies[start:end]) for start, end in pairwise([*cuts, len(order)])]
-    return {"bucket": bucket_of[cuts] % buckets, "batch": [batch["batch"]] * len(sent), "text": sent}
+    return _by_bucket(batch, hashes[spots[order]], tallies[order], passes, buckets)
 
 
 def _answer(bucket: Iterator[dict]) -> Iterator[tuple]:
@@ -154,27 +214,41 @@ def _answer(bucket: Iterator[dict]) -> Iterator[tuple]:
     totals, start = np.bincount(substring_of, counts).astype(np.int64)[substring_of], 0
     for batch, own in zip(batches, asked):
         found, start = totals[start : start + len(own)], start + len(own)
-        if (is_repeated := (found > 1) & starts_run(own)).any():
-            yield batch, _packed_counts(own[is_repeated], found[is_repeated])
+        found = found[starts_run(own)]
+        yield batch, _packed_totals(int(own[0]), found), int((found > 1).sum())
+
+
+def _totals(batches: DataFrame, ask: Callable[..., Columns], keys: int, key_bytes: int, text_bytes: int) -> DataFrame:
+    """The stored answers to what ``batches`` ``ask``, which is about that many ``keys`` of ``key_bytes`` each."""
+    needed = keys // _BUCKET_SUBSTRINGS + 1
+    passes = min(needed, key_bytes * keys // max(text_bytes, 1) + 1, _MOST_PASSES)
+    buckets = max(-(-needed // passes), 4 * batches.sparkSession.sparkContext.defaultParallelism)
+    answers = []
+    for share in range(passes):
+        asked = map_each(batches, partial(ask, share=share, passes=passes, buckets=buckets), _ASKED)
+        asked = asked.repartition("bucket").sortWithinPartitions("bucket")
+        answers.append(stored(map_runs(asked, "bucket", _answer, _ANSWERED), "repeats"))
+    return stack(*answers)
 
 
 def count_repeats(batches: DataFrame, task: Column, tokens: int, text_bytes: int, length: int) -> DataFrame:
-    """``batch`` and ``repeats``, for ``host_spread``, of those stored ``batches`` that have any.
+    """For each ``batch`` of the stored ``batches``, the totals that ``host_spread`` needs.
 
     The ``tokens`` and packed ``text_bytes`` of all of them only decide how the work is divided.
     """
+    shift = max(64 - tokens.bit_length() - _SPARE_BITS, 0)
+    texts = batches.select("batch", "text", "hosts", "sizes")
+    ask = partial(_ask_prefixes, length=length, shift=shift)
+    prefixes = _totals(texts, ask, tokens, _BYTES_PER_PREFIX, text_bytes).withColumnRenamed("totals", "prefix_totals")
+    suspects = prefixes.agg(F.sum("repeated")).first()[0] or 0
+    sieve = F.collect_list("prefix_totals").alias("prefix_totals"), F.lit(shift).alias("shift")
+
     owned = batches.select("batch", F.explode(F.array_distinct("owners")).alias("owner"))
     scattered = owned.groupBy("owner").count().where("count > 1").select("owner")
     batches = brought_to(batches, stored(listed_by_batch(owned, scattered, "owner", "scattered"), "scattered"), task)
-    needed = tokens // _BUCKET_SUBSTRINGS + 1
-    passes = min(needed, _BYTES_PER_HASH * tokens // max(text_bytes, 1) + 1, _MOST_PASSES)
-    buckets = max(-(-needed // passes), 4 * batches.sparkSession.sparkContext.defaultParallelism)
-    answers = []
-    for share in range(passes):
-        asked = map_each(batches, partial(_ask, length=length, share=share, passes=passes, buckets=buckets), _ASKED)
-        asked = asked.repartition("bucket").sortWithinPartitions("bucket")
-        answers.append(stored(map_runs(asked, "bucket", _answer, _ANSWERED), "repeats"))
-    return stack(*answers).groupBy("batch").agg(F.collect_list("totals").alias("repeats"))
+    batches = brought_to(batches, prefixes.groupBy("batch").agg(*sieve), task)
+    repeats = _totals(batches, partial(_ask, length=length), suspects, _BYTES_PER_HASH, text_bytes)
+    return stack(prefixes, repeats).groupBy("batch").agg(*sieve, F.collect_list("totals").alias("repeats"))
 
 
 def host_spread(batch: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,8 +256,6 @@ def host_spread(batch: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
     firsts, ends = _firsts(batch), _page_ends(batch)
     totals = np.ones(len(firsts), np.int64)
     if batch["repeats"]:
-        repeated, counts = map(np.concatenate, zip(*map(_unpacked_counts, batch["repeats"])))
-        hashes, is_whole = _hashed(batch, length)
-        answers = pc.index_in(hashes[is_whole], pa.array(repeated))
-        totals[is_whole] = pa.array(counts).take(answers).fill_null(1).to_numpy()
+        hashes, is_suspect = _suspected(batch, length)
+        totals[is_suspect] = _unpacked_totals(batch["repeats"])[np.unique(hashes[is_suspect], return_inverse=True)[1]]
     return covering_max(np.delete(totals[firsts], ends), length), totals[firsts[ends]]

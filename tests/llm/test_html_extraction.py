@@ -222,6 +222,18 @@ def test_a_substring_travels_in_less_room_than_its_hash():
     assert 5 * len(lines) < pa.table(asked).nbytes < 7 * len(lines)
 
 
+def test_substrings_that_stand_once_do_not_travel_as_whole_hashes(spark, monkeypatch):
+    shuffled, map_runs = [], host_repeats.map_runs
+    monkeypatch.setattr(host_repeats, "map_runs", lambda asked, *rest: shuffled.append(asked) or map_runs(asked, *rest))
+    bodies = [" ".join(f"w{key}x{number}" for number in range(5000)) for key in range(20)]
+    notice = f"<div class=x>{prose('notice', 12)}</div>"
+    marked = (f"<article><p>{body}</p>{notice * (key % 4 == 0)}" for key, body in enumerate(bodies))
+    pages = [(key, "http://big.example/", page) for key, page in enumerate(marked)]
+    found = extract_main_text(table(spark, pages, PAGES), Boilerplate(group_pages=4))
+    assert_rows(rows(found, "page_id", "text"), list(enumerate(bodies)))
+    assert sum(size for asked in shuffled for (size,) in rows(asked, "octet_length(text)")) < 3 * 20 * 5000
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(["a", "b", "é", "\0", "abcdefgh", "hgfedcba", " ", "\n", "\t", "\x1c"]), max_size=80))
 def test_words_have_equal_hashes_only_if_they_are_equal(parts):
@@ -230,6 +242,23 @@ def test_words_have_equal_hashes_only_if_they_are_equal(parts):
     assert len(set(zip(codes, hashes, strict=True))) == len(set(codes)) == len(set(hashes))
 
 
+@settings(deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["<{}>", "</{}>", '<{} class="ad">', '<{} hidden="">', '<{} id="&#97;d">']),
+            st.sampled_from(["p", "div", "a", "br", "h1", "article", "script", "style", "title", "textarea"]),
+            st.sampled_from(["", "word", " a &amp; b\n"]),
+        )
+    )
+)
+def test_plain_tags_are_read_like_those_in_capitals(parts):
+    def page(spell) -> str:
+        return "<div>" + "".join(form.format(spell(tag)) + text for form, tag, text in parts)
+
+    assert read_blocks(page(str.lower)) == read_blocks(page(str.upper))
+
+
 def test_no_pages(spark):
     assert rows(extract_main_text(table(spark, [], PAGES))) == []
 
