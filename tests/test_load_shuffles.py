@@ -109,3 +109,8 @@ def test_loading_the_star_sorts_neither_records_nor_facts_to_write_them(spark, a
     writes = sorted_writes(lambda: warehouse.warehouse_load(spark, str(awkward_dir)))
     assert writes == {(TASK, False), ("anio_mes", False)}
     assert spark.conf.getAll == before
+
+
+def test_retrying_the_quarantine_sorts_neither_records_nor_facts_to_write_them(spark, awkward_dir, sorted_writes):
+    writes = sorted_writes(lambda: warehouse.quarantine_reload(spark, str(awkward_dir)))
+    assert writes == {(TASK, False), ("anio_mes", False)}
