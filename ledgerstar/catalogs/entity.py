@@ -131,9 +131,11 @@ def coverage(records: DataFrame) -> DataFrame:
 
 
 def _all_classes(records: DataFrame) -> DataFrame:
-    """The three classes of every trade name from one aggregate. A bank without deposits is of the smallest size."""
+    """The three classes of every trade name. A bank without deposits is of the smallest size."""
     takes_deposits = F.bool_or(F.col("cod_operacion") == DEPOSITS).alias("capta")
-    banks = _per_trade_name(records, takes_deposits, _balance("volumen", DEPOSITS), *_loan_mix(), *_reach())
+    balances = _per_trade_name(records, takes_deposits, _balance("volumen", DEPOSITS), *_loan_mix())
+    # In one aggregate, each of a bank's provinces and cantons would carry all the sums along.
+    banks = balances.join(_per_trade_name(records, *_reach()), "nombre_comercial")
     size = F.when(F.col("capta"), F.col("grupo_tamanio")).otherwise(SMALLEST_SIZE).alias("grupo_tamanio")
     return _with_coverage(_with_profile(_with_size_class(banks))).select(
         "nombre_comercial", size, "perfil_negocio", "cobertura_geo", "num_provincias", "num_cantones"

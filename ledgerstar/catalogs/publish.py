@@ -11,9 +11,10 @@ from ledgerstar.catalogs import entity, geography, product
 from ledgerstar.catalogs.tables import BUSINESS_KEYS, CATALOG_TABLES, LOANS
 from ledgerstar.functions.numbers import or_zero
 from ledgerstar.operators.checks import require_unique
+from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
 from ledgerstar.sinks.store import Release, Store, Table, Written
-from ledgerstar.sources.records import BANK, PLACE, PRODUCT, summarise
+from ledgerstar.sources.records import BANK, PLACE, PRODUCT, summarise, with_key
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +23,14 @@ GEOGRAPHY_MERGE = Table("cat_geography_merge", CATALOG_TABLES.geography.columns
 PLACES_WITHOUT_REGION = Table("places_without_region", "provincia string, canton string, filas bigint")
 
 
-def _bank_summary(records: DataFrame) -> DataFrame:
+def _bank_totals(records: DataFrame, *details: str) -> DataFrame:
     # No class depends on the kind of deposit, and without it the summary is much smaller.
     segment = F.when(F.col("cod_operacion") == LOANS, F.col("producto_origen"))
-    return materialize(summarise(records.withColumn("producto_origen", segment), BANK, *PLACE, *PRODUCT), "banks")
+    return summarise(records.withColumn("producto_origen", segment), BANK, *PLACE, *PRODUCT, *details)
+
+
+def _bank_summary(records: DataFrame) -> DataFrame:
+    return materialize(_bank_totals(records), "banks")
 
 
 def _place_summary(records: DataFrame) -> DataFrame:
@@ -33,38 +38,60 @@ def _place_summary(records: DataFrame) -> DataFrame:
     return materialize(summary.drop("nombre_comercial", "estado_entidad"), "places")
 
 
+def joint_summary(records: DataFrame) -> DataFrame:
+    """One summary of raw ``records`` by bank and place, for a job that derives the catalogs of both."""
+    summary = with_key(_bank_totals(records, "region_origen"), PLACE)
+    return materialize(summary.drop(*BANK, *PLACE, "producto_origen"), "banks-and-places")
+
+
 def _reported_products(records: DataFrame) -> DataFrame:
     return product.build_catalog(materialize(summarise(records, PRODUCT, "cuenta_origen"), "products"))
 
 
-def rebuild_entities(release: Release, records: DataFrame) -> Written:
-    """Replace the bank catalog with the one that raw ``records`` imply."""
-    written = release.replace(CATALOG_TABLES.entity, entity.build_catalog(_bank_summary(records)))
+def _replace_entities(release: Release, summary: DataFrame) -> Written:
+    written = release.replace(CATALOG_TABLES.entity, entity.build_catalog(summary))
     require_unique(written.read(), ["entidad_sk"], BUSINESS_KEYS.entity)
     return written
 
 
-def rebuild_geography(release: Release, records: DataFrame) -> Written:
-    """Replace the place catalog. The measure ``sin_region`` counts the cantons without a region."""
-    catalog = geography.build_catalog(_place_summary(records))
+def _replace_geography(release: Release, summary: DataFrame) -> Written:
+    catalog = geography.build_catalog(summary)
     written = release.replace(CATALOG_TABLES.geography, catalog, sin_region=F.count_if("es_registro_desconocido"))
     log.info("%d of %d cantons have no region", written.measures["sin_region"], written.rows)
     return written
 
 
+def rebuild_entities(release: Release, records: DataFrame) -> Written:
+    """Replace the bank catalog with the one that raw ``records`` imply."""
+    return _replace_entities(release, _bank_summary(records))
+
+
+def rebuild_geography(release: Release, records: DataFrame) -> Written:
+    """Replace the place catalog. The measure ``sin_region`` counts the cantons without a region."""
+    return _replace_geography(release, _place_summary(records))
+
+
 def rebuild_products(release: Release, records: DataFrame) -> Written:
     """Replace the product catalog."""
     return release.replace(CATALOG_TABLES.product, _reported_products(records))
 
 
-def updated_entities(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``stored`` bank catalog with the banks and legal names that raw ``records`` newly report."""
-    return entity.merge_catalog(stored, entity.described_versions(_bank_summary(records)))
+def rebuild_catalogs(release: Release, records: DataFrame) -> list[Written]:
+    """Replace the catalogs of banks, places and products."""
+    spark = release.spark
+    summary, products = together(spark, lambda: joint_summary(records), lambda: rebuild_products(release, records))
+    written = together(spark, lambda: _replace_entities(release, summary), lambda: _replace_geography(release, summary))
+    return [*written, products]
+
+
+def updated_entities(stored: DataFrame, summary: DataFrame) -> DataFrame:
+    """The ``stored`` bank catalog with the banks and legal names that are new in a ``summary`` of the records."""
+    return entity.merge_catalog(stored, entity.described_versions(summary))
 
 
-def updated_geography(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``stored`` place catalog with the places of raw ``records`` added or brought up to date."""
-    return geography.merge_catalog(stored, materialize(geography.described_places(_place_summary(records)), "places"))
+def updated_geography(stored: DataFrame, summary: DataFrame) -> DataFrame:
+    """The ``stored`` place catalog with the places in a ``summary`` of the records added or brought up to date."""
+    return geography.merge_catalog(stored, materialize(geography.described_places(summary), "places"))
 
 
 def updated_products(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -82,13 +109,13 @@ def _publish_merge(store: Store, catalog: Table, log_table: Table, merged: DataF
 def merge_entities(store: Store, records: DataFrame) -> DataFrame:
     """Merge newly reported banks and names into the stored catalog; returns it with each row's action."""
     table = CATALOG_TABLES.entity
-    return _publish_merge(store, table, ENTITY_MERGE, updated_entities(store.read(table), records))
+    return _publish_merge(store, table, ENTITY_MERGE, updated_entities(store.read(table), _bank_summary(records)))
 
 
 def merge_geography(store: Store, records: DataFrame) -> DataFrame:
     """Merge the reported places into the stored catalog; returns it with each row's action."""
     table = CATALOG_TABLES.geography
-    return _publish_merge(store, table, GEOGRAPHY_MERGE, updated_geography(store.read(table), records))
+    return _publish_merge(store, table, GEOGRAPHY_MERGE, updated_geography(store.read(table), _place_summary(records)))
 
 
 def report_missing_regions(store: Store, records: DataFrame, catalog: DataFrame) -> Written:

@@ -74,10 +74,10 @@ def quarantine_reload(spark: SparkSession, data_dir: str, target: str | None = N
     history for them would be wasteful. Per source and earlier ``motivo``, ``resultado`` is ``loaded`` or the test
     that the records fail now. The star is loaded first if ``target`` holds none yet.
     """
-    store = target_store(spark, target)
+    store, sources = target_store(spark, target), BalanceSources.read(spark, data_dir).parsed()
     if not store.latest().holds(FACTS):
-        load.load_warehouse(*_inputs(spark, data_dir), store.folder.root)
-    load.retry_quarantine(BalanceSources.read(spark, data_dir), store.folder.root)
+        load.load_warehouse(sources, read_catalogs(spark, data_dir), store.folder.root)
+    load.retry_quarantine(sources, store.folder.root)
     return store.read(load.RETRY_OUTCOMES)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,7 @@ class BalanceSources:
     sheet_rows: DataFrame
     csv_lines: DataFrame
     sheet_years: tuple[int, ...] = sheets.CLOSED_YEARS
+    parsed_loans: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> BalanceSources:
@@ -32,11 +33,17 @@ class BalanceSources:
         names = ("staging_deposits", "loan_sheet_rows", "loan_csv_lines")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
+    def parsed(self) -> BalanceSources:
+        """The same sources with their loans parsed now, so that several jobs in a row need not each do it."""
+        return replace(self, parsed_loans=self.loans(reused=True))
+
     def loans(self, reused: bool = False, mark_irregular: bool = False) -> DataFrame:
         """Raw loan records. If they are to be ``reused``, their text is parsed once into a scratch table.
 
         With ``mark_irregular``, ``hoja_irregular`` is true for those from sheets without the standard layout.
         """
+        if self.parsed_loans is not None and not mark_irregular:
+            return self.parsed_loans
         loans = all_loans(
             sheets.loan_records(self.sheet_rows, self.sheet_years, mark_irregular=mark_irregular),
             loan_csv.well_formed(loan_csv.parse_lines(self.csv_lines)),

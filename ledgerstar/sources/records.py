@@ -141,11 +141,23 @@ def conform(records: DataFrame) -> DataFrame:
     return conformed
 
 
+def _gathered_by_bank(records: DataFrame) -> DataFrame:
+    """Bring each bank's records together, with a large bank split over many tasks.
+
+    Records arrive month by month, so a task that reads part of a large table meets most pairs of bank and place
+    only once or twice. Summing there would hold, spill and send a subtotal for almost every one of them.
+    """
+    # By a hash rather than the name: Spark splits no partition that an aggregate could use as it is.
+    return records.withColumn("_bank", F.xxhash64(*BANK)).hint("rebalance", "_bank")
+
+
 def summarise(records: DataFrame, subject: Spelling, *details: str) -> DataFrame:
     """Raw records pre-aggregated by a spelling and further columns, then cleaned and keyed by the former.
 
     ``fecha_corte`` is the earliest date, ``saldo_total`` the sum and ``filas`` the number of records.
     """
+    if {*BANK, *PLACE} <= {*subject, *details}:
+        records = _gathered_by_bank(records)
     totals = records.groupBy(*subject, *details).agg(
         F.min("fecha_corte").alias("fecha_corte"),
         F.sum("saldo_total").alias("saldo_total"),

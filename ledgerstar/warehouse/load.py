@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.catalogs.publish import updated_entities, updated_geography, updated_products
+from ledgerstar.catalogs.publish import joint_summary, updated_entities, updated_geography, updated_products
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
 from ledgerstar.functions.dates import in_month, load_time, month_keys
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, repeated_keys, require_none
@@ -226,10 +226,11 @@ def reload_month(records: DataFrame, target: str, month: str) -> LoadReport:
 def _update_dimensions(release: Release, stored: Catalogs[DataFrame], records: DataFrame) -> Catalogs[DataFrame]:
     """Merge the banks, places and products of raw ``records`` into the dimensions; return all five as written."""
 
-    def update(table: Table, catalog: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        return release.replace(table, table.cast(merge(catalog, records))).read()
+    def update(table: Table, catalog: DataFrame, merge: Callable[..., DataFrame], reported: DataFrame) -> DataFrame:
+        return release.replace(table, table.cast(merge(catalog, reported))).read()
 
-    merges = zip(DIMENSIONS, stored, (updated_entities, updated_geography, updated_products))
+    summary, updates = joint_summary(records), (updated_entities, updated_geography, updated_products)
+    merges = zip(DIMENSIONS, stored, updates, (summary, summary, records))
     entity, geography, product = together(release.spark, *(partial(update, *merge) for merge in merges))
     return stored._replace(entity=entity, geography=geography, product=product)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,11 +86,10 @@ def prepare_sources(
             lambda: release.replace(SHEET_LOANS, delivery.loans(years)).read(),
         )
         records = stack(from_deposits(staged.read()), from_loans(loans, SHEETS))
-        rebuilds = (publish.rebuild_entities, publish.rebuild_geography, publish.rebuild_products)
-        extract, *catalogs = together(
+        extract, catalogs = together(
             spark,
             lambda: release.replace(LOAN_EXTRACT, to_extract(loans.where(F.col("anio_archivo") == current_year))),
-            *(partial(rebuild, release, records) for rebuild in rebuilds),
+            lambda: publish.rebuild_catalogs(release, records),
         )
         catalog_rows = sum(catalog.rows for catalog in catalogs)
         run.log(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from ledgerstar.operators.parking import TASK, park
 from ledgerstar.plans import warehouse, warehouse_sql
+from ledgerstar.sources.records import BANK, PLACE, summarise
 from ledgerstar.warehouse import keys
 from tests.support import assert_matches_sql, duck, physical_plan, rows
 
@@ -114,3 +115,32 @@ def test_loading_the_star_sorts_neither_records_nor_facts_to_write_them(spark, a
 def test_retrying_the_quarantine_sorts_neither_records_nor_facts_to_write_them(spark, awkward_dir, sorted_writes):
     writes = sorted_writes(lambda: warehouse.quarantine_reload(spark, str(awkward_dir)))
     assert writes == {(TASK, False), ("anio_mes", False)}
+
+
+def test_records_in_monthly_order_are_gathered_by_bank_before_they_are_summed(spark):
+    # Each task reads one month, in which no pair of bank and place comes twice.
+    records = spark.range(60, numPartitions=5).selectExpr(
+        "make_date(2025, 1 + id DIV 12, 28) AS fecha_corte",
+        "concat('BANCO B', id % 3) AS entidad_origen",
+        "'NORTE' AS provincia_origen",
+        "concat('C', id % 4) AS canton_origen",
+        "2 AS saldo_total",
+    )
+    summary = summarise(records, BANK, *PLACE)
+    assert re.search(r"REBALANCE_PARTITIONS_BY_COL.*partial_sum.*ENSURE_REQUIREMENTS", physical_plan(summary), re.S)
+    expected = [(f"B{bank}", f"C{canton}", 1, 10, 5) for bank in range(3) for canton in range(4)]
+    assert rows(summary, "cod_entidad", "canton", "month(fecha_corte)", "saldo_total", "filas") == expected
+
+
+def test_a_load_and_its_retry_parse_and_sum_the_records_once(spark, awkward_dir, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    warehouse.quarantine_reload(spark, str(awkward_dir))
+    summed_by = re.findall(r"Keys \[\d+\]: (.*)\nFunctions .*partial_sum", "\n".join(plans))
+    assert sum(all(column in grouping for column in (*BANK, *PLACE)) for grouping in summed_by) == 1
+    assert sum("linea#" in plan for plan in plans) == 1
