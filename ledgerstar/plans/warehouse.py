mirror_reconciliation: do the work common to both stars once

Symptom: Reconciling cost two whole loads, although both routes key the same records against the same catalogs.
Evidence: On ten times sf0.1 the loans were parsed, and the records parked and searched for rejects, once per star; each fact table was then scanned twice, for its size and for its money.
Fix: load_star_and_mirror keys the records and finds the rejects once and hands them to both loads; one scan of each stored fact table gives its rows and money.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 1530 s, shuffle 2.87 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.85 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 8024 -> 5993 s, shuffle 25.41 -> 20.17 GB, spill 0.00 -> 0.00 GB, read 36.03 -> 24.92 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1830 -> 1338 s, shuffle 2.90 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.92 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -217,7 +217,7 @@ def mirror_reconciliation(spark: SparkSession, data_dir: str, target: str | None
     """
     inputs, root = _inputs(spark, data_dir), target_path(spark, target)
     main, mirror = f"{root}/principal", f"{root}/espejo"
-    together(spark, lambda: load.load_warehouse(*inputs, main), lambda: load.load_mirror(*inputs, mirror))
+    load.load_star_and_mirror(*inputs, main, mirror)
     return reconcile.compare_stars(Store(spark, main), Store(spark, mirror))
 
 

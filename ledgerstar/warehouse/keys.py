@@ -146,6 +146,11 @@ def strict_route(resolved: DataFrame, dated: DataFrame) -> DataFrame:
     return regular.withColumn("motivo", F.coalesce("motivo", F.when(~F.col("en_calendario"), "no_calendar")))
 
 
+def rejected_by_either_route(resolved: DataFrame, dated: DataFrame) -> DataFrame:
+    """The records, unchanged, that fail a test or have a date that ``dated`` lacks."""
+    return with_calendar_flag(resolved, dated).where("motivo IS NOT NULL OR NOT en_calendario").drop("en_calendario")
+
+
 def facts(resolved: DataFrame, *extra: str) -> DataFrame:
     """The keys and measures, and any ``extra`` columns, of the records that pass every test."""
     derived = {

@@ -16,6 +16,7 @@ from ledgerstar.functions.dates import in_month, load_time, month_keys
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, repeated_keys, require_none
 from ledgerstar.operators.frames import stack
 from ledgerstar.runtime.parallel import together
+from ledgerstar.runtime.scratch import materialize
 from ledgerstar.session import UNSORTED_WRITES, with_settings
 from ledgerstar.sinks.audit import AuditEntry, Run
 from ledgerstar.sinks.store import Release, Store, Table, Written
@@ -66,6 +67,20 @@ class LoadReport:
         return self.written + self.rejected
 
 
+@dataclass(frozen=True)
+class KeyedRecords:
+    """What a load takes from its sources. ``doubtful`` holds at least those ``resolved`` records that it rejects."""
+
+    resolved: DataFrame
+    doubtful: DataFrame
+    deposit_dates: DataFrame
+
+
+def _keyed_for_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame]) -> KeyedRecords:
+    resolved = keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs, reused=True)
+    return KeyedRecords(resolved, resolved, sources.staging.select("fecha_corte"))
+
+
 def _new_facts(resolved: DataFrame, first_key: int = 1) -> DataFrame:
     """Facts ready to store. Keys are drawn in the writing task itself, so a retry cannot repeat one."""
     # Gathered by month for the sake of large files, and before the derived measures widen the rows.
@@ -85,12 +100,12 @@ def _write_catalogs(release: Release, catalogs: Catalogs[DataFrame]) -> dict[str
     return dict(zip(SURROGATE_KEYS, written))
 
 
-def _write_facts(release: Release, resolved: DataFrame) -> list[Written]:
-    """Replace the facts and the rejects."""
+def _write_facts(release: Release, resolved: DataFrame, doubtful: DataFrame) -> list[Written]:
+    """Replace the facts with those among ``resolved``, and the rejects with those among ``doubtful``."""
     return together(
         release.spark,
         lambda: release.replace(FACTS, _new_facts(resolved)),
-        lambda: release.replace(REJECTS, keys.rejects(resolved)),
+        lambda: release.replace(REJECTS, keys.rejects(doubtful)),
     )
 
 
@@ -109,17 +124,20 @@ def _account(run: Run, release: Release, report: LoadReport, message: str | None
     log.info("%s: %d records read, %d facts, %d rejected", run.process, report.read, report.written, report.rejected)
 
 
-def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
-    """Replace the star at ``target`` with one made of raw ``records`` and the ``catalogs``.
+def load_star(records: DataFrame | KeyedRecords, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
+    """Replace the star at ``target`` with one made of the ``catalogs`` and ``records``, raw or keyed against them.
 
     Dimensions, facts, rejects and the audit row appear together, and only if every fact key leads to one row.
     """
-    run, spark = Run(STAR_LOAD), records.sparkSession
+    keyed = records if isinstance(records, KeyedRecords) else None
+    run, spark = Run(STAR_LOAD), catalogs.entity.sparkSession
     with Store(spark, target).publish(free_replaced=True) as release:
         resolved, dimensions = together(
-            spark, lambda: keys.resolve(records, catalogs, reused=True), lambda: _write_catalogs(release, catalogs)
+            spark,
+            lambda: keyed.resolved if keyed else keys.resolve(records, catalogs, reused=True),
+            lambda: _write_catalogs(release, catalogs),
         )
-        facts, rejects = _write_facts(release, resolved)
+        facts, rejects = _write_facts(release, resolved, keyed.doubtful if keyed else resolved)
         report = LoadReport(facts.rows, rejects.rows)
         together(
             spark,
@@ -130,12 +148,16 @@ def load_star(records: DataFrame, catalogs: Catalogs[DataFrame], target: str) ->
     return report
 
 
-def load_warehouse(sources: BalanceSources, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
-    """``load_star`` from the three balance sources."""
-    return load_star(sources.records(reused=True), catalogs, target)
+def load_warehouse(
+    sources: BalanceSources, catalogs: Catalogs[DataFrame], target: str, keyed: KeyedRecords | None = None
+) -> LoadReport:
+    """``load_star`` from the three balance sources, whose records may have been ``keyed`` already."""
+    return load_star(keyed or sources.records(reused=True), catalogs, target)
 
 
-def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target: str) -> LoadReport:
+def load_mirror(
+    sources: BalanceSources, catalogs: Catalogs[DataFrame], target: str, keyed: KeyedRecords | None = None
+) -> LoadReport:
     """Load a second star by the strict route, to reconcile the first one with.
 
     It takes only the loan sheets that have the standard layout, listing the others, and knows only the
@@ -146,15 +168,16 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
     if store.latest().holds(FACTS) and not store.latest().holds(REFUSED_SHEETS):
         raise CheckFailed(f"{target} holds a main star; the mirror needs a target of its own")
     with store.publish(free_replaced=True) as release:
-        resolved, dimensions, dates, refused = together(
+        records, dimensions, refused = together(
             spark,
-            lambda: keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs, reused=True),
+            lambda: keyed or _keyed_for_mirror(sources, catalogs),
             lambda: _write_catalogs(release, catalogs),
-            lambda: release.replace(CALENDAR, calendar(sources.staging)).read(),
             lambda: release.replace(REFUSED_SHEETS, sources.irregular_sheets()),
         )
         log.info("%d loan sheets were refused for their layout", refused.rows)
-        facts, rejects = _write_facts(release, keys.strict_route(resolved, dates.selectExpr("fecha AS fecha_corte")))
+        dates = release.replace(CALENDAR, calendar(records.deposit_dates)).read()
+        taken_in = partial(keys.strict_route, dated=dates.selectExpr("fecha AS fecha_corte"))
+        facts, rejects = _write_facts(release, taken_in(records.resolved), taken_in(records.doubtful))
         report = LoadReport(facts.rows, rejects.rows)
         together(
             spark,
@@ -164,6 +187,24 @@ def load_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame], target:
     return report
 
 
+def load_star_and_mirror(
+    sources: BalanceSources, catalogs: Catalogs[DataFrame], main: str, mirror: str
+) -> list[LoadReport]:
+    """``load_warehouse`` at ``main`` and ``load_mirror`` at ``mirror``.
+
+    The routes differ only in what they take in, so the records are keyed, and searched for rejects, once for both.
+    """
+    found = _keyed_for_mirror(sources, catalogs)
+    dates = materialize(found.deposit_dates.distinct(), "deposit-dates")
+    doubtful = materialize(keys.rejected_by_either_route(found.resolved, dates), "doubtful")
+    keyed = KeyedRecords(found.resolved, doubtful, dates)
+    return together(
+        sources.staging.sparkSession,
+        lambda: load_warehouse(sources, catalogs, main, keyed),
+        lambda: load_mirror(sources, catalogs, mirror, keyed),
+    )
+
+
 def adopt_star(star: Star, target: str) -> None:
     """Copy an existing warehouse, keys and orphans included, to ``target``, where it is kept by month."""
     spark = star.facts.sparkSession

@@ -113,20 +113,30 @@ def audit_deposits(staging: DataFrame, warehouse: str, target: Store) -> DataFra
     return target.replace(DEPOSIT_AUDIT, DEPOSIT_AUDIT.cast(compared)).read()
 
 
+def _measure_facts(facts: DataFrame, operations: DataFrame, side: str) -> DataFrame:
+    """Subtotals of rows and money from one scan. A fact of an unknown operation counts as a row, but not as money."""
+    totals = facts.groupBy("tipo_operacion_sk").agg(
+        F.count("*").cast(MONEY_SUM).alias("filas"), F.sum("saldo_total").alias("saldo")
+    )
+    natures = operations.selectExpr("'saldo' AS medida", "tipo_operacion_sk", "naturaleza", "true AS _known")
+    return (
+        totals.unpivot("tipo_operacion_sk", ["filas", "saldo"], "medida", side)
+        .join(natures, ["medida", "tipo_operacion_sk"], "left")
+        .where("medida = 'filas' OR _known")
+        .selectExpr("medida", "if(medida = 'filas', 'fact', naturaleza) AS objeto", side)
+    )
+
+
 def _measure_star(store: Store, side: str) -> DataFrame:
     stored = store.latest()
-    facts = stored.read(FACTS)
-    contents = {"fact": facts, **{table.name: stored.read(table) for table in (CALENDAR, *DIMENSIONS)}}
+    dimensions = {table.name: stored.read(table) for table in (CALENDAR, *DIMENSIONS)}
     sizes = stack(
-        literal_rows(store.spark, "objeto string, n int", ({"objeto": name, "n": 0} for name in contents)),
-        *(rows.selectExpr(f"'{name}' AS objeto", "1 AS n") for name, rows in contents.items()),
+        literal_rows(store.spark, "objeto string, n int", ({"objeto": name, "n": 0} for name in ("fact", *dimensions))),
+        *(rows.selectExpr(f"'{name}' AS objeto", "1 AS n") for name, rows in dimensions.items()),
     )
-    money = facts.groupBy("tipo_operacion_sk").agg(F.sum("saldo_total").alias(side))
     return stack(
         sizes.groupBy("objeto").agg(F.sum("n").cast(MONEY_SUM).alias(side)).withColumn("medida", F.lit("filas")),
-        money.join(contents[DIMENSIONS.operation.name], "tipo_operacion_sk").selectExpr(
-            "'saldo' AS medida", "naturaleza AS objeto", side
-        ),
+        _measure_facts(stored.read(FACTS), dimensions[DIMENSIONS.operation.name], side),
     )
 
 
