@@ -34,6 +34,9 @@ LAUNCH_SETTINGS = {
 # With this, a task streams its rows into several open files, and sorts only what is left once this many are open.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+# With these, Spark answers count, min and max over whole Parquet files from their footers, and reads no rows.
+FOOTER_AGGREGATES = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 _settings_lock = threading.RLock()
 
 

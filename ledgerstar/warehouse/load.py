@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.publish import joint_summary, updated_entities, updated_geography, updated_products
 from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
 from ledgerstar.functions.dates import in_month, load_time, month_keys
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, repeated_keys, require_none
-from ledgerstar.operators.frames import stack
+from ledgerstar.operators.frames import literal_rows, stack
 from ledgerstar.runtime.parallel import together
 from ledgerstar.runtime.scratch import materialize
-from ledgerstar.session import UNSORTED_WRITES, with_settings
+from ledgerstar.session import FOOTER_AGGREGATES, UNSORTED_WRITES, with_settings
 from ledgerstar.sinks.audit import AuditEntry, Run
-from ledgerstar.sinks.store import Release, Store, Table, Written
+from ledgerstar.sinks.store import Release, Snapshot, Store, Table, Written
 from ledgerstar.sources.balances import BalanceSources
 from ledgerstar.warehouse import keys
 from ledgerstar.warehouse.star import (
@@ -100,11 +100,11 @@ def _write_catalogs(release: Release, catalogs: Catalogs[DataFrame]) -> dict[str
     return dict(zip(SURROGATE_KEYS, written))
 
 
-def _write_facts(release: Release, resolved: DataFrame, doubtful: DataFrame) -> list[Written]:
-    """Replace the facts with those among ``resolved``, and the rejects with those among ``doubtful``."""
+def _write_facts(release: Release, resolved: DataFrame, doubtful: DataFrame, **measures: Column) -> list[Written]:
+    """Replace the facts with those in ``resolved``, taking ``measures``, and the rejects with those in ``doubtful``."""
     return together(
         release.spark,
-        lambda: release.replace(FACTS, _new_facts(resolved)),
+        lambda: release.replace(FACTS, _new_facts(resolved), **measures),
         lambda: release.replace(REJECTS, keys.rejects(doubtful)),
     )
 
@@ -137,11 +137,14 @@ def load_star(records: DataFrame | KeyedRecords, catalogs: Catalogs[DataFrame],
             lambda: keyed.resolved if keyed else keys.resolve(records, catalogs, reused=True),
             lambda: _write_catalogs(release, catalogs),
         )
-        facts, rejects = _write_facts(release, resolved, keyed.doubtful if keyed else resolved)
+        doubtful = keyed.doubtful if keyed else resolved
+        # The calendar bounds the distinct days, however many the facts are.
+        facts, rejects = _write_facts(release, resolved, doubtful, days=F.collect_set("tiempo_sk"))
+        days = literal_rows(spark, "tiempo_sk int", ({"tiempo_sk": day} for day in facts.measures["days"]))
         report = LoadReport(facts.rows, rejects.rows)
         together(
             spark,
-            lambda: release.replace(CALENDAR, calendar(keys.loaded_dates(facts.read(), rejects.read()))),
+            lambda: release.replace(CALENDAR, calendar(keys.loaded_dates(days, rejects.read()))),
             lambda: _require_keys(facts, dimensions),
             lambda: _account(run, release, report),
         )
@@ -227,6 +230,16 @@ def _unused_keys(facts: DataFrame) -> int:
     raise CheckFailed("the fact keys leave no free range; load the whole star again")
 
 
+def _facts_by_statistics(stored: Snapshot) -> DataFrame:
+    """The stored facts, read such that the files' footers give their lowest and highest key."""
+    facts = stored.read(FACTS)
+    session = with_settings(facts, FOOTER_AGGREGATES).sparkSession
+    described = replace(stored, store=Store(session, stored.store.folder.root)).read(FACTS)
+    rows, with_key = described.agg(F.count("*"), F.count("saldo_sk")).first()
+    # Adopted facts may lack a key, and a file of only those states no lowest or highest one.
+    return described if rows == with_key else facts
+
+
 def _drop_month(release: Release, facts: DataFrame, month: str) -> None:
     """Keys such as 20250231 belong to the month too, but lie among the facts without a date."""
     undated, is_stray = facts.where(F.isnull(FACTS.partition)), F.col("tiempo_sk").between(*month_keys(month))
@@ -301,7 +314,7 @@ def retry_quarantine(sources: BalanceSources, target: str) -> LoadReport:
         catalogs, first_key = together(
             spark,
             lambda: _update_dimensions(release, DIMENSIONS.map(stored.read), sources.records(reused=True)),
-            lambda: _unused_keys(stored.read(FACTS)),
+            lambda: _unused_keys(_facts_by_statistics(stored)),
         )
         retried = keys.resolve(quarantined, catalogs, reused=True)
         facts, rejects, _ = together(

@@ -11,8 +11,8 @@ from ledgerstar.plans import warehouse, warehouse_sql
 from ledgerstar.runtime.parallel import together
 from ledgerstar.sinks.store import Store
 from ledgerstar.sources.balances import BalanceSources
-from ledgerstar.warehouse import load, reconcile
-from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS, REJECTS, Star, read_star
+from ledgerstar.warehouse import keys, load, reconcile
+from ledgerstar.warehouse.star import CALENDAR, DIMENSIONS, FACTS, REJECTS, Star, calendar, read_star
 from tests.support import assert_matches_sql, duck, physical_plan, rows
 
 
@@ -90,3 +90,33 @@ def test_one_scan_gives_a_stars_rows_and_money_even_with_odd_operations(spark, a
         ("saldo", "ACTIVO", Decimal(40), None, "DIFIERE"),
         ("saldo", None, Decimal(10), None, "DIFIERE"),
     }
+
+
+def test_a_load_reads_its_facts_back_once_and_still_lists_every_date(
+    spark, odd_sources, catalogs, tmp_path, monkeypatch
+):
+    scanned, scan = [], Store.scan
+    monkeypatch.setattr(Store, "scan", lambda store, table, *rest: scanned.append(table) or scan(store, table, *rest))
+    load.load_warehouse(odd_sources, catalogs, str(tmp_path))
+    assert scanned.count(FACTS) == 1
+    assert contents(spark, str(tmp_path), CALENDAR) == [rows(calendar(keys.usable_dates(odd_sources.records())))]
+
+
+def test_a_retry_finds_unused_keys_without_reading_the_stored_facts(spark, awkward_dir, tmp_path, monkeypatch):
+    searched, unused_keys = [], load._unused_keys
+    monkeypatch.setattr(load, "_unused_keys", lambda facts: searched.append(facts) or unused_keys(facts))
+    outcomes = warehouse.quarantine_reload(spark, str(awkward_dir), str(tmp_path))
+    assert_matches_sql(outcomes, duck(awkward_dir), warehouse_sql.QUARANTINE_RELOAD)
+    (facts,) = searched
+    assert "PushedAggregation: [MAX(saldo_sk)]" in physical_plan(facts.agg(F.max("saldo_sk")))
+    assert unused_keys(facts) == max(rows(facts, "saldo_sk"))[0] + 1
+
+
+@pytest.mark.parametrize(("stored_keys", "first_unused"), [([], 1), ([None], 1), ([None, 7], 8), ([-3, 7, 7], 8)])
+def test_unused_keys_are_found_among_missing_and_repeated_ones(spark, awkward_dir, tmp_path, stored_keys, first_unused):
+    # Each fact gets a month, and so a file, of its own.
+    placed = F.posexplode(F.lit(stored_keys).cast("array<bigint>")).alias(FACTS.partition, "saldo_sk")
+    store = Store(spark, str(tmp_path))
+    facts = read_star(spark, str(awkward_dir)).facts.limit(1).drop("saldo_sk").select("*", placed)
+    store.replace(FACTS, FACTS.cast(facts))
+    assert load._unused_keys(load._facts_by_statistics(store.latest())) == first_unused
