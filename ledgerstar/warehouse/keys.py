@@ -6,6 +6,8 @@ maps, with no regular expression to run, no shuffle and no way to be multiplied.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,20 @@ CATALOG_TESTS = {
 }
 
 
+class Spellings(NamedTuple):
+    """The distinct values by which raw records are keyed. ``dates`` are listed for each ``cod_fuente``."""
+
+    banks: DataFrame
+    dates: DataFrame
+    places: DataFrame
+    products: DataFrame
+
+
+def find_spellings(records: DataFrame) -> Spellings:
+    """The spellings and dates of raw ``records``, from one pass over them."""
+    return Spellings(*distinct_values(records, BANK, ["fecha_corte", "cod_fuente"], PLACE, PRODUCT_OF_SOURCE))
+
+
 def _with_surrogate(rows: DataFrame, catalog: DataFrame, code: str, key: str) -> DataFrame:
     """Should a catalog list a code twice, its newest key is used."""
     return rows.join(catalog.groupBy(code).agg(F.max(key).alias(key)), code, "left")
@@ -81,18 +97,23 @@ def _doubtful(
 
 
 def resolve(
-    records: DataFrame, catalogs: Catalogs[DataFrame], reused: bool = False, only_rejects: bool = False
+    records: DataFrame,
+    catalogs: Catalogs[DataFrame],
+    reused: bool = False,
+    only_rejects: bool = False,
+    spellings: Spellings | None = None,
 ) -> DataFrame:
     """Each raw record with its keys and ``motivo``: the first test that it fails, or null.
 
-    One pass over ``records`` finds the spellings for the three maps, and a second joins the maps to them.
-    That one is lazy, unless the result is to be ``reused``; then it fills a scratch table.
+    One pass over ``records`` finds the ``spellings`` for the three maps, if they are not given, and a second joins
+    the maps to them. That one is lazy, unless the result is to be ``reused``; then it fills a scratch table.
 
     Where a map is too large to broadcast, the second pass parks the records and the maps are brought to them.
     That result is read from scratch tables as it is, and belongs to the session that ``park`` makes.
     With ``only_rejects``, the records that pass every test are left out, if possible before they are parked.
     """
-    banks, dates, places, products = distinct_values(records, BANK, ["fecha_corte"], PLACE, PRODUCT_OF_SOURCE)
+    banks, dates, places, products = spellings or find_spellings(records)
+    dates = dates.select("fecha_corte")
     bank_keys, place_keys, product_keys = together(
         records.sparkSession,
         lambda: materialize(_bank_versions(banks, dates, catalogs.entity), "bank-keys"),
@@ -140,9 +161,14 @@ def with_calendar_flag(rows: DataFrame, dated: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(dates), "fecha_corte", "left").fillna({"en_calendario": False})
 
 
+def without_irregular(records: DataFrame) -> DataFrame:
+    """The records that do not come from a sheet with an irregular layout."""
+    return records.where("hoja_irregular IS NOT TRUE")
+
+
 def strict_route(resolved: DataFrame, dated: DataFrame) -> DataFrame:
     """What the mirror takes in: no irregular sheets, and dates that ``dated`` lacks rejected as ``no_calendar``."""
-    regular = with_calendar_flag(resolved.where("hoja_irregular IS NOT TRUE"), dated)
+    regular = with_calendar_flag(without_irregular(resolved), dated)
     return regular.withColumn("motivo", F.coalesce("motivo", F.when(~F.col("en_calendario"), "no_calendar")))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.catalogs.publish import joint_summary, updated_entities, updated_geography, updated_products
-from ledgerstar.catalogs.tables import SURROGATE_KEYS, Catalogs, typed
+from ledgerstar.catalogs.tables import STAGING, SURROGATE_KEYS, Catalogs, typed
 from ledgerstar.functions.dates import in_month, load_time, month_keys
 from ledgerstar.operators.checks import CheckFailed, dangling_keys, repeated_keys, require_none
 from ledgerstar.operators.frames import literal_rows, stack
@@ -76,9 +76,12 @@ class KeyedRecords:
     deposit_dates: DataFrame
 
 
-def _keyed_for_mirror(sources: BalanceSources, catalogs: Catalogs[DataFrame]) -> KeyedRecords:
-    resolved = keys.resolve(sources.records(reused=True, mark_irregular=True), catalogs, reused=True)
-    return KeyedRecords(resolved, resolved, sources.staging.select("fecha_corte"))
+def _keyed_for_mirror(records: DataFrame, catalogs: Catalogs[DataFrame]) -> KeyedRecords:
+    """The pass that finds the spellings of raw ``records`` also gives the dates of all deposits, sound or not."""
+    spellings = keys.find_spellings(records)
+    resolved = keys.resolve(records, catalogs, reused=True, spellings=spellings)
+    deposit_dates = spellings.dates.where(F.col("cod_fuente") == STAGING).select("fecha_corte")
+    return KeyedRecords(resolved, resolved, deposit_dates)
 
 
 def _new_facts(resolved: DataFrame, first_key: int = 1) -> DataFrame:
@@ -166,6 +169,10 @@ def load_mirror(
     It takes only the loan sheets that have the standard layout, listing the others, and knows only the
     dates on which deposits were reported. All six dimensions are written before the facts.
     """
+
+    def key_regular() -> KeyedRecords:
+        return _keyed_for_mirror(keys.without_irregular(sources.records(reused=True, mark_irregular=True)), catalogs)
+
     run, spark = Run(MIRROR_LOAD), sources.staging.sparkSession
     store = Store(spark, target)
     if store.latest().holds(FACTS) and not store.latest().holds(REFUSED_SHEETS):
@@ -173,7 +180,7 @@ def load_mirror(
     with store.publish(free_replaced=True) as release:
         records, dimensions, refused = together(
             spark,
-            lambda: keyed or _keyed_for_mirror(sources, catalogs),
+            lambda: keyed or key_regular(),
             lambda: _write_catalogs(release, catalogs),
             lambda: release.replace(REFUSED_SHEETS, sources.irregular_sheets()),
         )
@@ -197,10 +204,9 @@ def load_star_and_mirror(
 
     The routes differ only in what they take in, so the records are keyed, and searched for rejects, once for both.
     """
-    found = _keyed_for_mirror(sources, catalogs)
-    dates = materialize(found.deposit_dates.distinct(), "deposit-dates")
-    doubtful = materialize(keys.rejected_by_either_route(found.resolved, dates), "doubtful")
-    keyed = KeyedRecords(found.resolved, doubtful, dates)
+    keyed = _keyed_for_mirror(sources.records(reused=True, mark_irregular=True), catalogs)
+    rejected = keys.rejected_by_either_route(keyed.resolved, keyed.deposit_dates)
+    keyed = replace(keyed, doubtful=materialize(rejected, "doubtful"))
     return together(
         sources.staging.sparkSession,
         lambda: load_warehouse(sources, catalogs, main, keyed),

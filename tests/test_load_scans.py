@@ -55,7 +55,7 @@ def contents(spark, target, *tables) -> list[list[tuple]]:
 def test_reconciling_keys_the_records_once_for_both_stars(spark, awkward_dir, staging_passes, large_data_plans):
     compared = warehouse.mirror_reconciliation(spark, str(awkward_dir))
     assert_matches_sql(compared, duck(awkward_dir), warehouse_sql.MIRROR_RECONCILIATION)
-    assert staging_passes() == 3
+    assert staging_passes() == 2
 
 
 def test_stars_loaded_together_equal_those_loaded_apart(spark, odd_sources, catalogs, tmp_path):
@@ -120,3 +120,23 @@ def test_unused_keys_are_found_among_missing_and_repeated_ones(spark, awkward_di
     facts = read_star(spark, str(awkward_dir)).facts.limit(1).drop("saldo_sk").select("*", placed)
     store.replace(FACTS, FACTS.cast(facts))
     assert load._unused_keys(load._facts_by_statistics(store.latest())) == first_unused
+
+
+def test_the_mirror_reads_the_staged_deposits_twice_and_parks_no_refused_sheet(
+    spark, awkward_dir, staging_passes, large_data_plans, monkeypatch
+):
+    parked, park = [], keys.park
+    monkeypatch.setattr(keys, "park", lambda records: parked.append(records) or park(records))
+    facts = warehouse.mirror_warehouse_load(spark, str(awkward_dir))
+    assert_matches_sql(facts, duck(awkward_dir), warehouse_sql.MIRROR_WAREHOUSE_LOAD)
+    assert staging_passes() == 2
+    assert [records.where("hoja_irregular").count() for records in parked] == [0]
+
+
+def test_the_mirrors_calendar_keeps_the_dates_of_rejected_deposits(spark, odd_sources, catalogs, tmp_path):
+    unusable = {"fecha_corte": F.expr("DATE '1999-01-31'"), "entidad": F.lit(None), "saldo": F.lit(None)}
+    staging = odd_sources.staging.union(odd_sources.staging.withColumns(unusable))
+    load.load_mirror(replace(odd_sources, staging=staging), catalogs, str(tmp_path))
+    stored = Store(spark, str(tmp_path)).read(CALENDAR)
+    assert rows(stored) == rows(calendar(staging))
+    assert {(19990131,), (None,)} < set(rows(stored, "tiempo_sk"))
